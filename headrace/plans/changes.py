@@ -1,0 +1,208 @@
+"""Turning a screened batch into changes to its root table and its child tables, by disposition and strategy."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headrace.errors import DefinitionError
+from headrace.functions import documents
+from headrace.functions.columns import all_quoted, column, row_json
+from headrace.functions.times import instant_literal
+from headrace.operators import history, merge
+from headrace.operators.evolution import conform, evolve
+from headrace.operators.inference import SEPARATOR
+from headrace.operators.normalize import DOC, FlatColumn, JsonRecords, column_name, infer_tables, root_column
+from headrace.plans.batch import Batch
+from headrace.plans.key_ranges import keyed_change
+from headrace.sources.files import PATH, FileRecords
+from headrace.storage.dataset import Dataset, catalog_name
+from headrace.storage.scratch import checkpoint
+from headrace.storage.tables import LOAD_SEQ, Change, Table
+
+_RECORD_DIGEST = "_record_digest"
+
+
+@dataclass(frozen=True)
+class Stamp:
+    """What a run marks its rows with: its number, the partition it appends to, and its time."""
+
+    load_seq: int
+    part: str
+    at: datetime
+
+
+@dataclass(frozen=True)
+class _Child:
+    """A child table, and how to get its rows from a choice of root rows. `field` is the JSON field it comes from."""
+
+    table: Table
+    rows_of: Callable[[DataFrame], DataFrame]
+    field: str | None = None
+
+
+class BatchChanges:
+    """Works out `changes`, a `Change` per table, and `rejects`, without touching any table."""
+
+    def __init__(self, dataset: Dataset, batch: Batch, stamp: Stamp) -> None:
+        self.batch = batch
+        self.rejects = list(batch.rejects)
+        self._dataset, self._resource, self._stamp = dataset, batch.resource, stamp
+        self._table = dataset.table(self._resource.name)
+        self._rows, self._key = batch.rows, list(self._resource.primary_key)
+        self._order = [*([self._resource.cursor.path] if self._resource.cursor else []), *self._resource.order_by]
+        self._json_columns: Sequence[FlatColumn] = ()
+        self._children: list[_Child] = []
+        if isinstance(self._resource.content, JsonRecords):
+            self._unpack_json(self._resource.content)
+        elif self._resource.content:
+            self._children = [_Child(dataset.table(f"{self._table.name}{SEPARATOR}records"), self._file_records)]
+        plan = {"append": self._append, "replace": self._replace, "merge": self._merge}[self._resource.disposition]
+        written_now = F.col(LOAD_SEQ) == stamp.load_seq
+        self.changes = [(table, replace(change, counted=written_now)) for table, change in plan()]
+
+    def _unpack_json(self, records: JsonRecords) -> None:
+        reserved = (LOAD_SEQ, history.VALID_FROM, history.VALID_TO, _RECORD_DIGEST, "_part")
+        root, *children = infer_tables(
+            self._rows, self._table.name, records, reserved, lambda name: self._dataset.table(name).schema().names
+        )
+        names = {it.keys: it.name for it in root.columns}
+
+        def flat(path: str) -> str:
+            keys = documents.keys_of(path)
+            return names.get(keys, column_name(keys))
+
+        self._order = [path if path in self._rows.columns else flat(path) for path in self._order]
+        self._key, self._json_columns = [flat(path) for path in self._key], root.columns
+        self._rows = root.flatten(self._rows)
+        if children and not (self._key or records.link):
+            raise DefinitionError(f"resource {self._resource.name!r} has arrays, so it needs a primary key or link columns")
+        link = [name for name in dict.fromkeys([*self._key, *records.link]) if name in self._rows.columns]
+        self._children = [_Child(self._dataset.table(it.name), partial(it.unnest, link=link), it.arrays[0][0]) for it in children]
+        if self._resource.disposition != "append":
+            self._children += self._children_without_items(link)
+
+    def _children_without_items(self, link: Sequence[str]) -> list[_Child]:
+        """Stored child tables that this batch has no rows for. Their old rows must still go."""
+        known = {child.table.name for child in self._children}
+        prefix = self._table.name + SEPARATOR
+        tables = [self._dataset.table(name) for name in self._dataset.table_names() if name.startswith(prefix) and name not in known]
+        return [
+            _Child(table, lambda parents, table=table: table.read().limit(0), self._field_of(table))
+            for table in tables
+            if {"_pos_0", *map(root_column, link)} <= set(table.schema().names)
+        ]
+
+    def _field_of(self, child: Table) -> str | None:
+        """The top-level field of this batch's patches that a stored child table belongs to, if any patch has it."""
+        if self._resource.strategy != "upsert":
+            return None
+        wanted = child.name.removeprefix(self._table.name + SEPARATOR) + SEPARATOR
+        fields = self._rows.selectExpr(f"explode(json_object_keys(to_json({DOC})))").distinct().collect()
+        return next((name for (name,) in fields if wanted.startswith(catalog_name(column_name([name])) + SEPARATOR)), None)
+
+    def _file_records(self, files: DataFrame) -> DataFrame:
+        reading: FileRecords = self._resource.content
+        extract = reading.read(files)
+        self.rejects.append(extract.rejects)
+        return extract.rows.withColumnRenamed(PATH, root_column(PATH))
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(DOC).withColumn(LOAD_SEQ, F.lit(self._stamp.load_seq).cast("bigint"))
+
+    def _all_tables(self) -> list[tuple[Table, DataFrame]]:
+        return [(self._table, self._rows), *((child.table, child.rows_of(self._rows)) for child in self._children)]
+
+    def _appended(self, table: Table, rows: DataFrame) -> tuple[Table, Change]:
+        rows = self._stamped(rows)
+        schema = evolve(table.schema(), rows.schema, self._resource.mixed_as_text)
+        return table, Change(conform(rows, schema), self._stamp.part, [self._stamp.part])
+
+    def _append(self) -> list[tuple[Table, Change]]:
+        if self.batch.is_empty and self._table.exists() and self._stamp.part not in self._table.parts():
+            return []
+        return [self._appended(table, rows) for table, rows in self._all_tables()]
+
+    def _replace(self) -> list[tuple[Table, Change]]:
+        """An empty batch says nothing about inferred columns, so the tables keep the ones they have."""
+        return [
+            (table, Change(table.read().limit(0) if self.batch.is_empty and table.exists() else self._stamped(rows)))
+            for table, rows in self._all_tables()
+        ]
+
+    def _merge(self) -> list[tuple[Table, Change]]:
+        if self.batch.is_empty and not self._table.exists():
+            return self._replace()
+        if self.batch.is_empty and not self._closes_missing_keys():
+            return []
+        winners = self._rows
+        if self.batch.is_empty:
+            winners, self._children = self._table.read().limit(0).drop(history.VALID_FROM, history.VALID_TO), []
+        elif self._resource.strategy not in ("upsert", "replace-group"):
+            winners = merge.latest_per_key(winners, self._key, self._rank())
+        if self._children:
+            winners = checkpoint(winners)
+        root = self._merge_root(winners)
+        changes = [self._merge_child(child, winners, root.rows) for child in self._children]
+        return [(self._table, root), *filter(None, changes)]
+
+    def _closes_missing_keys(self) -> bool:
+        return self._resource.strategy == "scd2" and not (self._resource.cursor or self._resource.partial)
+
+    def _rank(self) -> list[str | Column]:
+        """Without an `order_by`, ties go to a hash of the row, so that a repeated task picks the same winner."""
+        return self._order if self._resource.order_by else [*self._order, F.xxhash64(row_json(self._rows.columns))]
+
+    def _merge_root(self, winners: DataFrame) -> Change:
+        strategy, key, touched = self._resource.strategy, self._key, self.batch.parts
+        if strategy == "scd2" and DOC in winners.columns:
+            winners = winners.withColumn(_RECORD_DIGEST, F.sha2(F.to_json(DOC), 256))
+        rows = offered = self._stamped(winners)
+        at = instant_literal(self._stamp.at)
+        if strategy == "scd2":
+            offered = history.opened_at(rows, at)
+            touched = None if self._closes_missing_keys() else touched
+
+        def merged(stored: DataFrame) -> DataFrame:
+            if strategy == "upsert":
+                supplied = {it.name: documents.has(DOC, it.keys[:1]) for it in self._json_columns}
+                return merge.upsert(stored, winners.withColumn(LOAD_SEQ, F.lit(self._stamp.load_seq)), key, self._rank(), supplied)
+            batch = conform(rows, stored.schema)
+            if strategy == "scd2":
+                tracked = [_RECORD_DIGEST] if _RECORD_DIGEST in rows.columns else rows.drop(LOAD_SEQ, *key).columns
+                return history.merge_history(stored, batch, key, tracked, at, self._closes_missing_keys())
+            if strategy == "keep-newest":
+                return merge.keep_newest(stored, batch, key, self._order)
+            return merge.delete_insert(stored, batch, key)
+
+        return keyed_change(self._table, self._resource, column(key[0]), touched, offered.schema, merged)
+
+    def _merge_child(self, child: _Child, winners: DataFrame, merged_root: DataFrame) -> tuple[Table, Change] | None:
+        """Replace the child rows of exactly the parents that this run wrote.
+
+        A patch touches only the arrays it mentions. History keeps the child rows of every version, which share
+        their version's load number.
+        """
+        strategy, parents = self._resource.strategy, winners
+        if strategy == "upsert":
+            if DOC in winners.columns:
+                if child.field is None:
+                    return None
+                parents = winners.where(documents.has(DOC, (child.field,)))
+            parents = merge.latest_per_key(parents, self._key, self._rank())
+        elif strategy in ("scd2", "keep-newest"):
+            parents = merge.with_keys(winners, merged_root.where(F.col(LOAD_SEQ) == self._stamp.load_seq), self._key)
+        if strategy == "scd2":
+            return self._appended(child.table, child.rows_of(parents))
+        rows, key = self._stamped(child.rows_of(parents)), [root_column(name) for name in self._key]
+        deleted = parents.select(*all_quoted(self._key)).toDF(*key)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            return merge.delete_insert(stored, conform(rows, stored.schema), key, conform(deleted, stored.select(*key).schema))
+
+        return child.table, keyed_change(child.table, self._resource, column(key[0]), self.batch.parts, rows.schema, merged)

@@ -1,0 +1,53 @@
+"""Partitioning a merged table by key, so that a merge reads and rewrites only what its batch touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from headrace.operators.evolution import conform, evolve
+from headrace.plans.resource import Resource
+from headrace.storage.dataset import catalog_name
+from headrace.storage.tables import WHOLE, Change, Table
+
+# Ranges wrap around after this many, which bounds the number of partitions however sparse the keys are.
+MAX_RANGES = 1024
+
+
+def _prefix(resource: Resource) -> str:
+    return f"{catalog_name(resource.primary_key[0])}_by_{resource.key_range}_"
+
+
+def part_of(resource: Resource, leading_key: Column) -> Column:
+    """The partition of a key. It depends on nothing else, so a key's old and new rows always meet."""
+    if resource.key_range is None:
+        return F.lit(WHOLE)
+    number = F.pmod(F.call_function("div", leading_key, F.lit(resource.key_range)), F.lit(MAX_RANGES))
+    return F.concat(F.lit(_prefix(resource)), number.cast("string"))
+
+
+def keyed_change(
+    table: Table,
+    resource: Resource,
+    leading_key: Column,
+    touched: Collection[str] | None,
+    offered: StructType,
+    merge: Callable[[DataFrame], DataFrame],
+) -> Change:
+    """Replace the `touched` partitions by `merge` of their rows, which it gets with the `offered` columns added.
+
+    A table that is partitioned in another way, because its settings have changed, is rewritten whole.
+    """
+    schema = evolve(table.schema(), offered, resource.mixed_as_text)
+    existing = table.parts()
+    if resource.key_range is None or not all(part.startswith(_prefix(resource)) for part in existing):
+        touched = None
+    merged = merge(conform(table.read(touched) if existing else table.spark.range(0).select().limit(0), schema))
+    if resource.key_range is None:
+        return Change(merged)
+    if touched is not None and len(touched) == 1:
+        return Change(merged, next(iter(touched)), touched)
+    return Change(merged, part_of(resource, leading_key), touched)

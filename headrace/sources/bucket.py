@@ -1,0 +1,105 @@
+"""Listing the files of an object store or shared folder, on the executors.
+
+Spark's own file index gathers every name in one process and leaves out empty files and names that start with a dot
+or an underscore. A listing has to be complete at any size, so folders are walked by tasks instead.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from functools import partial, reduce
+from itertools import batched
+from urllib.parse import urlsplit
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from headrace.functions.globs import DEFAULT_GLOB, fixed_folder, matches_glob
+from headrace.session import task_count
+from headrace.storage.scratch import materialize_measured
+
+# A task hands its remaining folders back after this many, so that a large tree spreads over the cluster.
+FOLDERS_PER_TASK = 1_000
+
+_ENTRY_COLUMNS = "relative_path string, size_bytes bigint, modified_micros bigint"
+_ENTRY_SCHEMA = pa.schema({"relative_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+_ENTRIES_PER_BATCH = 10_000
+
+
+@dataclass(frozen=True)
+class Bucket:
+    """A folder URL. The credentials are used for `s3://` URLs; other stores take theirs from the environment."""
+
+    url: str
+    access_key_id: str | None = field(default=None, repr=False)
+    secret_access_key: str | None = field(default=None, repr=False)
+    endpoint_url: str | None = None
+    region: str = "auto"
+
+    def open(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the bucket's folder in it with a closing slash."""
+        parts = urlsplit(self.url)
+        if parts.scheme in ("s3", "s3a"):
+            region = None if self.region == "auto" and not self.endpoint_url else self.region
+            files = fs.S3FileSystem(
+                access_key=self.access_key_id,
+                secret_key=self.secret_access_key,
+                endpoint_override=self.endpoint_url,
+                region=region,
+            )
+            root = parts.netloc + parts.path
+        else:
+            files, root = fs.FileSystem.from_uri(self.url)
+        return files, root.rstrip("/") + "/"
+
+
+def list_files(spark: SparkSession, bucket: Bucket, *globs: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+    """One row per file that matches any of `globs`, by default every file, as the bucket is now. None is opened."""
+    globs = globs or (DEFAULT_GLOB,)
+    folders = spark.range(1, numPartitions=1).select(F.lit(fixed_folder(*globs)).alias("relative_path"))
+    found = []
+    while True:
+        walked = folders.mapInArrow(partial(_entry_batches, bucket, folders_per_task), _ENTRY_COLUMNS)
+        entries, measured = materialize_measured(walked, handed_back=F.count_if(F.isnull("size_bytes")))
+        found.append(entries.where("size_bytes IS NOT NULL"))
+        if not measured["handed_back"]:
+            break
+        folders = entries.where("size_bytes IS NULL").repartition(min(measured["handed_back"], task_count(spark)))
+    path = F.col("relative_path")
+    return (
+        reduce(DataFrame.unionByName, found)
+        .where(matches_glob(path, *globs))
+        .select(
+            path,
+            F.substring_index(path, "/", -1).alias("file_name"),
+            F.concat(F.lit(bucket.url.rstrip("/") + "/"), path).alias("file_url"),
+            "size_bytes",
+            F.timestamp_micros("modified_micros").alias("modified_at"),
+        )
+    )
+
+
+def _entry_batches(bucket: Bucket, allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for entries in batched(_walk(bucket, batch["relative_path"].to_pylist(), allowance), _ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
+
+
+def _walk(bucket: Bucket, folders: list[str], allowance: int) -> Iterator[tuple[str, int | None, int | None]]:
+    """List the given folders and `allowance` more below them. Folders left over come without a size."""
+    files, root = bucket.open()
+    waiting = deque(folders)
+    for _ in range(len(folders) + allowance):
+        if not waiting:
+            break
+        folder = waiting.popleft()
+        for entry in files.get_file_info(fs.FileSelector(root + folder, allow_not_found=bool(folder))):
+            if entry.type == fs.FileType.Directory:
+                waiting.append(entry.path.removeprefix(root))
+            elif entry.is_file:
+                yield entry.path.removeprefix(root), entry.size, entry.mtime_ns // 1_000
+    yield from ((folder, None, None) for folder in waiting)

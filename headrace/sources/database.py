@@ -1,0 +1,191 @@
+"""SQL databases, read over JDBC in parallel ranges."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from decimal import Decimal
+from urllib.parse import unquote, urlsplit
+
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql.types import DateType, IntegralType, NumericType, StructField, StructType, TimestampNTZType, TimestampType
+
+from headrace.errors import DefinitionError
+from headrace.functions.columns import column
+from headrace.functions.times import to_utc
+from headrace.operators.cursor import CursorValue
+
+_TIME_TYPES = TimestampType | TimestampNTZType | DateType
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How to ask one kind of database about the connection's default schema.
+
+    `tables` gives each table's name and whether it is a view; `key_columns` gives the primary key of `{table}`.
+    """
+
+    tables: str
+    key_columns: str | None = None
+    quote: str = '"'
+    properties: Mapping[str, str] = field(default_factory=dict)
+
+    def quoted(self, name: str) -> str:
+        return self.quote + name.replace(self.quote, self.quote * 2) + self.quote
+
+
+def _standard_dialect(current_schema: str, **options) -> Dialect:
+    return Dialect(
+        tables="SELECT table_name, CASE WHEN table_type = 'BASE TABLE' THEN 0 ELSE 1 END AS is_view "
+        f"FROM information_schema.tables WHERE table_schema = {current_schema}",
+        key_columns="SELECT k.ordinal_position, k.column_name FROM information_schema.table_constraints c "
+        "JOIN information_schema.key_column_usage k ON k.constraint_name = c.constraint_name "
+        "AND k.table_schema = c.table_schema AND k.table_name = c.table_name "
+        f"WHERE c.constraint_type = 'PRIMARY KEY' AND c.table_schema = {current_schema} AND c.table_name = {{table}}",
+        **options,
+    )
+
+
+DIALECTS = {
+    "postgresql": _standard_dialect("current_schema()"),
+    "mysql": _standard_dialect("DATABASE()", quote="`", properties={"useCursorFetch": "true"}),
+    "mariadb": _standard_dialect("DATABASE()", quote="`"),
+    "sqlserver": _standard_dialect("SCHEMA_NAME()"),
+    "derby": Dialect(
+        tables="SELECT t.tablename, CASE WHEN t.tabletype = 'V' THEN 1 ELSE 0 END AS is_view "
+        "FROM sys.systables t JOIN sys.sysschemas s ON s.schemaid = t.schemaid "
+        "WHERE t.tabletype IN ('T', 'V') AND s.schemaname = CURRENT SCHEMA"
+    ),
+}
+_SCHEME_ALIASES = {"postgres": "postgresql", "mssql": "sqlserver"}
+
+
+@dataclass(frozen=True)
+class Database:
+    """A connection's settings. One read opens at most `max_connections`, and no more than its size calls for."""
+
+    url: str = field(repr=False)
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    max_connections: int = 16
+    min_rows_per_connection: int = 10_000
+
+    @classmethod
+    def from_connection_string(cls, text: str) -> Database:
+        """Accepts a JDBC URL, or the form `postgresql://user:password@host:port/database?options`."""
+        if text.startswith("jdbc:"):
+            return cls(text)
+        parts = urlsplit(text)
+        scheme = parts.scheme.partition("+")[0]
+        scheme = _SCHEME_ALIASES.get(scheme, scheme)
+        host = parts.netloc.rpartition("@")[2]
+        if scheme == "sqlserver":
+            options = [f"databaseName={parts.path.lstrip('/')}", *filter(None, parts.query.split("&"))]
+            url = f"jdbc:sqlserver://{host};{';'.join(options)}"
+        else:
+            url = f"jdbc:{scheme}://{host}{parts.path}" + (f"?{parts.query}" if parts.query else "")
+        login = {"user": parts.username, "password": parts.password}
+        return cls(url, {name: unquote(value) for name, value in login.items() if value is not None})
+
+    @property
+    def dialect(self) -> Dialect:
+        kind = self.url.split(":")[1]
+        if kind not in DIALECTS:
+            raise DefinitionError(f"unsupported kind of database {kind!r}; choose from {sorted(DIALECTS)}")
+        return DIALECTS[kind]
+
+    def find_tables(self, spark: SparkSession, wanted: Sequence[str] | None = None) -> dict[str, str]:
+        """Map each wanted table or view, or else every user table, to its exact name in the database."""
+        listed = self._query(spark, self.dialect.tables).collect()
+        if wanted is None:
+            return {_folded(name): name for name, is_view in sorted(listed) if not is_view}
+        spellings = {name.lower(): name for name, _ in listed} | {name: name for name, _ in listed}
+        found = {name: spellings.get(name) or spellings.get(name.lower()) for name in wanted}
+        if absent := [name for name, exact in found.items() if exact is None]:
+            raise DefinitionError(f"the database has no table {', '.join(map(repr, absent))}")
+        return found
+
+    def primary_key(self, spark: SparkSession, table: str) -> tuple[str, ...]:
+        """The key that the database declares for a table, if it tells."""
+        if self.dialect.key_columns is None:
+            return ()
+        query = self.dialect.key_columns.format(table="'" + table.replace("'", "''") + "'")
+        return tuple(_folded(name) for _, name in sorted(self._query(spark, query).collect()))
+
+    def read(
+        self,
+        spark: SparkSession,
+        table: str,
+        cursor: str | None = None,
+        bound: CursorValue | None = None,
+        split_column: str | None = None,
+    ) -> DataFrame:
+        """The whole table, divided into ranges. Filters on the result are pushed to the database.
+
+        If the caller will keep only rows whose `cursor` is at or above `bound`, the ranges are laid over those rows,
+        which would otherwise all fall into the last one.
+        """
+        reader = self._reader(spark).option("dbtable", self.dialect.quoted(table))
+        schema = reader.load().schema
+        ranges = self._ranges(spark, table, _split_candidates(schema, split_column), self._condition(schema, cursor, bound))
+        return reader.options(**ranges).load().select([column(name).alias(_folded(name), metadata={}) for name in schema.names])
+
+    def _ranges(self, spark: SparkSession, table: str, candidates: Sequence[StructField], condition: str) -> dict[str, str]:
+        """Split on the candidate that spans the most values, as it is the least likely to have a hot one."""
+        if not candidates:
+            return {}
+        names = [self.dialect.quoted(candidate.name) for candidate in candidates]
+        extremes = ", ".join(f"MIN({name}) AS low_{at}, MAX({name}) AS high_{at}" for at, name in enumerate(names))
+        summary = self._query(spark, f"SELECT COUNT(*) AS total, {extremes} FROM {self.dialect.quoted(table)} {condition}")
+        total, *bounds = summary.select([column(name).cast("string") for name in summary.columns]).collect()[0]
+        spans = [Row(name=it.name, low=low, high=high) for it, low, high in zip(candidates, bounds[::2], bounds[1::2]) if low]
+        connections = min(self.max_connections, int(total) // self.min_rows_per_connection)
+        if connections < 2 or not spans:
+            return {}
+        widest = spans[0] if len(spans) == 1 else max(spans, key=lambda span: int(span.high) - int(span.low))
+        return {
+            "partitionColumn": widest.name,
+            "lowerBound": widest.low,
+            "upperBound": widest.high,
+            "numPartitions": str(connections),
+        }
+
+    def _condition(self, schema: StructType, cursor: str | None, bound: CursorValue | None) -> str:
+        """The cursor's bound in JDBC's portable syntax. It only balances the ranges, so it may be inexact."""
+        found = next((field for field in schema if _folded(field.name) == cursor), None)
+        if found is None or bound is None:
+            return ""
+        try:
+            if isinstance(found.dataType, DateType):
+                value = f"{{d '{to_utc(bound):%Y-%m-%d}'}}"
+            elif isinstance(found.dataType, _TIME_TYPES):
+                value = f"{{ts '{to_utc(bound):%Y-%m-%d %H:%M:%S}'}}"
+            elif isinstance(found.dataType, NumericType):
+                value = f"{Decimal(bound):f}"
+            else:
+                return ""
+        except (ValueError, TypeError, ArithmeticError):
+            return ""
+        return f"WHERE {self.dialect.quoted(found.name)} >= {value}"
+
+    def _reader(self, spark: SparkSession) -> DataFrameReader:
+        options = {"url": self.url, "fetchsize": "10000", **self.dialect.properties, **self.properties}
+        return spark.read.format("jdbc").options(**options)
+
+    def _query(self, spark: SparkSession, query: str) -> DataFrame:
+        return self._reader(spark).option("query", query).load()
+
+
+def _folded(name: str) -> str:
+    """Databases that ignore case report names in capitals."""
+    return name.lower() if name.isupper() else name
+
+
+def _split_candidates(schema: StructType, split_column: str | None) -> list[StructField]:
+    integers = [field for field in schema if isinstance(field.dataType, IntegralType)]
+    times = [field for field in schema if isinstance(field.dataType, _TIME_TYPES)]
+    if split_column is None:
+        return integers or times[:1]
+    chosen = [field for field in integers + times if _folded(field.name) == split_column]
+    if not chosen:
+        raise DefinitionError(f"split_column {split_column!r} is no integer, date or timestamp column of the table")
+    return chosen

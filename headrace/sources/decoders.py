@@ -1,0 +1,153 @@
+"""The task-side half of reading files: cutting bytes into records. Values are typed afterwards, by Spark."""
+
+from __future__ import annotations
+
+import codecs
+import csv
+import gzip
+import io
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import batched
+from typing import BinaryIO, NamedTuple
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
+
+from headrace.sources.bucket import Bucket
+
+GZIP_SUFFIX = ".gz"
+UNREADABLE = "unreadable_file"
+
+# What a decoder raises when the bytes are at fault. Trouble with the store is a `StoreError` instead.
+_DAMAGE = (OSError, EOFError, UnicodeDecodeError, zlib.error, csv.Error, pa.ArrowInvalid, pa.ArrowNotImplementedError)
+
+_READ_AHEAD_BYTES = 4 * 1024 * 1024
+_MAX_CSV_FIELD = 2**31 - 1
+_RECORDS_PER_BATCH = 4_096
+
+
+class StoreError(Exception):
+    """The store failed to deliver bytes. This fails the task, so that Spark retries it and no file is lost."""
+
+
+class Piece(NamedTuple):
+    """The records of a file that begin at a byte from `start` up to `end`."""
+
+    relative_path: str
+    start: int
+    end: int
+
+
+class _StoreFile(io.RawIOBase):
+    def __init__(self, files: fs.FileSystem, path: str) -> None:
+        self._file = self._guarded(files.open_input_file, path)
+
+    @staticmethod
+    def _guarded(call, *arguments):
+        try:
+            return call(*arguments)
+        except FileNotFoundError:
+            raise
+        except OSError as error:
+            raise StoreError(str(error)) from error
+
+    def readinto(self, buffer) -> int:
+        return self._guarded(self._file.readinto, buffer)
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+
+def decode_pieces(
+    bucket: Bucket, file_format: str, names: Sequence[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rows of `schema`: a path, a fault, a text, and then the fields. A damaged file ends with an `UNREADABLE` row."""
+    files, root = bucket.open()
+    for piece in (Piece(**row) for batch in batches for row in batch.to_pylist()):
+        try:
+            with _open_file(files, root + piece.relative_path) as stream:
+                for columns in _decode(stream, piece, file_format, names, schema):
+                    yield pa.record_batch([pa.repeat(piece.relative_path, len(columns[0])), *columns], schema=schema)
+        except _DAMAGE as error:
+            yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (piece.relative_path, UNREADABLE, str(error))))], schema)
+
+
+def _decode(stream: BinaryIO, piece: Piece, file_format: str, names: Sequence[str], schema: pa.Schema) -> Iterator[Sequence]:
+    if file_format == "parquet":
+        for values in _parquet_batches(stream, piece, pa.schema(map(schema.field, names))):
+            nothing = pa.nulls(len(values[0]), pa.string())
+            yield nothing, nothing, *values
+        return
+    lines = ((None, line, None) for line in _text_lines(stream, piece))
+    for records in batched(_csv_records(stream, names) if file_format == "csv" else lines, _RECORDS_PER_BATCH):
+        yield list(zip(*records))
+
+
+def _open_file(files: fs.FileSystem, path: str) -> BinaryIO:
+    """A stream of the file's bytes, unpacked if its name says gzip."""
+    stream = io.BufferedReader(_StoreFile(files, path), _READ_AHEAD_BYTES)
+    return gzip.GzipFile(fileobj=stream, mode="rb") if path.endswith(GZIP_SUFFIX) else stream
+
+
+def _text_lines(stream: BinaryIO, piece: Piece) -> Iterator[str]:
+    """The piece's lines. A line belongs to the piece in which it begins; a packed file is always one piece."""
+    position = piece.start
+    if position:
+        stream.seek(position - 1)
+        position += len(stream.readline()) - 1
+    is_packed = piece.relative_path.endswith(GZIP_SUFFIX)
+    for line in stream:
+        if position >= piece.end and not is_packed:
+            break
+        yield (line if position else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n").decode()
+        position += len(line)
+
+
+def _csv_records(stream: BinaryIO, names: Sequence[str]) -> Iterator[tuple[str | None, str | None, list | None]]:
+    """For each record a fault and its text, or else its fields in the order of `names`, by the file's own header."""
+    consumed: list[str] = []
+
+    def lines() -> Iterator[str]:
+        for line in io.TextIOWrapper(stream, "utf-8-sig", newline="\n"):
+            consumed.append(line)
+            yield line
+
+    csv.field_size_limit(_MAX_CSV_FIELD)
+    records = filter(None, csv.reader(lines(), strict=True))
+    header = next(records, [])
+    places = [header.index(name) if name in header else None for name in names]
+    while True:
+        consumed.clear()
+        try:
+            fields = next(records)
+        except StopIteration:
+            return
+        except csv.Error:
+            fields = []
+        if len(fields) == len(header):
+            yield None, None, [None if place is None else fields[place] or None for place in places]
+        else:
+            yield "malformed", "".join(consumed).strip("\r\n"), None
+
+
+def _parquet_batches(stream: BinaryIO, piece: Piece, schema: pa.Schema) -> Iterator[list[pa.Array]]:
+    """The columns of `schema`, matched by name, for the row groups that begin in the piece."""
+    file = pq.ParquetFile(stream)
+    present = [name for name in schema.names if name in file.schema_arrow.names]
+    for group in range(file.num_row_groups):
+        if piece.start <= file.metadata.row_group(group).column(0).data_page_offset < piece.end:
+            for batch in file.iter_batches(row_groups=[group], columns=present, use_threads=False):
+                yield [
+                    batch[it.name].cast(it.type, safe=not pa.types.is_timestamp(it.type))
+                    if it.name in present
+                    else pa.nulls(batch.num_rows, it.type)
+                    for it in schema
+                ]

@@ -1,0 +1,124 @@
+"""Reading the records of listed CSV, JSON-lines and Parquet files into one typed table.
+
+Delivered files need more than Spark's readers give: each CSV file has its own header, a damaged file must give no
+rows at all and be reported, and the set of files is itself a DataFrame of any size. So tasks stream the bytes and cut
+them into records, and Spark checks and converts the values. Large files are read in pieces by many tasks, except
+for gzip and CSV, whose record boundaries can only be found from the start.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from headrace.errors import DefinitionError
+from headrace.functions import documents
+from headrace.functions.columns import all_quoted, column, evaluate_once, sql_text
+from headrace.functions.times import instant_sql
+from headrace.session import task_count
+from headrace.sources.bucket import Bucket
+from headrace.sources.decoders import GZIP_SUFFIX, UNREADABLE, decode_pieces
+from headrace.sources.extract import Extract, as_rejects
+from headrace.storage.scratch import materialize_measured
+
+FILE_FORMATS = ("csv", "jsonl", "parquet")
+PATH = "relative_path"
+
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "text": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+_CSV_SYNTAX = {
+    "bigint": r"\A[+-]?\d+\z",
+    "double": r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z",
+    "boolean": r"\A(true|false)\z",
+}
+_VERDICT_COLUMNS = {PATH: pa.string(), "_fault": pa.string(), "_text": pa.string()}
+
+
+@dataclass(frozen=True)
+class FileRecords:
+    """Says how to read files: their `file_format`, and the name and type of each column wanted."""
+
+    bucket: Bucket
+    file_format: str
+    columns: Mapping[str, str]
+    piece_bytes: int = 128 * 1024 * 1024
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FILE_FORMATS:
+            raise DefinitionError(f"unknown file format {self.file_format!r}; choose from {FILE_FORMATS}")
+        if not self.columns or not set(self.columns.values()) <= _ARROW_TYPES.keys():
+            raise DefinitionError(f"reading files takes columns with types from {tuple(_ARROW_TYPES)}")
+
+    def read(self, files: DataFrame) -> Extract:
+        """The good records of the listed files, each with its `relative_path`. The rest are the rejects."""
+        schema = self._decoded_schema()
+        decode = partial(decode_pieces, self.bucket, self.file_format, list(self.columns), schema)
+        decoded = self._pieces(files).mapInArrow(decode, from_arrow_schema(schema))
+        is_damage = F.col("_fault").eqNullSafe(UNREADABLE)
+        records, measured = materialize_measured(decoded, damaged=F.count_if(is_damage))
+        damaged = records.where(is_damage).select(*_VERDICT_COLUMNS).dropDuplicates([PATH])
+        if measured["damaged"]:
+            records = records.join(damaged, PATH, "left_anti")
+        if self.file_format == "csv":
+            records = _typed_fields(records, self.columns)
+        elif self.file_format == "jsonl":
+            records = typed_lines(records, self.columns)
+        extract = split_faults(records)
+        return Extract(extract.rows, extract.rejects.unionByName(split_faults(damaged).rejects))
+
+    def _pieces(self, files: DataFrame) -> DataFrame:
+        size = F.greatest("size_bytes", F.lit(1))
+        is_whole = F.lit(self.file_format == "csv") | F.col(PATH).endswith(GZIP_SUFFIX)
+        length = F.when(is_whole, size).otherwise(self.piece_bytes)
+        starts = files.withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, length)))
+        return starts.select(PATH, "start", (F.col("start") + length).alias("end")).repartition(task_count(files.sparkSession))
+
+    def _decoded_schema(self) -> pa.Schema:
+        if self.file_format == "parquet":
+            return pa.schema(_VERDICT_COLUMNS | {name: _ARROW_TYPES[kind] for name, kind in self.columns.items()})
+        return pa.schema(_VERDICT_COLUMNS | {"_fields": pa.list_(pa.string())})
+
+
+def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Read the JSON line in `_text` into `columns`, skipping blank lines. `_fault` says why a line is bad."""
+    parsed = documents.with_document(lines.where(F.col("_text").rlike(r"[^ \t\r]")), "_text", "_doc")
+    values = {name: documents.typed("_doc", (name,), value_type) for name, value_type in columns.items()}
+    given = {name: documents.typed("_doc", (name,), "json") for name in columns}
+    return _checked(parsed.withColumn("_fault", documents.document_fault(F.col("_text"), "_doc")), values, given, F.col("_text"))
+
+
+def _typed_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    texts = {name: f"_fields[{place}]" for place, name in enumerate(columns)}
+    values = {name: F.expr(_csv_value(texts[name], value_type)) for name, value_type in columns.items()}
+    given = {name: F.expr(text) for name, text in texts.items()}
+    return _checked(records, values, given, F.coalesce("_text", F.col("_fields").cast("string")))
+
+
+def _csv_value(text: str, value_type: str) -> str:
+    if value_type in _CSV_SYNTAX:
+        return f"CASE WHEN {text} RLIKE {sql_text(_CSV_SYNTAX[value_type])} THEN try_cast({text} AS {value_type}) END"
+    return instant_sql(text) if value_type == "timestamp" else text
+
+
+def _checked(records: DataFrame, values: Mapping[str, Column], given: Mapping[str, Column], text: Column) -> DataFrame:
+    """A value that was given but converts to null makes its record bad."""
+    converted = evaluate_once(records, "_values", F.struct(*(value.alias(name) for name, value in values.items())))
+    misfits = [F.when(F.col("_values")[name].isNull() & given[name].isNotNull(), f"bad_value:{name}") for name in values]
+    return converted.select(PATH, F.coalesce("_fault", *misfits).alias("_fault"), text.alias("_text"), "_values.*")
+
+
+def split_faults(records: DataFrame) -> Extract:
+    fault = F.col("_fault")
+    good = records.where(fault.isNull()).select(*all_quoted(name for name in records.columns if name not in ("_fault", "_text")))
+    return Extract(good, as_rejects(records.where(fault.isNotNull()), fault, column(PATH), F.col("_text")))
