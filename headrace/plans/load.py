@@ -96,7 +96,8 @@ class Load:
             counts = in_parallel(spark, call, written[: len(changes)])
         positions = {batch.resource.name: position for batch, position in zip(advanced, written[len(changes) :])}
         self.state.save(replace(state, load_seq=max(load_seq, state.load_seq), positions={**state.positions, **positions}))
-        return {table.name: count for (table, _), count in zip(changes, counts)}
+        unchanged = {catalog_name(resource.name): 0 for resource, _ in wanted}
+        return unchanged | {table.name: count for (table, _), count in zip(changes, counts)}
 
     def _settle(self, sources: Sources) -> list[tuple[Resource, Source]]:
         """Give each resource its disposition, which validates it, and leave out the skipped ones unread."""

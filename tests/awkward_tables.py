@@ -1,0 +1,328 @@
+"""Small input tables in which nearly every row is a special case.
+
+Values come from tiny pools, so ties, repeats and nulls are the rule. Batch numbers have gaps, and tables do not all
+have the same ones. All hosts, credentials and damaged texts and files are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import gzip
+import io
+import json
+from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
+from pathlib import Path
+from random import Random
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+ABSENT = object()
+
+TEXTS = [None, "", "a", "A", "a ", " a", "null", 'say "hi", twice', "two\r\nlines", "zörmé 🛰", "back\\slash"]
+TIME_TEXTS = [
+    "2024-01-01T00:00:00Z",
+    "2024-01-01T01:00:00+01:00",
+    "2023-12-31T23:59:59.999999Z",
+    "2024-01-21T20:00:00.5-08:00",
+    "2024-01-28T00:00:00Z",
+    "2024-01-29T00:00:00.000001+00:00",
+]
+BAD_TIME_TEXTS = ["", "n/a", "2024-01-05", "2024-01-05T10:00:00", "2024-02-30T10:00:00Z", "2024-01-05T10:00:00Z\n"]
+NOT_OBJECTS = [None, "", " \n", "[]", "17", '"x"', "null", "<html>", '{"id": 1', '{"id": 1} x', '{"id": 1},{"id": 2}']
+MISFITS = [None, ABSENT, 2, 2.5, 3.0, "7", "", True, [], [1], {}, {"k": 1}]
+
+_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "binary": pa.binary(),
+    "date": pa.date32(),
+    "money": pa.decimal128(12, 2),
+    "instant": pa.timestamp("us", "UTC"),
+    "clock": pa.timestamp("us"),
+}
+
+
+def without_absent(value):
+    if isinstance(value, dict):
+        return {key: without_absent(inner) for key, inner in value.items() if inner is not ABSENT}
+    return [without_absent(item) for item in value if item is not ABSENT] if isinstance(value, list) else value
+
+
+def to_json(value) -> str:
+    return json.dumps(without_absent(value))
+
+
+class AwkwardTables:
+    def __init__(self, seed: int) -> None:
+        self.random = Random(seed)
+        self.batches = [1, 2, 5]
+
+    def write(self, folder: Path) -> None:
+        for name in (name for name in dir(self) if name.startswith("table_")):
+            columns, rows = getattr(self, name)()
+            schema = pa.schema((column, _TYPES[kind]) for column, kind in map(str.split, columns.split(",")))
+            self.random.shuffle(rows)
+            pq.write_table(pa.table(list(zip(*rows)), schema=schema), folder / f"{name.removeprefix('table_')}.parquet")
+
+    def pick(self, *values):
+        return self.random.choice(values)
+
+    def mostly(self, usual, others=MISFITS, odds=0.25):
+        return self.pick(*others) if self.random.random() < odds else usual
+
+    def several(self, make, most=3):
+        return [make() for _ in range(self.random.randint(0, most))]
+
+    def moment(self, batch_no: int) -> datetime | None:
+        days = min(7 * batch_no, 14) - self.pick(0, 0, 0, 1, 2, 3, 7, 16)
+        return self.mostly(datetime(2024, 1, 1, tzinfo=UTC) + timedelta(days, microseconds=self.pick(0, 0, -1)), [None], 0.1)
+
+    def table_db_orders(self):
+        rows = []
+        for batch_no in self.batches:
+            resent = {row[1]: (*row[:2], batch_no, *row[3:]) for row in self.random.sample(rows, len(rows) // 5)}
+            fresh = {
+                version: (
+                    self.pick(0, 0, -5, 2**63 - 1, 3 * 10**9, *range(1, 14)),
+                    version,
+                    batch_no,
+                    self.pick(None, 1, 1, 2, 3, 4, 99),
+                    self.pick(*TEXTS[:5]),
+                    self.pick(None, Decimal("-0.01"), Decimal("9999999999.99")),
+                    self.pick("EUR", None),
+                    self.pick(*TEXTS),
+                    self.moment(batch_no),
+                    self.moment(batch_no),
+                )
+                for version in self.random.sample(range(90), 50)
+            }
+            rows += [row for row in (fresh | resent).values() for _ in range(self.pick(1, 1, 2))]
+        columns = "order_id bigint, row_version bigint, batch_no int, customer_id bigint, status string, amount money,"
+        return columns + "currency string, note string, created_at instant, updated_at instant", rows
+
+    def table_db_customers(self):
+        rows = [
+            (customer, batch_no, *(self.mostly("a", TEXTS, 0.15) for _ in range(4)), self.mostly(Decimal(1), [None], 0.1))
+            for batch_no in (0, 1, 2, 4)
+            for customer in self.random.sample(range(8), 6)
+        ]
+        return "customer_id bigint, batch_no int, full_name string, email string, country string, tier string, credit_limit money", rows
+
+    def table_db_events(self):
+        rows = [
+            (self.pick(1, 2, 3, 3, 3), batch_no, self.pick(None, 1, 7), "f", *self.random.choices([None, "", "null"], k=2), at)
+            for batch_no in self.batches
+            for at in [datetime(2024, 1, 1, 0, 0, 0, micro, tzinfo=UTC) for micro in (1, 2)] * 15
+        ]
+        return "event_id bigint, batch_no int, customer_id bigint, field_name string, old_value string, new_value string, logged_at instant", rows
+
+    def table_db_stock(self):
+        days = [date(2024, 1, 14), date(2024, 1, 15), date(2024, 1, 15)]
+        rows = [
+            (key // 3, key % 3, batch_no, self.pick(None, 1), self.pick(None, float("nan"), 1.5), self.pick(*days, *[None] * (batch_no == 1)))
+            for batch_no in (1, 2, 3, 7)
+            for key in self.random.sample(range(60), 25)
+        ]
+        return "product_id bigint, depot_id bigint, batch_no int, on_hand int, unit_cost double, counted_on date", rows
+
+    def table_events(self):
+        times = [None, *(datetime(2024, 1, day) for day in (24, 25, 27, 27, 27, 28))]
+        rows = [
+            (self.pick(1, 2), self.pick(*times), self.pick(None, 1, 2, 3), self.pick(*TEXTS[:5]), self.pick(None, float("nan"), 1.0), "{}")
+            for _ in range(120)
+        ]
+        return "event_id bigint, ts clock, user_id bigint, event_type string, value double, props string", rows
+
+    def ticket(self, batch_no: int) -> dict:
+        def file():
+            return self.mostly({"name": self.mostly("f.png"), "bytes": self.mostly(12)})
+
+        def comment():
+            return self.mostly({"author": self.mostly(self.pick(*TEXTS)), "body": self.mostly("b"), "files": self.mostly(self.several(file))})
+
+        return {
+            "id": self.mostly(self.pick(*range(12), 2**63 - 1, 2**63)),
+            **{name: self.mostly(self.pick(*TEXTS)) for name in ("subject", "status", "priority")},
+            **{name: self.mostly(ABSENT) for name in ("Status", "ID", "record_id", "meta__rev", "meta.rev", "_load_seq")},
+            "score": self.mostly(1.25),
+            "drifting": [1, 1.5, "text"][self.batches.index(batch_no)],
+            "meta": self.mostly({"updated_at": self.mostly(self.pick(*TIME_TEXTS, *BAD_TIME_TEXTS)), "rev": self.mostly(1)}),
+            "requester": self.mostly({"name": self.mostly("n"), "address": self.mostly({"city": self.mostly("c")})}),
+            "sla": self.mostly({"breached": self.mostly(False)}) if batch_no > 1 else ABSENT,
+            "tags": self.mostly(self.several(lambda: self.mostly(self.pick(*TEXTS)), 12)),
+            "comments": self.mostly(self.several(comment)),
+        }
+
+    def contact(self, batch_no: int) -> dict:
+        return {"id": self.mostly(self.pick(1, 2, 3, 4, 10**10))} | {
+            name: self.mostly(self.pick(ABSENT, ABSENT, "x", 4)) for name in ("email", "company", "plan", "seats", "other")
+        }
+
+    def meter(self, batch_no: int) -> dict:
+        reading, sealed, site = {1: (5, True, None), 2: (6, "yes", "s"), 5: (self.pick(7, 7.5), False, "007")}[batch_no]
+        return {"id": self.pick(1, 2, None), "reading": reading, "sealed": self.mostly(sealed, [None, ABSENT]), "site": site}
+
+    def folder(self, batch_no: int, depth: int = 0) -> dict:
+        children = self.several(lambda: self.mostly(self.folder(batch_no, depth + 1)), 3 - depth) if depth < 3 else []
+        node = {"name": self.mostly(self.pick(*TEXTS)), "children": self.mostly(children)}
+        for _ in range(self.pick(0, 0, 0, 20) if depth == 0 else 0):
+            node = {"name": "deep", "children": [node]}
+        return node
+
+    def form(self, batch_no: int) -> dict:
+        keys = ["email", "Email", "ÉMAIL", "émail", "contact__handle", "contact.handle", "a/b", "a b", "", 'q"`\'', "grid[]"]
+        nested = {"contact": self.mostly({"handle": self.mostly("h"), "Handle": self.mostly(ABSENT)}), "grid": [[1, None], [], [[2.5]]]}
+        return self.mostly({key: self.pick(*MISFITS, 3, 10**19) for key in self.random.sample(keys, 4)} | nested, [{}])
+
+    def table_api_records(self):
+        makers = {"tickets": self.ticket, "contacts": self.contact, "meters": self.meter, "folders": self.folder, "forms": self.form}
+        rows = [
+            (batch_no, resource, self.mostly(to_json(make(batch_no)), NOT_OBJECTS, 0.15))
+            for batch_no in self.batches
+            for resource, make in makers.items()
+            for _ in range(20)
+        ]
+        return "record_id bigint, batch_no int, resource string, payload string", [(at, *row) for at, row in enumerate(rows)]
+
+    def attempts(self, link: str | None, body) -> list[tuple]:
+        good = (200, link, to_json(body))
+        bad = [(None, None, None), (500, link, good[2]), (200, link, good[2][:-1]), (200, link, '{"error": 1}'), (200, link, None)]
+        return self.mostly([*self.several(lambda: self.pick(good, *bad), 1), self.mostly(good, bad, 0.04)], [[]], 0.02)
+
+    def item(self) -> dict:
+        fields = {"id": self.pick(*range(25)), "name": "n", "active": True, "status": "paid", "total_cents": 5, "title": "t", "price": 9.5}
+        fields |= {"updated_at": self.pick(*TIME_TEXTS[:4], *BAD_TIME_TEXTS[:2]), "payer": {"country": self.mostly("XA")}}
+        fields["lines"] = self.several(lambda: self.mostly({"sku": "s"}))
+        return self.mostly({name: self.mostly(value, odds=0.1) for name, value in fields.items()}, odds=0.1)
+
+    def chain(self, first_url: str, length: int):
+        urls = [first_url, *(f"{first_url}&page=t,{number}" for number in range(1, length))]
+        for url, target in zip(urls, [*urls[1:], self.mostly(None, [*urls, f"{first_url}&page=nowhere"], 0.15)]):
+            links = [f'<{first_url}>; rel="first"', *([f'<{target}>; rel="next"'] if target else [])]
+            link, body = ", ".join(self.random.sample(links, len(links))), self.several(self.item)
+            yield from ((url, *attempt) for attempt in (self.attempts(link, body) if length < 9 else [(200, link, to_json(body))]))
+
+    def offset_pages(self, first_url: str):
+        total = self.pick(ABSENT, None, "250", 250.0, -1, 0, 100, 101, 250, 2**63 - 1)
+        length = self.pick(1, 2, 4, 4, 20)
+        for number in range(length):
+            items = [self.item(), self.item()] if number < length - 1 else self.mostly([], [[1]])
+            url = f"{first_url}&limit=100&offset={number * 100}"
+            yield from ((url, *attempt) for attempt in self.attempts(None, {"total": total if number == 0 else 1, "data": items}))
+
+    def table_api_pages(self):
+        rows = []
+        for batch_no in self.batches:
+            for account in range(10):
+                url = f"https://api.example.test/v1/{{}}?account=a{account}".format
+                rows += [(batch_no, "users", *page) for page in self.offset_pages(url("users"))]
+                rows += [(batch_no, "invoices", *page) for page in self.chain(url("invoices"), self.pick(1, 2, 4, 5, 17))]
+                for state in ("active", "inactive", "active2"):
+                    rows += [(batch_no, "plans", *page) for page in self.chain(f"{url('plans')}&state={state}", self.pick(1, 2))]
+        columns = "response_id bigint, batch_no int, resource string, url string, status_code int, link_header string, body string"
+        return columns, [(at, *row) for at, row in enumerate(rows)]
+
+    def json_lines(self) -> bytes:
+        def line():
+            fields = {"shipment_id": 1, "carrier": self.pick(*TEXTS), "weight_kg": 2, "shipped_at": self.pick(*TIME_TEXTS), "insured": True, "x": 1}
+            return self.mostly(to_json({name: self.mostly(value, odds=0.08) for name, value in fields.items()}), NOT_OBJECTS[1:])
+
+        return self.pick("\n", "\r\n").join(self.several(line, 8)).encode()
+
+    def csv_text(self) -> bytes:
+        values = {
+            "shipment_id": ["1", "-2", '"3"', "", "1.0", "9223372036854775808"],
+            "carrier": ["x", '""', " padded ", '"a,""b""\r\nc"'],
+            "weight_kg": ["1", "2.5", "1e3", "", "n/a"],
+            "shipped_at": [*TIME_TEXTS, "2024-01-05"],
+            "insured": ["true", "false", "", "TRUE"],
+            "unknown": ["u"],
+        }
+        names = self.random.sample(list(values), 4)
+        records = self.several(lambda: self.mostly(",".join(self.pick(*values[name]) for name in names), ["", "1,2", "1,2,3,4,5"]), 8)
+        return self.pick("\n", "\r\n").join([",".join(names), *records]).encode(self.pick("utf-8", "utf-8-sig"))
+
+    def parquet_bytes(self) -> bytes:
+        values = {"shipment_id": [1, None], "carrier": ["", "x"], "weight_kg": [1.5, None], "insured": [True, None], "unknown": [1, 2]}
+        values["shipped_at"] = [datetime(2024, 1, 1, 0, 0, 0, 7, tzinfo=UTC), None]
+        content = io.BytesIO()
+        pq.write_table(pa.table(dict(self.random.sample(list(values.items()), self.pick(1, 4, 6)))), content, row_group_size=1)
+        return content.getvalue()
+
+    def table_bucket_files(self):
+        folders = ["", "shipments/a/b/", "archive/", "archive/x/y/", "day=1/", "_hidden/", ".dot/"]
+        stems = ["drop-1", "drop 2 (copy)", "a+b 100%", "zörmé-ネルカミ", "_under", ".dot", "[x]{y}*"]
+        makers = {".jsonl": self.json_lines, ".csv": self.csv_text, ".parquet": self.parquet_bytes, ".CSV": lambda: b"same"}
+        uploads = {}
+        for batch_no in self.batches * 45:
+            suffix = self.pick(".jsonl", *makers)
+            content = makers[suffix]()
+            if suffix in (".jsonl", ".csv") and self.random.random() < 0.3:
+                suffix, content = f"{suffix}.gz", gzip.compress(content + self.mostly(b"", [b"\xff"], 0.15), mtime=0)
+            damaged = [b"", content[:-5]] if suffix.endswith((".gz", ".parquet")) else [b""]
+            path = self.pick(*folders) + self.pick(*stems) + suffix
+            uploads[path, batch_no] = (self.moment(batch_no) or datetime(1999, 1, 1, tzinfo=UTC), self.mostly(content, damaged, 0.2))
+        return "path string, batch_no int, modified_at instant, content binary", [(*key, *upload) for key, upload in uploads.items()]
+
+    def settings(self, values: dict) -> str | None:
+        return self.mostly(to_json({key: self.mostly(value, [ABSENT, ABSENT, None, 5], 0.15) for key, value in values.items()}), NOT_OBJECTS, 0.08)
+
+    def entry(self) -> dict:
+        incremental = self.pick(ABSENT, ABSENT, {"cursor_path": "c"}, self.mostly({"cursor_path": None}, odds=0.5))
+        fields = {"name": self.mostly("t", odds=0.15), "endpoint": self.mostly("/t", odds=0.15), "write_disposition": self.mostly(ABSENT)}
+        return self.mostly(fields | {"incremental": incremental}, [None, "t"], 0.05)
+
+    def table_load_specs(self):
+        schedules = ["* * * * *", "0 0 29 2 *", "0 0 30 2 *", "10-50/20 8-18 */2 1,7 1", "0 0 * * 7", "5/2 * * * *", "0 2 * *", "", None]
+        rows = [
+            (
+                f"s{number}",
+                self.pick("t", "T"),
+                "load",
+                self.mostly(self.pick("sql_database", "rest_api", "filesystem"), ["rest_api ", ""], 0.1),
+                self.settings({"tables": ["a", 1, "a"], "tables_config": self.several(self.entry), "resources": self.several(self.entry), "base_url": "u", "bucket_url": "u"}),
+                self.settings({"connection_string": "c", "access_key_id": "i", "secret_access_key": "s", "api_key": "k", "auth": self.pick(ABSENT, {}, {"type": "x"})}),
+                self.pick("d", "d "),
+                self.pick(*schedules),
+                self.pick(None, "append", "replace", "replace", "merge", "skip", "Merge", ""),
+                self.pick(None, "", "scd2"),
+                self.pick(None, True, True, False),
+                self.pick(None, False, False, False, True),
+                None,
+                self.pick(None, *TIME_TEXTS, *BAD_TIME_TEXTS[:3]),
+            )
+            for number in range(200)
+        ]
+        columns = "spec_id string, tenant string, name string, source_type string, source_config string, source_credentials string,"
+        columns += "dataset_name string, schedule string, write_disposition string, merge_strategy string, enabled boolean,"
+        return columns + "trigger_now boolean, pending_run_id string, last_run_at string", rows
+
+    def spec_id(self) -> str:
+        return self.pick("s0", "s0", "s0", "s1", "unlisted", f"s{self.random.randrange(30)}")
+
+    def table_run_reports(self):
+        reports = [
+            (
+                number,
+                self.spec_id(),
+                self.pick(None, "", "", "r1", "R1"),
+                self.pick("success", "success", "failed", "failed", "running", "Success"),
+                self.mostly(self.pick(*TIME_TEXTS), BAD_TIME_TEXTS, 0.1),
+                self.mostly(self.pick(*TIME_TEXTS), [None, *BAD_TIME_TEXTS]),
+                self.pick(None, 0, -4, 10, 10, 30, 31, 100),
+                self.pick(*TEXTS),
+            )
+            for number in range(400)
+        ]
+        columns = "report_id bigint, spec_id string, run_id string, status string, started_at string, completed_at string,"
+        return columns + "rows_loaded bigint, error_message string", reports + self.random.sample(reports, 60)
+
+    def table_load_metrics(self):
+        tables = ["a", "a__b", "a__b__c", "__a", "A", "_ingest_loads", "_INGEST_loads", "xingestx_a", ""]
+        counts = [None, "", "null", '"12"', "true", "12", " 12 ", "-37.9", "0.9", "1e3", "1e30", "012", "+1", "1.", "9007199254740993", "[1]"]
+        rows = [(self.random.randrange(60), self.spec_id(), "job", self.pick(*tables), self.pick(*counts)) for _ in range(250)]
+        return "load_id bigint, spec_id string, job_id string, table_name string, items_count string", rows
