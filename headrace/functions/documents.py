@@ -8,7 +8,6 @@ a `path` is either dotted text or, for keys that hold dots, a tuple of keys.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,20 @@ type Path = str | tuple[str, ...]
 _END_MARK = "~end of document~"
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
 
+# How to read each type, given a value as a `variant`, as `text` if it is that, and `printed` whatever it is.
+_READERS = {
+    "bigint": "CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN CAST({printed} AS BIGINT) END",
+    "double": "CASE WHEN {text} IS NULL THEN try_cast({printed} AS DOUBLE) END",
+    "boolean": "CASE WHEN {text} IS NULL THEN map('true', true, 'false', false)[{printed}] END",
+    "text": "{text}",
+    "timestamp": "{instant}",
+    # A variant prints 2.0 as 2, so the fraction is put back.
+    "string": """coalesce({text}, CASE left(schema_of_variant({variant}), 3) WHEN 'OBJ' THEN NULL WHEN 'ARR' THEN NULL
+                 WHEN 'DEC' THEN regexp_replace({printed}, '^(-?[0-9]{{1,18}})$', '$1.0') ELSE {printed} END)""",
+    "json": "{printed}",
+}
+VALUE_TYPES = tuple(_READERS)
+
 
 def with_document(rows: DataFrame, text: Column | str, doc: str) -> DataFrame:
     """Parse `text` into the variant column `doc`, which is null unless the text is exactly one JSON value.
@@ -28,9 +41,9 @@ def with_document(rows: DataFrame, text: Column | str, doc: str) -> DataFrame:
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first item of an array
     whose second item must then be the end mark.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    unwrapped = f"CASE WHEN try_variant_get({doc}, '$[1]', 'string') = '{_END_MARK}' THEN variant_get({doc}, '$[0]') END"
-    return evaluate_once(rows, doc, wrapped).withColumn(doc, F.expr(unwrapped))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))).try_cast("array<variant>")
+    unwrapped = F.expr(f"CASE WHEN CAST(get({doc}, 1) AS STRING) = '{_END_MARK}' THEN {doc}[0] END")
+    return evaluate_once(rows, doc, wrapped).withColumn(doc, unwrapped)
 
 
 def keys_of(path: Path) -> tuple[str, ...]:
@@ -40,53 +53,28 @@ def keys_of(path: Path) -> tuple[str, ...]:
     return () if path in ("", "$") else tuple(path.removeprefix("$.").split("."))
 
 
-def field_sql(doc: str, path: Path = ()) -> str:
-    """SQL for the variant at `path`: SQL null where it is absent, and a variant null where the JSON says null."""
+def field_sql(doc: str, path: Path = (), sql_type: str = "variant") -> str:
+    """SQL for the value at `path`, cast if possible. As a variant, an absent value is null but a JSON null is not."""
     keys = keys_of(path)
-    if keys and all(_PLAIN_KEY.fullmatch(key) for key in keys):
-        return f"try_variant_get({doc}, '$.{'.'.join(keys)}')"
+    if all(_PLAIN_KEY.fullmatch(key) for key in keys):
+        return f"try_variant_get({doc}, '{'.'.join(('$', *keys))}', '{sql_type}')"
     for key in keys:
         doc = f"try_element_at(try_cast({doc} AS MAP<STRING, VARIANT>), {sql_text(key)})"
-    return doc
-
-
-def kind_sql(value: str) -> str:
-    """SQL for a variant's kind: bigint, double, boolean, string, struct or array, and null for null."""
-    return (
-        f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN 'string' WHEN 'BIG' THEN 'bigint' "
-        "WHEN 'DEC' THEN 'double' WHEN 'DOU' THEN 'double' WHEN 'BOO' THEN 'boolean' "
-        "WHEN 'OBJ' THEN 'struct' WHEN 'ARR' THEN 'array' END"
-    )
-
-
-def _exactly(sql_type: str) -> Callable[[str], str]:
-    return lambda value: f"CASE WHEN schema_of_variant({value}) = '{sql_type}' THEN CAST({value} AS {sql_type}) END"
+    return f"try_cast({doc} AS {sql_type})"
 
 
-def _number(value: str) -> str:
-    return f"CASE WHEN left(schema_of_variant({value}), 3) IN ('BIG', 'DEC', 'DOU') THEN CAST({value} AS DOUBLE) END"
+def is_object_sql(doc: str) -> str:
+    return f"({field_sql(doc, (), 'struct<_: boolean>')} IS NOT NULL)"
 
 
-def _scalar_text(value: str) -> str:
-    """A variant drops the fraction of 2.0, which is put back so that the text does not turn into an integer."""
-    return (
-        f"CASE left(schema_of_variant({value}), 3) WHEN 'STR' THEN CAST({value} AS STRING) "
-        f"WHEN 'OBJ' THEN NULL WHEN 'ARR' THEN NULL "
-        f"WHEN 'DEC' THEN regexp_replace(to_json({value}), '^(-?[0-9]{{1,18}})$', '$1.0') "
-        f"ELSE CAST({value} AS STRING) END"
-    )
+def items_sql(doc: str, path: Path = ()) -> str:
+    return field_sql(doc, path, "array<variant>")
 
 
-_READERS: dict[str, Callable[[str], str]] = {
-    "bigint": _exactly("BIGINT"),
-    "double": _number,
-    "boolean": _exactly("BOOLEAN"),
-    "text": _exactly("STRING"),
-    "timestamp": lambda value: instant_sql(f"CAST({value} AS STRING)"),
-    "string": _scalar_text,
-    "json": lambda value: f"CAST({value} AS STRING)",
-}
-VALUE_TYPES = tuple(_READERS)
+def kind_sql(value: str) -> str:
+    """SQL for a variant's kind: bigint, double, boolean, string, struct or array, and null for null."""
+    kinds = "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean', 'OBJ', 'struct', 'ARR', 'array')"
+    return f"IF(try_cast({value} AS BINARY) IS NULL, {kinds}[left(schema_of_variant({value}), 3)], 'string')"
 
 
 def typed(doc: str, path: Path, value_type: str) -> Column:
@@ -95,7 +83,10 @@ def typed(doc: str, path: Path, value_type: str) -> Column:
     `bigint` takes integers, `double` any number, `boolean` booleans, `text` only text and `timestamp` ISO-8601 text
     with a zone. `string` also takes numbers and booleans as their JSON text, and `json` objects and arrays too.
     """
-    return F.expr(_READERS[value_type](field_sql(doc, path)))
+    # Only text can be cast to binary, which is a much cheaper test than asking for the variant's schema.
+    text = f"CAST({field_sql(doc, path, 'binary')} AS STRING)"
+    forms = {"variant": field_sql(doc, path), "printed": field_sql(doc, path, "string"), "instant": instant_sql(text)}
+    return F.expr(_READERS[value_type].format(text=text, **forms))
 
 
 def typed_columns(doc: str, **value_types: str) -> list[Column]:
@@ -109,11 +100,7 @@ def has(doc: str, path: Path) -> Column:
 
 
 def is_object(doc: str) -> Column:
-    return F.expr(f"try_variant_get({doc}, '$', 'struct<_: boolean>') IS NOT NULL")
-
-
-def items_sql(doc: str, path: Path = ()) -> str:
-    return f"try_cast({field_sql(doc, path)} AS ARRAY<VARIANT>)"
+    return F.expr(is_object_sql(doc))
 
 
 def items(doc: str, path: Path = ()) -> Column:

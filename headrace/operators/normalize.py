@@ -18,21 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from headrace.errors import DefinitionError, SchemaConflict
+from headrace.errors import DefinitionError
 from headrace.functions import documents
-from headrace.functions.columns import all_quoted, quoted, sql_text, struct_of
-from headrace.operators.inference import SEPARATOR, path_kinds
+from headrace.functions.columns import all_quoted, quoted, struct_of
+from headrace.operators.inference import SEPARATOR
+from headrace.operators.shapes import Keys, Steps, kinds_by_path, split_steps
 from headrace.storage.scratch import checkpoint
 
 DOC = "_doc"
-MAX_PATHS = 10_000
 
 _ITEM_VALUE = "value"
 _TREE_LEVELS_PER_PASS = 8
 
-type Keys = tuple[str, ...]
-type Steps = tuple[str | None, ...]
-
 
 @dataclass(frozen=True)
 class JsonRecords:
@@ -117,30 +114,6 @@ def _steps_of(path: str) -> Steps:
     return tuple(None if step == "[]" else step for step in re.findall(r"\[\]|[^.\[\]]+", path.removeprefix("$.")))
 
 
-def _split(steps: Steps) -> tuple[tuple[Keys, ...], Keys]:
-    """A path as the arrays it enters and the keys that follow the last of them."""
-    groups: list[list[str]] = [[]]
-    for step in steps:
-        if step is None:
-            groups.append([])
-        else:
-            groups[-1].append(step)
-    return tuple(map(tuple, groups[:-1])), tuple(groups[-1])
-
-
-def _observed_kinds(records: DataFrame, pinned: Mapping[Steps, str], nested: bool) -> dict[Steps, set[str]]:
-    paths = path_kinds(records, DOC)
-    if not nested:
-        paths = paths.where("size(path) = 1")
-    for steps in (steps for steps, value_type in pinned.items() if value_type == "json"):
-        literal = ", ".join("NULL" if step is None else sql_text(step) for step in steps)
-        paths = paths.where(f"slice(path, 1, {len(steps)}) != array({literal})")
-    found = paths.groupBy("path").agg(F.collect_set("kind")).orderBy("path").limit(MAX_PATHS + 1).collect()
-    if len(found) > MAX_PATHS:
-        raise SchemaConflict(f"the records have over {MAX_PATHS} fields; pin objects that are keyed by data as 'json'")
-    return {tuple(path): set(kinds) for path, kinds in found}
-
-
 def _value_type(kinds: set[str], nested: bool) -> str | None:
     """Objects and arrays have columns and tables of their own, so only a path's scalars decide its column."""
     scalars = kinds - {"struct", "array"}
@@ -171,20 +144,21 @@ def infer_tables(
     settings: JsonRecords,
     reserved: Iterable[str] = (),
     stored_columns: Callable[[str], Iterable[str]] = lambda table: (),
+    shape: str | None = None,
 ) -> list[FlatTable]:
     """The root table and then the child tables that hold every value of the objects in `DOC`.
 
     A field that is always null gives no column. No field takes the name of a column of `records`, a `reserved` name,
-    or another spelling of a name in `stored_columns(table)`.
+    or another spelling of a name in `stored_columns(table)`. Passing the records' `merged_shape` saves a pass.
     """
     pinned = {_steps_of(path): value_type for path, value_type in settings.types.items()}
-    observed = _observed_kinds(records, pinned, settings.nested)
+    observed = kinds_by_path(records, DOC, shape, skipped=pinned.keys(), top_level_only=not settings.nested)
     lower_case_first = sorted(observed.keys() - pinned.keys(), key=lambda steps: str(steps).swapcase())
     types = pinned | {steps: _value_type(observed[steps], settings.nested) for steps in lower_case_first}
 
     fields: dict[tuple[Keys, ...], dict[Keys, str]] = defaultdict(dict, {(): {}})
     for steps, value_type in types.items():
-        arrays, keys = _split(steps)
+        arrays, keys = split_steps(steps)
         for depth in range(1, len(arrays) + 1):
             fields.setdefault(arrays[:depth], {})
         if value_type:

@@ -14,12 +14,15 @@ from headrace.functions import documents
 from headrace.functions.columns import any_null, column, row_json
 from headrace.operators import cursor as cursors
 from headrace.operators.normalize import DOC, JsonRecords
+from headrace.operators.shapes import merged_shape
 from headrace.plans.key_ranges import part_of
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract, as_rejects
-from headrace.storage.scratch import materialize, materialize_measured
+from headrace.storage.scratch import checkpoint_measured, materialize, materialize_measured
 from headrace.storage.state import Position, StateStore
 
+_FAULT = "_fault"
+_REJECTED_TEXT = "_rejected_text"
 _JSON_CURSOR_TYPES = ("timestamp", "bigint", "double", "string")
 
 
@@ -36,7 +39,8 @@ class Advance:
 class Batch:
     """The `rows` that one resource loads in one run; JSON records are parsed in `DOC`.
 
-    `is_empty` is known only if screening had to look at the rows. `parts` are the key ranges that a merge touches.
+    `is_empty` is known only if screening had to look at the rows. `parts` are the key ranges that a merge touches,
+    and `shape` is the merged shape of JSON records.
     """
 
     resource: Resource
@@ -44,6 +48,7 @@ class Batch:
     rejects: Sequence[DataFrame]
     is_empty: bool = False
     parts: Sequence[str] = ()
+    shape: str | None = None
     advance: Advance | None = None
 
 
@@ -64,27 +69,39 @@ class _Offer:
 def take_batch(resource: Resource, extract: Extract, position: Position | None, store: StateStore) -> Batch:
     """Screen an extract. This takes one pass over it, or none if the resource has nothing to check."""
     rejects = [] if extract.rejects is None else [extract.rejects]
-    is_json = isinstance(resource.content, JsonRecords)
-    if extract.volatile and resource.content:
-        extract = Extract(materialize(extract.rows))
-    offer = _json_offer(resource, extract.rows, position) if is_json else _typed_offer(resource, extract.rows)
+    if isinstance(resource.content, JsonRecords):
+        offer = _json_offer(resource, extract.rows, position)
+    else:
+        offer = _typed_offer(resource, extract.rows)
     fault = _fault(offer)
     if fault is None:
-        return Batch(resource, offer.rows, rejects)
-
-    rows = _unseen(offer, position, store)
-    measures = _measures(offer, fault, position)
-    if extract.volatile:
+        return Batch(resource, materialize(offer.rows) if extract.volatile and resource.content else offer.rows, rejects)
+
+    rows = _unseen(offer, position, store).withColumn(_FAULT, fault)
+    rows = rows.withColumn(_REJECTED_TEXT, F.when(F.isnotnull(_FAULT), offer.record_text))
+    measures = _measures(offer, position)
+    if DOC in rows.columns:
+        rows, measured = checkpoint_measured(rows.drop(resource.content.column), **measures)
+    elif extract.volatile:
         rows, measured = materialize_measured(rows, **measures)
     else:
         measured = rows.agg(*(value.alias(name) for name, value in measures.items())).collect()[0].asDict()
-    if measured["without_cursor"] and resource.cursor.strict:
-        raise NullCursor(f"cursor {resource.cursor.path!r} is null in {measured['without_cursor']} rows of {resource.name!r}")
+
+    if (undated := measured["without_cursor"]) and resource.cursor.strict:
+        raise NullCursor(f"cursor {resource.cursor.path!r} is null in {undated} rows of {resource.name!r}")
     if measured["rejected"]:
-        rejects.append(as_rejects(rows.where(fault.isNotNull()), fault, record=offer.record_text))
-    accepted = rows.where(fault.isNull())
-    advance = _advance(offer, accepted, measured["mark"], position, store) if offer.cursor and measured["accepted"] else None
-    return Batch(offer.resource, accepted.drop(*offer.helpers), rejects, not measured["accepted"], measured.get("parts", ()), advance)
+        rejects.append(as_rejects(rows.where(F.isnotnull(_FAULT)), reason=_FAULT, record=_REJECTED_TEXT))
+    accepted = rows.where(F.isnull(_FAULT))
+    has_advanced = offer.cursor and measured["accepted"]
+    return Batch(
+        resource=offer.resource,
+        rows=accepted.drop(_FAULT, _REJECTED_TEXT, *offer.helpers),
+        rejects=rejects,
+        is_empty=not measured["accepted"],
+        parts=measured.get("parts", ()),
+        shape=measured.get("shape"),
+        advance=_advance(offer, accepted, measured["mark"], position, store) if has_advanced else None,
+    )
 
 
 def _typed_offer(resource: Resource, rows: DataFrame) -> _Offer:
@@ -107,7 +124,9 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
     if resource.cursor:
         path = resource.cursor.path
         types[path] = types.get(path) or (position.mark_type if position else _commonest_type(rows, path))
-        helpers |= {"_cursor": documents.typed(DOC, path, types[path]), "_content": F.to_json(DOC)}
+        helpers["_cursor"] = documents.typed(DOC, path, types[path])
+        if not keys:
+            helpers["_content"] = F.sha2(F.to_json(DOC), 256)
     return _Offer(
         resource=replace(resource, content=replace(records, types=types)),
         rows=rows.withColumns(helpers),
@@ -116,7 +135,7 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
         identity=list(keys) or ["_content"],
         record_text=F.col(records.column),
         faults=[documents.document_fault(F.col(records.column), DOC)],
-        helpers=[records.column, *helpers],
+        helpers=list(helpers),
     )
 
 
@@ -150,9 +169,15 @@ def _unseen(offer: _Offer, position: Position | None, store: StateStore) -> Data
     return cursors.drop_loaded(rows, offer.cursor, position.mark, offer.identity, store.read_ties(position), position.tie_count)
 
 
-def _measures(offer: _Offer, fault: Column, position: Position | None) -> dict[str, Column]:
-    is_accepted = fault.isNull()
-    measures = {"accepted": F.count_if(is_accepted), "rejected": F.count(fault), "without_cursor": F.count_if(fault == "no_cursor")}
+def _measures(offer: _Offer, position: Position | None) -> dict[str, Column]:
+    is_accepted = F.isnull(_FAULT)
+    measures = {
+        "accepted": F.count_if(is_accepted),
+        "rejected": F.count(_FAULT),
+        "without_cursor": F.expr(f"count_if({_FAULT} = 'no_cursor')"),
+    }
+    if DOC in offer.rows.columns:
+        measures["shape"] = merged_shape(F.when(is_accepted, F.col(DOC)))
     if offer.cursor:
         greatest = F.max(F.when(is_accepted, column(offer.cursor)))
         if position:

@@ -18,10 +18,12 @@ from headrace.operators import history, merge
 from headrace.operators.evolution import conform, evolve
 from headrace.operators.inference import SEPARATOR
 from headrace.operators.normalize import DOC, FlatColumn, JsonRecords, column_name, infer_tables, root_column
+from headrace.operators.shapes import top_level_fields
 from headrace.plans.batch import Batch
 from headrace.plans.key_ranges import keyed_change
+from headrace.session import in_parallel
 from headrace.sources.files import PATH, FileRecords
-from headrace.storage.dataset import Dataset, catalog_name
+from headrace.storage.dataset import Dataset
 from headrace.storage.scratch import checkpoint
 from headrace.storage.tables import LOAD_SEQ, Change, Table
 
@@ -69,7 +71,12 @@ class BatchChanges:
     def _unpack_json(self, records: JsonRecords) -> None:
         reserved = (LOAD_SEQ, history.VALID_FROM, history.VALID_TO, _RECORD_DIGEST, "_part")
         root, *children = infer_tables(
-            self._rows, self._table.name, records, reserved, lambda name: self._dataset.table(name).schema().names
+            self._rows,
+            self._table.name,
+            records,
+            reserved,
+            stored_columns=lambda name: self._dataset.table(name).schema().names,
+            shape=self.batch.shape,
         )
         names = {it.keys: it.name for it in root.columns}
 
@@ -100,11 +107,9 @@ class BatchChanges:
 
     def _field_of(self, child: Table) -> str | None:
         """The top-level field of this batch's patches that a stored child table belongs to, if any patch has it."""
-        if self._resource.strategy != "upsert":
-            return None
         wanted = child.name.removeprefix(self._table.name + SEPARATOR) + SEPARATOR
-        fields = self._rows.selectExpr(f"explode(json_object_keys(to_json({DOC})))").distinct().collect()
-        return next((name for (name,) in fields if wanted.startswith(catalog_name(column_name([name])) + SEPARATOR)), None)
+        fields = top_level_fields(self.batch.shape)
+        return next((name for name in fields if wanted.startswith(column_name([name]).lower() + SEPARATOR)), None)
 
     def _file_records(self, files: DataFrame) -> DataFrame:
         reading: FileRecords = self._resource.content
@@ -148,7 +153,7 @@ class BatchChanges:
         if self._children:
             winners = checkpoint(winners)
         root = self._merge_root(winners)
-        changes = [self._merge_child(child, winners, root.rows) for child in self._children]
+        changes = in_parallel(self._dataset.spark, partial(self._merge_child, winners, root.rows), self._children)
         return [(self._table, root), *filter(None, changes)]
 
     def _closes_missing_keys(self) -> bool:
@@ -182,7 +187,7 @@ class BatchChanges:
 
         return keyed_change(self._table, self._resource, column(key[0]), touched, offered.schema, merged)
 
-    def _merge_child(self, child: _Child, winners: DataFrame, merged_root: DataFrame) -> tuple[Table, Change] | None:
+    def _merge_child(self, winners: DataFrame, merged_root: DataFrame, child: _Child) -> tuple[Table, Change] | None:
         """Replace the child rows of exactly the parents that this run wrote.
 
         A patch touches only the arrays it mentions. History keeps the child rows of every version, which share

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 @dataclass(frozen=True)
@@ -20,7 +19,7 @@ class Extract:
     volatile: bool = False
 
 
-def as_rejects(rows: DataFrame, reason: Column, origin: Column | None = None, record: Column | None = None) -> DataFrame:
-    """Rows for the quarantine: why something was set aside, where it came from, and its text."""
+def as_rejects(rows: DataFrame, reason: str, origin: str = "NULL", record: str = "NULL") -> DataFrame:
+    """Rows for the quarantine, from SQL for why something was set aside, where it came from and what it said."""
     values = {"reason": reason, "origin": origin, "record": record}
-    return rows.select(*(F.lit(value).cast("string").alias(name) for name, value in values.items()))
+    return rows.selectExpr(*(f"CAST({value} AS STRING) AS {name}" for name, value in values.items()))

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.errors import DefinitionError
 from headrace.functions import documents
-from headrace.functions.columns import all_quoted, column, evaluate_once, sql_text
+from headrace.functions.columns import evaluate_once, sql_text
 from headrace.functions.times import instant_sql
 from headrace.session import task_count
 from headrace.sources.bucket import Bucket
@@ -119,6 +119,5 @@ def _checked(records: DataFrame, values: Mapping[str, Column], given: Mapping[st
 
 
 def split_faults(records: DataFrame) -> Extract:
-    fault = F.col("_fault")
-    good = records.where(fault.isNull()).select(*all_quoted(name for name in records.columns if name not in ("_fault", "_text")))
-    return Extract(good, as_rejects(records.where(fault.isNotNull()), fault, column(PATH), F.col("_text")))
+    rejects = as_rejects(records.where("_fault IS NOT NULL"), reason="_fault", origin=PATH, record="_text")
+    return Extract(records.where("_fault IS NULL").drop("_fault", "_text"), rejects)

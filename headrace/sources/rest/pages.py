@@ -11,7 +11,6 @@ from headrace.functions import documents
 from headrace.operators.normalize import DOC, JsonRecords
 from headrace.sources.extract import Extract, as_rejects
 from headrace.sources.rest.endpoint import Endpoint
-from headrace.storage.scratch import materialize
 
 COLLECTION = ["batch_no", "start_url"]
 
@@ -43,14 +42,13 @@ class Fetch:
 
     def rejects(self) -> DataFrame:
         broken = self.collections.where("outcome != 'complete'")
-        return as_rejects(broken, F.col("outcome"), F.col("start_url"), F.to_json(F.struct("batch_no", "pages", "items")))
+        return as_rejects(broken, reason="outcome", origin="start_url", record="to_json(struct(batch_no, pages, items))")
 
     def extract(self) -> Extract:
         """The items as `ITEM_RECORDS` for a load. An item that is no object is wrapped as `{"value": item}`."""
         record = F.when(documents.is_object(DOC), F.col(DOC)).otherwise(F.to_variant_object(F.struct(F.col(DOC).alias("value"))))
         places = [F.col(name).alias(f"_{name}") for name in ("start_url", "page_no", "item_no", "response_id")]
-        items = replace(self, pages=materialize(self.pages)).items()
-        return Extract(items.select(*places, record.alias(ITEM_RECORDS.column)), self.rejects())
+        return Extract(self.items().select(*places, record.alias(ITEM_RECORDS.column)), self.rejects())
 
 
 def inspect(responses: DataFrame, endpoint: Endpoint) -> DataFrame:

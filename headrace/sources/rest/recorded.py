@@ -43,7 +43,8 @@ class RecordedApi:
             visits = self._chain_visits(answers, endpoint)
             collections = materialize(pages.judge_chains(visits))
         needed = pages.complete_pages(visits.select(*COLLECTION, "page_no", "response_id"), collections)
-        return Fetch(collections, recorded.select("response_id", "body").join(needed, "response_id"), endpoint.records_path)
+        bodies = recorded.select("batch_no", "response_id", "body").join(needed, ["batch_no", "response_id"])
+        return Fetch(collections, bodies, endpoint.records_path)
 
     def _chain_visits(self, answers: DataFrame, endpoint: Endpoint) -> DataFrame:
         targets = answers.selectExpr("batch_no", "url AS next_url", "response_id AS next")

@@ -56,19 +56,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """`materialize`, which also computes the given aggregates in the same pass."""
-    observation = Observation()
-    copy = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return copy, observation.get
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for rows with parsed JSON, whose number kinds Parquet would not keep."""
+    """A reliable checkpoint, for rows with parsed JSON, whose kinds of number Parquet would not keep."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
 
 
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """`rows` with aggregates on them that are computed in passing, by whatever action runs them first."""
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
+
+
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    rows, observation = observed(rows, **measures)
+    return materialize(rows), observation.get
+
+
+def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    rows, observation = observed(rows, **measures)
+    return checkpoint(rows), observation.get
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute narrow, fixed-width rows once, and mark them for broadcast only if their count allows it."""
     copy, measured = materialize_measured(rows, rows_written=F.count("*"))

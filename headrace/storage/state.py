@@ -6,10 +6,11 @@ import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.storage.folders import Folder, unique_name
+from headrace.storage.scratch import observed
 
 
 @dataclass(frozen=True)
@@ -72,9 +73,10 @@ class StateStore:
 
     def write_position(self, cursor: str, mark: str, mark_type: str, identities: DataFrame) -> Position:
         """Write the identities tied at a mark. They take effect when a state with the position is saved."""
-        ties, observation = f"ties/{unique_name('at_mark')}", Observation()
-        identities.observe(observation, F.count("*").alias("ties")).write.parquet(f"{self.folder.url}/{ties}")
-        return Position(cursor, mark, mark_type, ties, observation.get["ties"])
+        ties = f"ties/{unique_name('at_mark')}"
+        identities, observation = observed(identities, count=F.count("*"))
+        identities.write.parquet(f"{self.folder.url}/{ties}")
+        return Position(cursor, mark, mark_type, ties, observation.get["count"])
 
     def copy_to(self, other: StateStore) -> None:
         """Make this store's current state, with its ties, the current state of `other`."""

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.functions.columns import quoted, sql_text
 from headrace.operators.evolution import conform, evolve, retyped_fields
 from headrace.storage.folders import Folder, unique_name
+from headrace.storage.scratch import observed
 
 PART = "_part"
 LOAD_SEQ = "_load_seq"
@@ -45,9 +46,8 @@ class Change:
 
     def observed(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
         """`rows` with a counter on them, and the function that reads it once they are written."""
-        observation = Observation()
-        count = F.count("*") if self.counted is None else F.count_if(self.counted)
-        return rows.observe(observation, count.alias("rows")), lambda: observation.get["rows"]
+        rows, observation = observed(rows, count=F.count("*") if self.counted is None else F.count_if(self.counted))
+        return rows, lambda: observation.get["count"]
 
 
 class Table(ABC):
@@ -112,9 +112,9 @@ class ParquetTable(Table):
     def stage(self, change: Change) -> Callable[[], int]:
         stored = self.schema()
         schema = evolve(StructType() if change.replaces is None else stored, change.rows.schema, mixed_as_text=True)
-        change = Change(conform(change.rows, schema), change.part, change.replaces, change.counted)
+        change = replace(change, rows=conform(change.rows, schema))
         if change.replaces is not None and retyped_fields(stored, schema):
-            change = self._with_other_parts(change, schema)
+            change = self._with_other_parts(change)
         folders, count = self._write_files(change)
 
         def publish() -> int:
@@ -123,7 +123,7 @@ class ParquetTable(Table):
 
         return publish
 
-    def _with_other_parts(self, change: Change, schema: StructType) -> Change:
+    def _with_other_parts(self, change: Change) -> Change:
         """Parquet files cannot be read under a wider type, so widening a column rewrites every partition."""
         others = self.spark.table(self.identifier).where(~F.col(PART).isin(list(change.replaces)))
         labelled = change.labelled()
