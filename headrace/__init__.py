@@ -4,25 +4,27 @@ import sys
 
 from pyspark import cloudpickle
 
-from headrace.errors import DefinitionError, LoadError, NullCursor, SchemaConflict
+from headrace.errors import BrokenCollection, DefinitionError, LoadError, NullCursor, SchemaConflict
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import JsonRecords
-from headrace.plans.definition import Connectors, Definition
+from headrace.plans.connectors import Connectors
+from headrace.plans.definition import Definition
 from headrace.plans.load import Load
 from headrace.plans.reports import Report, Retry
 from headrace.plans.resource import Resource
 from headrace.plans.worker import Worker
 from headrace.session import build_session
-from headrace.sources.bucket import Bucket
-from headrace.sources.database import Database
+from headrace.sources.buckets.listing import Bucket
+from headrace.sources.buckets.records import FileRecords
 from headrace.sources.extract import Extract
-from headrace.sources.files import FileRecords
+from headrace.sources.sql.database import Database
 from headrace.storage.dataset import Dataset, Warehouse
 
 # The few functions that run inside tasks travel with them, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 __all__ = [
+    "BrokenCollection",
     "Bucket",
     "Connectors",
     "Cursor",

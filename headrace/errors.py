@@ -15,3 +15,7 @@ class SchemaConflict(LoadError):
 
 class NullCursor(LoadError):
     """A strict load met rows without a cursor value."""
+
+
+class BrokenCollection(Exception):
+    """A strict load could not read an API collection to its end. Another attempt may."""

@@ -1 +1,5 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Expressions, all of which run inside the JVM.
+
+Functions named `*_sql` give SQL text. Text can be used inside Spark's lambdas, and it costs one call into the JVM
+however large it is, which matters when a load builds an expression for each of hundreds of columns on every run.
+"""

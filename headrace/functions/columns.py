@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _EXACT_JSON = {
@@ -27,41 +25,37 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 
 
 def sql_text(value: str) -> str:
-    """`value` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`value` as a Spark SQL string literal. The dollar sign is escaped so that Spark substitutes no variable."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"
 
 
-def column(name: str) -> Column:
-    """The top-level column `name`, even if the name holds dots."""
-    return F.col(quoted(name))
+def struct_sql(names: Iterable[str]) -> str:
+    return f"struct({', '.join(all_quoted(names))})"
 
 
-def struct_of(names: Iterable[str]) -> Column:
-    return F.expr(f"struct({', '.join(all_quoted(names))})")
+def any_null_sql(names: Iterable[str]) -> str:
+    return "(" + " OR ".join(f"{name} IS NULL" for name in all_quoted(names)) + ")"
 
 
-def any_null(values: Iterable[Column]) -> Column:
-    return reduce(or_, (value.isNull() for value in values))
-
-
-def row_json(names: Sequence[str]) -> Column:
+def row_json_sql(names: Iterable[str]) -> str:
     """The named columns as a JSON object, with times in UTC to the microsecond and nulls left out."""
-    return F.to_json(struct_of(names), _EXACT_JSON)
+    options = ", ".join(sql_text(word) for option in _EXACT_JSON.items() for word in option)
+    return f"to_json({struct_sql(names)}, map({options}))"
 
 
-def row_digest(names: Sequence[str]) -> Column:
+def row_digest_sql(names: Iterable[str]) -> str:
     """A 32-byte identity of the named values that survives reordered columns and new, empty ones."""
-    return F.unhex(F.sha2(row_json(sorted(names)), 256))
+    return f"unhex(sha2({row_json_sql(sorted(names))}, 256))"
 
 
-def row_hash(names: Sequence[str]) -> Column:
+def row_hash_sql(names: Iterable[str]) -> str:
     """A fast 64-bit hash of the named values. Unlike plain `xxhash64`, it tells where a null stands."""
-    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in all_quoted(names))})")
+    return "xxhash64(" + ", ".join(f"{name}, {name} IS NULL" for name in all_quoted(names)) + ")"
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def evaluate_once(rows: DataFrame, name: str, value_sql: str) -> DataFrame:
     """Add a costly column so that later filters reuse it.
 
     Catalyst copies an ordinary column's expression into every filter it pushes down, but leaves generators alone.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, F.expr(f"explode(array({value_sql}))"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.functions.columns import evaluate_once, sql_text
-from headrace.functions.times import MICROS_PER_MINUTE, floor_div
+from headrace.functions.times import MICROS_PER_MINUTE
 
 # The cron fields in order, with their least and greatest values. Sunday is weekday 0.
 _FIELDS = {"minutes": (0, 59), "hours": (0, 23), "days": (1, 31), "months": (1, 12), "weekdays": (0, 6)}
@@ -15,6 +15,12 @@ _TERM = r"\A(\d+|(\*|\d+-\d+)(/\d+)?)\z"
 # The rarest day that exists, 29 February, can be eight years away.
 _MONTHS_AHEAD = 96
 
+_DAY_AND_TIME = """
+    struct(date_from_unix_date(CAST(floor(_minute / 1440) AS INT)) AS day,
+           pmod(_minute, 1440) DIV 60 AS hour,
+           pmod(_minute, 60) AS minute)
+"""
+
 _LATER_TODAY = """
     coalesce(
         CASE WHEN array_contains(_cron.hours, _from.hour)
@@ -54,25 +60,28 @@ def _values_sql(field: str, least: int, greatest: int) -> str:
     return f"flatten(transform(split({field}, ','), term -> {values}))"
 
 
-def with_next_tick(rows: DataFrame, schedule: Column, after: Column, name: str) -> DataFrame:
-    """Add the first UTC minute strictly after `after` that `schedule` matches.
+def _parsed_sql(fields: str) -> str:
+    """SQL for the values that each of the `fields` allows, and whether matching `either_day` field suffices."""
+    allowed = [f"{_values_sql(f'{fields}[{at}]', *_FIELDS[name])} AS {name}" for at, name in enumerate(_FIELDS)]
+    either_day = f"{fields}[2] != '*' AND {fields}[4] != '*' AS either_day"
+    return f"CASE WHEN size({fields}) = {len(_FIELDS)} THEN struct({', '.join(allowed)}, {either_day}) END"
+
+
+def with_next_tick(rows: DataFrame, schedule: str, after: str, name: str) -> DataFrame:
+    """Add the first UTC minute strictly after the timestamp `after` that `schedule` matches. Both are SQL.
 
     A field is a comma list of `*`, numbers and ascending ranges, where `*` and ranges may take a `/step`. If neither
     day field is `*`, a day need match only one of them. The tick is null if the schedule is malformed or names a day
     that never comes.
     """
-    fields = [f"{_values_sql(f'_fields[{at}]', *bounds)} AS {field}" for at, (field, bounds) in enumerate(_FIELDS.items())]
-    either_day = "_fields[2] != '*' AND _fields[4] != '*' AS either_day"
     steps = {
-        "_fields": F.split(F.trim(schedule), " +"),
-        "_cron": F.expr(f"CASE WHEN size(_fields) = 5 THEN struct({', '.join(fields)}, {either_day}) END"),
-        "_minute": floor_div(F.unix_micros(after), MICROS_PER_MINUTE) + 1,
-        "_from": F.expr(
-            "struct(date_from_unix_date(CAST(floor(_minute / 1440) AS INT)) AS day,"
-            " pmod(_minute, 1440) DIV 60 AS hour, pmod(_minute, 60) AS minute)"
-        ),
-        "_later_today": F.expr(_LATER_TODAY),
-        "_day": F.expr(_NEXT_DAY),
+        "_fields": f"split(trim({schedule}), ' +')",
+        "_cron": _parsed_sql("_fields"),
+        "_micros": f"unix_micros({after})",
+        "_minute": f"(_micros - pmod(_micros, {MICROS_PER_MINUTE})) DIV {MICROS_PER_MINUTE} + 1",
+        "_from": _DAY_AND_TIME,
+        "_later_today": _LATER_TODAY,
+        "_day": _NEXT_DAY,
     }
     for step, value in steps.items():
         rows = evaluate_once(rows, step, value)

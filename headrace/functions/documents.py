@@ -1,8 +1,8 @@
 """Strict, typed access to JSON through Spark's variant type.
 
 Spark's own extractors coerce: the text "12" becomes a number and 1.5 an integer. A loader must not, so every reader
-here checks what kind of value it has and gives null for the wrong one. A `doc` argument names a variant column, and
-a `path` is either dotted text or, for keys that hold dots, a tuple of keys.
+here checks what kind of value it has and gives null for the wrong one. A `doc` argument is SQL for a variant, and a
+`path` is either dotted text or, for keys that hold dots, a tuple of keys.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.columns import evaluate_once, sql_text
+from headrace.functions.columns import evaluate_once, quoted, sql_text
 from headrace.functions.times import instant_sql
 
 type Path = str | tuple[str, ...]
@@ -35,15 +35,17 @@ _READERS = {
 VALUE_TYPES = tuple(_READERS)
 
 
-def with_document(rows: DataFrame, text: Column | str, doc: str) -> DataFrame:
-    """Parse `text` into the variant column `doc`, which is null unless the text is exactly one JSON value.
+def with_document(rows: DataFrame, text_sql: str, doc: str) -> DataFrame:
+    """Parse text into the variant column `doc`, which is null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first item of an array
-    whose second item must then be the end mark.
+    whose second item must then be the end mark. JSON also allows a key to come twice, with the last value winning;
+    Spark has only a session setting for that, which is switched on here.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))).try_cast("array<variant>")
-    unwrapped = F.expr(f"CASE WHEN CAST(get({doc}, 1) AS STRING) = '{_END_MARK}' THEN {doc}[0] END")
-    return evaluate_once(rows, doc, wrapped).withColumn(doc, unwrapped)
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    wrapped = f"""try_cast(try_parse_json('[' || {text_sql} || ',"{_END_MARK}"]') AS ARRAY<VARIANT>)"""
+    unwrapped = f"CASE WHEN CAST(get({doc}, 1) AS STRING) = '{_END_MARK}' THEN {doc}[0] END"
+    return evaluate_once(rows, doc, wrapped).withColumn(doc, F.expr(unwrapped))
 
 
 def keys_of(path: Path) -> tuple[str, ...]:
@@ -54,7 +56,7 @@ def keys_of(path: Path) -> tuple[str, ...]:
 
 
 def field_sql(doc: str, path: Path = (), sql_type: str = "variant") -> str:
-    """SQL for the value at `path`, cast if possible. As a variant, an absent value is null but a JSON null is not."""
+    """The value at `path`, cast if possible. As a variant, an absent value is null but a JSON null is not."""
     keys = keys_of(path)
     if all(_PLAIN_KEY.fullmatch(key) for key in keys):
         return f"try_variant_get({doc}, '{'.'.join(('$', *keys))}', '{sql_type}')"
@@ -63,21 +65,27 @@ def field_sql(doc: str, path: Path = (), sql_type: str = "variant") -> str:
     return f"try_cast({doc} AS {sql_type})"
 
 
-def is_object_sql(doc: str) -> str:
-    return f"({field_sql(doc, (), 'struct<_: boolean>')} IS NOT NULL)"
+def has_sql(doc: str, path: Path) -> str:
+    """Whether the key is present, even if it holds null."""
+    return f"({field_sql(doc, path)} IS NOT NULL)"
+
+
+def is_object_sql(doc: str, path: Path = ()) -> str:
+    return f"({field_sql(doc, path, 'struct<_: boolean>')} IS NOT NULL)"
 
 
 def items_sql(doc: str, path: Path = ()) -> str:
+    """The items of the array at `path`; null if there is no array."""
     return field_sql(doc, path, "array<variant>")
 
 
-def kind_sql(value: str) -> str:
-    """SQL for a variant's kind: bigint, double, boolean, string, struct or array, and null for null."""
+def kind_sql(doc: str) -> str:
+    """A value's kind: bigint, double, boolean, string, struct or array, and null for null."""
     kinds = "map('BIG', 'bigint', 'DEC', 'double', 'DOU', 'double', 'BOO', 'boolean', 'OBJ', 'struct', 'ARR', 'array')"
-    return f"IF(try_cast({value} AS BINARY) IS NULL, {kinds}[left(schema_of_variant({value}), 3)], 'string')"
+    return f"IF(try_cast({doc} AS BINARY) IS NULL, {kinds}[left(schema_of_variant({doc}), 3)], 'string')"
 
 
-def typed(doc: str, path: Path, value_type: str) -> Column:
+def typed_sql(doc: str, path: Path, value_type: str) -> str:
     """The value at `path`, or null where it is absent or does not fit `value_type`.
 
     `bigint` takes integers, `double` any number, `boolean` booleans, `text` only text and `timestamp` ISO-8601 text
@@ -86,36 +94,21 @@ def typed(doc: str, path: Path, value_type: str) -> Column:
     # Only text can be cast to binary, which is a much cheaper test than asking for the variant's schema.
     text = f"CAST({field_sql(doc, path, 'binary')} AS STRING)"
     forms = {"variant": field_sql(doc, path), "printed": field_sql(doc, path, "string"), "instant": instant_sql(text)}
-    return F.expr(_READERS[value_type].format(text=text, **forms))
+    return _READERS[value_type].format(text=text, **forms)
 
 
-def typed_columns(doc: str, **value_types: str) -> list[Column]:
+def typed_fields_sql(doc: str, /, **value_types: str) -> list[str]:
     """Top-level fields as columns of the same names."""
-    return [typed(doc, (name,), value_type).alias(name) for name, value_type in value_types.items()]
-
-
-def has(doc: str, path: Path) -> Column:
-    """Whether the key is present, even if it holds null."""
-    return F.expr(f"{field_sql(doc, path)} IS NOT NULL")
-
-
-def is_object(doc: str) -> Column:
-    return F.expr(is_object_sql(doc))
-
-
-def items(doc: str, path: Path = ()) -> Column:
-    """The items of the array at `path`; null if there is no array."""
-    return F.expr(items_sql(doc, path))
+    return [f"{typed_sql(doc, (name,), value_type)} AS {quoted(name)}" for name, value_type in value_types.items()]
 
 
-def document_fault(text: Column, doc: str) -> Column:
+def fault_sql(text: str, doc: str) -> str:
     """Why parsed text is no record (`empty`, `malformed` or `not_object`), or null if it is a JSON object."""
-    return (
-        F.when(is_object(doc), F.lit(None).cast("string"))
-        .when(F.col(doc).isNotNull(), "not_object")
-        .when(text.rlike(r"[^ \t\r\n]"), "malformed")
-        .otherwise("empty")
-    )
+    return f"""
+        CASE WHEN {is_object_sql(doc)} THEN NULL
+             WHEN {doc} IS NOT NULL THEN 'not_object'
+             WHEN {text} RLIKE {sql_text(r"[^ \t\r\n]")} THEN 'malformed'
+             ELSE 'empty' END"""
 
 
 def whole_part(number: Column) -> Column:
@@ -123,4 +116,5 @@ def whole_part(number: Column) -> Column:
     space, integer, fraction = r"[ \t\r\n]*", r"(-?(?:0|[1-9]\d*))", r"(?:\.\d+)?"
     plain = F.regexp_extract(number, rf"\A{space}{integer}{fraction}{space}\z", 1)
     has_exponent = number.rlike(rf"\A{space}{integer}{fraction}[eE][+-]?\d+{space}\z")
-    return F.when(plain != "", plain.try_cast("bigint")).when(has_exponent, number.try_cast("double").try_cast("bigint"))
+    scaled = number.try_cast("double").try_cast("bigint")
+    return F.when(plain != "", plain.try_cast("bigint")).when(has_exponent, scaled)

@@ -14,27 +14,35 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+type Moment = str | date | datetime
+
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def instant_sql(text: str) -> str:
-    """SQL that reads the SQL expression `text` as `instant` does."""
+    """The SQL expression `text` as a timestamp; null unless it is a valid ISO-8601 time with seconds and a zone."""
     return f"CASE WHEN {text} RLIKE {sql_text(_ISO_INSTANT)} THEN try_cast({text} AS TIMESTAMP) END"
 
 
-def instant(text: str) -> Column:
-    """The named text column as a timestamp; null unless it is a valid ISO-8601 time with seconds and a zone."""
-    return F.expr(instant_sql(text))
-
-
-def to_utc(value: str | date | datetime) -> datetime:
+def to_utc(value: Moment) -> datetime:
     """A setting that names a time, as a UTC datetime. A time without a zone is taken to be in UTC."""
     moment = datetime.fromisoformat(str(value))
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def instant_literal(value: str | date | datetime) -> Column:
-    return F.lit(to_utc(value).isoformat()).cast("timestamp")
+def moment_sql(value: Moment) -> str:
+    """A setting that names a time, as a timestamp constant."""
+    return f"TIMESTAMP_LTZ '{to_utc(value).isoformat()}'"
+
+
+def utc_clock_sql(moment: str) -> str:
+    """What a clock in UTC shows at the timestamp `moment`, as a timestamp without a zone."""
+    return f"timestampadd(MICROSECOND, unix_micros({moment}), TIMESTAMP_NTZ '1970-01-01')"
+
+
+def iso_text_sql(moment: str) -> str:
+    """The timestamp `moment` as text that `instant_sql` and `to_utc` read back exactly."""
+    return f"translate(CAST({utc_clock_sql(moment)} AS STRING), ' ', 'T') || 'Z'"
 
 
 def floor_div(value: Column, divisor: int) -> Column:
@@ -46,6 +54,11 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """The whole seconds from `start` to `end`."""
+    return floor_div(micros_between(start, end), MICROS_PER_SECOND)
+
+
 def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(moment), MICROS_PER_DAY).cast("int"))
 

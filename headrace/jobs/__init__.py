@@ -1,6 +1,7 @@
-"""Ready-made jobs over a folder of Parquet tables. Each takes `(spark, sf_dir)` and returns its result.
+"""Ready-made jobs, which also serve as worked examples of the library.
 
-The tables hold what a worker was offered over a series of runs, numbered by `batch_no`. Jobs that store something do
-so in a fresh warehouse under `spark.checkpoint.dir`. The `*_sql` modules state the same results as plain DuckDB SQL,
-which the tests compare them with.
+Most take `(spark, sf_dir)`, where `sf_dir` is a folder of Parquet tables with what a worker was offered over a series
+of runs, numbered by `batch_no`. Those in `databases`, `buckets`, `apis`, `streams` and `polls` take their source
+instead. Each returns its result; what it stores goes to a fresh warehouse under `spark.checkpoint.dir`. The `*_sql`
+modules state the same results as plain DuckDB SQL, which the tests compare them with.
 """

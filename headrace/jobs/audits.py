@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.globs import DEFAULT_GLOB, matches_glob
-from headrace.jobs.inputs import labelled, read_table, run_time_column
+from headrace.jobs.inputs import CUSTOMER_VALUES, RUN_TIME_SQL, read_table
+from headrace.jobs.outputs import labelled
 from headrace.operators import audits, lateness
 from headrace.operators.history import VALID_FROM, join_as_of
 from headrace.operators.merge import latest_per_key
 from headrace.operators.snapshots import snapshot_changes, snapshot_history
 
 _GLOBS = (DEFAULT_GLOB, "*.csv", "**/*.jsonl", "shipments/*/*/*.csv", "archive/**/drop-*")
+_LOOKBACK_HOURS = (1, 6, 24, 48, 168)
 _CANDIDATE_KEYS = {
     "db_orders": [("order_id",), ("order_id", "updated_at")],
     "db_customers": [("email",)],
@@ -22,13 +24,19 @@ _CANDIDATE_KEYS = {
 
 
 def late_row_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The order writes that a cursor never sees because they came below the mark, and whether a later one covers them."""
+    """The order writes that a cursor misses because they came below the mark, and whether a later one covers them."""
     orders = read_table(spark, sf_dir, "db_orders")
     marks = lateness.marks_by_run(orders, "updated_at")
     late = lateness.late_writes(orders, marks, "updated_at", ["order_id", "row_version"])
     return lateness.with_superseded(late, lateness.on_time(orders, marks, "updated_at"), "updated_at", ["order_id"])
 
 
+def lookback_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For lookbacks from an hour to a week, the late order writes that each run would catch and what that costs."""
+    orders = read_table(spark, sf_dir, "db_orders")
+    return lateness.lookback_trade_off(orders, "updated_at", ["order_id", "row_version"], _LOOKBACK_HOURS)
+
+
 def source_target_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The orders that an incrementally merged table lacks, or holds in an older version than the source."""
     orders = read_table(spark, sf_dir, "db_orders").select("order_id", "row_version", "batch_no", "updated_at")
@@ -38,24 +46,25 @@ def source_target_reconcile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Inserts, updates and deletes between successive customer snapshots. A cursor could not see the deletes."""
-    tracked = ("full_name", "email", "country", "tier", "credit_limit")
-    changes = snapshot_changes(read_table(spark, sf_dir, "db_customers"), ["customer_id"], tracked)
+    changes = snapshot_changes(read_table(spark, sf_dir, "db_customers"), ["customer_id"], CUSTOMER_VALUES)
     return changes.select("batch_no", "customer_id", "change", "changed_columns")
 
 
 def history_as_of_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order with the tier and country that its customer had when the order was created."""
-    writes = read_table(spark, sf_dir, "db_orders").select("order_id", "customer_id", "created_at", "row_version", "batch_no")
-    orders = latest_per_key(writes, ["order_id"], ["row_version", "batch_no"]).drop("row_version", "batch_no")
-    customers = snapshot_history(read_table(spark, sf_dir, "db_customers"), ["customer_id"], ["tier", "country"], run_time_column())
+    columns, newest, tracked = ("order_id", "customer_id", "created_at"), ("row_version", "batch_no"), ("tier", "country")
+    writes = read_table(spark, sf_dir, "db_orders").select(*columns, *newest)
+    orders = latest_per_key(writes, ["order_id"], newest).select(*columns)
+    customers = snapshot_history(read_table(spark, sf_dir, "db_customers"), ["customer_id"], tracked, RUN_TIME_SQL)
     joined = join_as_of(orders, customers, ["customer_id"], "created_at")
-    return joined.selectExpr(*orders.columns, f"{VALID_FROM} AS valid_from", "tier", "country")
+    return joined.selectExpr(*columns, f"{VALID_FROM} AS valid_from", *tracked)
 
 
 def orphan_reference_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and events that name a customer whom the same run's snapshot lacks, with the likely cause."""
-    referring = {name: read_table(spark, sf_dir, name).select("batch_no", "customer_id") for name in ("db_orders", "db_events")}
-    return audits.orphans(labelled("table_name", referring), read_table(spark, sf_dir, "db_customers"), ["customer_id"], ["table_name"])
+    tables = {it: read_table(spark, sf_dir, it).select("batch_no", "customer_id") for it in ("db_orders", "db_events")}
+    customers = read_table(spark, sf_dir, "db_customers")
+    return audits.orphans(labelled("table_name", tables), customers, ["customer_id"], ["table_name"])
 
 
 def merge_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -63,7 +72,8 @@ def merge_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     def candidates(name: str) -> DataFrame:
         rows = read_table(spark, sf_dir, name)
-        return labelled("key_columns", {",".join(key): audits.key_quality(rows, key, ["batch_no"]) for key in _CANDIDATE_KEYS[name]})
+        qualities = {",".join(key): audits.key_quality(rows, key, ["batch_no"]) for key in _CANDIDATE_KEYS[name]}
+        return labelled("key_columns", qualities)
 
     return labelled("table_name", {name: candidates(name) for name in _CANDIDATE_KEYS})
 

@@ -15,6 +15,20 @@ SELECT order_id, row_version, updated_at, batch_no,
 FROM writes WHERE is_late
 """
 
+LOOKBACK_OUTCOMES = f"""
+WITH offered AS (
+    SELECT *, updated_at < mark_before AS is_below,
+           row_number() OVER (PARTITION BY order_id, row_version, updated_at ORDER BY batch_no) = 1 AS is_new
+    FROM {sql.with_mark_before("db_orders", "updated_at")}),
+tried AS (
+    SELECT *, updated_at >= mark_before - to_hours(lookback_hours) AS is_read
+    FROM (SELECT *, unnest([1, 6, 24, 48, 168]) AS lookback_hours FROM offered))
+SELECT batch_no, lookback_hours, count(*) FILTER (is_below AND is_read) AS extra_rows,
+       count(*) FILTER (is_new AND is_below AND is_read) AS caught_writes,
+       count(*) FILTER (is_new AND NOT is_read) AS missed_writes
+FROM tried GROUP BY ALL
+"""
+
 MISSING_AND_STALE_ORDERS = f"""
 WITH target AS (
     SELECT order_id, row_version AS target_version
@@ -69,9 +83,11 @@ WHERE customer_id IS NOT NULL GROUP BY ALL
 def _key_quality(table: str, *key: str) -> str:
     is_null = " OR ".join(f"{name} IS NULL" for name in key)
     return f"""
-    SELECT '{table}' AS table_name, '{",".join(key)}' AS key_columns, batch_no, CAST(sum(copies) AS BIGINT) AS row_count,
+    SELECT '{table}' AS table_name, '{",".join(key)}' AS key_columns, batch_no,
+           CAST(sum(copies) AS BIGINT) AS row_count,
            CAST(coalesce(sum(copies) FILTER (is_null), 0) AS BIGINT) AS null_key_rows,
-           count(*) FILTER (NOT is_null) AS distinct_keys, count(*) FILTER (NOT is_null AND copies > 1) AS repeated_keys,
+           count(*) FILTER (NOT is_null) AS distinct_keys,
+           count(*) FILTER (NOT is_null AND copies > 1) AS repeated_keys,
            count(*) FILTER (NOT is_null AND variants > 1) AS conflicting_keys
     FROM (SELECT batch_no, {is_null} AS is_null, sum(copies) AS copies, count(*) AS variants
           FROM (SELECT *, count(*) AS copies FROM {table} GROUP BY ALL) GROUP BY batch_no, {", ".join(key)})
@@ -99,6 +115,7 @@ WHERE size_bytes > 0 QUALIFY path != original_path
 PATHS_BY_GLOB = r"""
 SELECT DISTINCT pattern, path FROM bucket_files JOIN (
     VALUES ('**/*', '.*'), ('*.csv', '[^/]*\.csv'), ('**/*.jsonl', '.*\.jsonl'),
-           ('shipments/*/*/*.csv', 'shipments/[^/]*/[^/]*/[^/]*\.csv'), ('archive/**/drop-*', 'archive/(.*/)?drop-[^/]*')
+           ('shipments/*/*/*.csv', 'shipments/[^/]*/[^/]*/[^/]*\.csv'),
+           ('archive/**/drop-*', 'archive/(.*/)?drop-[^/]*')
 ) AS globs(pattern, regex) ON regexp_full_match(path, regex, 's')
 """

@@ -6,9 +6,8 @@ import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from headrace.functions import documents
+from headrace.functions.documents import typed_fields_sql, typed_sql
 from headrace.functions.times import utc_midnight
 from headrace.jobs.inputs import (
     ORDERS_BY_CURSOR,
@@ -19,12 +18,9 @@ from headrace.jobs.inputs import (
     batch_numbers,
     batch_of,
     batches,
-    labelled,
-    load_batches,
-    new_load,
     read_table,
-    stored,
 )
+from headrace.jobs.outputs import labelled, load_batches, new_load, with_load_seq
 from headrace.operators.cursor import Cursor, since
 from headrace.operators.lateness import keys_at_marks, marks_by_run
 from headrace.operators.normalize import DOC
@@ -49,21 +45,21 @@ _FIRST_LOAD_CURSORS = {
 def cursor_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rows that a first run takes under a timestamp, a date and an integer cursor. Null cursors are logged."""
 
-    def first_load(name: str) -> DataFrame:
+    def first_load(name: str) -> tuple[str, DataFrame]:
         rows, cursor = read_table(spark, sf_dir, name), _FIRST_LOAD_CURSORS[name]
-        if left_out := rows.where(F.isnull(cursor.path)).count():
+        if left_out := rows.where(f"{cursor.path} IS NULL").count():
             log.warning("%s: %d rows have no %s and are left out", name, left_out, cursor.path)
-        return since(rows, cursor.path, cursor.start).selectExpr(f"{rows.columns[0]} AS record_id", "batch_no")
+        return name, since(rows, cursor.path, cursor.start).selectExpr(f"{rows.columns[0]} AS record_id", "batch_no")
 
-    return labelled("resource", dict(zip(_FIRST_LOAD_CURSORS, in_parallel(spark, first_load, _FIRST_LOAD_CURSORS))))
+    return labelled("resource", dict(in_parallel(spark, first_load, _FIRST_LOAD_CURSORS)))
 
 
 def json_cursor_filter(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tickets that a first run takes when the cursor is a time inside their JSON, compared as an instant."""
-    tickets = PAYLOADS.objects(api_records(spark, sf_dir, "tickets")).select(
-        "record_id", *documents.typed_columns(DOC, id="bigint"), documents.typed(DOC, "meta.updated_at", "timestamp").alias("cursor_at")
-    )
-    tickets, measured = materialize_measured(tickets, unusable=F.count_if(F.isnull("cursor_at")))
+    cursor = f"{typed_sql(DOC, 'meta.updated_at', 'timestamp')} AS cursor_at"
+    tickets = PAYLOADS.objects(api_records(spark, sf_dir, "tickets"))
+    tickets = tickets.selectExpr("record_id", *typed_fields_sql(DOC, id="bigint"), cursor)
+    tickets, measured = materialize_measured(tickets, unusable="count_if(cursor_at IS NULL)")
     if measured["unusable"]:
         log.warning("tickets: %d records have no readable meta.updated_at and are left out", measured["unusable"])
     return since(tickets, "cursor_at", SERIES_START)
@@ -86,26 +82,26 @@ def incremental_resume_keyless(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append an audit log that has no key, telling the rows at the mark apart by their whole content."""
     events = read_table(spark, sf_dir, "db_events")
     load = load_batches(Resource("db_events", cursor=Cursor("event_id")), events)
-    return stored(load, "db_events", *events.drop("batch_no").columns)
+    return with_load_seq(load.dataset.read("db_events"), *events.drop("batch_no").columns)
 
 
 def load_retry_recovery(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A recovery drill: load orders under each disposition, stopping the last run twice before it succeeds."""
     *earlier, (last_no, last_rows) = batches(read_table(spark, sf_dir, "db_orders"))
-    warehouse, dispositions = Warehouse.temporary(spark), ("append", "replace", "merge")
+    warehouse = Warehouse.temporary(spark)
 
-    def drill(disposition: str) -> DataFrame:
+    def drill(disposition: str) -> tuple[str, DataFrame]:
         load = Load.into(warehouse, disposition, disposition=disposition, retry=Retry(base_delay=0))
         for batch_no, rows in earlier:
             load.run({ORDERS_BY_CURSOR: rows}, batch_no).raise_if_failed()
         run_with_stops(load, {ORDERS_BY_CURSOR: last_rows}, last_no).raise_if_failed()
-        return stored(load, ORDERS_BY_CURSOR.name, "order_id", "row_version", "updated_at")
+        return disposition, with_load_seq(load.dataset.read("db_orders"), "order_id", "row_version", "updated_at")
 
-    return labelled("disposition", dict(zip(dispositions, in_parallel(spark, drill, dispositions))))
+    return labelled("disposition", dict(in_parallel(spark, drill, ("append", "replace", "merge"))))
 
 
 def state_snapshot_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Append stock counts with a state snapshot after each run. The last run is a fresh worker's, which has only that."""
+    """Append stock counts with a state snapshot after each run. The last run is a fresh worker's, with only that."""
     *earlier, (last_no, last_rows) = batches(read_table(spark, sf_dir, "db_stock"))
     snapshot, fresh_state = (Warehouse.temporary(spark).state("depots", "stock") for _ in range(2))
     load = new_load(spark, "depots", snapshot=snapshot)
@@ -113,16 +109,16 @@ def state_snapshot_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
         load.run({STOCK_BY_CURSOR: rows}, batch_no).raise_if_failed()
     snapshot.copy_to(fresh_state)
     replace(load, state=fresh_state).run({STOCK_BY_CURSOR: last_rows}, last_no).raise_if_failed()
-    return stored(load, STOCK_BY_CURSOR.name, "product_id", "depot_id", "counted_on", "on_hand")
+    return with_load_seq(load.dataset.read("db_stock"), "product_id", "depot_id", "counted_on", "on_hand")
 
 
 def load_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit table of a strict stock load, in which a run with any undated row fails and changes nothing."""
-    stock, resource = read_table(spark, sf_dir, "db_stock"), replace(STOCK_BY_CURSOR, cursor=Cursor("counted_on", strict=True))
-    load = new_load(spark, "depots")
+    resource = replace(STOCK_BY_CURSOR, cursor=Cursor("counted_on", strict=True))
+    stock, load = read_table(spark, sf_dir, "db_stock"), new_load(spark, "depots")
     for batch_no in batch_numbers(stock):
         load.run({resource: batch_of(stock, batch_no)}, batch_no)
-    create_ledger(load.dataset.table(LEDGER))
-    return load.dataset.read(LEDGER).selectExpr(
-        "CAST(load_seq AS INT) AS batch_no", "status", "rows_loaded", "CAST(marks['db_stock'] AS DATE) AS mark", "error_message"
-    )
+    ledger = load.dataset.table(LEDGER)
+    create_ledger(ledger)
+    mark = "CAST(marks['db_stock'] AS DATE) AS mark"
+    return ledger.read().selectExpr("CAST(load_seq AS INT) AS batch_no", "status", "rows_loaded", mark, "error_message")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.times import utc_date
-from headrace.jobs.inputs import PAYLOADS, labelled, read_table, store
-from headrace.jobs.monitoring import reports_and_specs
+from headrace.jobs.inputs import PAYLOADS, read_table, reports_and_specs
+from headrace.jobs.outputs import labelled, store
 from headrace.monitoring.durations import duration_quantiles
 from headrace.operators import lateness, sketches
 from headrace.operators.normalize import DOC
@@ -23,13 +23,15 @@ def approx_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_key_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     """About how many orders each day touches and how many there are by then, from a stored sketch per day."""
     writes = read_table(spark, sf_dir, "db_orders").where("updated_at IS NOT NULL")
-    return sketches.key_growth(store(sketches.daily_key_sketches(writes, utc_date("updated_at"), "order_id"), "order_key_sketches"))
+    daily = sketches.daily_key_sketches(writes, utc_date("updated_at"), "order_id")
+    return sketches.key_growth(store(daily, "order_key_sketches"))
 
 
 def approx_lateness_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many seconds below the mark each run's late order writes lie, to choose a lookback."""
     orders = read_table(spark, sf_dir, "db_orders")
-    late = lateness.late_writes(orders, lateness.marks_by_run(orders, "updated_at"), "updated_at", ["order_id", "row_version"])
+    marks = lateness.marks_by_run(orders, "updated_at")
+    late = lateness.late_writes(orders, marks, "updated_at", ["order_id", "row_version"])
     return late.groupBy("batch_no").agg(
         F.count("*").alias("late_writes"),
         *sketches.quantiles("lag_seconds", {"p50_lag": 0.5, "p90_lag": 0.9, "p99_lag": 0.99}),
@@ -39,7 +41,10 @@ def approx_lateness_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The values that hold over 1% of a key column, to know before splitting reads or merging on it."""
-    hot = {name: sketches.hot_values(read_table(spark, sf_dir, name), columns, min_share=0.01) for name, columns in _KEY_COLUMNS.items()}
+    hot = {
+        name: sketches.hot_values(read_table(spark, sf_dir, name), columns, min_share=0.01)
+        for name, columns in _KEY_COLUMNS.items()
+    }
     return labelled("table_name", hot)
 
 

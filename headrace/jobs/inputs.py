@@ -7,21 +7,20 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from headrace.functions.times import instant_literal
+from headrace.functions.columns import sql_text
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import JsonRecords
-from headrace.plans.load import Load
 from headrace.plans.resource import Resource
-from headrace.storage.dataset import Warehouse
-from headrace.storage.tables import LOAD_SEQ
+from headrace.storage.scratch import measure
 
 SERIES_START = datetime(2024, 1, 1, tzinfo=UTC)
 RUN_INTERVAL = timedelta(weeks=1)
 NOW = datetime(2024, 1, 29, tzinfo=UTC)
 
+RUN_TIME_SQL = f"timestamp_seconds({SERIES_START.timestamp():.0f} + batch_no * {RUN_INTERVAL.total_seconds():.0f}L)"
+
 # Ids per partition of a merged table: about 100 GB where ids are dense.
 KEY_RANGE = 1_000_000_000
 
@@ -29,6 +28,7 @@ ORDERS = Resource("db_orders", primary_key=("order_id",), order_by=("updated_at"
 ORDERS_BY_CURSOR = replace(ORDERS, cursor=Cursor("updated_at", SERIES_START), order_by=("row_version",))
 STOCK = Resource("db_stock", primary_key=("product_id", "depot_id"), order_by=("counted_on",), key_range=KEY_RANGE)
 STOCK_BY_CURSOR = replace(STOCK, cursor=Cursor("counted_on"))
+CUSTOMER_VALUES = ("full_name", "email", "country", "tier", "credit_limit")
 
 PAYLOADS = JsonRecords(column="payload", link=("record_id",))
 
@@ -38,55 +38,32 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def api_records(spark: SparkSession, sf_dir: str, resource: str) -> DataFrame:
-    return read_table(spark, sf_dir, "api_records").where(F.col("resource") == resource).drop("resource")
+    return read_table(spark, sf_dir, "api_records").where(f"resource = {sql_text(resource)}").drop("resource")
+
+
+def reports_and_specs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, sf_dir, "run_reports"), read_table(spark, sf_dir, "load_specs")
 
 
 def batch_numbers(*tables: DataFrame) -> list[int]:
     """The runs that the tables have rows for, in order."""
-    numbers = reduce(DataFrame.union, (table.select("batch_no") for table in tables)).distinct()
-    return sorted(row.batch_no for row in numbers.collect())
+    numbers = reduce(DataFrame.union, (table.selectExpr("batch_no") for table in tables))
+    return sorted(measure(numbers, runs="collect_set(batch_no)")["runs"])
+
+
+def run_numbers(*tables: DataFrame) -> list[int]:
+    """Like `batch_numbers`, but empty tables give one empty run, so that their load still creates its tables."""
+    return batch_numbers(*tables) or [1]
 
 
 def batch_of(table: DataFrame, batch_no: int) -> DataFrame:
-    return table.where(F.col("batch_no") == batch_no).drop("batch_no")
+    return table.where(f"batch_no = {batch_no}").drop("batch_no")
 
 
 def batches(table: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """Each run's number and rows. An empty table gives one empty run, so that its load still creates a table."""
-    return ((batch_no, batch_of(table, batch_no)) for batch_no in batch_numbers(table) or [1])
+    """Each run's number and rows."""
+    return ((batch_no, batch_of(table, batch_no)) for batch_no in run_numbers(table))
 
 
 def run_time(batch_no: int) -> datetime:
     return SERIES_START + batch_no * RUN_INTERVAL
-
-
-def run_time_column() -> Column:
-    elapsed = F.col("batch_no").cast("bigint") * (RUN_INTERVAL // timedelta(microseconds=1))
-    return F.timestamp_micros(F.unix_micros(instant_literal(SERIES_START)) + elapsed)
-
-
-def new_load(spark: SparkSession, dataset_name: str, **settings) -> Load:
-    return Load.into(Warehouse.temporary(spark), dataset_name, **settings)
-
-
-def load_batches(resource: Resource, table: DataFrame) -> Load:
-    """Load each run's rows in turn into a new dataset."""
-    load = new_load(table.sparkSession, "raw")
-    for batch_no, rows in batches(table):
-        load.write({resource: rows}, batch_no, run_time(batch_no))
-    return load
-
-
-def stored(load: Load, table: str, *columns: str) -> DataFrame:
-    """The given columns of a loaded table, and the `load_seq` of the run that wrote each row."""
-    return load.dataset.read(table).selectExpr(*columns, f"{LOAD_SEQ} AS load_seq")
-
-
-def store(rows: DataFrame, table: str) -> DataFrame:
-    """Write a job's result as a table of a new dataset, and return that table."""
-    return Warehouse.temporary(rows.sparkSession).dataset("derived").table(table).overwrite(rows)
-
-
-def labelled(label: str, parts: dict[str, DataFrame]) -> DataFrame:
-    """The union of the parts, with each one's name in the first column, `label`."""
-    return reduce(DataFrame.union, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))

@@ -6,9 +6,9 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from headrace.jobs.inputs import (
+    CUSTOMER_VALUES,
     KEY_RANGE,
     ORDERS,
     ORDERS_BY_CURSOR,
@@ -16,85 +16,106 @@ from headrace.jobs.inputs import (
     STOCK,
     api_records,
     batches,
-    load_batches,
-    new_load,
     read_table,
-    store,
-    stored,
 )
-from headrace.operators.cursor import Cursor, bound_for
+from headrace.jobs.outputs import load_batches, new_load, store, with_load_seq
+from headrace.operators.cursor import Cursor, before
 from headrace.operators.history import VALID_FROM, VALID_TO
 from headrace.operators.merge import compact_log
+from headrace.operators.normalize import with_child_count
+from headrace.operators.snapshots import snapshot_changes
 from headrace.plans.repair import RESTORED, backfill, withdraw
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
+from headrace.storage.scratch import materialize
+from headrace.storage.tables import LOAD_SEQ
 
 _VALIDITY = (f"{VALID_FROM} AS valid_from", f"{VALID_TO} AS valid_to")
+_CUSTOMERS = Resource("db_customers", "merge", ("customer_id",), key_range=KEY_RANGE)
+
+
+def _merged(resource: Resource, table: DataFrame) -> DataFrame:
+    return load_batches(replace(resource, disposition="merge"), table).dataset.read(resource.name)
+
+
+def _records_by_id(name: str, types: dict[str, str], strategy: str) -> Resource:
+    """API records that are merged on their integer id, in the order in which they were fetched."""
+    return Resource(
+        name,
+        disposition="merge",
+        primary_key=("id",),
+        strategy=strategy,
+        order_by=("record_id",),
+        key_range=KEY_RANGE,
+        content=replace(PAYLOADS, types={"id": "bigint", **types}),
+        mixed_as_text=True,
+    )
 
 
 def merge_delete_insert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge each run's orders by key: the run's newest row of an order replaces whatever is stored."""
-    load = load_batches(replace(ORDERS, disposition="merge"), read_table(spark, sf_dir, "db_orders"))
-    return stored(load, ORDERS.name, "order_id", "row_version", "customer_id", "status", "amount", "note", "updated_at")
+    orders = _merged(ORDERS, read_table(spark, sf_dir, "db_orders"))
+    return with_load_seq(orders, "order_id", "row_version", "customer_id", "status", "amount", "note", "updated_at")
 
 
 def latest_event_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep each user's latest event of each type current over two runs, the second resuming from saved state."""
     events = read_table(spark, sf_dir, "events").select("user_id", "event_type", "event_id", "ts", "value")
     resource = Resource(
-        "latest_events", "merge", ("user_id", "event_type"), Cursor("ts", "2024-01-25"), order_by=("event_id", "value"), key_range=KEY_RANGE
+        "latest_events",
+        disposition="merge",
+        primary_key=("user_id", "event_type"),
+        cursor=Cursor("ts", "2024-01-25"),
+        order_by=("event_id", "value"),
+        key_range=KEY_RANGE,
     )
     load = new_load(spark, "activity")
-    load.write({resource: events.where(F.col("ts") < bound_for(events, "ts", "2024-01-28"))})
+    load.write({resource: before(events, "ts", "2024-01-28")})
     load.write({resource: events})
-    return stored(load, resource.name, *events.columns)
+    return with_load_seq(load.dataset.read(resource.name), *events.columns)
 
 
 def merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply contact patches in order: a field that is present overwrites, and one that is absent is kept."""
-    types = {"id": "bigint", "email": "text", "company": "text", "plan": "text", "seats": "bigint"}
-    resource = Resource(
-        "contacts", "merge", ("id",), strategy="upsert", order_by=("record_id",), key_range=KEY_RANGE, content=replace(PAYLOADS, types=types), mixed_as_text=True
-    )
-    return stored(load_batches(resource, api_records(spark, sf_dir, "contacts")), resource.name, *types)
+    types = {"email": "text", "company": "text", "plan": "text", "seats": "bigint"}
+    contacts = _merged(_records_by_id("contacts", types, "upsert"), api_records(spark, sf_dir, "contacts"))
+    return with_load_seq(contacts, "id", *types)
 
 
 def merge_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the history of the customer table from full snapshots, closing customers that change or vanish."""
-    resource = Resource("db_customers", "merge", ("customer_id",), strategy="scd2")
-    history = load_batches(resource, read_table(spark, sf_dir, resource.name)).dataset.read(resource.name)
-    return history.selectExpr("customer_id", *_VALIDITY, "full_name", "email", "country", "tier", "credit_limit")
+    history = _merged(replace(_CUSTOMERS, strategy="scd2"), read_table(spark, sf_dir, "db_customers"))
+    return history.selectExpr("customer_id", *_VALIDITY, *CUSTOMER_VALUES)
 
 
 def merge_scd2_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the history of stock counts from runs that bring only changed rows, so a missing key stays open."""
-    resource = replace(STOCK, disposition="merge", strategy="scd2", partial=True)
-    history = load_batches(resource, read_table(spark, sf_dir, resource.name)).dataset.read(resource.name)
+    history = _merged(replace(STOCK, strategy="scd2", partial=True), read_table(spark, sf_dir, "db_stock"))
     return history.selectExpr("product_id", "depot_id", *_VALIDITY, "on_hand", "unit_cost", "counted_on")
 
 
+def snapshot_sync_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Mirror customer snapshots by merging only their differences, deletes included, so rows keep their last change."""
+    changes = snapshot_changes(read_table(spark, sf_dir, "db_customers"), ["customer_id"], CUSTOMER_VALUES)
+    feed = materialize(changes.selectExpr("batch_no", "customer_id", "after.*", "change = 'delete' AS is_deleted"))
+    return with_load_seq(_merged(replace(_CUSTOMERS, delete_flag="is_deleted"), feed), "customer_id", *CUSTOMER_VALUES)
+
+
 def merge_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge nested tickets, so that a new version replaces all tags, comments and files. Returns the comments."""
-    types = {"id": "bigint", "comments[].author": "text", "comments[].body": "text", "comments[].files[].name": "text"}
-    resource = Resource(
-        "tickets", "merge", ("id",), order_by=("record_id",), key_range=KEY_RANGE, content=replace(PAYLOADS, types=types), mixed_as_text=True
-    )
-    load = load_batches(resource, api_records(spark, sf_dir, "tickets"))
-    comment = ("_root_id AS id", "_pos_0 AS item_no")
-    files = load.dataset.read("tickets__comments__files").selectExpr(*comment).groupBy("id", "item_no").count()
-    return (
-        stored(load, "tickets__comments", *comment, "_root_record_id AS record_id", "author", "body")
-        .join(files, ["id", "item_no"], "left")
-        .selectExpr("id", "item_no", "record_id", "author", "body", "coalesce(count, 0) AS file_count", "load_seq")
-    )
+    types = {"comments[].author": "text", "comments[].body": "text", "comments[].files[].name": "text"}
+    load = load_batches(_records_by_id("tickets", types, "delete-insert"), api_records(spark, sf_dir, "tickets"))
+    comments, files = load.dataset.read("tickets__comments"), load.dataset.read("tickets__comments__files")
+    place = ("_root_id AS id", "_pos_0 AS item_no", "_root_record_id AS record_id")
+    return with_load_seq(with_child_count(comments, files, "file_count"), *place, "author", "body", "file_count")
 
 
 def lookback_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start each run 48 hours before the mark to catch late commits, and never let an older row win."""
     cursor = Cursor("updated_at", lookback=timedelta(hours=48))
-    resource = replace(ORDERS_BY_CURSOR, disposition="merge", strategy="keep-newest", cursor=cursor)
-    load = load_batches(resource, read_table(spark, sf_dir, resource.name))
-    return stored(load, resource.name, "order_id", "row_version", "status", "amount", "updated_at")
+    resource = replace(ORDERS_BY_CURSOR, strategy="keep-newest", cursor=cursor)
+    orders = _merged(resource, read_table(spark, sf_dir, "db_orders"))
+    return with_load_seq(orders, "order_id", "row_version", "status", "amount", "updated_at")
 
 
 def backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -104,22 +125,22 @@ def backfill_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     load = new_load(spark, "shop")
     load.write({resource: orders})
     backfill(load, resource, orders, [("2024-01-08", "2024-01-15"), ("2024-01-01", "2024-01-08"), (None, "2024-01-01")])
-    return stored(load, resource.name, "order_id", "row_version", "updated_at")
+    return with_load_seq(load.dataset.read(resource.name), "order_id", "row_version", "updated_at")
 
 
 def append_log_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Turn the appended log of order writes into a table with each order's newest row."""
     columns = ("order_id", "row_version", "customer_id", "status", "amount", "updated_at")
     log = read_table(spark, sf_dir, "db_orders").selectExpr(*columns, "CAST(batch_no AS BIGINT) AS load_seq")
-    return store(compact_log(log, ["order_id"], "row_version", ["updated_at", "row_version", -F.col("load_seq")]), "orders")
+    return store(compact_log(log, ["order_id"], "row_version", ["updated_at", "row_version", "-load_seq"]), "orders")
 
 
 def load_rollback(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load stock into a raw and a current table, then withdraw run 2 and restore what it had overwritten."""
     raw, current = Resource("db_stock_raw", "append"), replace(STOCK, disposition="merge")
-    load = new_load(spark, "depots")
-    for batch_no, rows in batches(read_table(spark, sf_dir, "db_stock")):
+    stock, load = read_table(spark, sf_dir, "db_stock"), new_load(spark, "depots")
+    for batch_no, rows in batches(stock):
         load.write({raw: rows, current: rows}, batch_no)
     withdraw(load, 2, raw, current)
-    columns = ("product_id", "depot_id", "on_hand", "unit_cost", "counted_on")
-    return stored(load, current.name, *columns, RESTORED).selectExpr(*columns, "load_seq", f"{RESTORED} IS TRUE AS restored")
+    marks = (f"{LOAD_SEQ} AS load_seq", f"{RESTORED} IS TRUE AS restored")
+    return load.dataset.read(current.name).selectExpr(*stock.drop("batch_no").columns, *marks)

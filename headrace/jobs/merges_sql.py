@@ -41,6 +41,12 @@ def customer_versions(tracked: str) -> str:
 
 CUSTOMER_HISTORY = customer_versions("full_name, email, country, tier, credit_limit")
 
+SYNCED_CUSTOMERS = f"""
+SELECT customer_id, full_name, email, country, tier, credit_limit,
+       CAST((epoch(valid_from) - epoch({sql.at("2024-01-01")})) / 604800 AS BIGINT) AS load_seq
+FROM ({CUSTOMER_HISTORY}) WHERE valid_to IS NULL
+"""
+
 STOCK_HISTORY = f"""
 WITH changes AS (
     SELECT *, {sql.run_time("batch_no")} AS valid_from FROM db_stock

@@ -7,18 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.times import instant_literal
-from headrace.jobs.inputs import NOW, RUN_INTERVAL, read_table, store
+from headrace.functions.times import moment_sql
+from headrace.jobs.inputs import NOW, RUN_INTERVAL, read_table, reports_and_specs
+from headrace.jobs.outputs import store
 from headrace.monitoring import failure_risk, runs, volumes
 from headrace.monitoring.durations import duration_model
 from headrace.monitoring.error_groups import error_groups
+from headrace.monitoring.schedules import schedule_delays
 from headrace.storage.scratch import materialize
 
 
-def reports_and_specs(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, sf_dir, "run_reports"), read_table(spark, sf_dir, "load_specs")
-
-
 def rows_loaded(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each load's row count, summed over its jobs and data tables."""
     return volumes.rows_per_load(read_table(spark, sf_dir, "load_metrics"))
@@ -34,6 +32,16 @@ def run_status_latest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store(runs.current_runs(read_table(spark, sf_dir, "run_reports")), "runs")
 
 
+def abandoned_run_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Triggered runs that were claimed over six hours ago and never reported an end, most likely with a lost worker."""
+    return runs.abandoned_runs(read_table(spark, sf_dir, "run_reports"), NOW - timedelta(hours=6))
+
+
+def schedule_delay_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per load, how many scheduled runs started early or over five minutes after their tick, and the longest wait."""
+    return schedule_delays(*reports_and_specs(spark, sf_dir), allowance=timedelta(minutes=5))
+
+
 def run_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Runs, failures, rows and run time per tenant, dataset and day."""
     return runs.daily_summary(*reports_and_specs(spark, sf_dir))
@@ -41,7 +49,7 @@ def run_daily_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dataset_freshness(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How current each dataset is, counting a load as stale after a day without success."""
-    return runs.freshness(*reports_and_specs(spark, sf_dir), instant_literal(NOW), stale_after=timedelta(hours=24))
+    return runs.freshness(*reports_and_specs(spark, sf_dir), NOW, stale_after=timedelta(hours=24))
 
 
 def failure_streaks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -62,7 +70,7 @@ def run_duration_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_failure_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fit and store a model of failure on all but the last week of runs, and score that week with it."""
     features = materialize(failure_risk.run_features(*reports_and_specs(spark, sf_dir)))
-    is_training = F.col("started_at") < instant_literal(NOW - RUN_INTERVAL)
+    is_training = F.expr(f"started_at < {moment_sql(NOW - RUN_INTERVAL)}")
     model = store(failure_risk.fit(features.where(is_training)), "failure_model")
     return failure_risk.score(features.where(~is_training), model).select("report_id", "spec_id", "failed", "failure_risk")
 

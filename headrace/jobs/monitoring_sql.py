@@ -39,6 +39,15 @@ WINDOW run AS (PARTITION BY spec_id, run_id, CASE WHEN run_id = '' THEN report_i
 QUALIFY row_number() OVER (run ORDER BY status IN ('success', 'failed') DESC, report_id DESC) = 1
 """
 
+ABANDONED_RUNS = f"""
+WITH unfinished AS (
+    SELECT spec_id, run_id, min(started_at) AS started_at
+    FROM {_REPORTS} ANTI JOIN {FINAL_REPORTS} USING (spec_id, run_id) WHERE run_id != '' GROUP BY ALL)
+SELECT *, EXISTS (SELECT 1 FROM {FINAL_REPORTS} AS later WHERE later.spec_id = unfinished.spec_id
+                  AND NOT later.failed AND later.started_at > unfinished.started_at) AS made_up_for
+FROM unfinished WHERE started_at < {sql.at("2024-01-29")} - INTERVAL 6 HOUR
+"""
+
 DAILY_RUN_TOTALS = f"""
 SELECT tenant, dataset_name, {sql.utc_date("started_at")} AS run_date, {RUN_TOTALS},
        coalesce(sum(micros) FILTER (micros >= 0), 0) / 1e6 AS busy_seconds
@@ -81,7 +90,8 @@ DURATION_LINES = f"""
 SELECT source_type, count(*) AS runs, min(intercept) AS fixed_seconds, min(slope) AS seconds_per_row,
        sqrt(avg((seconds - intercept - slope * rows_loaded) ** 2)) AS rmse_seconds
 FROM (SELECT source_type, rows_loaded, micros / 1e6 AS seconds,
-             regr_intercept(seconds, rows_loaded) OVER kind AS intercept, regr_slope(seconds, rows_loaded) OVER kind AS slope
+             regr_intercept(seconds, rows_loaded) OVER kind AS intercept,
+             regr_slope(seconds, rows_loaded) OVER kind AS slope
       FROM {FINAL_REPORTS} JOIN load_specs USING (spec_id) WHERE NOT failed AND micros >= 0
       WINDOW kind AS (PARTITION BY source_type) QUALIFY count(DISTINCT rows_loaded) OVER kind > 1)
 GROUP BY source_type

@@ -26,7 +26,8 @@ FROM earlier FULL JOIN columns USING (resource, batch_no, column_name) WHERE old
 
 COLLIDING_FIELDS = f"""
 SELECT resource,
-       translate(array_to_string(keys, '__'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS column_name,
+       translate(array_to_string(keys, '__'), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+           AS column_name,
        array_to_string(keys, '/') AS source_path, count(DISTINCT record_id) AS record_count
 FROM {sql.json_values(enter_arrays=False)} WHERE kind IS DISTINCT FROM 'struct'
 GROUP BY resource, column_name, source_path QUALIFY count(*) OVER (PARTITION BY resource, column_name) > 1

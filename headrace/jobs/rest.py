@@ -1,83 +1,98 @@
-"""Loading paged API collections from recorded HTTP exchanges."""
+"""Loading and checking paged API collections from recorded HTTP exchanges."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.functions.documents import typed_columns
+from headrace.functions.documents import typed_fields_sql
 from headrace.functions.urls import query_parameter
-from headrace.jobs.inputs import KEY_RANGE, SERIES_START, batch_numbers, new_load, read_table, stored
+from headrace.jobs.inputs import KEY_RANGE, SERIES_START, read_table, run_numbers
+from headrace.jobs.outputs import new_load, with_load_seq
+from headrace.monitoring.requests import retry_outcomes
 from headrace.operators.cursor import Cursor
-from headrace.operators.normalize import DOC
+from headrace.operators.normalize import DOC, with_child_count
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
-from headrace.sources.rest.endpoint import Endpoint, OffsetPaging
+from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.pages import ARRIVAL_ORDER, ITEM_RECORDS
+from headrace.sources.rest.paging import CountedPages
 from headrace.sources.rest.recorded import RecordedApi
+from headrace.storage.scratch import materialize
 from headrace.storage.tables import LOAD_SEQ
 
-USERS = Endpoint("users", offsets=OffsetPaging(limit=100))
-INVOICES = Endpoint("invoices")
-ACTIVE_PLANS = Endpoint("plans", params={"state": "active"})
+_USERS = Endpoint("users", paging=CountedPages.by_offset(limit=100))
+_INVOICES = Endpoint("invoices")
+_ACTIVE_PLANS = Endpoint("plans", params={"state": "active"})
 
 
 def _api(spark: SparkSession, sf_dir: str) -> RecordedApi:
     return RecordedApi(read_table(spark, sf_dir, "api_pages"))
 
 
-def _account() -> Column:
-    return query_parameter(F.col("start_url"), "account").alias("account")
-
-
-def _load_items(spark: SparkSession, sf_dir: str, endpoint: Endpoint, *columns: Column | str) -> DataFrame:
+def _load_items(spark: SparkSession, sf_dir: str, endpoint: Endpoint, *columns: str) -> DataFrame:
     """Store the given columns of every complete collection's items, and quarantine the broken collections."""
     fetch, load = _api(spark, sf_dir).fetch(endpoint), new_load(spark, "billing")
-    load.write({Resource(endpoint.name): Extract(fetch.items().select("batch_no", *columns), fetch.rejects())})
+    items = fetch.items().withColumn("account", query_parameter(F.col("start_url"), "account"))
+    load.write({Resource(endpoint.name): Extract(items.selectExpr("batch_no", *columns), fetch.rejects())})
     return load.dataset.read(endpoint.name).drop(LOAD_SEQ)
 
 
 def rest_offset_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every account's users, which are paged by offset and limit."""
-    page_offset = (F.col("page_no") * USERS.offsets.limit).alias("page_offset")
-    fields = typed_columns(DOC, id="bigint", name="text", active="boolean")
-    return _load_items(spark, sf_dir, USERS, _account(), page_offset, "item_no", *fields)
+    page_offset = f"page_no * {_USERS.paging.step} AS page_offset"
+    fields = typed_fields_sql(DOC, id="bigint", name="text", active="boolean")
+    return _load_items(spark, sf_dir, _USERS, "account", page_offset, "item_no", *fields)
 
 
 def rest_link_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load every account's invoices by following the next-page links in the response headers."""
-    fields = typed_columns(DOC, id="bigint", status="text", total_cents="bigint")
-    return _load_items(spark, sf_dir, INVOICES, "start_url", "page_no", "item_no", *fields)
+    fields = typed_fields_sql(DOC, id="bigint", status="text", total_cents="bigint")
+    return _load_items(spark, sf_dir, _INVOICES, "start_url", "page_no", "item_no", *fields)
 
 
 def rest_params_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the plans that the parameter `state=active` asks for, with paging detected from the responses."""
-    return _load_items(spark, sf_dir, ACTIVE_PLANS, _account(), *typed_columns(DOC, id="bigint", title="text", price="double"))
+    fields = typed_fields_sql(DOC, id="bigint", title="text", price="double")
+    return _load_items(spark, sf_dir, _ACTIVE_PLANS, "account", *fields)
 
 
 def rest_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep invoices and their lines current: each run takes the items past the mark and merges them by id."""
-    types = {"id": "bigint", "status": "text", "total_cents": "bigint", "payer.country": "text", "updated_at": "timestamp"}
+    types = {
+        "id": "bigint",
+        "status": "text",
+        "total_cents": "bigint",
+        "payer.country": "text",
+        "updated_at": "timestamp",
+        "lines[].sku": "string",
+    }
     resource = Resource(
-        INVOICES.name,
-        "merge",
-        ("id",),
-        Cursor("updated_at", SERIES_START),
+        _INVOICES.name,
+        disposition="merge",
+        primary_key=("id",),
+        cursor=Cursor("updated_at", SERIES_START),
         order_by=ARRIVAL_ORDER,
         key_range=KEY_RANGE,
-        content=replace(ITEM_RECORDS, types=types | {"lines[].sku": "string"}),
+        content=replace(ITEM_RECORDS, types=types),
         mixed_as_text=True,
     )
-    fetch, load = _api(spark, sf_dir).fetch(INVOICES), new_load(spark, "billing")
-    for batch_no in batch_numbers(fetch.collections) or [1]:
-        load.run({resource: lambda bound, recording=fetch.of_batch(batch_no): recording.extract()}, batch_no).raise_if_failed()
-    columns = ("id", "status", "total_cents", "payer__country", "updated_at")
-    lines = load.dataset.read("invoices__lines").groupBy(F.col("_root_id").alias("id")).count()
-    return stored(load, resource.name, *columns).join(lines, "id", "left").selectExpr(*columns, "coalesce(count, 0) AS line_count", "load_seq")
+    fetch, load = _api(spark, sf_dir).fetch(_INVOICES), new_load(spark, "billing")
+    fetch = replace(fetch, pages=materialize(fetch.pages))
+    for batch_no in run_numbers(fetch.collections):
+        load.run({resource: fetch.of_batch(batch_no).extract()}, batch_no).raise_if_failed()
+    invoices = load.dataset.read("invoices").select("id", "status", "total_cents", "payer__country", "updated_at", LOAD_SEQ)
+    counted = with_child_count(invoices, load.dataset.read("invoices__lines"), "line_count")
+    return with_load_seq(counted, *counted.drop(LOAD_SEQ).columns)
 
 
 def rest_paging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every link-paged collection, whether it is complete or why it broke off, and how far it got."""
-    return _api(spark, sf_dir).fetch(INVOICES, ACTIVE_PLANS.name).collections
+    return _api(spark, sf_dir).fetch(_INVOICES, _ACTIVE_PLANS.name).collections
+
+
+def api_retry_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often requests fail at first and in what way, and how often retrying helps, to set a client's attempts."""
+    return retry_outcomes(read_table(spark, sf_dir, "api_pages"))

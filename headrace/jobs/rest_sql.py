@@ -51,9 +51,11 @@ steps AS (
     SELECT *, {sql.integer("page", "$.total")} AS total FROM pages WHERE page_offset = 0
     UNION ALL
     SELECT pages.*, total FROM steps JOIN pages USING (batch_no, account)
-    WHERE pages.page_offset = steps.page_offset + 100 AND steps.size > 0 AND (total IS NULL OR pages.page_offset < total)),
+    WHERE pages.page_offset = steps.page_offset + 100 AND steps.size > 0
+      AND (total IS NULL OR pages.page_offset < total)),
 complete AS (
-    SELECT * FROM steps QUALIFY bool_or(size = 0 OR page_offset + 100 >= total) OVER (PARTITION BY batch_no, account))
+    SELECT * FROM steps
+    QUALIFY bool_or(size = 0 OR page_offset + 100 >= total) OVER (PARTITION BY batch_no, account))
 SELECT batch_no, account, page_offset, item_no, {sql.integer("item", "$.id")} AS id,
        {sql.text("item", "$.name")} AS name, {sql.boolean("item", "$.active")} AS active
 FROM (SELECT *, {sql.each_item("page", "$.data")} FROM complete)
@@ -89,3 +91,15 @@ SELECT batch_no, start_url, max(outcome) AS outcome, count(*) FILTER (is_good) A
 FROM (SELECT *, coalesce(outcome = 'complete', true) AS is_good FROM {_chain_steps("'invoices', 'plans'")})
 GROUP BY batch_no, start_url
 """
+
+RETRY_OUTCOMES = """
+SELECT batch_no, resource,
+       CASE WHEN statuses[1] IS NULL THEN 'timeout' WHEN statuses[1] = 200 THEN 'none'
+            WHEN statuses[1] = 429 THEN 'throttled' WHEN statuses[1] IN (401, 403) THEN 'denied'
+            WHEN statuses[1] >= 500 THEN 'server_error' ELSE 'other' END AS first_failure,
+       count(*) AS requests, CAST(sum(len(statuses)) AS BIGINT) AS attempts, max(len(statuses)) AS most_attempts,
+       count(*) FILTER (statuses[-1] = 200) AS answered
+FROM (SELECT batch_no, resource, list(status_code ORDER BY response_id) AS statuses
+      FROM api_pages GROUP BY batch_no, resource, url)
+GROUP BY ALL
+"""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.functions.times import instant_literal
 from headrace.jobs.inputs import NOW, read_table
 from headrace.plans import specs
 
@@ -17,9 +16,14 @@ def spec_validation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def spec_resource_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every table and endpoint that the definitions list, with its disposition, strategy, cursor and kind of login."""
-    return specs.named_resources(read_table(spark, sf_dir, "load_specs"))
+    return specs.named_resources(read_table(spark, sf_dir, "load_specs"), "spec_id")
+
+
+def shared_table_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tables that several definitions write to, and how many of those replace the table or share their state."""
+    return specs.shared_tables(read_table(spark, sf_dir, "load_specs"))
 
 
 def specs_due(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The backlog: which definitions are due at the end of the series, and why or why not."""
-    return specs.with_due(read_table(spark, sf_dir, "load_specs"), instant_literal(NOW)).select("spec_id", "due", "reason", "next_tick")
+    return specs.with_due(read_table(spark, sf_dir, "load_specs"), NOW).select("spec_id", "due", "reason", "next_tick")

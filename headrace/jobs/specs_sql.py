@@ -51,3 +51,11 @@ SELECT spec_id, item_no AS entry_no,
             WHEN json_exists(login, '$.api_key') THEN 'bearer' ELSE 'none' END AS auth_kind
 FROM (SELECT *, {sql.each_item("entries")} FROM {_DECODED_SPECS} WHERE is_readable)
 """
+
+SHARED_TABLES = f"""
+SELECT tenant, dataset_name, resource_name AS table_name, count(DISTINCT spec_id) AS writers,
+       count(DISTINCT spec_id) FILTER (disposition = 'replace') AS replacing_writers, count(DISTINCT name) AS load_names
+FROM load_specs JOIN ({SPEC_FINDINGS}) USING (spec_id) JOIN ({LISTED_RESOURCES}) USING (spec_id)
+WHERE enabled IS NOT FALSE AND error IS NULL AND resource_name IS NOT NULL AND disposition != 'skip'
+GROUP BY ALL HAVING writers > 1
+"""

@@ -1,4 +1,4 @@
-"""Append, replace and skip."""
+"""Append, replace and skip, and tables whose columns change."""
 
 from __future__ import annotations
 
@@ -7,20 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headrace.jobs.inputs import (
-    ORDERS,
-    PAYLOADS,
-    api_records,
-    batch_numbers,
-    batch_of,
-    batches,
-    labelled,
-    load_batches,
-    new_load,
-    read_table,
-    stored,
-)
-from headrace.plans.load import Load
+from headrace.jobs.inputs import ORDERS, PAYLOADS, api_records, batch_of, batches, read_table, run_numbers
+from headrace.jobs.outputs import labelled, load_batches, new_load, record_ids, with_load_seq
+from headrace.plans.load import Load, Sources
 from headrace.plans.resource import Resource
 from headrace.storage.dataset import LEDGER, Warehouse
 from headrace.storage.tables import LOAD_SEQ
@@ -45,29 +34,28 @@ def write_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     load = load_batches(resource, events)
     last = load.state.open().load_seq
     load.write({resource: batch_of(events, last)}, last)
-    return stored(load, resource.name, *events.drop("batch_no").columns)
+    return with_load_seq(load.dataset.read(resource.name), *events.drop("batch_no").columns)
 
 
 def write_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the customer table in full on each run, so that only the last snapshot remains."""
     customers = read_table(spark, sf_dir, "db_customers")
     load = load_batches(Resource("db_customers", "replace"), customers)
-    return stored(load, "db_customers", *customers.drop("batch_no").columns)
+    return with_load_seq(load.dataset.read("db_customers"), *customers.drop("batch_no").columns)
 
 
-def _run_shop(load: Load, sf_dir: str, *skipped: Resource) -> None:
+def _run_shop(load: Load, sf_dir: str, further: Sources) -> None:
     tables = {resource: read_table(load.dataset.spark, sf_dir, resource.name) for resource in _SHOP}
-    unread = {resource: lambda bound, name=resource.name: read_table(load.dataset.spark, sf_dir, name) for resource in skipped}
-    for batch_no in batch_numbers(*tables.values()) or [1]:
-        load.run({resource: batch_of(rows, batch_no) for resource, rows in tables.items()} | unread, batch_no).raise_if_failed()
+    for batch_no in run_numbers(*tables.values()):
+        offered = {resource: batch_of(rows, batch_no) for resource, rows in tables.items()}
+        load.run({**offered, **further}, batch_no).raise_if_failed()
 
 
 def write_per_resource(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load four tables together: orders are merged, customers replaced, events appended and stock skipped."""
     load = new_load(spark, "shop", disposition="append")
-    _run_shop(load, sf_dir, Resource("db_stock", "skip"))
-    first_columns = {name: load.dataset.read(name).columns[0] for name in load.dataset.table_names()}
-    return labelled("table_name", {name: stored(load, name, f"{first} AS record_id") for name, first in first_columns.items()})
+    _run_shop(load, sf_dir, {Resource("db_stock", "skip"): lambda bound: read_table(spark, sf_dir, "db_stock")})
+    return record_ids(load.dataset)
 
 
 def lakehouse_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,16 +65,22 @@ def lakehouse_catalog_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     Otherwise it is a switch to new Parquet files in the session catalog.
     """
     load = Load.into(Warehouse.temporary(spark, spark.conf.get(CATALOG_SETTING, None)), "shop")
-    _run_shop(load, sf_dir)
-    operations = F.create_map(*(F.lit(it) for resource in _SHOP for it in (resource.name, resource.disposition or load.disposition)))
-    commits = load.dataset.read(LEDGER).select("load_seq", F.explode("table_rows").alias("table_name", "rows_committed"))
-    current = labelled("table_name", {resource.name: stored(load, resource.name) for resource in _SHOP})
-    return (
-        commits.withColumn("operation", operations[F.col("table_name")])
-        .where("operation IS NOT NULL")
-        .join(current.groupBy("table_name", "load_seq").count(), ["table_name", "load_seq"], "left")
-        .selectExpr("table_name", "load_seq", "operation", "rows_committed", "coalesce(count, 0) AS rows_still_current")
-    )
+    _run_shop(load, sf_dir, {})
+
+    def commits(resource: Resource) -> DataFrame:
+        current = load.dataset.read(resource.name).groupBy(F.col(LOAD_SEQ).alias("load_seq")).count()
+        return (
+            load.dataset.read(LEDGER)
+            .join(current, "load_seq", "left")
+            .selectExpr(
+                "load_seq",
+                f"'{resource.disposition or load.disposition}' AS operation",
+                f"table_rows['{resource.name}'] AS rows_committed",
+                "coalesce(count, 0) AS rows_still_current",
+            )
+        )
+
+    return labelled("table_name", {resource.name: commits(resource) for resource in _SHOP})
 
 
 def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -106,7 +100,10 @@ def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _read_as(table: DataFrame, name: str, wanted: str) -> Column:
     """A drifting column under the type that its readers expect; null where it is missing or a value does not fit."""
     found = dict(table.dtypes).get(name)
-    if found is None or (found != wanted and (wanted == "string" or "boolean" in (found, wanted)) and found != "string"):
+    if found == wanted:
+        return F.col(name)
+    may_fit = found == "string" or {found, wanted} == {"bigint", "double"}
+    if not may_fit:
         return F.lit(None).cast(wanted)
     value = F.col(name).try_cast(wanted)
-    return value if wanted in (found, "double") else F.when(value.cast(found) == F.col(name), value)
+    return value if wanted == "double" else F.when(value.cast(found) == F.col(name), value)

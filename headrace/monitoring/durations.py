@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from headrace.functions.times import MICROS_PER_SECOND
 from headrace.monitoring.runs import timed_successes
+from headrace.operators.joins import broadcast_if_small, join_skewed
 from headrace.operators.sketches import quantiles
-from headrace.storage.scratch import broadcast_if_small, materialize
+from headrace.storage.scratch import materialize
+
+
+def _timed_runs(reports: DataFrame, specs: DataFrame) -> DataFrame:
+    return join_skewed(timed_successes(reports), specs.select("spec_id", "tenant", "source_type"), ["spec_id"])
 
 
 def duration_quantiles(reports: DataFrame, specs: DataFrame) -> DataFrame:
     """The median, tail and longest run time in milliseconds, per tenant and source type."""
     return (
-        timed_successes(reports)
-        .selectExpr("spec_id", "micros DIV 1000 AS millis")
-        .join(specs.select("spec_id", "tenant", "source_type"), "spec_id")
+        _timed_runs(reports, specs)
+        .selectExpr("tenant", "source_type", "micros DIV 1000 AS millis")
         .groupBy("tenant", "source_type")
         .agg(
             F.count("*").alias("runs"),
@@ -32,11 +36,8 @@ def duration_model(reports: DataFrame, specs: DataFrame) -> DataFrame:
     The error comes from a second pass over the residuals, because deriving it from the moments cancels badly when
     the fit is close.
     """
-    runs = materialize(
-        timed_successes(reports)
-        .join(specs.select("spec_id", "source_type"), "spec_id")
-        .select("source_type", "rows_loaded", (F.col("micros") / MICROS_PER_SECOND).alias("seconds"))
-    )
+    seconds = f"micros / {MICROS_PER_SECOND} AS seconds"
+    runs = materialize(_timed_runs(reports, specs).selectExpr("source_type", "rows_loaded", seconds))
     lines = runs.groupBy("source_type").agg(
         F.regr_intercept("seconds", "rows_loaded").alias("fixed_seconds"),
         F.regr_slope("seconds", "rows_loaded").alias("seconds_per_row"),

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headrace.functions.columns import evaluate_once
 from headrace.monitoring.runs import final_reports
+from headrace.operators.joins import join_skewed
 from headrace.storage.scratch import materialize
 
 WILDCARD = "<*>"
@@ -33,17 +35,19 @@ def _wording(message: Column) -> Column:
 
 def _templates(wordings: DataFrame) -> DataFrame:
     """The `template` of each `wording_id`, given its `words` and the number of `failures` that had it."""
-    words = wordings.select("wording_id", "failures", F.size("words").alias("length"), F.posexplode("words").alias("place", "word"))
-    shared = words.groupBy("length", "place", "word").agg(F.sum("failures").alias("support")).where("support > 1")
-    placed = F.struct("place", "word", F.coalesce("support", F.lit(1)).alias("support"))
+    words = wordings.selectExpr("wording_id", "failures", "size(words) AS length", "posexplode(words) AS (place, word)")
+    slot = ["length", "place", "word"]
+    shared = words.groupBy(*slot).agg(F.sum("failures").alias("support")).where("support > 1")
     supports = f"sort_array(filter(words, it -> it.word != '{WILDCARD}').support)"
-    stays = f"it.support >= {MIN_RELATIVE_SUPPORT} * typical AND (it.support >= {MIN_NUMBER_SUPPORT} OR it.word NOT RLIKE '[0-9]')"
-    return (
-        words.join(shared, ["length", "place", "word"], "left")
+    stays = f"""it.support >= {MIN_RELATIVE_SUPPORT} * typical
+                AND (it.support >= {MIN_NUMBER_SUPPORT} OR it.word NOT RLIKE '[0-9]')"""
+    counted = (
+        join_skewed(words, shared, slot, "left")
         .groupBy("wording_id")
-        .agg(F.sort_array(F.collect_list(placed)).alias("words"))
-        .selectExpr("*", f"explode(array(get({supports}, CAST(size({supports}) DIV 2 AS INT)))) AS typical")
-        .selectExpr("wording_id", f"array_join(transform(words, it -> IF({stays}, it.word, '{WILDCARD}')), ' ') AS template")
+        .agg(F.expr("sort_array(collect_list(struct(place, word, coalesce(support, 1) AS support))) AS words"))
+    )
+    return evaluate_once(counted, "typical", f"get({supports}, CAST(size({supports}) DIV 2 AS INT))").selectExpr(
+        "wording_id", f"array_join(transform(words, it -> IF({stays}, it.word, '{WILDCARD}')), ' ') AS template"
     )
 
 
@@ -57,7 +61,7 @@ def error_groups(reports: DataFrame) -> DataFrame:
     )
     wordings = failures.groupBy("wording_id", "words").agg(F.count("*").alias("failures"))
     return (
-        failures.join(_templates(wordings), "wording_id")
+        join_skewed(failures, _templates(wordings), ["wording_id"])
         .groupBy("template")
         .agg(
             F.count("*").alias("failures"),

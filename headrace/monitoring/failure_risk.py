@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.monitoring.runs import started_runs
+from headrace.operators.joins import join_skewed
 from headrace.operators.ordered import Timeline
-from headrace.plans.specs import SOURCE_TYPES
+from headrace.plans.definition import SOURCE_TYPES
 
 HISTORY_RUNS = 10
 PRIOR_RUNS = 30
@@ -28,20 +29,21 @@ def run_features(reports: DataFrame, specs: DataFrame) -> DataFrame:
     starts = runs.groupBy("spec_id", "started_at").agg(F.bool_or("failed").alias("any_failed"))
     history = Timeline.of(starts, ["spec_id"], ["started_at"]).with_recent("before", F.col("any_failed"), HISTORY_RUNS)
     kinds = specs.where(F.col("source_type").isin(*SOURCE_TYPES)).select("spec_id", "source_type")
-    known = history.rows.join(kinds, "spec_id", "left").selectExpr(
+    known = join_skewed(history.rows, kinds, ["spec_id"], "left").selectExpr(
         "spec_id",
         "started_at",
-        "CASE try_element_at(before, -1) WHEN true THEN 'failed' WHEN false THEN 'success' ELSE 'none' END AS last_outcome",
+        "coalesce(map(true, 'failed', false, 'success')[try_element_at(before, -1)], 'none') AS last_outcome",
         "least(size(array_remove(before, false)), 3) AS recent_failures",
         "coalesce(source_type, 'unknown') AS source_kind",
     )
-    return runs.join(known, ["spec_id", "started_at"])
+    return join_skewed(runs, known, ["spec_id", "started_at"])
 
 
 def fit(training: DataFrame) -> DataFrame:
     """The `runs` and `failures` of every group, at each `level` from none of the features to all of them."""
     level = sum(1 - F.grouping(name) for name in FEATURES)
-    return training.rollup(*FEATURES).agg(level.alias("level"), F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
+    counts = F.count("*").alias("runs"), F.count_if("failed").alias("failures")
+    return training.rollup(*FEATURES).agg(level.alias("level"), *counts)
 
 
 def score(runs: DataFrame, model: DataFrame) -> DataFrame:

@@ -2,36 +2,38 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.times import MICROS_PER_SECOND, instant, micros_between, utc_date
-from headrace.operators.merge import best_row
+from headrace.functions.times import MICROS_PER_SECOND, instant_sql, micros_between, moment_sql, utc_date
+from headrace.operators.joins import join_skewed
+from headrace.operators.merge import best_row_sql
 from headrace.operators.ordered import Timeline
 
-FINAL_STATUSES = ("success", "failed")
+IS_FINAL = "status IN ('success', 'failed')"
 RUN_ORDER = ("started_at", "report_id")
 
 
 def typed_reports(reports: DataFrame) -> DataFrame:
     """Reports with instants for times, null where unreadable, and with empty text and zero in place of nulls."""
-    return reports.withColumns(
-        {
-            "run_id": F.coalesce("run_id", F.lit("")),
-            "started_at": instant("started_at"),
-            "completed_at": instant("completed_at"),
-            "rows_loaded": F.coalesce("rows_loaded", F.lit(0)),
-            "error_message": F.coalesce("error_message", F.lit("")),
-        }
+    return reports.selectExpr(
+        "report_id",
+        "spec_id",
+        "coalesce(run_id, '') AS run_id",
+        "status",
+        f"{instant_sql('started_at')} AS started_at",
+        f"{instant_sql('completed_at')} AS completed_at",
+        "coalesce(rows_loaded, 0) AS rows_loaded",
+        "coalesce(error_message, '') AS error_message",
     )
 
 
 def final_reports(reports: DataFrame, *columns: str) -> DataFrame:
     """Each success or failure once, with `report_id`, `spec_id`, `failed` and only the `columns` asked for."""
-    finals = typed_reports(reports.where(F.col("status").isin(*FINAL_STATUSES)))
-    return finals.select("report_id", "spec_id", (F.col("status") == "failed").alias("failed"), *columns).distinct()
+    finals = typed_reports(reports.where(IS_FINAL))
+    return finals.selectExpr("report_id", "spec_id", "status = 'failed' AS failed", *columns).distinct()
 
 
 def started_runs(reports: DataFrame, *columns: str) -> DataFrame:
@@ -60,7 +62,7 @@ def current_runs(reports: DataFrame) -> DataFrame:
     Reports share a run only through a run id; one without is a run of its own.
     """
     unique = typed_reports(reports.distinct())
-    deciding = best_row(unique.columns, [F.col("status").isin(*FINAL_STATUSES), "report_id"])
+    deciding = F.expr(best_row_sql(unique.columns, [IS_FINAL, "report_id"]))
     return (
         unique.groupBy("spec_id", "run_id", F.when(F.col("run_id") == "", F.col("report_id")))
         .agg(deciding.alias("deciding"), F.count("*").alias("report_count"))
@@ -68,6 +70,21 @@ def current_runs(reports: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_runs(reports: DataFrame, started_before: datetime) -> DataFrame:
+    """The runs that were claimed before the given time and never ended, and whether their load has succeeded since."""
+    typed = typed_reports(reports)
+    claimed = (
+        typed.where("run_id != ''")
+        .groupBy("spec_id", "run_id")
+        .agg(F.min("started_at").alias("started_at"), F.expr(f"bool_or({IS_FINAL})").alias("has_ended"))
+        .where(f"NOT has_ended AND started_at < {moment_sql(started_before)}")
+    )
+    successes = typed.where("status = 'success'").groupBy("spec_id").agg(F.max("started_at").alias("last_success"))
+    return join_skewed(claimed, successes, ["spec_id"], "left").selectExpr(
+        "spec_id", "run_id", "started_at", "coalesce(last_success > started_at, false) AS made_up_for"
+    )
+
+
 def daily_summary(reports: DataFrame, specs: DataFrame) -> DataFrame:
     """Runs, failures, rows and busy time per tenant, dataset and UTC day. Runs are summed before they are joined."""
     busy = F.greatest(micros_between("started_at", "completed_at"), F.lit(0))
@@ -86,11 +103,11 @@ def daily_summary(reports: DataFrame, specs: DataFrame) -> DataFrame:
     )
 
 
-def freshness(reports: DataFrame, specs: DataFrame, now: Column, stale_after: timedelta) -> DataFrame:
+def freshness(reports: DataFrame, specs: DataFrame, now: datetime, stale_after: timedelta) -> DataFrame:
     """Per tenant and dataset, how long its enabled loads have gone without a success as of `now`."""
     last_successes = (
         typed_reports(reports.where("status = 'success'"))
-        .where(F.col("completed_at") <= now)
+        .where(f"completed_at <= {moment_sql(now)}")
         .groupBy("spec_id")
         .agg(F.max("completed_at").alias("last_success"))
     )
@@ -101,7 +118,7 @@ def freshness(reports: DataFrame, specs: DataFrame, now: Column, stale_after: ti
         .agg(
             F.count("*").alias("specs"),
             F.count_if(F.isnull("last_success")).alias("never_loaded"),
-            F.count_if(micros_between("last_success", now) > stale_after // timedelta(microseconds=1)).alias("stale_specs"),
+            F.expr(f"count_if(last_success < {moment_sql(now - stale_after)})").alias("stale_specs"),
             F.min("last_success").alias("oldest_success"),
             F.max("last_success").alias("newest_success"),
         )
@@ -116,7 +133,11 @@ def outages(reports: DataFrame) -> DataFrame:
         runs.with_next("recovery", F.when(~F.col("failed"), place))
         .rows.where("failed")
         .groupBy("spec_id", "recovery")
-        .agg(F.min(place).alias("first"), F.count("*").alias("failures"), F.max_by("error_message", place).alias("last_error"))
+        .agg(
+            F.min(place).alias("first"),
+            F.count("*").alias("failures"),
+            F.max_by("error_message", place).alias("last_error"),
+        )
         .selectExpr(
             "first.report_id AS first_report_id",
             "spec_id",

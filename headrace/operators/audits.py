@@ -1,4 +1,4 @@
-"""Checks on loaded data: keys, references, copies and agreement with the source."""
+"""Checks on loaded data: keys, foreign keys, copies and agreement with the source."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.columns import any_null, column, row_hash
+from headrace.functions.columns import any_null_sql, quoted, row_hash_sql, sql_text
+from headrace.operators.joins import join_skewed
 
 
 def key_quality(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -16,9 +17,9 @@ def key_quality(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) ->
     A key is `repeated` if it has several rows, and `conflicting` if they are not all the same. Only a count and two
     hashes per key are shuffled.
     """
-    content = row_hash(rows.columns)
+    content = F.expr(row_hash_sql(rows.columns))
     keys = rows.groupBy(*by, *key).agg(F.count("*").alias("_rows"), (F.min(content) != F.max(content)).alias("_differ"))
-    is_null = any_null(map(F.col, key))
+    is_null = F.expr(any_null_sql(key))
     return keys.groupBy(*by).agg(
         F.sum("_rows").alias("row_count"),
         F.sum(F.when(is_null, F.col("_rows")).otherwise(0)).alias("null_key_rows"),
@@ -32,6 +33,7 @@ def orphans(rows: DataFrame, parents: DataFrame, key: Sequence[str], by: Sequenc
     """Count the rows whose `key` the snapshot of `parents` with the same `batch_no` lacks.
 
     The `cause` is `deleted` if an earlier snapshot has the key, else `early` if a later one does, else `unknown`.
+    Rows are counted before they are joined, so a key brings at most one row per snapshot to the join.
     """
     referring = rows.dropna(subset=list(key)).groupBy(*by, "batch_no", *key).agg(F.count("*").alias("row_count"))
     known = parents.groupBy(*key).agg(F.collect_set("batch_no").alias("_held_in"))
@@ -68,7 +70,7 @@ def file_copies(files: DataFrame) -> DataFrame:
         F.min(F.struct("modified_at", "path"))["path"].alias("original_path"), F.count("*").alias("group_size")
     )
     return (
-        files.join(groups.where("group_size > 1"), "digest")
+        join_skewed(files, groups.where("group_size > 1"), ["digest"])
         .where("path != original_path")
         .select("path", "original_path", "size_bytes", "group_size")
     )
@@ -77,12 +79,8 @@ def file_copies(files: DataFrame) -> DataFrame:
 def column_summary(rows: DataFrame) -> DataFrame:
     """Each column's name and type, with the table's `row_count` and its `null_count`, from a single pass."""
     summaries = [
-        F.struct(
-            F.lit(name.lower()).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(column(name).isNull()).alias("null_count"),
-        )
+        f"struct({sql_text(name.lower())} AS column_name, {sql_text(data_type)} AS data_type, "
+        f"count(*) AS row_count, count_if({quoted(name)} IS NULL) AS null_count)"
         for name, data_type in rows.dtypes
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    return rows.selectExpr(f"array({', '.join(summaries)}) AS summaries").select(F.inline("summaries"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headrace.storage.scratch import materialize_measured
 
-_GROWTH = 4
+_GROWTH = 8
 
 
 def follow_chains(nodes: DataFrame) -> DataFrame:
@@ -18,14 +18,13 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
 
     This is pointer jumping (Wyllie, 1979). The walks known so far cover `stride` positions, and each node has a
     pointer `stride` steps ahead. A pass follows those pointers a few times, which multiplies the stride, so a chain
-    of a million pages takes ten passes and is never held by one task.
+    of a million pages takes seven passes and is never held by one task.
     """
     walks = nodes.where("is_start").selectExpr("true AS is_walk", "node AS start", "node", "0L AS position")
-    pointers = nodes.where("next IS NOT NULL").selectExpr("false AS is_walk", "node AS start", "next AS node", "1L AS position")
-    known, stride = walks.unionByName(pointers), 1
+    pointers = nodes.where("next IS NOT NULL").selectExpr("false", "node", "next", "1L")
+    known, stride = walks.union(pointers), 1
     while True:
-        furthest = F.max(F.when(F.col("is_walk"), F.col("position")))
-        known, measured = materialize_measured(_jump(known, stride), furthest=furthest)
+        known, measured = materialize_measured(_jump(known, stride), furthest="max(IF(is_walk, position, 0))")
         stride *= _GROWTH
         if (measured["furthest"] or 0) < stride - 1:
             return known.where("is_walk").drop("is_walk")
@@ -35,12 +34,13 @@ def _jump(known: DataFrame, stride: int) -> DataFrame:
     pointers = known.where("NOT is_walk").selectExpr("start AS source", "node AS target")
     reached = known.withColumnRenamed("node", "hop_0")
     for hop in range(1, _GROWTH):
-        reached = reached.join(pointers, F.col(f"hop_{hop - 1}") == F.col("source"), "left")
-        reached = reached.drop("source").withColumnRenamed("target", f"hop_{hop}")
-    hops = F.posexplode(F.array(*(f"hop_{hop}" for hop in range(_GROWTH)))).alias("hop", "node")
+        # A row that has run out of hops looks up its own node, because a shuffle would send all nulls to one task.
+        reached = reached.join(pointers, F.expr(f"coalesce(hop_{hop - 1}, hop_0) = source"), "left")
+        reached = reached.selectExpr(*reached.columns[:-2], f"IF(hop_{hop - 1} IS NULL, NULL, target) AS hop_{hop}")
+    hops = ", ".join(f"hop_{hop}" for hop in range(_GROWTH))
     return (
-        reached.select("is_walk", "start", "position", hops)
+        reached.selectExpr("is_walk", "start", "position", f"posexplode(array({hops})) AS (hop, node)")
         .where(f"node IS NOT NULL AND (is_walk OR hop = {_GROWTH - 1})")
         .groupBy("is_walk", "start", "node")
-        .agg(F.expr(f"min(position + hop * {stride}L)").alias("position"))
+        .agg(F.expr(f"min(position + hop * {stride}L) AS position"))
     )

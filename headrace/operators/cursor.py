@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from decimal import ROUND_CEILING, Decimal
+from decimal import Decimal
+from math import ceil
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType, TimestampType
+from pyspark.sql import DataFrame
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, TimestampNTZType, TimestampType
 
 from headrace.errors import DefinitionError
-from headrace.functions.columns import column, row_digest
-from headrace.functions.times import instant_literal, to_utc
-from headrace.storage.scratch import MAX_BROADCAST_ROWS
+from headrace.functions.columns import quoted, row_digest_sql, sql_text
+from headrace.functions.times import iso_text_sql, to_utc
+from headrace.operators.joins import Keys
+
+IDENTITY = "_identity"
 
 type CursorValue = str | int | float | Decimal | date
 
@@ -41,56 +43,58 @@ class Cursor:
         return Decimal(mark) - self.lookback if self.lookback else mark
 
 
-def cursor_literal(value: CursorValue, data_type: DataType) -> Column:
-    """A bound as a constant of the cursor's own type, which lets Spark push the comparison into the source."""
+def typed_bound(value: CursorValue, data_type: DataType) -> CursorValue:
+    """A start or mark, which often comes as text, as a value of the cursor column's type."""
     try:
-        if isinstance(data_type, TimestampType):
-            return instant_literal(value)
-        if isinstance(data_type, TimestampNTZType | DateType):
-            return F.lit(to_utc(value).replace(tzinfo=None).isoformat()).cast(data_type)
+        if isinstance(data_type, TimestampType | TimestampNTZType):
+            return to_utc(value)
+        if isinstance(data_type, DateType):
+            return to_utc(value).date()
         if isinstance(data_type, IntegralType):
-            return F.lit(int(Decimal(value).to_integral_value(ROUND_CEILING)))
+            return ceil(Decimal(value))
+        return Decimal(str(value)) if isinstance(data_type, NumericType) else str(value)
     except (ValueError, TypeError, ArithmeticError):
         raise DefinitionError(f"{value!r} is no value for a cursor of type {data_type.simpleString()}") from None
-    return F.lit(str(value)).cast(data_type)
 
 
-def mark_text(value: Column, data_type: DataType) -> Column:
-    """A cursor value as text that `cursor_literal` reads back exactly, in any session time zone."""
-    if isinstance(data_type, TimestampType):
-        in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(value), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-        return F.concat(F.translate(in_utc.cast("string"), " ", "T"), F.lit("Z"))
-    return value.cast("string")
+def bound_sql(rows: DataFrame, cursor: str, value: CursorValue) -> str:
+    """`value` as a constant of the cursor column's own type, which lets Spark push a comparison into the source."""
+    data_type = rows.schema[cursor].dataType
+    bound = typed_bound(value, data_type)
+    return str(bound) if isinstance(bound, int) else f"CAST({sql_text(str(bound))} AS {data_type.simpleString()})"
 
 
-def bound_for(rows: DataFrame, cursor: str, value: CursorValue) -> Column:
-    return cursor_literal(value, rows.schema[cursor].dataType)
+def mark_text_sql(value: str, data_type: DataType) -> str:
+    """A cursor value as text that `bound_sql` reads back exactly, in any session time zone."""
+    return iso_text_sql(value) if isinstance(data_type, TimestampType) else f"CAST({value} AS STRING)"
 
 
 def since(rows: DataFrame, cursor: str, start: CursorValue | None, keep_nulls: bool = False) -> DataFrame:
     """The rows whose cursor is at or above `start`, or all that have a cursor if there is no start."""
-    value = column(cursor)
     if start is None:
-        return rows if keep_nulls else rows.where(value.isNotNull())
-    reached = value >= bound_for(rows, cursor, start)
-    return rows.where(reached | value.isNull() if keep_nulls else reached)
+        return rows if keep_nulls else rows.where(f"{quoted(cursor)} IS NOT NULL")
+    reached = f"{quoted(cursor)} >= {bound_sql(rows, cursor, start)}"
+    return rows.where(f"{reached} OR {quoted(cursor)} IS NULL" if keep_nulls else reached)
+
+
+def before(rows: DataFrame, cursor: str, end: CursorValue) -> DataFrame:
+    """The rows whose cursor is below `end`."""
+    return rows.where(f"{quoted(cursor)} < {bound_sql(rows, cursor, end)}")
 
 
 def identities_at(rows: DataFrame, cursor: str, mark: CursorValue, identity: Sequence[str]) -> DataFrame:
     """A digest of the `identity` columns for each row whose cursor is exactly `mark`."""
-    return rows.where(column(cursor) == bound_for(rows, cursor, mark)).select(row_digest(identity).alias("identity"))
+    at_mark = rows.where(f"{quoted(cursor)} = {bound_sql(rows, cursor, mark)}")
+    return at_mark.selectExpr(f"{row_digest_sql(identity)} AS {IDENTITY}")
 
 
-def drop_loaded(
-    rows: DataFrame, cursor: str, mark: CursorValue, identity: Sequence[str], ties: DataFrame, tie_count: int
-) -> DataFrame:
-    """Drop the rows at exactly `mark` whose identity is among the `tie_count` digests of `ties`.
+def drop_loaded(rows: DataFrame, cursor: str, mark: CursorValue, identity: Sequence[str], ties: Keys) -> DataFrame:
+    """Drop the rows at exactly `mark` whose digest, as from `identities_at`, is among the `ties`.
 
     Few ties are broadcast, and the source is read once. Otherwise only the rows at the mark are shuffled.
     """
-    at_mark = column(cursor).eqNullSafe(bound_for(rows, cursor, mark))
-    ties = ties.select(F.col("identity").alias("_loaded"))
-    if tie_count <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(ties), F.when(at_mark, row_digest(identity)) == F.col("_loaded"), "left_anti")
-    unseen = rows.where(at_mark).join(ties, row_digest(identity) == F.col("_loaded"), "left_anti")
-    return rows.where(~at_mark).unionByName(unseen)
+    at_mark = f"{quoted(cursor)} <=> {bound_sql(rows, cursor, mark)}"
+    identified = rows.selectExpr("*", f"CASE WHEN {at_mark} THEN {row_digest_sql(identity)} END AS {IDENTITY}")
+    if ties.are_few:
+        return ties.remove_from(identified).drop(IDENTITY)
+    return rows.where(f"NOT {at_mark}").unionByName(ties.remove_from(identified.where(at_mark)).drop(IDENTITY))

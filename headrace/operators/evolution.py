@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
     ByteType,
@@ -21,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from headrace.errors import SchemaConflict
-from headrace.functions.columns import column
+from headrace.functions.columns import quoted
 
 _INTEGER_DIGITS = {ByteType(): 3, ShortType(): 5, IntegerType(): 10, LongType(): 19}
 _MAX_DECIMAL_DIGITS = 38
@@ -43,7 +42,8 @@ def _wider_number(left: NumericType, right: NumericType) -> DataType | None:
 def _common_type(stored: DataType, offered: DataType, mixed_as_text: bool) -> DataType | None:
     if _same_type(stored, offered) or isinstance(offered, NullType):
         return stored
-    if isinstance(stored, NumericType) and isinstance(offered, NumericType) and (wider := _wider_number(stored, offered)):
+    are_numbers = isinstance(stored, NumericType) and isinstance(offered, NumericType)
+    if are_numbers and (wider := _wider_number(stored, offered)):
         return wider
     if mixed_as_text and all(isinstance(side, NumericType | BooleanType | StringType) for side in (stored, offered)):
         return StringType()
@@ -77,21 +77,24 @@ def evolve(stored: StructType, offered: StructType, mixed_as_text: bool = False)
     return StructType(list(fields.values()))
 
 
-def retyped_fields(stored: StructType, evolved: StructType) -> list[StructField]:
+def added_fields(stored: StructType, evolved: StructType) -> StructType:
+    return StructType([field for field in evolved if field.name not in stored.names])
+
+
+def retyped_fields(stored: StructType, evolved: StructType) -> StructType:
     types = {field.name: field.dataType for field in stored}
-    return [field for field in evolved if not _same_type(types.get(field.name, field.dataType), field.dataType)]
+    return StructType([it for it in evolved if it.name in types and not _same_type(types[it.name], it.dataType)])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """`rows` with exactly the columns of `schema`: cast where the type differs and null where they lack one."""
     if _same_type(rows.schema, schema):
         return rows
-    present = {name.lower(): name for name in rows.columns}
-    return rows.select(
-        [
-            (column(present[field.name.lower()]) if field.name.lower() in present else F.lit(None))
-            .cast(field.dataType)
-            .alias(field.name)
-            for field in schema
-        ]
-    )
+    present = {name.lower() for name in rows.columns}
+    absent = [f"NULL AS {quoted(name)}" for name in schema.names if name.lower() not in present]
+    return rows.selectExpr("*", *absent).to(schema.toNullable())
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return conform(spark.sql("SELECT NULL AS _nothing WHERE false"), schema)

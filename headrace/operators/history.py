@@ -1,82 +1,81 @@
-"""History tables, whose rows are versions valid from `valid_from` up to but not including `valid_to`."""
+"""History tables, whose rows are versions valid from `_valid_from` up to but not including `_valid_to`."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.columns import all_quoted, quoted, struct_of
-from headrace.operators.merge import with_keys, without_keys
+from headrace.functions.columns import all_quoted, struct_sql
+from headrace.functions.times import Moment, moment_sql
 from headrace.operators.ordered import Timeline
 
 VALID_FROM = "_valid_from"
 VALID_TO = "_valid_to"
 
 
-def opened_at(batch: DataFrame, at: Column) -> DataFrame:
+def opened_at(batch: DataFrame, at: Moment) -> DataFrame:
     """The batch's rows as versions that open at `at`."""
-    return batch.withColumns({VALID_FROM: at, VALID_TO: F.lit(None).cast("timestamp")})
+    validity = (f"{moment_sql(at)} AS {VALID_FROM}", f"CAST(NULL AS TIMESTAMP_LTZ) AS {VALID_TO}")
+    return batch.drop(VALID_FROM, VALID_TO).selectExpr("*", *validity)
 
 
 def merge_history(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], tracked: Sequence[str], at: Column, close_missing: bool
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], tracked: Sequence[str], at: Moment, close_missing: bool
 ) -> DataFrame:
     """Close the open versions whose `tracked` values the batch changes, and open new ones, all at time `at`.
 
     The batch has one row per key. With `close_missing` it is a full snapshot, and keys that it lacks are closed.
     A version that would close at the moment it opened is dropped, so a load can be repeated with corrected rows.
     """
-    current, kept = stored.where(F.col(VALID_TO).isNull()), stored.where(F.col(VALID_TO).isNotNull())
-    if not close_missing:
-        current, kept = with_keys(current, batch, key), kept.unionByName(without_keys(current, batch, key))
-    values = [name for name in stored.columns if name not in key]
-    pairs = current.select(*all_quoted(key), struct_of(values).alias("_old")).join(
-        opened_at(batch, at).select(*all_quoted(key), struct_of(values).alias("_new")), list(key), "full_outer"
-    )
-    same = ["_old IS NOT NULL", "_new IS NOT NULL", *(f"_old.{name} <=> _new.{name}" for name in all_quoted(tracked))]
-    old = F.col("_old")
-    closed = F.when(old[VALID_FROM] != at, old.withField(VALID_TO, at))
-    versions = F.when(F.expr(" AND ".join(same)), F.array(old)).otherwise(F.array(closed, "_new"))
-    return kept.unionByName(
-        pairs.select(*all_quoted(key), F.explode(versions).alias("_version"))
-        .where(F.col("_version").isNotNull())
-        .select(*all_quoted(key), "_version.*")
+    values = struct_sql(name for name in stored.columns if name not in (*key, VALID_TO))
+    old = stored.where(f"{VALID_TO} IS NULL").selectExpr(*all_quoted(key), f"{values} AS _old")
+    new = opened_at(batch, at).selectExpr(*all_quoted(key), f"{values} AS _new")
+    is_same = " AND ".join(["_old IS NOT NULL", *(f"_old.{name} <=> _new.{name}" for name in all_quoted(tracked))])
+    versions = f"""
+        IF(IF(_new IS NULL, {not close_missing}, {is_same}),
+           array(struct(_old AS _version, NULL AS {VALID_TO})),
+           array(struct(_old AS _version, {moment_sql(at)} AS {VALID_TO}),
+                 struct(_new AS _version, NULL AS {VALID_TO})))"""
+    merged = (
+        old.join(new, list(key), "full_outer")
+        .selectExpr(*all_quoted(key), f"inline({versions})")
+        .where(f"_version IS NOT NULL AND _version.{VALID_FROM} IS DISTINCT FROM {VALID_TO}")
+        .selectExpr(*all_quoted(key), "_version.*", VALID_TO)
     )
+    return stored.where(f"{VALID_TO} IS NOT NULL").unionByName(merged)
 
 
 def history_from_changes(changes: DataFrame, key: Sequence[str], time: str, tracked: Sequence[str]) -> DataFrame:
     """Versions from one row per key and time: a row opens a version if its tracked values differ from the last."""
-    values = struct_of(tracked)
+    values = F.struct(*tracked)
     opens = ~values.eqNullSafe(F.col("_before"))
-    timeline = Timeline.of(changes.select(*key, time, *tracked), key, [time]).with_previous("_before", values)
     return (
-        timeline.with_next(VALID_TO, F.when(opens, F.col(time)))
+        Timeline.of(changes.select(*key, time, *tracked), key, [time])
+        .with_previous("_before", values)
+        .with_next(VALID_TO, F.when(opens, F.col(time)))
         .rows.where(opens)
-        .select(*key, F.col(time).alias(VALID_FROM), VALID_TO, *tracked)
+        .selectExpr(*key, f"{time} AS {VALID_FROM}", VALID_TO, *tracked)
     )
 
 
 def join_as_of(facts: DataFrame, history: DataFrame, key: Sequence[str], time: str) -> DataFrame:
     """Give each fact the columns of its key's version that was valid at `time`, or nulls if none was.
 
-    A join on the key would pair every fact of a hot key with every version. Instead facts, openings and closings
-    are put on one timeline, where each fact takes the last event before it.
+    A join on the key would pair every fact of a hot key with every version. Instead closings, openings and facts
+    are put on one timeline, in that order where times are equal, and each fact takes the last event before it.
     """
-    columns = [name for name in history.columns if name not in key]
-    events = F.array(
-        F.struct(F.col(VALID_TO).alias(time), F.lit(0).alias("_turn"), F.lit(None).alias("_version")),
-        F.struct(F.col(VALID_FROM).alias(time), F.lit(1).alias("_turn"), struct_of(columns).alias("_version")),
-    )
-    changes = history.select(*key, F.inline(events)).dropna(subset=[*key, time])
-    together = facts.withColumn("_turn", F.lit(2)).unionByName(changes, allowMissingColumns=True)
+    version = struct_sql(name for name in history.columns if name not in key)
+    closing = f"struct({VALID_TO} AS {time}, 0 AS _turn, NULL AS _version)"
+    opening = f"struct({VALID_FROM} AS {time}, 1 AS _turn, {version} AS _version)"
+    events = history.selectExpr(*key, f"inline(array({closing}, {opening}))").dropna(subset=[*key, time])
+    together = facts.selectExpr("*", "2 AS _turn").unionByName(events, allowMissingColumns=True)
     # Facts of one key and time may come in any order; the hash lets a flood of them be cut into blocks.
-    together = together.withColumn("_spread", F.xxhash64(*map(quoted, facts.columns)))
-    is_fact = F.col("_turn") == 2
-    timeline = Timeline.of(together, key, [time, "_turn", "_spread"])
+    together = together.withColumn("_spread", F.xxhash64(*all_quoted(facts.columns)))
     return (
-        timeline.with_previous("_event", F.when(~is_fact, F.struct("_version")))
-        .rows.where(is_fact)
+        Timeline.of(together, key, [time, "_turn", "_spread"])
+        .with_previous("_event", F.expr("CASE WHEN _turn < 2 THEN struct(_version) END"))
+        .rows.where("_turn = 2")
         .select(*all_quoted(facts.columns), "_event._version.*")
     )

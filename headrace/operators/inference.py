@@ -7,12 +7,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headrace.functions.documents import kind_sql
-from headrace.storage.scratch import checkpoint, materialize_measured
+from headrace.storage.scratch import materialize, materialize_measured
 
 SEPARATOR = "__"
 
@@ -20,8 +21,6 @@ SEPARATOR = "__"
 _FIRST_LEVELS = 6
 _LATER_LEVELS = 24
 
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-
 
 def _open_levels(nodes: DataFrame, by: Sequence[str], levels: int, enter_arrays: bool) -> DataFrame:
     """Replace each container by its members, `levels` times over. Scalars and empty containers stay as they are.
@@ -41,8 +40,8 @@ def _open_levels(nodes: DataFrame, by: Sequence[str], levels: int, enter_arrays:
     entered = "'struct', 'array'" if enter_arrays else "'struct'"
     return (
         nodes.sparkSession.sql(query, nodes=nodes)
-        .withColumn("kind", F.expr(kind_sql("value")))
-        .withColumn("unopened", F.expr(f"coalesce(kind IN ({entered}) AND length(to_json(value)) > 2, false)"))
+        .selectExpr("*", f"{kind_sql('value')} AS kind")
+        .selectExpr("*", f"coalesce(kind IN ({entered}) AND length(to_json(value)) > 2, false) AS unopened")
     )
 
 
@@ -52,24 +51,29 @@ def leaf_summary(
     """Count the innermost values of the parsed objects in `doc`, per `by` columns, `path` and `kind`.
 
     A group can come in several rows, whose `occurrences` add up. `extra` are further aggregates over the variant
-    `value`. Records that are deeper than one pass goes are checkpointed at that depth and taken up by the next.
+    `value`. What lies deeper than one pass goes is written out and taken up by the next, which reads only the range
+    of `by` values that has any.
     """
     nodes = records.selectExpr(*by, "CAST(array() AS ARRAY<STRING>) AS path", "0 AS first_below", f"{doc} AS value")
+    ranges = {name: f"array(min(IF(unopened, {name}, NULL)), max(IF(unopened, {name}, NULL)))" for name in by}
     summaries, levels = [], _FIRST_LEVELS
     while True:
         nodes = _open_levels(nodes, by, levels, enter_arrays)
-        counted = nodes.groupBy(*by, "path", "kind", "first_below", "unopened").agg(F.count("*").alias("occurrences"), *extra)
-        summary, measured = materialize_measured(counted, unopened=F.count_if("unopened"))
+        groups = nodes.groupBy(*by, "path", "kind", "first_below", "unopened")
+        counted = groups.agg(F.count("*").alias("occurrences"), *extra)
+        summary, measured = materialize_measured(counted, unopened="count_if(unopened)", **ranges)
         summaries.append(summary.where("NOT unopened").drop("unopened"))
         if not measured["unopened"]:
             return reduce(DataFrame.unionByName, summaries)
-        nodes, levels = checkpoint(nodes.where("unopened").drop("kind", "unopened")), _LATER_LEVELS
+        for name in by:
+            nodes = nodes.where(F.col(name).between(*measured[name]) | F.isnull(name))
+        nodes, levels = materialize(nodes.where("unopened").drop("kind", "unopened")), _LATER_LEVELS
 
 
 def path_kinds(records: DataFrame, doc: str, by: Sequence[str] = ()) -> DataFrame:
     """Like `leaf_summary`, but entering arrays, and counting the objects and arrays on the way too."""
     leaves = leaf_summary(records, doc, by, enter_arrays=True).where("size(path) > 0")
-    return leaves.withColumn("depth", F.expr("explode(sequence(greatest(first_below, 1), size(path)))")).selectExpr(
+    return leaves.selectExpr("*", "explode(sequence(greatest(first_below, 1), size(path))) AS depth").selectExpr(
         *by,
         "slice(path, 1, depth) AS path",
         "CASE WHEN depth = size(path) THEN kind WHEN path[depth] IS NULL THEN 'array' ELSE 'struct' END AS kind",
@@ -95,7 +99,7 @@ def nested_schema(records: DataFrame, doc: str, by: Sequence[str] = ()) -> DataF
     return (
         path_kinds(records, doc, by)
         .groupBy(*by, dotted.alias("path"))
-        .agg(common_kind().alias("data_type"), F.expr("sum(IF(kind IS NULL, 0, occurrences))").alias("value_count"))
+        .agg(common_kind().alias("data_type"), F.expr("sum(IF(kind IS NULL, 0, occurrences)) AS value_count"))
     )
 
 
@@ -105,12 +109,14 @@ def schema_changes(records: DataFrame, doc: str, by: Sequence[str], run: str) ->
     Arrays count as values, and a column that holds only nulls in a run is absent from it.
     """
     leaves = leaf_summary(records, doc, [*by, run])
-    columns = leaves.where("kind != 'struct'").groupBy(*by, run, flat_name().alias("column_name")).agg(common_kind().alias("new_type"))
-    runs = leaves.select(*by, run).distinct().withColumn("next_run", F.lead(run).over(Window.partitionBy(*by).orderBy(run)))
-    before = (
-        columns.join(runs.where("next_run IS NOT NULL"), [*by, run])
-        .selectExpr(*by, f"next_run AS {run}", "column_name", "new_type AS old_type")
+    columns = (
+        leaves.where("kind != 'struct'")
+        .groupBy(*by, run, flat_name().alias("column_name"))
+        .agg(common_kind().alias("new_type"))
     )
+    next_run = F.lead(run).over(Window.partitionBy(*by).orderBy(run))
+    runs = leaves.select(*by, run).distinct().withColumn("next_run", next_run).where("next_run IS NOT NULL")
+    before = columns.join(runs, [*by, run]).selectExpr(*by, f"next_run AS {run}", "column_name", "new_type AS old_type")
     change = F.when(F.isnull("old_type"), "added").when(F.isnull("new_type"), "dropped").otherwise("retyped")
     return (
         before.join(columns, [*by, run, "column_name"], "full_outer")
@@ -121,10 +127,11 @@ def schema_changes(records: DataFrame, doc: str, by: Sequence[str], run: str) ->
 
 def name_collisions(records: DataFrame, doc: str, by: Sequence[str] = ()) -> DataFrame:
     """The fields that share their flattened name with another once the case of A to Z is ignored."""
+    column_name = F.translate(flat_name(), ascii_uppercase, ascii_lowercase)
     fields = (
         leaf_summary(records, doc, by)
         .where("kind IS DISTINCT FROM 'struct'")
-        .groupBy(*by, F.translate(flat_name(), _UPPER, _LOWER).alias("column_name"), F.array_join("path", "/").alias("source_path"))
+        .groupBy(*by, column_name.alias("column_name"), F.array_join("path", "/").alias("source_path"))
         .agg(F.sum("occurrences").alias("record_count"))
     )
     spellings = F.count("*").over(Window.partitionBy(*by, "column_name"))

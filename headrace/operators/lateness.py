@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headrace.functions.times import MICROS_PER_SECOND, floor_div, micros_between
+from headrace.functions.times import MICROS_PER_HOUR, micros_between, seconds_between
+from headrace.operators.joins import broadcast_if_small, join_skewed
 from headrace.operators.merge import latest_per_key
-from headrace.storage.scratch import broadcast_if_small
 
 
 def marks_by_run(rows: DataFrame, cursor: str) -> DataFrame:
     """The `mark_before` and the `mark` after each run. The window sees one row per run."""
-    so_far = Window.partitionBy(F.lit(0)).orderBy("batch_no")
+    so_far = Window.orderBy("batch_no")
     greatest = rows.groupBy("batch_no").agg(F.max(cursor).alias("greatest"))
     marks = greatest.select("batch_no", F.max("greatest").over(so_far).alias("mark"))
     return broadcast_if_small(marks.withColumn("mark_before", F.lag("mark").over(so_far)))
@@ -27,41 +27,57 @@ def keys_at_marks(rows: DataFrame, marks: DataFrame, cursor: str, key: Sequence[
     """Each run's `mark`, with the number of distinct keys offered at exactly that value up to then."""
     first_offered = (
         rows.join(marks, "batch_no")
-        .where(F.col(cursor) == F.col("mark"))
+        .where(f"{cursor} = mark")
         .groupBy("mark", *key)
         .agg(F.min("batch_no").alias("batch_no"))
     )
-    while_it_stands = F.sum("count").over(Window.partitionBy("mark").orderBy("batch_no"))
-    new_keys = first_offered.select("batch_no", "mark", F.lit(1).alias("count"))
+    while_it_stands = F.sum("new_keys").over(Window.partitionBy("mark").orderBy("batch_no"))
     return (
-        new_keys.unionByName(marks.select("batch_no", "mark", F.lit(0).alias("count")))
+        first_offered.selectExpr("batch_no", "mark", "1 AS new_keys")
+        .unionByName(marks.selectExpr("batch_no", "mark", "0 AS new_keys"))
         .groupBy("batch_no", "mark")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("new_keys").alias("new_keys"))
         .select("batch_no", "mark", while_it_stands.alias("keys_at_mark"))
     )
 
 
 def on_time(rows: DataFrame, marks: DataFrame, cursor: str) -> DataFrame:
     """The rows that lie at or above the mark from which their run started."""
-    return rows.join(marks, "batch_no").where(F.col(cursor) >= F.coalesce("mark_before", cursor)).select(*rows.columns)
+    return rows.join(marks, "batch_no").where(f"{cursor} >= coalesce(mark_before, {cursor})").select(*rows.columns)
 
 
 def late_writes(rows: DataFrame, marks: DataFrame, cursor: str, identity: Sequence[str]) -> DataFrame:
     """The distinct writes that first came below the mark, with their `batch_no` and their `lag_seconds` behind it."""
-    arrivals = rows.where(F.col(cursor).isNotNull()).groupBy(*identity, cursor).agg(F.min("batch_no").alias("batch_no"))
-    lag = floor_div(micros_between(cursor, "mark_before"), MICROS_PER_SECOND)
+    arrivals = rows.dropna(subset=[cursor]).groupBy(*identity, cursor).agg(F.min("batch_no").alias("batch_no"))
     return (
         arrivals.join(marks, "batch_no")
-        .where(F.col(cursor) < F.col("mark_before"))
-        .select(*identity, cursor, "batch_no", lag.alias("lag_seconds"))
+        .where(f"{cursor} < mark_before")
+        .select(*identity, cursor, "batch_no", seconds_between(cursor, "mark_before").alias("lag_seconds"))
     )
 
 
 def with_superseded(late: DataFrame, seen: DataFrame, cursor: str, key: Sequence[str]) -> DataFrame:
     """Mark the late writes whose key has a newer write among those `seen`, which makes up for their loss."""
     newest = seen.groupBy(*key).agg(F.max(cursor).alias("_newest"))
-    superseded = F.coalesce(F.col("_newest") > F.col(cursor), F.lit(False))
-    return late.join(newest, list(key), "left").select(*late.columns, superseded.alias("superseded"))
+    superseded = f"coalesce(_newest > {cursor}, false) AS superseded"
+    return join_skewed(late, newest, key, "left").selectExpr(*late.columns, superseded)
+
+
+def lookback_trade_off(rows: DataFrame, cursor: str, identity: Sequence[str], hours: Sequence[int]) -> DataFrame:
+    """Per run and `lookback_hours`, the `extra_rows` that it would read and the late writes it would catch or miss."""
+    marks = marks_by_run(rows, cursor)
+    offered = rows.selectExpr("batch_no", cursor, "false AS is_late_write")
+    late = late_writes(rows, marks, cursor, identity).selectExpr("batch_no", cursor, "true AS is_late_write")
+    lags = offered.unionByName(late).join(marks, "batch_no").withColumn("lag", micros_between(cursor, "mark_before"))
+    outcomes = [
+        f"""struct({lookback} AS lookback_hours,
+                   count_if(NOT is_late_write AND lag BETWEEN 1 AND {lookback * MICROS_PER_HOUR}) AS extra_rows,
+                   count_if(is_late_write AND lag <= {lookback * MICROS_PER_HOUR}) AS caught_writes,
+                   count_if(is_late_write AND lag > {lookback * MICROS_PER_HOUR}) AS missed_writes)"""
+        for lookback in hours
+    ]
+    per_run = lags.groupBy("batch_no").agg(F.expr(f"array({', '.join(outcomes)}) AS outcomes"))
+    return per_run.select("batch_no", F.inline("outcomes"))
 
 
 def merged_by_cursor(rows: DataFrame, cursor: str, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -71,4 +87,4 @@ def merged_by_cursor(rows: DataFrame, cursor: str, key: Sequence[str], order_by:
     value only the first loads it.
     """
     seen = on_time(rows, marks_by_run(rows, cursor), cursor)
-    return latest_per_key(seen, key, [cursor, -F.col("batch_no"), *order_by])
+    return latest_per_key(seen, key, [cursor, "-batch_no", *order_by])

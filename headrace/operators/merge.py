@@ -1,109 +1,78 @@
 """Keyed merges, each a function from stored rows and a batch to the rows that replace them.
 
-A batch is reduced to one row per key by aggregation, which shrinks a hot key before the shuffle. Stored rows meet
-the batch only in semi and anti joins on its distinct keys, so they are not shuffled at all when Spark finds those
-keys small enough to broadcast. Keys must not be null.
+Rows are reduced to one per key by aggregation, which shrinks a hot key before the shuffle. `order_by` is always a
+list of SQL expressions by which rows rank, with null lowest and NaN highest. Keys must not be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.errors import DefinitionError
-from headrace.functions.columns import all_quoted, column, quoted, struct_of
+from headrace.functions.columns import all_quoted, quoted, struct_sql
 
 
-def _rank(order_by: Sequence[str | Column]) -> Column:
-    terms = (column(term) if isinstance(term, str) else term for term in order_by)
-    return F.struct(*(term.alias(f"rank_{at}") for at, term in enumerate(terms)))
+def _rank_sql(order_by: Sequence[str]) -> str:
+    return "struct(" + ", ".join(f"{term} AS rank_{at}" for at, term in enumerate(order_by)) + ")"
 
 
-def best_row(names: Sequence[str], order_by: Sequence[str | Column]) -> Column:
-    """An aggregate: the named values of the group's highest-ranking row. Null ranks lowest and NaN highest."""
-    return F.max_by(struct_of(names), _rank(order_by))
+def best_row_sql(names: Sequence[str], order_by: Sequence[str]) -> str:
+    """An aggregate: the named values of the group's highest-ranking row, as a struct."""
+    return f"max_by({struct_sql(names)}, {_rank_sql(order_by)})"
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The highest-ranking row of each key."""
     values = [name for name in rows.columns if name not in key]
     if not values:
         return rows.distinct()
-    best = rows.groupBy(*all_quoted(key)).agg(best_row(values, order_by).alias("_best"))
+    best = rows.groupBy(*all_quoted(key)).agg(F.expr(f"{best_row_sql(values, order_by)} AS _best"))
     return best.selectExpr(*(quoted(name) if name in key else f"_best.{quoted(name)}" for name in rows.columns))
 
 
-def _join_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    if not key:
-        raise DefinitionError("a merge needs a primary key")
-    return stored.join(batch.selectExpr(*all_quoted(key)).distinct(), list(key), how).selectExpr(*all_quoted(stored.columns))
-
-
-def with_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key the batch has."""
-    return _join_keys(stored, batch, key, "left_semi")
-
-
-def without_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key the batch lacks."""
-    return _join_keys(stored, batch, key, "left_anti")
-
-
-def delete_insert(stored: DataFrame, batch: DataFrame, key: Sequence[str], deleted: DataFrame | None = None) -> DataFrame:
-    """Remove the stored rows with a key of `deleted`, by default the batch itself, and add the batch."""
-    return without_keys(stored, batch if deleted is None else deleted, key).unionByName(batch)
-
-
 def keep_newest(stored: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Let a batch row replace the stored one only if it ranks strictly higher, so arrival order does not matter."""
-    rivals = with_keys(stored, batch, key).withColumn("_stored", F.lit(True))
-    rivals = rivals.unionByName(batch.withColumn("_stored", F.lit(False)))
-    return delete_insert(stored, latest_per_key(rivals, key, [*order_by, "_stored"]).drop("_stored"), key, batch)
+    rivals = stored.selectExpr("*", "true AS _is_stored").unionByName(batch.selectExpr("*", "false AS _is_stored"))
+    return latest_per_key(rivals, key, [*order_by, "_is_stored"]).drop("_is_stored")
 
 
 def upsert(
-    stored: DataFrame,
-    patches: DataFrame,
-    key: Sequence[str],
-    order_by: Sequence[str | Column],
-    supplied: Mapping[str, Column] | None = None,
+    stored: DataFrame, patches: DataFrame, key: Sequence[str], order_by: Sequence[str], supplied: Mapping[str, str]
 ) -> DataFrame:
     """Apply partial rows in order: a supplied value overwrites, even a null, and any other keeps the stored one.
 
-    A patch supplies every column that it shares with `stored`, unless `supplied` gives a condition for the column.
+    `supplied` maps stored columns to SQL for whether a patch supplies them. Where `patches` has no such column, the
+    value supplied is null.
     """
-    offered = {name.lower() for name in patches.columns}
-    patched = [field for field in stored.schema if field.name.lower() in offered and field.name not in key]
-    rank = _rank(order_by)
-    last_values = [
-        F.max_by(
-            F.struct(column(field.name).cast(field.dataType).alias("value")),
-            F.when(supplied[field.name], rank) if supplied and field.name in supplied else rank,
-        ).alias(field.name)
-        for field in patched
-    ]
-    folded = patches.groupBy(*(column(name).cast(stored.schema[name].dataType).alias(name) for name in key)).agg(
-        F.struct(*last_values).alias("_patch")
-    )
-    updates = {
-        field.name: F.expr(f"IF(_patch.{name} IS NULL, {name}, _patch.{name}.value)")
-        for field in patched
-        if (name := quoted(field.name))
-    }
-    applied = with_keys(stored, folded, key).join(folded, list(key), "right_outer").withColumns(updates).drop("_patch")
-    return delete_insert(stored, applied, key, folded)
+    types, offered = dict(stored.dtypes), {name.lower() for name in patches.columns}
+
+    def as_stored(name: str) -> str:
+        return f"CAST({quoted(name) if name.lower() in offered else 'NULL'} AS {types[name]})"
+
+    def last_supplied(name: str) -> str:
+        rank = f"CASE WHEN {supplied[name]} THEN {_rank_sql(order_by)} END"
+        return f"max_by(struct({as_stored(name)} AS value), {rank}) AS {quoted(name)}"
+
+    def applied(name: str) -> str:
+        return f"IF(_patch.{name} IS NULL, {name}, _patch.{name}.value) AS {name}"
+
+    patched = [name for name in supplied if name not in key]
+    patch = F.expr(f"struct({', '.join(map(last_supplied, patched))}) AS _patch")
+    folded = patches.groupBy(*(F.expr(f"{as_stored(name)} AS {quoted(name)}") for name in key)).agg(patch)
+    columns = [applied(quoted(name)) if name in patched else quoted(name) for name in stored.columns]
+    return stored.join(folded, list(key), "full_outer").selectExpr(*columns)
 
 
-def compact_log(log: DataFrame, key: Sequence[str], version: str, order_by: Sequence[str | Column]) -> DataFrame:
+def compact_log(log: DataFrame, key: Sequence[str], version: str, order_by: Sequence[str]) -> DataFrame:
     """One row per key of an appended table, with the number of its distinct versions and of its rows."""
     values = [name for name in log.columns if name not in key]
     return (
         log.groupBy(*all_quoted(key))
         .agg(
-            best_row(values, order_by).alias("_best"),
-            F.count_distinct(column(version)).alias("version_count"),
+            F.expr(best_row_sql(values, order_by)).alias("_best"),
+            F.count_distinct(quoted(version)).alias("version_count"),
             F.count("*").alias("row_count"),
         )
         .select(*all_quoted(key), "_best.*", "version_count", "row_count")

@@ -8,27 +8,25 @@ An item that is no object goes into the column `value`.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
-from hashlib import sha256
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from headrace.errors import DefinitionError
 from headrace.functions import documents
-from headrace.functions.columns import all_quoted, quoted, struct_of
+from headrace.functions.columns import all_quoted, quoted, struct_sql
+from headrace.operators import naming
 from headrace.operators.inference import SEPARATOR
-from headrace.operators.shapes import Keys, Steps, kinds_by_path, split_steps
-from headrace.storage.scratch import checkpoint
+from headrace.operators.shapes import KeyPath, Steps, kinds_by_path, split_steps
 
 DOC = "_doc"
+MISFIT_SUFFIX = f"{SEPARATOR}_text"
 
-_ITEM_VALUE = "value"
-_TREE_LEVELS_PER_PASS = 8
+# The pairs of inferred types of which neither can be widened to the other.
+_CONFLICTS = [{a, b} for a in ("bigint", "double", "boolean") for b in ("boolean", "string") if a != b]
 
 
 @dataclass(frozen=True)
@@ -36,35 +34,57 @@ class JsonRecords:
     """Says that rows carry a JSON record, as text or already parsed, in `column`.
 
     `link` names the other columns that identify a record for its child rows. `types` pins the type of some paths,
-    written like `comments[].author`; those columns always exist, and hold null where a value does not fit. All other
-    columns and types are inferred. Without `nested`, objects and arrays are kept whole as JSON text.
+    written like `comments[].author`; those columns always exist, and hold null where a value does not fit. `hints` do
+    the same, but only from when their path first occurs. All other columns and types are inferred. Without `nested`,
+    objects and arrays are kept whole as JSON text.
     """
 
     column: str = "payload"
     link: tuple[str, ...] = ()
     types: Mapping[str, str] = field(default_factory=dict)
+    hints: Mapping[str, str] = field(default_factory=dict)
     nested: bool = True
 
     def __post_init__(self) -> None:
-        if unknown := set(self.types.values()) - set(documents.VALUE_TYPES):
+        if unknown := {*self.types.values(), *self.hints.values()} - set(documents.VALUE_TYPES):
             raise DefinitionError(f"unknown column types {sorted(unknown)}; choose from {documents.VALUE_TYPES}")
 
     def parse(self, rows: DataFrame) -> DataFrame:
         """`rows` with the record as text in `column` and parsed in `DOC`."""
         if isinstance(rows.schema[self.column].dataType, VariantType):
             return rows.withColumnRenamed(self.column, DOC).withColumn(self.column, F.to_json(DOC))
-        return documents.with_document(rows, self.column, DOC)
+        return documents.with_document(rows, quoted(self.column), DOC)
 
     def objects(self, rows: DataFrame) -> DataFrame:
         """The rows whose record is a complete JSON object, parsed in `DOC`."""
-        return self.parse(rows).where(documents.is_object(DOC)).drop(self.column)
+        return self.parse(rows).where(documents.is_object_sql(DOC)).drop(self.column)
 
 
 @dataclass(frozen=True)
-class FlatColumn:
+class FlatField:
+    """A field under its flat name. One that never holds a scalar has no `value_type`, and gets no column.
+
+    With `misfits_of`, the column takes only the values that do not fit that other type.
+    """
+
     name: str
-    keys: Keys
-    value_type: str
+    keys: KeyPath
+    value_type: str | None
+    misfits_of: str | None = None
+
+    def column_sql(self) -> str:
+        value = documents.typed_sql(DOC, self.keys, self.value_type)
+        if self.misfits_of:
+            value = f"IF({documents.typed_sql(DOC, self.keys, self.misfits_of)} IS NULL, {value}, NULL)"
+        return f"{value} AS {quoted(self.name)}"
+
+    def fitted_to(self, stored_type: str | None) -> tuple[FlatField, ...]:
+        """The field under the type of its stored column, and a text column beside it for the values that misfit."""
+        types = {stored_type, self.value_type}
+        if stored_type == "string" or types not in _CONFLICTS:
+            return (self,)
+        misfits = FlatField(self.name + MISFIT_SUFFIX, self.keys, "string", stored_type)
+        return replace(self, value_type=stored_type), misfits
 
 
 @dataclass(frozen=True)
@@ -72,42 +92,89 @@ class FlatTable:
     """One table of a normalized resource. `arrays` are the arrays on the way to its rows; the root has none."""
 
     name: str
-    arrays: tuple[Keys, ...]
-    columns: tuple[FlatColumn, ...]
+    arrays: tuple[KeyPath, ...]
+    fields: tuple[FlatField, ...]
 
     def flatten(self, records: DataFrame) -> DataFrame:
         """`records` with this table's columns read from `DOC`."""
-        return records.select("*", *(documents.typed(DOC, it.keys, it.value_type).alias(it.name) for it in self.columns))
+        return records.selectExpr("*", *(it.column_sql() for it in self.fields if it.value_type))
+
+    def keeping_types(self, stored: Mapping[str, str]) -> FlatTable:
+        """This table with the `stored` types of its columns, so that one odd value cannot force a rewrite."""
+        return replace(self, fields=tuple(new for it in self.fields for new in it.fitted_to(stored.get(it.name))))
 
     def unnest(self, records: DataFrame, link: Sequence[str]) -> DataFrame:
         """The child rows of the root `records`. A null item keeps its position and gives a row of nulls."""
-        rows = records.selectExpr(*(f"{quoted(name)} AS {quoted(root_column(name))}" for name in link), DOC)
+        carried = [naming.root_column(name) for name in link]
+        rows = records.selectExpr(*all_quoted(link), DOC).toDF(*carried, DOC)
         for level, keys in enumerate(self.arrays):
-            members = F.posexplode(documents.items(DOC, keys)).alias(position_column(level), DOC)
-            rows = rows.select(*all_quoted(rows.columns[:-1]), members)
+            position = naming.position_column(level)
+            items = f"posexplode({documents.items_sql(DOC, keys)}) AS ({position}, {DOC})"
+            rows = rows.selectExpr(*all_quoted(carried), items)
+            carried.append(position)
         return self.flatten(rows).drop(DOC)
 
+    def name_of(self, path: str) -> str:
+        keys = documents.keys_of(path)
+        return next((it.name for it in self.fields if it.keys == keys), naming.column_name(keys))
 
-def root_column(name: str) -> str:
-    return f"_root_{name}"
+    def mentions_sql(self, name: str) -> str:
+        """Whether a record, read as a patch, says anything about the field with this flat name.
 
+        It does if it holds the field, even as null, or replaces an object above it by something else (RFC 7386).
+        """
+        tests = ["false"]
+        for it in self.fields:
+            if name.lower() == it.name.lower():
+                tests.append(documents.has_sql(DOC, it.keys))
+            elif name.lower().startswith(it.name.lower() + SEPARATOR):
+                tests.append(f"{documents.has_sql(DOC, it.keys)} AND NOT {documents.is_object_sql(DOC, it.keys)}")
+        return " OR ".join(tests)
 
-def position_column(level: int) -> str:
-    return f"_pos_{level}"
 
+def infer_tables(
+    records: DataFrame,
+    name: str,
+    settings: JsonRecords,
+    reserved: Sequence[str] = (),
+    stored_columns: Callable[[str], Iterable[str]] = lambda table: (),
+    shape: str | None = None,
+) -> list[FlatTable]:
+    """The root table and then the child tables that hold every value of the objects in `DOC`.
+
+    No field takes the name of a column of `records`, a `reserved` name, or another spelling of a name in
+    `stored_columns(table)`. Passing the records' merged `shape` saves a pass over them.
+    """
+    types_by_table: dict[tuple[KeyPath, ...], dict[KeyPath, str | None]] = {(): {}}
+    for steps, value_type in _path_types(records, settings, shape).items():
+        arrays, keys = split_steps(steps)
+        for depth in range(len(arrays)):
+            types_by_table.setdefault(arrays[: depth + 1], {})
+        types_by_table[arrays][keys] = value_type
 
-def _tagged(name: str, source: object) -> str:
-    return f"{name}_{sha256(ascii(source).encode()).hexdigest()[:6]}"
+    tables: dict[str, FlatTable] = {}
+    for arrays, types in types_by_table.items():
+        table = SEPARATOR.join([name, *(naming.column_name(keys).lower() for keys in arrays)])
+        table = naming.tagged(table, arrays) if table in tables else table
+        columns_first = sorted(types, key=lambda keys: types[keys] is None)
+        taken = [*reserved, *(records.columns if not arrays else [DOC])]
+        names = naming.distinct_names(columns_first, taken, stored_columns(table))
+        tables[table] = FlatTable(table, arrays, tuple(FlatField(names[it], it, types[it]) for it in columns_first))
+    return list(tables.values())
 
 
-def _name_part(key: str) -> str:
-    safe = re.sub(r"[^A-Za-z0-9]+", "_", key)
-    return key if key and safe == key else _tagged(safe, key)
+def _path_types(records: DataFrame, settings: JsonRecords, shape: str | None) -> dict[Steps, str | None]:
+    """Each path's type, the given ones first and then those in lower case, as that is their claim to a name."""
+    pinned = {_steps_of(path): value_type for path, value_type in settings.types.items()}
 
+    def is_wanted(steps: Steps) -> bool:
+        is_pinned = any(steps[: depth + 1] in pinned for depth in range(len(steps)))
+        return not is_pinned and (settings.nested or len(steps) == 1)
 
-def column_name(keys: Iterable[str]) -> str:
-    """The flat name of a field. A key that is unfit for a name is cleaned and tagged, so that it stays distinct."""
-    return SEPARATOR.join(map(_name_part, keys)) or _ITEM_VALUE
+    found = kinds_by_path(records, DOC, is_wanted, shape)
+    given = pinned | {_steps_of(path): hint for path, hint in settings.hints.items() if _steps_of(path) in found}
+    lower_case_first = sorted(found.keys() - given.keys(), key=lambda steps: str(steps).swapcase())
+    return given | {steps: _value_type(found[steps], settings.nested) for steps in lower_case_first}
 
 
 def _steps_of(path: str) -> Steps:
@@ -124,105 +191,27 @@ def _value_type(kinds: set[str], nested: bool) -> str | None:
     return next(iter(scalars), None)
 
 
-def _name_columns(types: Mapping[Keys, str], reserved: Iterable[str], stored: Iterable[str]) -> tuple[FlatColumn, ...]:
-    """Give each field a name that differs from all others in more than case. Earlier fields have first choice."""
-    spelling = {name.lower(): name for name in stored}
-    taken = {name.lower() for name in reserved}
-    columns = []
-    for keys, value_type in types.items():
-        name = column_name(keys)
-        if name.lower() in taken or spelling.get(name.lower(), name) != name or name.startswith(("_root_", "_pos_")):
-            name = _tagged(name, keys)
-        taken.add(name.lower())
-        columns.append(FlatColumn(name, keys, value_type))
-    return tuple(columns)
-
-
-def infer_tables(
-    records: DataFrame,
-    name: str,
-    settings: JsonRecords,
-    reserved: Iterable[str] = (),
-    stored_columns: Callable[[str], Iterable[str]] = lambda table: (),
-    shape: str | None = None,
-) -> list[FlatTable]:
-    """The root table and then the child tables that hold every value of the objects in `DOC`.
-
-    A field that is always null gives no column. No field takes the name of a column of `records`, a `reserved` name,
-    or another spelling of a name in `stored_columns(table)`. Passing the records' `merged_shape` saves a pass.
-    """
-    pinned = {_steps_of(path): value_type for path, value_type in settings.types.items()}
-    observed = kinds_by_path(records, DOC, shape, skipped=pinned.keys(), top_level_only=not settings.nested)
-    lower_case_first = sorted(observed.keys() - pinned.keys(), key=lambda steps: str(steps).swapcase())
-    types = pinned | {steps: _value_type(observed[steps], settings.nested) for steps in lower_case_first}
-
-    fields: dict[tuple[Keys, ...], dict[Keys, str]] = defaultdict(dict, {(): {}})
-    for steps, value_type in types.items():
-        arrays, keys = split_steps(steps)
-        for depth in range(1, len(arrays) + 1):
-            fields.setdefault(arrays[:depth], {})
-        if value_type:
-            fields[arrays][keys] = value_type
-
-    tables: dict[str, FlatTable] = {}
-    for arrays, table_types in fields.items():
-        table = SEPARATOR.join([name, *(column_name(keys).lower() for keys in arrays)])
-        table = _tagged(table, arrays) if table in tables else table
-        columns = _name_columns(table_types, [*records.columns, *reserved], stored_columns(table))
-        tables[table] = FlatTable(table, arrays, columns)
-    return list(tables.values())
-
-
 def nest(parents: DataFrame, children: DataFrame, name: str) -> DataFrame:
     """Put child rows back onto their parents as the array column `name`, in their original order.
 
     A group is one array of one source record, so it is no larger than that record was.
     """
-    *links, position = [it for it in children.columns if it.startswith(("_root_", "_pos_"))]
-    on = [link if link in parents.columns else link.removeprefix("_root_") for link in links]
-    values = [it for it in children.columns if it not in (*links, position)]
-    in_order = F.sort_array(F.collect_list(F.struct(position, struct_of(values).alias("item"))))["item"]
-    arrays = children.groupBy(*(F.col(link).alias(parent) for link, parent in zip(links, on))).agg(in_order.alias(name))
-    return parents.join(arrays, on, "left").withColumn(name, F.coalesce(name, F.array()))
+    *_, position = filter(naming.is_link_column, children.columns)
+    item = struct_sql(it for it in children.columns if not naming.is_link_column(it))
+    in_order = f"sort_array(collect_list(struct({position}, {item} AS item))).item"
+    return _with_child_summary(parents, children, name, in_order, "array()")
 
 
-def tree_nodes(records: DataFrame, children: str, *fields: Column) -> DataFrame:
-    """One row per node of records that nest to any depth through the array `children`.
+def with_child_count(parents: DataFrame, children: DataFrame, name: str) -> DataFrame:
+    """Add the number of each parent's rows in a child table."""
+    return _with_child_summary(parents, children, name, "count(*)", "0")
 
-    A node has the other columns of its record, `fields` as read from `DOC`, its `node_path` of positions from the
-    root, its `parent_path`, its `depth` and its `child_count`.
-    """
-    carried = all_quoted(name for name in records.columns if name != DOC)
-    below = F.coalesce(documents.items(DOC, (children,)), F.array()).alias("_below")
-    nodes = records.select(*carried, F.array().cast("array<int>").alias("_steps"), F.struct(*fields).alias("_own"), below)
-    nodes = nodes.withColumn("child_count", F.size("_below"))
-    finished = []
-    while True:
-        for _ in range(_TREE_LEVELS_PER_PASS):
-            nodes = _with_children(nodes, carried, F.struct(*fields), below)
-        nodes = checkpoint(nodes)
-        finished.append(nodes.where("size(_below) = 0"))
-        nodes = nodes.where("size(_below) > 0")
-        if nodes.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished).selectExpr(
-        *carried,
-        "array_join(_steps, '.') AS node_path",
-        "CASE WHEN size(_steps) > 0 THEN array_join(slice(_steps, 1, size(_steps) - 1), '.') END AS parent_path",
-        "size(_steps) AS depth",
-        "_own.*",
-        "child_count",
-    )
-
-
-def _with_children(nodes: DataFrame, carried: Sequence[str], own: Column, below: Column) -> DataFrame:
-    """Split each node into itself, in slot 0 and with nothing left below it, and its children."""
-    slots = nodes.select("*", F.expr(f"posexplode(concat(array(CAST(NULL AS VARIANT)), _below)) AS (_slot, {DOC})"))
-    is_self = F.col("_slot") == 0
-    return slots.select(
-        *carried,
-        F.expr("IF(_slot = 0, _steps, concat(_steps, array(_slot - 1))) AS _steps"),
-        F.when(is_self, F.col("_own")).otherwise(own).alias("_own"),
-        below,
-        F.when(is_self, F.col("child_count")).alias("child_count"),
-    ).withColumn("child_count", F.coalesce("child_count", F.size("_below")))
+
+def _with_child_summary(parents: DataFrame, children: DataFrame, name: str, aggregate: str, if_none: str) -> DataFrame:
+    """Children meet their parents on those of their link columns that the parents have, under either name."""
+    *links, _ = filter(naming.is_link_column, children.columns)
+    in_parents = {link: link if link in parents.columns else link.removeprefix(naming.ROOT_PREFIX) for link in links}
+    shared = {link: column for link, column in in_parents.items() if column in parents.columns}
+    summaries = children.groupBy(*all_quoted(shared)).agg(F.expr(aggregate)).toDF(*shared.values(), name)
+    joined = parents.join(summaries, list(shared.values()), "left")
+    return joined.selectExpr(*all_quoted(parents.columns), f"coalesce({quoted(name)}, {if_none}) AS {quoted(name)}")

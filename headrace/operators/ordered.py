@@ -10,12 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from headrace.storage.scratch import materialize
+from headrace.session import task_count
+from headrace.storage.scratch import materialize, measure
 
-MAX_ROWS_PER_KEY = 100_000
+# A key of up to this many rows is never worth cutting up.
+SMALL_KEY_ROWS = 20_000
 
 _BLOCK = "_block"
 
@@ -29,20 +31,23 @@ class Timeline:
     order: tuple[str, ...]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], max_rows_per_key: int | None = None
-    ) -> Timeline:
-        limit = MAX_ROWS_PER_KEY if max_rows_per_key is None else max_rows_per_key
-        largest = rows.groupBy(*key).count().agg(F.max("count")).first()[0] or 0
-        if largest > limit:
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
+        """Count the rows per key, and cut them into blocks if a key has more than one task's fair share."""
+        blocks = task_count(rows.sparkSession)
+        sizes = measure(rows.groupBy(*key).count(), largest="max(count)", total="sum(count)")
+        if sizes["total"] and sizes["largest"] > max(SMALL_KEY_ROWS, sizes["total"] / blocks):
             # Range bounds come from a sample, so the blocks are written down before anything depends on them.
-            rows = materialize(rows.repartitionByRange(*key, *order).withColumn(_BLOCK, F.spark_partition_id()))
+            rows = materialize(rows.repartitionByRange(blocks, *key, *order).withColumn(_BLOCK, F.spark_partition_id()))
         return cls(rows, tuple(key), tuple(order))
 
     @property
     def rows(self) -> DataFrame:
         return self.frame.drop(_BLOCK)
 
+    @property
+    def is_split(self) -> bool:
+        return _BLOCK in self.frame.columns
+
     def with_previous(self, name: str, value: Column) -> Timeline:
         """Add the nearest non-null `value` among the key's earlier rows."""
         return self._with_nearest(name, value, step=1)
@@ -54,7 +59,7 @@ class Timeline:
     def with_recent(self, name: str, value: Column, count: int) -> Timeline:
         """Add the `value`s, which must not be null, of the key's `count` previous rows, oldest first."""
         recent = F.collect_list(value).over(self._window().orderBy(*self.order).rowsBetween(-count, -1))
-        if not self._is_split():
+        if not self.is_split:
             return replace(self, frame=self.frame.withColumn(name, recent))
         from_end = Window.partitionBy(_BLOCK).orderBy(*(F.desc(term) for term in (*self.key, *self.order)))
         tails = (
@@ -65,14 +70,14 @@ class Timeline:
         )
         last_blocks = Window.partitionBy("_key").orderBy(_BLOCK).rowsBetween(1 - count, 0)
         frame = self._hand_over(tails, F.flatten(F.collect_list("_tail").over(last_blocks)), step=1)
-        joined = F.concat(F.coalesce("_carried", F.array()), recent)
-        return replace(self, frame=frame.withColumn(name, F.reverse(F.slice(F.reverse(joined), 1, count))).drop("_carried"))
+        newest_first = F.reverse(F.concat(F.coalesce("_carried", F.array()), recent))
+        return replace(self, frame=frame.withColumn(name, F.reverse(F.slice(newest_first, 1, count))).drop("_carried"))
 
     def _with_nearest(self, name: str, value: Column, step: int) -> Timeline:
         direction, furthest = (F.asc, F.max) if step > 0 else (F.desc, F.min)
         behind = self._window().orderBy(*map(direction, self.order)).rowsBetween(Window.unboundedPreceding, -1)
         nearest = F.last(value, ignorenulls=True).over(behind)
-        if not self._is_split():
+        if not self.is_split:
             return replace(self, frame=self.frame.withColumn(name, nearest))
         # Only the key at a block's far edge can go on in the next block. The middle field prefers its non-null values.
         edge = F.struct(
@@ -94,8 +99,5 @@ class Timeline:
     def _placed(self, value: Column) -> Column:
         return F.struct(F.struct(*self.order).alias("place"), value.alias("value"))
 
-    def _is_split(self) -> bool:
-        return _BLOCK in self.frame.columns
-
-    def _window(self):
-        return Window.partitionBy(*self.key, *([_BLOCK] if self._is_split() else []))
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, *([_BLOCK] if self.is_split else []))

@@ -1,42 +1,47 @@
 """The kinds of value at each path of a batch of JSON records, as quickly as a load needs them.
 
-Spark can merge the schemas of all records in passing, but calls a path that holds several kinds just `VARIANT` and
-says nothing about what lies below it. Only such paths take another pass, in which their objects, arrays and scalars
-are merged apart.
+Spark can merge the schemas of all records in passing, with two gaps. It calls a path that holds several kinds just
+`VARIANT`, so such paths take another pass in which their objects, arrays and scalars are merged apart. And it may
+take keys that differ only in case for one, so records with capitals in their keys are walked value by value.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, NullType, StructType, VariantType
 
 from headrace.errors import SchemaConflict
+from headrace.functions.columns import sql_text
 from headrace.functions.documents import field_sql, is_object_sql, items_sql
+from headrace.operators.inference import path_kinds
+from headrace.storage.scratch import measure
 
 MAX_PATHS = 10_000
 
-type Keys = tuple[str, ...]
+type KeyPath = tuple[str, ...]
 
 # A path through objects and arrays, in which None stands for "an item of this array".
 type Steps = tuple[str | None, ...]
 
+# A path with the kind of a value found there, which is None for null.
+type _Finding = tuple[Steps, str | None]
 
-def merged_shape(doc: Column) -> Column:
-    """An aggregate: the schema that fits all of the parsed records, as text."""
-    return F.schema_of_variant_agg(doc)
+_KEY_WITH_CAPITAL = r'"[^"\\\p{Lu}]*+[\\\p{Lu}][^"]*+"\s*:'
+_UNTRUSTED = "UNTRUSTED"
+_MIXED = "mixed"
 
 
-def top_level_fields(shape: str) -> list[str]:
-    data_type = _parse(shape)
-    return data_type.names if isinstance(data_type, StructType) else []
+def merged_shape_sql(doc: str, text: str) -> str:
+    """An aggregate over records, given both parsed and as text, whose result saves `kinds_by_path` a pass."""
+    return f"IF(bool_or({text} RLIKE {sql_text(_KEY_WITH_CAPITAL)}), '{_UNTRUSTED}', schema_of_variant_agg({doc}))"
 
 
-def split_steps(steps: Steps) -> tuple[tuple[Keys, ...], Keys]:
+def split_steps(steps: Steps) -> tuple[tuple[KeyPath, ...], KeyPath]:
     """A path as the arrays that it enters and the keys that follow the last of them."""
     groups: list[list[str]] = [[]]
     for step in steps:
@@ -48,49 +53,66 @@ def split_steps(steps: Steps) -> tuple[tuple[Keys, ...], Keys]:
 
 
 def kinds_by_path(
-    records: DataFrame, doc: str, shape: str | None, skipped: Collection[Steps], top_level_only: bool
+    records: DataFrame, doc: str, is_wanted: Callable[[Steps], bool], shape: str | None = None
 ) -> dict[Steps, set[str]]:
-    """The kinds found at each path that has a value, leaving out the `skipped` paths and all below them."""
+    """The kinds of non-null value at each wanted path that occurs."""
+    shape = shape or measure(records, shape=merged_shape_sql(doc, f"to_json({doc})"))["shape"]
+    findings = _from_values(records, doc) if shape == _UNTRUSTED else _from_shapes(records, doc, is_wanted, shape)
     kinds: dict[Steps, set[str]] = defaultdict(set)
-    shapes = [((), shape or records.agg(merged_shape(F.col(doc))).collect()[0][0])]
+    for steps, kind in findings:
+        if steps and is_wanted(steps):
+            kinds[steps].update([kind] if kind else [])
+        if len(kinds) > MAX_PATHS:
+            raise SchemaConflict(f"the records have over {MAX_PATHS} fields; pin objects keyed by data as 'json'")
+    return kinds
+
+
+def _from_values(records: DataFrame, doc: str) -> Iterator[_Finding]:
+    found = path_kinds(records, doc).select("path", "kind").distinct()
+    return ((tuple(row.path), row.kind) for row in found.toLocalIterator())
+
+
+def _from_shapes(records: DataFrame, doc: str, is_wanted: Callable[[Steps], bool], shape: str) -> Iterator[_Finding]:
+    shapes = [((), shape)]
     while shapes:
         mixed = []
         for start, text in shapes:
-            for steps, kind in _walk(start, _parse(text), skipped, top_level_only):
-                if kind == "mixed" and steps != start:
+            for steps, kind in _walk(start, _parse(text)):
+                if kind != _MIXED:
+                    yield steps, kind
+                elif steps == start:
+                    yield steps, "string"
+                elif is_wanted(steps):
                     mixed.append(steps)
-                elif steps:
-                    kinds[steps].add("string" if kind == "mixed" else kind)
-        if len(kinds) + len(mixed) > MAX_PATHS:
-            raise SchemaConflict(f"the records have over {MAX_PATHS} fields; pin objects keyed by data as 'json'")
+                    yield steps, None
         shapes = _shapes_apart(records, doc, mixed) if mixed else []
-    return kinds
 
 
 def _parse(shape: str) -> DataType:
     return DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", shape))
 
 
-def _walk(steps: Steps, data_type: DataType, skipped: Collection[Steps], top_only: bool) -> Iterator[tuple[Steps, str]]:
-    if steps in skipped or (top_only and len(steps) > 1) or isinstance(data_type, NullType):
-        return
-    if isinstance(data_type, StructType):
-        yield steps, "struct"
-        for field in data_type:
-            yield from _walk((*steps, field.name), field.dataType, skipped, top_only)
-    elif isinstance(data_type, ArrayType):
-        yield steps, "array"
-        yield from _walk((*steps, None), data_type.elementType, skipped, top_only)
-        if isinstance(data_type.elementType, NullType) and not top_only:
-            yield (*steps, None), "struct"
-    elif isinstance(data_type, VariantType):
-        yield steps, "mixed"
-    else:
-        yield steps, "double" if isinstance(data_type, FractionalType) else data_type.simpleString()
+def _walk(steps: Steps, data_type: DataType) -> Iterator[_Finding]:
+    match data_type:
+        case StructType():
+            yield steps, "struct"
+            for field in data_type:
+                yield from _walk((*steps, field.name), field.dataType)
+        case ArrayType():
+            yield steps, "array"
+            yield from _walk((*steps, None), data_type.elementType)
+        case VariantType():
+            yield steps, _MIXED
+        case NullType():
+            yield steps, None
+        case FractionalType():
+            yield steps, "double"
+        case _:
+            yield steps, data_type.simpleString()
 
 
 def _values_sql(doc: str, steps: Steps) -> str:
-    """SQL for the array of a record's values at a path."""
+    """The array of a record's values at a path."""
     arrays, keys = split_steps(steps)
     values = f"array({doc})"
     for array_keys in arrays:
@@ -98,12 +120,12 @@ def _values_sql(doc: str, steps: Steps) -> str:
     return f"transform({values}, it -> {field_sql('it', keys)})"
 
 
-def _shapes_apart(records: DataFrame, doc: str, paths: list[Steps]) -> list[tuple[Steps, str]]:
+def _shapes_apart(records: DataFrame, doc: str, paths: Sequence[Steps]) -> list[tuple[Steps, str]]:
     values = ", ".join(_values_sql(doc, steps) for steps in paths)
     shapes = (
         records.selectExpr(f"posexplode(array({values})) AS (path_no, found)")
         .selectExpr("path_no", "explode(found) AS value")
         .groupBy("path_no", F.expr(is_object_sql("value")), F.expr(f"{items_sql('value')} IS NOT NULL"))
-        .agg(merged_shape(F.col("value")).alias("shape"))
+        .agg(F.expr("schema_of_variant_agg(value) AS shape"))
     )
     return [(paths[row.path_no], row.shape) for row in shapes.collect()]

@@ -34,7 +34,10 @@ def field_profile(records: DataFrame, doc: str, by: Sequence[str]) -> DataFrame:
     columns = (
         leaves.where("kind NOT IN ('struct', 'array')")
         .groupBy(*by, flat_name().alias("column_name"))
-        .agg(F.sum("occurrences").alias("value_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"))
+        .agg(
+            F.sum("occurrences").alias("value_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
     totals = leaves.where("first_below = 0").groupBy(*by).agg(F.sum("occurrences").alias("record_count"))
     return columns.join(totals, list(by)).select(*by, "column_name", "record_count", "value_count", "approx_distinct")

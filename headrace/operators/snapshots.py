@@ -7,21 +7,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from headrace.functions.columns import quoted, sql_text
 from headrace.operators.history import VALID_FROM, VALID_TO
-from headrace.storage.scratch import broadcast_if_small
+from headrace.operators.joins import broadcast_if_small
 
 
 def snapshot_changes(snapshots: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
     """One row per snapshot and key that differs from the snapshot before.
 
-    `change` is insert, update or delete, `changed_columns` names what an update changed, and `values` holds the
+    `change` is insert, update or delete, `changed_columns` names what an update changed, and `after` holds the
     tracked values after the change.
     """
     series = snapshots.select("batch_no").distinct()
-    series = series.withColumn("next_batch", F.lead("batch_no").over(Window.partitionBy(F.lit(0)).orderBy("batch_no")))
+    series = series.withColumn("next_batch", F.lead("batch_no").over(Window.orderBy("batch_no")))
     in_order = Window.partitionBy(*key).orderBy("batch_no")
     values = F.struct(*tracked)
     was_in_previous = F.lag("next_batch").over(in_order) == F.col("batch_no")
@@ -29,26 +30,30 @@ def snapshot_changes(snapshots: DataFrame, key: Sequence[str], tracked: Sequence
     compared = snapshots.join(broadcast_if_small(series), "batch_no").select(
         *key,
         "batch_no",
-        values.alias("values"),
+        values.alias("after"),
         F.when(was_in_previous, F.lag(values).over(in_order)).alias("before"),
         F.when(~is_in_next, F.col("next_batch")).alias("gone_in"),
     )
-    differing = [F.when(~F.col("before")[name].eqNullSafe(F.col("values")[name]), name) for name in tracked]
-
-    def change(happens: Column, batch_no: str, kind: str, columns: Column | str, after: Column | None) -> Column:
-        fields = {"batch_no": F.col(batch_no), "change": kind, "changed_columns": columns, "values": after}
-        return F.when(happens, F.struct(*(F.lit(value).alias(name) for name, value in fields.items())))
-
-    changes = F.array(
-        change(F.isnull("before"), "batch_no", "insert", "", F.col("values")),
-        change(F.col("before") != F.col("values"), "batch_no", "update", F.concat_ws(",", *differing), F.col("values")),
-        change(F.isnotnull("gone_in"), "gone_in", "delete", "", None),
-    )
-    return compared.select(*key, F.inline(changes)).where("change IS NOT NULL")
-
-
-def snapshot_history(snapshots: DataFrame, key: Sequence[str], tracked: Sequence[str], taken_at: Column) -> DataFrame:
-    """The versions that merging each snapshot in turn would give, where `taken_at` is the time of a `batch_no`."""
-    changes = snapshot_changes(snapshots, key, tracked).withColumn(VALID_FROM, taken_at)
+    differing = ", ".join(f"IF(before.{quoted(it)} <=> after.{quoted(it)}, NULL, {sql_text(it)})" for it in tracked)
+    changes = f"""array(
+        struct(batch_no,
+               CASE WHEN before IS NULL THEN 'insert' WHEN before != after THEN 'update' END AS change,
+               IF(before IS NULL, '', concat_ws(',', {differing})) AS changed_columns,
+               after),
+        struct(gone_in AS batch_no,
+               CASE WHEN gone_in IS NOT NULL THEN 'delete' END AS change,
+               '' AS changed_columns,
+               NULL AS after))"""
+    return compared.selectExpr(*key, f"inline({changes})").where("change IS NOT NULL")
+
+
+def snapshot_history(snapshots: DataFrame, key: Sequence[str], tracked: Sequence[str], taken_at: str) -> DataFrame:
+    """The versions that merging each snapshot in turn would give. `taken_at` is SQL for the time of a `batch_no`."""
     next_change = F.lead(VALID_FROM).over(Window.partitionBy(*key).orderBy("batch_no"))
-    return changes.withColumn(VALID_TO, next_change).where("change != 'delete'").select(*key, VALID_FROM, VALID_TO, "values.*")
+    return (
+        snapshot_changes(snapshots, key, tracked)
+        .withColumn(VALID_FROM, F.expr(taken_at))
+        .withColumn(VALID_TO, next_change)
+        .where("change != 'delete'")
+        .select(*key, VALID_FROM, VALID_TO, "after.*")
+    )

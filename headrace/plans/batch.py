@@ -3,44 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql import DataFrame
 
-from headrace.errors import DefinitionError, NullCursor
-from headrace.functions import documents
-from headrace.functions.columns import any_null, column, row_json
+from headrace.errors import NullCursor
+from headrace.functions.columns import quoted
 from headrace.operators import cursor as cursors
-from headrace.operators.normalize import DOC, JsonRecords
-from headrace.operators.shapes import merged_shape
-from headrace.plans.key_ranges import part_of
+from headrace.operators.joins import size_sql
+from headrace.operators.normalize import DOC
+from headrace.operators.shapes import merged_shape_sql
+from headrace.plans.key_ranges import part_sql
+from headrace.plans.offer import Offer
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract, as_rejects
-from headrace.storage.scratch import checkpoint_measured, materialize, materialize_measured
-from headrace.storage.state import Position, StateStore
+from headrace.storage.scratch import materialize, measure, observed
+from headrace.storage.state import Advance, Position, StateStore
 
 _FAULT = "_fault"
 _REJECTED_TEXT = "_rejected_text"
-_JSON_CURSOR_TYPES = ("timestamp", "bigint", "double", "string")
-
-
-@dataclass(frozen=True)
-class Advance:
-    """A cursor's next mark, with the identities of all rows loaded at it."""
-
-    mark: str
-    mark_type: str
-    identities: DataFrame
 
 
 @dataclass(frozen=True)
 class Batch:
     """The `rows` that one resource loads in one run; JSON records are parsed in `DOC`.
 
-    `is_empty` is known only if screening had to look at the rows. `parts` are the key ranges that a merge touches,
-    and `shape` is the merged shape of JSON records.
+    The rest is what screening has learned in passing, if it had to look at the rows at all: the `parts` that a merge
+    touches, the size of its keys, the merged `shape` of JSON records, and the cursor's `advance`.
     """
 
     resource: Resource
@@ -48,117 +38,39 @@ class Batch:
     rejects: Sequence[DataFrame]
     is_empty: bool = False
     parts: Sequence[str] = ()
+    key_size: int | None = None
     shape: str | None = None
     advance: Advance | None = None
 
 
-@dataclass(frozen=True)
-class _Offer:
-    """Offered rows in which the cursor, the key and a row's identity are plain columns, whatever the source."""
-
-    resource: Resource
-    rows: DataFrame
-    cursor: str | None
-    key: Sequence[str]
-    identity: Sequence[str]
-    record_text: Column
-    faults: Sequence[Column] = ()
-    helpers: Sequence[str] = ()
-
-
 def take_batch(resource: Resource, extract: Extract, position: Position | None, store: StateStore) -> Batch:
     """Screen an extract. This takes one pass over it, or none if the resource has nothing to check."""
     rejects = [] if extract.rejects is None else [extract.rejects]
-    if isinstance(resource.content, JsonRecords):
-        offer = _json_offer(resource, extract.rows, position)
-    else:
-        offer = _typed_offer(resource, extract.rows)
-    fault = _fault(offer)
-    if fault is None:
-        return Batch(resource, materialize(offer.rows) if extract.volatile and resource.content else offer.rows, rejects)
-
-    rows = _unseen(offer, position, store).withColumn(_FAULT, fault)
-    rows = rows.withColumn(_REJECTED_TEXT, F.when(F.isnotnull(_FAULT), offer.record_text))
-    measures = _measures(offer, position)
-    if DOC in rows.columns:
-        rows, measured = checkpoint_measured(rows.drop(resource.content.column), **measures)
-    elif extract.volatile:
-        rows, measured = materialize_measured(rows, **measures)
-    else:
-        measured = rows.agg(*(value.alias(name) for name, value in measures.items())).collect()[0].asDict()
-
-    if (undated := measured["without_cursor"]) and resource.cursor.strict:
-        raise NullCursor(f"cursor {resource.cursor.path!r} is null in {undated} rows of {resource.name!r}")
+    offer = Offer.of(resource, extract.rows, position)
+    if offer.fault_sql() is None:
+        is_read_twice = resource.content is not None
+        return Batch(resource, materialize(offer.rows) if extract.volatile and is_read_twice else offer.rows, rejects)
+
+    rows, measured = _screen(offer, _unseen(offer, position, store), position, extract.volatile)
+    if measured["without_cursor"] and resource.cursor.strict:
+        raise NullCursor(f"{resource.name!r} has {measured['without_cursor']} rows without {resource.cursor.path!r}")
     if measured["rejected"]:
-        rejects.append(as_rejects(rows.where(F.isnotnull(_FAULT)), reason=_FAULT, record=_REJECTED_TEXT))
-    accepted = rows.where(F.isnull(_FAULT))
-    has_advanced = offer.cursor and measured["accepted"]
+        rejects.append(as_rejects(rows.where(f"{_FAULT} IS NOT NULL"), reason=_FAULT, record=_REJECTED_TEXT))
+    accepted, is_empty = rows.where(f"{_FAULT} IS NULL"), not measured["accepted"]
     return Batch(
-        resource=offer.resource,
+        # Types that were guessed from no values must not become columns.
+        resource=resource if is_empty else offer.resource,
         rows=accepted.drop(_FAULT, _REJECTED_TEXT, *offer.helpers),
         rejects=rejects,
-        is_empty=not measured["accepted"],
+        is_empty=is_empty,
         parts=measured.get("parts", ()),
+        key_size=measured.get("key_size"),
         shape=measured.get("shape"),
-        advance=_advance(offer, accepted, measured["mark"], position, store) if has_advanced else None,
+        advance=_advance(offer, accepted, measured["mark"], position, store) if offer.cursor and not is_empty else None,
     )
 
 
-def _typed_offer(resource: Resource, rows: DataFrame) -> _Offer:
-    cursor, key = resource.cursor and resource.cursor.path, resource.primary_key
-    for name in (*key, *([cursor] if resource.cursor else [])):
-        if name not in rows.columns:
-            raise DefinitionError(f"resource {resource.name!r} has no column {name!r}")
-    if resource.key_range and key and not isinstance(rows.schema[key[0]].dataType, IntegralType):
-        raise DefinitionError(f"resource {resource.name!r}: key_range needs {key[0]!r} to be an integer")
-    return _Offer(resource, rows, cursor, key, key or rows.columns, row_json(rows.columns))
-
-
-def _json_offer(resource: Resource, rows: DataFrame, position: Position | None) -> _Offer:
-    records = resource.content
-    rows, types = records.parse(rows), dict(records.types)
-    if resource.key_range and resource.primary_key:
-        types[resource.primary_key[0]] = "bigint"
-    keys = {f"_key_{at}": documents.typed(DOC, path, types.get(path, "string")) for at, path in enumerate(resource.primary_key)}
-    helpers = dict(keys)
-    if resource.cursor:
-        path = resource.cursor.path
-        types[path] = types.get(path) or (position.mark_type if position else _commonest_type(rows, path))
-        helpers["_cursor"] = documents.typed(DOC, path, types[path])
-        if not keys:
-            helpers["_content"] = F.sha2(F.to_json(DOC), 256)
-    return _Offer(
-        resource=replace(resource, content=replace(records, types=types)),
-        rows=rows.withColumns(helpers),
-        cursor="_cursor" if resource.cursor else None,
-        key=list(keys),
-        identity=list(keys) or ["_content"],
-        record_text=F.col(records.column),
-        faults=[documents.document_fault(F.col(records.column), DOC)],
-        helpers=list(helpers),
-    )
-
-
-def _commonest_type(rows: DataFrame, path: str) -> str:
-    """The most specific cursor type that fits at least half of the values found at `path`."""
-    counts = rows.agg(*(F.count(documents.typed(DOC, path, name)).alias(name) for name in _JSON_CURSOR_TYPES)).collect()[0]
-    if 2 * counts["timestamp"] >= counts["string"] > 0:
-        return "timestamp"
-    if 2 * counts["double"] >= counts["string"] > 0:
-        return "bigint" if counts["bigint"] == counts["double"] else "double"
-    return "string"
-
-
-def _fault(offer: _Offer) -> Column | None:
-    faults = list(offer.faults)
-    if offer.resource.disposition == "merge":
-        faults.append(F.when(any_null(map(column, offer.key)), "no_key"))
-    if offer.cursor:
-        faults.append(F.when(column(offer.cursor).isNull(), "no_cursor"))
-    return F.coalesce(*faults) if faults else None
-
-
-def _unseen(offer: _Offer, position: Position | None, store: StateStore) -> DataFrame:
+def _unseen(offer: Offer, position: Position | None, store: StateStore) -> DataFrame:
     """The rows that no earlier run loaded. Null cursors pass, so that they are reported and not silently lost."""
     cursor = offer.resource.cursor
     if cursor is None:
@@ -166,30 +78,44 @@ def _unseen(offer: _Offer, position: Position | None, store: StateStore) -> Data
     rows = cursors.since(offer.rows, offer.cursor, cursor.lower_bound(position and position.mark), keep_nulls=True)
     if position is None or cursor.lookback:
         return rows
-    return cursors.drop_loaded(rows, offer.cursor, position.mark, offer.identity, store.read_ties(position), position.tie_count)
+    return cursors.drop_loaded(rows, offer.cursor, position.mark, offer.identity, store.read_ties(position))
+
+
+def _screen(offer: Offer, rows: DataFrame, position: Position | None, volatile: bool) -> tuple[DataFrame, dict[str, Any]]:
+    """Judge and measure the rows. They are copied if reading them again could differ, or would mean parsing again."""
+    rows = rows.selectExpr("*", f"{offer.fault_sql()} AS {_FAULT}")
+    rows = rows.selectExpr("*", f"IF({_FAULT} IS NULL, NULL, {offer.text_sql}) AS {_REJECTED_TEXT}")
+    if not (volatile or offer.is_json):
+        return rows, measure(rows, **_measures(offer, position))
+    rows, observation = observed(rows, **_measures(offer, position))
+    return materialize(rows.drop(offer.resource.content.column) if offer.is_json else rows), observation.get
 
 
-def _measures(offer: _Offer, position: Position | None) -> dict[str, Column]:
-    is_accepted = F.isnull(_FAULT)
+def _measures(offer: Offer, position: Position | None) -> dict[str, str]:
+    def if_accepted(value: str) -> str:
+        return f"IF({_FAULT} IS NULL, {value}, NULL)"
+
     measures = {
-        "accepted": F.count_if(is_accepted),
-        "rejected": F.count(_FAULT),
-        "without_cursor": F.expr(f"count_if({_FAULT} = 'no_cursor')"),
+        "accepted": f"count_if({_FAULT} IS NULL)",
+        "rejected": f"count({_FAULT})",
+        "without_cursor": f"count_if({_FAULT} = 'no_cursor')",
     }
-    if DOC in offer.rows.columns:
-        measures["shape"] = merged_shape(F.when(is_accepted, F.col(DOC)))
+    if offer.is_json:
+        measures["shape"] = merged_shape_sql(if_accepted(DOC), if_accepted(offer.text_sql))
     if offer.cursor:
-        greatest = F.max(F.when(is_accepted, column(offer.cursor)))
+        greatest = f"max({if_accepted(quoted(offer.cursor))})"
         if position:
-            greatest = F.greatest(greatest, cursors.bound_for(offer.rows, offer.cursor, position.mark))
-        measures["mark"] = cursors.mark_text(greatest, offer.rows.schema[offer.cursor].dataType)
-    if offer.resource.disposition == "merge" and offer.resource.key_range:
-        measures["parts"] = F.collect_set(F.when(is_accepted, part_of(offer.resource, column(offer.key[0]))))
+            greatest = f"greatest({greatest}, {cursors.bound_sql(offer.rows, offer.cursor, position.mark)})"
+        measures["mark"] = cursors.mark_text_sql(greatest, offer.rows.schema[offer.cursor].dataType)
+    if offer.resource.disposition == "merge":
+        measures["parts"] = f"collect_set({if_accepted(part_sql(offer.resource, offer.key[0]))})"
+        measures["key_size"] = size_sql(offer.rows.schema, offer.key)
     return measures
 
 
-def _advance(offer: _Offer, accepted: DataFrame, mark: str, position: Position | None, store: StateStore) -> Advance:
+def _advance(offer: Offer, accepted: DataFrame, mark: str, position: Position | None, store: StateStore) -> Advance:
     identities = cursors.identities_at(accepted, offer.cursor, mark, offer.identity)
     if position and position.mark == mark:
-        identities = identities.unionByName(store.read_ties(position))
-    return Advance(mark, offer.rows.schema[offer.cursor].dataType.simpleString(), identities.distinct())
+        identities = identities.unionByName(store.read_ties(position).rows)
+    mark_type = offer.rows.schema[offer.cursor].dataType.simpleString()
+    return Advance(offer.resource.cursor.path, mark, mark_type, identities.distinct())

@@ -1,57 +1,44 @@
-"""Declarative load definitions, and the resources and sources that they stand for."""
+"""Declarative load definitions: decoding them, and rejecting unsound ones before anything is read."""
 
 from __future__ import annotations
 
 import json
-import logging
 import re
-from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass, field, replace
-from datetime import timedelta
-from functools import partial
-from typing import Any, Protocol
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
+from typing import Any, NoReturn
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
 from headrace.errors import DefinitionError
-from headrace.operators.cursor import Cursor, CursorValue
-from headrace.plans.load import Sources
-from headrace.plans.resource import DISPOSITIONS, Resource
-from headrace.plans.specs import SOURCE_TYPES
-from headrace.sources.bucket import Bucket, list_files
-from headrace.sources.database import Database
-from headrace.sources.extract import Extract
-from headrace.sources.files import PATH, FileRecords
-from headrace.sources.rest.client import Client, Credentials
-from headrace.sources.rest.endpoint import Endpoint, OffsetPaging
-from headrace.sources.rest.live import LiveApi
-from headrace.sources.rest.pages import ARRIVAL_ORDER, ITEM_RECORDS, Fetch
-
-log = logging.getLogger(__name__)
+from headrace.plans.resource import DISPOSITIONS
 
 type Settings = Mapping[str, Any]
 
-_PUBLIC_CREDENTIAL_KEYS = ("type", "region")
+_PUBLIC_CREDENTIAL_KEYS = ("type", "region", "name", "location")
 _PASSWORD_IN_URL = re.compile(r"://[^:/@]*:(.*)@|password=([^&;]*)", re.IGNORECASE)
 
 
-class Api(Protocol):
-    def fetch(self, endpoint: Endpoint) -> Fetch: ...
+@dataclass(frozen=True)
+class RequiredKeys:
+    """The keys that a definition's `config` and `credentials` must have, and each `entry` of its list `entries`."""
 
+    config: tuple[str, ...] = ()
+    credentials: tuple[str, ...] = ()
+    entries: str | None = None
+    entry: tuple[str, ...] = ()
 
-@dataclass(frozen=True)
-class Connectors:
-    """How to reach what a definition names. Replace one to tune it, or to run against a replica or a recording."""
 
-    database: Callable[[str], Database] = Database.from_connection_string
-    api: Callable[[SparkSession, Credentials], Api] = lambda spark, credentials: LiveApi(spark, Client(credentials))
-    bucket: Callable[[Bucket], Bucket] = lambda bucket: bucket
+# The source types, with what each needs. An entry with `incremental` also needs a `cursor_path` there.
+SOURCE_TYPES = {
+    "sql_database": RequiredKeys(credentials=("connection_string",), entries="tables_config", entry=("name",)),
+    "rest_api": RequiredKeys(config=("base_url",), entries="resources", entry=("name", "endpoint")),
+    "filesystem": RequiredKeys(config=("bucket_url",), credentials=("access_key_id", "secret_access_key")),
+}
 
 
 @dataclass(frozen=True)
 class Definition:
-    """One source loaded into one dataset. Missing settings are rejected here, before anything is read."""
+    """One source loaded into one dataset. Its state is kept under its dataset and its `name`."""
 
     name: str
     dataset_name: str
@@ -63,24 +50,39 @@ class Definition:
 
     @classmethod
     def from_spec(cls, spec: Settings) -> Definition:
-        """Decode a row of a definitions table, whose two settings are JSON text."""
-        settings = [_json_object(spec, name) for name in ("source_config", "source_credentials")]
-        disposition = "append" if spec["write_disposition"] is None else spec["write_disposition"]
-        return cls(spec["name"], spec["dataset_name"], spec["source_type"], *settings, disposition, spec["merge_strategy"] or "")
+        """Decode a definition file, or a row of a definitions table, whose two settings are JSON text."""
+        disposition = spec.get("write_disposition")
+        return cls(
+            name=spec.get("name"),
+            dataset_name=spec.get("dataset_name"),
+            source_type=spec.get("source_type"),
+            config=_decoded(spec.get("source_config")),
+            credentials=_decoded(spec.get("source_credentials")),
+            disposition="append" if disposition is None else disposition,
+            merge_strategy=spec.get("merge_strategy") or "",
+        )
 
     def __post_init__(self) -> None:
+        if not (isinstance(self.name, str) and isinstance(self.dataset_name, str)):
+            self._reject("a definition needs a 'name' and a 'dataset_name'")
+        if not (isinstance(self.config, Mapping) and isinstance(self.credentials, Mapping)):
+            self._reject("'source_config' and 'source_credentials' must be JSON objects")
         if self.source_type not in SOURCE_TYPES:
-            raise DefinitionError(f"load {self.name!r}: unknown 'source_type' {self.source_type!r}; choose from {SOURCE_TYPES}")
-        for place, settings, key in self._required_settings():
-            if not isinstance(settings, Mapping) or key not in settings:
-                raise DefinitionError(f"load {self.name!r}: {place} lacks {key!r}")
+            self._reject(f"unknown 'source_type' {self.source_type!r}; choose from {tuple(SOURCE_TYPES)}")
+        required = SOURCE_TYPES[self.source_type]
+        self._require("source_config", self.config, *required.config)
+        self._require("source_credentials", self.credentials, *required.credentials)
+        for number, entry in enumerate(self.entries(required.entries)):
+            self._require(f"{required.entries}[{number}]", entry, *required.entry)
+            if "incremental" in entry:
+                self._require(f"{required.entries}[{number}].incremental", entry["incremental"], "cursor_path")
         if self.disposition not in DISPOSITIONS:
-            raise DefinitionError(f"load {self.name!r}: unknown 'write_disposition' {self.disposition!r}; choose from {DISPOSITIONS}")
+            self._reject(f"unknown 'write_disposition' {self.disposition!r}; choose from {DISPOSITIONS}")
 
-    def sources(self, spark: SparkSession, connectors: Connectors = Connectors()) -> Sources:
-        """The definition's resources, each with a source that is read only when a run asks for it."""
-        build = {"sql_database": self._tables, "rest_api": self._endpoints, "filesystem": self._files}
-        return build[self.source_type](spark, connectors)
+    def entries(self, name: str | None) -> list:
+        """A list in `config`; anything but an array counts as empty."""
+        entries = self.config.get(name)
+        return entries if isinstance(entries, list) else []
 
     def secrets(self) -> list[str]:
         """Every text in the credentials, and the passwords inside them, for blanking out of messages."""
@@ -88,90 +90,23 @@ class Definition:
         passwords = ["".join(found) for text in texts for found in _PASSWORD_IN_URL.findall(text)]
         return [*texts, *passwords, *map(unquote, passwords)]
 
-    def _entries(self, name: str) -> list:
-        entries = self.config.get(name)
-        return entries if isinstance(entries, list) else []
+    def _require(self, place: str, settings: Any, *keys: str) -> None:
+        for key in keys:
+            if not isinstance(settings, Mapping) or key not in settings:
+                self._reject(f"{place} lacks {key!r}")
 
-    def _required_settings(self) -> Iterator[tuple[str, Any, str]]:
-        if self.source_type == "filesystem":
-            yield "source_config", self.config, "bucket_url"
-            yield from (("source_credentials", self.credentials, key) for key in ("access_key_id", "secret_access_key"))
-            return
-        is_api = self.source_type == "rest_api"
-        yield ("source_config", self.config, "base_url") if is_api else ("source_credentials", self.credentials, "connection_string")
-        entries, keys = ("resources", ("name", "endpoint")) if is_api else ("tables_config", ("name",))
-        for number, entry in enumerate(self._entries(entries)):
-            yield from ((f"{entries}[{number}]", entry, key) for key in keys)
-            if "incremental" in entry:
-                yield f"{entries}[{number}].incremental", entry["incremental"], "cursor_path"
-
-    def _resource(self, entry: Settings, natural_key: Callable[[], tuple[str, ...]] = tuple, **fixed) -> Resource:
-        """The settings that any table, endpoint or file set may have. `natural_key` is asked if a merge has no key."""
-        disposition = entry.get("write_disposition") or self.disposition
-        key = _one_or_more(entry.get("primary_key"))
-        if disposition == "merge" and not (key := key or natural_key()):
-            log.warning("load %r: %r has no primary key to merge on, so it is appended", self.name, entry["name"])
-            disposition = "append"
-        strategy = self.merge_strategy if self.disposition == "merge" and self.merge_strategy else "delete-insert"
-        cursor = _cursor(entry["incremental"]) if "incremental" in entry else None
-        fixed.setdefault("order_by", _one_or_more(entry.get("order_by")))
-        return Resource(entry["name"], disposition, key, cursor, strategy, key_range=entry.get("key_range"), **fixed)
-
-    def _tables(self, spark: SparkSession, connectors: Connectors) -> Sources:
-        database = connectors.database(self.credentials["connection_string"])
-        database = replace(database, max_connections=self.config.get("max_connections", database.max_connections))
-        entries = self._entries("tables_config")
-        if entries and "tables" in self.config:
-            log.warning("load %r: 'tables_config' overrides the plain 'tables' list, which is ignored", self.name)
-        entries = {entry["name"]: entry for entry in entries or [{"name": name} for name in self._entries("tables")]}
-
-        def read(table: str, entry: Settings, bound: CursorValue | None) -> Extract:
-            cursor = entry.get("incremental", {}).get("cursor_path")
-            return Extract(database.read(spark, table, cursor, bound, entry.get("split_column")), volatile=True)
-
-        sources = {}
-        for name, table in database.find_tables(spark, list(entries) or None).items():
-            entry = entries.get(name, {"name": name})
-            sources[self._resource(entry, partial(database.primary_key, spark, table))] = partial(read, table, entry)
-        return sources
-
-    def _endpoints(self, spark: SparkSession, connectors: Connectors) -> Sources:
-        api = connectors.api(spark, Credentials.from_settings(self.credentials))
-
-        def read(endpoint: Endpoint, start_param: str | None, bound: CursorValue | None) -> Extract:
-            params = {**endpoint.params, start_param: bound} if start_param else endpoint.params
-            return api.fetch(replace(endpoint, params=params)).extract()
-
-        sources = {}
-        for entry in self._entries("resources"):
-            url = f"{self.config['base_url'].rstrip('/')}/{entry['endpoint'].lstrip('/')}"
-            endpoint = Endpoint(entry["name"], url, entry.get("params") or {}, _paging(entry.get("paginator")), entry.get("data_selector"))
-            order_by = (*_one_or_more(entry.get("order_by")), *ARRIVAL_ORDER)
-            resource = self._resource(entry, content=ITEM_RECORDS, order_by=order_by, mixed_as_text=True)
-            sources[resource] = partial(read, endpoint, entry.get("incremental", {}).get("start_param"))
-        return sources
-
-    def _files(self, spark: SparkSession, connectors: Connectors) -> Sources:
-        access = {key: self.credentials.get(key) for key in ("access_key_id", "secret_access_key", "endpoint_url")}
-        bucket = connectors.bucket(Bucket(self.config["bucket_url"], **access, region=self.credentials.get("region") or "auto"))
-        records = FileRecords(bucket, self.config["file_format"], self.config.get("columns")) if "file_format" in self.config else None
-        resource = self._resource({"name": "filesystem", **self.config, "primary_key": PATH}, content=records)
-        return {resource: lambda bound: list_files(spark, bucket, *_one_or_more(self.config.get("file_glob")))}
-
-
-def _json_object(spec: Settings, name: str) -> Settings:
-    """The error does not quote the text, which may hold secrets."""
-    try:
-        settings = json.loads(spec[name] or "{}")
-    except ValueError:
-        settings = None
-    if not isinstance(settings, dict):
-        raise DefinitionError(f"load {spec['name']!r}: {name} is not a JSON object")
-    return settings
+    def _reject(self, problem: str) -> NoReturn:
+        raise DefinitionError(f"load {self.name!r}: {problem}")
 
 
-def _one_or_more(value: str | list[str] | None) -> tuple[str, ...]:
-    return (value,) if value and isinstance(value, str) else tuple(value or ())
+def _decoded(settings: Settings | str | None) -> Any:
+    """None for unreadable text. The parser's own error is not passed on, because it holds the text and its secrets."""
+    if not isinstance(settings, str | None):
+        return settings
+    try:
+        return json.loads(settings or "{}")
+    except ValueError:
+        return None
 
 
 def _texts(value: Any) -> Iterator[str]:
@@ -181,19 +116,3 @@ def _texts(value: Any) -> Iterator[str]:
                 yield from _texts(inner)
     elif value is not None:
         yield str(value)
-
-
-def _cursor(incremental: Settings) -> Cursor:
-    seconds = incremental.get("lookback_seconds")
-    lookback = timedelta(seconds=seconds) if seconds else None
-    return Cursor(incremental["cursor_path"], incremental.get("initial_value"), lookback, bool(incremental.get("strict")))
-
-
-def _paging(paginator: str | Settings | None) -> OffsetPaging | None:
-    options = dict(paginator) if isinstance(paginator, Mapping) else {"type": paginator}
-    kind = options.pop("type", None)
-    if kind in (None, "auto", "header_link") and not options:
-        return None
-    if kind == "offset" and "limit" in options and options.keys() <= OffsetPaging.__dataclass_fields__.keys():
-        return OffsetPaging(**options)
-    raise DefinitionError(f"unsupported paginator {paginator!r}; use 'header_link', or 'offset' with a 'limit'")

@@ -32,4 +32,5 @@ def run_with_stops(load: Load, sources: Sources, load_seq: int | None = None) ->
             raise stops.pop()
         return sources
 
-    return replace(load, state=_StopsBeforeSaving(load.state.spark, load.state.folder.url)).run(sources_after_a_stop, load_seq)
+    stopping_state = _StopsBeforeSaving(load.state.spark, load.state.folder.url)
+    return replace(load, state=stopping_state).run(sources_after_a_stop, load_seq)

@@ -3,51 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from headrace.operators.evolution import conform, evolve
+from headrace.functions.columns import quoted, sql_text
+from headrace.operators.evolution import conform, evolve, no_rows
+from headrace.operators.joins import Keys
 from headrace.plans.resource import Resource
 from headrace.storage.dataset import catalog_name
-from headrace.storage.tables import WHOLE, Change, Table
+from headrace.storage.tables import PART, WHOLE, Change, Table
 
 # Ranges wrap around after this many, which bounds the number of partitions however sparse the keys are.
 MAX_RANGES = 1024
 
+# A history table keeps the versions that each run closed in a partition of their own, which later runs never read.
+CLOSED_PREFIX = "closed-"
+
+# Every task writes a file into every partition it has rows for. Beyond this many partitions, a shuffle costs less.
+_MAX_UNCLUSTERED_PARTS = 4
+
 
 def _prefix(resource: Resource) -> str:
-    return f"{catalog_name(resource.primary_key[0])}_by_{resource.key_range}_"
+    return f"{catalog_name(resource.primary_key[0])}-by-{resource.key_range}-"
 
 
-def part_of(resource: Resource, leading_key: Column) -> Column:
+def part_sql(resource: Resource, leading_key: str) -> str:
     """The partition of a key. It depends on nothing else, so a key's old and new rows always meet."""
     if resource.key_range is None:
-        return F.lit(WHOLE)
-    number = F.pmod(F.call_function("div", leading_key, F.lit(resource.key_range)), F.lit(MAX_RANGES))
-    return F.concat(F.lit(_prefix(resource)), number.cast("string"))
-
-
-def keyed_change(
-    table: Table,
-    resource: Resource,
-    leading_key: Column,
-    touched: Collection[str] | None,
-    offered: StructType,
-    merge: Callable[[DataFrame], DataFrame],
-) -> Change:
-    """Replace the `touched` partitions by `merge` of their rows, which it gets with the `offered` columns added.
-
-    A table that is partitioned in another way, because its settings have changed, is rewritten whole.
-    """
-    schema = evolve(table.schema(), offered, resource.mixed_as_text)
-    existing = table.parts()
-    if resource.key_range is None or not all(part.startswith(_prefix(resource)) for part in existing):
-        touched = None
-    merged = merge(conform(table.read(touched) if existing else table.spark.range(0).select().limit(0), schema))
-    if resource.key_range is None:
-        return Change(merged)
-    if touched is not None and len(touched) == 1:
-        return Change(merged, next(iter(touched)), touched)
-    return Change(merged, part_of(resource, leading_key), touched)
+        return sql_text(WHOLE)
+    return f"{sql_text(_prefix(resource))} || pmod({quoted(leading_key)} DIV {resource.key_range}, {MAX_RANGES})"
+
+
+def _fits_layout(resource: Resource, part: str) -> bool:
+    if part.startswith(CLOSED_PREFIX):
+        return resource.strategy == "scd2"
+    return part.startswith(_prefix(resource)) if resource.key_range else part == WHOLE
+
+
+@dataclass(frozen=True)
+class Rewrite:
+    """The `stored` rows of the partitions that a merge replaces. `parts` is None if that is the whole table."""
+
+    stored: DataFrame
+    parts: Collection[str] | None
+    part_sql: str
+
+    @classmethod
+    def of(
+        cls, table: Table, resource: Resource, leading_key: str, touched: Collection[str], offered: StructType
+    ) -> Rewrite:
+        """The `touched` partitions, with the `offered` columns added to their rows.
+
+        A table that is partitioned in another way, because its settings have changed, is rewritten whole.
+        """
+        schema = evolve(table.schema(), offered, resource.mixed_as_text)
+        existing = table.parts()
+        parts = touched if all(_fits_layout(resource, part) for part in existing) else None
+        has_rows = parts is None or existing.intersection(parts)
+        stored = conform(table.read(parts), schema) if has_rows else no_rows(table.spark, schema)
+        return cls(stored, parts, part_sql(resource, leading_key))
+
+    def replacing(self, keys: Keys, rows: DataFrame) -> Change:
+        """The change that removes the stored rows with one of the `keys` and adds `rows`."""
+        kept, rows = keys.remove_from(self.stored), conform(rows, self.stored.schema)
+        if keys.are_few:
+            return self._change(kept.unionByName(self._clustered(rows)))
+        return self._change(self._clustered(kept.unionByName(rows)))
+
+    def merging(self, merge: Callable[[DataFrame], DataFrame], keys: Keys | None) -> Change:
+        """The change that applies `merge` to the stored rows.
+
+        If it affects only some `keys` and those are few, all other rows are copied where they lie, without a shuffle.
+        """
+        if keys and keys.are_few:
+            merged = merge(keys.keep_in(self.stored))
+            return self._change(keys.remove_from(self.stored).unionByName(self._clustered(merged)))
+        return self._change(self._clustered(conform(merge(self.stored), self.stored.schema)))
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if self.parts is not None and len(self.parts) <= _MAX_UNCLUSTERED_PARTS:
+            return rows
+        return rows.withColumn(PART, F.expr(self.part_sql)).hint("rebalance", PART).drop(PART)
+
+    def _change(self, rows: DataFrame) -> Change:
+        return Change(rows, self.parts, self.part_sql)

@@ -6,24 +6,24 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
-from functools import partial, reduce
-from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from headrace.errors import DefinitionError
 from headrace.operators.cursor import CursorValue
 from headrace.plans.batch import take_batch
-from headrace.plans.changes import BatchChanges, Stamp
+from headrace.plans.merges import plan_merge
 from headrace.plans.reports import Report, Retry, describe
 from headrace.plans.resource import Resource
-from headrace.session import in_parallel, literal_rows
+from headrace.plans.unpack import unpack
+from headrace.plans.writes import Run, plan_append, plan_bookkeeping, plan_replace
+from headrace.session import in_parallel, side_by_side
 from headrace.sources.extract import Extract
-from headrace.storage.dataset import LEDGER, QUARANTINE, SCHEMA_VERSIONS, Dataset, Warehouse, catalog_name
+from headrace.storage.dataset import LEDGER, Dataset, Warehouse, catalog_name
 from headrace.storage.scratch import scratch_scope
-from headrace.storage.state import Position, State, StateStore
-from headrace.storage.tables import LOAD_SEQ, Change, Table
+from headrace.storage.state import Position, StateStore
+from headrace.storage.tables import Publish, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,22 @@ log = logging.getLogger(__name__)
 type Source = DataFrame | Extract | Callable[[CursorValue | None], DataFrame | Extract]
 type Sources = Mapping[Resource, Source]
 
+_PLANS = {"append": plan_append, "replace": plan_replace, "merge": plan_merge}
+
+
+class _Staged(NamedTuple):
+    """One resource's written files, by table name, and its new position. Neither has taken effect yet."""
+
+    tables: Mapping[str, Publish]
+    position: Position | None
+
 
 @dataclass(frozen=True)
 class Load:
     """A recurring load into one dataset. It holds nothing in memory: every run starts from `state` alone.
 
     A run writes all of its files before it publishes any table, so a failure up to then changes nothing. A run that
-    stops between publishing and saving state is repeated under the same number, which replaces its own rows.
+    stops later is repeated under the same number, and then replaces its own rows.
 
     After each successful `run` the state is copied to `snapshot`, if there is one. Reports go to `ledger`, by
     default the dataset's own, with every one of `secrets` blanked out.
@@ -47,7 +56,7 @@ class Load:
     dataset: Dataset
     state: StateStore
     disposition: str = "append"
-    retry: Retry = Retry()
+    retry: Retry = field(default_factory=Retry)
     snapshot: StateStore | None = None
     ledger: Table | None = None
     secrets: Sequence[str] = field(default=(), repr=False)
@@ -57,20 +66,27 @@ class Load:
         name = name or dataset_name
         return cls(name, warehouse.dataset(dataset_name), warehouse.state(dataset_name, name), **settings)
 
-    def run(self, sources: Sources | Callable[[], Sources], load_seq: int | None = None, report: Report | None = None) -> Report:
-        """`write` with retries. The final outcome is recorded in the ledger and returned, and a failure is not raised."""
-        report = report or Report(self.name, self.dataset.name)
+    def run(
+        self, sources: Sources | Callable[[], Sources], load_seq: int | None = None, report: Report | None = None
+    ) -> Report:
+        """`write` with retries. The final outcome is recorded in the ledger and returned; a failure is not raised."""
+        report = replace(report or Report(self.name, self.dataset.name), load_seq=load_seq)
+
+        def attempt() -> dict[str, int]:
+            return self.write(sources() if callable(sources) else sources, load_seq, report.started_at)
+
         try:
-            table_rows = self.retry.call(lambda: self.write(sources() if callable(sources) else sources, load_seq), self.secrets)
+            report = report.succeeded(self.retry.call(attempt, self.secrets))
         except Exception as error:
             report = report.failed(describe(error, self.secrets))
             log.error("load %r failed: %s", self.name, report.error_message)
         else:
-            report = report.succeeded(table_rows)
+            log.info("load %r loaded %d rows", self.name, report.rows_loaded)
             self._take_snapshot()
         if state := self.state.read():
-            marks = {name: position.mark for name, position in state.positions.items()}
-            report = replace(report, marks=marks, load_seq=state.load_seq if report.status == "success" else load_seq)
+            report = replace(report, marks={name: position.mark for name, position in state.positions.items()})
+            if load_seq is None and report.table_rows:
+                report = replace(report, load_seq=state.load_seq)
         report.record(self.ledger or self.dataset.table(LEDGER))
         return report
 
@@ -79,68 +95,54 @@ class Load:
 
         `at` is the time at which history tables open and close versions.
         """
-        spark, wanted = self.dataset.spark, self._settle(sources)
+        wanted = self._settle(sources)
         if not wanted:
             return {}
         state = self.state.open()
-        load_seq = state.load_seq + 1 if load_seq is None else load_seq
-        stamp = Stamp(load_seq, state.part(load_seq), at or datetime.now(UTC))
-        with scratch_scope(spark):
-            planned = in_parallel(spark, lambda pair: self._plan(*pair, state, stamp), wanted)
-            changes = [change for plan in planned for change in plan.changes]
-            changes += [*self._schema_versions(changes, stamp), *self._quarantine(planned, stamp)]
-            advanced = [plan.batch for plan in planned if plan.batch.advance]
-            writes = [partial(table.stage, change) for table, change in changes]
-            writes += [partial(self.state.write_position, batch.resource.cursor.path, **vars(batch.advance)) for batch in advanced]
-            written = in_parallel(spark, call, writes)
-            counts = in_parallel(spark, call, written[: len(changes)])
-        positions = {batch.resource.name: position for batch, position in zip(advanced, written[len(changes) :])}
-        self.state.save(replace(state, load_seq=max(load_seq, state.load_seq), positions={**state.positions, **positions}))
-        unchanged = {catalog_name(resource.name): 0 for resource, _ in wanted}
-        return unchanged | {table.name: count for (table, _), count in zip(changes, counts)}
-
-    def _settle(self, sources: Sources) -> list[tuple[Resource, Source]]:
+        load_seq = state.next_load_seq if load_seq is None else load_seq
+        run, positions = Run(load_seq, state.part(load_seq), at or datetime.now(UTC)), state.positions_before(load_seq)
+
+        def stage(resource: Resource) -> _Staged:
+            return self._stage(resource, wanted[resource], self._usable(positions.get(resource.name), resource), run)
+
+        table_rows = {catalog_name(resource.name): 0 for resource in wanted}
+        with scratch_scope(self.dataset.spark):
+            staged = in_parallel(self.dataset.spark, stage, wanted)
+            for table, publish in (entry for it in staged for entry in it.tables.items()):
+                table_rows[table] = table_rows.get(table, 0) + publish()
+        moved = {resource.name: it.position for resource, it in zip(wanted, staged) if it.position}
+        self.state.save(state.after_run(load_seq, moved))
+        return table_rows
+
+    def _settle(self, sources: Sources) -> Sources:
         """Give each resource its disposition, which validates it, and leave out the skipped ones unread."""
-        settled = [(replace(it, disposition=it.disposition or self.disposition), source) for it, source in sources.items()]
-        names = [catalog_name(resource.name) for resource, _ in settled]
-        if len(set(names)) < len(names):
+        settled = {replace(it, disposition=it.disposition or self.disposition): sources[it] for it in sources}
+        if len({catalog_name(resource.name) for resource in settled}) < len(settled):
             raise DefinitionError(f"load {self.name!r} names a resource twice")
-        for resource, _ in settled:
-            if resource.cursor and resource.disposition == "replace":
-                log.warning("load %r: %r has a cursor and 'replace', so each run discards earlier rows", self.name, resource.name)
-        return [(resource, source) for resource, source in settled if resource.disposition != "skip"]
+        for name in (it.name for it in settled if it.cursor and it.disposition == "replace"):
+            log.warning("load %r: %r has a cursor and 'replace', so each run discards earlier rows", self.name, name)
+        return {resource: source for resource, source in settled.items() if resource.disposition != "skip"}
 
-    def _plan(self, resource: Resource, source: Source, state: State, stamp: Stamp) -> BatchChanges:
-        position = self._position(resource, state)
-        if callable(source):
-            source = source(resource.cursor and resource.cursor.lower_bound(position and position.mark))
-        extract = source if isinstance(source, Extract) else Extract(source)
-        return BatchChanges(self.dataset, take_batch(resource, extract, position, self.state), stamp)
-
-    def _position(self, resource: Resource, state: State) -> Position | None:
-        position = state.positions.get(resource.name) if resource.cursor else None
-        if position and (position.cursor != resource.cursor.path or not self.dataset.table(resource.name).exists()):
+    def _usable(self, position: Position | None, resource: Resource) -> Position | None:
+        if position is None or resource.cursor is None:
+            return None
+        if position.cursor != resource.cursor.path or not self.dataset.table(resource.name).exists():
             log.warning("load %r: %r has another cursor or lost its table, and starts over", self.name, resource.name)
             return None
         return position
 
-    def _schema_versions(self, changes: Sequence[tuple[Table, Change]], stamp: Stamp) -> list[tuple[Table, Change]]:
-        versions = [
-            {"table_name": table.name, "columns": change.rows.dtypes, LOAD_SEQ: stamp.load_seq}
-            for table, change in changes
-            if dict(change.rows.dtypes) != {it.name: it.dataType.simpleString() for it in table.schema()}
-        ]
-        if not versions:
-            return []
-        rows = literal_rows(self.dataset.spark, versions, f"table_name string, columns map<string, string>, {LOAD_SEQ} bigint")
-        return [(self.dataset.table(SCHEMA_VERSIONS), Change(rows, stamp.part, [stamp.part]))]
-
-    def _quarantine(self, planned: Sequence[BatchChanges], stamp: Stamp) -> list[tuple[Table, Change]]:
-        rejects = [rows.select(F.lit(plan.batch.resource.name).alias("resource"), "*") for plan in planned for rows in plan.rejects]
-        if not rejects:
-            return []
-        rows = reduce(DataFrame.unionByName, rejects).withColumn(LOAD_SEQ, F.lit(stamp.load_seq).cast("bigint"))
-        return [(self.dataset.table(QUARANTINE), Change(rows, stamp.part, [stamp.part]))]
+    def _stage(self, resource: Resource, source: Source, position: Position | None, run: Run) -> _Staged:
+        if callable(source):
+            source = source(resource.cursor and resource.cursor.lower_bound(position and position.mark))
+        batch = take_batch(resource, source if isinstance(source, Extract) else Extract(source), position, self.state)
+        with side_by_side(self.dataset.spark) as submit:
+            ties = batch.advance and submit(self.state.write_position, batch.advance)
+            family = unpack(self.dataset, batch)
+            writes = _PLANS[resource.disposition](family, run)
+            tables = {write.table.name: submit(write.stage, run) for write in writes}
+            notes = plan_bookkeeping(self.dataset, family, writes, run)
+            tables |= {write.table.name: submit(write.stage, run) for write in notes}
+        return _Staged({name: staging.result() for name, staging in tables.items()}, ties and ties.result())
 
     def _take_snapshot(self) -> None:
         """The run's data and state are saved by now, so a snapshot that fails must not fail the run."""

@@ -6,36 +6,37 @@ from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from headrace.functions.columns import column
-from headrace.operators import merge
-from headrace.operators.cursor import CursorValue, bound_for, since
-from headrace.operators.evolution import conform
+from headrace.functions.columns import all_quoted
+from headrace.operators.cursor import CursorValue, before, since
+from headrace.operators.joins import Keys, size_sql
+from headrace.operators.merge import latest_per_key
 from headrace.plans.batch import take_batch
-from headrace.plans.key_ranges import keyed_change, part_of
+from headrace.plans.key_ranges import Rewrite, part_sql
 from headrace.plans.load import Load
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
+from headrace.storage.scratch import measure
 from headrace.storage.state import StateStore
 from headrace.storage.tables import LOAD_SEQ
 
 RESTORED = "_restored"
 
+type CursorRange = tuple[CursorValue | None, CursorValue]
 
-def backfill(load: Load, resource: Resource, source: Extract, ranges: Iterable[tuple[CursorValue | None, CursorValue]]) -> None:
+
+def backfill(load: Load, resource: Resource, source: Extract, ranges: Iterable[CursorRange]) -> None:
     """Merge the source's rows of each cursor range, from its start up to but not including its end, as one run.
 
     A backfilled row never replaces one that ranks higher, and the resource's mark stays where it is. Finished
     ranges are kept in the load's state, so a restarted backfill skips them.
     """
     cursor = resource.cursor.path
-    ranked = replace(resource, disposition="merge", strategy="keep-newest", cursor=None, order_by=(cursor, *resource.order_by))
+    ranked = replace(resource, disposition="merge", strategy="keep-newest", cursor=None, order_by=resource.ranked_by)
     for start, end in ranges:
         label = f"{resource.name} from {start} to {end}"
         if label not in load.state.open().finished_ranges:
-            rows = since(source.rows, cursor, start).where(column(cursor) < bound_for(source.rows, cursor, end))
-            load.write({ranked: replace(source, rows=rows)})
+            load.write({ranked: replace(source, rows=before(since(source.rows, cursor, start), cursor, end))})
             state = load.state.open()
             load.state.save(replace(state, finished_ranges=(*state.finished_ranges, label)))
 
@@ -48,21 +49,16 @@ def withdraw(load: Load, load_seq: int, raw: Resource, current: Resource) -> Non
     """
     log, table, key = load.dataset.table(raw.name), load.dataset.table(current.name), current.primary_key
     log.drop_part(load.state.open().part(load_seq))
-    withdrawn = table.read().where(F.col(LOAD_SEQ) == load_seq)
-    order = [LOAD_SEQ, *([current.cursor.path] if current.cursor else []), *current.order_by]
-    restored = merge.latest_per_key(merge.with_keys(log.read(), withdrawn, key), key, order).withColumn(RESTORED, F.lit(True))
-    touched = withdrawn.agg(F.collect_set(part_of(current, column(key[0])))).collect()[0][0]
-
-    def repaired(stored: DataFrame) -> DataFrame:
-        return stored.where(F.col(LOAD_SEQ) != load_seq).unionByName(conform(restored, stored.schema))
-
-    table.stage(keyed_change(table, current, column(key[0]), touched, restored.schema, repaired))()
+    withdrawn = table.read().where(f"{LOAD_SEQ} = {load_seq}")
+    touched = measure(withdrawn, parts=f"collect_set({part_sql(current, key[0])})", size=size_sql(withdrawn.schema, key))
+    keys = Keys(withdrawn, key, touched["size"])
+    latest = latest_per_key(keys.keep_in(log.read()), key, all_quoted([LOAD_SEQ, *current.ranked_by]))
+    restored = latest.selectExpr("*", f"true AS {RESTORED}")
+    table.apply(Rewrite.of(table, current, key[0], touched["parts"], restored.schema).replacing(keys, restored))
 
 
 def rebuild_position(store: StateStore, resource: Resource, loaded: DataFrame) -> None:
     """Save the mark and the ties that follow from the rows `loaded` so far, so that the next run goes on from them."""
-    advance = take_batch(resource, Extract(loaded), None, store).advance
-    if advance:
+    if advance := take_batch(resource, Extract(loaded.drop(LOAD_SEQ)), None, store).advance:
         state = store.open()
-        position = store.write_position(resource.cursor.path, **vars(advance))
-        store.save(replace(state, positions={**state.positions, resource.name: position}))
+        store.save(replace(state, positions={**state.positions, resource.name: store.write_position(advance)}))

@@ -16,10 +16,10 @@ from headrace.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
-_LEDGER_COLUMNS = (
-    "spec_id string, run_id string, dataset_name string, status string, started_at timestamp, completed_at timestamp, "
-    "rows_loaded bigint, error_message string, load_seq bigint, table_rows map<string, bigint>, marks map<string, string>"
-)
+_LEDGER_COLUMNS = """
+    spec_id string, run_id string, dataset_name string, status string, started_at timestamp, completed_at timestamp,
+    rows_loaded bigint, error_message string, load_seq bigint, table_rows map<string, bigint>, marks map<string, string>
+"""
 
 
 @dataclass(frozen=True)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NoReturn
 
 from headrace.errors import DefinitionError
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import JsonRecords
-from headrace.sources.files import FileRecords
+from headrace.sources.buckets.records import FileRecords
 from headrace.storage.dataset import INTERNAL_PREFIX
 
 DISPOSITIONS = ("skip", "append", "replace", "merge")
@@ -18,19 +19,23 @@ STRATEGIES = ("delete-insert", "upsert", "scd2", "keep-newest", "replace-group")
 class Resource:
     """How the rows of one table, endpoint or set of files are loaded.
 
-    A `disposition` overrides the load's own. A merge needs a `primary_key` and follows its `strategy`:
-
-    - `delete-insert`: the batch's best row of a key replaces the stored row.
-    - `upsert`: a key's rows are patches, applied in order.
-    - `scd2`: changes close the stored version and open a new one. Without a cursor the batch is a full snapshot, so
-      missing keys are closed too; `partial` says otherwise.
-    - `keep-newest`: the batch's best row replaces the stored one only if it ranks higher.
-    - `replace-group`: all of the batch's rows of a key replace all stored ones.
-
-    Rows rank by the cursor and then by `order_by`. `key_range` partitions a merged table into ranges of that many
-    values of its first, integer key column, so that a merge rewrites only the ranges it touches. `content` unpacks
-    JSON records or listed files into further tables. With `mixed_as_text`, a column whose type changes becomes text
-    instead of failing the load.
+    Attributes:
+        disposition: Overrides the load's own.
+        primary_key: What a merge matches rows on, and what tells apart the rows tied at a cursor's mark.
+        strategy: How to merge.
+            `delete-insert`: the batch's best row of a key replaces the stored row.
+            `upsert`: a key's rows are patches, applied in order.
+            `scd2`: a change closes the stored version and opens a new one.
+            `keep-newest`: the batch's best row replaces the stored one only if it ranks higher.
+            `replace-group`: all of the batch's rows of a key replace all stored ones.
+        order_by: The columns by which rows rank, after the cursor.
+        partial: An `scd2` batch without a cursor is a full snapshot, whose missing keys are closed, unless this is set.
+        delete_flag: Under `delete-insert`, a boolean column that is true in rows that only delete their key.
+        key_range: Partitions a merged table into ranges of that many values of its first, integer key column, so that
+            a merge rewrites only the ranges that it touches.
+        content: Unpacks JSON records, or listed files, into further tables.
+        mixed_as_text: Keeps values whose type conflicts with their column's as text, instead of failing the run. JSON
+            values go to a column `<name>___text` beside it; otherwise the column itself becomes text.
     """
 
     name: str
@@ -40,23 +45,34 @@ class Resource:
     strategy: str = "delete-insert"
     order_by: tuple[str, ...] = ()
     partial: bool = False
+    delete_flag: str | None = None
     key_range: int | None = None
     content: JsonRecords | FileRecords | None = None
     mixed_as_text: bool = False
 
     def __post_init__(self) -> None:
         if not isinstance(self.name, str) or not self.name or self.name.lower().startswith(INTERNAL_PREFIX):
-            self._reject(f"a name must be text that does not start with {INTERNAL_PREFIX!r}")
+            self.reject(f"a name must be text that does not start with {INTERNAL_PREFIX!r}")
         if self.disposition not in (None, *DISPOSITIONS):
-            self._reject(f"unknown write_disposition {self.disposition!r}; choose from {DISPOSITIONS}")
+            self.reject(f"unknown write_disposition {self.disposition!r}; choose from {DISPOSITIONS}")
         if self.strategy not in STRATEGIES:
-            self._reject(f"unknown merge_strategy {self.strategy!r}; choose from {STRATEGIES}")
+            self.reject(f"unknown merge_strategy {self.strategy!r}; choose from {STRATEGIES}")
         if self.disposition == "merge" and not self.primary_key:
-            self._reject("a merge needs a primary key")
+            self.reject("a merge needs a primary key")
         if self.disposition == "append" and self.cursor and self.cursor.lookback:
-            self._reject("a lookback reads rows again, which an append would store twice")
+            self.reject("a lookback reads rows again, which an append would store twice")
+        if self.delete_flag and self.strategy != "delete-insert":
+            self.reject("delete_flag works only with 'delete-insert'")
         if self.key_range is not None and not (isinstance(self.key_range, int) and self.key_range > 0):
-            self._reject("key_range must be a positive integer")
+            self.reject("key_range must be a positive integer")
+
+    @property
+    def ranked_by(self) -> tuple[str, ...]:
+        return (self.cursor.path, *self.order_by) if self.cursor else self.order_by
+
+    @property
+    def closes_missing_keys(self) -> bool:
+        return self.strategy == "scd2" and not (self.cursor or self.partial)
 
-    def _reject(self, problem: str) -> None:
+    def reject(self, problem: str) -> NoReturn:
         raise DefinitionError(f"resource {self.name!r}: {problem}")

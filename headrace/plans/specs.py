@@ -2,43 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions import documents
 from headrace.functions.cron import with_next_tick
-from headrace.functions.documents import field_sql, items_sql
-from headrace.functions.times import instant
+from headrace.functions.documents import has_sql, is_object_sql, items_sql, typed_sql, with_document
+from headrace.functions.times import Moment, instant_sql, moment_sql
+from headrace.plans.definition import SOURCE_TYPES, RequiredKeys
 from headrace.plans.resource import DISPOSITIONS
 
-SOURCE_TYPES = ("sql_database", "rest_api", "filesystem")
+SPEC_COLUMNS = """
+    spec_id string, tenant string, name string, source_type string, source_config string, source_credentials string,
+    dataset_name string, schedule string, write_disposition string, merge_strategy string, enabled boolean,
+    trigger_now boolean, pending_run_id string, last_run_at string
+"""
+
+_SETTINGS_ARE_OBJECTS = f"({is_object_sql('config')} AND {is_object_sql('credentials')})"
+_TABLE_ENTRIES = items_sql("config", "tables_config")
+_HAS_TABLE_ENTRIES = f"(source_type = 'sql_database' AND coalesce(array_size({_TABLE_ENTRIES}), 0) > 0)"
 
 
 def _with_settings(specs: DataFrame) -> DataFrame:
     """Parse the two settings into `config` and `credentials`. Null or empty text means no settings."""
     for name in ("config", "credentials"):
-        specs = documents.with_document(specs, F.expr(f"coalesce(nullif(source_{name}, ''), '{{}}')"), name)
+        specs = with_document(specs, f"coalesce(nullif(source_{name}, ''), '{{}}')", name)
     return specs
 
 
-def _settings_are_objects() -> Column:
-    return documents.is_object("config") & documents.is_object("credentials")
-
-
-def _first_absent(doc: str, *keys: str) -> Column:
-    return F.coalesce(*(F.when(~documents.has(doc, key), key) for key in keys))
-
-
-def _first_absent_in_entries(entries: str, *keys: str) -> Column:
-    """The first of `keys`, or the `cursor_path` of an `incremental`, that an entry of a list in `config` lacks."""
-    absent = " ".join(f"WHEN {field_sql('entry', key)} IS NULL THEN '{key}'" for key in keys)
-    no_path = f"{field_sql('entry', 'incremental')} IS NOT NULL AND {field_sql('entry', 'incremental.cursor_path')} IS NULL"
-    faults = f"transform({items_sql('config', entries)}, entry -> CASE {absent} WHEN {no_path} THEN 'cursor_path' END)"
-    return F.get(F.array_compact(F.expr(faults)), 0)
+def _when_absent(doc: str, keys: Iterable[str]) -> str:
+    return " ".join(f"WHEN NOT {has_sql(doc, key)} THEN '{key}'" for key in keys)
 
 
-def _has_table_entries() -> Column:
-    return (F.col("source_type") == "sql_database") & F.coalesce(F.array_size(documents.items("config", "tables_config")) > 0, F.lit(False))
+def _first_absent_sql(required: RequiredKeys) -> str:
+    in_settings = f"{_when_absent('config', required.config)} {_when_absent('credentials', required.credentials)}"
+    if required.entries is None:
+        return f"CASE {in_settings} END"
+    lacks_path = f"{has_sql('entry', 'incremental')} AND NOT {has_sql('entry', 'incremental.cursor_path')}"
+    in_entry = f"CASE {_when_absent('entry', required.entry)} WHEN {lacks_path} THEN 'cursor_path' END"
+    in_entries = f"array_compact(transform({items_sql('config', required.entries)}, entry -> {in_entry}))"
+    return f"CASE {in_settings} ELSE get({in_entries}, 0) END"
 
 
 def with_validation(specs: DataFrame) -> DataFrame:
@@ -47,86 +51,97 @@ def with_validation(specs: DataFrame) -> DataFrame:
     `tables_ignored` marks a plain table list that `tables_config` overrides. `replace_warning` marks a cursor under
     `replace`, which keeps only the newest slice of a table.
     """
-    source_type = F.col("source_type")
-    absent_setting = (
-        F.when(
-            source_type == "sql_database",
-            F.coalesce(_first_absent("credentials", "connection_string"), _first_absent_in_entries("tables_config", "name")),
-        )
-        .when(
-            source_type == "rest_api",
-            F.coalesce(_first_absent("config", "base_url"), _first_absent_in_entries("resources", "name", "endpoint")),
-        )
-        .otherwise(F.coalesce(_first_absent("config", "bucket_url"), _first_absent("credentials", "access_key_id", "secret_access_key")))
-    )
-    error = F.coalesce(
-        F.when(~_settings_are_objects(), "bad_json"),
-        F.when(~source_type.isin(*SOURCE_TYPES), "source_type"),
-        absent_setting,
-        F.when(~F.col("write_disposition").isin(*DISPOSITIONS), "write_disposition"),
-    )
-    may_warn = F.col("error").isNull() & _has_table_entries()
-    has_cursor = F.expr(f"exists({items_sql('config', 'tables_config')}, entry -> {field_sql('entry', 'incremental')} IS NOT NULL)")
+    by_type = " ".join(f"WHEN '{name}' THEN {_first_absent_sql(required)}" for name, required in SOURCE_TYPES.items())
+    error = f"""coalesce(
+        IF({_SETTINGS_ARE_OBJECTS}, NULL, 'bad_json'),
+        CASE source_type {by_type} ELSE 'source_type' END,
+        IF(write_disposition NOT IN {DISPOSITIONS}, 'write_disposition', NULL))"""
+    may_warn = f"error IS NULL AND {_HAS_TABLE_ENTRIES}"
+    has_cursor = f"exists({_TABLE_ENTRIES}, entry -> {has_sql('entry', 'incremental')})"
     return (
         _with_settings(specs)
-        .withColumn("error", error)
-        .withColumn("tables_ignored", may_warn & documents.has("config", "tables"))
-        .withColumn("replace_warning", may_warn & has_cursor & F.col("write_disposition").eqNullSafe("replace"))
+        .selectExpr("*", f"{error} AS error")
+        .selectExpr(
+            "*",
+            f"{may_warn} AND {has_sql('config', 'tables')} AS tables_ignored",
+            f"{may_warn} AND {has_cursor} AND write_disposition <=> 'replace' AS replace_warning",
+        )
         .drop("config", "credentials")
     )
 
 
-def named_resources(specs: DataFrame) -> DataFrame:
+def named_resources(specs: DataFrame, *carried: str) -> DataFrame:
     """One row per table or endpoint that a readable definition lists, with the settings that apply to it.
 
-    Of the credentials only the kind of authentication is shown.
+    Of the definition's own columns the `carried` ones are kept, and of its credentials only the kind of login.
     """
-    is_api = F.col("source_type") == "rest_api"
-    entries = (
-        F.when(is_api, documents.items("config", "resources"))
-        .when(_has_table_entries(), documents.items("config", "tables_config"))
-        .otherwise(documents.items("config", "tables"))
-    )
-    auth_kind = (
-        F.when(documents.has("credentials", "auth"), F.coalesce(documents.typed("credentials", "auth.type", "text"), F.lit("none")))
-        .when(documents.has("credentials", "api_key"), "bearer")
-        .otherwise("none")
+    entries = f"""
+        CASE WHEN is_api THEN {items_sql("config", "resources")}
+             WHEN has_table_entries THEN {_TABLE_ENTRIES}
+             ELSE {items_sql("config", "tables")} END"""
+    auth_kind = f"""
+        CASE WHEN NOT is_api THEN NULL
+             WHEN {has_sql("credentials", "auth")} THEN coalesce({typed_sql("credentials", "auth.type", "text")}, 'none')
+             WHEN {has_sql("credentials", "api_key")} THEN 'bearer'
+             ELSE 'none' END"""
+
+    def text(path: str) -> str:
+        return typed_sql("entry", path, "text")
+
+    return (
+        _with_settings(specs.where("source_type IN ('sql_database', 'rest_api')"))
+        .where(_SETTINGS_ARE_OBJECTS)
+        .selectExpr("*", "source_type = 'rest_api' AS is_api", f"{_HAS_TABLE_ENTRIES} AS has_table_entries")
+        .selectExpr("*", f"posexplode({entries}) AS (entry_no, entry)")
+        .selectExpr(
+            *carried,
+            "entry_no",
+            f"IF(is_api OR has_table_entries, {text('name')}, {text('$')}) AS resource_name",
+            f"coalesce(IF(is_api, {text('write_disposition')}, NULL), write_disposition, 'append') AS disposition",
+            "IF(write_disposition = 'merge', nullif(merge_strategy, ''), NULL) AS strategy",
+            f"{text('incremental.cursor_path')} AS cursor_path",
+            f"{auth_kind} AS auth_kind",
+        )
     )
 
-    def text(path: str) -> Column:
-        return documents.typed("entry", path, "text")
 
+def shared_tables(specs: DataFrame) -> DataFrame:
+    """The tables that several enabled, sound definitions of a tenant write to.
+
+    Each of the `replacing_writers` wipes out the others' rows. State is kept by name, so fewer `load_names` than
+    `writers` means that some of them also move one another's cursors.
+    """
+    running = with_validation(specs).where("enabled IS NOT FALSE AND error IS NULL")
     return (
-        _with_settings(specs.where(F.col("source_type").isin("sql_database", "rest_api")))
-        .where(_settings_are_objects())
-        .withColumn("has_entry_objects", is_api | _has_table_entries())
-        .select("*", F.posexplode(entries).alias("entry_no", "entry"))
-        .select(
-            "spec_id",
-            "entry_no",
-            F.when(F.col("has_entry_objects"), text("name")).otherwise(text("$")).alias("resource_name"),
-            F.coalesce(F.when(is_api, text("write_disposition")), "write_disposition", F.lit("append")).alias("disposition"),
-            F.expr("IF(write_disposition = 'merge', nullif(merge_strategy, ''), NULL) AS strategy"),
-            text("incremental.cursor_path").alias("cursor_path"),
-            F.when(is_api, auth_kind).alias("auth_kind"),
+        named_resources(running, "spec_id", "tenant", "dataset_name", "name")
+        .where("resource_name IS NOT NULL AND disposition != 'skip'")
+        .groupBy("tenant", "dataset_name", F.col("resource_name").alias("table_name"))
+        .agg(
+            F.count_distinct("spec_id").alias("writers"),
+            F.expr("count(DISTINCT IF(disposition = 'replace', spec_id, NULL))").alias("replacing_writers"),
+            F.count_distinct("name").alias("load_names"),
         )
+        .where("writers > 1")
     )
 
 
-def with_due(specs: DataFrame, now: Column) -> DataFrame:
+def with_due(specs: DataFrame, now: Moment) -> DataFrame:
     """Add whether each definition is `due` at `now`, the `reason`, and its `next_tick` if the schedule decides."""
-    reason = (
-        F.when(~F.col("enabled"), "disabled")
-        .when(F.col("trigger_now"), "triggered")
-        .when(F.expr("coalesce(schedule, '') = ''"), "unscheduled")
-        .when(F.expr("coalesce(last_run_at, '') = ''"), "never_run")
-        .when(F.isnull("next_tick"), "invalid")
-        .when(F.col("next_tick") <= now, "tick")
-        .otherwise("waiting")
-    )
+    reason = f"""
+        CASE WHEN NOT enabled THEN 'disabled'
+             WHEN trigger_now THEN 'triggered'
+             WHEN coalesce(schedule, '') = '' THEN 'unscheduled'
+             WHEN coalesce(last_run_at, '') = '' THEN 'never_run'
+             WHEN _tick IS NULL THEN 'invalid'
+             WHEN _tick <= {moment_sql(now)} THEN 'tick'
+             ELSE 'waiting' END"""
     return (
-        with_next_tick(specs, F.col("schedule"), instant("last_run_at"), "next_tick")
-        .withColumn("reason", reason)
-        .withColumn("due", F.col("reason").isin("triggered", "never_run", "tick"))
-        .withColumn("next_tick", F.when(F.col("reason").isin("tick", "waiting"), F.col("next_tick")))
+        with_next_tick(specs, "schedule", instant_sql("last_run_at"), "_tick")
+        .selectExpr("*", f"{reason} AS reason")
+        .selectExpr(
+            "*",
+            "reason IN ('triggered', 'never_run', 'tick') AS due",
+            "IF(reason IN ('tick', 'waiting'), _tick, NULL) AS next_tick",
+        )
+        .drop("_tick")
     )

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from headrace.errors import DefinitionError
-from headrace.functions.times import instant_literal
-from headrace.plans.definition import Connectors, Definition, Settings
+from headrace.functions.times import Moment, instant_sql, iso_text_sql
+from headrace.plans.connectors import Connectors
+from headrace.plans.definition import Definition, Settings
 from headrace.plans.load import Load
-from headrace.plans.reports import Report, Retry, create_ledger
+from headrace.plans.reports import Report, Retry, create_ledger, describe
 from headrace.plans.specs import with_due
 from headrace.session import in_parallel
 from headrace.storage.dataset import INTERNAL_PREFIX, LEDGER, Warehouse, catalog_name
@@ -30,8 +31,8 @@ class Worker:
     """
 
     warehouse: Warehouse
-    connectors: Connectors = Connectors()
-    retry: Retry = Retry()
+    connectors: Connectors = field(default_factory=Connectors)
+    retry: Retry = field(default_factory=Retry)
     snapshots: Warehouse | None = None
     datasets_at_once: int = 4
 
@@ -52,31 +53,42 @@ class Worker:
         )
         if snapshot and load.state.read() is None:
             snapshot.copy_to(load.state)
-        report = report or Report(definition.name, definition.dataset_name)
-        return load.run(lambda: definition.sources(self.warehouse.spark, self.connectors), load_seq, report)
+        return load.run(lambda: self.connectors.sources(self.warehouse.spark, definition), load_seq, report)
 
-    def run_due(self, specs: DataFrame, now: datetime | str | None = None) -> list[Report]:
+    def run_due(self, specs: DataFrame, now: Moment | None = None) -> list[Report]:
         """Run those of one poll's definitions that are due, and return their final reports.
 
         Each due definition becomes Spark jobs of its own, so this is meant for one worker's share of definitions.
         Those of one dataset run one after the other, which keeps a single writer per table.
         """
-        due = with_due(specs, instant_literal(now or datetime.now(UTC))).where("due").select(*specs.columns)
+        due = with_due(specs, now or datetime.now(UTC)).where("due").select(*specs.columns)
         queues = defaultdict(list)
         for spec in sorted(due.collect(), key=lambda spec: spec.spec_id):
             queues[catalog_name(spec.dataset_name)].append(spec.asDict())
+
+        def run_queue(queue: list[Settings]) -> list[Report]:
+            return [self._run_spec(spec) for spec in queue]
+
         create_ledger(self.ledger())
-        done = in_parallel(self.warehouse.spark, lambda queue: list(map(self._run_spec, queue)), queues.values(), self.datasets_at_once)
+        done = in_parallel(self.warehouse.spark, run_queue, queues.values(), self.datasets_at_once)
         return [report for reports in done for report in reports]
 
+    def with_own_runs(self, specs: DataFrame) -> DataFrame:
+        """Bring `last_run_at` up to date from the ledger, for definitions that no control service looks after."""
+        create_ledger(self.ledger())
+        starts = self.ledger().read().groupBy("spec_id").agg(F.max("started_at").alias("_last_start"))
+        latest = iso_text_sql(f"greatest(_last_start, {instant_sql('last_run_at')})")
+        updated = F.expr(f"coalesce({latest}, last_run_at)")
+        return specs.join(starts, "spec_id", "left").withColumn("last_run_at", updated).drop("_last_start")
+
     def _run_spec(self, spec: Settings) -> Report:
+        """Whatever goes wrong with one definition, even before its load can start, must not stop the others."""
         report = Report(spec["spec_id"], spec["dataset_name"], spec["pending_run_id"] or "")
         if report.run_id:
             report.record(self.ledger())
         try:
-            definition = Definition.from_spec(spec)
-        except DefinitionError as error:
-            report = report.failed(str(error))
+            return self.run(Definition.from_spec(spec), report=report)
+        except Exception as error:
+            report = report.failed(describe(error))
             report.record(self.ledger())
             return report
-        return self.run(definition, report=report)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -20,9 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike the default encoding, this one has statistics by which readers can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Every run of a load compiles the same few hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -33,19 +35,30 @@ def build_session(app_name: str = "headrace", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def side_by_side(spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
+    """Give a function `submit(work, *arguments)` for work that starts Spark jobs, so that they share the cluster.
+
+    The threads inherit the caller's job group and scratch scope. The block ends only when none is still at work, so
+    nothing keeps writing behind a retry.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+
+        def submit(work: Callable, *arguments: Any) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(work), *arguments)
+
+        yield submit
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Result]:
-    """Apply `work`, which starts Spark jobs, to each item so that small jobs share the cluster.
-
-    The threads inherit the caller's job group and scratch scope. A failure is raised only when no thread is still
-    at work, so nothing keeps writing behind a retry.
-    """
+    """Apply `work` to all items `side_by_side`, and return the results in the items' order."""
     items = list(items)
     if len(items) <= 1 or at_once == 1:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
+    with side_by_side(spark, at_once) as submit:
+        futures = [submit(work, item) for item in items]
     return [future.result() for future in futures]
 
 

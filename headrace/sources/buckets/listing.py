@@ -17,16 +17,19 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from headrace.functions.columns import sql_text
 from headrace.functions.globs import DEFAULT_GLOB, fixed_folder, matches_glob
 from headrace.session import task_count
 from headrace.storage.scratch import materialize_measured
 
+PATH = "relative_path"
+
 # A task hands its remaining folders back after this many, so that a large tree spreads over the cluster.
 FOLDERS_PER_TASK = 1_000
 
-_ENTRY_COLUMNS = "relative_path string, size_bytes bigint, modified_micros bigint"
-_ENTRY_SCHEMA = pa.schema({"relative_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
+_ENTRY_SCHEMA = pa.schema({PATH: pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
 
 
@@ -57,35 +60,34 @@ class Bucket:
         return files, root.rstrip("/") + "/"
 
 
-def list_files(spark: SparkSession, bucket: Bucket, *globs: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def list_files(spark: SparkSession, bucket: Bucket, *globs: str) -> DataFrame:
     """One row per file that matches any of `globs`, by default every file, as the bucket is now. None is opened."""
     globs = globs or (DEFAULT_GLOB,)
-    folders = spark.range(1, numPartitions=1).select(F.lit(fixed_folder(*globs)).alias("relative_path"))
+    folders = spark.range(1, numPartitions=1).select(F.lit(fixed_folder(*globs)).alias(PATH))
     found = []
     while True:
-        walked = folders.mapInArrow(partial(_entry_batches, bucket, folders_per_task), _ENTRY_COLUMNS)
-        entries, measured = materialize_measured(walked, handed_back=F.count_if(F.isnull("size_bytes")))
+        walked = folders.mapInArrow(partial(_entry_batches, bucket, FOLDERS_PER_TASK), from_arrow_schema(_ENTRY_SCHEMA))
+        entries, measured = materialize_measured(walked, handed_back="count_if(size_bytes IS NULL)")
         found.append(entries.where("size_bytes IS NOT NULL"))
         if not measured["handed_back"]:
             break
         folders = entries.where("size_bytes IS NULL").repartition(min(measured["handed_back"], task_count(spark)))
-    path = F.col("relative_path")
     return (
         reduce(DataFrame.unionByName, found)
-        .where(matches_glob(path, *globs))
-        .select(
-            path,
-            F.substring_index(path, "/", -1).alias("file_name"),
-            F.concat(F.lit(bucket.url.rstrip("/") + "/"), path).alias("file_url"),
+        .where(matches_glob(F.col(PATH), *globs))
+        .selectExpr(
+            PATH,
+            f"substring_index({PATH}, '/', -1) AS file_name",
+            f"{sql_text(bucket.url.rstrip('/'))} || '/' || {PATH} AS file_url",
             "size_bytes",
-            F.timestamp_micros("modified_micros").alias("modified_at"),
+            "timestamp_micros(modified_micros) AS modified_at",
         )
     )
 
 
 def _entry_batches(bucket: Bucket, allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for entries in batched(_walk(bucket, batch["relative_path"].to_pylist(), allowance), _ENTRIES_PER_BATCH):
+        for entries in batched(_walk(bucket, batch[PATH].to_pylist(), allowance), _ENTRIES_PER_BATCH):
             yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
 
 

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 import json
 import time
-import urllib.request
 from base64 import b64encode
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import Any, NamedTuple
 from urllib.parse import urlencode, urljoin, urlsplit
+from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandler, Request, UnknownHandler
 
 from headrace.errors import DefinitionError
 
 # The kinds of authentication, with the settings that each needs.
 AUTH_SETTINGS = {
     "bearer": ("token",),
+    "api_key": ("name", "api_key"),
     "http_basic": ("username", "password"),
     "oauth2_client_credentials": ("access_token_url", "client_id", "client_secret"),
 }
@@ -39,11 +40,11 @@ type Transport = Callable[[str, Mapping[str, str], bytes | None], Response]
 
 def http_transport(url: str, headers: Mapping[str, str], form: bytes | None) -> Response:
     """Send a GET, or a POST of `form`. Only HTTP and HTTPS are spoken, and redirects are left to the caller."""
-    opener = urllib.request.OpenerDirector()
-    for handler in (urllib.request.ProxyHandler, urllib.request.HTTPHandler, urllib.request.HTTPSHandler, urllib.request.UnknownHandler):
+    opener = OpenerDirector()
+    for handler in (ProxyHandler, HTTPHandler, HTTPSHandler, UnknownHandler):
         opener.add_handler(handler())
     try:
-        with opener.open(urllib.request.Request(url, form, dict(headers)), timeout=TIMEOUT_SECONDS) as reply:
+        with opener.open(Request(url, form, dict(headers)), timeout=TIMEOUT_SECONDS) as reply:
             received = {name.lower(): ", ".join(reply.headers.get_all(name)) for name in reply.headers}
             return Response(reply.status, received, reply.read().decode(reply.headers.get_content_charset("utf-8-sig")))
     except (OSError, HTTPException, ValueError):
@@ -64,6 +65,8 @@ class Credentials:
                 raise DefinitionError(f"auth needs a 'type' from {tuple(AUTH_SETTINGS)}")
             if absent := [name for name in AUTH_SETTINGS[kind] if name not in self.auth]:
                 raise DefinitionError(f"{kind} auth lacks {absent[0]!r}")
+            if self.auth.get("location", "header") != "header":
+                raise DefinitionError("an API key is sent only in a header, because request URLs are stored")
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Credentials:
@@ -117,10 +120,12 @@ class Connection:
         if urlsplit(url)[:2] == self._home:
             headers |= {name: str(value) for name, value in self._client.credentials.headers.items()}
             if self._auth:
-                headers["Authorization"] = self._authorization()
+                headers[self._auth.get("name", "Authorization")] = self._authorization()
         return headers
 
     def _authorization(self) -> str:
+        if self._auth["type"] == "api_key":
+            return self._auth["api_key"]
         if self._auth["type"] == "bearer":
             return f"Bearer {self._auth['token']}"
         if self._auth["type"] == "http_basic":
@@ -129,8 +134,9 @@ class Connection:
         return f"Bearer {self._access_token}"
 
     def _new_access_token(self) -> str:
-        grant = {"grant_type": "client_credentials"} | {name: self._auth[name] for name in ("client_id", "client_secret")}
-        form = urlencode(grant | (self._auth.get("access_token_request_data") or {})).encode()
+        login = {name: self._auth[name] for name in ("client_id", "client_secret")}
+        extras = self._auth.get("access_token_request_data") or {}
+        form = urlencode({"grant_type": "client_credentials", **login, **extras}).encode()
         headers = {"Accept": "application/json", "Content-Type": "application/x-www-form-urlencoded"}
         response = self._client.transport(self._auth["access_token_url"], headers, form)
         if response.status != 200:

@@ -7,45 +7,34 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import urlencode
 
-from headrace.errors import DefinitionError
-
-
-@dataclass(frozen=True)
-class OffsetPaging:
-    """Pages of `limit` items, up to an empty page or the total that the first page reports."""
-
-    limit: int
-    limit_param: str = "limit"
-    offset_param: str = "offset"
-    total_path: str | None = "total"
-
-    def __post_init__(self) -> None:
-        if not isinstance(self.limit, int) or self.limit < 1:
-            raise DefinitionError("an offset paginator needs a positive integer 'limit'")
+from headrace.sources.rest.paging import CountedPages, HeaderLinks, Paging, SinglePage
 
 
 @dataclass(frozen=True)
 class Endpoint:
     """One resource of an API.
 
-    Without `offsets`, paging is detected from each response: a `Link` header with `rel="next"` leads on, and a
-    response without one is the last or only page. `data_selector` is the path to a page's array of records, by
-    default `data` for offset paging and otherwise the body itself, which is written `$`.
+    `data_selector` is the path to a page's array of records. By default that is the body itself, written `$`, or
+    `data` where the paging needs room in the body.
     """
 
     name: str
     url: str = ""
     params: Mapping[str, Any] = field(default_factory=dict)
-    offsets: OffsetPaging | None = None
+    paging: Paging = field(default_factory=HeaderLinks)
     data_selector: str | None = None
 
+    @property
+    def is_counted(self) -> bool:
+        return isinstance(self.paging, CountedPages)
+
     @property
     def records_path(self) -> str:
-        return self.data_selector or ("data" if self.offsets else "$")
+        return self.data_selector or ("$" if isinstance(self.paging, HeaderLinks | SinglePage) else "data")
 
     def first_query(self) -> list[str]:
         """The encoded `name=value` pairs that request the first page."""
-        paging = {self.offsets.limit_param: self.offsets.limit, self.offsets.offset_param: 0} if self.offsets else {}
+        paging = {**self.paging.fixed_params, self.paging.param: self.paging.first} if self.is_counted else {}
         values = {
             name: str(value).lower() if isinstance(value, bool) else value
             for name, value in {**self.params, **paging}.items()

@@ -1,47 +1,48 @@
 """Reading a live API from the executors.
 
-Collections are fetched side by side. A link chain can only be followed page by page, but an offset-paged collection
-is also split into stripes of pages. Responses are written to shared storage as they come and judged from there, so
-no later step, and no lost executor, repeats a finished task's requests.
+Collections are fetched side by side. A chain can only be followed page by page, but a collection of counted pages
+is also split into stripes. Responses are written to shared storage as they come and judged from there, so no later
+step, and no lost executor, repeats a finished task's requests.
 """
 
 from __future__ import annotations
 
-import json
-import re
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
-from typing import Any
-from urllib.parse import quote_plus, urljoin
+from typing import NamedTuple
+from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from headrace.functions.documents import keys_of
-from headrace.functions.urls import NEXT_LINK
+from headrace.functions.columns import quoted, sql_text
 from headrace.sources.rest import pages
 from headrace.sources.rest.client import Client, Connection
 from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.pages import COLLECTION, Fetch
+from headrace.sources.rest.paging import peek
 from headrace.storage.scratch import materialize, materialize_measured
 
 STRIPE_PAGES = 16
 
 _PAGES_PER_BATCH = 64
-_RESPONSE_SCHEMA = pa.schema(
-    {
-        "start_url": pa.string(),
-        "page_no": pa.int64(),
-        "status_code": pa.int32(),
-        "body": pa.string(),
-        "attempts": pa.int64(),
-        "ending": pa.string(),
-    }
-)
+
+
+class _Visit(NamedTuple):
+    """One fetched page. `ending` says what it means if no page follows it."""
+
+    start_url: str
+    page_no: int
+    status_code: int | None
+    body: str | None
+    attempts: int
+    ending: str | None
+
+
+_VISIT_SCHEMA = pa.schema(zip(_Visit._fields, ("string", "int64", "int32", "string", "int64", "string")))
 
 
 @dataclass(frozen=True)
@@ -58,88 +59,76 @@ class LiveApi:
 
     def fetch(self, endpoint: Endpoint) -> Fetch:
         starts = self._start_urls(endpoint)
-        if endpoint.offsets:
-            responses = self._fetch_offsets(starts, endpoint)
-            collections = pages.judge_offsets(pages.inspect(responses, endpoint), endpoint.offsets.limit)
+        if endpoint.is_counted:
+            visits = self._fetch_counted(starts, endpoint)
+            collections = materialize(pages.judge_counted(visits, endpoint.paging.step))
         else:
-            responses, _ = self._request(starts, endpoint, _follow_links)
-            collections = pages.judge_chains(pages.inspect(responses, endpoint))
-        collections = materialize(collections)
-        bodies = responses.select(*COLLECTION, "page_no", F.col("page_no").alias("response_id"), "body")
+            visits, _ = self._request(starts, endpoint, _follow_chain)
+            collections = materialize(pages.judge_chains(visits))
+        bodies = visits.selectExpr(*COLLECTION, "page_no", "page_no AS response_id", "body")
         return Fetch(collections, pages.complete_pages(bodies, collections), endpoint.records_path)
 
     def _start_urls(self, endpoint: Endpoint) -> DataFrame:
-        slices = self.slices.get(endpoint.name, self.spark.range(1).select())
-        sliced = [F.concat(F.lit(f"{quote_plus(name)}="), F.url_encode(slices[name].cast("string"))) for name in slices.columns]
-        query = F.nullif(F.concat_ws("&", *sliced, *map(F.lit, endpoint.first_query())), F.lit(""))
-        start_url = F.concat_ws("&" if "?" in endpoint.url else "?", F.lit(endpoint.url), query)
-        return slices.select(start_url.alias("start_url")).distinct()
+        slices = self.slices.get(endpoint.name, self.spark.range(1, numPartitions=1).select())
+        sliced = [f"'{quote_plus(name)}=' || url_encode(CAST({quoted(name)} AS STRING))" for name in slices.columns]
+        query = f"array_join(array({', '.join([*sliced, *map(sql_text, endpoint.first_query())])}), '&')"
+        joint = "&" if "?" in endpoint.url else "?"
+        return slices.selectExpr(f"concat_ws('{joint}', {sql_text(endpoint.url)}, nullif({query}, '')) AS start_url")
 
-    def _fetch_offsets(self, starts: DataFrame, endpoint: Endpoint) -> DataFrame:
+    def _fetch_counted(self, starts: DataFrame, endpoint: Endpoint) -> DataFrame:
         """Fetch in waves that each reach `STRIPE_PAGES` times as far.
 
         The reported total may be absent or far too high. A stripe stops at its first empty page, so a wave wastes
         fewer requests than the collection has real pages.
         """
-        responses, has_more = self._request(starts.withColumn("first_page", F.lit(0)), endpoint, _read_stripe)
-        fetched = STRIPE_PAGES
-        while has_more:
-            progress = pages.offset_progress(pages.inspect(responses, endpoint), endpoint.offsets.limit)
-            unfinished = progress.where(f"NOT has_failed AND coalesce(last_page >= {fetched}, true)")
-            firsts = f"sequence({fetched}L, least(last_page, {fetched * STRIPE_PAGES - 1}L), {STRIPE_PAGES})"
+        visits, longest = self._request(starts.selectExpr("start_url", "0 AS first_page"), endpoint, _read_stripe)
+        reach = STRIPE_PAGES
+        while longest == reach:
+            progress = pages.counted_progress(visits, endpoint.paging.step)
+            unfinished = progress.where(f"NOT has_failed AND coalesce(last_page >= {reach}, true)")
+            firsts = f"sequence({reach}L, least(last_page, {reach * STRIPE_PAGES - 1}L), {STRIPE_PAGES})"
             stripes = unfinished.selectExpr("start_url", f"explode({firsts}) AS first_page")
-            wave, has_more = self._request(stripes, endpoint, _read_stripe)
-            responses, fetched = responses.unionByName(wave), fetched * STRIPE_PAGES
-        return responses
-
-    def _request(self, orders: DataFrame, endpoint: Endpoint, read: Callable[..., Iterator[tuple]]) -> tuple[DataFrame, bool]:
-        """Run `read` for each row of `orders`. Also tells whether any of them stopped before its collection's end."""
-        work = partial(_response_batches, read, self.client, endpoint)
-        fetched = orders.repartition(self.max_connections).mapInArrow(work, from_arrow_schema(_RESPONSE_SCHEMA))
-        responses, measured = materialize_measured(fetched, paused=F.count_if(F.col("ending") == "paused"))
-        return responses.withColumn("batch_no", F.lit(0)), measured["paused"] > 0
-
-
-def _response_batches(
-    read: Callable[..., Iterator[tuple]], client: Client, endpoint: Endpoint, batches: Iterator[pa.RecordBatch]
+            wave, longest = self._request(stripes, endpoint, _read_stripe)
+            visits, reach = visits.unionByName(wave), reach * STRIPE_PAGES
+        return visits
+
+    def _request(self, orders: DataFrame, endpoint: Endpoint, read: Callable) -> tuple[DataFrame, int]:
+        """Run `read` once for each distinct row of `orders`. Also tells how many pages deep any items were found."""
+        spread = orders.repartition(self.max_connections, *orders.columns).distinct()
+        work = partial(_visit_batches, read, self.client, endpoint)
+        responses = spread.mapInArrow(work, from_arrow_schema(_VISIT_SCHEMA)).selectExpr("*", "0 AS batch_no")
+        longest = "coalesce(max(IF(item_count > 0, page_no + 1, 0)), 0)"
+        visits, measured = materialize_measured(pages.inspect(responses, endpoint), longest=longest)
+        return visits, measured["longest"]
+
+
+def _visit_batches(
+    read: Callable[..., Iterator[_Visit]], client: Client, endpoint: Endpoint, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     connection = Connection(client, endpoint.url)
-    responses = (row for batch in batches for order in batch.to_pylist() for row in read(connection, endpoint, **order))
-    for chunk in batched(responses, _PAGES_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), schema=_RESPONSE_SCHEMA)
+    orders = (order for batch in batches for order in batch.to_pylist())
+    visits = (visit for order in orders for visit in read(connection, endpoint, **order))
+    for chunk in batched(visits, _PAGES_PER_BATCH):
+        yield pa.record_batch(list(zip(*chunk)), schema=_VISIT_SCHEMA)
 
 
-def _follow_links(connection: Connection, endpoint: Endpoint, start_url: str) -> Iterator[tuple]:
+def _follow_chain(connection: Connection, endpoint: Endpoint, start_url: str) -> Iterator[_Visit]:
     url, visited = start_url, set()
     while url and url not in visited:
+        page_no = len(visited)
         visited.add(url)
         response, attempts = connection.get(url)
-        link = re.search(NEXT_LINK, response.headers.get("link", "")) if response.status == 200 else None
-        url = urljoin(url, link[1]) if link and link[1] else None
-        yield start_url, len(visited) - 1, response.status, response.text, attempts, "cycle" if url else "complete"
+        url = endpoint.paging.next_url(url, response) if response.status == 200 else None
+        yield _Visit(start_url, page_no, response.status, response.text, attempts, "cycle" if url else "complete")
 
 
-def _read_stripe(connection: Connection, endpoint: Endpoint, start_url: str, first_page: int) -> Iterator[tuple]:
-    paging = endpoint.offsets
-    stripe = range(first_page, first_page + STRIPE_PAGES)
-    total = None
-    for page_no in stripe:
-        url = re.sub(rf"(?<=[?&]{re.escape(paging.offset_param)}=)0(?=&|$)", str(page_no * paging.limit), start_url)
-        response, attempts = connection.get(url)
-        yield start_url, page_no, response.status, response.text, attempts, "paused" if page_no == stripe[-1] else None
+def _read_stripe(connection: Connection, endpoint: Endpoint, start_url: str, first_page: int) -> Iterator[_Visit]:
+    paging, total = endpoint.paging, None
+    for page_no in range(first_page, first_page + STRIPE_PAGES):
+        response, attempts = connection.get(paging.page_url(start_url, page_no))
+        yield _Visit(start_url, page_no, response.status, response.text, attempts, None)
         if page_no == 0 and paging.total_path:
-            total = _peek(response.text, paging.total_path)
-        reached_total = type(total) is int and (page_no + 1) * paging.limit >= total
-        if response.status != 200 or reached_total or not _peek(response.text, endpoint.records_path):
+            total = peek(response, paging.total_path)
+        reached_total = type(total) is int and (page_no + 1) * paging.step >= total
+        if response.status != 200 or reached_total or not peek(response, endpoint.records_path):
             return
-
-
-def _peek(body: str | None, path: str) -> Any:
-    """A value of a response, only to tell whether another request is worth making."""
-    try:
-        value = json.loads(body)
-        for key in keys_of(path):
-            value = value[key]
-        return value
-    except (ValueError, TypeError, KeyError):
-        return None

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headrace.errors import BrokenCollection
 from headrace.functions import documents
+from headrace.operators.joins import join_skewed
 from headrace.operators.normalize import DOC, JsonRecords
 from headrace.sources.extract import Extract, as_rejects
 from headrace.sources.rest.endpoint import Endpoint
 
-COLLECTION = ["batch_no", "start_url"]
+COLLECTION = ("batch_no", "start_url")
 
 ITEM_RECORDS = JsonRecords(column="_item", link=("_start_url", "_page_no", "_item_no"))
-ARRIVAL_ORDER = ("_response_id", "_item_no")
+ARRIVAL_ORDER = ("_response_id", "_item_no", "_start_url")
 
 
 @dataclass(frozen=True)
@@ -32,57 +34,64 @@ class Fetch:
 
     def of_batch(self, batch_no: int) -> Fetch:
         """The part that comes from one recording."""
-        wanted = F.col("batch_no") == batch_no
+        wanted = f"batch_no = {batch_no}"
         return replace(self, collections=self.collections.where(wanted), pages=self.pages.where(wanted))
 
+    def broken(self) -> DataFrame:
+        return self.collections.where("outcome != 'complete'")
+
+    def raise_if_broken(self) -> None:
+        if example := self.broken().first():
+            raise BrokenCollection(f"{example.start_url} broke off after {example.pages} pages: {example.outcome}")
+
     def items(self) -> DataFrame:
         """One row per item, parsed in `DOC`, with its page's columns and its `item_no`."""
-        members = F.posexplode(documents.items("_page", self.records_path)).alias("item_no", DOC)
-        return documents.with_document(self.pages, "body", "_page").select(*COLLECTION, "page_no", "response_id", members)
+        members = f"posexplode({documents.items_sql('_page', self.records_path)}) AS (item_no, {DOC})"
+        parsed = documents.with_document(self.pages, "body", "_page")
+        return parsed.selectExpr(*COLLECTION, "page_no", "response_id", members)
 
     def rejects(self) -> DataFrame:
-        broken = self.collections.where("outcome != 'complete'")
-        return as_rejects(broken, reason="outcome", origin="start_url", record="to_json(struct(batch_no, pages, items))")
+        progress = "to_json(struct(batch_no, pages, items))"
+        return as_rejects(self.broken(), reason="outcome", origin="start_url", record=progress)
 
     def extract(self) -> Extract:
         """The items as `ITEM_RECORDS` for a load. An item that is no object is wrapped as `{"value": item}`."""
-        record = F.when(documents.is_object(DOC), F.col(DOC)).otherwise(F.to_variant_object(F.struct(F.col(DOC).alias("value"))))
-        places = [F.col(name).alias(f"_{name}") for name in ("start_url", "page_no", "item_no", "response_id")]
-        return Extract(self.items().select(*places, record.alias(ITEM_RECORDS.column)), self.rejects())
+        record = f"IF({documents.is_object_sql(DOC)}, {DOC}, to_variant_object(struct({DOC} AS value)))"
+        places = [f"{name} AS _{name}" for name in ("start_url", "page_no", "item_no", "response_id")]
+        return Extract(self.items().selectExpr(*places, f"{record} AS {ITEM_RECORDS.column}"), self.rejects())
 
 
 def inspect(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Replace each response's status and body by its `problem`, if any, its `item_count` and the `total` it reports."""
-    succeeded = F.col("status_code").eqNullSafe(200)
-    total_path = endpoint.offsets and endpoint.offsets.total_path
+    """Add each response's `problem`, if any, its `item_count` and the `total` that it reports."""
+    total_path = endpoint.is_counted and endpoint.paging.total_path
+    total = documents.typed_sql("_page", total_path, "bigint") if total_path else "CAST(NULL AS BIGINT)"
+    item_count = f"array_size({documents.items_sql('_page', endpoint.records_path)})"
+    problem = "CASE WHEN status_code IS DISTINCT FROM 200 THEN 'http_error' WHEN item_count IS NULL THEN 'bad_body' END"
     return (
-        documents.with_document(responses, F.when(succeeded, F.col("body")), "_page")
-        .withColumn("item_count", F.array_size(documents.items("_page", endpoint.records_path)))
-        .withColumn("total", documents.typed("_page", total_path, "bigint") if total_path else F.lit(None).cast("bigint"))
-        .withColumn("problem", F.when(~succeeded, "http_error").when(F.isnull("item_count"), "bad_body"))
-        .drop("_page", "status_code", "body")
+        documents.with_document(responses, "IF(status_code = 200, body, NULL)", "_page")
+        .selectExpr(*responses.columns, f"{item_count} AS item_count", f"{total} AS total")
+        .selectExpr("*", f"{problem} AS problem")
     )
 
 
-def _tally(visits: DataFrame, outcome: Column) -> DataFrame:
-    first_problem = F.expr("min_by(problem, IF(problem IS NULL, NULL, page_no))")
+def _tally(visits: DataFrame, outcome: str) -> DataFrame:
     return visits.groupBy(*COLLECTION).agg(
-        F.coalesce(first_problem, outcome).alias("outcome"),
-        F.count("item_count").alias("pages"),
-        F.coalesce(F.sum("item_count"), F.lit(0)).alias("items"),
-        F.sum(F.col("attempts") - 1).alias("extra_attempts"),
+        F.expr(f"coalesce(min_by(problem, IF(problem IS NULL, NULL, page_no)), {outcome}) AS outcome"),
+        F.expr("count(item_count) AS pages"),
+        F.expr("coalesce(sum(item_count), 0) AS items"),
+        F.expr("sum(attempts - 1) AS extra_attempts"),
     )
 
 
 def judge_chains(visits: DataFrame) -> DataFrame:
-    """Collections from the inspected pages of link chains, whose `ending` says what it means to stop there."""
-    return _tally(visits, F.max_by("ending", "page_no"))
+    """Collections from the inspected pages of chains, whose `ending` says what it means to stop there."""
+    return _tally(visits, "max_by(ending, page_no)")
 
 
-def offset_progress(visits: DataFrame, limit: int) -> DataFrame:
+def counted_progress(visits: DataFrame, step: int) -> DataFrame:
     """Per collection with a first page, its `last_page` if that is known yet, and whether a page `has_failed`."""
     first_empty = "min(IF(item_count = 0, page_no, NULL))"
-    last_by_total = f"min(IF(page_no = 0 AND total IS NOT NULL, (greatest(total, 1) - 1) DIV {limit}, NULL))"
+    last_by_total = f"min(IF(page_no = 0 AND total IS NOT NULL, (greatest(total, 1) - 1) DIV {step}, NULL))"
     return (
         visits.groupBy(*COLLECTION)
         .agg(
@@ -95,12 +104,13 @@ def offset_progress(visits: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def judge_offsets(visits: DataFrame, limit: int) -> DataFrame:
-    """Collections from inspected offset pages. Pages beyond the last needed one do not count."""
-    needed = visits.join(offset_progress(visits, limit), COLLECTION).where("last_page IS NULL OR page_no <= last_page")
-    return _tally(needed, F.expr("IF(count(*) - 1 = max(last_page), 'complete', 'missing_page')"))
+def judge_counted(visits: DataFrame, step: int) -> DataFrame:
+    """Collections from inspected counted pages. Pages beyond the last needed one do not count."""
+    placed = join_skewed(visits, counted_progress(visits, step), COLLECTION)
+    needed = placed.where("last_page IS NULL OR page_no <= last_page")
+    return _tally(needed, "IF(count(*) - 1 = max(last_page), 'complete', 'missing_page')")
 
 
 def complete_pages(visits: DataFrame, collections: DataFrame) -> DataFrame:
-    complete = collections.where("outcome = 'complete'").select(*COLLECTION, "pages")
-    return visits.join(complete, COLLECTION).where("page_no < pages").drop("pages")
+    complete = collections.where("outcome = 'complete'").selectExpr(*COLLECTION, "pages")
+    return join_skewed(visits, complete, COLLECTION).where("page_no < pages").drop("pages")

@@ -7,26 +7,31 @@ them belong to a complete collection.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headrace.errors import DefinitionError
 from headrace.functions import urls
 from headrace.operators.chains import follow_chains
-from headrace.operators.merge import best_row
+from headrace.operators.joins import join_skewed
+from headrace.operators.merge import best_row_sql
 from headrace.sources.rest import pages
-from headrace.sources.rest.endpoint import Endpoint, OffsetPaging
+from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.pages import COLLECTION, Fetch
+from headrace.sources.rest.paging import CountedPages, HeaderLinks
 from headrace.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RecordedApi:
-    """`exchanges` has one row per attempt: `response_id`, `batch_no`, `resource`, `url`, `status_code`,
-    `link_header` and `body`.
+    """`exchanges` has one row per attempt, with the columns `response_id`, `batch_no`, `resource`, `url`,
+    `status_code`, `link_header` and `body`.
 
     Each batch is a recording of its own, in which a URL's answer is its last attempt. Every recorded first page with
-    the endpoint's parameters starts a collection; in a link chain, that is a URL without `page_param`.
+    the endpoint's parameters starts a collection; in a chain, that is a URL without `page_param`.
     """
 
     exchanges: DataFrame
@@ -34,11 +39,13 @@ class RecordedApi:
 
     def fetch(self, endpoint: Endpoint, *more_resources: str) -> Fetch:
         """Read the endpoint's resource, together with any others that are requested and paged the same way."""
+        if not isinstance(endpoint.paging, HeaderLinks | CountedPages):
+            raise DefinitionError("a recording can be paged only by header links, offsets or page numbers")
         recorded = self.exchanges.where(F.col("resource").isin(endpoint.name, *more_resources))
         answers = _answers(recorded, endpoint)
-        if endpoint.offsets:
-            visits = _offset_visits(answers, endpoint, endpoint.offsets)
-            collections = materialize(pages.judge_offsets(visits, endpoint.offsets.limit))
+        if endpoint.is_counted:
+            visits = _counted_visits(answers, endpoint)
+            collections = materialize(pages.judge_counted(visits, endpoint.paging.step))
         else:
             visits = self._chain_visits(answers, endpoint)
             collections = materialize(pages.judge_chains(visits))
@@ -47,40 +54,46 @@ class RecordedApi:
         return Fetch(collections, bodies, endpoint.records_path)
 
     def _chain_visits(self, answers: DataFrame, endpoint: Endpoint) -> DataFrame:
-        targets = answers.selectExpr("batch_no", "url AS next_url", "response_id AS next")
+        # Last pages look up their own URL, because a shuffle would send all of their nulls to one task.
+        targets = answers.selectExpr("batch_no", "url AS target_url", "response_id AS target")
+        linked = (
+            answers.selectExpr("*", "coalesce(next_url, url) AS target_url")
+            .join(targets, ["batch_no", "target_url"], "left")
+            .selectExpr(*answers.columns, "IF(next_url IS NULL, NULL, target) AS next")
+        )
         is_start = urls.query_parameter(F.col("url"), self.page_param).isNull() & _requests(F.col("url"), endpoint)
-        linked = answers.join(targets, ["batch_no", "next_url"], "left")
         walks = follow_chains(linked.select(F.col("response_id").alias("node"), "next", is_start.alias("is_start")))
-        ending = F.when(F.isnull("next_url"), "complete").when(F.isnull("next"), "missing_page").otherwise("cycle")
-        return (
-            walks.selectExpr("start", "node AS response_id", "CAST(position AS INT) AS page_no")
-            .join(linked.withColumn("ending", ending), "response_id")
-            .join(answers.selectExpr("response_id AS start", "url AS start_url"), "start")
-        )
+        ending = "CASE WHEN next_url IS NULL THEN 'complete' WHEN next IS NULL THEN 'missing_page' ELSE 'cycle' END"
+        steps = walks.selectExpr("start", "node AS response_id", "CAST(position AS INT) AS page_no")
+        visits = steps.join(linked.selectExpr("*", f"{ending} AS ending"), "response_id")
+        return join_skewed(visits, answers.selectExpr("response_id AS start", "url AS start_url"), ["start"])
 
 
 def _answers(recorded: DataFrame, endpoint: Endpoint) -> DataFrame:
-    inspected = pages.inspect(recorded, endpoint)
-    inspected = inspected.withColumn("next_url", F.when(F.isnull("problem"), urls.next_link(F.col("link_header"))))
-    last_attempt = best_row(["response_id", "problem", "item_count", "total", "next_url"], ["response_id"])
-    answers = inspected.groupBy("batch_no", "url").agg(last_attempt.alias("answer"), F.count("*").alias("attempts"))
-    return materialize(answers.select("batch_no", "url", "answer.*", "attempts"))
+    next_url = F.when(F.isnull("problem"), urls.next_link(F.col("link_header")))
+    last_attempt = best_row_sql(["response_id", "problem", "item_count", "total", "next_url"], ["response_id"])
+    return materialize(
+        pages.inspect(recorded, endpoint)
+        .withColumn("next_url", next_url)
+        .groupBy("batch_no", "url")
+        .agg(F.expr(f"{last_attempt} AS answer"), F.expr("count(*) AS attempts"))
+        .selectExpr("batch_no", "url", "answer.*", "attempts")
+    )
 
 
 def _requests(url: Column, endpoint: Endpoint) -> Column:
-    wanted = F.lit(True)
-    for pair in endpoint.first_query():
-        wanted &= urls.has_parameter(url, pair)
-    return wanted
+    """Whether the URL has all the parameters of the endpoint's first page."""
+    return reduce(and_, (urls.has_parameter(url, pair) for pair in endpoint.first_query()), F.lit(True))
 
 
-def _offset_visits(answers: DataFrame, endpoint: Endpoint, paging: OffsetPaging) -> DataFrame:
-    offset_text = urls.query_parameter(F.col("url"), paging.offset_param)
-    offset = offset_text.try_cast("bigint")
-    is_requested = (offset >= 0) & (offset % paging.limit == 0) & (offset.cast("string") == offset_text)
+def _counted_visits(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    paging = endpoint.paging
+    asked = urls.query_parameter(F.col("url"), paging.param)
+    number = asked.try_cast("bigint")
     return (
-        answers.where(is_requested)
-        .withColumn("page_no", F.call_function("div", offset, F.lit(paging.limit)))
-        .withColumn("start_url", urls.with_parameter(F.col("url"), paging.offset_param, 0))
+        answers.withColumn("past_first", F.when(number.cast("string") == asked, number - paging.first))
+        .withColumn("page_no", F.expr(f"past_first DIV {paging.step}"))
+        .where(f"past_first >= 0 AND past_first = page_no * {paging.step}")
+        .withColumn("start_url", urls.with_parameter(F.col("url"), paging.param, paging.first))
         .where(_requests(F.col("start_url"), endpoint))
     )

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.functions.columns import quoted, sql_text
 from headrace.storage.folders import unique_name
 from headrace.storage.iceberg import IcebergTable
+from headrace.storage.parquet import ParquetTable
 from headrace.storage.scratch import new_folder
 from headrace.storage.state import StateStore
-from headrace.storage.tables import ParquetTable, Table
+from headrace.storage.tables import Table
 
 INTERNAL_PREFIX = "_ingest_"
 LEDGER = f"{INTERNAL_PREFIX}loads"
@@ -50,7 +51,8 @@ class Dataset:
     def table_names(self) -> list[str]:
         """The data tables, without the bookkeeping ones."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
-        return sorted(row.tableName for row in listed if not (row.isTemporary or row.tableName.startswith(INTERNAL_PREFIX)))
+        names = (row.tableName for row in listed if not row.isTemporary)
+        return sorted(name for name in names if not name.startswith(INTERNAL_PREFIX))
 
 
 @dataclass(frozen=True)

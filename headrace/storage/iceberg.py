@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from headrace.functions.columns import sql_text
-from headrace.operators.evolution import conform, evolve, retyped_fields
-from headrace.storage.tables import PART, Change, Table
+from headrace.operators.evolution import added_fields, conform, evolve, retyped_fields
+from headrace.storage.tables import PART, Change, Publish, Table, in_parts_sql
 
 
 def rest_catalog_settings(
@@ -34,33 +32,35 @@ def rest_catalog_settings(
 
 
 class IcebergTable(Table):
-    """A table whose every change is one snapshot, however many partitions it replaces."""
+    """A table whose every change is one snapshot, however many partitions it replaces.
+
+    Iceberg writes and commits in one step, so all of the work happens when a change is published.
+    """
+
+    def stage(self, change: Change) -> Publish:
+        return lambda: self._replace(change) if change.parts is None or not self.exists() else self._overwrite(change)
 
     def parts(self) -> set[str]:
         if not self.exists():
             return set()
-        return {row[0] for row in self.spark.table(f"{self.identifier}.partitions").select(f"partition.{PART}").collect()}
+        listed = self.spark.table(f"{self.identifier}.partitions").select(f"partition.{PART}").collect()
+        return {row[PART] for row in listed}
 
     def drop_part(self, part: str) -> None:
-        self.spark.sql(f"DELETE FROM {self.identifier} WHERE {PART} = {sql_text(part)}")
-
-    def stage(self, change: Change) -> Callable[[], int]:
-        return lambda: self._commit(change)
+        self.spark.sql(f"DELETE FROM {self.identifier} WHERE {in_parts_sql([part])}")
 
-    def _commit(self, change: Change) -> int:
-        rows = change.labelled()
-        if change.replaces is not None and self.exists():
-            stored = self.spark.table(self.identifier)
-            schema = evolve(stored.schema, rows.schema, mixed_as_text=True)
-            replaced = F.col(PART).isin(list(change.replaces))
-            rows = conform(rows, schema)
-            if not retyped_fields(stored.schema, schema):
-                if added := [field for field in schema if field.name not in stored.columns]:
-                    self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({StructType(added).toDDL()})")
-                rows, count = change.observed(rows)
-                rows.writeTo(self.identifier).overwrite(replaced)
-                return count()
-            rows = conform(stored.where(~replaced), schema).unionByName(rows)
-        rows, count = change.observed(rows)
+    def _replace(self, change: Change) -> int:
+        rows, count = change.with_counter(change.labelled())
         rows.writeTo(self.identifier).using("iceberg").partitionedBy(F.col(PART)).createOrReplace()
         return count()
+
+    def _overwrite(self, change: Change) -> int:
+        stored = self.schema()
+        schema = evolve(stored, change.rows.schema, mixed_as_text=True)
+        change = replace(change, rows=conform(change.rows, schema))
+        if retyped_fields(stored, schema):
+            return self._replace(self._with_other_parts(change))
+        self._add_columns(added_fields(stored, schema))
+        rows, count = change.with_counter(change.labelled())
+        rows.writeTo(self.identifier).overwrite(F.expr(in_parts_sql(change.parts)))
+        return count()

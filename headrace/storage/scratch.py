@@ -8,14 +8,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from headrace.errors import DefinitionError
+from headrace.functions.columns import quoted
 from headrace.storage.folders import TemporaryFolder, unique_name
 
-MAX_BROADCAST_ROWS = 500_000
-
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -26,9 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise DefinitionError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="headrace-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="headrace-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -50,35 +49,34 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, write them as Parquet and return the written copy."""
+    """Compute `rows` once, write them as Parquet and return the written copy.
+
+    Spark shreds a variant column when it writes one, which turns integers that stand beside fractions into decimals.
+    It leaves variants inside arrays alone, so they make the trip in one.
+    """
+    variants = [field.name for field in rows.schema if isinstance(field.dataType, VariantType)]
+    for name in variants:
+        rows = rows.withColumn(name, F.expr(f"array({quoted(name)})"))
     folder = new_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    for name in variants:
+        copy = copy.withColumn(name, F.expr(f"{quoted(name)}[0]"))
+    return copy
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint, for rows with parsed JSON, whose kinds of number Parquet would not keep."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+def measure(rows: DataFrame, /, **measures: str) -> dict[str, Any]:
+    """Compute SQL aggregates over all of `rows`."""
+    return rows.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).collect()[0].asDict()
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
-    """`rows` with aggregates on them that are computed in passing, by whatever action runs them first."""
+def observed(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, Observation]:
+    """`rows` with SQL aggregates on them that are computed in passing, by whatever action runs them first."""
     observation = Observation()
-    return rows.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
+    return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize` and `measure` in one pass."""
     rows, observation = observed(rows, **measures)
     return materialize(rows), observation.get
-
-
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    rows, observation = observed(rows, **measures)
-    return checkpoint(rows), observation.get
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute narrow, fixed-width rows once, and mark them for broadcast only if their count allows it."""
-    copy, measured = materialize_measured(rows, rows_written=F.count("*"))
-    return F.broadcast(copy) if measured["rows_written"] <= MAX_BROADCAST_ROWS else copy

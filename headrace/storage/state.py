@@ -7,41 +7,76 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from headrace.errors import DefinitionError
+from headrace.operators.cursor import IDENTITY
+from headrace.operators.joins import Keys, size_sql
 from headrace.storage.folders import Folder, unique_name
 from headrace.storage.scratch import observed
 
 
+@dataclass(frozen=True)
+class Advance:
+    """A cursor's next `mark`, with the `identities` of all rows loaded at exactly that value."""
+
+    cursor: str
+    mark: str
+    mark_type: str
+    identities: DataFrame
+
+
 @dataclass(frozen=True)
 class Position:
-    """How far one resource has been read.
+    """A written `Advance`: how far one resource has been read.
 
-    `mark` is the greatest value of `cursor` loaded, as text. The identities of the rows loaded at exactly that value
-    can be very many, so they are a Parquet table of `tie_count` rows in the store's subfolder `ties`.
+    The rows tied at a mark can be very many, so their identities are a Parquet table in the store's subfolder `ties`.
     """
 
     cursor: str
     mark: str
     mark_type: str
     ties: str
-    tie_count: int
+    ties_size: int
 
 
 @dataclass(frozen=True)
 class State:
-    """`lineage` tells this load's partitions from those of other loads, and of its own past if state is ever lost."""
+    """A load after its run number `load_seq`, which moved its cursors from `earlier_positions` to `positions`.
+
+    `lineage` tells this load's partitions from those of other loads, and of its own past if state is ever lost.
+    """
 
     lineage: str
     version: int = 0
-    load_seq: int = 0
+    load_seq: int | None = None
     positions: Mapping[str, Position] = field(default_factory=dict)
+    earlier_positions: Mapping[str, Position] = field(default_factory=dict)
     finished_ranges: tuple[str, ...] = ()
 
+    @property
+    def next_load_seq(self) -> int:
+        return (self.load_seq or 0) + 1
+
     def part(self, load_seq: int) -> str:
         """The partition that a run appends to."""
         return f"{self.lineage}_{load_seq}"
 
+    def positions_before(self, load_seq: int) -> Mapping[str, Position]:
+        """Where a run starts. A repeated run replaces its own rows, so it has to read them again."""
+        if self.load_seq is None or load_seq > self.load_seq:
+            return self.positions
+        if load_seq < self.load_seq and self.positions:
+            raise DefinitionError(f"run {load_seq} cannot be repeated: run {self.load_seq} has moved the cursors on")
+        return self.earlier_positions
+
+    def after_run(self, load_seq: int, moved: Mapping[str, Position]) -> State:
+        return replace(
+            self,
+            load_seq=load_seq if self.load_seq is None else max(load_seq, self.load_seq),
+            positions={**self.positions, **moved},
+            earlier_positions=self.positions_before(load_seq),
+        )
+
 
 class StateStore:
     """A folder of numbered JSON files, of which the highest is the current state."""
@@ -55,8 +90,9 @@ class StateStore:
         if not version:
             return None
         saved = json.loads(self.folder.read_text(_file_name(version)))
-        positions = {name: Position(**position) for name, position in saved["positions"].items()}
-        return State(saved["lineage"], version, saved["load_seq"], positions, tuple(saved["finished_ranges"]))
+        for member in ("positions", "earlier_positions"):
+            saved[member] = {name: Position(**position) for name, position in saved[member].items()}
+        return State(**saved | {"finished_ranges": tuple(saved["finished_ranges"])})
 
     def open(self) -> State:
         """The current state. A new one is saved at once, so that a retry of the first run finds its lineage."""
@@ -68,25 +104,27 @@ class StateStore:
         self.folder.create_text(_file_name(saved.version), json.dumps(asdict(saved), indent=1))
         return saved
 
-    def read_ties(self, position: Position) -> DataFrame:
-        return self.spark.read.schema("identity binary").parquet(f"{self.folder.url}/{position.ties}")
+    def read_ties(self, position: Position) -> Keys:
+        identities = self.spark.read.schema(f"{IDENTITY} binary").parquet(f"{self.folder.url}/{position.ties}")
+        return Keys(identities, [IDENTITY], position.ties_size)
 
-    def write_position(self, cursor: str, mark: str, mark_type: str, identities: DataFrame) -> Position:
+    def write_position(self, advance: Advance) -> Position:
         """Write the identities tied at a mark. They take effect when a state with the position is saved."""
         ties = f"ties/{unique_name('at_mark')}"
-        identities, observation = observed(identities, count=F.count("*"))
+        identities, observation = observed(advance.identities, size=size_sql(advance.identities.schema, [IDENTITY]))
         identities.write.parquet(f"{self.folder.url}/{ties}")
-        return Position(cursor, mark, mark_type, ties, observation.get["count"])
+        return Position(advance.cursor, advance.mark, advance.mark_type, ties, observation.get["size"])
 
     def copy_to(self, other: StateStore) -> None:
-        """Make this store's current state, with its ties, the current state of `other`."""
+        """Make this store's current state the current state of `other`, copying the ties that it lacks."""
         state = self.read()
-        if state is not None:
-            positions = {
-                name: other.write_position(at.cursor, at.mark, at.mark_type, self.read_ties(at))
-                for name, at in state.positions.items()
-            }
-            other.save(replace(state, positions=positions, version=other._latest_version()))
+        if state is None:
+            return
+        for position in {*state.positions.values(), *state.earlier_positions.values()}:
+            if not other.folder.holds(f"{position.ties}/_SUCCESS"):
+                # Ties are a set, so adding to what an interrupted copy has left does no harm.
+                self.read_ties(position).rows.write.mode("append").parquet(f"{other.folder.url}/{position.ties}")
+        other.save(replace(state, version=other._latest_version()))
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a doubling search finds the last one without listing years of them."""

@@ -8,46 +8,56 @@ have one writer at a time.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.functions.columns import quoted, sql_text
-from headrace.operators.evolution import conform, evolve, retyped_fields
-from headrace.storage.folders import Folder, unique_name
+from headrace.operators.evolution import conform
+from headrace.storage.folders import unique_name
 from headrace.storage.scratch import observed
 
 PART = "_part"
 LOAD_SEQ = "_load_seq"
 WHOLE = "all"
 
-# Every task writes a file into every partition it has rows for. Beyond this many partitions, a shuffle costs less.
-_MAX_UNCLUSTERED_PARTS = 4
+# Makes a staged change visible to readers, and gives the number of its rows that count as loaded.
+type Publish = Callable[[], int]
+
+
+def in_parts_sql(parts: Collection[str]) -> str:
+    return f"({PART} IN ({', '.join(map(sql_text, parts))}))" if parts else "false"
 
 
 @dataclass(frozen=True)
 class Change:
-    """New content for some of a table's partitions.
+    """New `rows` for the partitions `parts`, or for the whole table if that is None.
 
-    `part` is the partition of all rows, or an expression that gives each row's. `replaces` lists the partitions
-    whose content goes, and None stands for all. `counted` selects the rows that count as loaded.
+    `part_sql` gives each row's partition, and is needed only where there can be several. `counted` is the condition
+    under which a row counts as loaded.
     """
 
     rows: DataFrame
-    part: str | Column = WHOLE
-    replaces: Collection[str] | None = None
-    counted: Column | None = None
+    parts: Collection[str] | None = None
+    part_sql: str | None = None
+    counted: str = "true"
+
+    @property
+    def only_part(self) -> str | None:
+        if self.parts is None:
+            return None if self.part_sql else WHOLE
+        return next(iter(self.parts)) if len(self.parts) == 1 else None
 
     def labelled(self) -> DataFrame:
-        return self.rows.withColumn(PART, F.lit(self.part))
+        return self.rows.withColumn(PART, F.expr(self.part_sql or sql_text(self.only_part or WHOLE)))
 
-    def observed(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    def with_counter(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
         """`rows` with a counter on them, and the function that reads it once they are written."""
-        rows, observation = observed(rows, count=F.count("*") if self.counted is None else F.count_if(self.counted))
-        return rows, lambda: observation.get["count"]
+        rows, observation = observed(rows, loaded=f"count_if({self.counted})")
+        return rows, lambda: observation.get["loaded"]
 
 
 class Table(ABC):
@@ -70,118 +80,38 @@ class Table(ABC):
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier)
-        return (rows if parts is None else rows.where(F.col(PART).isin(list(parts)))).drop(PART)
+        return (rows if parts is None else rows.where(in_parts_sql(parts))).drop(PART)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return the stored table."""
-        self.stage(Change(rows))()
+        self.apply(Change(rows))
         return self.read()
 
     def append(self, rows: DataFrame) -> None:
-        part = unique_name("append")
-        self.stage(Change(rows, part, [part]))()
+        self.apply(Change(rows, [unique_name("append")]))
 
-    @abstractmethod
-    def parts(self) -> set[str]:
-        """The names of the table's partitions."""
+    def apply(self, change: Change) -> int:
+        publish = self.stage(change)
+        return publish()
 
     @abstractmethod
-    def drop_part(self, part: str) -> None:
-        """Take a partition out of the table, if it is there."""
+    def stage(self, change: Change) -> Publish:
+        """Prepare a change unseen by readers. The table's columns are added to and widened as the rows need."""
 
     @abstractmethod
-    def stage(self, change: Change) -> Callable[[], int]:
-        """Prepare a change unseen by readers. The returned function publishes it and gives its row count."""
-
-
-class ParquetTable(Table):
-    """An external Parquet table in the session catalog.
-
-    Rows are always written to a new folder and published by pointing a partition at it. A merge can therefore read
-    the table it replaces, running queries keep their files, and nothing is ever overwritten or deleted.
-    """
-
     def parts(self) -> set[str]:
-        if not self.exists():
-            return set()
-        return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()}
+        """The names of the table's partitions."""
 
+    @abstractmethod
     def drop_part(self, part: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {_partition(part)}")
-
-    def stage(self, change: Change) -> Callable[[], int]:
-        stored = self.schema()
-        schema = evolve(StructType() if change.replaces is None else stored, change.rows.schema, mixed_as_text=True)
-        change = replace(change, rows=conform(change.rows, schema))
-        if change.replaces is not None and retyped_fields(stored, schema):
-            change = self._with_other_parts(change)
-        folders, count = self._write_files(change)
-
-        def publish() -> int:
-            self._point_at(folders, change.replaces, stored, schema)
-            return count
+        """Take a partition out of the table, if it is there."""
 
-        return publish
+    def _add_columns(self, added: StructType) -> None:
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({added.toDDL()})")
 
     def _with_other_parts(self, change: Change) -> Change:
-        """Parquet files cannot be read under a wider type, so widening a column rewrites every partition."""
-        others = self.spark.table(self.identifier).where(~F.col(PART).isin(list(change.replaces)))
+        """The same change as a rewrite of the whole table, since old files cannot be read under another type."""
         labelled = change.labelled()
-        return Change(conform(others, labelled.schema).unionByName(labelled), F.col(PART), None, change.counted)
-
-    def _write_files(self, change: Change) -> tuple[dict[str, str], int]:
-        folder = f"{self.location}/{unique_name('data')}"
-        if isinstance(change.part, str):
-            rows, count = change.observed(change.rows)
-            rows.write.parquet(folder)
-            return {change.part: folder}, count()
-        rows = change.labelled()
-        if change.replaces is None or len(change.replaces) > _MAX_UNCLUSTERED_PARTS:
-            rows = rows.hint("rebalance", PART)
-        rows, count = change.observed(rows)
-        rows.write.partitionBy(PART).parquet(folder)
-        written = [name for name in Folder(self.spark, folder).names() if name.startswith(f"{PART}=")]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in written}, count()
-
-    def _point_at(
-        self, folders: Mapping[str, str], replaces: Collection[str] | None, stored: StructType, schema: StructType
-    ) -> None:
-        if not stored.fields:
-            self._create(self.identifier, schema, folders)
-            return
-        existing = self.parts()
-        emptied = (existing if replaces is None else existing.intersection(replaces)) - folders.keys()
-        reshaped = retyped_fields(stored, schema) or not set(stored.names) <= set(schema.names)
-        if reshaped or (replaces is None and emptied):
-            self._recreate(schema, folders)
-            return
-        if added := [field for field in schema if field.name not in stored.names]:
-            self.spark.sql(f"ALTER TABLE {self.identifier} ADD COLUMNS ({StructType(added).toDDL()})")
-        self._add_parts(self.identifier, {part: folders[part] for part in folders.keys() - existing})
-        for part in existing.intersection(folders):
-            self.spark.sql(f"ALTER TABLE {self.identifier} {_partition(part)} SET LOCATION {sql_text(folders[part])}")
-        for part in emptied:
-            self.drop_part(part)
-
-    def _create(self, identifier: str, schema: StructType, folders: Mapping[str, str]) -> None:
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {identifier} ({schema.toDDL()}, {PART} STRING) USING parquet "
-            f"PARTITIONED BY ({PART}) LOCATION {sql_text(self.location)}"
-        )
-        self._add_parts(identifier, folders)
-
-    def _recreate(self, schema: StructType, folders: Mapping[str, str]) -> None:
-        """Register the new content under another name first, so that no reader sees old and new rows together."""
-        successor = f"{self.namespace}.{unique_name('_ingest_next')}"
-        self._create(successor, schema, folders)
-        self.spark.sql(f"DROP TABLE {self.identifier}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.identifier}")
-
-    def _add_parts(self, identifier: str, folders: Mapping[str, str]) -> None:
-        if folders:
-            clauses = " ".join(f"{_partition(part)} LOCATION {sql_text(folder)}" for part, folder in folders.items())
-            self.spark.sql(f"ALTER TABLE {identifier} ADD {clauses}")
-
-
-def _partition(part: str) -> str:
-    return f"PARTITION ({PART} = {sql_text(part)})"
+        others = self.spark.table(self.identifier).where(f"NOT {in_parts_sql(change.parts)}")
+        return Change(conform(others, labelled.schema).unionByName(labelled), None, PART, change.counted)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.functions.times import utc_hour
-from headrace.monitoring.runs import FINAL_STATUSES, run_totals, typed_reports
+from headrace.monitoring.runs import IS_FINAL, run_totals, typed_reports
 from headrace.streaming.sinks import RunningTotals
 
 
 def completed_runs(reports: DataFrame) -> DataFrame:
     """The final reports of a stream or table, repeats included, by the UTC hour in which they ended."""
-    finals = typed_reports(reports.where(F.col("status").isin(*FINAL_STATUSES))).where("completed_at IS NOT NULL")
+    finals = typed_reports(reports.where(IS_FINAL)).where("completed_at IS NOT NULL")
     failed, hour_start = F.col("status") == "failed", utc_hour("completed_at")
     return finals.select("report_id", "spec_id", failed.alias("failed"), "rows_loaded", hour_start.alias("hour_start"))
 

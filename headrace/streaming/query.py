@@ -28,7 +28,8 @@ def start(stream: DataFrame, load: Load, sink: Sink, every: str | None = None) -
             sink(load, arrival, batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return stream.writeStream.foreachBatch(take).option("checkpointLocation", f"{load.state.folder.url}/stream").trigger(**trigger).start()
+    progress = f"{load.state.folder.url}/stream"
+    return stream.writeStream.foreachBatch(take).option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def drain(stream: DataFrame, load: Load, sink: Sink) -> None:
