@@ -29,7 +29,9 @@ def _row_count(table: Table) -> int:
     return table.read().count() if table.exists() else 0
 
 
-def load_billing(spark: SparkSession, base_url: str, credentials: Settings, runs: Mapping[int, Connectors]) -> DataFrame:
+def load_billing(
+    spark: SparkSession, base_url: str, credentials: Settings, runs: Mapping[int, Connectors]
+) -> DataFrame:
     """Load all resources into one dataset run after run, and note what each run wrote and left in each table."""
     warehouse, definition = Warehouse.temporary(spark), _definition("billing", base_url, credentials, *RESOURCES)
     dataset = warehouse.dataset(definition.dataset_name)

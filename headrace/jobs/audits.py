@@ -52,9 +52,9 @@ def snapshot_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def history_as_of_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each order with the tier and country that its customer had when the order was created."""
-    columns, newest, tracked = ("order_id", "customer_id", "created_at"), ("row_version", "batch_no"), ("tier", "country")
-    writes = read_table(spark, sf_dir, "db_orders").select(*columns, *newest)
-    orders = latest_per_key(writes, ["order_id"], newest).select(*columns)
+    columns, tracked = ("order_id", "customer_id", "created_at"), ("tier", "country")
+    writes = read_table(spark, sf_dir, "db_orders").select(*columns, "row_version", "batch_no")
+    orders = latest_per_key(writes, ["order_id"], ["row_version", "batch_no"]).select(*columns)
     customers = snapshot_history(read_table(spark, sf_dir, "db_customers"), ["customer_id"], tracked, RUN_TIME_SQL)
     joined = join_as_of(orders, customers, ["customer_id"], "created_at")
     return joined.selectExpr(*columns, f"{VALID_FROM} AS valid_from", *tracked)

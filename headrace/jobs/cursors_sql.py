@@ -48,7 +48,7 @@ sound AS (SELECT db_stock.* FROM db_stock JOIN runs USING (batch_no) WHERE undat
 SELECT batch_no, CASE WHEN undated = 0 THEN 'success' ELSE 'failed' END AS status, count(counted_on) AS rows_loaded,
        max(max(counted_on)) OVER (ORDER BY batch_no) AS mark,
        CASE WHEN undated = 0 THEN ''
-            ELSE 'cursor ''counted_on'' is null in ' || undated || ' rows of ''db_stock''' END AS error_message
+            ELSE '''db_stock'' has ' || undated || ' rows without ''counted_on''' END AS error_message
 FROM runs LEFT JOIN {sql.loaded_by_cursor("sound", "counted_on", "product_id, depot_id")} USING (batch_no)
 GROUP BY batch_no, undated
 """

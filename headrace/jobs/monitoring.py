@@ -72,7 +72,8 @@ def run_failure_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     features = materialize(failure_risk.run_features(*reports_and_specs(spark, sf_dir)))
     is_training = F.expr(f"started_at < {moment_sql(NOW - RUN_INTERVAL)}")
     model = store(failure_risk.fit(features.where(is_training)), "failure_model")
-    return failure_risk.score(features.where(~is_training), model).select("report_id", "spec_id", "failed", "failure_risk")
+    scored = failure_risk.score(features.where(~is_training), model)
+    return scored.select("report_id", "spec_id", "failed", "failure_risk")
 
 
 def error_message_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -83,9 +83,10 @@ def rest_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     fetch = replace(fetch, pages=materialize(fetch.pages))
     for batch_no in run_numbers(fetch.collections):
         load.run({resource: fetch.of_batch(batch_no).extract()}, batch_no).raise_if_failed()
-    invoices = load.dataset.read("invoices").select("id", "status", "total_cents", "payer__country", "updated_at", LOAD_SEQ)
+    columns = ("id", "status", "total_cents", "payer__country", "updated_at")
+    invoices = load.dataset.read("invoices").select(*columns, LOAD_SEQ)
     counted = with_child_count(invoices, load.dataset.read("invoices__lines"), "line_count")
-    return with_load_seq(counted, *counted.drop(LOAD_SEQ).columns)
+    return with_load_seq(counted, *columns, "line_count")
 
 
 def rest_paging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def _chain_steps(resources: str, wanted: str = "true") -> str:
             SELECT batch_no, url AS start_url, url, CAST([] AS VARCHAR[]) AS visited
             FROM answers WHERE NOT regexp_matches(url, '[?&]page=') AND {wanted}
             UNION ALL
-            SELECT batch_no, start_url, next_url, list_append(visited, url) FROM steps JOIN answers USING (batch_no, url)
+            SELECT batch_no, start_url, next_url, list_append(visited, url)
+            FROM steps JOIN answers USING (batch_no, url)
             WHERE NOT list_contains(visited, url) AND status_code = 200 AND json_type(page) = 'ARRAY'
               AND next_url IS NOT NULL)
         SELECT batch_no, start_url, CAST(len(visited) AS INT) AS page_no, response_id, page, attempts,

@@ -25,7 +25,8 @@ def tree_nodes(records: DataFrame, children: str, fields: Sequence[str]) -> Data
     carried = all_quoted(name for name in records.columns if name != DOC)
     below = f"coalesce({items_sql(DOC, (children,))}, array())"
     own = f"struct({', '.join(fields)}, size({below}) AS child_count)"
-    nodes = records.selectExpr(*carried, "CAST(array() AS ARRAY<INT>) AS _steps", f"{own} AS _own", f"{below} AS _below")
+    no_steps = "CAST(array() AS ARRAY<INT>)"
+    nodes = records.selectExpr(*carried, f"{no_steps} AS _steps", f"{own} AS _own", f"{below} AS _below")
     finished = []
     while True:
         for _ in range(_LEVELS_PER_PASS):

@@ -81,7 +81,9 @@ def _unseen(offer: Offer, position: Position | None, store: StateStore) -> DataF
     return cursors.drop_loaded(rows, offer.cursor, position.mark, offer.identity, store.read_ties(position))
 
 
-def _screen(offer: Offer, rows: DataFrame, position: Position | None, volatile: bool) -> tuple[DataFrame, dict[str, Any]]:
+def _screen(
+    offer: Offer, rows: DataFrame, position: Position | None, volatile: bool
+) -> tuple[DataFrame, dict[str, Any]]:
     """Judge and measure the rows. They are copied if reading them again could differ, or would mean parsing again."""
     rows = rows.selectExpr("*", f"{offer.fault_sql()} AS {_FAULT}")
     rows = rows.selectExpr("*", f"IF({_FAULT} IS NULL, NULL, {offer.text_sql}) AS {_REJECTED_TEXT}")

@@ -89,8 +89,8 @@ class Connectors:
 
     def _files(self, spark: SparkSession, definition: Definition) -> Sources:
         config, credentials = definition.config, definition.credentials
-        access = ("access_key_id", "secret_access_key", "endpoint_url", "region")
-        bucket = self.bucket(Bucket(config["bucket_url"], **{it: credentials[it] for it in access if credentials.get(it)}))
+        given = filter(credentials.get, ("access_key_id", "secret_access_key", "endpoint_url", "region"))
+        bucket = self.bucket(Bucket(config["bucket_url"], **{name: credentials[name] for name in given}))
         resource = _resource(definition, {"name": "filesystem", **config, "primary_key": PATH})
         if "file_format" in config:
             resource = replace(resource, content=FileRecords(bucket, config["file_format"], config.get("columns")))

@@ -50,7 +50,8 @@ def withdraw(load: Load, load_seq: int, raw: Resource, current: Resource) -> Non
     log, table, key = load.dataset.table(raw.name), load.dataset.table(current.name), current.primary_key
     log.drop_part(load.state.open().part(load_seq))
     withdrawn = table.read().where(f"{LOAD_SEQ} = {load_seq}")
-    touched = measure(withdrawn, parts=f"collect_set({part_sql(current, key[0])})", size=size_sql(withdrawn.schema, key))
+    parts = f"collect_set({part_sql(current, key[0])})"
+    touched = measure(withdrawn, parts=parts, size=size_sql(withdrawn.schema, key))
     keys = Keys(withdrawn, key, touched["size"])
     latest = latest_per_key(keys.keep_in(log.read()), key, all_quoted([LOAD_SEQ, *current.ranked_by]))
     restored = latest.selectExpr("*", f"true AS {RESTORED}")

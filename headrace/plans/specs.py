@@ -79,9 +79,10 @@ def named_resources(specs: DataFrame, *carried: str) -> DataFrame:
         CASE WHEN is_api THEN {items_sql("config", "resources")}
              WHEN has_table_entries THEN {_TABLE_ENTRIES}
              ELSE {items_sql("config", "tables")} END"""
+    auth_type = typed_sql("credentials", "auth.type", "text")
     auth_kind = f"""
         CASE WHEN NOT is_api THEN NULL
-             WHEN {has_sql("credentials", "auth")} THEN coalesce({typed_sql("credentials", "auth.type", "text")}, 'none')
+             WHEN {has_sql("credentials", "auth")} THEN coalesce({auth_type}, 'none')
              WHEN {has_sql("credentials", "api_key")} THEN 'bearer'
              ELSE 'none' END"""
 

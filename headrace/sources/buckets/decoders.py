@@ -70,16 +70,22 @@ def decode_pieces(
 
 
 def trace_quoting(bucket: Bucket, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each CSV piece, whether it ends inside a quoted field if it starts outside one, and if it starts inside."""
+    """The `quoting_after` each piece, as rows of `QUOTING_SCHEMA`."""
     files, root = bucket.open()
     for piece in _pieces(batches):
-        states = [False, True]
         with _open_file(files, root + piece.relative_path) as stream:
-            for block in _line_blocks(stream, piece):
-                states = [_ends_quoted(block, state) for state in states]
+            states = quoting_after(stream, piece)
         yield pa.record_batch([[value] for value in (piece.relative_path, piece.end, *states)], schema=QUOTING_SCHEMA)
 
 
+def quoting_after(stream: BinaryIO, piece: Piece) -> list[bool]:
+    """Whether a CSV piece ends inside a quoted field if it starts outside one, and if it starts inside."""
+    states = [False, True]
+    for block in _line_blocks(stream, piece):
+        states = [_ends_quoted(block, state) for state in states]
+    return states
+
+
 def text_lines(stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
     return ({"_text": pa.array(block.split(b"\n"))} for block in _line_blocks(stream, piece))
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import json
-import time
 from base64 import b64encode
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from http.client import HTTPException
+from time import sleep
 from typing import Any, NamedTuple
 from urllib.parse import urlencode, urljoin, urlsplit
 from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandler, Request, UnknownHandler
@@ -109,7 +109,7 @@ class Connection:
             elif response.status in _PASSING_FAILURES:
                 asked = response.headers.get("retry-after", "")
                 wait = int(asked) if asked.isdecimal() else self._client.first_wait * 2 ** (attempt - 1)
-                time.sleep(min(wait, self._client.max_wait))
+                sleep(min(wait, self._client.max_wait))
             else:
                 break
         return response, attempt

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from decimal import Decimal
+from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -112,7 +112,7 @@ class Database:
         connections = min(self.max_connections, int(total) // self.min_rows_per_connection)
         if connections < 2:
             return []
-        spans = [(high - low, name, low, high) for name, low, high in zip(columns, ends[::2], ends[1::2]) if low != high]
+        spans = [(high - low, name, low, high) for name, (low, high) in zip(columns, batched(ends, 2)) if low != high]
         divisions = {}
         for _, name, low, high in sorted(spans, reverse=True):
             starts = ranges.slot_starts(low, high, connections * _SLOTS_PER_CONNECTION)

@@ -25,6 +25,12 @@ def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run `result` and return the plan that adaptive execution ended with."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def _comparable(value):
     if isinstance(value, float):
         return f"{round(value, 9) + 0.0:.10g}"
@@ -35,10 +41,8 @@ def _comparable(value):
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     found, wanted = Counter(map(_comparable, tuples(result))), Counter(map(_comparable, expected))
-    extra, missing = found - wanted, wanted - found
-    assert not (extra or missing), (
-        f"{extra.total()} unexpected rows such as {list(extra)[:3]}; {missing.total()} missing such as {list(missing)[:3]}"
-    )
+    extra, missing = list((found - wanted).elements()), list((wanted - found).elements())
+    assert found == wanted, f"{len(extra)} extra rows like {extra[:3]}; {len(missing)} missing like {missing[:3]}"
 
 
 def assert_same_as_sql(result: DataFrame | pa.Table, sql: str, folder: str) -> None:
