@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from pathlib import Path
@@ -54,7 +54,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     run = commands.add_parser("run", parents=[target], help="run one definition now")
-    run.add_argument("definition", type=Path, help="a JSON file")
+    run.add_argument("definition", type=_json_object, help="a JSON file")
     run.set_defaults(command=_run)
 
     poll = commands.add_parser("poll", parents=[target], help="run the definitions that are due")
@@ -72,6 +72,13 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _json_object(path: str) -> dict:
+    try:
+        return dict(json.loads(Path(path).read_text(encoding="utf-8")))
+    except (OSError, ValueError, TypeError) as error:
+        raise ArgumentTypeError(f"cannot read one JSON object from {path}: {error}") from None
+
+
 def _worker(options: Namespace) -> Worker:
     """Without a metastore, Spark would forget the tables when the process ends."""
     spark = build_session(settings={} if options.catalog else {"spark.sql.catalogImplementation": "hive"})
@@ -83,7 +90,7 @@ def _worker(options: Namespace) -> Worker:
 
 
 def _run(options: Namespace) -> int:
-    definition = Definition.from_spec(json.loads(options.definition.read_text()))
+    definition = Definition.from_spec(options.definition)
     return _print_reports([_worker(options).run(definition)])
 
 

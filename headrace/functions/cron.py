@@ -35,12 +35,19 @@ _NEXT_TWO_MONTHS = f"""
                       AND (_cron.either_day OR array_min(_cron.days) <= day(last_day(m)))), 1, 2)
 """
 
+_IS_TICK_DAY = """
+    d -> (d > _from.day OR d = _from.day AND _later_today IS NOT NULL)
+         AND CAST(array_contains(_cron.days, day(d)) AS INT)
+             + CAST(array_contains(_cron.weekdays, dayofweek(d) - 1) AS INT) >= IF(_cron.either_day, 1, 2)
+         AND array_contains(_cron.months, month(d))
+"""
+
+# Most schedules tick within a week, which spares them the search by months.
 _NEXT_DAY = f"""
-    array_min(filter(
-        flatten(transform({_NEXT_TWO_MONTHS}, m -> transform(sequence(1, day(last_day(m))), n -> date_add(m, n - 1)))),
-        d -> (d > _from.day OR d = _from.day AND _later_today IS NOT NULL)
-             AND CAST(array_contains(_cron.days, day(d)) AS INT)
-                 + CAST(array_contains(_cron.weekdays, dayofweek(d) - 1) AS INT) >= IF(_cron.either_day, 1, 2)))
+    coalesce(
+        array_min(filter(transform(sequence(0, 7), n -> date_add(_from.day, n)), {_IS_TICK_DAY})),
+        array_min(filter(flatten(transform({_NEXT_TWO_MONTHS}, m -> transform(sequence(0, 30), n -> date_add(m, n)))),
+                         {_IS_TICK_DAY})))
 """
 
 _TICK = """

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
+from headrace.plans.reports import Report
 from headrace.plans.worker import Worker
-from headrace.session import in_parallel, literal_rows
+from headrace.session import in_parallel
 from headrace.storage.dataset import INTERNAL_PREFIX, QUARANTINE, Warehouse
 from headrace.storage.tables import Table
 
@@ -25,8 +28,14 @@ def _definition(name: str, base_url: str, credentials: Settings, *resources: str
     return Definition(name, name, "rest_api", config, credentials)
 
 
-def _row_count(table: Table) -> int:
-    return table.read().count() if table.exists() else 0
+def _size_after(report: Report, table: Table) -> DataFrame:
+    rows = table.read() if table.exists() else table.spark.range(0)
+    return rows.selectExpr(
+        f"{report.load_seq}L AS load_seq",
+        f"'{table.name}' AS table_name",
+        f"{report.table_rows.get(table.name, 0)}L AS rows_loaded",
+        "count(*) AS table_rows",
+    )
 
 
 def load_billing(
@@ -36,14 +45,13 @@ def load_billing(
     warehouse, definition = Warehouse.temporary(spark), _definition("billing", base_url, credentials, *RESOURCES)
     dataset = warehouse.dataset(definition.dataset_name)
     tables = [dataset.table(name) for name in (*RESOURCES, "invoices__lines")]
-    notes = []
+    sizes = dataset.table("table_sizes")
+    sizes.create(StructType.fromDDL("load_seq bigint, table_name string, rows_loaded bigint, table_rows bigint"))
     for load_seq, connectors in runs.items():
         report = Worker(warehouse, connectors).run(definition, load_seq)
         report.raise_if_failed()
-        for table, size in zip(tables, in_parallel(spark, _row_count, tables)):
-            written = report.table_rows.get(table.name, 0)
-            notes.append({"load_seq": load_seq, "table_name": table.name, "rows_loaded": written, "table_rows": size})
-    return literal_rows(spark, notes, "load_seq bigint, table_name string, rows_loaded bigint, table_rows bigint")
+        sizes.append(reduce(DataFrame.union, (_size_after(report, table) for table in tables)))
+    return sizes.read()
 
 
 def load_under_each_login(

@@ -10,7 +10,9 @@ FROM db_customers WHERE batch_no = (SELECT max(batch_no) FROM db_customers)
 """
 
 _SHOP_RUNS = """(
-    SELECT batch_no FROM db_orders UNION SELECT batch_no FROM db_customers UNION SELECT batch_no FROM db_events)"""
+    SELECT unnest(coalesce(list(batch_no), [1])) AS batch_no FROM (
+        SELECT batch_no FROM db_orders UNION SELECT batch_no FROM db_customers
+        UNION SELECT batch_no FROM db_events))"""
 
 SHOP_ROWS_BY_DISPOSITION = f"""
 SELECT 'db_orders' AS table_name, order_id AS record_id, CAST(max(batch_no) AS BIGINT) AS load_seq

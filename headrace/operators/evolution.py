@@ -77,6 +77,10 @@ def evolve(stored: StructType, offered: StructType, mixed_as_text: bool = False)
     return StructType(list(fields.values()))
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def added_fields(stored: StructType, evolved: StructType) -> StructType:
     return StructType([field for field in evolved if field.name not in stored.names])
 

@@ -31,7 +31,8 @@ type Steps = tuple[str | None, ...]
 # A path with the kind of a value found there, which is None for null.
 type _Finding = tuple[Steps, str | None]
 
-_KEY_WITH_CAPITAL = r'"[^"\\\p{Lu}]*+[\\\p{Lu}][^"]*+"\s*:'
+# The end of a key, from its last character that may have another case: a capital, an escape or one beyond ASCII.
+_KEY_WITH_CAPITAL = r'[A-Z\\\P{ASCII}][^"A-Z\\\P{ASCII}]*+"\s*:'
 _UNTRUSTED = "UNTRUSTED"
 _MIXED = "mixed"
 

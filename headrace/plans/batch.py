@@ -14,7 +14,7 @@ from headrace.operators import cursor as cursors
 from headrace.operators.joins import size_sql
 from headrace.operators.normalize import DOC
 from headrace.operators.shapes import merged_shape_sql
-from headrace.plans.key_ranges import part_sql
+from headrace.plans.layouts import range_part_sql
 from headrace.plans.offer import Offer
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract, as_rejects
@@ -29,19 +29,23 @@ _REJECTED_TEXT = "_rejected_text"
 class Batch:
     """The `rows` that one resource loads in one run; JSON records are parsed in `DOC`.
 
-    The rest is what screening has learned in passing, if it had to look at the rows at all: the `parts` that a merge
-    touches, the size of its keys, the merged `shape` of JSON records, and the cursor's `advance`.
+    The rest is what screening has learned in passing, if it had to look at the rows at all: their `row_count`, the key
+    ranges that a merge touches, the size of its keys, the merged `shape` of JSON records, and the cursor's `advance`.
     """
 
     resource: Resource
     rows: DataFrame
     rejects: Sequence[DataFrame]
-    is_empty: bool = False
+    row_count: int | None = None
     parts: Sequence[str] = ()
     key_size: int | None = None
     shape: str | None = None
     advance: Advance | None = None
 
+    @property
+    def is_empty(self) -> bool:
+        return self.row_count == 0
+
 
 def take_batch(resource: Resource, extract: Extract, position: Position | None, store: StateStore) -> Batch:
     """Screen an extract. This takes one pass over it, or none if the resource has nothing to check."""
@@ -62,7 +66,7 @@ def take_batch(resource: Resource, extract: Extract, position: Position | None,
         resource=resource if is_empty else offer.resource,
         rows=accepted.drop(_FAULT, _REJECTED_TEXT, *offer.helpers),
         rejects=rejects,
-        is_empty=is_empty,
+        row_count=measured["accepted"],
         parts=measured.get("parts", ()),
         key_size=measured.get("key_size"),
         shape=measured.get("shape"),
@@ -110,7 +114,7 @@ def _measures(offer: Offer, position: Position | None) -> dict[str, str]:
             greatest = f"greatest({greatest}, {cursors.bound_sql(offer.rows, offer.cursor, position.mark)})"
         measures["mark"] = cursors.mark_text_sql(greatest, offer.rows.schema[offer.cursor].dataType)
     if offer.resource.disposition == "merge":
-        measures["parts"] = f"collect_set({if_accepted(part_sql(offer.resource, offer.key[0]))})"
+        measures["parts"] = f"collect_set({if_accepted(range_part_sql(offer.resource, offer.key[0]))})"
         measures["key_size"] = size_sql(offer.rows.schema, offer.key)
     return measures
 

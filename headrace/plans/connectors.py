@@ -28,6 +28,9 @@ from headrace.sources.sql.database import Database
 
 log = logging.getLogger(__name__)
 
+# A file that comes again makes a merge rewrite the records of about this many files.
+_PART_FILES = 1_000
+
 
 class Api(Protocol):
     def fetch(self, endpoint: Endpoint) -> Fetch: ...
@@ -92,6 +95,9 @@ class Connectors:
         given = filter(credentials.get, ("access_key_id", "secret_access_key", "endpoint_url", "region"))
         bucket = self.bucket(Bucket(config["bucket_url"], **{name: credentials[name] for name in given}))
         resource = _resource(definition, {"name": "filesystem", **config, "primary_key": PATH})
+        if resource.strategy != "scd2":
+            # A listing has each path once, so there is nothing to rank or to patch.
+            resource = replace(resource, strategy="replace-group", keys_per_part=resource.keys_per_part or _PART_FILES)
         if "file_format" in config:
             resource = replace(resource, content=FileRecords(bucket, config["file_format"], config.get("columns")))
         return {resource: lambda bound: list_files(spark, bucket, *_one_or_more(config.get("file_glob")))}
@@ -114,6 +120,7 @@ def _resource(definition: Definition, entry: Settings, natural_key: Callable[[],
         order_by=_one_or_more(entry.get("order_by")),
         delete_flag=entry.get("delete_flag"),
         key_range=entry.get("key_range"),
+        keys_per_part=entry.get("keys_per_part"),
     )
 
 

@@ -139,7 +139,8 @@ class Load:
             ties = batch.advance and submit(self.state.write_position, batch.advance)
             family = unpack(self.dataset, batch)
             writes = _PLANS[resource.disposition](family, run)
-            tables = {write.table.name: submit(write.stage, run) for write in writes}
+            # The root table is published last, because a repeated run finds the old child rows through it.
+            tables = {write.table.name: submit(write.stage, run) for write in reversed(writes)}
             notes = plan_bookkeeping(self.dataset, family, writes, run)
             tables |= {write.table.name: submit(write.stage, run) for write in notes}
         return _Staged({name: staging.result() for name, staging in tables.items()}, ties and ties.result())

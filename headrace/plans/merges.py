@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +14,15 @@ from headrace.operators.evolution import conform, no_rows
 from headrace.operators.joins import Keys
 from headrace.operators.naming import root_column
 from headrace.operators.normalize import DOC
-from headrace.plans.key_ranges import CLOSED_PREFIX, Rewrite
+from headrace.plans.layouts import CLOSED_PREFIX, KeyRanges, RunParts
 from headrace.plans.unpack import RECORD_DIGEST, Child, Family
 from headrace.plans.writes import Run, Write, appended
 from headrace.session import in_parallel
 from headrace.storage.scratch import materialize
-from headrace.storage.tables import LOAD_SEQ, Change
+from headrace.storage.tables import LOAD_SEQ, Change, Table
+
+# Gives the change that removes a table's rows with some keys and adds other rows.
+type _Replacing = Callable[[Table, Keys, DataFrame], Change]
 
 
 def plan_merge(family: Family, run: Run) -> list[Write]:
@@ -51,9 +56,11 @@ def _replace_group(family: Family, run: Run) -> list[Write]:
 
 
 def _replace_keys(family: Family, inserted: DataFrame, run: Run) -> list[Write]:
-    keys, rows = _keys(family, family.rows), run.stamped(inserted)
-    root = Write(family.table, _rewrite(family, rows).replacing(keys, rows))
-    return [root, *_replace_children(family, keys, inserted, run)]
+    batch, keys, replacing = family.batch, _keys(family, family.rows), _in_key_ranges(family)
+    if batch.resource.keys_per_part:
+        replacing = RunParts.find(family.table, batch.resource, keys, batch.row_count, run.part).replacing
+    root = Write(family.table, replacing(family.table, keys, run.stamped(inserted)))
+    return [root, *_each_child(family, partial(_replace_child_rows, replacing, keys, inserted, run))]
 
 
 def _keep_newest(family: Family, run: Run) -> list[Write]:
@@ -63,9 +70,10 @@ def _keep_newest(family: Family, run: Run) -> list[Write]:
     def newest(stored: DataFrame) -> DataFrame:
         return merge.keep_newest(stored, conform(rows, stored.schema), family.key, _order(family, stored))
 
-    change = _rewrite(family, rows).merging(newest, _keys(family, family.rows))
+    change = _ranges(family, rows).merging(newest, _keys(family, family.rows))
     parents = _taken(family, winners, change, run)
-    return [Write(family.table, change), *_replace_children(family, _keys(family, parents), parents, run)]
+    replace_rows = partial(_replace_child_rows, _in_key_ranges(family), _keys(family, parents), parents, run)
+    return [Write(family.table, change), *_each_child(family, replace_rows)]
 
 
 def _upsert(family: Family, run: Run) -> list[Write]:
@@ -81,10 +89,10 @@ def _upsert(family: Family, run: Run) -> list[Write]:
     def patch_child(child: Child) -> Write:
         mentioning = family.rows.where(child.mentioned_sql)
         parents = merge.latest_per_key(mentioning, family.key, _rank(family))
-        return _replace_child_rows(family, child, _keys(family, mentioning), parents, run)
+        return _replace_child_rows(_in_key_ranges(family), _keys(family, mentioning), parents, run, child)
 
-    change = _rewrite(family, run.stamped(family.rows)).merging(patched, _keys(family, family.rows))
-    return [Write(family.table, change), *in_parallel(family.table.spark, patch_child, family.children)]
+    change = _ranges(family, run.stamped(family.rows)).merging(patched, _keys(family, family.rows))
+    return [Write(family.table, change), *_each_child(family, patch_child)]
 
 
 def _scd2(family: Family, run: Run) -> list[Write]:
@@ -100,13 +108,13 @@ def _scd2(family: Family, run: Run) -> list[Write]:
         return history.merge_history(stored, batch, key, tracked, run.at, resource.closes_missing_keys)
 
     keys = None if resource.closes_missing_keys else _keys(family, family.rows)
-    change = _history_rewrite(family, history.opened_at(rows, run.at), run).merging(versioned, keys)
+    change = _open_versions(family, history.opened_at(rows, run.at), run).merging(versioned, keys)
     parents = _taken(family, winners, change, run)
     children = [appended(it.table, it.extract(parents), run, resource.mixed_as_text) for it in family.children]
     return [Write(family.table, change), *children]
 
 
-def _history_rewrite(family: Family, offered: DataFrame, run: Run) -> Rewrite:
+def _open_versions(family: Family, offered: DataFrame, run: Run) -> KeyRanges:
     """The open versions that the batch can change. Those that it closes go to a partition of this run.
 
     An attempt that was cut short may have published that partition but not the others, so that some versions are
@@ -117,11 +125,11 @@ def _history_rewrite(family: Family, offered: DataFrame, run: Run) -> Rewrite:
     touched = {closed_now, *family.batch.parts}
     if resource.closes_missing_keys or is_repeat:
         touched |= {part for part in existing if not part.startswith(CLOSED_PREFIX)}
-    rewrite = Rewrite.of(family.table, resource, family.key[0], touched, offered.schema)
-    stored, is_open = rewrite.stored, f"{history.VALID_TO} IS NULL"
+    ranges = KeyRanges.of(family.table, resource, family.key[0], touched, offered.schema)
+    stored, is_open = ranges.stored, f"{history.VALID_TO} IS NULL"
     if is_repeat:
         stored = merge.latest_per_key(stored, [*family.key, history.VALID_FROM], [is_open])
-    return Rewrite(stored, rewrite.parts, f"IF({is_open}, {rewrite.part_sql}, '{closed_now}')")
+    return KeyRanges(stored, ranges.parts, f"IF({is_open}, {ranges.part_sql}, '{closed_now}')")
 
 
 _STRATEGIES = {
@@ -137,8 +145,8 @@ def _keys(family: Family, rows: DataFrame) -> Keys:
     return Keys(rows, family.key, family.batch.key_size)
 
 
-def _rewrite(family: Family, offered: DataFrame) -> Rewrite:
-    return Rewrite.of(family.table, family.batch.resource, family.key[0], family.batch.parts, offered.schema)
+def _ranges(family: Family, offered: DataFrame) -> KeyRanges:
+    return KeyRanges.of(family.table, family.batch.resource, family.key[0], family.batch.parts, offered.schema)
 
 
 def _order(family: Family, rows: DataFrame) -> list[str]:
@@ -166,15 +174,18 @@ def _taken(family: Family, winners: DataFrame, change: Change, run: Run) -> Data
     return materialize(_keys(family, change.rows.where(run.wrote_sql)).keep_in(winners))
 
 
-def _replace_children(family: Family, keys: Keys, parents: DataFrame, run: Run) -> list[Write]:
-    def replace_rows(child: Child) -> Write:
-        return _replace_child_rows(family, child, keys, parents, run)
+def _in_key_ranges(family: Family) -> _Replacing:
+    def replacing(table: Table, keys: Keys, rows: DataFrame) -> Change:
+        ranges = KeyRanges.of(table, family.batch.resource, keys.names[0], family.batch.parts, rows.schema)
+        return ranges.replacing(keys, rows)
+
+    return replacing
+
 
-    return in_parallel(family.table.spark, replace_rows, family.children)
+def _each_child(family: Family, plan: Callable[[Child], Write]) -> list[Write]:
+    return in_parallel(family.table.spark, plan, family.children)
 
 
-def _replace_child_rows(family: Family, child: Child, keys: Keys, parents: DataFrame, run: Run) -> Write:
-    extract, link = child.extract(parents), [root_column(name) for name in family.key]
-    rows = run.stamped(extract.rows)
-    rewrite = Rewrite.of(child.table, family.batch.resource, link[0], family.batch.parts, rows.schema)
-    return Write(child.table, rewrite.replacing(keys.renamed(link), rows), extract.rejects)
+def _replace_child_rows(replacing: _Replacing, keys: Keys, parents: DataFrame, run: Run, child: Child) -> Write:
+    extract, links = child.extract(parents), keys.renamed([root_column(name) for name in keys.names])
+    return Write(child.table, replacing(child.table, links, run.stamped(extract.rows)), extract.rejects)

@@ -12,7 +12,7 @@ from headrace.operators.cursor import CursorValue, before, since
 from headrace.operators.joins import Keys, size_sql
 from headrace.operators.merge import latest_per_key
 from headrace.plans.batch import take_batch
-from headrace.plans.key_ranges import Rewrite, part_sql
+from headrace.plans.layouts import KeyRanges, range_part_sql
 from headrace.plans.load import Load
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
@@ -50,12 +50,12 @@ def withdraw(load: Load, load_seq: int, raw: Resource, current: Resource) -> Non
     log, table, key = load.dataset.table(raw.name), load.dataset.table(current.name), current.primary_key
     log.drop_part(load.state.open().part(load_seq))
     withdrawn = table.read().where(f"{LOAD_SEQ} = {load_seq}")
-    parts = f"collect_set({part_sql(current, key[0])})"
+    parts = f"collect_set({range_part_sql(current, key[0])})"
     touched = measure(withdrawn, parts=parts, size=size_sql(withdrawn.schema, key))
     keys = Keys(withdrawn, key, touched["size"])
     latest = latest_per_key(keys.keep_in(log.read()), key, all_quoted([LOAD_SEQ, *current.ranked_by]))
     restored = latest.selectExpr("*", f"true AS {RESTORED}")
-    table.apply(Rewrite.of(table, current, key[0], touched["parts"], restored.schema).replacing(keys, restored))
+    table.apply(KeyRanges.of(table, current, key[0], touched["parts"], restored.schema).replacing(keys, restored))
 
 
 def rebuild_position(store: StateStore, resource: Resource, loaded: DataFrame) -> None:

@@ -9,6 +9,8 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from itertools import count
 
+from pyspark.sql.types import StructType
+
 from headrace.errors import LoadError
 from headrace.session import literal_rows
 from headrace.storage.dataset import INTERNAL_PREFIX
@@ -16,6 +18,7 @@ from headrace.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
+_STACK_TRACE_LINES = ("\t", "  ", "Traceback (", "An error occurred while calling")
 _LEDGER_COLUMNS = """
     spec_id string, run_id string, dataset_name string, status string, started_at timestamp, completed_at timestamp,
     rows_loaded bigint, error_message string, load_seq bigint, table_rows map<string, bigint>, marks map<string, string>
@@ -58,14 +61,13 @@ class Report:
 
 
 def create_ledger(ledger: Table) -> None:
-    if not ledger.exists():
-        ledger.overwrite(literal_rows(ledger.spark, [], _LEDGER_COLUMNS))
+    ledger.create(StructType.fromDDL(_LEDGER_COLUMNS))
 
 
 def describe(error: BaseException, secrets: Iterable[str] = ()) -> str:
-    """An error's message for reports and logs: never empty, without JVM stack frames and without any secret."""
-    lines = (line for line in str(error).splitlines() if not line.startswith("\t"))
-    message = "\n".join(lines).strip() or type(error).__name__
+    """An error's message for reports and logs: never empty, without stack frames and without any secret."""
+    lines = (line for line in str(error).splitlines() if not line.startswith(_STACK_TRACE_LINES))
+    message = "\n".join(lines).strip(": \n") or type(error).__name__
     for secret in sorted(filter(None, secrets), key=len, reverse=True):
         message = message.replace(secret, "***")
     return message

@@ -12,7 +12,8 @@ from headrace.sources.buckets.records import FileRecords
 from headrace.storage.dataset import INTERNAL_PREFIX
 
 DISPOSITIONS = ("skip", "append", "replace", "merge")
-STRATEGIES = ("delete-insert", "upsert", "scd2", "keep-newest", "replace-group")
+REPLACING_STRATEGIES = ("delete-insert", "replace-group")
+STRATEGIES = (*REPLACING_STRATEGIES, "upsert", "scd2", "keep-newest")
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,6 +34,8 @@ class Resource:
         delete_flag: Under `delete-insert`, a boolean column that is true in rows that only delete their key.
         key_range: Partitions a merged table into ranges of that many values of its first, integer key column, so that
             a merge rewrites only the ranges that it touches.
+        keys_per_part: Instead gives each run's rows new partitions of about that many keys, so that a merge rewrites
+            only those in which it finds old rows. For keys of any type, under `delete-insert` or `replace-group`.
         content: Unpacks JSON records, or listed files, into further tables.
         mixed_as_text: Keeps values whose type conflicts with their column's as text, instead of failing the run. JSON
             values go to a column `<name>___text` beside it; otherwise the column itself becomes text.
@@ -47,6 +50,7 @@ class Resource:
     partial: bool = False
     delete_flag: str | None = None
     key_range: int | None = None
+    keys_per_part: int | None = None
     content: JsonRecords | FileRecords | None = None
     mixed_as_text: bool = False
 
@@ -63,8 +67,10 @@ class Resource:
             self.reject("a lookback reads rows again, which an append would store twice")
         if self.delete_flag and self.strategy != "delete-insert":
             self.reject("delete_flag works only with 'delete-insert'")
-        if self.key_range is not None and not (isinstance(self.key_range, int) and self.key_range > 0):
-            self.reject("key_range must be a positive integer")
+        if not all(it is None or (isinstance(it, int) and it > 0) for it in (self.key_range, self.keys_per_part)):
+            self.reject("key_range and keys_per_part must be positive integers")
+        if self.keys_per_part and (self.key_range or self.strategy not in REPLACING_STRATEGIES):
+            self.reject(f"keys_per_part excludes key_range, and works only with {REPLACING_STRATEGIES}")
 
     @property
     def ranked_by(self) -> tuple[str, ...]:

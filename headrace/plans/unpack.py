@@ -9,7 +9,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 
 from headrace.functions.documents import has_sql
-from headrace.operators.evolution import no_rows
+from headrace.operators.evolution import column_types, no_rows
 from headrace.operators.history import VALID_FROM, VALID_TO
 from headrace.operators.inference import SEPARATOR
 from headrace.operators.naming import position_column, root_column
@@ -76,7 +76,7 @@ def _file_records(content: FileRecords, files: DataFrame) -> Extract:
 def _layouts(dataset: Dataset, table: Table, batch: Batch) -> list[FlatTable]:
     @cache
     def stored_types(name: str) -> dict[str, str]:
-        return {it.name: it.dataType.simpleString() for it in dataset.table(name).schema()}
+        return column_types(dataset.table(name).schema())
 
     resource = batch.resource
     layouts = infer_tables(batch.rows, table.name, resource.content, _BOOKKEEPING_COLUMNS, stored_types, batch.shape)

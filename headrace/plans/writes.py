@@ -13,13 +13,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from headrace.functions.columns import sql_text
-from headrace.operators.evolution import conform, evolve, no_rows
+from headrace.operators.evolution import column_types, conform, evolve, no_rows
 from headrace.operators.normalize import DOC
 from headrace.plans.unpack import Family
 from headrace.session import literal_rows
 from headrace.sources.extract import Extract
 from headrace.storage.dataset import QUARANTINE, SCHEMA_VERSIONS, Dataset
-from headrace.storage.tables import LOAD_SEQ, Change, Publish, Table
+from headrace.storage.tables import LOAD_SEQ, PART, Change, Publish, Table
 
 
 @dataclass(frozen=True)
@@ -35,8 +35,8 @@ class Run:
         return f"{LOAD_SEQ} = {self.load_seq}"
 
     def stamped(self, rows: DataFrame) -> DataFrame:
-        """`rows` as they are stored: with the run's number, and without the parsed record."""
-        return rows.drop(DOC, LOAD_SEQ).selectExpr("*", f"{self.load_seq}L AS {LOAD_SEQ}")
+        """`rows` as they are stored: with the run's number, and without the parsed record or another load's marks."""
+        return rows.drop(DOC, LOAD_SEQ, PART).selectExpr("*", f"{self.load_seq}L AS {LOAD_SEQ}")
 
 
 @dataclass(frozen=True)
@@ -81,9 +81,9 @@ def plan_bookkeeping(dataset: Dataset, family: Family, writes: Sequence[Write],
     """The schema versions that `writes` introduce, and the rows that the resource sets aside."""
     notes = {}
     versions = [
-        {"table_name": write.table.name, "columns": write.change.rows.dtypes}
+        {"table_name": write.table.name, "columns": columns}
         for write in writes
-        if dict(write.change.rows.dtypes) != {it.name: it.dataType.simpleString() for it in write.table.schema()}
+        if (columns := column_types(write.change.schema)) != column_types(write.table.schema())
     ]
     if versions:
         notes[SCHEMA_VERSIONS] = literal_rows(dataset.spark, versions, "table_name string, columns map<string, string>")

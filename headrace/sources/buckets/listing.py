@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import batched
+from os.path import abspath
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -35,7 +36,10 @@ _ENTRIES_PER_BATCH = 10_000
 
 @dataclass(frozen=True)
 class Bucket:
-    """A folder URL. The credentials are used for `s3://` URLs; other stores take theirs from the environment."""
+    """A folder URL, or the path of a folder that all executors mount.
+
+    The credentials are used for `s3://` URLs. Without them, and for other stores, they come from the environment.
+    """
 
     url: str
     access_key_id: str | None = field(default=None, repr=False)
@@ -43,6 +47,10 @@ class Bucket:
     endpoint_url: str | None = None
     region: str = "auto"
 
+    def __post_init__(self) -> None:
+        if not urlsplit(self.url).scheme:
+            object.__setattr__(self, "url", abspath(self.url))
+
     def open(self) -> tuple[fs.FileSystem, str]:
         """The file system, and the bucket's folder in it with a closing slash."""
         parts = urlsplit(self.url)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.functions.columns import quoted, sql_text
+from headrace.session import task_count
 from headrace.sources.rest import pages
 from headrace.sources.rest.client import Client, Connection
 from headrace.sources.rest.endpoint import Endpoint
@@ -30,6 +31,9 @@ STRIPE_PAGES = 16
 
 _PAGES_PER_BATCH = 64
 
+# One task has to fetch a chain, but the pages of one longer than this are spread out before they are unpacked.
+_LONG_CHAIN_PAGES = 500
+
 
 class _Visit(NamedTuple):
     """One fetched page. `ending` says what it means if no page follows it."""
@@ -63,8 +67,10 @@ class LiveApi:
             visits = self._fetch_counted(starts, endpoint)
             collections = materialize(pages.judge_counted(visits, endpoint.paging.step))
         else:
-            visits, _ = self._request(starts, endpoint, _follow_chain)
+            visits, longest = self._request(starts, endpoint, _follow_chain)
             collections = materialize(pages.judge_chains(visits))
+            if longest > _LONG_CHAIN_PAGES:
+                visits = visits.repartition(task_count(self.spark), "start_url", "page_no")
         bodies = visits.selectExpr(*COLLECTION, "page_no", "page_no AS response_id", "body")
         return Fetch(collections, pages.complete_pages(bodies, collections), endpoint.records_path)
 

@@ -9,7 +9,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.columns import quoted, sql_text
-from headrace.storage.folders import unique_name
+from headrace.storage.folders import Folder, unique_name
 from headrace.storage.iceberg import IcebergTable
 from headrace.storage.parquet import ParquetTable
 from headrace.storage.scratch import new_folder
@@ -35,10 +35,11 @@ class Dataset:
     def __init__(self, spark: SparkSession, name: str, location: str, catalog: str | None = None) -> None:
         self.spark = spark
         self.name = name
-        self.location = location
+        # A catalog would resolve a relative location against a folder of its own.
+        self.location = Folder(spark, location).absolute_url()
         self._table_class = IcebergTable if catalog else ParquetTable
         self.namespace = ".".join(quoted(part) for part in (catalog, catalog_name(name)) if part)
-        placement = "" if catalog else f"LOCATION {sql_text(location)}"
+        placement = "" if catalog else f"LOCATION {sql_text(self.location)}"
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} {placement}")
 
     def table(self, name: str) -> Table:

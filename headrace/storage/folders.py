@@ -20,6 +20,9 @@ class Folder:
         self._path = self._new_path(self.url)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute_url(self) -> str:
+        return self._files.makeQualified(self._path).toString()
+
     def absolute_path(self) -> str:
         """The folder's path on its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import functions as F
 
-from headrace.operators.evolution import added_fields, conform, evolve, retyped_fields
+from headrace.operators.evolution import added_fields, evolve, retyped_fields
 from headrace.storage.tables import PART, Change, Publish, Table, in_parts_sql
 
 
@@ -56,8 +54,8 @@ class IcebergTable(Table):
 
     def _overwrite(self, change: Change) -> int:
         stored = self.schema()
-        schema = evolve(stored, change.rows.schema, mixed_as_text=True)
-        change = replace(change, rows=conform(change.rows, schema))
+        schema = evolve(stored, change.schema, mixed_as_text=True)
+        change = change.conformed(schema)
         if retyped_fields(stored, schema):
             return self._replace(self._with_other_parts(change))
         self._add_columns(added_fields(stored, schema))

@@ -7,12 +7,11 @@ table it replaces, running queries keep their files, and nothing is ever overwri
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import replace
 
 from pyspark.sql.types import StructType
 
 from headrace.functions.columns import sql_text
-from headrace.operators.evolution import added_fields, conform, evolve, retyped_fields
+from headrace.operators.evolution import added_fields, evolve, retyped_fields
 from headrace.storage.folders import Folder, unique_name
 from headrace.storage.tables import PART, Change, Publish, Table
 
@@ -20,8 +19,8 @@ from headrace.storage.tables import PART, Change, Publish, Table
 class ParquetTable(Table):
     def stage(self, change: Change) -> Publish:
         stored = self.schema()
-        schema = evolve(StructType() if change.parts is None else stored, change.rows.schema, mixed_as_text=True)
-        change = replace(change, rows=conform(change.rows, schema))
+        schema = evolve(StructType() if change.parts is None else stored, change.schema, mixed_as_text=True)
+        change = change.conformed(schema)
         if change.parts is not None and retyped_fields(stored, schema):
             change = self._with_other_parts(change)
         folders, count = self._write_files(change)
@@ -48,9 +47,11 @@ class ParquetTable(Table):
 
     def _write_files(self, change: Change) -> tuple[dict[str, str], Callable[[], int]]:
         """Write the rows, and return the folder of each partition that got any."""
+        if change.parts is not None and not change.parts:
+            return {}, lambda: 0
         folder = f"{self.location}/{unique_name('data')}"
         if change.only_part:
-            rows, count = change.with_counter(change.rows)
+            rows, count = change.with_counter(change.rows.drop(PART))
             rows.write.parquet(folder)
             return {change.only_part: folder}, count
         rows, count = change.with_counter(change.labelled())

@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.functions.columns import quoted, sql_text
-from headrace.operators.evolution import conform
+from headrace.operators.evolution import conform, no_rows
 from headrace.storage.folders import unique_name
 from headrace.storage.scratch import observed
 
-PART = "_part"
+# The Hive metastore cannot filter on a partition column whose name starts with an underscore.
+PART = "headrace_part"
 LOAD_SEQ = "_load_seq"
 WHOLE = "all"
 
@@ -32,27 +32,40 @@ def in_parts_sql(parts: Collection[str]) -> str:
     return f"({PART} IN ({', '.join(map(sql_text, parts))}))" if parts else "false"
 
 
+def _without_part(schema: StructType) -> StructType:
+    return StructType([field for field in schema if field.name != PART])
+
+
 @dataclass(frozen=True)
 class Change:
     """New `rows` for the partitions `parts`, or for the whole table if that is None.
 
-    `part_sql` gives each row's partition, and is needed only where there can be several. `counted` is the condition
-    under which a row counts as loaded.
+    Rows for several partitions say in the column `PART` where each belongs. `counted` is the condition under which a
+    row counts as loaded.
     """
 
     rows: DataFrame
     parts: Collection[str] | None = None
-    part_sql: str | None = None
     counted: str = "true"
 
+    @property
+    def schema(self) -> StructType:
+        return _without_part(self.rows.schema)
+
     @property
     def only_part(self) -> str | None:
         if self.parts is None:
-            return None if self.part_sql else WHOLE
+            return None if PART in self.rows.columns else WHOLE
         return next(iter(self.parts)) if len(self.parts) == 1 else None
 
+    def conformed(self, schema: StructType) -> Change:
+        placing = [field for field in self.rows.schema if field.name == PART]
+        return replace(self, rows=conform(self.rows, StructType([*schema, *placing])))
+
     def labelled(self) -> DataFrame:
-        return self.rows.withColumn(PART, F.expr(self.part_sql or sql_text(self.only_part or WHOLE)))
+        if PART in self.rows.columns:
+            return self.rows
+        return self.rows.selectExpr("*", f"{sql_text(self.only_part or WHOLE)} AS {PART}")
 
     def with_counter(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
         """`rows` with a counter on them, and the function that reads it once they are written."""
@@ -75,12 +88,19 @@ class Table(ABC):
 
     def schema(self) -> StructType:
         """The stored columns; none if the table does not exist."""
-        fields = self.spark.table(self.identifier).schema if self.exists() else []
-        return StructType([field for field in fields if field.name != PART])
+        return _without_part(self.read_with_parts().schema) if self.exists() else StructType()
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        return self.read_with_parts(parts).drop(PART)
+
+    def read_with_parts(self, parts: Collection[str] | None = None) -> DataFrame:
         rows = self.spark.table(self.identifier)
-        return (rows if parts is None else rows.where(in_parts_sql(parts))).drop(PART)
+        return rows if parts is None else rows.where(in_parts_sql(parts))
+
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self.apply(Change(no_rows(self.spark, schema), parts=[]))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return the stored table."""
@@ -113,5 +133,5 @@ class Table(ABC):
     def _with_other_parts(self, change: Change) -> Change:
         """The same change as a rewrite of the whole table, since old files cannot be read under another type."""
         labelled = change.labelled()
-        others = self.spark.table(self.identifier).where(f"NOT {in_parts_sql(change.parts)}")
-        return Change(conform(others, labelled.schema).unionByName(labelled), None, PART, change.counted)
+        others = self.read_with_parts().where(f"NOT {in_parts_sql(change.parts)}")
+        return Change(conform(others, labelled.schema).unionByName(labelled), None, change.counted)

@@ -12,6 +12,7 @@ from tests.comparison import assert_rows
 
 COLUMNS = "id bigint, version int, text string"
 MERGED = Resource("t", "merge", ("id",), order_by=("version",), key_range=3)
+BY_RUN = replace(MERGED, key_range=None, keys_per_part=4)
 
 
 def day(number: int) -> datetime:
@@ -87,11 +88,28 @@ def test_untouched_key_ranges_keep_their_files(load, frame):
     assert len(before & set(load.dataset.read("t").inputFiles())) == 1
 
 
+@pytest.mark.parametrize("strategy", ["delete-insert", "replace-group"])
+def test_partitions_by_run_give_the_same_rows(load, frame, any_size, strategy):
+    runs = [random_rows(seed) for seed in range(3)]
+    for load_seq, rows in [*enumerate(runs, 1), (len(runs), runs[-1])]:
+        load.write({replace(BY_RUN, strategy=strategy): frame(COLUMNS, rows)}, load_seq)
+    assert_rows(load.dataset.read("t"), merged_by_hand(strategy, runs))
+
+
+def test_only_the_runs_that_hold_a_key_are_rewritten(load, write_json):
+    write_json(BY_RUN, {"id": "z", "tags": ["kept"]})
+    files = set(load.dataset.read("t__tags").inputFiles())
+    write_json(BY_RUN, *({"id": key, "tags": ["old"]} for key in "abcdefghij"))
+    write_json(BY_RUN, {"id": "a", "tags": ["new"]}, *({"id": key} for key in "bcdefghi"))
+    assert_rows(load.dataset.read("t__tags").select("_root_id", "value"), [("z", "kept"), ("j", "old"), ("a", "new")])
+    assert files < set(load.dataset.read("t__tags").inputFiles())
+
+
 def test_a_table_follows_a_change_of_settings(load, frame):
-    layouts = [Resource("t"), MERGED, replace(MERGED, key_range=5), replace(MERGED, key_range=None)]
+    layouts = [Resource("t"), MERGED, BY_RUN, replace(MERGED, key_range=5), replace(MERGED, key_range=None)]
     for number, resource in enumerate(layouts):
         load.write({resource: frame(COLUMNS, [(7, number, "again"), (number, 0, "once")])})
-    assert_rows(load.dataset.read("t").select("id", "version"), [(7, 3), (0, 0), (1, 0), (2, 0), (3, 0)])
+    assert_rows(load.dataset.read("t").select("id", "version"), [(7, 4), *((number, 0) for number in range(5))])
 
 
 def test_rows_without_a_whole_key_go_to_quarantine(load, frame):

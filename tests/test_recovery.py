@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark import TaskContext
 
-from headrace import Cursor, DefinitionError, Extract, Load, Resource, Retry
+from headrace import Cursor, DefinitionError, Extract, JsonRecords, Load, Resource, Retry
 from headrace.plans.drill import run_with_stops
 from headrace.session import in_parallel
 from headrace.storage.dataset import LEDGER
@@ -44,6 +44,26 @@ def test_a_run_that_dies_while_publishing_can_be_repeated(warehouse, frame, monk
     assert_rows(shaken.dataset.read("t"), tuples(calm.dataset.read("t")))
 
 
+@pytest.mark.parametrize("dies_at", ["t", "t__tags"])
+def test_old_child_rows_go_whichever_table_was_published_first(load, frame, monkeypatch, dies_at):
+    resource, register = Resource("t", "merge", ("id",), keys_per_part=9, content=JsonRecords()), ParquetTable._register
+
+    def write(tag: str) -> None:
+        load.write({resource: frame("payload string", [(f'{{"id": 1, "tags": ["{tag}"]}}',)])})
+
+    def register_or_die(table: ParquetTable, *arguments) -> None:
+        if table.name == dies_at:
+            raise ConnectionError
+        register(table, *arguments)
+
+    write("old")
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(ParquetTable, "_register", register_or_die)
+        write("new")
+    write("new")
+    assert_rows(load.dataset.read("t__tags").select("value"), [("new",)])
+
+
 def test_a_finished_run_can_be_repeated_but_no_earlier_one(load, frame):
     for load_seq, rows in ((1, FIRST), (2, SECOND), (2, SECOND), (3, SECOND)):
         load.write({APPENDED: frame(COLUMNS, rows)}, load_seq)
