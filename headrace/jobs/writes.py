@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from headrace.jobs.inputs import ORDERS, PAYLOADS, api_records, batch_of, batches, read_table, run_numbers
 from headrace.jobs.outputs import labelled, load_batches, new_load, record_ids, with_load_seq
+from headrace.plans.compaction import pack_runs
 from headrace.plans.load import Load, Sources
 from headrace.plans.resource import Resource
 from headrace.storage.dataset import LEDGER, Warehouse
-from headrace.storage.tables import LOAD_SEQ
+from headrace.storage.tables import LOAD_SEQ, PART
 
 # The session setting that names the Iceberg catalog for `lakehouse_catalog_load`.
 CATALOG_SETTING = "spark.headrace.catalog"
@@ -37,6 +38,15 @@ def write_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_load_seq(load.dataset.read(resource.name), *events.drop("batch_no").columns)
 
 
+def small_load_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append each run's events, then pack the finished runs into one partition. Shows where each run's rows lie."""
+    load = load_batches(Resource("db_events"), read_table(spark, sf_dir, "db_events"))
+    events = load.dataset.table("db_events")
+    pack_runs(events, load.state.open())
+    sizes = events.read_with_parts().groupBy(F.col(LOAD_SEQ).alias("load_seq"), PART).count()
+    return sizes.selectExpr("load_seq", "count AS row_count", f"count(*) OVER (PARTITION BY {PART}) AS runs_together")
+
+
 def write_replace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the customer table in full on each run, so that only the last snapshot remains."""
     customers = read_table(spark, sf_dir, "db_customers")

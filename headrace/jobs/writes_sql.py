@@ -4,6 +4,12 @@ from headrace.jobs import shared_sql as sql
 
 APPENDED_EVENTS = f"SELECT {sql.EVENT_COLUMNS}, CAST(batch_no AS BIGINT) AS load_seq FROM db_events"
 
+PACKED_EVENT_RUNS = """
+SELECT CAST(batch_no AS BIGINT) AS load_seq, count(*) AS row_count,
+       CASE WHEN batch_no = max(batch_no) OVER () THEN 1 ELSE count(*) OVER () - 1 END AS runs_together
+FROM db_events GROUP BY batch_no
+"""
+
 LAST_CUSTOMER_SNAPSHOT = """
 SELECT * EXCLUDE (batch_no), CAST(batch_no AS BIGINT) AS load_seq
 FROM db_customers WHERE batch_no = (SELECT max(batch_no) FROM db_customers)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -26,21 +26,25 @@ class Cursor:
     """The column, or JSON path, whose values rise as the source changes.
 
     `start` is the inclusive bound of the first run. `lookback` starts later runs that far before the mark, to catch
-    late commits. Rows without a value go to quarantine, or fail the whole run if the cursor is `strict`.
+    late commits; a numeric cursor is then taken to count seconds. Rows without a value go to quarantine, or fail the
+    whole run if the cursor is `strict`.
     """
 
     path: str
     start: CursorValue | None = None
-    lookback: timedelta | int | None = None
+    lookback: timedelta | None = None
     strict: bool = False
 
     def lower_bound(self, mark: str | None) -> CursorValue | None:
         """The least value a run reads. A saved mark wins over `start`."""
         if mark is None:
             return self.start
-        if isinstance(self.lookback, timedelta):
+        if not self.lookback:
+            return mark
+        try:
+            return Decimal(mark) - Decimal(str(self.lookback.total_seconds()))
+        except InvalidOperation:
             return (to_utc(mark) - self.lookback).isoformat()
-        return Decimal(mark) - self.lookback if self.lookback else mark
 
 
 def typed_bound(value: CursorValue, data_type: DataType) -> CursorValue:

@@ -12,6 +12,7 @@ from headrace.operators.cursor import CursorValue, before, since
 from headrace.operators.joins import Keys, size_sql
 from headrace.operators.merge import latest_per_key
 from headrace.plans.batch import take_batch
+from headrace.plans.compaction import remove_run
 from headrace.plans.layouts import KeyRanges, range_part_sql
 from headrace.plans.load import Load
 from headrace.plans.resource import Resource
@@ -48,7 +49,7 @@ def withdraw(load: Load, load_seq: int, raw: Resource, current: Resource) -> Non
     none. Only their key ranges are rewritten, and withdrawing the run again changes nothing.
     """
     log, table, key = load.dataset.table(raw.name), load.dataset.table(current.name), current.primary_key
-    log.drop_part(load.state.open().part(load_seq))
+    remove_run(log, load.state.open(), load_seq)
     withdrawn = table.read().where(f"{LOAD_SEQ} = {load_seq}")
     parts = f"collect_set({range_part_sql(current, key[0])})"
     touched = measure(withdrawn, parts=parts, size=size_sql(withdrawn.schema, key))

@@ -91,7 +91,10 @@ def _unpack_json(dataset: Dataset, table: Table, batch: Batch) -> Family:
     resource = batch.resource
     root, *nested = _layouts(dataset, table, batch)
     rows = root.flatten(batch.rows)
-    identifying = dict.fromkeys([*map(root.name_of, resource.primary_key), *resource.content.link])
+    # Under patches, child rows outlive the record that brought them, so only the key can link them.
+    is_patched = resource.disposition == "merge" and resource.strategy == "upsert"
+    record_link = () if is_patched else resource.content.link
+    identifying = dict.fromkeys([*map(root.name_of, resource.primary_key), *record_link])
     if nested and not identifying:
         resource.reject("its records have arrays, so it needs a primary key or link columns")
     link = [name for name in identifying if name in rows.columns]

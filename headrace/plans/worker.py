@@ -21,6 +21,9 @@ from headrace.storage.tables import Table
 
 REPORTS_DATASET = f"{INTERNAL_PREFIX}reports"
 
+# Each report is appended as a partition of its own. Beyond this many, a poll first joins them into one.
+MAX_LEDGER_PARTS = 200
+
 
 @dataclass(frozen=True)
 class Worker:
@@ -69,18 +72,24 @@ class Worker:
         def run_queue(queue: list[Settings]) -> list[Report]:
             return [self._run_spec(spec) for spec in queue]
 
-        create_ledger(self.ledger())
+        self._tidy_ledger()
         done = in_parallel(self.warehouse.spark, run_queue, queues.values(), self.datasets_at_once)
         return [report for reports in done for report in reports]
 
     def with_own_runs(self, specs: DataFrame) -> DataFrame:
         """Bring `last_run_at` up to date from the ledger, for definitions that no control service looks after."""
-        create_ledger(self.ledger())
+        self._tidy_ledger()
         starts = self.ledger().read().groupBy("spec_id").agg(F.max("started_at").alias("_last_start"))
         latest = iso_text_sql(f"greatest(_last_start, {instant_sql('last_run_at')})")
         updated = F.expr(f"coalesce({latest}, last_run_at)")
         return specs.join(starts, "spec_id", "left").withColumn("last_run_at", updated).drop("_last_start")
 
+    def _tidy_ledger(self) -> None:
+        ledger = self.ledger()
+        create_ledger(ledger)
+        if len(ledger.parts()) > MAX_LEDGER_PARTS:
+            ledger.overwrite(ledger.read())
+
     def _run_spec(self, spec: Settings) -> Report:
         """Whatever goes wrong with one definition, even before its load can start, must not stop the others."""
         report = Report(spec["spec_id"], spec["dataset_name"], spec["pending_run_id"] or "")

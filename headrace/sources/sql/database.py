@@ -8,12 +8,22 @@ from itertools import batched
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import DateType, IntegralType, NumericType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DateType,
+    IntegralType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from headrace.errors import DefinitionError
-from headrace.operators.cursor import CursorValue, typed_bound
+from headrace.functions.columns import quoted
+from headrace.operators.cursor import CursorValue, bound_sql, mark_text_sql, typed_bound
 from headrace.sources.sql import ranges
 from headrace.sources.sql.dialects import DIALECTS, Dialect
+from headrace.storage.scratch import measure
 
 _TIME_TYPES = TimestampType | TimestampNTZType | DateType
 _SCHEME_ALIASES = {"postgres": "postgresql", "mssql": "sqlserver"}
@@ -81,26 +91,38 @@ class Database:
         bound: CursorValue | None = None,
         split_column: str | None = None,
     ) -> DataFrame:
-        """The whole table, divided into ranges. Filters on the result are pushed to the database.
+        """The table, divided into ranges. Filters on the result are pushed to the database.
 
         If the caller will keep only rows whose `cursor` is at or above `bound`, the ranges are laid over those rows,
         which would otherwise all fall into the last one.
         """
         table = self.dialect.quoted(table)
         rows = spark.read.jdbc(self.url, table, properties=self._properties())
-        source = table if bound is None else f"{table} {self._where(rows.schema, cursor, bound)}"
+        cursor_field = next((it for it in rows.schema if _folded(it.name) == cursor), None)
+        source = f"{table} {self._where(cursor_field, bound)}"
         if conditions := self._divide(spark, source, _split_candidates(rows.schema, split_column)):
             rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=self._properties())
+            if cursor_field:
+                rows = self._up_to_now(rows, table, cursor_field.name)
         # The metadata holds the source's limits on text lengths, which the loaded table must not enforce.
         return rows.select([rows[at].alias(_folded(name), metadata={}) for at, name in enumerate(rows.columns)])
 
-    def _where(self, schema: StructType, cursor: str, bound: CursorValue) -> str:
+    def _where(self, cursor: StructField | None, bound: CursorValue | None) -> str:
         """The cursor's bound for the database. It only balances the ranges, so it may be inexact or left out."""
-        for column in schema:
-            if _folded(column.name) == cursor and isinstance(column.dataType, NumericType | _TIME_TYPES):
-                least = ranges.jdbc_literal(typed_bound(bound, column.dataType))
-                return f"WHERE {self.dialect.quoted(column.name)} >= {least}"
-        return ""
+        if cursor is None or bound is None or not isinstance(cursor.dataType, NumericType | _TIME_TYPES):
+            return ""
+        return f"WHERE {self.dialect.quoted(cursor.name)} >= {ranges.jdbc_literal(typed_bound(bound, cursor.dataType))}"
+
+    def _up_to_now(self, rows: DataFrame, table: str, cursor: str) -> DataFrame:
+        """Leave the rows that are written from now on to the next run.
+
+        Ranges are read at different times. A write seen in a later one would otherwise lift the mark above a write
+        that an earlier one has just missed.
+        """
+        latest = self._query(rows.sparkSession, f"SELECT MAX({self.dialect.quoted(cursor)}) AS latest FROM {table}")
+        end = measure(latest.toDF("latest"), end=mark_text_sql("latest", rows.schema[cursor].dataType))["end"]
+        reached = "false" if end is None else f"{quoted(cursor)} <= {bound_sql(rows, cursor, end)}"
+        return rows.where(f"{reached} OR {quoted(cursor)} IS NULL")
 
     def _divide(self, spark: SparkSession, source: str, candidates: Sequence[str]) -> list[str]:
         """Conditions that share the rows out, on the widest of the `candidates` whose values are not too lumpy."""
@@ -129,7 +151,10 @@ class Database:
 
     def _ask(self, spark: SparkSession, query: str) -> list[Row]:
         """Run a query about the database, whose answer is a few rows."""
-        return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties()).collect()
+        return self._query(spark, query).collect()
+
+    def _query(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) answer", properties=self._properties())
 
     def _properties(self) -> dict[str, str]:
         return {"fetchsize": str(_FETCH_ROWS), **self.dialect.properties, **self.properties}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import functions as F
 
 from headrace.operators.evolution import added_fields, evolve, retyped_fields
@@ -44,8 +46,8 @@ class IcebergTable(Table):
         listed = self.spark.table(f"{self.identifier}.partitions").select(f"partition.{PART}").collect()
         return {row[PART] for row in listed}
 
-    def drop_part(self, part: str) -> None:
-        self.spark.sql(f"DELETE FROM {self.identifier} WHERE {in_parts_sql([part])}")
+    def drop_parts(self, parts: Collection[str]) -> None:
+        self.spark.sql(f"DELETE FROM {self.identifier} WHERE {in_parts_sql(parts)}")
 
     def _replace(self, change: Change) -> int:
         rows, count = change.with_counter(change.labelled())

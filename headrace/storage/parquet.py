@@ -37,8 +37,9 @@ class ParquetTable(Table):
         listed = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
         return {row.partition.removeprefix(f"{PART}=") for row in listed}
 
-    def drop_part(self, part: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {_partition(part)}")
+    def drop_parts(self, parts: Collection[str]) -> None:
+        if parts:
+            self.spark.sql(f"ALTER TABLE {self.identifier} DROP IF EXISTS {', '.join(map(_partition, parts))}")
 
     def unused_folders(self) -> list[str]:
         """The folders of replaced rows and of failed attempts, for a retention job to expire while no load runs."""
@@ -72,8 +73,7 @@ class ParquetTable(Table):
             self._add_parts(self.identifier, folders)
             for part, folder in folders.items():
                 self.spark.sql(f"ALTER TABLE {self.identifier} {_partition(part)} SET LOCATION {sql_text(folder)}")
-            for part in set(replaced or ()) - folders.keys():
-                self.drop_part(part)
+            self.drop_parts(set(replaced or ()) - folders.keys())
 
     def _create(self, identifier: str, schema: StructType, folders: Mapping[str, str]) -> None:
         self.spark.sql(

@@ -65,17 +65,13 @@ class State:
         """Where a run starts. A repeated run replaces its own rows, so it has to read them again."""
         if self.load_seq is None or load_seq > self.load_seq:
             return self.positions
-        if load_seq < self.load_seq and self.positions:
-            raise DefinitionError(f"run {load_seq} cannot be repeated: run {self.load_seq} has moved the cursors on")
+        if load_seq < self.load_seq:
+            raise DefinitionError(f"run {load_seq} cannot be repeated, because run {self.load_seq} has built on it")
         return self.earlier_positions
 
     def after_run(self, load_seq: int, moved: Mapping[str, Position]) -> State:
-        return replace(
-            self,
-            load_seq=load_seq if self.load_seq is None else max(load_seq, self.load_seq),
-            positions={**self.positions, **moved},
-            earlier_positions=self.positions_before(load_seq),
-        )
+        earlier = self.positions_before(load_seq)
+        return replace(self, load_seq=load_seq, positions={**self.positions, **moved}, earlier_positions=earlier)
 
 
 class StateStore:

@@ -123,8 +123,8 @@ class Table(ABC):
         """The names of the table's partitions."""
 
     @abstractmethod
-    def drop_part(self, part: str) -> None:
-        """Take a partition out of the table, if it is there."""
+    def drop_parts(self, parts: Collection[str]) -> None:
+        """Take those of the partitions that are there out of the table."""
 
     def _add_columns(self, added: StructType) -> None:
         if added:

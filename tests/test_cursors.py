@@ -81,6 +81,10 @@ def test_the_source_is_told_the_bound_less_the_lookback(load, frame):
     assert bounds == ["2024-01-01", "2024-01-01T10:00:00+00:00"]
 
 
+def test_a_lookback_on_a_numeric_cursor_counts_seconds():
+    assert Cursor("at", lookback=timedelta(minutes=1)).lower_bound("1700000060") == 1_700_000_000
+
+
 def test_the_mark_survives_a_replace(load, frame, caplog):
     resource = Resource("t", "replace", cursor=Cursor("at"))
     for _ in range(2):

@@ -1,5 +1,6 @@
 """Reading over JDBC, from an in-memory Derby database. All hosts and passwords are made up for the tests."""
 
+import re
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -57,11 +58,19 @@ def test_ranges_are_even_despite_gaps_and_a_hot_value(spark):
 def test_ranges_cover_the_rows_past_the_bound_and_the_database_filters_them(spark):
     bound = START + timedelta(hours=1_800)
     rows = since(DATABASE.read(spark, "ORDERS", "changed", bound), "changed", bound, keep_nulls=True)
-    assert "*Or(GreaterThanOrEqual(changed" in executed_plan(rows)
+    assert re.search(r"PushedFilters: \[\*\S*changed", executed_plan(rows)) and "Filter " not in executed_plan(rows)
     sizes = rows_per_connection(rows)
     assert sum(sizes) == 201 and max(sizes) < 80
 
 
+def test_writes_during_a_divided_read_are_left_to_the_next_run(spark):
+    database = replace(DATABASE, url="jdbc:derby:memory:busy;create=true")
+    spark.range(100).write.jdbc(database.url, "log")
+    rows = database.read(spark, "LOG", "id")
+    spark.range(100, 105).write.mode("append").jdbc(database.url, "log")
+    assert_rows(rows, [(number,) for number in range(100)])
+
+
 def test_a_small_table_gets_one_connection(spark):
     assert rows_per_connection(Database(URL).read(spark, "ORDERS")) == [len(ORDERS)]
 

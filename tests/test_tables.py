@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from headrace import DefinitionError, Load, Resource, SchemaConflict
 from headrace.operators.evolution import evolve
+from headrace.plans.compaction import pack_runs, remove_run
 from headrace.storage.dataset import SCHEMA_VERSIONS, catalog_name
 from headrace.storage.iceberg import rest_catalog_settings
 from headrace.storage.scratch import materialize
@@ -66,6 +67,23 @@ def test_replaced_folders_are_kept_and_can_be_listed(load, frame):
     assert_rows(load.dataset.spark.read.parquet(old_file), [(1, 1)])
 
 
+def test_packing_keeps_every_row_even_if_it_is_cut_short(load, frame, monkeypatch):
+    table = load.dataset.table("t")
+    for number in range(1, 7):
+        load.write({APPENDED: frame("n int", [(number,)] * 2)})
+        if number == 3:
+            with monkeypatch.context() as patch:
+                patch.setattr(table, "drop_parts", lambda parts: None)
+                pack_runs(table, load.state.read())
+    pack_runs(table, load.state.read())
+    assert len(table.parts()) == 3
+    assert_rows(table.read(), [(number, number) for number in range(1, 7)] * 2)
+
+    for number in (2, 4, 6, 4):
+        remove_run(table, load.state.read(), number)
+    assert_rows(table.read(), [(number, number) for number in (1, 3, 5)] * 2)
+
+
 def test_two_loads_can_append_to_one_table(warehouse, frame):
     for name in ("one", "two"):
         Load.into(warehouse, "raw", name).write({APPENDED: frame("name string", [(name,)])})

@@ -78,10 +78,12 @@ def test_a_poll_runs_what_is_due_and_no_failure_stops_it(spark, worker, listing_
     )
 
 
-def test_a_worker_can_keep_to_a_schedule_by_its_own_ledger(spark, worker, listing_spec):
+def test_a_worker_can_keep_to_a_schedule_by_its_own_ledger(spark, worker, listing_spec, monkeypatch):
+    monkeypatch.setattr("headrace.plans.worker.MAX_LEDGER_PARTS", 1)
     specs, now = literal_rows(spark, [listing_spec("yearly")], SPEC_COLUMNS), datetime.now(UTC)
-    polls = [worker.run_due(worker.with_own_runs(specs), now + timedelta(days)) for days in (0, 0, 367)]
-    assert list(map(len, polls)) == [1, 0, 1]
+    polls = [worker.run_due(worker.with_own_runs(specs), now + timedelta(days)) for days in (0, 0, 367, 0)]
+    assert list(map(len, polls)) == [1, 0, 1, 0]
+    assert (len(worker.ledger().parts()), worker.ledger().read().count()) == (1, 2)
 
 
 def test_a_fresh_worker_restores_state_from_the_snapshot(spark, worker, listing_spec, tmp_path):
