@@ -2,42 +2,63 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from headrace.session import task_count
 from headrace.sources.buckets.decoders import GZIP_SUFFIX, QUOTING_SCHEMA, trace_quoting
 from headrace.sources.buckets.listing import PATH, Bucket
+from headrace.storage.scratch import measure
+
+TASK_BYTES = 64 * 1024 * 1024
 
 _END_OF_FILE = 2**63 - 1
 
+# Opening a file takes about as long as reading this many bytes of it.
+_OPENING_BYTES = 512 * 1024
+_MAX_TASKS = 100_000
+
+
+@dataclass(frozen=True)
+class Pieces:
+    """`rows` has the `start` and `end` of each piece. `tasks` is how many it takes to give each `TASK_BYTES`."""
+
+    rows: DataFrame
+    tasks: int
+    are_whole_files: bool
+
+    @classmethod
+    def of(cls, files: DataFrame, piece_bytes: int) -> Pieces:
+        """A packed file can be read only from its start, so it is one piece however large it is."""
+        last_piece = f"IF(endswith({PATH}, '{GZIP_SUFFIX}'), 0, greatest(size_bytes - 1, 0) DIV {piece_bytes})"
+        found = measure(files, work=f"coalesce(sum(size_bytes + {_OPENING_BYTES}), 1)", cuts=f"sum({last_piece})")
+        rows = (
+            files.selectExpr(PATH, f"{last_piece} * {piece_bytes} AS last_start")
+            .selectExpr("*", f"explode(sequence(0L, last_start, {piece_bytes})) AS start")
+            .selectExpr(PATH, "start", f"IF(start < last_start, start + {piece_bytes}, {_END_OF_FILE}) AS end")
+        )
+        return cls(rows, min(ceil(found["work"] / TASK_BYTES), _MAX_TASKS), are_whole_files=not found["cuts"])
+
+    def spread(self) -> DataFrame:
+        return self.rows.repartition(self.tasks)
+
+    def with_quoting(self, bucket: Bucket) -> Pieces:
+        """Add whether each CSV piece `starts_quoted`, which cannot be seen from the piece alone.
 
-def cut_into_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """The `start` and `end` of each piece. A packed file can be read only from its start, so it is one piece."""
-    last_start = f"IF(endswith({PATH}, '{GZIP_SUFFIX}'), 0, greatest(size_bytes - 1, 0) DIV {piece_bytes})"
-    return (
-        files.selectExpr(PATH, f"{last_start} * {piece_bytes} AS last_start")
-        .selectExpr("*", f"explode(sequence(0L, last_start, {piece_bytes})) AS start")
-        .selectExpr(PATH, "start", f"IF(start < last_start, start + {piece_bytes}, {_END_OF_FILE}) AS end")
-    )
-
-
-def with_quoting(pieces: DataFrame, bucket: Bucket) -> DataFrame:
-    """Add whether each CSV piece `starts_quoted`, which cannot be seen from the piece alone.
-
-    Each piece but a file's last is traced from both possible states, and the outcomes are chained along the file
-    (the two-pass method of Ge et al., "Speculative distributed CSV data parsing", 2019). A piece either settles the
-    state whatever came before, or keeps it, or flips it.
-    """
-    followed = pieces.where(F.col("end") < _END_OF_FILE)
-    if followed.isEmpty():
-        return pieces
-    spread = followed.repartition(task_count(pieces.sparkSession))
-    traced = spread.mapInArrow(partial(trace_quoting, bucket), from_arrow_schema(QUOTING_SCHEMA))
-    settlings = F.count_if(F.col("if_unquoted") == F.col("if_quoted")).over(Window.partitionBy(PATH).orderBy("end"))
-    flips = F.count_if("if_unquoted").over(Window.partitionBy(PATH, "settlings").orderBy("end"))
-    states = traced.withColumn("settlings", settlings).withColumn("starts_quoted", flips % 2 == 1)
-    return pieces.join(states.selectExpr(PATH, "end AS start", "starts_quoted"), [PATH, "start"], "left").fillna(False)
+        Each piece but a file's last is traced from both possible states, and the outcomes are chained along the file
+        (the two-pass method of Ge et al., "Speculative distributed CSV data parsing", 2019). A piece either settles
+        the state whatever came before, or keeps it, or flips it.
+        """
+        if self.are_whole_files:
+            return self
+        followed = self.spread().where(f"end < {_END_OF_FILE}")
+        traced = followed.mapInArrow(partial(trace_quoting, bucket), from_arrow_schema(QUOTING_SCHEMA))
+        settlings = F.count_if(F.col("if_unquoted") == F.col("if_quoted")).over(Window.partitionBy(PATH).orderBy("end"))
+        flips = F.count_if("if_unquoted").over(Window.partitionBy(PATH, "settlings").orderBy("end"))
+        states = traced.withColumn("settlings", settlings).withColumn("starts_quoted", flips % 2 == 1)
+        starts = states.selectExpr(PATH, "end AS start", "starts_quoted")
+        return replace(self, rows=self.rows.join(starts, [PATH, "start"], "left").fillna(False))

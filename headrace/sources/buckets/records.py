@@ -20,10 +20,9 @@ from headrace.functions import documents
 from headrace.functions.columns import evaluate_once, quoted, sql_text
 from headrace.functions.times import instant_sql
 from headrace.operators.joins import Keys
-from headrace.session import task_count
 from headrace.sources.buckets import decoders
 from headrace.sources.buckets.listing import PATH, Bucket
-from headrace.sources.buckets.pieces import cut_into_pieces, with_quoting
+from headrace.sources.buckets.pieces import TASK_BYTES, Pieces
 from headrace.sources.extract import Extract, as_rejects
 from headrace.storage.scratch import materialize_measured
 
@@ -61,7 +60,7 @@ class FileRecords:
     bucket: Bucket
     file_format: str
     columns: Mapping[str, str]
-    piece_bytes: int = 64 * 1024 * 1024
+    piece_bytes: int = TASK_BYTES
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -71,20 +70,20 @@ class FileRecords:
 
     def read(self, files: DataFrame) -> Extract:
         """The good records of the listed files, each with its `relative_path`. The rest are the rejects."""
-        pieces, names = cut_into_pieces(files, self.piece_bytes), list(self.columns)
+        pieces, names = Pieces.of(files, self.piece_bytes), list(self.columns)
         if self.file_format == "jsonl":
             return split_faults(typed_lines(self._decode(pieces, decoders.text_lines, {}), self.columns))
         if self.file_format == "csv":
-            pieces = with_quoting(pieces, self.bucket)
+            pieces = pieces.with_quoting(self.bucket)
             records = self._decode(pieces, partial(decoders.csv_records, names), decoders.HEADER_COLUMNS)
             return split_faults(_typed_fields(records, self.columns))
         types = {name: _ARROW_TYPES[value_type] for name, value_type in self.columns.items()}
         return split_faults(self._decode(pieces, partial(decoders.parquet_rows, names), types))
 
-    def _decode(self, pieces: DataFrame, decoder: decoders.Decoder, columns: Mapping[str, pa.DataType]) -> DataFrame:
+    def _decode(self, pieces: Pieces, decoder: decoders.Decoder, columns: Mapping[str, pa.DataType]) -> DataFrame:
         schema = pa.schema({**decoders.VERDICT_COLUMNS, **columns})
         work = partial(decoders.decode_pieces, self.bucket, decoder, schema)
-        return pieces.repartition(task_count(pieces.sparkSession)).mapInArrow(work, from_arrow_schema(schema))
+        return pieces.spread().mapInArrow(work, from_arrow_schema(schema))
 
 
 def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:

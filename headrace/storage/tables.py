@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from headrace.errors import SchemaConflict
 from headrace.functions.columns import quoted, sql_text
 from headrace.operators.evolution import conform, no_rows
 from headrace.storage.folders import unique_name
@@ -88,7 +89,12 @@ class Table(ABC):
 
     def schema(self) -> StructType:
         """The stored columns; none if the table does not exist."""
-        return _without_part(self.read_with_parts().schema) if self.exists() else StructType()
+        if not self.exists():
+            return StructType()
+        schema = self.read_with_parts().schema
+        if PART not in schema.names:
+            raise SchemaConflict(f"{self.identifier} was not made by a load, so no load may change it")
+        return _without_part(schema)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         return self.read_with_parts(parts).drop(PART)

@@ -90,6 +90,13 @@ def test_two_loads_can_append_to_one_table(warehouse, frame):
     assert_rows(warehouse.dataset("raw").read("t"), [("one", 1), ("two", 1)])
 
 
+def test_someone_elses_table_is_never_replaced(load, frame):
+    frame("theirs int", [(1,)]).write.saveAsTable(load.dataset.table("t").identifier)
+    with pytest.raises(SchemaConflict, match="not made by a load"):
+        load.write({REPLACED: frame("n int", [(2,)])})
+    assert_rows(load.dataset.read("t"), [(1,)])
+
+
 def test_a_skipped_resource_is_not_read(load):
     assert load.write({Resource("t", "skip"): lambda bound: pytest.fail("it was read")}) == {}
     assert load.dataset.table_names() == [] and load.state.read() is None
