@@ -35,6 +35,7 @@ from headrace.storage.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
+_EVENTS_BY_CURSOR = Resource("db_events", cursor=Cursor("event_id"))
 _FIRST_LOAD_CURSORS = {
     "db_orders": Cursor("updated_at", "2024-01-15T01:59:59+02:00"),
     "db_stock": Cursor("counted_on", "2024-01-15"),
@@ -81,7 +82,7 @@ def cursor_high_water_mark(spark: SparkSession, sf_dir: str) -> DataFrame:
 def incremental_resume_keyless(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Append an audit log that has no key, telling the rows at the mark apart by their whole content."""
     events = read_table(spark, sf_dir, "db_events")
-    load = load_batches(Resource("db_events", cursor=Cursor("event_id")), events)
+    load = load_batches(_EVENTS_BY_CURSOR, events)
     return with_load_seq(load.dataset.read("db_events"), *events.drop("batch_no").columns)
 
 
@@ -112,6 +113,19 @@ def state_snapshot_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_load_seq(load.dataset.read("db_stock"), "product_id", "depot_id", "counted_on", "on_hand")
 
 
+def state_rebuild_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Append the audit log with a last run that has lost all state, and works it out again from the stored table."""
+    *earlier, (last_no, last_rows) = batches(read_table(spark, sf_dir, "db_events"))
+    load = new_load(spark, "shop")
+    for batch_no, rows in earlier:
+        load.write({_EVENTS_BY_CURSOR: rows}, batch_no)
+    load = replace(load, state=Warehouse.temporary(spark).state("shop", "rebuilt"))
+    if earlier:
+        rebuild_position(load.state, _EVENTS_BY_CURSOR, load.dataset.read("db_events"))
+    load.write({_EVENTS_BY_CURSOR: last_rows}, last_no)
+    return with_load_seq(load.dataset.read("db_events"), *last_rows.columns)
+
+
 def load_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The audit table of a strict stock load, in which a run with any undated row fails and changes nothing."""
     resource = replace(STOCK_BY_CURSOR, cursor=Cursor("counted_on", strict=True))

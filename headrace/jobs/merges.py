@@ -110,6 +110,14 @@ def merge_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_load_seq(with_child_count(comments, files, "file_count"), *place, "author", "body", "file_count")
 
 
+def nested_history_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Keep every version of each nested ticket with its own child rows. A change at any depth opens a version."""
+    resource = replace(_records_by_id("tickets", {"status": "text", "comments[].body": "text"}, "scd2"), partial=True)
+    dataset = load_batches(resource, api_records(spark, sf_dir, "tickets")).dataset
+    versions = dataset.read("tickets").selectExpr("id", *_VALIDITY, "record_id", "status")
+    return with_child_count(versions, dataset.read("tickets__comments"), "comment_count")
+
+
 def lookback_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Start each run 48 hours before the mark to catch late commits, and never let an older row win."""
     cursor = Cursor("updated_at", lookback=timedelta(hours=48))

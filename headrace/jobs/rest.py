@@ -11,7 +11,7 @@ from headrace.functions.documents import typed_fields_sql
 from headrace.functions.urls import query_parameter
 from headrace.jobs.inputs import KEY_RANGE, SERIES_START, read_table, run_numbers
 from headrace.jobs.outputs import new_load, with_load_seq
-from headrace.monitoring.requests import retry_outcomes
+from headrace.monitoring.requests import page_overlaps, retry_outcomes
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import DOC, with_child_count
 from headrace.plans.resource import Resource
@@ -94,6 +94,11 @@ def rest_paging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _api(spark, sf_dir).fetch(_INVOICES, _ACTIVE_PLANS.name).collections
 
 
+def page_overlap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The invoice collections that gave an id twice, which an append would store twice."""
+    return page_overlaps(_api(spark, sf_dir).fetch(_INVOICES), "id")
+
+
 def api_retry_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often requests fail at first and in what way, and how often retrying helps, to set a client's attempts."""
     return retry_outcomes(read_table(spark, sf_dir, "api_pages"))

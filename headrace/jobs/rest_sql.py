@@ -93,6 +93,15 @@ FROM (SELECT *, coalesce(outcome = 'complete', true) AS is_good FROM {_chain_ste
 GROUP BY batch_no, start_url
 """
 
+REPEATED_INVOICES = f"""
+SELECT batch_no, start_url, count(DISTINCT id) AS ids, count(id) - ids AS extra_items,
+       count(DISTINCT id) FILTER (page_no > first_page) AS ids_on_several_pages
+FROM (SELECT *, {sql.integer("item", "$.id")} AS id,
+             min(page_no) OVER (PARTITION BY batch_no, start_url, id) AS first_page
+      FROM {INVOICE_ITEMS})
+GROUP BY batch_no, start_url HAVING extra_items > 0
+"""
+
 RETRY_OUTCOMES = """
 SELECT batch_no, resource,
        CASE WHEN statuses[1] IS NULL THEN 'timeout' WHEN statuses[1] = 200 THEN 'none'

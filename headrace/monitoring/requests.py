@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from headrace.functions.documents import typed_sql
+from headrace.operators.normalize import DOC
+from headrace.sources.rest.pages import COLLECTION, Fetch
+
 _FIRST_FAILURE = """
     CASE WHEN first_status = 200 THEN 'none'
          WHEN first_status IS NULL THEN 'timeout'
@@ -28,3 +32,27 @@ def retry_outcomes(exchanges: DataFrame) -> DataFrame:
         F.max("attempts").alias("most_attempts"),
         F.count_if(F.col("last_status") == 200).alias("answered"),
     )
+
+
+def page_overlaps(fetch: Fetch, id_path: str) -> DataFrame:
+    """The complete collections in which an integer id came more than once, and in how many cases on several pages.
+
+    An item on two pages means that the collection shifted while it was read, in which case another may have been
+    skipped.
+    """
+    item_id = F.expr(typed_sql(DOC, id_path, "bigint")).alias("id")
+    per_id = (
+        fetch.items()
+        .groupBy(*COLLECTION, item_id)
+        .agg(F.count("*").alias("copies"), (F.min("page_no") < F.max("page_no")).alias("spans_pages"))
+        .where("id IS NOT NULL")
+    )
+    return (
+        per_id.groupBy(*COLLECTION)
+        .agg(
+            F.count("*").alias("ids"),
+            F.sum(F.col("copies") - 1).alias("extra_items"),
+            F.count_if("spans_pages").alias("ids_on_several_pages"),
+        )
+        .where("extra_items > 0")
+    )

@@ -41,7 +41,7 @@ def merge_history(
     merged = (
         old.join(new, list(key), "full_outer")
         .selectExpr(*all_quoted(key), f"inline({versions})")
-        .where(f"_version IS NOT NULL AND _version.{VALID_FROM} IS DISTINCT FROM {VALID_TO}")
+        .where(f"_version IS NOT NULL AND (_version.{VALID_FROM} = {VALID_TO}) IS NOT TRUE")
         .selectExpr(*all_quoted(key), "_version.*", VALID_TO)
     )
     return stored.where(f"{VALID_TO} IS NOT NULL").unionByName(merged)

@@ -20,7 +20,7 @@ from headrace.operators.joins import Keys
 from headrace.plans.resource import Resource
 from headrace.storage.dataset import catalog_name
 from headrace.storage.scratch import measure
-from headrace.storage.tables import PART, WHOLE, Change, Table
+from headrace.storage.tables import PART, WHOLE, Change, RowEdit, Table
 
 # Key ranges wrap around after this many, and no run makes more partitions, however many or sparse the keys are.
 MAX_PARTS = 1024
@@ -125,7 +125,7 @@ def _fits_ranges(resource: Resource, part: str) -> bool:
 def _combined(kept: DataFrame, new: DataFrame, keys: Keys, parts: Collection[str] | None) -> Change:
     """Rows that were filtered by few keys still lie grouped by partition, as they were stored."""
     rows = kept.unionByName(_clustered(new, parts)) if keys.are_few else _clustered(kept.unionByName(new), parts)
-    return Change(rows, parts)
+    return Change(rows, parts, edit=RowEdit(keys, new))
 
 
 def _clustered(rows: DataFrame, parts: Collection[str] | None) -> DataFrame:

@@ -77,14 +77,12 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
         path = resource.cursor.path
         types[path] = types.get(path) or (position.mark_type if position else _commonest_type(rows, path))
         helpers["_cursor"] = documents.typed_sql(DOC, path, types[path])
-        if not key:
-            helpers["_content"] = f"sha2(to_json({DOC}), 256)"
     return Offer(
         resource=replace(resource, content=replace(records, types=types)),
         rows=rows.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items())),
         cursor="_cursor" if resource.cursor else None,
         key=key,
-        identity=key or ["_content"],
+        identity=key or [DOC],
         text_sql=quoted(records.column),
         record_fault_sql=documents.fault_sql(quoted(records.column), DOC),
         helpers=list(helpers),

@@ -23,9 +23,9 @@ from headrace.session import task_count
 from headrace.sources.rest import pages
 from headrace.sources.rest.client import Client, Connection
 from headrace.sources.rest.endpoint import Endpoint
-from headrace.sources.rest.pages import COLLECTION, Fetch
+from headrace.sources.rest.pages import Fetch
 from headrace.sources.rest.paging import peek
-from headrace.storage.scratch import materialize, materialize_measured
+from headrace.storage.scratch import materialize_measured
 
 STRIPE_PAGES = 16
 
@@ -65,14 +65,11 @@ class LiveApi:
         starts = self._start_urls(endpoint)
         if endpoint.is_counted:
             visits = self._fetch_counted(starts, endpoint)
-            collections = materialize(pages.judge_counted(visits, endpoint.paging.step))
         else:
             visits, longest = self._request(starts, endpoint, _follow_chain)
-            collections = materialize(pages.judge_chains(visits))
             if longest > _LONG_CHAIN_PAGES:
                 visits = visits.repartition(task_count(self.spark), "start_url", "page_no")
-        bodies = visits.selectExpr(*COLLECTION, "page_no", "page_no AS response_id", "body")
-        return Fetch(collections, pages.complete_pages(bodies, collections), endpoint.records_path)
+        return Fetch.of(endpoint, visits.selectExpr("*", "page_no AS response_id"))
 
     def _start_urls(self, endpoint: Endpoint) -> DataFrame:
         slices = self.slices.get(endpoint.name, self.spark.range(1, numPartitions=1).select())

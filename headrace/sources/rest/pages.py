@@ -13,6 +13,7 @@ from headrace.operators.joins import join_skewed
 from headrace.operators.normalize import DOC, JsonRecords
 from headrace.sources.extract import Extract, as_rejects
 from headrace.sources.rest.endpoint import Endpoint
+from headrace.storage.scratch import materialize_measured
 
 COLLECTION = ("batch_no", "start_url")
 
@@ -31,6 +32,16 @@ class Fetch:
     collections: DataFrame
     pages: DataFrame
     records_path: str
+    is_complete: bool
+
+    @classmethod
+    def of(cls, endpoint: Endpoint, visits: DataFrame) -> Fetch:
+        """Judge the collections that some inspected pages belong to, and keep the pages of the complete ones."""
+        judged = _judge_counted(visits, endpoint.paging.step) if endpoint.is_counted else _judge_chains(visits)
+        collections, measured = materialize_measured(judged, broken="count_if(outcome != 'complete')")
+        complete = collections.where("outcome = 'complete'").selectExpr(*COLLECTION, "pages")
+        pages = join_skewed(visits, complete, COLLECTION).where("page_no < pages").drop("pages")
+        return cls(collections, pages, endpoint.records_path, is_complete=not measured["broken"])
 
     def of_batch(self, batch_no: int) -> Fetch:
         """The part that comes from one recording."""
@@ -50,7 +61,9 @@ class Fetch:
         parsed = documents.with_document(self.pages, "body", "_page")
         return parsed.selectExpr(*COLLECTION, "page_no", "response_id", members)
 
-    def rejects(self) -> DataFrame:
+    def rejects(self) -> DataFrame | None:
+        if self.is_complete:
+            return None
         progress = "to_json(struct(batch_no, pages, items))"
         return as_rejects(self.broken(), reason="outcome", origin="start_url", record=progress)
 
@@ -83,7 +96,7 @@ def _tally(visits: DataFrame, outcome: str) -> DataFrame:
     )
 
 
-def judge_chains(visits: DataFrame) -> DataFrame:
+def _judge_chains(visits: DataFrame) -> DataFrame:
     """Collections from the inspected pages of chains, whose `ending` says what it means to stop there."""
     return _tally(visits, "max_by(ending, page_no)")
 
@@ -104,13 +117,8 @@ def counted_progress(visits: DataFrame, step: int) -> DataFrame:
     )
 
 
-def judge_counted(visits: DataFrame, step: int) -> DataFrame:
+def _judge_counted(visits: DataFrame, step: int) -> DataFrame:
     """Collections from inspected counted pages. Pages beyond the last needed one do not count."""
     placed = join_skewed(visits, counted_progress(visits, step), COLLECTION)
     needed = placed.where("last_page IS NULL OR page_no <= last_page")
     return _tally(needed, "IF(count(*) - 1 = max(last_page), 'complete', 'missing_page')")
-
-
-def complete_pages(visits: DataFrame, collections: DataFrame) -> DataFrame:
-    complete = collections.where("outcome = 'complete'").selectExpr(*COLLECTION, "pages")
-    return join_skewed(visits, complete, COLLECTION).where("page_no < pages").drop("pages")

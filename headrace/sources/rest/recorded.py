@@ -6,7 +6,7 @@ them belong to a complete collection.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import and_
 
@@ -43,15 +43,11 @@ class RecordedApi:
             raise DefinitionError("a recording can be paged only by header links, offsets or page numbers")
         recorded = self.exchanges.where(F.col("resource").isin(endpoint.name, *more_resources))
         answers = _answers(recorded, endpoint)
-        if endpoint.is_counted:
-            visits = _counted_visits(answers, endpoint)
-            collections = materialize(pages.judge_counted(visits, endpoint.paging.step))
-        else:
-            visits = self._chain_visits(answers, endpoint)
-            collections = materialize(pages.judge_chains(visits))
-        needed = pages.complete_pages(visits.select(*COLLECTION, "page_no", "response_id"), collections)
-        bodies = recorded.select("batch_no", "response_id", "body").join(needed, ["batch_no", "response_id"])
-        return Fetch(collections, bodies, endpoint.records_path)
+        visits = _counted_visits(answers, endpoint) if endpoint.is_counted else self._chain_visits(answers, endpoint)
+        fetch = Fetch.of(endpoint, visits)
+        needed = fetch.pages.select(*COLLECTION, "page_no", "response_id")
+        bodies = recorded.select("batch_no", "response_id", "body")
+        return replace(fetch, pages=bodies.join(needed, ["batch_no", "response_id"]))
 
     def _chain_visits(self, answers: DataFrame, endpoint: Endpoint) -> DataFrame:
         # Last pages look up their own URL, because a shuffle would send all of their nulls to one task.

@@ -6,7 +6,9 @@ from collections.abc import Collection
 
 from pyspark.sql import functions as F
 
-from headrace.operators.evolution import added_fields, evolve, retyped_fields
+from headrace.functions.columns import all_quoted, quoted
+from headrace.operators.evolution import added_fields, conform, evolve, retyped_fields
+from headrace.storage.scratch import materialize_measured
 from headrace.storage.tables import PART, Change, Publish, Table, in_parts_sql
 
 
@@ -38,7 +40,7 @@ class IcebergTable(Table):
     """
 
     def stage(self, change: Change) -> Publish:
-        return lambda: self._replace(change) if change.parts is None or not self.exists() else self._overwrite(change)
+        return lambda: self._replace(change) if change.parts is None or not self.exists() else self._update(change)
 
     def parts(self) -> set[str]:
         if not self.exists():
@@ -54,13 +56,28 @@ class IcebergTable(Table):
         rows.writeTo(self.identifier).using("iceberg").partitionedBy(F.col(PART)).createOrReplace()
         return count()
 
-    def _overwrite(self, change: Change) -> int:
+    def _update(self, change: Change) -> int:
         stored = self.schema()
         schema = evolve(stored, change.schema, mixed_as_text=True)
         change = change.conformed(schema)
         if retyped_fields(stored, schema):
             return self._replace(self._with_other_parts(change))
         self._add_columns(added_fields(stored, schema))
+        return self._merge(change) if change.edit else self._overwrite(change)
+
+    def _overwrite(self, change: Change) -> int:
         rows, count = change.with_counter(change.labelled())
         rows.writeTo(self.identifier).overwrite(F.expr(in_parts_sql(change.parts)))
         return count()
+
+    def _merge(self, change: Change) -> int:
+        """One `MERGE` whose source has a deleting row per key and the new rows. It touches only those keys' files."""
+        keys, key = change.edit.keys.rows, all_quoted(change.edit.keys.names)
+        added, measured = materialize_measured(change.edit.rows, loaded=f"count_if({change.counted})")
+        removed = conform(keys.selectExpr(*key).distinct(), added.schema)
+        edits = removed.selectExpr("*", "true AS _removes").unionByName(added.selectExpr("*", "false AS _removes"))
+        stored = quoted(self.name)
+        matches = [f"{stored}.{in_parts_sql(change.parts)}", *(f"{stored}.{name} = _edit.{name}" for name in key)]
+        merge = edits.alias("_edit").mergeInto(self.identifier, F.expr(" AND ".join(["_removes", *matches])))
+        merge.whenMatched().delete().whenNotMatched(F.expr("NOT _removes")).insertAll().merge()
+        return measured["loaded"]

@@ -44,14 +44,17 @@ class State:
     """A load after its run number `load_seq`, which moved its cursors from `earlier_positions` to `positions`.
 
     `lineage` tells this load's partitions from those of other loads, and of its own past if state is ever lost.
+    `arrival_id` is a stream's latest micro-batch, and `arrival_seq` the number of the run that it was given.
     """
 
-    lineage: str
+    lineage: str = field(default_factory=lambda: unique_name("load"))
     version: int = 0
     load_seq: int | None = None
     positions: Mapping[str, Position] = field(default_factory=dict)
     earlier_positions: Mapping[str, Position] = field(default_factory=dict)
     finished_ranges: tuple[str, ...] = ()
+    arrival_id: int | None = None
+    arrival_seq: int | None = None
 
     @property
     def next_load_seq(self) -> int:
@@ -92,7 +95,7 @@ class StateStore:
 
     def open(self) -> State:
         """The current state. A new one is saved at once, so that a retry of the first run finds its lineage."""
-        return self.read() or self.save(State(unique_name("load")))
+        return self.read() or self.save(State())
 
     def save(self, state: State) -> State:
         """Save the successor of `state`. Fails if another run has saved one since `state` was read."""
@@ -100,6 +103,14 @@ class StateStore:
         self.folder.create_text(_file_name(saved.version), json.dumps(asdict(saved), indent=1))
         return saved
 
+    def number_arrival(self, arrival_id: int) -> int:
+        """Reserve the next run number for a stream's micro-batch, or give it the same one again if it is repeated."""
+        state = self.read() or State()
+        if state.arrival_id != arrival_id:
+            reserved = state.after_run(state.next_load_seq, {})
+            state = self.save(replace(reserved, arrival_id=arrival_id, arrival_seq=reserved.load_seq))
+        return state.arrival_seq
+
     def read_ties(self, position: Position) -> Keys:
         identities = self.spark.read.schema(f"{IDENTITY} binary").parquet(f"{self.folder.url}/{position.ties}")
         return Keys(identities, [IDENTITY], position.ties_size)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from headrace.errors import SchemaConflict
 from headrace.functions.columns import quoted, sql_text
 from headrace.operators.evolution import conform, no_rows
+from headrace.operators.joins import Keys
 from headrace.storage.folders import unique_name
 from headrace.storage.scratch import observed
 
@@ -30,24 +32,32 @@ type Publish = Callable[[], int]
 
 
 def in_parts_sql(parts: Collection[str]) -> str:
-    return f"({PART} IN ({', '.join(map(sql_text, parts))}))" if parts else "false"
+    return f"{PART} IN ({', '.join(map(sql_text, parts))})" if parts else "false"
 
 
 def _without_part(schema: StructType) -> StructType:
     return StructType([field for field in schema if field.name != PART])
 
 
+class RowEdit(NamedTuple):
+    """Remove the rows with one of the `keys`, and add `rows`."""
+
+    keys: Keys
+    rows: DataFrame
+
+
 @dataclass(frozen=True)
 class Change:
     """New `rows` for the partitions `parts`, or for the whole table if that is None.
 
     Rows for several partitions say in the column `PART` where each belongs. `counted` is the condition under which a
-    row counts as loaded.
+    row counts as loaded. `edit` is the same change row by row, for tables that need not rewrite whole partitions.
     """
 
     rows: DataFrame
     parts: Collection[str] | None = None
     counted: str = "true"
+    edit: RowEdit | None = None
 
     @property
     def schema(self) -> StructType:

@@ -1,7 +1,7 @@
 """Driving a load from a stream.
 
-Each micro-batch, an *arrival*, is one run of the load, numbered after the batch. When Spark repeats an arrival after
-a stop, the run gets the same number, so every sink that is safe to repeat gives exactly-once results.
+Each micro-batch, an *arrival*, is one run of the load. When Spark repeats an arrival after a stop, the run gets the
+same number, so every sink that is safe to repeat gives exactly-once results.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def start(stream: DataFrame, load: Load, sink: Sink, every: str | None = None) -
 
     def take(arrival: DataFrame, batch_id: int) -> None:
         with scratch_scope(load.dataset.spark):
-            sink(load, arrival, batch_id + 1)
+            sink(load, arrival, load.state.number_arrival(batch_id))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{load.state.folder.url}/stream"

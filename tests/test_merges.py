@@ -6,9 +6,12 @@ from random import Random
 import pytest
 
 from headrace import Cursor, DefinitionError, Extract, JsonRecords, Resource
+from headrace.jobs import shared_sql
+from headrace.jobs.inputs import run_time
+from headrace.jobs.merges import nested_history_merge
 from headrace.plans.repair import backfill, withdraw
 from headrace.storage.dataset import QUARANTINE
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, run_sql, tuples
 
 COLUMNS = "id bigint, version int, text string"
 MERGED = Resource("t", "merge", ("id",), order_by=("version",), key_range=3)
@@ -66,6 +69,13 @@ def test_history_closes_changed_rows_and_perhaps_missing_ones(load, frame, any_s
     assert_rows(load.dataset.read("t").drop("_load_seq"), changing + returning)
 
 
+def test_rows_from_before_the_history_began_are_kept(load, frame):
+    load.write({MERGED: frame(COLUMNS, [(1, 1, "same"), (2, 1, "old")])})
+    load.write({replace(MERGED, strategy="scd2"): frame(COLUMNS, [(1, 1, "same"), (2, 2, "new")])}, at=day(2))
+    expected = [("same", None, None), ("old", None, day(2)), ("new", day(2), None)]
+    assert_rows(load.dataset.read("t").select("text", "_valid_from", "_valid_to"), expected)
+
+
 def test_closed_versions_are_never_rewritten(load, frame):
     resource, files = replace(MERGED, strategy="scd2"), []
     for number in (1, 2, 3):
@@ -164,6 +174,22 @@ def test_a_change_in_an_array_opens_a_version(load, write_json):
     assert_rows(load.dataset.read("t__tags").select("_load_seq", "value"), [(1, "a"), (3, "b")])
 
 
+def test_ticket_history_matches_comparing_each_runs_last_record(spark, tables_dir):
+    query = f"""
+        SELECT {shared_sql.integer("doc", "$.id")} AS id, batch_no, record_id, {shared_sql.text("doc", "$.status")},
+               len({shared_sql.items("doc", "$.comments")}), payload
+        FROM {shared_sql.objects("tickets")} WHERE id IS NOT NULL
+        QUALIFY record_id = max(record_id) OVER (PARTITION BY id, batch_no) ORDER BY id, batch_no"""
+    versions, contents = [], {}
+    for key, batch_no, *values, payload in tuples(run_sql(query, tables_dir)):
+        if json.loads(payload) != contents.get(key):
+            if key in contents:
+                versions[-1][2] = run_time(batch_no)
+            versions.append([key, run_time(batch_no), None, *values])
+            contents[key] = json.loads(payload)
+    assert_rows(nested_history_merge(spark, tables_dir), versions)
+
+
 def test_a_restarted_backfill_skips_finished_ranges_and_keeps_the_mark(load, frame):
     resource = replace(MERGED, cursor=Cursor("version", 20), order_by=())
     source = Extract(frame(COLUMNS, [(1, 25, "live"), (1, 15, "older"), (2, 15, "b"), (3, 5, "c")]))
