@@ -13,8 +13,8 @@ from headrace.plans.definition import Definition, Settings
 from headrace.plans.reports import Report
 from headrace.plans.worker import Worker
 from headrace.session import in_parallel
-from headrace.storage.dataset import INTERNAL_PREFIX, QUARANTINE, Warehouse
-from headrace.storage.tables import Table
+from headrace.storage.dataset import QUARANTINE, Warehouse
+from headrace.storage.tables import INTERNAL_PREFIX, Table
 
 RESOURCES = {
     "users": {"endpoint": "/users", "paginator": {"type": "offset", "limit": 100}, "write_disposition": "replace"},

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.documents import whole_part
 from headrace.operators.inference import SEPARATOR
-from headrace.storage.dataset import INTERNAL_PREFIX
+from headrace.storage.tables import INTERNAL_PREFIX
 
 
 def _is_data_table() -> Column:

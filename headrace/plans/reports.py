@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 
 from headrace.errors import LoadError
 from headrace.session import literal_rows
-from headrace.storage.dataset import INTERNAL_PREFIX
-from headrace.storage.tables import Table
+from headrace.storage.tables import INTERNAL_PREFIX, Table
 
 log = logging.getLogger(__name__)
 

@@ -9,7 +9,7 @@ from headrace.errors import DefinitionError
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import JsonRecords
 from headrace.sources.buckets.records import FileRecords
-from headrace.storage.dataset import INTERNAL_PREFIX
+from headrace.storage.tables import INTERNAL_PREFIX
 
 DISPOSITIONS = ("skip", "append", "replace", "merge")
 REPLACING_STRATEGIES = ("delete-insert", "replace-group")

@@ -16,8 +16,8 @@ from headrace.plans.load import Load
 from headrace.plans.reports import Report, Retry, create_ledger, describe
 from headrace.plans.specs import with_due
 from headrace.session import in_parallel
-from headrace.storage.dataset import INTERNAL_PREFIX, LEDGER, Warehouse, catalog_name
-from headrace.storage.tables import Table
+from headrace.storage.dataset import LEDGER, Warehouse, catalog_name
+from headrace.storage.tables import INTERNAL_PREFIX, Table
 
 REPORTS_DATASET = f"{INTERNAL_PREFIX}reports"
 

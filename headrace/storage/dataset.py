@@ -14,9 +14,8 @@ from headrace.storage.iceberg import IcebergTable
 from headrace.storage.parquet import ParquetTable
 from headrace.storage.scratch import new_folder
 from headrace.storage.state import StateStore
-from headrace.storage.tables import Table
+from headrace.storage.tables import INTERNAL_PREFIX, Table
 
-INTERNAL_PREFIX = "_ingest_"
 LEDGER = f"{INTERNAL_PREFIX}loads"
 QUARANTINE = f"{INTERNAL_PREFIX}quarantine"
 SCHEMA_VERSIONS = f"{INTERNAL_PREFIX}schemas"

@@ -10,13 +10,22 @@ from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql.types import StructType
 
-from headrace.functions.columns import sql_text
+from headrace.functions.columns import quoted, sql_text
 from headrace.operators.evolution import added_fields, evolve, retyped_fields
 from headrace.storage.folders import Folder, unique_name
-from headrace.storage.tables import PART, Change, Publish, Table
+from headrace.storage.tables import INTERNAL_PREFIX, PART, Change, Publish, Table
 
 
 class ParquetTable(Table):
+    def exists(self) -> bool:
+        """Also finishes a swap that was cut short after the old table had gone."""
+        if super().exists():
+            return True
+        if not self.spark.catalog.tableExists(self._successor):
+            return False
+        self._promote_successor()
+        return True
+
     def stage(self, change: Change) -> Publish:
         stored = self.schema()
         schema = evolve(StructType() if change.parts is None else stored, change.schema, mixed_as_text=True)
@@ -84,10 +93,17 @@ class ParquetTable(Table):
 
     def _recreate(self, schema: StructType, folders: Mapping[str, str]) -> None:
         """Register the new content under another name first, so that no reader sees old and new rows together."""
-        successor = f"{self.namespace}.{unique_name('_ingest_next')}"
-        self._create(successor, schema, folders)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._successor}")
+        self._create(self._successor, schema, folders)
         self.spark.sql(f"DROP TABLE {self.identifier}")
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.identifier}")
+        self._promote_successor()
+
+    @property
+    def _successor(self) -> str:
+        return f"{self.namespace}.{quoted(f'{INTERNAL_PREFIX}next_{self.name}')}"
+
+    def _promote_successor(self) -> None:
+        self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.identifier}")
 
     def _add_parts(self, identifier: str, folders: Mapping[str, str]) -> None:
         if folders:

@@ -22,8 +22,12 @@ from headrace.operators.joins import Keys
 from headrace.storage.folders import unique_name
 from headrace.storage.scratch import observed
 
+# Starts the name of every bookkeeping table.
+INTERNAL_PREFIX = "_ingest_"
+
 # The Hive metastore cannot filter on a partition column whose name starts with an underscore.
 PART = "headrace_part"
+
 LOAD_SEQ = "_load_seq"
 WHOLE = "all"
 

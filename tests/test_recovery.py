@@ -64,6 +64,22 @@ def test_old_child_rows_go_whichever_table_was_published_first(load, frame, monk
     assert_rows(load.dataset.read("t__tags").select("value"), [("new",)])
 
 
+def test_a_table_swap_that_is_cut_short_is_finished_by_the_next_run(spark, load, frame, monkeypatch):
+    run_sql = spark.sql
+
+    def dying_at_rename(statement: str):
+        if "RENAME" in statement:
+            raise ConnectionError
+        return run_sql(statement)
+
+    load.write({Resource("t"): frame("n int", [(1,)])})
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(spark, "sql", dying_at_rename)
+        load.write({Resource("t"): frame("n double", [(2.5,)])})
+    load.write({Resource("t"): frame("n double", [(2.5,)])})
+    assert_rows(load.dataset.read("t"), [(1.0, 1), (2.5, 2)])
+
+
 def test_a_finished_run_can_be_repeated_but_no_earlier_one(load, frame):
     for load_seq, rows in ((1, FIRST), (2, SECOND), (2, SECOND), (3, SECOND)):
         load.write({APPENDED: frame(COLUMNS, rows)}, load_seq)
