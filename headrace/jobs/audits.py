@@ -15,6 +15,7 @@ from headrace.operators.snapshots import snapshot_changes, snapshot_history
 
 _GLOBS = (DEFAULT_GLOB, "*.csv", "**/*.jsonl", "shipments/*/*/*.csv", "archive/**/drop-*")
 _LOOKBACK_HOURS = (1, 6, 24, 48, 168)
+_NAMING_CUSTOMERS = ("db_orders", "db_events")
 _CANDIDATE_KEYS = {
     "db_orders": [("order_id",), ("order_id", "updated_at")],
     "db_customers": [("email",)],
@@ -62,7 +63,7 @@ def history_as_of_join(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def orphan_reference_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Orders and events that name a customer whom the same run's snapshot lacks, with the likely cause."""
-    tables = {it: read_table(spark, sf_dir, it).select("batch_no", "customer_id") for it in ("db_orders", "db_events")}
+    tables = {name: read_table(spark, sf_dir, name).select("batch_no", "customer_id") for name in _NAMING_CUSTOMERS}
     customers = read_table(spark, sf_dir, "db_customers")
     return audits.orphans(labelled("table_name", tables), customers, ["customer_id"], ["table_name"])
 

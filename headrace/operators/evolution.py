@@ -86,8 +86,8 @@ def added_fields(stored: StructType, evolved: StructType) -> StructType:
 
 
 def retyped_fields(stored: StructType, evolved: StructType) -> StructType:
-    types = {field.name: field.dataType for field in stored}
-    return StructType([it for it in evolved if it.name in types and not _same_type(types[it.name], it.dataType)])
+    before, after = column_types(stored), column_types(evolved)
+    return StructType([evolved[name] for name in before if name in after and before[name] != after[name]])
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

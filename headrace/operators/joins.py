@@ -89,7 +89,8 @@ class Keys:
 
     def _filter(self, table: DataFrame, how: str) -> DataFrame:
         types = dict(table.dtypes)
-        keys = self.rows.selectExpr(*(f"try_cast({quoted(it)} AS {types[it]}) AS {quoted(it)}" for it in self.names))
+        as_stored = [f"try_cast({quoted(name)} AS {types[name]}) AS {quoted(name)}" for name in self.names]
+        keys = self.rows.selectExpr(*as_stored)
         if self.are_few:
             picked = table.join(keys.hint("broadcast"), list(self.names), how)
         else:

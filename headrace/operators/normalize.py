@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +26,12 @@ from headrace.operators.shapes import KeyPath, Steps, kinds_by_path, split_steps
 DOC = "_doc"
 MISFIT_SUFFIX = f"{SEPARATOR}_text"
 
-# The pairs of inferred types of which neither can be widened to the other.
-_CONFLICTS = [{a, b} for a in ("bigint", "double", "boolean") for b in ("boolean", "string") if a != b]
+# For a stored type, the inferred types that it can neither hold nor be widened to.
+_MISFITS = {
+    "bigint": ("boolean", "string"),
+    "double": ("boolean", "string"),
+    "boolean": ("bigint", "double", "string"),
+}
 
 
 @dataclass(frozen=True)
@@ -80,8 +85,7 @@ class FlatField:
 
     def fitted_to(self, stored_type: str | None) -> tuple[FlatField, ...]:
         """The field under the type of its stored column, and a text column beside it for the values that misfit."""
-        types = {stored_type, self.value_type}
-        if stored_type == "string" or types not in _CONFLICTS:
+        if self.value_type not in _MISFITS.get(stored_type, ()):
             return (self,)
         misfits = FlatField(self.name + MISFIT_SUFFIX, self.keys, "string", stored_type)
         return replace(self, value_type=stored_type), misfits
@@ -97,11 +101,12 @@ class FlatTable:
 
     def flatten(self, records: DataFrame) -> DataFrame:
         """`records` with this table's columns read from `DOC`."""
-        return records.selectExpr("*", *(it.column_sql() for it in self.fields if it.value_type))
+        return records.selectExpr("*", *(member.column_sql() for member in self.fields if member.value_type))
 
     def keeping_types(self, stored: Mapping[str, str]) -> FlatTable:
         """This table with the `stored` types of its columns, so that one odd value cannot force a rewrite."""
-        return replace(self, fields=tuple(new for it in self.fields for new in it.fitted_to(stored.get(it.name))))
+        fitted = (member.fitted_to(stored.get(member.name)) for member in self.fields)
+        return replace(self, fields=tuple(chain.from_iterable(fitted)))
 
     def unnest(self, records: DataFrame, link: Sequence[str]) -> DataFrame:
         """The child rows of the root `records`. A null item keeps its position and gives a row of nulls."""
@@ -116,7 +121,7 @@ class FlatTable:
 
     def name_of(self, path: str) -> str:
         keys = documents.keys_of(path)
-        return next((it.name for it in self.fields if it.keys == keys), naming.column_name(keys))
+        return next((member.name for member in self.fields if member.keys == keys), naming.column_name(keys))
 
     def mentions_sql(self, name: str) -> str:
         """Whether a record, read as a patch, says anything about the field with this flat name.
@@ -124,11 +129,12 @@ class FlatTable:
         It does if it holds the field, even as null, or replaces an object above it by something else (RFC 7386).
         """
         tests = ["false"]
-        for it in self.fields:
-            if name.lower() == it.name.lower():
-                tests.append(documents.has_sql(DOC, it.keys))
-            elif name.lower().startswith(it.name.lower() + SEPARATOR):
-                tests.append(f"{documents.has_sql(DOC, it.keys)} AND NOT {documents.is_object_sql(DOC, it.keys)}")
+        for member in self.fields:
+            is_present = documents.has_sql(DOC, member.keys)
+            if name.lower() == member.name.lower():
+                tests.append(is_present)
+            elif name.lower().startswith(member.name.lower() + SEPARATOR):
+                tests.append(f"{is_present} AND NOT {documents.is_object_sql(DOC, member.keys)}")
         return " OR ".join(tests)
 
 
@@ -159,7 +165,8 @@ def infer_tables(
         columns_first = sorted(types, key=lambda keys: types[keys] is None)
         taken = [*reserved, *(records.columns if not arrays else [DOC])]
         names = naming.distinct_names(columns_first, taken, stored_columns(table))
-        tables[table] = FlatTable(table, arrays, tuple(FlatField(names[it], it, types[it]) for it in columns_first))
+        fields = tuple(FlatField(names[keys], keys, types[keys]) for keys in columns_first)
+        tables[table] = FlatTable(table, arrays, fields)
     return list(tables.values())
 
 
@@ -197,7 +204,7 @@ def nest(parents: DataFrame, children: DataFrame, name: str) -> DataFrame:
     A group is one array of one source record, so it is no larger than that record was.
     """
     *_, position = filter(naming.is_link_column, children.columns)
-    item = struct_sql(it for it in children.columns if not naming.is_link_column(it))
+    item = struct_sql(column for column in children.columns if not naming.is_link_column(column))
     in_order = f"sort_array(collect_list(struct({position}, {item} AS item))).item"
     return _with_child_summary(parents, children, name, in_order, "array()")
 

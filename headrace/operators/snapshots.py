@@ -34,11 +34,11 @@ def snapshot_changes(snapshots: DataFrame, key: Sequence[str], tracked: Sequence
         F.when(was_in_previous, F.lag(values).over(in_order)).alias("before"),
         F.when(~is_in_next, F.col("next_batch")).alias("gone_in"),
     )
-    differing = ", ".join(f"IF(before.{quoted(it)} <=> after.{quoted(it)}, NULL, {sql_text(it)})" for it in tracked)
+    differing = [f"IF(before.{quoted(name)} <=> after.{quoted(name)}, NULL, {sql_text(name)})" for name in tracked]
     changes = f"""array(
         struct(batch_no,
                CASE WHEN before IS NULL THEN 'insert' WHEN before != after THEN 'update' END AS change,
-               IF(before IS NULL, '', concat_ws(',', {differing})) AS changed_columns,
+               IF(before IS NULL, '', concat_ws(',', {", ".join(differing)})) AS changed_columns,
                after),
         struct(gone_in AS batch_no,
                CASE WHEN gone_in IS NOT NULL THEN 'delete' END AS change,

@@ -37,6 +37,7 @@ _PLANS = {"append": plan_append, "replace": plan_replace, "merge": plan_merge}
 class _Staged(NamedTuple):
     """One resource's written files, by table name, and its new position. Neither has taken effect yet."""
 
+    resource_name: str
     tables: Mapping[str, Publish]
     position: Position | None
 
@@ -100,28 +101,31 @@ class Load:
             return {}
         state = self.state.open()
         load_seq = state.next_load_seq if load_seq is None else load_seq
-        run, positions = Run(load_seq, state.part(load_seq), at or datetime.now(UTC)), state.positions_before(load_seq)
+        run = Run(load_seq, state.part(load_seq), at or datetime.now(UTC))
+        positions = state.positions_before(load_seq)
 
         def stage(resource: Resource) -> _Staged:
             return self._stage(resource, wanted[resource], self._usable(positions.get(resource.name), resource), run)
 
-        table_rows = {catalog_name(resource.name): 0 for resource in wanted}
         with scratch_scope(self.dataset.spark):
             staged = in_parallel(self.dataset.spark, stage, wanted)
-            for table, publish in (entry for it in staged for entry in it.tables.items()):
-                table_rows[table] = table_rows.get(table, 0) + publish()
-        moved = {resource.name: it.position for resource, it in zip(wanted, staged) if it.position}
+            table_rows = _publish(staged)
+        moved = {entry.resource_name: entry.position for entry in staged if entry.position}
         self.state.save(state.after_run(load_seq, moved))
         return table_rows
 
     def _settle(self, sources: Sources) -> Sources:
         """Give each resource its disposition, which validates it, and leave out the skipped ones unread."""
-        settled = {replace(it, disposition=it.disposition or self.disposition): sources[it] for it in sources}
-        if len({catalog_name(resource.name) for resource in settled}) < len(settled):
+        if len({catalog_name(resource.name) for resource in sources}) < len(sources):
             raise DefinitionError(f"load {self.name!r} names a resource twice")
-        for name in (it.name for it in settled if it.cursor and it.disposition == "replace"):
-            log.warning("load %r: %r has a cursor and 'replace', so each run discards earlier rows", self.name, name)
-        return {resource: source for resource, source in settled.items() if resource.disposition != "skip"}
+        settled = {}
+        for given, source in sources.items():
+            resource = replace(given, disposition=given.disposition or self.disposition)
+            if resource.cursor and resource.disposition == "replace":
+                log.warning("load %r: replacing %r by cursor discards earlier rows each run", self.name, resource.name)
+            if resource.disposition != "skip":
+                settled[resource] = source
+        return settled
 
     def _usable(self, position: Position | None, resource: Resource) -> Position | None:
         if position is None or resource.cursor is None:
@@ -143,7 +147,8 @@ class Load:
             tables = {write.table.name: submit(write.stage, run) for write in reversed(writes)}
             notes = plan_bookkeeping(self.dataset, family, writes, run)
             tables |= {write.table.name: submit(write.stage, run) for write in notes}
-        return _Staged({name: staging.result() for name, staging in tables.items()}, ties and ties.result())
+        publishers = {name: staging.result() for name, staging in tables.items()}
+        return _Staged(resource.name, publishers, ties and ties.result())
 
     def _take_snapshot(self) -> None:
         """The run's data and state are saved by now, so a snapshot that fails must not fail the run."""
@@ -152,3 +157,12 @@ class Load:
                 self.state.copy_to(self.snapshot)
             except Exception as error:
                 log.warning("load %r: the state snapshot failed: %s", self.name, describe(error, self.secrets))
+
+
+def _publish(staged: Sequence[_Staged]) -> dict[str, int]:
+    """Publish every table, and count its rows. Several resources can add to the same bookkeeping table."""
+    table_rows = {catalog_name(entry.resource_name): 0 for entry in staged}
+    for entry in staged:
+        for table, publish in entry.tables.items():
+            table_rows[table] = table_rows.get(table, 0) + publish()
+    return table_rows

@@ -82,7 +82,7 @@ def _upsert(family: Family, run: Run) -> list[Write]:
     always_supplied = {name.lower() for name in (*family.batch.rows.columns, LOAD_SEQ)}
 
     def patched(stored: DataFrame) -> DataFrame:
-        supplied = {name: family.layout.mentions_sql(name) for name in stored.columns} if family.layout else {}
+        supplied = {name: family.flat.mentions_sql(name) for name in stored.columns} if family.flat else {}
         supplied |= {name: "true" for name in stored.columns if name.lower() in always_supplied}
         return merge.upsert(stored, patches, family.key, _rank(family), supplied)
 
@@ -101,7 +101,7 @@ def _scd2(family: Family, run: Run) -> list[Write]:
     if DOC in winners.columns:
         winners = winners.selectExpr("*", f"sha2(to_json({DOC}), 256) AS {RECORD_DIGEST}")
     rows = run.stamped(winners)
-    tracked = [RECORD_DIGEST] if family.layout else [name for name in rows.columns if name not in (*key, LOAD_SEQ)]
+    tracked = [RECORD_DIGEST] if family.flat else [name for name in rows.columns if name not in (*key, LOAD_SEQ)]
 
     def versioned(stored: DataFrame) -> DataFrame:
         batch = conform(rows, stored.schema)
@@ -110,7 +110,7 @@ def _scd2(family: Family, run: Run) -> list[Write]:
     keys = None if resource.closes_missing_keys else _keys(family, family.rows)
     change = _open_versions(family, history.opened_at(rows, run.at), run).merging(versioned, keys)
     parents = _taken(family, winners, change, run)
-    children = [appended(it.table, it.extract(parents), run, resource.mixed_as_text) for it in family.children]
+    children = _each_child(family, lambda child: appended(child.table, child.extract(parents), run, resource))
     return [Write(family.table, change), *children]
 
 

@@ -67,8 +67,9 @@ class Resource:
             self.reject("a lookback reads rows again, which an append would store twice")
         if self.delete_flag and self.strategy != "delete-insert":
             self.reject("delete_flag works only with 'delete-insert'")
-        if not all(it is None or (isinstance(it, int) and it > 0) for it in (self.key_range, self.keys_per_part)):
-            self.reject("key_range and keys_per_part must be positive integers")
+        for size in (self.key_range, self.keys_per_part):
+            if size is not None and not (isinstance(size, int) and size > 0):
+                self.reject("key_range and keys_per_part must be positive integers")
         if self.keys_per_part and (self.key_range or self.strategy not in REPLACING_STRATEGIES):
             self.reject(f"keys_per_part excludes key_range, and works only with {REPLACING_STRATEGIES}")
 

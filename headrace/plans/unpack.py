@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -15,6 +15,7 @@ from headrace.operators.inference import SEPARATOR
 from headrace.operators.naming import position_column, root_column
 from headrace.operators.normalize import DOC, FlatTable, JsonRecords, infer_tables
 from headrace.plans.batch import Batch
+from headrace.plans.resource import Resource
 from headrace.sources.buckets.listing import PATH
 from headrace.sources.buckets.records import FileRecords
 from headrace.sources.extract import Extract
@@ -40,22 +41,22 @@ class Child:
 
 @dataclass(frozen=True)
 class Family:
-    """A batch as `rows` of its root `table`. `layout` says how JSON records were flattened, if the batch has such."""
+    """A batch as `rows` of its root `table`. `flat` says how JSON records were flattened, if the batch has such."""
 
     batch: Batch
     table: Table
     rows: DataFrame
     children: Sequence[Child] = ()
-    layout: FlatTable | None = None
+    flat: FlatTable | None = None
 
     @property
     def key(self) -> list[str]:
         paths = self.batch.resource.primary_key
-        return [self.layout.name_of(path) for path in paths] if self.layout else list(paths)
+        return [self.flat.name_of(path) for path in paths] if self.flat else list(paths)
 
     def column_of(self, path: str) -> str:
         """The column of `rows` that a setting means: one that the source has, or else a field of its records."""
-        return self.layout.name_of(path) if self.layout and path not in self.batch.rows.columns else path
+        return self.flat.name_of(path) if self.flat and path not in self.batch.rows.columns else path
 
 
 def unpack(dataset: Dataset, batch: Batch) -> Family:
@@ -73,48 +74,58 @@ def _file_records(content: FileRecords, files: DataFrame) -> Extract:
     return Extract(extract.rows.withColumnRenamed(PATH, root_column(PATH)), extract.rejects)
 
 
-def _layouts(dataset: Dataset, table: Table, batch: Batch) -> list[FlatTable]:
+def _unpack_json(dataset: Dataset, table: Table, batch: Batch) -> Family:
+    resource = batch.resource
+    root, *nested = _flat_tables(dataset, table.name, batch)
+    rows, identifying = root.flatten(batch.rows), _identifying_columns(resource, root)
+    if nested and not identifying:
+        resource.reject("its records have arrays, so it needs a primary key or link columns")
+    link = [name for name in identifying if name in rows.columns]
+    children = [_child_with_items(dataset, root, flat, link) for flat in nested]
+    if resource.disposition != "append":
+        others = _other_child_tables(dataset, root, link, known={flat.name for flat in nested})
+        children += [_child_without_items(root, other) for other in others]
+    return Family(batch, table, rows, children, root)
+
+
+def _flat_tables(dataset: Dataset, name: str, batch: Batch) -> list[FlatTable]:
     @cache
-    def stored_types(name: str) -> dict[str, str]:
-        return column_types(dataset.table(name).schema())
+    def stored_types(table_name: str) -> dict[str, str]:
+        return column_types(dataset.table(table_name).schema())
 
     resource = batch.resource
-    layouts = infer_tables(batch.rows, table.name, resource.content, _BOOKKEEPING_COLUMNS, stored_types, batch.shape)
+    root, *nested = infer_tables(batch.rows, name, resource.content, _BOOKKEEPING_COLUMNS, stored_types, batch.shape)
     if not resource.mixed_as_text or resource.disposition == "replace":
-        return layouts
+        return [root, *nested]
     # A key has to stay in one column, even if that means rewriting the table.
-    key = [layouts[0].name_of(path) for path in resource.primary_key]
-    return [it.keeping_types(stored_types(it.name) | dict.fromkeys([] if it.arrays else key)) for it in layouts]
+    key = [root.name_of(path) for path in resource.primary_key]
+    beside_key = {column: kind for column, kind in stored_types(root.name).items() if column not in key}
+    return [root.keeping_types(beside_key), *(flat.keeping_types(stored_types(flat.name)) for flat in nested)]
 
 
-def _unpack_json(dataset: Dataset, table: Table, batch: Batch) -> Family:
-    resource = batch.resource
-    root, *nested = _layouts(dataset, table, batch)
-    rows = root.flatten(batch.rows)
-    # Under patches, child rows outlive the record that brought them, so only the key can link them.
+def _identifying_columns(resource: Resource, root: FlatTable) -> list[str]:
+    """Under patches, child rows outlive the record that brought them, so only the key can link them to their root."""
+    key = [root.name_of(path) for path in resource.primary_key]
     is_patched = resource.disposition == "merge" and resource.strategy == "upsert"
-    record_link = () if is_patched else resource.content.link
-    identifying = dict.fromkeys([*map(root.name_of, resource.primary_key), *record_link])
-    if nested and not identifying:
-        resource.reject("its records have arrays, so it needs a primary key or link columns")
-    link = [name for name in identifying if name in rows.columns]
+    return key if is_patched else [*key, *resource.content.link]
 
-    def mentioned(child_name: str) -> str:
-        return root.mentions_sql(child_name.removeprefix(root.name + SEPARATOR))
 
-    def with_items(layout: FlatTable) -> Child:
-        is_mentioned = f"{has_sql(DOC, layout.arrays[0])} OR {mentioned(layout.name)}"
-        return Child(dataset.table(layout.name), lambda parents: Extract(layout.unnest(parents, link)), is_mentioned)
+def _other_child_tables(dataset: Dataset, root: FlatTable, link: Sequence[str], known: Set[str]) -> list[Table]:
+    """The stored child tables that this batch has no rows for. They must still lose their old ones."""
+    names = [name for name in dataset.table_names() if name.startswith(root.name + SEPARATOR) and name not in known]
+    link_columns = {position_column(0), *map(root_column, link)}
+    return [table for table in map(dataset.table, names) if link_columns <= set(table.schema().names)]
 
-    def without_items(child: Table) -> Child:
-        return Child(child, lambda parents: Extract(no_rows(dataset.spark, child.schema())), mentioned(child.name))
 
-    children = {layout.name: with_items(layout) for layout in nested}
-    if resource.disposition != "append":
-        # A stored child table that this batch has no rows for must still lose its old ones.
-        others = [name for name in dataset.table_names() if name.startswith(root.name + SEPARATOR)]
-        links = {position_column(0), *map(root_column, link)}
-        for child in (dataset.table(name) for name in others if name not in children):
-            if links <= set(child.schema().names):
-                children[child.name] = without_items(child)
-    return Family(batch, table, rows, list(children.values()), root)
+def _child_with_items(dataset: Dataset, root: FlatTable, flat: FlatTable, link: Sequence[str]) -> Child:
+    mentioned = f"{has_sql(DOC, flat.arrays[0])} OR {_mentioned_sql(root, flat.name)}"
+    return Child(dataset.table(flat.name), lambda parents: Extract(flat.unnest(parents, link)), mentioned)
+
+
+def _child_without_items(root: FlatTable, table: Table) -> Child:
+    nothing = Extract(no_rows(table.spark, table.schema()))
+    return Child(table, lambda parents: nothing, _mentioned_sql(root, table.name))
+
+
+def _mentioned_sql(root: FlatTable, child_name: str) -> str:
+    return root.mentions_sql(child_name.removeprefix(root.name + SEPARATOR))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from headrace.functions.columns import sql_text
 from headrace.operators.evolution import column_types, conform, evolve, no_rows
 from headrace.operators.normalize import DOC
+from headrace.plans.resource import Resource
 from headrace.plans.unpack import Family
 from headrace.session import literal_rows
 from headrace.sources.extract import Extract
@@ -52,19 +53,21 @@ class Write:
 
 
 def _extracts(family: Family) -> list[tuple[Table, Extract]]:
-    return [(family.table, Extract(family.rows)), *((it.table, it.extract(family.rows)) for it in family.children)]
+    children = [(child.table, child.extract(family.rows)) for child in family.children]
+    return [(family.table, Extract(family.rows)), *children]
 
 
-def appended(table: Table, extract: Extract, run: Run, mixed_as_text: bool) -> Write:
+def appended(table: Table, extract: Extract, run: Run, resource: Resource) -> Write:
     rows = run.stamped(extract.rows)
-    schema = evolve(table.schema(), rows.schema, mixed_as_text)
+    schema = evolve(table.schema(), rows.schema, resource.mixed_as_text)
     return Write(table, Change(conform(rows, schema), [run.part]), extract.rejects)
 
 
 def plan_append(family: Family, run: Run) -> list[Write]:
+    """An empty batch adds no partition, unless it has to create the table or to undo an earlier attempt."""
     if family.batch.is_empty and family.table.exists() and run.part not in family.table.parts():
         return []
-    return [appended(table, extract, run, family.batch.resource.mixed_as_text) for table, extract in _extracts(family)]
+    return [appended(table, extract, run, family.batch.resource) for table, extract in _extracts(family)]
 
 
 def plan_replace(family: Family, run: Run) -> list[Write]:

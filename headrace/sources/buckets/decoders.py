@@ -120,7 +120,10 @@ def _batch(piece: Piece, columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Fit decoded columns to `schema`. The casts check that bytes are UTF-8, and cut only nanoseconds."""
     count = len(next(iter(columns.values())))
     columns = {PATH: pa.repeat(piece.relative_path, count), **columns}
-    fitted = [columns.get(it.name, pa.nulls(count)).cast(it.type, not pa.types.is_timestamp(it.type)) for it in schema]
+    fitted = [
+        columns.get(field.name, pa.nulls(count)).cast(field.type, safe=not pa.types.is_timestamp(field.type))
+        for field in schema
+    ]
     return pa.record_batch(fitted, schema=schema)
 
 

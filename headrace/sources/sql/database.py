@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import batched
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -27,7 +27,6 @@ from headrace.storage.scratch import measure
 
 _TIME_TYPES = TimestampType | TimestampNTZType | DateType
 _SCHEME_ALIASES = {"postgres": "postgresql", "mssql": "sqlserver"}
-_SLOTS_PER_CONNECTION = 8
 _FETCH_ROWS = 10_000
 
 
@@ -98,9 +97,10 @@ class Database:
         """
         table = self.dialect.quoted(table)
         rows = spark.read.jdbc(self.url, table, properties=self._properties())
-        cursor_field = next((it for it in rows.schema if _folded(it.name) == cursor), None)
-        source = f"{table} {self._where(cursor_field, bound)}"
-        if conditions := self._divide(spark, source, _split_candidates(rows.schema, split_column)):
+        cursor_field = next((column for column in rows.schema if _folded(column.name) == cursor), None)
+        wanted = ranges.SourceRows(partial(self._ask, spark), f"{table} {self._where(cursor_field, bound)}")
+        candidates = [self.dialect.quoted(name) for name in _split_candidates(rows.schema, split_column)]
+        if conditions := wanted.divide(candidates, self.max_connections, self.min_rows_per_connection):
             rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=self._properties())
             if cursor_field:
                 rows = self._up_to_now(rows, table, cursor_field.name)
@@ -124,31 +124,6 @@ class Database:
         reached = "false" if end is None else f"{quoted(cursor)} <= {bound_sql(rows, cursor, end)}"
         return rows.where(f"{reached} OR {quoted(cursor)} IS NULL")
 
-    def _divide(self, spark: SparkSession, source: str, candidates: Sequence[str]) -> list[str]:
-        """Conditions that share the rows out, on the widest of the `candidates` whose values are not too lumpy."""
-        if not candidates or self.max_connections < 2:
-            return []
-        columns = [self.dialect.quoted(name) for name in candidates]
-        extremes = ", ".join(f"MIN({name}) AS low_{at}, MAX({name}) AS high_{at}" for at, name in enumerate(columns))
-        total, *ends = self._ask(spark, f"SELECT COUNT(*) AS total, {extremes} FROM {source}")[0]
-        connections = min(self.max_connections, int(total) // self.min_rows_per_connection)
-        if connections < 2:
-            return []
-        spans = [(high - low, name, low, high) for name, (low, high) in zip(columns, batched(ends, 2)) if low != high]
-        divisions = {}
-        for _, name, low, high in sorted(spans, reverse=True):
-            starts = ranges.slot_starts(low, high, connections * _SLOTS_PER_CONNECTION)
-            counts = self._rows_per_slot(spark, source, ranges.slot_sql(name, starts))
-            fullest = max(counts.values(), default=0)
-            divisions[fullest] = ranges.range_conditions(name, ranges.balanced_cuts(starts, counts, connections))
-            if fullest <= total / connections:
-                break
-        return divisions[min(divisions)] if divisions else []
-
-    def _rows_per_slot(self, spark: SparkSession, source: str, slot: str) -> dict[int, int]:
-        query = f"SELECT slot, COUNT(*) AS total FROM (SELECT {slot} AS slot FROM {source}) slots GROUP BY slot"
-        return {int(number): int(total) for number, total in self._ask(spark, query)}
-
     def _ask(self, spark: SparkSession, query: str) -> list[Row]:
         """Run a query about the database, whose answer is a few rows."""
         return self._query(spark, query).collect()
@@ -166,8 +141,8 @@ def _folded(name: str) -> str:
 
 
 def _split_candidates(schema: StructType, split_column: str | None) -> list[str]:
-    integers = [it.name for it in schema if isinstance(it.dataType, IntegralType)]
-    times = [it.name for it in schema if isinstance(it.dataType, _TIME_TYPES)]
+    integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
+    times = [column.name for column in schema if isinstance(column.dataType, _TIME_TYPES)]
     if split_column is None:
         return integers or times
     chosen = [name for name in integers + times if _folded(name) == split_column]

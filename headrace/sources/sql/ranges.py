@@ -6,14 +6,54 @@ counts its rows in many narrow slots of a column, and neighbouring slots are joi
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import pairwise
+from itertools import batched, pairwise
+
+from pyspark.sql import Row
+
+_SLOTS_PER_RANGE = 8
 
 type Point = int | date | datetime
 
 
+@dataclass(frozen=True)
+class SourceRows:
+    """The rows that follow `FROM` in `source`, in the database that `ask` sends its queries to."""
+
+    ask: Callable[[str], list[Row]]
+    source: str
+
+    def divide(self, columns: Sequence[str], max_ranges: int, min_rows: int) -> list[str]:
+        """Conditions that share the rows out; none if they are too few to be worth it.
+
+        Columns are tried from the widest span of values down, until one has no slot with more than a range's share.
+        """
+        if not columns or max_ranges < 2:
+            return []
+        extremes = ", ".join(f"MIN({name}) AS low_{at}, MAX({name}) AS high_{at}" for at, name in enumerate(columns))
+        total, *ends = self.ask(f"SELECT COUNT(*) AS total, {extremes} FROM {self.source}")[0]
+        ranges = min(max_ranges, int(total) // min_rows)
+        spans = [(high - low, name, low, high) for name, (low, high) in zip(columns, batched(ends, 2)) if low != high]
+        if ranges < 2 or not spans:
+            return []
+        by_fullest_slot = {}
+        for _, name, low, high in sorted(spans, reverse=True):
+            starts = _slot_starts(low, high, ranges * _SLOTS_PER_RANGE)
+            counts = self._rows_per_slot(_slot_sql(name, starts))
+            fullest = max(counts.values(), default=0)
+            by_fullest_slot[fullest] = _range_conditions(name, _balanced_cuts(starts, counts, ranges))
+            if fullest <= total / ranges:
+                break
+        return by_fullest_slot[min(by_fullest_slot)]
+
+    def _rows_per_slot(self, slot: str) -> dict[int, int]:
+        query = f"SELECT slot, COUNT(*) AS total FROM (SELECT {slot} AS slot FROM {self.source}) slots GROUP BY slot"
+        return {int(number): int(total) for number, total in self.ask(query)}
+
+
 def jdbc_literal(value: Point | Decimal) -> str:
     """A constant in JDBC's escape syntax, which every database's connector translates."""
     if isinstance(value, datetime):
@@ -21,21 +61,22 @@ def jdbc_literal(value: Point | Decimal) -> str:
     return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else f"{Decimal(value):f}"
 
 
-def slot_starts(low: Point, high: Point, slots: int) -> list[Point]:
+def _slot_starts(low: Point, high: Point, slots: int) -> list[Point]:
     """Where each slot but the first begins, if the span from `low` to `high` is cut evenly."""
     return sorted({high - (high - low) * at // slots for at in range(1, slots)})
 
 
-def slot_sql(column: str, starts: Sequence[Point], first: int = 0) -> str:
+def _slot_sql(column: str, starts: Sequence[Point], first: int = 0) -> str:
     """The number of a value's slot, found by bisection. Null falls into the first slot."""
     if not starts:
         return str(first)
     middle = len(starts) // 2
-    lower, upper = slot_sql(column, starts[:middle], first), slot_sql(column, starts[middle + 1 :], first + middle + 1)
+    lower = _slot_sql(column, starts[:middle], first)
+    upper = _slot_sql(column, starts[middle + 1 :], first + middle + 1)
     return f"CASE WHEN {column} >= {jdbc_literal(starts[middle])} THEN {upper} ELSE {lower} END"
 
 
-def balanced_cuts(starts: Sequence[Point], rows_per_slot: Mapping[int, int], ranges: int) -> list[Point]:
+def _balanced_cuts(starts: Sequence[Point], rows_per_slot: Mapping[int, int], ranges: int) -> list[Point]:
     """Those of the slots' `starts` at which another of at most `ranges` equal shares of the rows is complete."""
     total = max(sum(rows_per_slot.values()), 1)
     cuts: dict[int, Point] = {}
@@ -47,7 +88,7 @@ def balanced_cuts(starts: Sequence[Point], rows_per_slot: Mapping[int, int], ran
     return list(cuts.values())
 
 
-def range_conditions(column: str, cuts: Sequence[Point]) -> list[str]:
+def _range_conditions(column: str, cuts: Sequence[Point]) -> list[str]:
     """Conditions of which every row meets exactly one, even a row that is written after the count."""
     bounds = [jdbc_literal(cut) for cut in cuts]
     if not bounds:
