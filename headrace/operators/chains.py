@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,30 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     """
     walks = nodes.where("is_start").selectExpr("true AS is_walk", "node AS start", "node", "0L AS position")
     pointers = nodes.where("next IS NOT NULL").selectExpr("false", "node", "next", "1L")
-    known, stride = walks.union(pointers), 1
+    known, stride, settled = walks.union(pointers), 1, []
     while True:
         known, measured = materialize_measured(_jump(known, stride), furthest="max(IF(is_walk, position, 0))")
         stride *= _GROWTH
         if (measured["furthest"] or 0) < stride - 1:
-            return known.where("is_walk").drop("is_walk")
+            return reduce(DataFrame.union, [*settled, known.where("is_walk")]).drop("is_walk", "goes_on")
+        settled.append(known.where("NOT goes_on"))
+        known = known.where("goes_on").drop("goes_on")
 
 
 def _jump(known: DataFrame, stride: int) -> DataFrame:
+    """One pass. A row `goes_on` unless its chain ended within the pass, so later passes see only the long chains."""
     pointers = known.where("NOT is_walk").selectExpr("start AS source", "node AS target")
     reached = known.withColumnRenamed("node", "hop_0")
     for hop in range(1, _GROWTH):
         # A row that has run out of hops looks up its own node, because a shuffle would send all nulls to one task.
         reached = reached.join(pointers, F.expr(f"coalesce(hop_{hop - 1}, hop_0) = source"), "left")
-        reached = reached.selectExpr(*reached.columns[:-2], f"IF(hop_{hop - 1} IS NULL, NULL, target) AS hop_{hop}")
+        landing = f"IF(hop_{hop - 1} IS NULL, NULL, target) AS hop_{hop}"
+        reached = reached.selectExpr("* EXCEPT (source, target)", landing)
     hops = ", ".join(f"hop_{hop}" for hop in range(_GROWTH))
     return (
-        reached.selectExpr("is_walk", "start", "position", f"posexplode(array({hops})) AS (hop, node)")
+        reached.selectExpr("*", f"hop_{_GROWTH - 1} IS NOT NULL AS goes_on")
+        .selectExpr("*", f"posexplode(array({hops})) AS (hop, node)")
         .where(f"node IS NOT NULL AND (is_walk OR hop = {_GROWTH - 1})")
-        .groupBy("is_walk", "start", "node")
+        .groupBy("is_walk", "goes_on", "start", "node")
         .agg(F.expr(f"min(position + hop * {stride}L) AS position"))
     )

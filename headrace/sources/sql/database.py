@@ -8,15 +8,7 @@ from functools import partial
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import (
-    DateType,
-    IntegralType,
-    NumericType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql.types import DateType, IntegralType, NumericType, StructField, TimestampNTZType, TimestampType
 
 from headrace.errors import DefinitionError
 from headrace.functions.columns import quoted
@@ -93,20 +85,30 @@ class Database:
         """The table, divided into ranges. Filters on the result are pushed to the database.
 
         If the caller will keep only rows whose `cursor` is at or above `bound`, the ranges are laid over those rows,
-        which would otherwise all fall into the last one.
+        which would otherwise all fall into the last few.
         """
-        table = self.dialect.quoted(table)
-        rows = spark.read.jdbc(self.url, table, properties=self._properties())
+        identifier = self.dialect.quoted(table)
+        rows = spark.read.jdbc(self.url, identifier, properties=self._properties())
         cursor_field = next((column for column in rows.schema if _folded(column.name) == cursor), None)
-        wanted = ranges.SourceRows(partial(self._ask, spark), f"{table} {self._where(cursor_field, bound)}")
-        candidates = [self.dialect.quoted(name) for name in _split_candidates(rows.schema, split_column)]
+        wanted = ranges.SourceRows(partial(self._ask, spark), f"{identifier} {self._where(cursor_field, bound)}")
+        candidates = [self.dialect.quoted(name) for name in self._split_candidates(rows, table, split_column)]
         if conditions := wanted.divide(candidates, self.max_connections, self.min_rows_per_connection):
-            rows = spark.read.jdbc(self.url, table, predicates=conditions, properties=self._properties())
+            rows = spark.read.jdbc(self.url, identifier, predicates=conditions, properties=self._properties())
             if cursor_field:
-                rows = self._up_to_now(rows, table, cursor_field.name)
+                rows = self._up_to_now(rows, identifier, cursor_field.name)
         # The metadata holds the source's limits on text lengths, which the loaded table must not enforce.
         return rows.select([rows[at].alias(_folded(name), metadata={}) for at, name in enumerate(rows.columns)])
 
+    def _split_candidates(self, rows: DataFrame, table: str, split_column: str | None) -> list[str]:
+        """A declared key is indexed, has no hot value and does not change while it is read. Without one, guess."""
+        integers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
+        times = [column.name for column in rows.schema if isinstance(column.dataType, _TIME_TYPES)]
+        preferred = (split_column,) if split_column else self.primary_key(rows.sparkSession, table)
+        chosen = [name for name in integers + times if (_folded(name),) == preferred]
+        if split_column and not chosen:
+            raise DefinitionError(f"split_column {split_column!r} is no integer, date or timestamp column of {table!r}")
+        return chosen or integers or times
+
     def _where(self, cursor: StructField | None, bound: CursorValue | None) -> str:
         """The cursor's bound for the database. It only balances the ranges, so it may be inexact or left out."""
         if cursor is None or bound is None or not isinstance(cursor.dataType, NumericType | _TIME_TYPES):
@@ -138,14 +140,3 @@ class Database:
 def _folded(name: str) -> str:
     """Databases that ignore case report names in capitals."""
     return name.lower() if name.isupper() else name
-
-
-def _split_candidates(schema: StructType, split_column: str | None) -> list[str]:
-    integers = [column.name for column in schema if isinstance(column.dataType, IntegralType)]
-    times = [column.name for column in schema if isinstance(column.dataType, _TIME_TYPES)]
-    if split_column is None:
-        return integers or times
-    chosen = [name for name in integers + times if _folded(name) == split_column]
-    if not chosen:
-        raise DefinitionError(f"split_column {split_column!r} is no integer, date or timestamp column of the table")
-    return chosen

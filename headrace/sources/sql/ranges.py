@@ -1,12 +1,12 @@
 """Dividing a table's rows evenly among connections.
 
-Ranges of equal width leave most rows to one connection where ids have gaps or one value is hot. So the database
-counts its rows in many narrow slots of a column, and neighbouring slots are joined into ranges of equal weight.
+One wide range per connection leaves most rows to a few of them where ids have gaps or grow denser over time. So a
+column's span is cut into many narrow slots, which are dealt out to the connections in turn.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
@@ -14,11 +14,47 @@ from itertools import batched, pairwise
 
 from pyspark.sql import Row
 
-_SLOTS_PER_RANGE = 8
+_SLOTS_PER_CONNECTION = 6
 
 type Point = int | date | datetime
 
 
+def jdbc_literal(value: Point | Decimal) -> str:
+    """A constant in JDBC's escape syntax, which every database's connector translates."""
+    if isinstance(value, datetime):
+        return f"{{ts '{value.replace(tzinfo=None).isoformat(' ', 'seconds')}'}}"
+    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else f"{Decimal(value):f}"
+
+
+@dataclass(frozen=True)
+class Slots:
+    """The values of `column`, cut at each of the constants `cuts`. Null falls into the first slot."""
+
+    column: str
+    cuts: Sequence[str]
+
+    @classmethod
+    def between(cls, column: str, low: Point, high: Point, count: int) -> Slots:
+        cuts = sorted({high - (high - low) * at // count for at in range(1, count)})
+        return cls(column, [jdbc_literal(cut) for cut in cuts])
+
+    def dealt_to(self, connections: int) -> list[str]:
+        """One condition per connection. Every row meets exactly one, even a row beyond the measured span."""
+        name = self.column
+        inner = (f"({name} >= {low} AND {name} < {high})" for low, high in pairwise(self.cuts))
+        slots = [f"{name} IS NULL OR {name} < {self.cuts[0]}", *inner, f"{name} >= {self.cuts[-1]}"]
+        return [" OR ".join(slots[turn::connections]) for turn in range(min(connections, len(slots)))]
+
+    def number_sql(self, first: int = 0, last: int | None = None) -> str:
+        """The number of a value's slot, found by bisection."""
+        last = len(self.cuts) if last is None else last
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        lower, upper = self.number_sql(first, middle), self.number_sql(middle + 1, last)
+        return f"CASE WHEN {self.column} >= {self.cuts[middle]} THEN {upper} ELSE {lower} END"
+
+
 @dataclass(frozen=True)
 class SourceRows:
     """The rows that follow `FROM` in `source`, in the database that `ask` sends its queries to."""
@@ -26,72 +62,31 @@ class SourceRows:
     ask: Callable[[str], list[Row]]
     source: str
 
-    def divide(self, columns: Sequence[str], max_ranges: int, min_rows: int) -> list[str]:
-        """Conditions that share the rows out; none if they are too few to be worth it.
-
-        Columns are tried from the widest span of values down, until one has no slot with more than a range's share.
-        """
-        if not columns or max_ranges < 2:
+    def divide(self, columns: Sequence[str], max_connections: int, min_rows: int) -> list[str]:
+        """Conditions that share the rows out by one of `columns`; none if the rows are too few to be worth it."""
+        if not columns or max_connections < 2:
             return []
         extremes = ", ".join(f"MIN({name}) AS low_{at}, MAX({name}) AS high_{at}" for at, name in enumerate(columns))
         total, *ends = self.ask(f"SELECT COUNT(*) AS total, {extremes} FROM {self.source}")[0]
-        ranges = min(max_ranges, int(total) // min_rows)
-        spans = [(high - low, name, low, high) for name, (low, high) in zip(columns, batched(ends, 2)) if low != high]
-        if ranges < 2 or not spans:
+        connections = min(max_connections, int(total) // min_rows)
+        choices = [
+            Slots.between(name, low, high, connections * _SLOTS_PER_CONNECTION)
+            for name, (low, high) in zip(columns, batched(ends, 2))
+            if low != high
+        ]
+        if connections < 2 or not choices:
             return []
-        by_fullest_slot = {}
-        for _, name, low, high in sorted(spans, reverse=True):
-            starts = _slot_starts(low, high, ranges * _SLOTS_PER_RANGE)
-            counts = self._rows_per_slot(_slot_sql(name, starts))
-            fullest = max(counts.values(), default=0)
-            by_fullest_slot[fullest] = _range_conditions(name, _balanced_cuts(starts, counts, ranges))
-            if fullest <= total / ranges:
+        return self._evenest(choices, share=int(total) // connections).dealt_to(connections)
+
+    def _evenest(self, choices: Sequence[Slots], share: int) -> Slots:
+        """The first choice without a hot slot of more than `share` rows, or else the best. Each try is a scan."""
+        if len(choices) == 1:
+            return choices[0]
+        fullest = []
+        for slots in choices:
+            numbered = f"SELECT {slots.number_sql()} AS slot FROM {self.source}"
+            counts = self.ask(f"SELECT COUNT(*) AS total FROM ({numbered}) numbered GROUP BY slot")
+            fullest.append(max((count for (count,) in counts), default=0))
+            if fullest[-1] <= share:
                 break
-        return by_fullest_slot[min(by_fullest_slot)]
-
-    def _rows_per_slot(self, slot: str) -> dict[int, int]:
-        query = f"SELECT slot, COUNT(*) AS total FROM (SELECT {slot} AS slot FROM {self.source}) slots GROUP BY slot"
-        return {int(number): int(total) for number, total in self.ask(query)}
-
-
-def jdbc_literal(value: Point | Decimal) -> str:
-    """A constant in JDBC's escape syntax, which every database's connector translates."""
-    if isinstance(value, datetime):
-        return f"{{ts '{value.replace(tzinfo=None).isoformat(' ', 'seconds')}'}}"
-    return f"{{d '{value.isoformat()}'}}" if isinstance(value, date) else f"{Decimal(value):f}"
-
-
-def _slot_starts(low: Point, high: Point, slots: int) -> list[Point]:
-    """Where each slot but the first begins, if the span from `low` to `high` is cut evenly."""
-    return sorted({high - (high - low) * at // slots for at in range(1, slots)})
-
-
-def _slot_sql(column: str, starts: Sequence[Point], first: int = 0) -> str:
-    """The number of a value's slot, found by bisection. Null falls into the first slot."""
-    if not starts:
-        return str(first)
-    middle = len(starts) // 2
-    lower = _slot_sql(column, starts[:middle], first)
-    upper = _slot_sql(column, starts[middle + 1 :], first + middle + 1)
-    return f"CASE WHEN {column} >= {jdbc_literal(starts[middle])} THEN {upper} ELSE {lower} END"
-
-
-def _balanced_cuts(starts: Sequence[Point], rows_per_slot: Mapping[int, int], ranges: int) -> list[Point]:
-    """Those of the slots' `starts` at which another of at most `ranges` equal shares of the rows is complete."""
-    total = max(sum(rows_per_slot.values()), 1)
-    cuts: dict[int, Point] = {}
-    rows_below = 0
-    for slot, start in enumerate(starts):
-        rows_below += rows_per_slot.get(slot, 0)
-        if 0 < (shares := rows_below * ranges // total) < ranges:
-            cuts.setdefault(shares, start)
-    return list(cuts.values())
-
-
-def _range_conditions(column: str, cuts: Sequence[Point]) -> list[str]:
-    """Conditions of which every row meets exactly one, even a row that is written after the count."""
-    bounds = [jdbc_literal(cut) for cut in cuts]
-    if not bounds:
-        return []
-    between = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(bounds))
-    return [f"{column} < {bounds[0]} OR {column} IS NULL", *between, f"{column} >= {bounds[-1]}"]
+        return choices[fullest.index(min(fullest))]
