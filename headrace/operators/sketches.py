@@ -52,7 +52,7 @@ def daily_key_sketches(rows: DataFrame, day: Column, key: str) -> DataFrame:
 
 def key_growth(sketches: DataFrame) -> DataFrame:
     """Distinct keys per day and up to each day, from `daily_key_sketches` alone. The window sees one row per day."""
-    up_to_day = Window.partitionBy(F.lit(0)).orderBy("change_date").rowsBetween(Window.unboundedPreceding, 0)
+    up_to_day = Window.orderBy("change_date").rowsBetween(Window.unboundedPreceding, 0)
     return sketches.select(
         "change_date",
         "row_count",

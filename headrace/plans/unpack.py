@@ -112,7 +112,7 @@ def _identifying_columns(resource: Resource, root: FlatTable) -> list[str]:
 
 def _other_child_tables(dataset: Dataset, root: FlatTable, link: Sequence[str], known: Set[str]) -> list[Table]:
     """The stored child tables that this batch has no rows for. They must still lose their old ones."""
-    names = [name for name in dataset.table_names() if name.startswith(root.name + SEPARATOR) and name not in known]
+    names = [name for name in dataset.table_names(root.name + SEPARATOR) if name not in known]
     link_columns = {position_column(0), *map(root_column, link)}
     return [table for table in map(dataset.table, names) if link_columns <= set(table.schema().names)]
 

@@ -48,11 +48,14 @@ class Dataset:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def table_names(self) -> list[str]:
-        """The data tables, without the bookkeeping ones."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect()
-        names = (row.tableName for row in listed if not row.isTemporary)
-        return sorted(name for name in names if not name.startswith(INTERNAL_PREFIX))
+    def table_names(self, prefix: str = "") -> list[str]:
+        """The data tables whose name starts with `prefix`, without the bookkeeping ones.
+
+        Spark lists temporary views too, and does not mark one that another thread is just dropping as temporary.
+        """
+        listed = (row.tableName for row in self.spark.sql(f"SHOW TABLES IN {self.namespace}").collect())
+        wanted = (name for name in listed if name.startswith(prefix) and not name.startswith(INTERNAL_PREFIX))
+        return sorted(name for name in wanted if self.table(name).exists())
 
 
 @dataclass(frozen=True)

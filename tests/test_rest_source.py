@@ -1,7 +1,9 @@
 """Reading a live API, through transports that are plain functions. All hosts and logins are made up for the tests."""
 
+import io
 import json
 from dataclasses import replace
+from unittest.mock import Mock
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
@@ -157,6 +159,16 @@ def test_waits_double_unless_the_api_names_one(waits):
     assert waits == [1, 2, 60]
 
 
+def test_the_transport_speaks_http(monkeypatch):
+    head = b"HTTP/1.1 429 Slow\r\nLink: <a>\r\nLINK: <b>\r\nContent-Type: text/json; charset=latin-1\r\n\r\n"
+    wire = Mock(makefile=lambda mode: io.BytesIO(head + '"é"'.encode("latin-1")))
+    monkeypatch.setattr("socket.create_connection", lambda *arguments: wire)
+    response = http_transport("http://api.example.test/items?q=1", {"X-Team": "t"}, None)
+    assert (response.status, response.headers["link"], response.text) == (429, "<a>, <b>", '"é"')
+    (sent,) = wire.sendall.call_args.args
+    assert sent.startswith(b"GET ") and b"/items?q=1 HTTP/1.1" in sent and b"X-Team: t" in sent
+
+
 def test_a_link_cannot_lead_to_a_local_file():
     assert http_transport(f"file://{__file__}", {}, None).status is None
 
