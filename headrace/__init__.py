@@ -4,7 +4,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from headrace.errors import BrokenCollection, DefinitionError, LoadError, NullCursor, SchemaConflict
+from headrace.errors import BrokenCollection, DefinitionError, LoadError, NullCursor, SchemaConflict, SourceChanged
 from headrace.operators.cursor import Cursor
 from headrace.operators.normalize import JsonRecords
 from headrace.plans.connectors import Connectors
@@ -42,6 +42,7 @@ __all__ = [
     "Resource",
     "Retry",
     "SchemaConflict",
+    "SourceChanged",
     "Warehouse",
     "Worker",
     "build_session",

@@ -19,3 +19,7 @@ class NullCursor(LoadError):
 
 class BrokenCollection(Exception):
     """A strict load could not read an API collection to its end. Another attempt may."""
+
+
+class SourceChanged(Exception):
+    """A source gave other rows when it was read again within one run. Another attempt may get through."""

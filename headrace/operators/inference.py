@@ -28,18 +28,20 @@ def _open_levels(nodes: DataFrame, by: Sequence[str], levels: int, enter_arrays:
     `first_below` is the depth from which a value is the first one inside each of its ancestors. It lets containers
     be counted from the leaves alone, and is 0 for exactly one leaf of each record.
     """
-    container = "value" if enter_arrays else "IF(try_variant_get(value, '$[0]') IS NULL, value, NULL)"
-    query = "{nodes}"
+    stays_shut = "is_leaf" if enter_arrays else "is_leaf OR try_variant_get(value, '$[0]') IS NOT NULL"
+    query = "(SELECT *, false AS is_leaf FROM {nodes})"
     for _ in range(levels):
         query = f"""(
             SELECT {"".join(f"{name}, " for name in by)}
                    IF(member.pos IS NULL, path, concat(path, array(member.key))) AS path,
                    IF(member.pos > 0, size(path) + 1, first_below) AS first_below,
-                   coalesce(member.item, value) AS value
-            FROM {query}, LATERAL variant_explode_outer({container}) AS member(pos, key, item))"""
+                   coalesce(member.item, value) AS value,
+                   member.pos IS NULL AS is_leaf
+            FROM {query}, LATERAL variant_explode_outer(IF({stays_shut}, NULL, value)) AS member(pos, key, item))"""
     entered = "'struct', 'array'" if enter_arrays else "'struct'"
     return (
         nodes.sparkSession.sql(query, nodes=nodes)
+        .drop("is_leaf")
         .selectExpr("*", f"{kind_sql('value')} AS kind")
         .selectExpr("*", f"coalesce(kind IN ({entered}) AND length(to_json(value)) > 2, false) AS unopened")
     )

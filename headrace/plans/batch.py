@@ -53,9 +53,9 @@ def take_batch(resource: Resource, extract: Extract, position: Position | None,
     offer = Offer.of(resource, extract.rows, position)
     if offer.fault_sql() is None:
         is_read_twice = resource.content is not None
-        return Batch(resource, materialize(offer.rows) if extract.volatile and is_read_twice else offer.rows, rejects)
+        return Batch(resource, materialize(offer.rows) if extract.read_once and is_read_twice else offer.rows, rejects)
 
-    rows, measured = _screen(offer, _unseen(offer, position, store), position, extract.volatile)
+    rows, measured = _screen(offer, _unseen(offer, position, store), position, extract.read_once)
     if measured["without_cursor"] and resource.cursor.strict:
         raise NullCursor(f"{resource.name!r} has {measured['without_cursor']} rows without {resource.cursor.path!r}")
     if measured["rejected"]:
@@ -86,12 +86,12 @@ def _unseen(offer: Offer, position: Position | None, store: StateStore) -> DataF
 
 
 def _screen(
-    offer: Offer, rows: DataFrame, position: Position | None, volatile: bool
+    offer: Offer, rows: DataFrame, position: Position | None, read_once: bool
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Judge and measure the rows. They are copied if reading them again could differ, or would mean parsing again."""
+    """Judge and measure the rows. They are copied if they must be read only once, or would have to be parsed again."""
     rows = rows.selectExpr("*", f"{offer.fault_sql()} AS {_FAULT}")
     rows = rows.selectExpr("*", f"IF({_FAULT} IS NULL, NULL, {offer.text_sql}) AS {_REJECTED_TEXT}")
-    if not (volatile or offer.is_json):
+    if not (read_once or offer.is_json):
         return rows, measure(rows, **_measures(offer, position))
     rows, observation = observed(rows, **_measures(offer, position))
     return materialize(rows.drop(offer.resource.content.column) if offer.is_json else rows), observation.get

@@ -58,7 +58,7 @@ class Connectors:
 
         def read(table: str, entry: Settings, bound: CursorValue | None) -> Extract:
             cursor = entry.get("incremental", {}).get("cursor_path")
-            return Extract(database.read(spark, table, cursor, bound, entry.get("split_column")), volatile=True)
+            return Extract(database.read(spark, table, cursor, bound, entry.get("split_column")), read_once=True)
 
         sources = {}
         for name, table in database.find_tables(spark, list(entry_of) or definition.entries("tables")).items():
@@ -100,7 +100,8 @@ class Connectors:
             resource = replace(resource, strategy="replace-group", keys_per_part=resource.keys_per_part or _PART_FILES)
         if "file_format" in config:
             resource = replace(resource, content=FileRecords(bucket, config["file_format"], config.get("columns")))
-        return {resource: lambda bound: list_files(spark, bucket, *_one_or_more(config.get("file_glob")))}
+        globs = _one_or_more(config.get("file_glob"))
+        return {resource: lambda bound: Extract(list_files(spark, bucket, *globs), read_once=bound is not None)}
 
 
 def _resource(definition: Definition, entry: Settings, natural_key: Callable[[], tuple[str, ...]] = tuple) -> Resource:

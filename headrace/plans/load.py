@@ -28,6 +28,7 @@ from headrace.storage.tables import Publish, Table
 log = logging.getLogger(__name__)
 
 # Rows to load, or a function that is given the least cursor value wanted and may use it to read less.
+# A plain DataFrame is read several times, and must give the same rows each time, as files do.
 type Source = DataFrame | Extract | Callable[[CursorValue | None], DataFrame | Extract]
 type Sources = Mapping[Resource, Source]
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 class Extract:
     """The rows of one resource for one run, and the `rejects` that the source had to set aside.
 
-    `volatile` rows may differ each time they are read, so a load that needs them twice first takes a copy.
+    `read_once` is for rows that are costly to read or may differ each time. A load that needs them twice then takes
+    a copy of those that it keeps.
     """
 
     rows: DataFrame
     rejects: DataFrame | None = None
-    volatile: bool = False
+    read_once: bool = False
 
 
 def as_rejects(rows: DataFrame, reason: str, origin: str = "NULL", record: str = "NULL") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.columns import all_quoted, quoted
 from headrace.operators.evolution import added_fields, conform, evolve, retyped_fields
-from headrace.storage.scratch import materialize_measured
+from headrace.storage.scratch import materialize
 from headrace.storage.tables import PART, Change, Publish, Table, in_parts_sql
 
 
@@ -73,11 +73,12 @@ class IcebergTable(Table):
     def _merge(self, change: Change) -> int:
         """One `MERGE` whose source has a deleting row per key and the new rows. It touches only those keys' files."""
         keys, key = change.edit.keys.rows, all_quoted(change.edit.keys.names)
-        added, measured = materialize_measured(change.edit.rows, loaded=f"count_if({change.counted})")
+        rows, count = change.with_counter(change.edit.rows)
+        added, loaded = materialize(rows), count()
         removed = conform(keys.selectExpr(*key).distinct(), added.schema)
         edits = removed.selectExpr("*", "true AS _removes").unionByName(added.selectExpr("*", "false AS _removes"))
         stored = quoted(self.name)
         matches = [f"{stored}.{in_parts_sql(change.parts)}", *(f"{stored}.{name} = _edit.{name}" for name in key)]
         merge = edits.alias("_edit").mergeInto(self.identifier, F.expr(" AND ".join(["_removes", *matches])))
         merge.whenMatched().delete().whenNotMatched(F.expr("NOT _removes")).insertAll().merge()
-        return measured["loaded"]
+        return loaded

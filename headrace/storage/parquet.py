@@ -6,7 +6,7 @@ table it replaces, running queries keep their files, and nothing is ever overwri
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql.types import StructType
 
@@ -36,7 +36,7 @@ class ParquetTable(Table):
 
         def publish() -> int:
             self._register(folders, change.parts, stored, schema)
-            return count()
+            return count
 
         return publish
 
@@ -55,19 +55,18 @@ class ParquetTable(Table):
         used = {name for url in self.spark.table(self.identifier).inputFiles() for name in url.split("/")[-3:-1]}
         return sorted(f"{self.location}/{name}" for name in set(Folder(self.spark, self.location).names()) - used)
 
-    def _write_files(self, change: Change) -> tuple[dict[str, str], Callable[[], int]]:
-        """Write the rows, and return the folder of each partition that got any."""
+    def _write_files(self, change: Change) -> tuple[dict[str, str], int]:
+        """Write the rows, and return the folder of each partition that got any, and how many count as loaded."""
         if change.parts is not None and not change.parts:
-            return {}, lambda: 0
+            return {}, 0
         folder = f"{self.location}/{unique_name('data')}"
-        if change.only_part:
-            rows, count = change.with_counter(change.rows.drop(PART))
-            rows.write.parquet(folder)
-            return {change.only_part: folder}, count
         rows, count = change.with_counter(change.labelled())
+        if change.only_part:
+            rows.drop(PART).write.parquet(folder)
+            return {change.only_part: folder}, count()
         rows.write.partitionBy(PART).parquet(folder)
         written = [name for name in Folder(self.spark, folder).names() if name.startswith(f"{PART}=")]
-        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in written}, count
+        return {name.removeprefix(f"{PART}="): f"{folder}/{name}" for name in written}, count()
 
     def _register(
         self, folders: Mapping[str, str], replaced: Collection[str] | None, stored: StructType, schema: StructType

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from headrace.errors import SchemaConflict
+from headrace.errors import SchemaConflict, SourceChanged
 from headrace.functions.columns import quoted, sql_text
 from headrace.operators.evolution import conform, no_rows
 from headrace.operators.joins import Keys
@@ -83,9 +83,20 @@ class Change:
         return self.rows.selectExpr("*", f"{sql_text(self.only_part or WHOLE)} AS {PART}")
 
     def with_counter(self, rows: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
-        """`rows` with a counter on them, and the function that reads it once they are written."""
-        rows, observation = observed(rows, loaded=f"count_if({self.counted})")
-        return rows, lambda: observation.get["loaded"]
+        """Labelled `rows` with a counter on them, and the function that reads it once they are written.
+
+        That function fails if any row lies outside `parts`, where it would displace rows that were never read.
+        """
+        is_inside = "true" if self.parts is None else in_parts_sql(self.parts)
+        rows, observation = observed(rows, loaded=f"count_if({self.counted})", strays=f"count_if(NOT {is_inside})")
+
+        def count() -> int:
+            measured = observation.get
+            if measured["strays"]:
+                raise SourceChanged("the source changed during the run; pass it as Extract(rows, read_once=True)")
+            return measured["loaded"]
+
+        return rows, count
 
 
 class Table(ABC):

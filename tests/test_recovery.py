@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 import pytest
 from pyspark import TaskContext
 
-from headrace import Cursor, DefinitionError, Extract, JsonRecords, Load, Resource, Retry
+from headrace import Cursor, DefinitionError, Extract, JsonRecords, Load, Resource, Retry, SourceChanged
+from headrace.plans.batch import take_batch
 from headrace.plans.drill import run_with_stops
 from headrace.session import in_parallel
 from headrace.storage.dataset import LEDGER
@@ -116,10 +117,24 @@ def test_failed_tasks_are_neither_stored_nor_counted_twice(spark, load):
             raise ConnectionError
 
     rows = spark.range(100, numPartitions=4).selectExpr("id", "CAST(id DIV 10 AS INT) AS at")
-    source = Extract(rows.mapInArrow(dying_on_first_attempt, COLUMNS), volatile=True)
+    source = Extract(rows.mapInArrow(dying_on_first_attempt, COLUMNS), read_once=True)
     assert load.write({APPENDED: source})["t"] == load.dataset.read("t").count() == 100
 
 
+@pytest.mark.parametrize("screened", [[(7, 2)], [(7, 2), (12, 2)]], ids=["one range", "two ranges"])
+def test_a_source_that_changes_between_reads_cannot_overwrite_other_ranges(load, frame, monkeypatch, screened):
+    resource = Resource("t", "merge", ("id",), key_range=5)
+
+    def growing_after_screening(*arguments):
+        return replace(take_batch(*arguments), rows=frame(COLUMNS, [*screened, (2, 2)]))
+
+    load.write({resource: frame(COLUMNS, [(1, 1)])})
+    monkeypatch.setattr("headrace.plans.load.take_batch", growing_after_screening)
+    with pytest.raises(SourceChanged, match="read_once"):
+        load.write({resource: frame(COLUMNS, screened)})
+    assert_rows(load.dataset.read("t"), [(1, 1, 1)])
+
+
 def test_a_failed_snapshot_does_not_fail_the_run(spark, load, frame, tmp_path, caplog):
     (tmp_path / "file").touch()
     load = replace(load, snapshot=StateStore(spark, str(tmp_path / "file" / "no folder")))
@@ -137,5 +152,5 @@ def test_of_two_runs_from_one_state_only_one_can_save(load):
 def test_a_run_removes_its_scratch_copies_and_nothing_else(load, frame, monkeypatch, tmp_path):
     monkeypatch.setattr("headrace.storage.scratch.shared_root", lambda spark: str(tmp_path))
     (tmp_path / "foreign").touch()
-    load.write({APPENDED: Extract(frame(COLUMNS, FIRST), volatile=True)})
+    load.write({APPENDED: Extract(frame(COLUMNS, FIRST), read_once=True)})
     assert list(tmp_path.iterdir()) == [tmp_path / "foreign"]
