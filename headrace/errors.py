@@ -18,7 +18,7 @@ class NullCursor(LoadError):
 
 
 class BrokenCollection(Exception):
-    """A strict load could not read an API collection to its end. Another attempt may."""
+    """An API collection that a load cannot do without broke off. Another attempt may get through."""
 
 
 class SourceChanged(Exception):

@@ -55,13 +55,14 @@ class Connectors:
         if entries and "tables" in definition.config:
             log.warning("load %r: 'tables_config' overrides the plain 'tables' list, which is ignored", definition.name)
         entry_of = {entry["name"]: entry for entry in entries}
+        wanted = list(entry_of) or _one_or_more(definition.config.get("tables"))
 
         def read(table: str, entry: Settings, bound: CursorValue | None) -> Extract:
             cursor = entry.get("incremental", {}).get("cursor_path")
             return Extract(database.read(spark, table, cursor, bound, entry.get("split_column")), read_once=True)
 
         sources = {}
-        for name, table in database.find_tables(spark, list(entry_of) or definition.entries("tables")).items():
+        for name, table in database.find_tables(spark, wanted).items():
             entry = entry_of.get(name, {"name": name})
             resource = _resource(definition, entry, natural_key=partial(database.primary_key, spark, table))
             sources[resource] = partial(read, table, entry)

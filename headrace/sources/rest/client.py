@@ -120,7 +120,8 @@ class Connection:
         if urlsplit(url)[:2] == self._home:
             headers |= {name: str(value) for name, value in self._client.credentials.headers.items()}
             if self._auth:
-                headers[self._auth.get("name", "Authorization")] = self._authorization()
+                name = self._auth["name"] if self._auth["type"] == "api_key" else "Authorization"
+                headers[name] = self._authorization()
         return headers
 
     def _authorization(self) -> str:

@@ -53,6 +53,7 @@ _VISIT_SCHEMA = pa.schema(zip(_Visit._fields, ("string", "int64", "int32", "stri
 class LiveApi:
     """`slices` gives, per resource, a table whose columns are request parameters and whose rows are collections.
 
+    A resource without slices is a single collection. If that breaks off there is nothing to load, so it is an error.
     At most `max_connections` requests for one endpoint are under way at a time.
     """
 
@@ -69,7 +70,10 @@ class LiveApi:
             visits, longest = self._request(starts, endpoint, _follow_chain)
             if longest > _LONG_CHAIN_PAGES:
                 visits = visits.repartition(task_count(self.spark), "start_url", "page_no")
-        return Fetch.of(endpoint, visits.selectExpr("*", "page_no AS response_id"))
+        fetch = Fetch.of(endpoint, visits.selectExpr("*", "page_no AS response_id"))
+        if endpoint.name not in self.slices:
+            fetch.raise_if_broken()
+        return fetch
 
     def _start_urls(self, endpoint: Endpoint) -> DataFrame:
         slices = self.slices.get(endpoint.name, self.spark.range(1, numPartitions=1).select())

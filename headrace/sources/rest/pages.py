@@ -52,7 +52,7 @@ class Fetch:
         return self.collections.where("outcome != 'complete'")
 
     def raise_if_broken(self) -> None:
-        if example := self.broken().first():
+        if not self.is_complete and (example := self.broken().first()):
             raise BrokenCollection(f"{example.start_url} broke off after {example.pages} pages: {example.outcome}")
 
     def items(self) -> DataFrame:

@@ -38,12 +38,16 @@ def paged_api(url: str, headers, form) -> Response:
     return ok({"data": items, "total": json.loads(asked.get("total", "null")), **links})
 
 
+def refusing_api(url: str, headers, form) -> Response:
+    return Response(403, {}, "")
+
+
 def fetch(spark, transport, endpoint: Endpoint, **settings):
     return LiveApi(spark, Client(transport=transport, first_wait=0), **settings).fetch(endpoint)
 
 
-def run(worker, transport, entry: dict, **settings):
-    connectors = Connectors(api=lambda spark, login: LiveApi(spark, Client(login, transport, first_wait=0)))
+def run(worker, transport, entry: dict, slices: dict, **settings):
+    connectors = Connectors(api=lambda spark, login: LiveApi(spark, Client(login, transport, first_wait=0), slices))
     config = {"base_url": f"{HOME}/", "resources": [{"name": "items", "endpoint": "/items", **entry}]}
     definition = Definition("api", "raw", "rest_api", config, {"api_key": "made-up"}, **settings)
     return replace(worker, connectors=connectors).run(definition)
@@ -110,19 +114,24 @@ def test_parameters_and_the_cursor_bound_reach_the_endpoint(worker):
     incremental = {"cursor_path": "rev", "initial_value": 5, "start_param": "since"}
     for _ in range(2):
         entry = {"params": {"q": "a&b", "all": True}, "primary_key": "id", "incremental": incremental}
-        assert run(worker, echo, entry, disposition="merge").rows_loaded == 1
+        assert run(worker, echo, entry, {}, disposition="merge").rows_loaded == 1
     stored = worker.warehouse.dataset("raw").read("items").select("rev", "url", "login")
     assert_rows(stored, [(7, f"{HOME}/items?q=a%26b&all=true&since=6", "Bearer made-up")])
 
 
-def test_a_broken_collection_is_recorded_or_fails_the_run(worker):
-    def refusing(url, headers, form):
-        return Response(403, {}, "")
-
-    assert run(worker, refusing, {"fail_if_broken": True}).status == "failed"
-    assert run(worker, refusing, {}).status == "success"
+def test_a_broken_slice_is_recorded_or_fails_the_run(worker, frame):
+    slices = {"items": frame("account string", [("a",)])}
+    assert run(worker, refusing_api, {"fail_if_broken": True}, slices).status == "failed"
+    assert run(worker, refusing_api, {}, slices).status == "success"
     quarantine = worker.warehouse.dataset("raw").read(QUARANTINE)
-    assert_rows(quarantine.select("reason", "origin"), [("http_error", f"{HOME}/items")])
+    assert_rows(quarantine.select("reason", "origin"), [("http_error", f"{HOME}/items?account=a")])
+
+
+def test_a_refused_login_fails_the_run_and_does_not_empty_the_table(worker):
+    run(worker, lambda *request: ok([{"id": 1}]), {}, {}, disposition="replace")
+    report = run(worker, refusing_api, {}, {}, disposition="replace")
+    assert report.status == "failed" and "http_error" in report.error_message
+    assert_rows(worker.warehouse.dataset("raw").read("items").select("id"), [(1,)])
 
 
 @pytest.mark.parametrize(
