@@ -1,7 +1,7 @@
 """From the labelers' votes to a span classifier, without any labelled span.
 
-Both steps work on how many candidates of the corpus show each combination of proposer, votes and shapes. The number
-of combinations is fixed by the labelers, so the whole corpus takes part at no cost in memory.
+Both steps work on how many of a proposer's candidates show each combination of votes and shapes. The number of
+combinations is fixed by the labelers, so the whole corpus takes part at no cost in memory.
 """
 
 from __future__ import annotations
@@ -10,71 +10,79 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from headrace.llm.pii.labelers import PRIOR_ACCURACY, PROPOSERS
+from headrace.llm.pii.labelers import PRIOR_ACCURACY, SHAPES
 
-# The share of a proposer's candidates that are personal data: as first believed, and the bounds of its estimate. It
-# stays below one half, so that a candidate for which nothing speaks is left alone.
-PRIOR_SHARE = 0.35
-SHARE_BOUNDS = (0.3, 0.4)
+# Bounds for the estimates. They let a vote count even where nearly all candidates of the corpus go one way.
+SHARE_BOUNDS = (0.3, 0.7)
 ACCURACY_BOUNDS = (0.55, 0.99)
 
-# Beliefs count for this many candidates.
+# Prior beliefs count for this many candidates.
 PRIOR_WEIGHT = 20.0
 
+# The chance that a candidate on which no labeler votes is personal data.
+UNVOTED_CHANCE = 0.1
+
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-8
 RIDGE = 1e-3
 
+# The classifier's inputs are a constant, whether no labeler voted, the votes as 1, -1 or 0, and the shapes.
+FEATURE_COUNT = 2 + len(PRIOR_ACCURACY) + len(SHAPES)
+_VOTES = slice(2, 2 + len(PRIOR_ACCURACY))
+
 
 @dataclass(frozen=True)
 class Tally:
-    """One entry per combination. `votes` are 1, -1 or 0, and `features` are the classifier's inputs."""
+    """One proposer's candidates, with one entry for each combination of `features`."""
 
-    proposer: np.ndarray
-    is_base: np.ndarray
-    votes: np.ndarray
     features: np.ndarray
+    is_base: np.ndarray
     count: np.ndarray
 
 
-def estimate_reliability(tally: Tally) -> tuple[np.ndarray, np.ndarray]:
-    """Each labeler's accuracy and each combination's chance to be personal data, by expectation-maximisation.
-
-    This is the model of Dawid and Skene (1979) with one accuracy per labeler. Base spans are known to be personal.
-    """
-    believed = np.array(list(PRIOR_ACCURACY.values()))
-    accuracy, share = believed, np.full(len(PROPOSERS), PRIOR_SHARE)
-    undecided = tally.count * ~tally.is_base
-    for _ in range(MAX_ITERATIONS):
-        chance = np.where(tally.is_base, 1.0, _sigmoid(_logit(share)[tally.proposer] + tally.votes @ _logit(accuracy)))
-        right = (tally.count * chance) @ (tally.votes > 0) + (tally.count * (1 - chance)) @ (tally.votes < 0)
-        found, proposed = (np.bincount(tally.proposer, undecided * part, len(PROPOSERS)) for part in (chance, 1))
-        previous = np.concatenate([accuracy, share])
-        accuracy = _smoothed(right, tally.count @ (tally.votes != 0), believed).clip(*ACCURACY_BOUNDS)
-        share = _smoothed(found, proposed, PRIOR_SHARE).clip(*SHARE_BOUNDS)
-        if np.abs(np.concatenate([accuracy, share]) - previous).max() < TOLERANCE:
-            break
-    return accuracy, chance
-
-
-def train_classifier(tally: Tally, accuracy: np.ndarray, chance: np.ndarray) -> np.ndarray:
-    """Per proposer, the weights of a logistic regression on the soft labels: intercept, votes, then shapes.
-
-    Weights are drawn towards those of the weighted vote, which therefore decides cases that the corpus did not hold.
+@dataclass(frozen=True)
+class LabelModel:
+    """The model of Dawid and Skene (1979): the `share` of personal data, and each labeler's `accuracy` when it votes."""
+
+    share: float
+    accuracy: np.ndarray
+
+    @classmethod
+    def estimate(cls, tally: Tally) -> LabelModel:
+        """Expectation-maximisation, starting from the prior accuracies."""
+        votes, believed = tally.features[:, _VOTES], np.array(list(PRIOR_ACCURACY.values()))
+        undecided = tally.count * (votes.any(axis=1) & ~tally.is_base)
+        model = cls(0.5, believed)
+        for _ in range(MAX_ITERATIONS):
+            chance = model.chance(tally)
+            right = (tally.count * chance) @ (votes > 0) + (tally.count * (1 - chance)) @ (votes < 0)
+            share = _smoothed(undecided @ chance, undecided.sum(), 0.5).clip(*SHARE_BOUNDS)
+            model = cls(share, _smoothed(right, tally.count @ (votes != 0), believed).clip(*ACCURACY_BOUNDS))
+            if np.allclose(model.chance(tally), chance, rtol=0, atol=TOLERANCE):
+                break
+        return model
+
+    def chance(self, tally: Tally) -> np.ndarray:
+        """How likely each entry is personal data. Base spans are known to be."""
+        return np.where(tally.is_base, 1.0, _sigmoid(tally.features @ self.weights()))
+
+    def weights(self) -> np.ndarray:
+        """The weighted vote as a linear classifier."""
+        prior = _logit(self.share)
+        return np.array([prior, _logit(UNVOTED_CHANCE) - prior, *_logit(self.accuracy), *np.zeros(len(SHAPES))])
+
+
+def train_classifier(tally: Tally, labels: LabelModel) -> np.ndarray:
+    """The weights of a logistic regression on the soft labels, by Newton steps with a bound for the curvature.
+
+    They are drawn towards those of the weighted vote, which therefore decides the cases that the corpus did not hold.
     """
-    start = np.zeros(tally.features.shape[1])
-    start[: len(accuracy) + 1] = _logit(np.array([PRIOR_SHARE, *accuracy]))
-    own = (tally.proposer == number for number in range(len(PROPOSERS)))
-    return np.array([_regress(tally.features[rows], chance[rows], tally.count[rows], start) for rows in own])
-
-
-def _regress(features: np.ndarray, labels: np.ndarray, count: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Newton steps with an upper bound in place of the curvature, which cannot overshoot."""
-    weighted = features.T * (count / max(count.sum(), 1))
-    step = np.linalg.inv(weighted @ features / 4 + RIDGE * np.eye(len(start)))
-    weights = start
+    features, chance = tally.features, labels.chance(tally)
+    weighted = features.T * (tally.count / max(tally.count.sum(), 1))
+    step = np.linalg.inv(weighted @ features / 4 + RIDGE * np.eye(FEATURE_COUNT))
+    weights = start = labels.weights()
     for _ in range(MAX_ITERATIONS):
-        weights = weights - step @ (weighted @ (_sigmoid(features @ weights) - labels) + RIDGE * (weights - start))
+        weights = weights - step @ (weighted @ (_sigmoid(features @ weights) - chance) + RIDGE * (weights - start))
     return weights
 
 
@@ -82,7 +90,7 @@ def _smoothed(hits: np.ndarray, trials: np.ndarray, believed: np.ndarray | float
     return (hits + PRIOR_WEIGHT * believed) / (trials + PRIOR_WEIGHT)
 
 
-def _logit(chance: np.ndarray) -> np.ndarray:
+def _logit(chance: np.ndarray | float) -> np.ndarray:
     return np.log(chance / (1 - chance))
 
 

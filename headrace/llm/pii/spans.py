@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from headrace.functions.columns import quoted, sql_text
 from headrace.llm.pii.labelers import KINDS, PRIOR_ACCURACY, PROPOSERS, SHAPES, Proposer
-from headrace.llm.pii.learning import Tally, estimate_reliability, train_classifier
+from headrace.llm.pii.learning import FEATURE_COUNT, LabelModel, Tally, train_classifier
 
 CONTEXT_CHARACTERS = 48
 
@@ -23,7 +23,7 @@ class SpanClassifier:
     a table without candidates gives the classifier that the prior accuracies imply.
     """
 
-    accuracy: dict[str, float]
+    label_models: list[LabelModel]
     weights: list[list[float]]
 
     @classmethod
@@ -31,16 +31,9 @@ class SpanClassifier:
         """Let the labelers vote on all candidates, estimate how reliable each is, and train on the outcome."""
         candidates = documents.select(F.inline(F.expr(_candidates_sql(text))))
         cells = sorted(candidates.groupBy("proposer", "is_base", "features").count().collect())
-        features = np.array([cell.features for cell in cells], float).reshape(-1, 1 + len(PRIOR_ACCURACY) + len(SHAPES))
-        tally = Tally(
-            proposer=np.array([cell.proposer for cell in cells], int),
-            is_base=np.array([cell.is_base for cell in cells], bool),
-            votes=features[:, 1 : 1 + len(PRIOR_ACCURACY)],
-            features=features,
-            count=np.array([cell["count"] for cell in cells], float),
-        )
-        accuracy, chance = estimate_reliability(tally)
-        return cls(dict(zip(PRIOR_ACCURACY, accuracy.tolist())), train_classifier(tally, accuracy, chance).tolist())
+        tallies = [_tally([cell for cell in cells if cell.proposer == number]) for number in range(len(PROPOSERS))]
+        models = [LabelModel.estimate(tally) for tally in tallies]
+        return cls(models, [train_classifier(tally, model).tolist() for tally, model in zip(tallies, models)])
 
     def find(self, documents: DataFrame, text: str = "text", output: str = "spans") -> DataFrame:
         """Add or replace `output`: the text's spans by `start`, then kind, each with `kind`, `end` and `is_base`.
@@ -72,6 +65,11 @@ class SpanClassifier:
         return f"sort_array(transform(filter({_candidates_sql(text)}, span -> {is_personal}), span -> struct({fields})))"
 
 
+def _tally(cells: list[Row]) -> Tally:
+    features = np.array([cell.features for cell in cells], float).reshape(-1, FEATURE_COUNT)
+    return Tally(features, np.array([cell.is_base for cell in cells], bool), np.array([cell["count"] for cell in cells]))
+
+
 def _candidates_sql(text: str) -> str:
     proposals = ", ".join(_proposals_sql(number, proposer) for number, proposer in enumerate(PROPOSERS))
     return _let(_let(f"concat({proposals})", has_digit="text RLIKE '[0-9]'"), text=f"coalesce({quoted(text)}, '')")
@@ -83,12 +81,14 @@ def _proposals_sql(number: int, proposer: Proposer) -> str:
     labelers = proposer.labelers()
     votes = ", ".join(f"coalesce(2 * int({labelers[name]}) - 1, 0)" for name in PRIOR_ACCURACY)
     shapes = ", ".join(f"int({shape})" for shape in SHAPES.values())
+    is_unvoted = "int(forall(votes, vote -> vote = 0))"
+    features = _let(f"concat(array(1, {is_unvoted}), votes, array({shapes}))", votes=f"array({votes})")
     candidate = _let(
         f"""struct(
             {number} AS proposer, '{proposer.kind}' AS kind, {KINDS.index(proposer.kind)} AS kind_number,
             ends[place] - length(value) AS start, ends[place] AS end,
             end_bytes[place] - octet_length(value) AS first_byte, end_bytes[place] AS end_byte,
-            {proposer.format if proposer.is_base else "false"} AS is_base, array(1, {votes}, {shapes}) AS features)""",
+            {proposer.format if proposer.is_base else "false"} AS is_base, {features} AS features)""",
         digits="regexp_replace(value, '[^0-9]', '')",
         before=f"right(gaps[place], {CONTEXT_CHARACTERS})",
         after="left(gaps[place + 1], 1)",
