@@ -66,7 +66,7 @@ class Codec:
         rules = CharacterMap(model["character_map"])
         self._normalizer = Normalizer(rules, model["adds_prefix"], model["squeezes_spaces"])
         self._merger = Merger(model["pieces"], model["byte_ids"], len(model["surfaces"]))
-        self._space_byte_id = model["byte_ids"][SPACE]
+        self._ordinary_ids = {number for _, number in model["pieces"].values()}
         self._surfaces = np.array(model["surfaces"], object)
         self._lengths = np.fromiter(map(len, model["surfaces"]), np.int32)
 
@@ -110,7 +110,7 @@ class Codec:
         if not (self._normalizer.adds_prefix or self._normalizer.squeezes_spaces):
             return
         for place, part in enumerate(parts):
-            if ids[place] != self._space_byte_id:
+            if ids[place] in self._ordinary_ids:
                 parts[place] = part.removeprefix(b" ")
             if parts[place] if self._normalizer.squeezes_spaces else part:
                 return

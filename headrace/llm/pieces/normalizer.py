@@ -62,13 +62,17 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled[4 + trie_bytes :], np.uint8)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def apply(self, text: Aligned) -> Aligned:
-        """From left to right, replace the longest prefix that has a rule, or else keep one character."""
-        starts, lengths, values = self._longest_rules(text)
-        taken = _leftmost_disjoint(starts, starts + lengths)
-        values = values[taken]
+    def apply(self, text: Aligned) -> tuple[Aligned, np.ndarray]:
+        """From left to right, replace the longest prefix that has a rule, or else keep one character.
+
+        Also tells which of the given bytes belong to something that has become a single space.
+        """
+        found = self._longest_rules(text)
+        starts, lengths, values = np.array(found)[:, _leftmost_disjoint(found[0], found[0] + found[1])]
         new_lengths = self._terminators[np.searchsorted(self._terminators, values)] - values
-        return text.rewrite(starts[taken], lengths[taken], self._replacements[ranges(values, new_lengths)], new_lengths)
+        is_blank = text.data == SPACE
+        is_blank[ranges(starts, lengths)] = np.repeat((new_lengths == 1) & (self._replacements[values] == SPACE), lengths)
+        return text.rewrite(starts, lengths, self._replacements[ranges(values, new_lengths)], new_lengths), is_blank
 
     def _longest_rules(self, text: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Walk down the trie from all characters at once."""
@@ -95,14 +99,14 @@ class Normalizer:
     squeezes_spaces: bool
 
     def normalize(self, data: np.ndarray, offsets: np.ndarray) -> Aligned:
-        text = self.rules.apply(Aligned.of(data, offsets))
+        text, is_blank = self.rules.apply(Aligned.of(data, offsets))
         if self.squeezes_spaces:
             text = _without_trailing_spaces(_with_signs_as_spaces(_without_repeated_spaces(text)))
+            solid = np.append(np.flatnonzero(~is_blank), len(data))
+            beginnings, has_text = solid[np.searchsorted(solid, offsets[:-1])], np.diff(text.offsets) > 0
         else:
-            text = _with_signs_as_spaces(text)
-        if not self.adds_prefix:
-            return text
-        return _with_prefix(text, np.diff(text.offsets if self.squeezes_spaces else offsets) > 0)
+            text, beginnings, has_text = _with_signs_as_spaces(text), offsets[:-1], np.diff(offsets) > 0
+        return _with_prefix(text, has_text, beginnings) if self.adds_prefix else text
 
 
 def _leftmost_disjoint(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -138,13 +142,7 @@ def _without_trailing_spaces(text: Aligned) -> Aligned:
     return replace(text, ends=ends).without(ranges(stops, trailing))
 
 
-def _with_prefix(text: Aligned, gets_one: np.ndarray) -> Aligned:
-    """Put a space before some texts. It covers nothing of the source."""
-    starts = text.offsets[:-1]
-    origins = np.where(np.diff(text.offsets) > 0, np.append(text.origin, np.int32(0))[starts], text.ends)
-    return Aligned(
-        np.insert(text.data, starts[gets_one], SPACE),
-        text.offsets + offsets_of(gets_one),
-        np.insert(text.origin, starts[gets_one], origins[gets_one]),
-        text.ends,
-    )
+def _with_prefix(text: Aligned, gets_one: np.ndarray, origins: np.ndarray) -> Aligned:
+    starts = text.offsets[:-1][gets_one]
+    data, origin = np.insert(text.data, starts, SPACE), np.insert(text.origin, starts, origins[gets_one])
+    return Aligned(data, text.offsets + offsets_of(gets_one), origin, text.ends)
