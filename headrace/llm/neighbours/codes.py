@@ -18,6 +18,9 @@ from headrace.llm.batches import bounded_runs
 MIN_CODE_BITS = 256
 QUERY_BITS = 4
 
+# So many times k of the best estimates are scored exactly first, to set the bar that the others' bounds must reach.
+HOPEFULS = 3
+
 # A task estimates about this many pairs, or multiplies this many components, at a time.
 _STEP = 1 << 18
 
@@ -93,7 +96,8 @@ class OneBitCodes:
         signed_sums = 2 * (step * level_sums - np.bitwise_count(codes).sum(axis=0)) - rounded.sum(axis=1)[:, None]
         estimates = signed_sums * scales * size[:, None] + (queries @ np.frombuffer(block["centre"]))[:, None]
         lengths = np.linalg.norm([turned, turned - rounded], axis=2) * size
-        return estimates, self.confidence * lengths.T @ np.array([errors, scales]) + 1e-9 * np.abs(estimates)
+        deviations = np.hypot(np.outer(lengths[0], errors), np.outer(lengths[1], scales))
+        return estimates, self.confidence * deviations + 1e-9 * np.abs(estimates)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -111,12 +115,13 @@ def _pack(bits: np.ndarray) -> np.ndarray:
 
 
 def _kth_exact_score(queries: np.ndarray, vectors: np.ndarray, estimates: np.ndarray, k: int) -> np.ndarray:
-    """Per query, the least exact score among its `k` best estimates, which the true k-th best cannot fall below."""
-    if len(vectors) <= k:
+    """Per query, the k-th best exact score among its best estimates, which the true k-th best cannot fall below."""
+    count = HOPEFULS * k
+    if len(vectors) <= count:
         return np.full((len(queries), 1), -np.inf)
-    hopefuls = np.argpartition(estimates, -k, axis=1)[:, -k:]
-    scores = _inner_products(queries, vectors, np.repeat(np.arange(len(queries)), k), hopefuls.ravel())
-    return scores.reshape(-1, k).min(axis=1, keepdims=True)
+    hopefuls = np.argpartition(estimates, -count, axis=1)[:, -count:]
+    scores = _inner_products(queries, vectors, np.repeat(np.arange(len(queries)), count), hopefuls.ravel())
+    return np.sort(scores.reshape(-1, count), axis=1)[:, [-k]]
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray, asking: np.ndarray, candidates: np.ndarray) -> np.ndarray:
