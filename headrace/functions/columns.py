@@ -53,6 +53,21 @@ def row_hash_sql(names: Iterable[str]) -> str:
     return "xxhash64(" + ", ".join(f"{name}, {name} IS NULL" for name in all_quoted(names)) + ")"
 
 
+def let_sql(body: str, **values: str) -> str:
+    """`body` with names for some values, each of which is computed once and may use those before it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
+
+
+def running_sql(numbers: str, combine: str = "{} + {}") -> str:
+    """The running sums of a non-empty array, in a logarithmic number of steps. 0 must be neutral for `combine`."""
+    step = combine.format("total", "coalesce(get(totals, spot - shiftleft(1, doubling)), 0)")
+    doublings = "sequence(0, int(log2(size(numbers))))"
+    scan = f"aggregate({doublings}, numbers, (totals, doubling) -> transform(totals, (total, spot) -> {step}))"
+    return let_sql(scan, numbers=numbers)
+
+
 def evaluate_once(rows: DataFrame, name: str, value_sql: str) -> DataFrame:
     """Add a costly column so that later filters reuse it.
 

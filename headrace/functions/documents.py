@@ -8,17 +8,21 @@ here checks what kind of value it has and gives null for the wrong one. A `doc`
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.functions.columns import evaluate_once, quoted, sql_text
+from headrace.functions.folding import folded_sql
 from headrace.functions.times import instant_sql
 
 type Path = str | tuple[str, ...]
 
-_END_MARK = "~end of document~"
+# Random, so that no text can hold it.
+_END_MARK = uuid4().hex
 _PLAIN_KEY = re.compile(r"[A-Za-z0-9_]+")
+_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)'
 
 # How to read each type, given a value as a `variant`, as `text` if it is that, and `printed` whatever it is.
 _READERS = {
@@ -35,16 +39,17 @@ _READERS = {
 VALUE_TYPES = tuple(_READERS)
 
 
-def with_document(rows: DataFrame, text_sql: str, doc: str) -> DataFrame:
+def with_document(rows: DataFrame, text_sql: str, doc: str, fold_mark: str = "") -> DataFrame:
     """Parse text into the variant column `doc`, which is null unless the text is exactly one JSON value.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed as the first item of an array
-    whose second item must then be the end mark. JSON also allows a key to come twice, with the last value winning;
-    Spark has only a session setting for that, which is switched on here.
+    whose only other item must then be the end mark. A text that is too deep for the parser is folded first. For keys
+    that come twice, see `headrace.session.accept_repeated_keys`.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = f"""try_cast(try_parse_json('[' || {text_sql} || ',"{_END_MARK}"]') AS ARRAY<VARIANT>)"""
-    unwrapped = f"CASE WHEN CAST(get({doc}, 1) AS STRING) = '{_END_MARK}' THEN {doc}[0] END"
+    texts = (text_sql, folded_sql(text_sql, fold_mark))
+    readings = (f"""try_parse_json('[' || {text} || ',"{_END_MARK}"]')""" for text in texts)
+    wrapped = f"try_cast(coalesce({', '.join(readings)}) AS ARRAY<VARIANT>)"
+    unwrapped = f"CASE WHEN array_size({doc}) = 2 AND CAST({doc}[1] AS STRING) = '{_END_MARK}' THEN {doc}[0] END"
     return evaluate_once(rows, doc, wrapped).withColumn(doc, F.expr(unwrapped))
 
 
@@ -97,6 +102,17 @@ def typed_sql(doc: str, path: Path, value_type: str) -> str:
     return _READERS[value_type].format(text=text, **forms)
 
 
+def as_written_sql(doc: str, path: Path, source: str) -> str:
+    """Like reading a `string`, but a number is spelled as in the `source` text, such as 2.50 or 1e2.
+
+    A variant does not keep that, so for such a number the source is parsed again with quotes around all numbers.
+    """
+    value = field_sql(doc, path)
+    may_differ = f"{kind_sql(value)} = 'double' OR {field_sql(doc, path, 'string')} = '0'"
+    requoted = f"""try_parse_json(regexp_replace({source}, {sql_text(_STRING_OR_NUMBER)}, '"$1$2"'))"""
+    return f"coalesce(CASE WHEN {may_differ} THEN {field_sql(requoted, path, 'string')} END, {typed_sql(doc, path, 'string')})"
+
+
 def typed_fields_sql(doc: str, /, **value_types: str) -> list[str]:
     """Top-level fields as columns of the same names."""
     return [f"{typed_sql(doc, (name,), value_type)} AS {quoted(name)}" for name, value_type in value_types.items()]

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.columns import sql_text
 from headrace.operators.cursor import Cursor
-from headrace.operators.normalize import JsonRecords
+from headrace.operators.normalize import NO_KEYS, WORD_KEYS, JsonRecords
 from headrace.plans.resource import Resource
+from headrace.session import accept_repeated_keys
 from headrace.storage.scratch import measure
 
 SERIES_START = datetime(2024, 1, 1, tzinfo=UTC)
@@ -32,8 +33,14 @@ CUSTOMER_VALUES = ("full_name", "email", "country", "tier", "credit_limit")
 
 PAYLOADS = JsonRecords(column="payload", link=("record_id",))
 
+# Some records have objects that are keyed by data, such as ids. Under these two settings they cost no columns.
+WORDED_PAYLOADS = replace(PAYLOADS, inferred_keys=WORD_KEYS)
+DECLARED_PAYLOADS = replace(PAYLOADS, inferred_keys=NO_KEYS)
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """Where every job starts."""
+    accept_repeated_keys(spark)
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 

@@ -6,13 +6,14 @@ from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headrace.jobs.inputs import (
     CUSTOMER_VALUES,
+    DECLARED_PAYLOADS,
     KEY_RANGE,
     ORDERS,
     ORDERS_BY_CURSOR,
-    PAYLOADS,
     STOCK,
     api_records,
     batches,
@@ -21,8 +22,9 @@ from headrace.jobs.inputs import (
 from headrace.jobs.outputs import load_batches, new_load, store, with_load_seq
 from headrace.operators.cursor import Cursor, before
 from headrace.operators.history import VALID_FROM, VALID_TO
+from headrace.operators.inference import SEPARATOR
 from headrace.operators.merge import compact_log
-from headrace.operators.normalize import with_child_count
+from headrace.operators.normalize import nest, with_child_count
 from headrace.operators.snapshots import snapshot_changes
 from headrace.plans.repair import RESTORED, backfill, withdraw
 from headrace.plans.resource import Resource
@@ -33,6 +35,25 @@ from headrace.storage.tables import LOAD_SEQ
 _VALIDITY = (f"{VALID_FROM} AS valid_from", f"{VALID_TO} AS valid_to")
 _CUSTOMERS = Resource("db_customers", "merge", ("customer_id",), key_range=KEY_RANGE)
 
+_TICKET = {
+    "subject": "text",
+    "status": "text",
+    "tags[]": "text",
+    "comments[].author": "text",
+    "comments[].body": "text",
+    "comments[].files[].name": "text",
+    "comments[].files[].bytes": "bigint",
+}
+_VENDOR = {
+    "name": "text",
+    "billing.terms_days": "bigint",
+    "billing.address.city": "text",
+    "billing.address.country": "text",
+    "billing.emails[]": "text",
+    "contacts[].role": "text",
+    "contacts[].phones[]": "text",
+}
+
 
 def _merged(resource: Resource, table: DataFrame) -> DataFrame:
     return load_batches(replace(resource, disposition="merge"), table).dataset.read(resource.name)
@@ -47,7 +68,7 @@ def _records_by_id(name: str, types: dict[str, str], strategy: str) -> Resource:
         strategy=strategy,
         order_by=("record_id",),
         key_range=KEY_RANGE,
-        content=replace(PAYLOADS, types={"id": "bigint", **types}),
+        content=replace(DECLARED_PAYLOADS, types={"id": "bigint", **types}),
         mixed_as_text=True,
     )
 
@@ -82,6 +103,22 @@ def merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_load_seq(contacts, "id", *types)
 
 
+def merge_nested_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply patches to nested vendors: objects merge key by key, null clears all below it, and arrays replace whole.
+
+    Returns each vendor with the values of its child rows, joined in order.
+    """
+    resource = replace(_records_by_id("vendors", _VENDOR, "upsert"), order_by=("patch_id",))
+    dataset = load_batches(resource, read_table(spark, sf_dir, "api_patches")).dataset
+    lists = {"emails": ("billing__emails", "value"), "roles": ("contacts", "role"), "phones": ("contacts__phones", "value")}
+    vendors = dataset.read("vendors")
+    for name, (table, column) in lists.items():
+        vendors = nest(vendors, dataset.read(f"vendors__{table}"), name)
+        vendors = vendors.withColumn(name, F.array_join(f"{name}.{column}", "|", "?"))
+    scalars = (path.replace(".", SEPARATOR) for path in _VENDOR if "[]" not in path)
+    return with_load_seq(vendors, "id", *scalars, *lists)
+
+
 def merge_scd2(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep the history of the customer table from full snapshots, closing customers that change or vanish."""
     history = _merged(replace(_CUSTOMERS, strategy="scd2"), read_table(spark, sf_dir, "db_customers"))
@@ -103,8 +140,7 @@ def snapshot_sync_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def merge_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge nested tickets, so that a new version replaces all tags, comments and files. Returns the comments."""
-    types = {"comments[].author": "text", "comments[].body": "text", "comments[].files[].name": "text"}
-    load = load_batches(_records_by_id("tickets", types, "delete-insert"), api_records(spark, sf_dir, "tickets"))
+    load = load_batches(_records_by_id("tickets", _TICKET, "delete-insert"), api_records(spark, sf_dir, "tickets"))
     comments, files = load.dataset.read("tickets__comments"), load.dataset.read("tickets__comments__files")
     place = ("_root_id AS id", "_pos_0 AS item_no", "_root_record_id AS record_id")
     return with_load_seq(with_child_count(comments, files, "file_count"), *place, "author", "body", "file_count")
@@ -112,7 +148,7 @@ def merge_child_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nested_history_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep every version of each nested ticket with its own child rows. A change at any depth opens a version."""
-    resource = replace(_records_by_id("tickets", {"status": "text", "comments[].body": "text"}, "scd2"), partial=True)
+    resource = replace(_records_by_id("tickets", _TICKET, "scd2"), partial=True)
     dataset = load_batches(resource, api_records(spark, sf_dir, "tickets")).dataset
     versions = dataset.read("tickets").selectExpr("id", *_VALIDITY, "record_id", "status")
     return with_child_count(versions, dataset.read("tickets__comments"), "comment_count")

@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headrace.errors import SchemaConflict
 from headrace.jobs.inputs import ORDERS, PAYLOADS, api_records, batch_of, batches, read_table, run_numbers
 from headrace.jobs.outputs import labelled, load_batches, new_load, record_ids, with_load_seq
 from headrace.plans.compaction import pack_runs
@@ -101,7 +102,9 @@ def evolve_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     load, resource = new_load(spark, "metering"), Resource("meters", content=replace(PAYLOADS, nested=False))
     for batch_no, rows in batches(api_records(spark, sf_dir, "meters")):
-        load.run({resource: rows}, batch_no)
+        report = load.run({resource: rows}, batch_no)
+        if report.error_type != SchemaConflict.__name__:
+            report.raise_if_failed()
     meters = load.dataset.read(resource.name)
     published = [_read_as(meters, name, data_type).alias(name) for name, data_type in _METER_COLUMNS.items()]
     return meters.select("record_id", F.col(LOAD_SEQ).alias("load_seq"), *published)
@@ -112,8 +115,7 @@ def _read_as(table: DataFrame, name: str, wanted: str) -> Column:
     found = dict(table.dtypes).get(name)
     if found == wanted:
         return F.col(name)
-    may_fit = found == "string" or {found, wanted} == {"bigint", "double"}
-    if not may_fit:
+    if {found, wanted} != {"bigint", "double"}:
         return F.lit(None).cast(wanted)
     value = F.col(name).try_cast(wanted)
     return value if wanted == "double" else F.when(value.cast(found) == F.col(name), value)

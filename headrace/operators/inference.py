@@ -5,7 +5,7 @@ A `path` column is an array of keys in which null stands for "an item of this ar
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headrace.functions.documents import kind_sql
+from headrace.functions.folding import is_fold_sql, outline, unfold
 from headrace.storage.scratch import materialize, materialize_measured
 
 SEPARATOR = "__"
@@ -21,6 +22,8 @@ SEPARATOR = "__"
 _FIRST_LEVELS = 6
 _LATER_LEVELS = 24
 
+_FOLD = "fold"
+
 
 def _open_levels(nodes: DataFrame, by: Sequence[str], levels: int, enter_arrays: bool) -> DataFrame:
     """Replace each container by its members, `levels` times over. Scalars and empty containers stay as they are.
@@ -42,11 +45,36 @@ def _open_levels(nodes: DataFrame, by: Sequence[str], levels: int, enter_arrays:
     return (
         nodes.sparkSession.sql(query, nodes=nodes)
         .drop("is_leaf")
-        .selectExpr("*", f"{kind_sql('value')} AS kind")
+        .selectExpr("*", f"IF({is_fold_sql('value')}, '{_FOLD}', {kind_sql('value')}) AS kind")
         .selectExpr("*", f"coalesce(kind IN ({entered}) AND length(to_json(value)) > 2, false) AS unopened")
     )
 
 
+def _leaves_of_folds(folds: DataFrame, by: Sequence[str], enter_arrays: bool) -> DataFrame:
+    """What `_open_levels` would make of the JSON in the folds, in one step however deep it is."""
+
+    def walk(text: str) -> Iterator[tuple[list[str | None], int, str]]:
+        waiting = [([], 0, outline(text))]
+        while waiting:
+            path, first_below, (start, end, members) = waiting.pop()
+            if members is None:
+                yield path, first_below, text[start:end]
+            elif not members or isinstance(members, list) and not enter_arrays:
+                yield path, first_below, text[start] + text[end - 1]
+            else:
+                keyed = members.items() if isinstance(members, dict) else ((None, item) for item in members)
+                for place, (key, member) in enumerate(keyed):
+                    waiting.append(([*path, key], len(path) + 1 if place else first_below, member))
+
+    leaves = unfold(folds, [*by, "path", "first_below"], "value", walk, "rest array<string>, first int, leaf string")
+    return leaves.selectExpr(
+        *by,
+        "concat(path, rest) AS path",
+        "IF(first = 0, first_below, size(path) + first) AS first_below",
+        "parse_json(leaf) AS value",
+    ).selectExpr("*", f"{kind_sql('value')} AS kind")
+
+
 def leaf_summary(
     records: DataFrame, doc: str, by: Sequence[str] = (), *extra: Column, enter_arrays: bool = False
 ) -> DataFrame:
@@ -58,13 +86,18 @@ def leaf_summary(
     """
     nodes = records.selectExpr(*by, "CAST(array() AS ARRAY<STRING>) AS path", "0 AS first_below", f"{doc} AS value")
     ranges = {name: f"array(min(IF(unopened, {name}, NULL)), max(IF(unopened, {name}, NULL)))" for name in by}
-    summaries, levels = [], _FIRST_LEVELS
+    summaries, levels, is_fold = [], _FIRST_LEVELS, f"kind <=> '{_FOLD}'"
+
+    def counted(leaves: DataFrame, *more: str) -> DataFrame:
+        return leaves.groupBy(*by, "path", "kind", "first_below", *more).agg(F.count("*").alias("occurrences"), *extra)
+
     while True:
         nodes = _open_levels(nodes, by, levels, enter_arrays)
-        groups = nodes.groupBy(*by, "path", "kind", "first_below", "unopened")
-        counted = groups.agg(F.count("*").alias("occurrences"), *extra)
-        summary, measured = materialize_measured(counted, unopened="count_if(unopened)", **ranges)
-        summaries.append(summary.where("NOT unopened").drop("unopened"))
+        checks = {"unopened": "count_if(unopened)", "folds": f"count_if({is_fold})"}
+        summary, measured = materialize_measured(counted(nodes, "unopened"), **checks, **ranges)
+        summaries.append(summary.where(f"NOT unopened AND NOT {is_fold}").drop("unopened"))
+        if measured["folds"]:
+            summaries.append(materialize(counted(_leaves_of_folds(nodes.where(is_fold), by, enter_arrays))))
         if not measured["unopened"]:
             return reduce(DataFrame.unionByName, summaries)
         for name in by:

@@ -58,7 +58,7 @@ def upsert(
     def applied(name: str) -> str:
         return f"IF(_patch.{name} IS NULL, {name}, _patch.{name}.value) AS {name}"
 
-    patched = [name for name in supplied if name not in key]
+    patched = dict.fromkeys(name for name in supplied if name not in key)
     patch = F.expr(f"struct({', '.join(map(last_supplied, patched))}) AS _patch")
     folded = patches.groupBy(*(F.expr(f"{as_stored(name)} AS {quoted(name)}") for name in key)).agg(patch)
     columns = [applied(quoted(name)) if name in patched else quoted(name) for name in stored.columns]

@@ -1,12 +1,12 @@
 """Names for the columns and tables that JSON fields land in.
 
-A name depends on its field alone wherever possible, so that the same field gets the same name in every run.
+A name depends on its field alone, and never on which other fields exist or which of them arrived first.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Sequence
 from hashlib import sha256
 
 from headrace.operators.inference import SEPARATOR
@@ -14,8 +14,11 @@ from headrace.operators.shapes import KeyPath
 
 ROOT_PREFIX = "_root_"
 POSITION_PREFIX = "_pos_"
+MISFIT_SUFFIX = f"{SEPARATOR}_text"
 
 _ITEM_VALUE = "value"
+_PLAIN_KEY = re.compile(r"_?[a-z0-9]++(?:_[a-z0-9]++)*+")
+_TAG = re.compile(r"_[0-9a-f]{6}\Z")
 
 
 def root_column(name: str) -> str:
@@ -37,28 +40,22 @@ def tagged(name: str, source: object) -> str:
 
 
 def _name_part(key: str) -> str:
-    safe = re.sub(r"[^A-Za-z0-9]+", "_", key)
-    return key if key and safe == key else tagged(safe, key)
+    if _PLAIN_KEY.fullmatch(key) and not _TAG.search(key):
+        return key
+    return tagged(re.sub(r"[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z])", "_", key).lower(), key)
 
 
-def column_name(keys: Iterable[str]) -> str:
-    """The flat name of a field. A key that is unfit for a name is cleaned and tagged, so that it stays distinct."""
-    return SEPARATOR.join(map(_name_part, keys)) or _ITEM_VALUE
+def column_name(keys: KeyPath, in_array: bool = False, reserved: Collection[str] = ()) -> str:
+    """The flat name of a field, or of an array's item itself if there are no keys.
 
+    A key with capitals or odd characters is cleaned and tagged, and so is a name that has another use.
+    """
+    name = SEPARATOR.join(map(_name_part, keys))
+    if name in reserved or is_link_column(name) or name.endswith(MISFIT_SUFFIX) or in_array and name == _ITEM_VALUE:
+        return tagged(name, keys)
+    return name or _ITEM_VALUE
 
-def distinct_names(fields: Iterable[KeyPath], reserved: Iterable[str], stored: Iterable[str]) -> dict[KeyPath, str]:
-    """Give each field a name that differs from all others in more than case. Earlier fields have first choice.
 
-    No field takes a `reserved` name, or another spelling of a `stored` one.
-    """
-    spelling = {name.lower(): name for name in stored}
-    taken = {name.lower() for name in reserved}
-    names = {}
-    for keys in fields:
-        name = column_name(keys)
-        was_tagged = tagged(name, keys).lower() in spelling
-        if was_tagged or name.lower() in taken or spelling.get(name.lower(), name) != name or is_link_column(name):
-            name = tagged(name, keys)
-        taken.add(name.lower())
-        names[keys] = name
-    return names
+def table_name(root: str, arrays: Sequence[KeyPath]) -> str:
+    """The table for the items of the last of `arrays`, each of which lies inside the one before."""
+    return SEPARATOR.join([root, *(column_name(keys, in_array=level > 0) for level, keys in enumerate(arrays))])

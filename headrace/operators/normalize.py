@@ -8,8 +8,10 @@ An item that is no object goes into the column `value`.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cached_property, reduce
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -19,12 +21,18 @@ from pyspark.sql.types import VariantType
 from headrace.errors import DefinitionError
 from headrace.functions import documents
 from headrace.functions.columns import all_quoted, quoted, struct_sql
+from headrace.functions.folding import FOLD_MARK
 from headrace.operators import naming
 from headrace.operators.inference import SEPARATOR
-from headrace.operators.shapes import KeyPath, Steps, kinds_by_path, split_steps
+from headrace.operators.shapes import KeyPath, Scope, Steps, kinds_by_path, split_steps
 
 DOC = "_doc"
-MISFIT_SUFFIX = f"{SEPARATOR}_text"
+RECORD = "_record"
+
+# Patterns for `JsonRecords.inferred_keys`. The second takes lower-case words, and so no ids, codes or dates.
+ALL_KEYS = "(?s:.*)"
+WORD_KEYS = "[a-z_]+"
+NO_KEYS = "(?!)"
 
 # For a stored type, the inferred types that it can neither hold nor be widened to.
 _MISFITS = {
@@ -42,6 +50,9 @@ class JsonRecords:
     written like `comments[].author`; those columns always exist, and hold null where a value does not fit. `hints` do
     the same, but only from when their path first occurs. All other columns and types are inferred. Without `nested`,
     objects and arrays are kept whole as JSON text.
+
+    Keys that are data would each become a column. If `inferred_keys` is narrowed, only paths whose keys all match it
+    are inferred, and each record's text is stored beside its columns as `_record`, so that nothing is lost.
     """
 
     column: str = "payload"
@@ -49,20 +60,28 @@ class JsonRecords:
     types: Mapping[str, str] = field(default_factory=dict)
     hints: Mapping[str, str] = field(default_factory=dict)
     nested: bool = True
+    inferred_keys: str = ALL_KEYS
 
     def __post_init__(self) -> None:
         if unknown := {*self.types.values(), *self.hints.values()} - set(documents.VALUE_TYPES):
             raise DefinitionError(f"unknown column types {sorted(unknown)}; choose from {documents.VALUE_TYPES}")
 
-    def parse(self, rows: DataFrame) -> DataFrame:
+    @property
+    def infers_all(self) -> bool:
+        """Whether every path gets a column, so that the records' merged shape is no larger than their tables'."""
+        return self.inferred_keys == ALL_KEYS and self.nested and "json" not in self.types.values()
+
+    def parse(self, rows: DataFrame, fold_mark: str = "") -> DataFrame:
         """`rows` with the record as text in `column` and parsed in `DOC`."""
         if isinstance(rows.schema[self.column].dataType, VariantType):
-            return rows.withColumnRenamed(self.column, DOC).withColumn(self.column, F.to_json(DOC))
-        return documents.with_document(rows, quoted(self.column), DOC)
+            rows = rows.withColumnRenamed(self.column, DOC).withColumn(self.column, F.to_json(DOC))
+        else:
+            rows = documents.with_document(rows, quoted(self.column), DOC, fold_mark)
+        return rows if self.inferred_keys == ALL_KEYS else rows.withColumn(RECORD, F.col(quoted(self.column)))
 
-    def objects(self, rows: DataFrame) -> DataFrame:
-        """The rows whose record is a complete JSON object, parsed in `DOC`."""
-        return self.parse(rows).where(documents.is_object_sql(DOC)).drop(self.column)
+    def objects(self, rows: DataFrame, fold_mark: str = FOLD_MARK) -> DataFrame:
+        """The rows whose record is a complete JSON object, parsed in `DOC`, by default ready to be walked in full."""
+        return self.parse(rows, fold_mark).where(documents.is_object_sql(DOC)).drop(self.column)
 
 
 @dataclass(frozen=True)
@@ -77,8 +96,10 @@ class FlatField:
     value_type: str | None
     misfits_of: str | None = None
 
-    def column_sql(self) -> str:
+    def column_sql(self, has_text: bool) -> str:
         value = documents.typed_sql(DOC, self.keys, self.value_type)
+        if has_text and self.value_type == "string":
+            value = documents.as_written_sql(DOC, self.keys, RECORD)
         if self.misfits_of:
             value = f"IF({documents.typed_sql(DOC, self.keys, self.misfits_of)} IS NULL, {value}, NULL)"
         return f"{value} AS {quoted(self.name)}"
@@ -87,21 +108,25 @@ class FlatField:
         """The field under the type of its stored column, and a text column beside it for the values that misfit."""
         if self.value_type not in _MISFITS.get(stored_type, ()):
             return (self,)
-        misfits = FlatField(self.name + MISFIT_SUFFIX, self.keys, "string", stored_type)
+        misfits = FlatField(self.name + naming.MISFIT_SUFFIX, self.keys, "string", stored_type)
         return replace(self, value_type=stored_type), misfits
 
 
 @dataclass(frozen=True)
 class FlatTable:
-    """One table of a normalized resource. `arrays` are the arrays on the way to its rows; the root has none."""
+    """One table of a normalized resource. A route is the arrays on the way to its rows, of which the root has none.
+
+    There are several routes only where a field on the way is an array in some records and an object in others.
+    """
 
     name: str
-    arrays: tuple[KeyPath, ...]
+    routes: tuple[tuple[KeyPath, ...], ...]
     fields: tuple[FlatField, ...]
 
     def flatten(self, records: DataFrame) -> DataFrame:
         """`records` with this table's columns read from `DOC`."""
-        return records.selectExpr("*", *(member.column_sql() for member in self.fields if member.value_type))
+        has_text = self.routes == ((),) and RECORD in records.columns
+        return records.selectExpr("*", *(member.column_sql(has_text) for member in self.fields if member.value_type))
 
     def keeping_types(self, stored: Mapping[str, str]) -> FlatTable:
         """This table with the `stored` types of its columns, so that one odd value cannot force a rewrite."""
@@ -110,14 +135,19 @@ class FlatTable:
 
     def unnest(self, records: DataFrame, link: Sequence[str]) -> DataFrame:
         """The child rows of the root `records`. A null item keeps its position and gives a row of nulls."""
+        items = (self._items(records, link, arrays) for arrays in self.routes)
+        return self.flatten(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), items)).drop(DOC)
+
+    @staticmethod
+    def _items(records: DataFrame, link: Sequence[str], arrays: Sequence[KeyPath]) -> DataFrame:
         carried = [naming.root_column(name) for name in link]
         rows = records.selectExpr(*all_quoted(link), DOC).toDF(*carried, DOC)
-        for level, keys in enumerate(self.arrays):
+        for level, keys in enumerate(arrays):
             position = naming.position_column(level)
             items = f"posexplode({documents.items_sql(DOC, keys)}) AS ({position}, {DOC})"
             rows = rows.selectExpr(*all_quoted(carried), items)
             carried.append(position)
-        return self.flatten(rows).drop(DOC)
+        return rows
 
     def name_of(self, path: str) -> str:
         keys = documents.keys_of(path)
@@ -128,60 +158,54 @@ class FlatTable:
 
         It does if it holds the field, even as null, or replaces an object above it by something else (RFC 7386).
         """
-        tests = ["false"]
-        for member in self.fields:
-            is_present = documents.has_sql(DOC, member.keys)
-            if name.lower() == member.name.lower():
-                tests.append(is_present)
-            elif name.lower().startswith(member.name.lower() + SEPARATOR):
-                tests.append(f"{is_present} AND NOT {documents.is_object_sql(DOC, member.keys)}")
-        return " OR ".join(tests)
+        name, keys_of = name.lower(), self._keys_by_name
+        prefixes = (name[:end] for end in range(len(name)) if name.startswith(SEPARATOR, end))
+        above = [keys_of[prefix] for prefix in prefixes if prefix in keys_of]
+        replaced = (f"{documents.has_sql(DOC, keys)} AND NOT {documents.is_object_sql(DOC, keys)}" for keys in above)
+        return " OR ".join([documents.has_sql(DOC, keys_of[name]) if name in keys_of else "false", *replaced])
+
+    @cached_property
+    def _keys_by_name(self) -> dict[str, KeyPath]:
+        return {member.name: member.keys for member in self.fields}
 
 
 def infer_tables(
-    records: DataFrame,
-    name: str,
-    settings: JsonRecords,
-    reserved: Sequence[str] = (),
-    stored_columns: Callable[[str], Iterable[str]] = lambda table: (),
-    shape: str | None = None,
+    records: DataFrame, name: str, settings: JsonRecords, reserved: Sequence[str] = (), shape: str | None = None
 ) -> list[FlatTable]:
-    """The root table and then the child tables that hold every value of the objects in `DOC`.
+    """The root table and then the child tables for the objects in `DOC`.
 
-    No field takes the name of a column of `records`, a `reserved` name, or another spelling of a name in
-    `stored_columns(table)`. Passing the records' merged `shape` saves a pass over them.
+    No field takes the name of a column of `records`, or a `reserved` name. Passing the records' merged `shape` saves a
+    pass over them.
     """
-    types_by_table: dict[tuple[KeyPath, ...], dict[KeyPath, str | None]] = {(): {}}
-    for steps, value_type in _path_types(records, settings, shape).items():
+    given, found = _given_and_found(records, settings, shape)
+    routes, kinds, types = defaultdict(dict, {name: {(): None}}), defaultdict(lambda: defaultdict(set)), {}
+    on_the_way = (steps[:depth] for steps in given for depth in range(1, len(steps)))
+    for steps in (*given, *sorted({*found, *on_the_way}, key=str)):
         arrays, keys = split_steps(steps)
-        for depth in range(len(arrays)):
-            types_by_table.setdefault(arrays[: depth + 1], {})
-        types_by_table[arrays][keys] = value_type
-
-    tables: dict[str, FlatTable] = {}
-    for arrays, types in types_by_table.items():
-        table = SEPARATOR.join([name, *(naming.column_name(keys).lower() for keys in arrays)])
-        table = naming.tagged(table, arrays) if table in tables else table
-        columns_first = sorted(types, key=lambda keys: types[keys] is None)
-        taken = [*reserved, *(records.columns if not arrays else [DOC])]
-        names = naming.distinct_names(columns_first, taken, stored_columns(table))
-        fields = tuple(FlatField(names[keys], keys, types[keys]) for keys in columns_first)
-        tables[table] = FlatTable(table, arrays, fields)
-    return list(tables.values())
+        table = naming.table_name(name, arrays)
+        routes[table].setdefault(arrays)
+        kinds[table][keys].update(found.get(steps, ()))
+        types.setdefault((table, keys), given.get(steps))
 
+    def fields_of(table: str) -> Iterator[FlatField]:
+        taken = {column.lower() for column in (*reserved, *(records.columns if table == name else [DOC]))}
+        for keys, own in kinds[table].items():
+            value_type = types[table, keys] or _value_type(own, settings.nested)
+            yield FlatField(naming.column_name(keys, table != name, taken), keys, value_type)
 
-def _path_types(records: DataFrame, settings: JsonRecords, shape: str | None) -> dict[Steps, str | None]:
-    """Each path's type, the given ones first and then those in lower case, as that is their claim to a name."""
-    pinned = {_steps_of(path): value_type for path, value_type in settings.types.items()}
+    return [FlatTable(table, tuple(routes[table]), tuple(fields_of(table))) for table in routes]
 
-    def is_wanted(steps: Steps) -> bool:
-        is_pinned = any(steps[: depth + 1] in pinned for depth in range(len(steps)))
-        return not is_pinned and (settings.nested or len(steps) == 1)
 
-    found = kinds_by_path(records, DOC, is_wanted, shape)
-    given = pinned | {_steps_of(path): hint for path, hint in settings.hints.items() if _steps_of(path) in found}
-    lower_case_first = sorted(found.keys() - given.keys(), key=lambda steps: str(steps).swapcase())
-    return given | {steps: _value_type(found[steps], settings.nested) for steps in lower_case_first}
+def _given_and_found(
+    records: DataFrame, settings: JsonRecords, shape: str | None
+) -> tuple[dict[Steps, str], dict[Steps, set[str]]]:
+    """The types that the settings give to paths, and the kinds of value at the paths that are inferred."""
+    pinned, hinted = ({_steps_of(path): given[path] for path in given} for given in (settings.types, settings.hints))
+    if settings.inferred_keys == NO_KEYS and not hinted:
+        return pinned, {}
+    scope = Scope(settings.inferred_keys, frozenset(hinted), frozenset(pinned), settings.nested)
+    found = kinds_by_path(records, DOC, scope, shape)
+    return pinned | {steps: hint for steps, hint in hinted.items() if steps in found}, found
 
 
 def _steps_of(path: str) -> Steps:
@@ -201,11 +225,11 @@ def _value_type(kinds: set[str], nested: bool) -> str | None:
 def nest(parents: DataFrame, children: DataFrame, name: str) -> DataFrame:
     """Put child rows back onto their parents as the array column `name`, in their original order.
 
-    A group is one array of one source record, so it is no larger than that record was.
+    A group comes from one source record, so it is no larger than that record was.
     """
-    *_, position = filter(naming.is_link_column, children.columns)
+    positions = ", ".join(column for column in children.columns if column.startswith(naming.POSITION_PREFIX))
     item = struct_sql(column for column in children.columns if not naming.is_link_column(column))
-    in_order = f"sort_array(collect_list(struct({position}, {item} AS item))).item"
+    in_order = f"sort_array(collect_list(struct({positions}, {item} AS item))).item"
     return _with_child_summary(parents, children, name, in_order, "array()")
 
 

@@ -9,20 +9,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, NullType, StructType, VariantType
 
-from headrace.errors import SchemaConflict
 from headrace.functions.columns import sql_text
 from headrace.functions.documents import field_sql, is_object_sql, items_sql
 from headrace.operators.inference import path_kinds
 from headrace.storage.scratch import measure
 
-MAX_PATHS = 10_000
-
 type KeyPath = tuple[str, ...]
 
 # A path through objects and arrays, in which None stands for "an item of this array".
@@ -53,27 +51,51 @@ def split_steps(steps: Steps) -> tuple[tuple[KeyPath, ...], KeyPath]:
     return tuple(map(tuple, groups[:-1])), tuple(groups[-1])
 
 
-def kinds_by_path(
-    records: DataFrame, doc: str, is_wanted: Callable[[Steps], bool], shape: str | None = None
-) -> dict[Steps, set[str]]:
-    """The kinds of non-null value at each wanted path that occurs."""
-    shape = shape or measure(records, shape=merged_shape_sql(doc, f"to_json({doc})"))["shape"]
-    findings = _from_values(records, doc) if shape == _UNTRUSTED else _from_shapes(records, doc, is_wanted, shape)
+@dataclass(frozen=True)
+class Scope:
+    """The paths whose kinds are wanted: those `named`, and those whose keys all match the pattern `keys`.
+
+    Nothing at or below a `pinned` path is wanted, and without `nested` nothing below the top level.
+    """
+
+    keys: str
+    named: frozenset[Steps]
+    pinned: frozenset[Steps]
+    nested: bool
+
+    def __contains__(self, steps: Steps) -> bool:
+        if any(steps[: depth + 1] in self.pinned for depth in range(len(steps))) or len(steps) > 1 and not self.nested:
+            return False
+        return steps in self.named or all(step is None or re.fullmatch(self.keys, step) for step in steps)
+
+    def may_hold_sql(self, path: str) -> str:
+        """The test for a column of paths, which keeps unwanted ones from being collected."""
+
+        def literal(steps: Steps) -> str:
+            return f"array({', '.join('NULL' if step is None else sql_text(step) for step in steps)})"
+
+        matches = f"forall({path}, step -> step IS NULL OR step RLIKE {sql_text(rf'\A(?:{self.keys})\z')})"
+        is_chosen = " OR ".join([matches, *(f"{path} = {literal(steps)}" for steps in self.named)])
+        outside = (f"slice({path}, 1, {len(steps)}) != {literal(steps)}" for steps in self.pinned)
+        return " AND ".join([f"({is_chosen})", f"({self.nested} OR size({path}) = 1)", *outside])
+
+
+def kinds_by_path(records: DataFrame, doc: str, scope: Scope, shape: str | None = None) -> dict[Steps, set[str]]:
+    """The kinds of non-null value at each wanted path that occurs. The records' merged `shape` saves walking them."""
+    is_walked = shape in (None, _UNTRUSTED)
     kinds: dict[Steps, set[str]] = defaultdict(set)
-    for steps, kind in findings:
-        if steps and is_wanted(steps):
+    for steps, kind in _from_values(records, doc, scope) if is_walked else _from_shapes(records, doc, scope, shape):
+        if steps and steps in scope:
             kinds[steps].update([kind] if kind else [])
-        if len(kinds) > MAX_PATHS:
-            raise SchemaConflict(f"the records have over {MAX_PATHS} fields; pin objects keyed by data as 'json'")
     return kinds
 
 
-def _from_values(records: DataFrame, doc: str) -> Iterator[_Finding]:
-    found = path_kinds(records, doc).select("path", "kind").distinct()
-    return ((tuple(row.path), row.kind) for row in found.toLocalIterator())
+def _from_values(records: DataFrame, doc: str, scope: Scope) -> Iterator[_Finding]:
+    found = path_kinds(records, doc).where(scope.may_hold_sql("path")).select("path", "kind").distinct()
+    return ((tuple(row.path), row.kind) for row in found.collect())
 
 
-def _from_shapes(records: DataFrame, doc: str, is_wanted: Callable[[Steps], bool], shape: str) -> Iterator[_Finding]:
+def _from_shapes(records: DataFrame, doc: str, scope: Scope, shape: str) -> Iterator[_Finding]:
     shapes = [((), shape)]
     while shapes:
         mixed = []
@@ -83,7 +105,7 @@ def _from_shapes(records: DataFrame, doc: str, is_wanted: Callable[[Steps], bool
                     yield steps, kind
                 elif steps == start:
                     yield steps, "string"
-                elif is_wanted(steps):
+                elif steps in scope:
                     mixed.append(steps)
                     yield steps, None
         shapes = _shapes_apart(records, doc, mixed) if mixed else []

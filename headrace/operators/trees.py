@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from headrace.functions.columns import all_quoted
-from headrace.functions.documents import items_sql
+from headrace.functions.documents import items_sql, with_document
+from headrace.functions.folding import is_fold_sql, outline, unfold
 from headrace.operators.normalize import DOC
 from headrace.storage.scratch import materialize_measured
 
@@ -24,15 +25,18 @@ def tree_nodes(records: DataFrame, children: str, fields: Sequence[str]) -> Data
     """
     carried = all_quoted(name for name in records.columns if name != DOC)
     below = f"coalesce({items_sql(DOC, (children,))}, array())"
-    own = f"struct({', '.join(fields)}, size({below}) AS child_count)"
+    fold = f"CASE WHEN {is_fold_sql(DOC)} THEN CAST({DOC} AS STRING) END"
+    own = f"struct({', '.join(fields)}, size({below}) AS child_count, {fold} AS _fold)"
     no_steps = "CAST(array() AS ARRAY<INT>)"
     nodes = records.selectExpr(*carried, f"{no_steps} AS _steps", f"{own} AS _own", f"{below} AS _below")
     finished = []
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _with_children(nodes, carried, own, below)
-        nodes, measured = materialize_measured(nodes, unfinished="count_if(size(_below) > 0)")
-        finished.append(nodes.where("size(_below) = 0"))
+        nodes, measured = materialize_measured(nodes, unfinished="count_if(size(_below) > 0)", folds="count(_own._fold)")
+        finished.append(nodes.where("size(_below) = 0 AND _own._fold IS NULL").drop("_below"))
+        if measured["folds"]:
+            finished.append(_nodes_of_folds(nodes.where("_own._fold IS NOT NULL"), carried, children, own))
         if not measured["unfinished"]:
             break
         nodes = nodes.where("size(_below) > 0")
@@ -42,7 +46,25 @@ def tree_nodes(records: DataFrame, children: str, fields: Sequence[str]) -> Data
         "CASE WHEN size(_steps) > 0 THEN array_join(slice(_steps, 1, size(_steps) - 1), '.') END AS parent_path",
         "size(_steps) AS depth",
         "_own.*",
-    )
+    ).drop("_fold")
+
+
+def _nodes_of_folds(folds: DataFrame, carried: Sequence[str], children: str, own: str) -> DataFrame:
+    found = unfold(folds, [*carried, "_steps"], "_own._fold", partial(_walk, children), "_rest array<int>, _node string")
+    return with_document(found, "_node", DOC).selectExpr(*carried, "concat(_steps, _rest) AS _steps", f"{own} AS _own")
+
+
+def _walk(children: str, text: str) -> Iterator[tuple[list[int], str]]:
+    """Each node's positions, and its JSON with a 0 in place of each child."""
+    waiting = [([], outline(text))]
+    while waiting:
+        steps, node = waiting.pop()
+        below = node.members.get(children) if isinstance(node.members, dict) else None
+        if below and isinstance(below.members, list):
+            yield steps, f"{text[node.start : below.start]}{[0] * len(below.members)}{text[below.end : node.end]}"
+            waiting.extend(([*steps, place], child) for place, child in enumerate(below.members))
+        else:
+            yield steps, text[node.start : node.end]
 
 
 def _with_children(nodes: DataFrame, carried: Sequence[str], own: str, below: str) -> DataFrame:

@@ -20,7 +20,8 @@ log = logging.getLogger(__name__)
 _STACK_TRACE_LINES = ("\t", "  ", "Traceback (", "An error occurred while calling")
 _LEDGER_COLUMNS = """
     spec_id string, run_id string, dataset_name string, status string, started_at timestamp, completed_at timestamp,
-    rows_loaded bigint, error_message string, load_seq bigint, table_rows map<string, bigint>, marks map<string, string>
+    rows_loaded bigint, error_message string, load_seq bigint, table_rows map<string, bigint>,
+    marks map<string, string>, error_type string
 """
 
 
@@ -38,6 +39,7 @@ class Report:
     load_seq: int | None = None
     table_rows: Mapping[str, int] = field(default_factory=dict)
     marks: Mapping[str, str] = field(default_factory=dict)
+    error_type: str = ""
 
     @property
     def rows_loaded(self) -> int:
@@ -47,8 +49,9 @@ class Report:
     def succeeded(self, table_rows: Mapping[str, int]) -> Report:
         return replace(self, status="success", completed_at=datetime.now(UTC), table_rows=table_rows)
 
-    def failed(self, message: str) -> Report:
-        return replace(self, status="failed", completed_at=datetime.now(UTC), error_message=message)
+    def failed(self, error: Exception, secrets: Iterable[str] = ()) -> Report:
+        cause = {"error_message": describe(error, secrets), "error_type": type(error).__name__}
+        return replace(self, status="failed", completed_at=datetime.now(UTC), **cause)
 
     def raise_if_failed(self) -> None:
         if self.status == "failed":

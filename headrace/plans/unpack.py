@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence, Set
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -89,12 +89,11 @@ def _unpack_json(dataset: Dataset, table: Table, batch: Batch) -> Family:
 
 
 def _flat_tables(dataset: Dataset, name: str, batch: Batch) -> list[FlatTable]:
-    @cache
     def stored_types(table_name: str) -> dict[str, str]:
         return column_types(dataset.table(table_name).schema())
 
     resource = batch.resource
-    root, *nested = infer_tables(batch.rows, name, resource.content, _BOOKKEEPING_COLUMNS, stored_types, batch.shape)
+    root, *nested = infer_tables(batch.rows, name, resource.content, _BOOKKEEPING_COLUMNS, batch.shape)
     if not resource.mixed_as_text or resource.disposition == "replace":
         return [root, *nested]
     # A key has to stay in one column, even if that means rewriting the table.
@@ -118,7 +117,7 @@ def _other_child_tables(dataset: Dataset, root: FlatTable, link: Sequence[str],
 
 
 def _child_with_items(dataset: Dataset, root: FlatTable, flat: FlatTable, link: Sequence[str]) -> Child:
-    mentioned = f"{has_sql(DOC, flat.arrays[0])} OR {_mentioned_sql(root, flat.name)}"
+    mentioned = " OR ".join([*(has_sql(DOC, arrays[0]) for arrays in flat.routes), _mentioned_sql(root, flat.name)])
     return Child(dataset.table(flat.name), lambda parents: Extract(flat.unnest(parents, link)), mentioned)
 
 

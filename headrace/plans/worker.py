@@ -13,9 +13,9 @@ from headrace.functions.times import Moment, instant_sql, iso_text_sql
 from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.load import Load
-from headrace.plans.reports import Report, Retry, create_ledger, describe
+from headrace.plans.reports import Report, Retry, create_ledger
 from headrace.plans.specs import with_due
-from headrace.session import in_parallel
+from headrace.session import accept_repeated_keys, in_parallel
 from headrace.storage.dataset import LEDGER, Warehouse, catalog_name
 from headrace.storage.tables import INTERNAL_PREFIX, Table
 
@@ -64,6 +64,7 @@ class Worker:
         Each due definition becomes Spark jobs of its own, so this is meant for one worker's share of definitions.
         Those of one dataset run one after the other, which keeps a single writer per table.
         """
+        accept_repeated_keys(specs.sparkSession)
         due = with_due(specs, now or datetime.now(UTC)).where("due").select(*specs.columns)
         queues = defaultdict(list)
         for spec in sorted(due.collect(), key=lambda spec: spec.spec_id):
@@ -98,6 +99,6 @@ class Worker:
         try:
             return self.run(Definition.from_spec(spec), report=report)
         except Exception as error:
-            report = report.failed(describe(error))
+            report = report.failed(error)
             report.record(self.ledger())
             return report

@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_JOBS = 8
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    _REPEATED_KEYS: "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +38,14 @@ def build_session(app_name: str = "headrace", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let a JSON key come twice, with the last value winning. Every load and job starts with this.
+
+    Spark has only a session setting for it, without which such a record would count as malformed.
+    """
+    spark.conf.set(_REPEATED_KEYS, "true")
+
+
 @contextmanager
 def side_by_side(spark: SparkSession, at_once: int = MAX_CONCURRENT_JOBS) -> Iterator[Callable[..., Future]]:
     """Give a function `submit(work, *arguments)` for work that starts Spark jobs, so that they share the cluster.

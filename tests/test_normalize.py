@@ -1,13 +1,23 @@
 import json
+from itertools import pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from headrace import DefinitionError, JsonRecords, Resource, SchemaConflict
-from headrace.operators import shapes
-from headrace.operators.normalize import nest
+from headrace import DefinitionError, JsonRecords, Load, Resource, SchemaConflict, Warehouse
+from headrace.operators.normalize import WORD_KEYS, nest
 from headrace.storage.dataset import QUARANTINE
 from tests.comparison import assert_rows, tuples
 
+RIVAL_RECORDS = [
+    {"Channel": "X", "Tags": ["a"], "a": {"b": [1]}},
+    {"channel": "web", "tags": ["b"], "a": [{"b": [2]}]},
+    {"CHANNEL": "Y", "tags": [{"value": "c"}], "a__b": 3},
+    {"a": {"b": 4}, "a_": {"b": 5}},
+    {"a": {"_b": 6}, "channel": "mail"},
+]
+
 
 @pytest.fixture
 def append(load, frame):
@@ -97,12 +107,32 @@ def test_what_is_no_object_goes_to_quarantine_with_its_text(load, append):
 
 
 @pytest.mark.parametrize("key", ["user{}", "User{}"])
-def test_objects_keyed_by_data_fail_the_run_unless_pinned(append, monkeypatch, key):
-    monkeypatch.setattr(shapes, "MAX_PATHS", 5)
-    record = {"scores": {key.format(number): number for number in range(9)}}
-    with pytest.raises(SchemaConflict, match="pin"):
-        append(record)
-    assert append(record, types={"scores": "json"})["t"] == 1
+def test_objects_keyed_by_data_need_not_become_columns(load, append, key):
+    record = {"name": "a", "scores": {key.format(number): number for number in range(9)}}
+    append(record, types={"scores": "json"})
+    append(record, inferred_keys=WORD_KEYS)
+    scores = json.dumps(record["scores"], separators=(",", ":"))
+    assert_rows(load.dataset.read("t").drop("n", "_load_seq"), [(scores, "a", None), (None, "a", json.dumps(record))])
+
+
+def test_numbers_in_text_columns_keep_their_spelling(load, append):
+    numbers = ["2.50", "1e2", "-0", "7", "-1.0E-7", "12345678901234567890123"]
+    append(*(f'{{"note": "1.0 \\" 2", "x": {number}}}' for number in numbers), {"x": "a"}, inferred_keys=WORD_KEYS)
+    assert_rows(load.dataset.read("t").select("x"), zip([*numbers, "a"]))
+
+
+@settings(max_examples=5, deadline=None, derandomize=True, database=None)
+@given(st.permutations(RIVAL_RECORDS), st.sets(st.integers(1, len(RIVAL_RECORDS) - 1), min_size=1, max_size=2))
+def test_tables_do_not_depend_on_the_order_or_the_cut_of_arrivals(spark, frame, records, cuts):
+    def tables(*arrivals: list[dict]) -> dict[str, list]:
+        load = Load.into(Warehouse.temporary(spark), "raw")
+        for arrival in arrivals:
+            rows = frame("n int, payload string", [(RIVAL_RECORDS.index(it), json.dumps(it)) for it in arrival])
+            load.write({Resource("t", content=JsonRecords(link=("n",))): rows})
+        stored = {name: load.dataset.read(name).drop("_load_seq").toArrow() for name in load.dataset.table_names()}
+        return {name: sorted(str(sorted(row.items())) for row in rows.to_pylist()) for name, rows in stored.items()}
+
+    assert tables(*(records[start:stop] for start, stop in pairwise([0, *sorted(cuts), None]))) == tables(RIVAL_RECORDS)
 
 
 def test_child_rows_need_something_to_link_to(load, frame):
