@@ -13,17 +13,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.errors import DefinitionError
-from headrace.jobs import audits, cursors, estimates, merges, monitoring, normalization, rest, specs, writes
+from headrace.jobs import audits, cursors, estimates, feeds, merges, monitoring, normalization, rest, specs, writes
 from headrace.plans.definition import Definition
 from headrace.plans.reports import Report, Retry
 from headrace.plans.specs import SPEC_COLUMNS
 from headrace.plans.worker import Worker
 from headrace.session import build_session
 from headrace.storage.dataset import Warehouse
+from headrace.storage.scratch import scratch_scope
 
 TABLE_JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: job
-    for module in (cursors, writes, merges, normalization, rest, audits, specs, monitoring, estimates)
+    for module in (cursors, writes, merges, normalization, rest, feeds, audits, specs, monitoring, estimates)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
@@ -101,11 +102,14 @@ def _poll(options: Namespace) -> int:
 
 
 def _job(options: Namespace) -> int:
-    result = options.function(build_session(), options.tables)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    """The job's working tables and copies are discarded once its result is out."""
+    spark = build_session()
+    with scratch_scope(spark):
+        result = options.function(spark, options.tables)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
     return 0
 
 

@@ -1,4 +1,4 @@
-"""Query parameters and `Link` headers."""
+"""Query parameters, relative references and `Link` headers."""
 
 from __future__ import annotations
 
@@ -7,9 +7,14 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from headrace.functions.columns import let_sql, sql_text
+
 # The target of the link whose relations include "next" (RFC 8288). Valid for both Java and Python.
 NEXT_LINK = r'<([^>]*)>[^<]*?;\s*rel\s*=\s*(?:"(?:[^"]*\s)?next(?:\s[^"]*)?"|next(?=\s*(?:[;,]|$)))'
 
+# A reference's scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
+_PARTS = r"(?s)\A([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?"
+
 
 def next_link(header: Column) -> Column:
     return F.nullif(F.regexp_extract(header, NEXT_LINK, 1), F.lit(""))
@@ -28,3 +33,34 @@ def has_parameter(url: Column, pair: str) -> Column:
 def with_parameter(url: Column, name: str, value: int) -> Column:
     """The URL with another value for a parameter that it already has."""
     return F.regexp_replace(url, rf"(?<=[?&]{re.escape(name)}=)[^&#]*", str(value))
+
+
+def without_parameter(url: Column, name: str) -> Column:
+    pair = f"{re.escape(name)}=[^&#]*+"
+    return F.regexp_replace(url, rf"(?<=[?&]){pair}&|[?&]{pair}(?!&)", "")
+
+
+def with_pairs(url: Column, *pairs: Column) -> Column:
+    """The URL with encoded `name=value` pairs added to its query. Null pairs are left out."""
+    query = F.nullif(F.concat_ws("&", *pairs), F.lit(""))
+    return F.concat_ws("", url, F.concat(F.when(url.contains("?"), "&").otherwise("?"), query))
+
+
+def resolved_sql(base: str, reference: str) -> str:
+    """The URL that `reference` names when it is found in the document at `base` (RFC 3986, section 5.2)."""
+
+    def parts(url: str) -> str:
+        names = enumerate(("scheme", "authority", "path", "query", "fragment"), 1)
+        return f"struct({', '.join(f'regexp_extract({url}, {sql_text(_PARTS)}, {at}) AS {name}' for at, name in names)})"
+
+    is_local = "own.scheme || own.authority = ''"
+    merged = f"""CASE WHEN NOT {is_local} OR startswith(own.path, '/') THEN own.path WHEN own.path = '' THEN home.path
+                      ELSE coalesce(nullif(regexp_extract(home.path, '.*/', 0), ''), '/') || own.path END"""
+    without_dots = """array_join(aggregate(
+        split(regexp_replace(merged, '/([.][.]?)$', '/$1/'), '/'), CAST(array() AS ARRAY<STRING>), (kept, segment) ->
+        CASE segment WHEN '.' THEN kept WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 1))
+             ELSE array_append(kept, segment) END), '/')"""
+    target = f"""IF(own.scheme = '', home.scheme, own.scheme) || IF({is_local}, home.authority, own.authority)
+        || {without_dots} || IF({is_local} AND own.path || own.query = '', home.query, own.query) || own.fragment"""
+    found = let_sql(target, home=parts(base), own=parts(reference), merged=merged)
+    return f"CASE WHEN {reference} IS NOT NULL THEN {found} END"

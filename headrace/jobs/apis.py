@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from headrace.operators.normalize import WORD_KEYS
 from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.reports import Report
@@ -17,15 +18,15 @@ from headrace.storage.dataset import QUARANTINE, Warehouse
 from headrace.storage.tables import INTERNAL_PREFIX, Table
 
 RESOURCES = {
-    "users": {"endpoint": "/users", "paginator": {"type": "offset", "limit": 100}, "write_disposition": "replace"},
-    "invoices": {"endpoint": "/invoices", "paginator": "header_link"},
-    "plans": {"endpoint": "/plans", "params": {"state": "active"}},
+    "users": {"paginator": {"type": "offset", "limit": 100}, "data_selector": "data", "write_disposition": "replace"},
+    "invoices": {"paginator": "header_link", "data_selector": "$"},
+    "plans": {"params": {"state": "active"}, "data_selector": "$"},
 }
 
 
 def _definition(name: str, base_url: str, credentials: Settings, *resources: str) -> Definition:
-    config = {"base_url": base_url, "resources": [{"name": resource, **RESOURCES[resource]} for resource in resources]}
-    return Definition(name, name, "rest_api", config, credentials)
+    entries = [{"name": it, "endpoint": f"/{it}", "inferred_keys": WORD_KEYS, **RESOURCES[it]} for it in resources]
+    return Definition(name, name, "rest_api", {"base_url": base_url, "resources": entries}, credentials)
 
 
 def _size_after(report: Report, table: Table) -> DataFrame:

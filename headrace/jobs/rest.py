@@ -13,19 +13,19 @@ from headrace.jobs.inputs import KEY_RANGE, SERIES_START, read_table, run_number
 from headrace.jobs.outputs import new_load, with_load_seq
 from headrace.monitoring.requests import page_overlaps, retry_outcomes
 from headrace.operators.cursor import Cursor
-from headrace.operators.normalize import DOC, with_child_count
+from headrace.operators.normalize import DOC, NO_KEYS, with_child_count
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
 from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.pages import ARRIVAL_ORDER, ITEM_RECORDS
-from headrace.sources.rest.paging import CountedPages
+from headrace.sources.rest.paging import HEADER_LINKS, CountedPages
 from headrace.sources.rest.recorded import RecordedApi
 from headrace.storage.scratch import materialize
 from headrace.storage.tables import LOAD_SEQ
 
-_USERS = Endpoint("users", paging=CountedPages.by_offset(limit=100))
-_INVOICES = Endpoint("invoices")
-_ACTIVE_PLANS = Endpoint("plans", params={"state": "active"})
+_USERS = Endpoint("users", paging=CountedPages.by_offset(limit=100), data_selector="data")
+_INVOICES = Endpoint("invoices", paging=HEADER_LINKS, data_selector="$")
+_ACTIVE_PLANS = Endpoint("plans", params={"state": "active"}, data_selector="$")
 
 
 def _api(spark: SparkSession, sf_dir: str) -> RecordedApi:
@@ -68,6 +68,7 @@ def rest_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payer.country": "text",
         "updated_at": "timestamp",
         "lines[].sku": "string",
+        "lines[].qty": "bigint",
     }
     resource = Resource(
         _INVOICES.name,
@@ -76,7 +77,7 @@ def rest_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
         cursor=Cursor("updated_at", SERIES_START),
         order_by=ARRIVAL_ORDER,
         key_range=KEY_RANGE,
-        content=replace(ITEM_RECORDS, types=types),
+        content=replace(ITEM_RECORDS, types=types, inferred_keys=NO_KEYS),
         mixed_as_text=True,
     )
     fetch, load = _api(spark, sf_dir).fetch(_INVOICES), new_load(spark, "billing")
@@ -91,7 +92,7 @@ def rest_incremental_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rest_paging_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every link-paged collection, whether it is complete or why it broke off, and how far it got."""
-    return _api(spark, sf_dir).fetch(_INVOICES, _ACTIVE_PLANS.name).collections
+    return _api(spark, sf_dir).fetch(_INVOICES, also=[_ACTIVE_PLANS.name]).collections
 
 
 def page_overlap_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

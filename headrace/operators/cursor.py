@@ -27,13 +27,23 @@ class Cursor:
 
     `start` is the inclusive bound of the first run. `lookback` starts later runs that far before the mark, to catch
     late commits; a numeric cursor is then taken to count seconds. Rows without a value go to quarantine, or fail the
-    whole run if the cursor is `strict`.
+    whole run if the cursor is `strict`. With `per_feed`, each value of the rows' column `_feed` has a mark of its own.
     """
 
     path: str
     start: CursorValue | None = None
     lookback: timedelta | None = None
     strict: bool = False
+    per_feed: bool = False
+
+    def __post_init__(self) -> None:
+        if self.per_feed and self.lookback:
+            raise DefinitionError("a cursor with a mark per feed cannot look back")
+
+    @property
+    def label(self) -> str:
+        """What saved state is filed under. State under another label is of no use to this cursor."""
+        return f"{self.path} per feed" if self.per_feed else self.path
 
     def lower_bound(self, mark: str | None) -> CursorValue | None:
         """The least value a run reads. A saved mark wins over `start`."""

@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from headrace.errors import NullCursor
 from headrace.functions.columns import quoted
 from headrace.operators import cursor as cursors
+from headrace.operators import feeds
+from headrace.operators.evolution import no_rows
 from headrace.operators.joins import size_sql
 from headrace.operators.normalize import DOC
 from headrace.operators.shapes import merged_shape_sql
@@ -47,6 +50,15 @@ class Batch:
         return self.row_count == 0
 
 
+def lower_bound(resource: Resource, position: Position | None, store: StateStore) -> cursors.CursorValue | DataFrame | None:
+    """The least cursor value that a source needs to offer, or a table of each feed's."""
+    if not (resource.cursor and resource.cursor.per_feed):
+        return resource.cursor and resource.cursor.lower_bound(position and position.mark)
+    if position is None:
+        return no_rows(store.spark, StructType.fromDDL(f"{feeds.FEED} string, {feeds.MARK} string"))
+    return feeds.marks_of(store.read_ties(position).rows)
+
+
 def take_batch(resource: Resource, extract: Extract, position: Position | None, store: StateStore) -> Batch:
     """Screen an extract. This takes one pass over it, or none if the resource has nothing to check."""
     rejects = [] if extract.rejects is None else [extract.rejects]
@@ -79,9 +91,12 @@ def _unseen(offer: Offer, position: Position | None, store: StateStore) -> DataF
     cursor = offer.resource.cursor
     if cursor is None:
         return offer.rows
-    rows = cursors.since(offer.rows, offer.cursor, cursor.lower_bound(position and position.mark), keep_nulls=True)
+    shared_mark = position.mark if position and not cursor.per_feed else None
+    rows = cursors.since(offer.rows, offer.cursor, cursor.lower_bound(shared_mark), keep_nulls=True)
     if position is None or cursor.lookback:
         return rows
+    if cursor.per_feed:
+        return feeds.unseen(rows, offer.cursor, offer.identity, store.read_ties(position))
     return cursors.drop_loaded(rows, offer.cursor, position.mark, offer.identity, store.read_ties(position))
 
 
@@ -106,7 +121,7 @@ def _measures(offer: Offer, position: Position | None) -> dict[str, str]:
         "rejected": f"count({_FAULT})",
         "without_cursor": f"count_if({_FAULT} = 'no_cursor')",
     }
-    if offer.is_json:
+    if offer.is_json and offer.resource.content.infers_all:
         measures["shape"] = merged_shape_sql(if_accepted(DOC), if_accepted(offer.text_sql))
     if offer.cursor:
         greatest = f"max({if_accepted(quoted(offer.cursor))})"
@@ -120,8 +135,12 @@ def _measures(offer: Offer, position: Position | None) -> dict[str, str]:
 
 
 def _advance(offer: Offer, accepted: DataFrame, mark: str, position: Position | None, store: StateStore) -> Advance:
-    identities = cursors.identities_at(accepted, offer.cursor, mark, offer.identity)
-    if position and position.mark == mark:
-        identities = identities.unionByName(store.read_ties(position).rows)
+    cursor, earlier = offer.resource.cursor, position and store.read_ties(position).rows
+    if cursor.per_feed:
+        identities = feeds.ties_after(accepted, offer.cursor, offer.identity, earlier)
+    else:
+        identities = cursors.identities_at(accepted, offer.cursor, mark, offer.identity)
+        if position and position.mark == mark:
+            identities = identities.unionByName(earlier)
     mark_type = offer.rows.schema[offer.cursor].dataType.simpleString()
-    return Advance(offer.resource.cursor.path, mark, mark_type, identities.distinct())
+    return Advance(cursor.label, mark, mark_type, identities.distinct())

@@ -7,23 +7,21 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial
-from typing import Protocol
-from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from headrace.operators.cursor import Cursor, CursorValue
+from headrace.operators.normalize import ALL_KEYS
 from headrace.plans.definition import Definition, Settings
+from headrace.plans.endpoints import Api, Endpoints
 from headrace.plans.load import Sources
-from headrace.plans.resource import Resource
+from headrace.plans.resource import WHOLE_ROW, Resource
 from headrace.sources.buckets.listing import PATH, Bucket, list_files
 from headrace.sources.buckets.records import FileRecords
 from headrace.sources.extract import Extract
 from headrace.sources.rest.client import Client, Credentials
-from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.live import LiveApi
-from headrace.sources.rest.pages import ARRIVAL_ORDER, ITEM_RECORDS, Fetch
-from headrace.sources.rest.paging import paging_from_settings
+from headrace.sources.rest.pages import ARRIVAL_ORDER, ITEM_RECORDS
 from headrace.sources.sql.database import Database
 
 log = logging.getLogger(__name__)
@@ -32,10 +30,6 @@ log = logging.getLogger(__name__)
 _PART_FILES = 1_000
 
 
-class Api(Protocol):
-    def fetch(self, endpoint: Endpoint) -> Fetch: ...
-
-
 @dataclass(frozen=True)
 class Connectors:
     """How to reach what a definition names. Replace one to tune it, or to run against a replica or a recording."""
@@ -43,6 +37,7 @@ class Connectors:
     database: Callable[[str], Database] = Database.from_connection_string
     api: Callable[[SparkSession, Credentials], Api] = lambda spark, credentials: LiveApi(spark, Client(credentials))
     bucket: Callable[[Bucket], Bucket] = lambda bucket: bucket
+    table: Callable[[SparkSession, str], DataFrame] = SparkSession.table
 
     def sources(self, spark: SparkSession, definition: Definition) -> Sources:
         build = {"sql_database": self._tables, "rest_api": self._endpoints, "filesystem": self._files}
@@ -70,25 +65,18 @@ class Connectors:
 
     def _endpoints(self, spark: SparkSession, definition: Definition) -> Sources:
         api = self.api(spark, Credentials.from_settings(definition.credentials))
-
-        def read(endpoint: Endpoint, entry: Settings, bound: CursorValue | None) -> Extract:
-            if start_param := entry.get("incremental", {}).get("start_param"):
-                endpoint = replace(endpoint, params={**endpoint.params, start_param: bound})
-            fetch = api.fetch(endpoint)
-            if entry.get("fail_if_broken"):
-                fetch.raise_if_broken()
-            return fetch.extract()
-
-        sources = {}
+        if isinstance(api, LiveApi):
+            api = replace(api, max_connections=definition.config.get("max_connections", api.max_connections))
+        endpoints, sources = Endpoints(spark, definition, api, partial(self.table, spark)), {}
         for entry in definition.entries("resources"):
-            resource = _resource(definition, entry)
+            resource, inferred_keys = _resource(definition, entry), entry.get("inferred_keys", ALL_KEYS)
             resource = replace(
                 resource,
-                content=replace(ITEM_RECORDS, types=entry.get("columns") or {}),
+                content=replace(ITEM_RECORDS, types=entry.get("columns") or {}, inferred_keys=inferred_keys),
                 order_by=(*resource.order_by, *ARRIVAL_ORDER),
                 mixed_as_text=True,
             )
-            sources[resource] = partial(read, _endpoint(definition.config["base_url"], entry), entry)
+            sources[resource] = partial(endpoints.read, entry["name"])
         return sources
 
     def _files(self, spark: SparkSession, definition: Definition) -> Sources:
@@ -110,8 +98,8 @@ def _resource(definition: Definition, entry: Settings, natural_key: Callable[[],
     disposition = entry.get("write_disposition") or definition.disposition
     key = _one_or_more(entry.get("primary_key"))
     if disposition == "merge" and not (key := key or natural_key()):
-        log.warning("load %r: %r has no primary key to merge on, so it is appended", definition.name, entry["name"])
-        disposition = "append"
+        log.warning("load %r: %r has no primary key and is matched by whole rows", definition.name, entry["name"])
+        key = WHOLE_ROW
     has_strategy = definition.disposition == "merge" and definition.merge_strategy
     return Resource(
         name=entry["name"],
@@ -133,17 +121,7 @@ def _cursor(incremental: Settings) -> Cursor:
         start=incremental.get("initial_value"),
         lookback=timedelta(seconds=seconds) if seconds else None,
         strict=bool(incremental.get("strict")),
-    )
-
-
-def _endpoint(base_url: str, entry: Settings) -> Endpoint:
-    path = entry["endpoint"]
-    return Endpoint(
-        name=entry["name"],
-        url=path if urlsplit(path).netloc else f"{base_url.rstrip('/')}/{path.lstrip('/')}",
-        params=entry.get("params") or {},
-        paging=paging_from_settings(entry.get("paginator")),
-        data_selector=entry.get("data_selector"),
+        per_feed=bool(incremental.get("per_slice")),
     )
 
 

@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame
 
 from headrace.errors import DefinitionError
 from headrace.operators.cursor import CursorValue
-from headrace.plans.batch import take_batch
+from headrace.plans.batch import lower_bound, take_batch
 from headrace.plans.merges import plan_merge
 from headrace.plans.reports import Report, Retry, describe
 from headrace.plans.resource import Resource
 from headrace.plans.unpack import unpack
 from headrace.plans.writes import Run, plan_append, plan_bookkeeping, plan_replace
-from headrace.session import in_parallel, side_by_side
+from headrace.session import accept_repeated_keys, in_parallel, side_by_side
 from headrace.sources.extract import Extract
 from headrace.storage.dataset import LEDGER, Dataset, Warehouse, catalog_name
 from headrace.storage.scratch import scratch_scope
@@ -27,9 +27,9 @@ from headrace.storage.tables import Publish, Table
 
 log = logging.getLogger(__name__)
 
-# Rows to load, or a function that is given the least cursor value wanted and may use it to read less.
+# Rows to load, or a function that is given the cursor's `lower_bound` and may use it to read less.
 # A plain DataFrame is read several times, and must give the same rows each time, as files do.
-type Source = DataFrame | Extract | Callable[[CursorValue | None], DataFrame | Extract]
+type Source = DataFrame | Extract | Callable[[CursorValue | DataFrame | None], DataFrame | Extract]
 type Sources = Mapping[Resource, Source]
 
 _PLANS = {"append": plan_append, "replace": plan_replace, "merge": plan_merge}
@@ -80,7 +80,7 @@ class Load:
         try:
             report = report.succeeded(self.retry.call(attempt, self.secrets))
         except Exception as error:
-            report = report.failed(describe(error, self.secrets))
+            report = report.failed(error, self.secrets)
             log.error("load %r failed: %s", self.name, report.error_message)
         else:
             log.info("load %r loaded %d rows", self.name, report.rows_loaded)
@@ -100,6 +100,7 @@ class Load:
         wanted = self._settle(sources)
         if not wanted:
             return {}
+        accept_repeated_keys(self.dataset.spark)
         state = self.state.open()
         load_seq = state.next_load_seq if load_seq is None else load_seq
         run = Run(load_seq, state.part(load_seq), at or datetime.now(UTC))
@@ -131,14 +132,14 @@ class Load:
     def _usable(self, position: Position | None, resource: Resource) -> Position | None:
         if position is None or resource.cursor is None:
             return None
-        if position.cursor != resource.cursor.path or not self.dataset.table(resource.name).exists():
+        if position.cursor != resource.cursor.label or not self.dataset.table(resource.name).exists():
             log.warning("load %r: %r has another cursor or lost its table, and starts over", self.name, resource.name)
             return None
         return position
 
     def _stage(self, resource: Resource, source: Source, position: Position | None, run: Run) -> _Staged:
         if callable(source):
-            source = source(resource.cursor and resource.cursor.lower_bound(position and position.mark))
+            source = source(lower_bound(resource, position, self.state))
         batch = take_batch(resource, source if isinstance(source, Extract) else Extract(source), position, self.state)
         with side_by_side(self.dataset.spark) as submit:
             ties = batch.advance and submit(self.state.write_position, batch.advance)

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from headrace.functions import documents
-from headrace.functions.columns import any_null_sql, quoted, row_json_sql
+from headrace.functions.columns import any_null_sql, quoted, row_digest_sql, row_json_sql
 from headrace.operators.normalize import DOC, JsonRecords
-from headrace.plans.resource import Resource
+from headrace.plans.resource import WHOLE_ROW, Resource
 from headrace.storage.scratch import measure
 from headrace.storage.state import Position
 
@@ -45,7 +46,7 @@ class Offer:
     def fault_sql(self) -> str | None:
         """Why a row must be set aside, or null. None if the resource has nothing to check."""
         faults = [self.record_fault_sql] if self.record_fault_sql else []
-        if self.resource.disposition == "merge":
+        if self.resource.disposition == "merge" or self.key and self.cursor and self.resource.cursor.per_feed:
             faults.append(f"IF({any_null_sql(self.key)}, 'no_key', NULL)")
         if self.cursor:
             faults.append(f"IF({quoted(self.cursor)} IS NULL, 'no_cursor', NULL)")
@@ -54,6 +55,8 @@ class Offer:
 
 def _typed_offer(resource: Resource, rows: DataFrame) -> Offer:
     key = resource.primary_key
+    if key == WHOLE_ROW:
+        rows = _with_digest(rows, rows.drop(*WHOLE_ROW).columns)
     for name in (*key, *resource.ranked_by, *filter(None, [resource.delete_flag])):
         if name not in rows.columns:
             resource.reject(f"there is no column {name!r}")
@@ -67,6 +70,8 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
     """The types that the settings call for are pinned, so that the stored columns agree with what is checked here."""
     records, key_paths = resource.content, resource.primary_key
     rows, types = records.parse(rows), dict(records.types)
+    if is_whole := key_paths == WHOLE_ROW:
+        rows, key_paths = _with_digest(rows, [DOC]), ()
     if resource.key_range and key_paths:
         types[key_paths[0]] = "bigint"
     if resource.delete_flag:
@@ -81,7 +86,7 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
         resource=replace(resource, content=replace(records, types=types)),
         rows=rows.selectExpr("*", *(f"{value} AS {name}" for name, value in helpers.items())),
         cursor="_cursor" if resource.cursor else None,
-        key=key,
+        key=WHOLE_ROW if is_whole else key,
         identity=key or [DOC],
         text_sql=quoted(records.column),
         record_fault_sql=documents.fault_sql(quoted(records.column), DOC),
@@ -89,6 +94,10 @@ def _json_offer(resource: Resource, rows: DataFrame, position: Position | None)
     )
 
 
+def _with_digest(rows: DataFrame, content: Sequence[str]) -> DataFrame:
+    return rows.withColumn(WHOLE_ROW[0], F.expr(row_digest_sql(content)))
+
+
 def _commonest_type(rows: DataFrame, path: str) -> str:
     """The most specific cursor type that fits at least half of the values found at `path`."""
     candidates = ("timestamp", "bigint", "double", "string")

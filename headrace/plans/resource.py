@@ -15,6 +15,9 @@ DISPOSITIONS = ("skip", "append", "replace", "merge")
 REPLACING_STRATEGIES = ("delete-insert", "replace-group")
 STRATEGIES = (*REPLACING_STRATEGIES, "upsert", "scd2", "keep-newest")
 
+# As a primary key, this matches rows on their whole content. It names the column that holds their digest.
+WHOLE_ROW = ("_row_digest",)
+
 
 @dataclass(frozen=True, eq=False)
 class Resource:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from http.client import HTTPException
 from time import sleep
 from typing import Any, NamedTuple
-from urllib.parse import urlencode, urljoin, urlsplit
+from urllib.parse import parse_qs, urlencode, urljoin, urlsplit
 from urllib.request import HTTPHandler, HTTPSHandler, OpenerDirector, ProxyHandler, Request, UnknownHandler
 
 from headrace.errors import DefinitionError
@@ -65,8 +65,14 @@ class Credentials:
                 raise DefinitionError(f"auth needs a 'type' from {tuple(AUTH_SETTINGS)}")
             if absent := [name for name in AUTH_SETTINGS[kind] if name not in self.auth]:
                 raise DefinitionError(f"{kind} auth lacks {absent[0]!r}")
-            if self.auth.get("location", "header") != "header":
-                raise DefinitionError("an API key is sent only in a header, because request URLs are stored")
+            if self.auth.get("location", "header") not in (("header", "query") if kind == "api_key" else ("header",)):
+                raise DefinitionError("an API key goes in a 'header' or in the 'query', and any other login in a header")
+
+    @property
+    def query(self) -> dict[str, str]:
+        """A key that goes in the query. It is added only as a request is sent, so that no stored URL holds it."""
+        is_in_query = self.auth and self.auth.get("location") == "query"
+        return {self.auth["name"]: self.auth["api_key"]} if is_in_query else {}
 
     @classmethod
     def from_settings(cls, settings: Mapping[str, Any]) -> Credentials:
@@ -99,7 +105,7 @@ class Connection:
         """The last response, and the number of attempts made."""
         for attempt in range(1, self._client.max_attempts + 1):
             had_token = self._access_token is not None
-            response = self._client.transport(url, self._headers_for(url), None)
+            response = self._client.transport(self._signed(url), self.headers_for(url), None)
             if attempt == self._client.max_attempts:
                 break
             if response.status in _REDIRECTS and "location" in response.headers:
@@ -114,12 +120,19 @@ class Connection:
                 break
         return response, attempt
 
-    def _headers_for(self, url: str) -> dict[str, str]:
+    def _signed(self, url: str) -> str:
+        parts = urlsplit(url)
+        missing = {name: key for name, key in self._client.credentials.query.items() if name not in parse_qs(parts.query)}
+        if not missing or parts[:2] != self._home:
+            return url
+        return parts._replace(query="&".join(filter(None, [urlencode(missing), parts.query]))).geturl()
+
+    def headers_for(self, url: str) -> dict[str, str]:
         """A link or redirect can lead anywhere, so credentials go only to the API's own host."""
         headers = {"Accept": "application/json"}
         if urlsplit(url)[:2] == self._home:
             headers |= {name: str(value) for name, value in self._client.credentials.headers.items()}
-            if self._auth:
+            if self._auth and not self._client.credentials.query:
                 name = self._auth["name"] if self._auth["type"] == "api_key" else "Authorization"
                 headers[name] = self._authorization()
         return headers

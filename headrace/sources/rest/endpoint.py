@@ -1,43 +1,84 @@
-"""What to request from an API."""
+"""What to request from an API, and where its answers keep their records."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
-from urllib.parse import urlencode
+from urllib.parse import quote, quote_plus, urlencode
 
-from headrace.sources.rest.paging import CountedPages, HeaderLinks, Paging, SinglePage
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headrace.functions.columns import let_sql, quoted
+from headrace.functions.documents import items_sql
+from headrace.functions.urls import with_pairs
+from headrace.sources.rest.client import Response
+from headrace.sources.rest.paging import PAGE, CountedPages, Links, Paging, peek
+
+# Where bodies commonly keep their records, in the order in which they are tried.
+USUAL_RECORD_PATHS = ("$", "data", "items", "results")
+
+# In a table of slices, this column gives the URL to use in place of the endpoint's.
+SLICE_URL = "_url"
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """One resource of an API.
+    """One resource of an API. A parameter that the URL names in braces goes there, and any other into the query.
 
-    `data_selector` is the path to a page's array of records. By default that is the body itself, written `$`, or
-    `data` where the paging needs room in the body.
+    `data_selector` is the path to a page's array of records, where `$` is the body itself. Without one, it is the
+    first of the usual paths that holds an array, or else the body's only top-level array.
     """
 
     name: str
     url: str = ""
     params: Mapping[str, Any] = field(default_factory=dict)
-    paging: Paging = field(default_factory=HeaderLinks)
+    paging: Paging = field(default_factory=Links)
     data_selector: str | None = None
 
     @property
     def is_counted(self) -> bool:
         return isinstance(self.paging, CountedPages)
 
-    @property
-    def records_path(self) -> str:
-        return self.data_selector or ("$" if isinstance(self.paging, HeaderLinks | SinglePage) else "data")
-
     def first_query(self) -> list[str]:
         """The encoded `name=value` pairs that request the first page."""
         paging = {**self.paging.fixed_params, self.paging.param: self.paging.first} if self.is_counted else {}
         values = {
             name: str(value).lower() if isinstance(value, bool) else value
             for name, value in {**self.params, **paging}.items()
-            if value is not None
+            if value is not None and f"{{{name}}}" not in self.url
         }
         return [pair for pair in urlencode(values, doseq=True).split("&") if pair]
+
+    def start_url(self, slices: DataFrame) -> Column:
+        """The first page's URL for each row of `slices`, whose columns are parameters unless they start with `_`."""
+        address = self.url
+        for name, value in self.params.items():
+            address = address.replace(f"{{{name}}}", quote(str(value), safe=""))
+        url, pairs = F.col(SLICE_URL) if SLICE_URL in slices.columns else F.lit(address), []
+        for name in (name for name in slices.columns if not name.startswith("_")):
+            value = F.url_encode(F.col(quoted(name)).cast("string"))
+            if f"{{{name}}}" in self.url:
+                url = F.replace(url, F.lit(f"{{{name}}}"), F.replace(value, F.lit("+"), F.lit("%20")))
+            else:
+                pairs.append(F.concat(F.lit(f"{quote_plus(name)}="), value))
+        return with_pairs(url, *pairs, *map(F.lit, self.first_query()))
+
+    def records_sql(self) -> str:
+        """The records of the parsed body in `PAGE`, or null if it has no array where they belong."""
+        if self.data_selector:
+            return items_sql(PAGE, self.data_selector)
+        members = f"map_values(try_cast({PAGE} AS MAP<STRING, VARIANT>))"
+        arrays = f"array_compact(transform({members}, member -> {items_sql('member')}))"
+        only = let_sql("IF(array_size(arrays) = 1, arrays[0], NULL)", arrays=arrays)
+        return f"coalesce({', '.join(items_sql(PAGE, path) for path in USUAL_RECORD_PATHS)}, {only})"
+
+    def has_records(self, response: Response) -> bool:
+        """Whether `records_sql` will find any, for a task that has to decide whether to ask for another page."""
+        body = peek(response, self.data_selector or "$")
+        if isinstance(body, dict) and not self.data_selector:
+            arrays = {key: value for key, value in body.items() if isinstance(value, list)}
+            usual = [arrays[key] for key in USUAL_RECORD_PATHS if key in arrays]
+            body = next(iter(usual or arrays.values()), None)
+        return isinstance(body, list) and bool(body)

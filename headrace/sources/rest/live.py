@@ -7,18 +7,16 @@ step, and no lost executor, repeats a finished task's requests.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
-from urllib.parse import quote_plus
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from headrace.functions.columns import quoted, sql_text
 from headrace.session import task_count
 from headrace.sources.rest import pages
 from headrace.sources.rest.client import Client, Connection
@@ -51,19 +49,19 @@ _VISIT_SCHEMA = pa.schema(zip(_Visit._fields, ("string", "int64", "int32", "stri
 
 @dataclass(frozen=True)
 class LiveApi:
-    """`slices` gives, per resource, a table whose columns are request parameters and whose rows are collections.
+    """Reads one collection for each row of `slices`, a table whose columns are request parameters.
 
-    A resource without slices is a single collection. If that breaks off there is nothing to load, so it is an error.
+    Without slices there is a single collection. If that breaks off there is nothing to load, so it is an error.
     At most `max_connections` requests for one endpoint are under way at a time.
     """
 
     spark: SparkSession
     client: Client = field(default_factory=Client)
-    slices: Mapping[str, DataFrame] = field(default_factory=dict)
     max_connections: int = 8
 
-    def fetch(self, endpoint: Endpoint) -> Fetch:
-        starts = self._start_urls(endpoint)
+    def fetch(self, endpoint: Endpoint, slices: DataFrame | None = None) -> Fetch:
+        collections = self.spark.range(1, numPartitions=1).select() if slices is None else slices
+        starts = collections.select(endpoint.start_url(collections).alias("start_url"))
         if endpoint.is_counted:
             visits = self._fetch_counted(starts, endpoint)
         else:
@@ -71,17 +69,10 @@ class LiveApi:
             if longest > _LONG_CHAIN_PAGES:
                 visits = visits.repartition(task_count(self.spark), "start_url", "page_no")
         fetch = Fetch.of(endpoint, visits.selectExpr("*", "page_no AS response_id"))
-        if endpoint.name not in self.slices:
+        if slices is None:
             fetch.raise_if_broken()
         return fetch
 
-    def _start_urls(self, endpoint: Endpoint) -> DataFrame:
-        slices = self.slices.get(endpoint.name, self.spark.range(1, numPartitions=1).select())
-        sliced = [f"'{quote_plus(name)}=' || url_encode(CAST({quoted(name)} AS STRING))" for name in slices.columns]
-        query = f"array_join(array({', '.join([*sliced, *map(sql_text, endpoint.first_query())])}), '&')"
-        joint = "&" if "?" in endpoint.url else "?"
-        return slices.selectExpr(f"concat_ws('{joint}', {sql_text(endpoint.url)}, nullif({query}, '')) AS start_url")
-
     def _fetch_counted(self, starts: DataFrame, endpoint: Endpoint) -> DataFrame:
         """Fetch in waves that each reach `STRIPE_PAGES` times as far.
 
@@ -137,5 +128,5 @@ def _read_stripe(connection: Connection, endpoint: Endpoint, start_url: str, fir
         if page_no == 0 and paging.total_path:
             total = peek(response, paging.total_path)
         reached_total = type(total) is int and (page_no + 1) * paging.step >= total
-        if response.status != 200 or reached_total or not peek(response, endpoint.records_path):
+        if response.status != 200 or reached_total or not endpoint.has_records(response):
             return

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headrace.errors import BrokenCollection
@@ -13,6 +13,7 @@ from headrace.operators.joins import join_skewed
 from headrace.operators.normalize import DOC, JsonRecords
 from headrace.sources.extract import Extract, as_rejects
 from headrace.sources.rest.endpoint import Endpoint
+from headrace.sources.rest.paging import PAGE
 from headrace.storage.scratch import materialize_measured
 
 COLLECTION = ("batch_no", "start_url")
@@ -31,7 +32,7 @@ class Fetch:
 
     collections: DataFrame
     pages: DataFrame
-    records_path: str
+    endpoint: Endpoint
     is_complete: bool
 
     @classmethod
@@ -41,7 +42,7 @@ class Fetch:
         collections, measured = materialize_measured(judged, broken="count_if(outcome != 'complete')")
         complete = collections.where("outcome = 'complete'").selectExpr(*COLLECTION, "pages")
         pages = join_skewed(visits, complete, COLLECTION).where("page_no < pages").drop("pages")
-        return cls(collections, pages, endpoint.records_path, is_complete=not measured["broken"])
+        return cls(collections, pages, endpoint, is_complete=not measured["broken"])
 
     def of_batch(self, batch_no: int) -> Fetch:
         """The part that comes from one recording."""
@@ -57,8 +58,8 @@ class Fetch:
 
     def items(self) -> DataFrame:
         """One row per item, parsed in `DOC`, with its page's columns and its `item_no`."""
-        members = f"posexplode({documents.items_sql('_page', self.records_path)}) AS (item_no, {DOC})"
-        parsed = documents.with_document(self.pages, "body", "_page")
+        members = f"posexplode({self.endpoint.records_sql()}) AS (item_no, {DOC})"
+        parsed = documents.with_document(self.pages, "body", PAGE)
         return parsed.selectExpr(*COLLECTION, "page_no", "response_id", members)
 
     def rejects(self) -> DataFrame | None:
@@ -74,15 +75,16 @@ class Fetch:
         return Extract(self.items().selectExpr(*places, f"{record} AS {ITEM_RECORDS.column}"), self.rejects())
 
 
-def inspect(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Add each response's `problem`, if any, its `item_count` and the `total` that it reports."""
+def inspect(responses: DataFrame, endpoint: Endpoint, **more: Column) -> DataFrame:
+    """Add each response's `problem`, if any, its `item_count`, the `total` that it reports, and `more` of its `PAGE`."""
     total_path = endpoint.is_counted and endpoint.paging.total_path
-    total = documents.typed_sql("_page", total_path, "bigint") if total_path else "CAST(NULL AS BIGINT)"
-    item_count = f"array_size({documents.items_sql('_page', endpoint.records_path)})"
+    total = documents.typed_sql(PAGE, total_path, "bigint") if total_path else "CAST(NULL AS BIGINT)"
+    item_count = f"array_size({endpoint.records_sql()})"
     problem = "CASE WHEN status_code IS DISTINCT FROM 200 THEN 'http_error' WHEN item_count IS NULL THEN 'bad_body' END"
     return (
-        documents.with_document(responses, "IF(status_code = 200, body, NULL)", "_page")
-        .selectExpr(*responses.columns, f"{item_count} AS item_count", f"{total} AS total")
+        documents.with_document(responses, "IF(status_code = 200, body, NULL)", PAGE)
+        .withColumns(more)
+        .selectExpr(*responses.columns, *more, f"{item_count} AS item_count", f"{total} AS total")
         .selectExpr("*", f"{problem} AS problem")
     )
 

@@ -13,48 +13,64 @@ from dataclasses import dataclass, field
 from typing import Any
 from urllib.parse import quote_plus, urljoin
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from headrace.errors import DefinitionError
-from headrace.functions.documents import keys_of
-from headrace.functions.urls import NEXT_LINK
+from headrace.functions import urls
+from headrace.functions.documents import keys_of, typed_sql
 from headrace.sources.rest.client import Response
 
+# The column that holds a response's parsed body.
+PAGE = "_page"
 
-@dataclass(frozen=True)
-class HeaderLinks:
-    """A `Link` header with `rel="next"` leads on, and a response without one is the last or only page."""
-
-    def next_url(self, url: str, response: Response) -> str | None:
-        link = re.search(NEXT_LINK, response.headers.get("link", ""))
-        return urljoin(url, link[1]) if link and link[1] else None
+# Where bodies commonly name the next page, in the order in which they are tried.
+USUAL_LINK_PATHS = ("next", "links.next", "paging.next")
 
 
 @dataclass(frozen=True)
-class BodyLinks:
-    """The body holds the next page's URL."""
+class Links:
+    """The first link found leads on: one with `rel="next"` `in_header`, or else a text at one of the body's `paths`.
+
+    A response without one is the last or only page. The defaults detect the paging of most APIs.
+    """
 
-    next_url_path: str = "next"
+    in_header: bool = True
+    paths: tuple[str, ...] = USUAL_LINK_PATHS
 
     def next_url(self, url: str, response: Response) -> str | None:
-        link = peek(response, self.next_url_path)
-        return urljoin(url, link) if link and isinstance(link, str) else None
+        header = self.in_header and re.search(urls.NEXT_LINK, response.headers.get("link", ""))
+        links = (header and header[1], *(peek(response, path) for path in self.paths))
+        return next((urljoin(url, link) for link in links if link and isinstance(link, str)), None)
+
+    def reference(self) -> Column:
+        """What `next_url` follows, for a table of responses with `url`, `link_header` and `PAGE`."""
+        in_body = (F.expr(f"nullif({typed_sql(PAGE, path, 'text')}, '')") for path in self.paths)
+        return F.coalesce(F.when(F.lit(self.in_header), urls.next_link(F.col("link_header"))), *in_body)
+
+
+HEADER_LINKS = Links(paths=())
 
 
 @dataclass(frozen=True)
 class BodyTokens:
-    """The body holds a token, which requests the next page as a parameter."""
+    """The body holds a token, which requests the next page as a parameter. With `text_only`, a number is no token."""
 
     cursor_path: str = "cursors.next"
     cursor_param: str = "cursor"
+    text_only: bool = False
 
     def next_url(self, url: str, response: Response) -> str | None:
         token = peek(response, self.cursor_path)
-        return _with_parameter(url, self.cursor_param, token) if token else None
-
+        is_token = token != "" and type(token) in ((str,) if self.text_only else (str, int))
+        return _with_parameter(url, self.cursor_param, token) if is_token else None
 
-@dataclass(frozen=True)
-class SinglePage:
-    def next_url(self, url: str, response: Response) -> None:
-        return None
+    def reference(self) -> Column:
+        number = "NULL" if self.text_only else typed_sql(PAGE, self.cursor_path, "bigint")
+        token = F.expr(f"coalesce({typed_sql(PAGE, self.cursor_path, 'text')}, CAST({number} AS STRING))")
+        name = quote_plus(self.cursor_param)
+        pair = F.concat(F.lit(f"{name}="), F.url_encode(token))
+        return F.when(token != "", urls.with_pairs(urls.without_parameter(F.col("url"), name), pair))
 
 
 @dataclass(frozen=True)
@@ -69,14 +85,19 @@ class CountedPages:
 
     def __post_init__(self) -> None:
         if not (isinstance(self.first, int) and isinstance(self.step, int) and self.step > 0):
-            raise DefinitionError("a paginator's 'limit' must be a positive integer, and its 'base_page' an integer")
+            raise DefinitionError("a paginator's 'limit' must be a positive integer, and its first page an integer")
 
     @classmethod
     def by_offset(
-        cls, limit: int, limit_param: str = "limit", offset_param: str = "offset", total_path: str | None = "total"
+        cls,
+        limit: int,
+        offset: int = 0,
+        limit_param: str = "limit",
+        offset_param: str = "offset",
+        total_path: str | None = "total",
     ) -> CountedPages:
-        """Pages of `limit` items, where the total counts items."""
-        return cls(offset_param, 0, limit, total_path, {limit_param: limit})
+        """Pages of `limit` items from `offset` on, where the total counts items."""
+        return cls(offset_param, offset, limit, total_path, {limit_param: limit})
 
     @classmethod
     def by_number(cls, base_page: int = 0, page_param: str = "page", total_path: str | None = "total") -> CountedPages:
@@ -87,15 +108,15 @@ class CountedPages:
         return _with_parameter(start_url, self.param, self.first + page_no * self.step)
 
 
-type Paging = HeaderLinks | BodyLinks | BodyTokens | SinglePage | CountedPages
+type Paging = Links | BodyTokens | CountedPages
 
 # The paginator types of a definition. A paginator's other settings are the arguments.
 PAGINATORS = {
-    "auto": HeaderLinks,
-    "header_link": HeaderLinks,
-    "json_link": BodyLinks,
+    "auto": Links,
+    "header_link": lambda: HEADER_LINKS,
+    "json_link": lambda next_url_path="next": Links(in_header=False, paths=(next_url_path,)),
     "cursor": BodyTokens,
-    "single_page": SinglePage,
+    "single_page": lambda: Links(in_header=False, paths=()),
     "offset": CountedPages.by_offset,
     "page_number": CountedPages.by_number,
 }

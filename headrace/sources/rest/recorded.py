@@ -6,90 +6,124 @@ them belong to a complete collection.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from hashlib import sha256
 from operator import and_
+from urllib.parse import quote_plus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headrace.errors import DefinitionError
 from headrace.functions import urls
 from headrace.operators.chains import follow_chains
 from headrace.operators.joins import join_skewed
 from headrace.operators.merge import best_row_sql
 from headrace.sources.rest import pages
+from headrace.sources.rest.client import Client, Connection
 from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.pages import COLLECTION, Fetch
-from headrace.sources.rest.paging import CountedPages, HeaderLinks
 from headrace.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class RecordedApi:
     """`exchanges` has one row per attempt, with the columns `response_id`, `batch_no`, `resource`, `url`,
-    `status_code`, `link_header` and `body`.
+    `status_code`, `link_header` and `body`, and perhaps a map of `request_headers`.
 
-    Each batch is a recording of its own, in which a URL's answer is its last attempt. Every recorded first page with
-    the endpoint's parameters starts a collection; in a chain, that is a URL without `page_param`.
+    Each batch is a recording of its own, in which a URL's answer is its last attempt. With a `client`, an exchange
+    answers only requests with the same login: its key in the query, and every header that was recorded.
     """
 
     exchanges: DataFrame
     page_param: str = "page"
-
-    def fetch(self, endpoint: Endpoint, *more_resources: str) -> Fetch:
-        """Read the endpoint's resource, together with any others that are requested and paged the same way."""
-        if not isinstance(endpoint.paging, HeaderLinks | CountedPages):
-            raise DefinitionError("a recording can be paged only by header links, offsets or page numbers")
-        recorded = self.exchanges.where(F.col("resource").isin(endpoint.name, *more_resources))
-        answers = _answers(recorded, endpoint)
-        visits = _counted_visits(answers, endpoint) if endpoint.is_counted else self._chain_visits(answers, endpoint)
+    client: Client | None = None
+
+    def fetch(self, endpoint: Endpoint, slices: DataFrame | None = None, also: Sequence[str] = ()) -> Fetch:
+        """Read one collection per row of `slices`, from the endpoint's resource and any that are `also` paged like it.
+
+        Without slices, every recorded first page with the endpoint's parameters starts a collection. In a chain,
+        that is a URL without `page_param`.
+        """
+        recorded = self.exchanges.where(F.col("resource").isin(endpoint.name, *also))
+        requests = None if slices is None else slices.select(endpoint.start_url(slices).alias("url")).distinct()
+        answers = _answers(self._as_client(recorded, endpoint) if self.client else recorded, endpoint)
+        for name in map(quote_plus, self.client.credentials.query if self.client else ()):
+            answers = answers.withColumns({url: urls.without_parameter(F.col(url), name) for url in ("url", "next_url")})
+        answers = materialize(self._with_starts(answers, endpoint, requests))
+        visits = _counted_visits(answers, endpoint) if endpoint.is_counted else _chain_visits(answers)
         fetch = Fetch.of(endpoint, visits)
         needed = fetch.pages.select(*COLLECTION, "page_no", "response_id")
         bodies = recorded.select("batch_no", "response_id", "body")
         return replace(fetch, pages=bodies.join(needed, ["batch_no", "response_id"]))
 
-    def _chain_visits(self, answers: DataFrame, endpoint: Endpoint) -> DataFrame:
-        # Last pages look up their own URL, because a shuffle would send all of their nulls to one task.
-        targets = answers.selectExpr("batch_no", "url AS target_url", "response_id AS target")
-        linked = (
-            answers.selectExpr("*", "coalesce(next_url, url) AS target_url")
-            .join(targets, ["batch_no", "target_url"], "left")
-            .selectExpr(*answers.columns, "IF(next_url IS NULL, NULL, target) AS next")
-        )
-        is_start = urls.query_parameter(F.col("url"), self.page_param).isNull() & _requests(F.col("url"), endpoint)
-        walks = follow_chains(linked.select(F.col("response_id").alias("node"), "next", is_start.alias("is_start")))
-        ending = "CASE WHEN next_url IS NULL THEN 'complete' WHEN next IS NULL THEN 'missing_page' ELSE 'cycle' END"
-        steps = walks.selectExpr("start", "node AS response_id", "CAST(position AS INT) AS page_no")
-        visits = steps.join(linked.selectExpr("*", f"{ending} AS ending"), "response_id")
-        return join_skewed(visits, answers.selectExpr("response_id AS start", "url AS start_url"), ["start"])
+    def _as_client(self, recorded: DataFrame, endpoint: Endpoint) -> DataFrame:
+        """The exchanges as the client meets them. Digests are compared, so that no secret shows in a plan."""
+
+        def holds(value: Column, secret: str) -> Column:
+            return F.sha2(value, 256) == sha256(secret.encode()).hexdigest()
+
+        for name, key in self.client.credentials.query.items():
+            recorded = recorded.where(holds(F.try_url_decode(urls.query_parameter(F.col("url"), quote_plus(name))), key))
+        if "request_headers" not in recorded.columns:
+            return recorded
+        sent = Connection(self.client, endpoint.url).headers_for(endpoint.url)
+        matches = (holds(F.col("request_headers")[name], value) for name, value in sent.items())
+        is_refused = sum(match.eqNullSafe(True).cast("int") for match in matches) < F.size("request_headers")
+        return recorded.withColumn("status_code", F.when(is_refused, 401).otherwise(F.col("status_code")))
+
+    def _with_starts(self, answers: DataFrame, endpoint: Endpoint, requests: DataFrame | None) -> DataFrame:
+        """Add whether an answer `is_start` of a collection. A request that no batch holds counts as a missing page."""
+        if requests is None:
+            tests = [urls.has_parameter(F.col("url"), pair) for pair in endpoint.first_query()]
+            is_first = F.lit(endpoint.is_counted) | urls.query_parameter(F.col("url"), self.page_param).isNull()
+            return answers.withColumn("is_start", reduce(and_, tests, is_first))
+        matched = answers.join(requests.withColumn("is_start", F.lit(True)), "url", "full_outer")
+        unanswered = {
+            "problem": F.expr("IF(response_id IS NULL, 'missing_page', problem)"),
+            "response_id": F.expr("coalesce(response_id, xxhash64(url) | shiftleft(1L, 63))"),
+        }
+        return matched.withColumns(unanswered).fillna({"is_start": False, "batch_no": 0, "attempts": 1})
 
 
 def _answers(recorded: DataFrame, endpoint: Endpoint) -> DataFrame:
-    next_url = F.when(F.isnull("problem"), urls.next_link(F.col("link_header")))
-    last_attempt = best_row_sql(["response_id", "problem", "item_count", "total", "next_url"], ["response_id"])
-    return materialize(
-        pages.inspect(recorded, endpoint)
-        .withColumn("next_url", next_url)
+    reference = F.lit(None).cast("string") if endpoint.is_counted else endpoint.paging.reference()
+    last_attempt = best_row_sql(["response_id", "problem", "item_count", "total", "reference"], ["response_id"])
+    return (
+        pages.inspect(recorded, endpoint, reference=reference)
         .groupBy("batch_no", "url")
         .agg(F.expr(f"{last_attempt} AS answer"), F.expr("count(*) AS attempts"))
         .selectExpr("batch_no", "url", "answer.*", "attempts")
+        .withColumn("next_url", F.when(F.isnull("problem"), F.expr(urls.resolved_sql("url", "reference"))))
+        .drop("reference")
     )
 
 
-def _requests(url: Column, endpoint: Endpoint) -> Column:
-    """Whether the URL has all the parameters of the endpoint's first page."""
-    return reduce(and_, (urls.has_parameter(url, pair) for pair in endpoint.first_query()), F.lit(True))
+def _chain_visits(answers: DataFrame) -> DataFrame:
+    # Last pages look up their own URL, because a shuffle would send all of their nulls to one task.
+    targets = answers.selectExpr("batch_no", "url AS target_url", "response_id AS target")
+    linked = (
+        answers.selectExpr("*", "coalesce(next_url, url) AS target_url")
+        .join(targets, ["batch_no", "target_url"], "left")
+        .selectExpr(*answers.columns, "IF(next_url IS NULL, NULL, target) AS next")
+    )
+    walks = follow_chains(linked.selectExpr("response_id AS node", "next", "is_start"))
+    ending = "CASE WHEN next_url IS NULL THEN 'complete' WHEN next IS NULL THEN 'missing_page' ELSE 'cycle' END"
+    steps = walks.selectExpr("start", "node AS response_id", "CAST(position AS INT) AS page_no")
+    visits = steps.join(linked.selectExpr("*", f"{ending} AS ending"), "response_id")
+    return join_skewed(visits, answers.selectExpr("response_id AS start", "url AS start_url"), ["start"])
 
 
 def _counted_visits(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """A first page that is no start is left out, and with it its collection."""
     paging = endpoint.paging
     asked = urls.query_parameter(F.col("url"), paging.param)
     number = asked.try_cast("bigint")
+    past_first = F.when(number.cast("string") == asked, F.try_subtract(number, F.lit(paging.first)))
     return (
-        answers.withColumn("past_first", F.when(number.cast("string") == asked, number - paging.first))
+        answers.withColumn("past_first", past_first)
         .withColumn("page_no", F.expr(f"past_first DIV {paging.step}"))
-        .where(f"past_first >= 0 AND past_first = page_no * {paging.step}")
+        .where(f"(past_first > 0 OR is_start) AND past_first = page_no * {paging.step}")
         .withColumn("start_url", urls.with_parameter(F.col("url"), paging.param, paging.first))
-        .where(_requests(F.col("start_url"), endpoint))
     )

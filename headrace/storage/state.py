@@ -37,6 +37,7 @@ class Position:
     mark_type: str
     ties: str
     ties_size: int
+    tie_columns: str = f"{IDENTITY} binary"
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ class StateStore:
         return state.arrival_seq
 
     def read_ties(self, position: Position) -> Keys:
-        identities = self.spark.read.schema(f"{IDENTITY} binary").parquet(f"{self.folder.url}/{position.ties}")
+        identities = self.spark.read.schema(position.tie_columns).parquet(f"{self.folder.url}/{position.ties}")
         return Keys(identities, [IDENTITY], position.ties_size)
 
     def write_position(self, advance: Advance) -> Position:
@@ -120,7 +121,8 @@ class StateStore:
         ties = f"ties/{unique_name('at_mark')}"
         identities, observation = observed(advance.identities, size=size_sql(advance.identities.schema, [IDENTITY]))
         identities.write.parquet(f"{self.folder.url}/{ties}")
-        return Position(advance.cursor, advance.mark, advance.mark_type, ties, observation.get["size"])
+        size, columns = observation.get["size"], identities.schema.toNullable().toDDL()
+        return Position(advance.cursor, advance.mark, advance.mark_type, ties, size, columns)
 
     def copy_to(self, other: StateStore) -> None:
         """Make this store's current state the current state of `other`, copying the ties that it lacks."""

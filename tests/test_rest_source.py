@@ -13,6 +13,7 @@ from headrace.sources.rest.client import Client, Connection, Credentials, Respon
 from headrace.sources.rest.endpoint import Endpoint
 from headrace.sources.rest.live import LiveApi
 from headrace.sources.rest.paging import paging_from_settings
+from headrace.sources.rest.recorded import RecordedApi
 from headrace.storage.dataset import QUARANTINE
 from tests.comparison import assert_rows
 
@@ -42,14 +43,15 @@ def refusing_api(url: str, headers, form) -> Response:
     return Response(403, {}, "")
 
 
-def fetch(spark, transport, endpoint: Endpoint, **settings):
-    return LiveApi(spark, Client(transport=transport, first_wait=0), **settings).fetch(endpoint)
+def fetch(spark, transport, endpoint: Endpoint, slices=None):
+    return LiveApi(spark, Client(transport=transport, first_wait=0)).fetch(endpoint, slices)
 
 
-def run(worker, transport, entry: dict, slices: dict, **settings):
-    connectors = Connectors(api=lambda spark, login: LiveApi(spark, Client(login, transport, first_wait=0), slices))
-    config = {"base_url": f"{HOME}/", "resources": [{"name": "items", "endpoint": "/items", **entry}]}
-    definition = Definition("api", "raw", "rest_api", config, {"api_key": "made-up"}, **settings)
+def run(worker, transport, entry: dict, *more: dict, login: dict | None = None, **settings):
+    connectors = Connectors(api=lambda spark, login: LiveApi(spark, Client(login, transport, first_wait=0)))
+    entries = [{"name": "items", "endpoint": "/items", **entry}, *more]
+    config = {"base_url": f"{HOME}/", "resources": entries, "max_connections": 3}
+    definition = Definition("api", "raw", "rest_api", config, login or {"api_key": "made-up"}, **settings)
     return replace(worker, connectors=connectors).run(definition)
 
 
@@ -100,7 +102,7 @@ def test_a_broken_collection_gives_nothing_and_spares_the_others(spark, frame):
         return endings.get(dict(parse_qsl(urlsplit(url).query))["account"], Response(503, {}, ""))
 
     accounts = frame("account string", [("fine",), ("fine",), ("looping",), ("cut",), ("down & out",)])
-    fetched = fetch(spark, api, Endpoint("items", HOME), slices={"items": accounts})
+    fetched = fetch(spark, api, Endpoint("items", HOME), accounts)
     outcomes = [("complete", 2, 0), ("cycle", 2, 0), ("bad_body", 1, 0), ("http_error", 1, 4)]
     assert_rows(fetched.collections.select("outcome", "pages", "extra_attempts"), outcomes)
     assert_rows(fetched.items().select("start_url"), [(f"{HOME}?account=fine",)] * 2)
@@ -114,22 +116,81 @@ def test_parameters_and_the_cursor_bound_reach_the_endpoint(worker):
     incremental = {"cursor_path": "rev", "initial_value": 5, "start_param": "since"}
     for _ in range(2):
         entry = {"params": {"q": "a&b", "all": True}, "primary_key": "id", "incremental": incremental}
-        assert run(worker, echo, entry, {}, disposition="merge").rows_loaded == 1
+        assert run(worker, echo, entry, disposition="merge").rows_loaded == 1
     stored = worker.warehouse.dataset("raw").read("items").select("rev", "url", "login")
     assert_rows(stored, [(7, f"{HOME}/items?q=a%26b&all=true&since=6", "Bearer made-up")])
 
 
-def test_a_broken_slice_is_recorded_or_fails_the_run(worker, frame):
-    slices = {"items": frame("account string", [("a",)])}
-    assert run(worker, refusing_api, {"fail_if_broken": True}, slices).status == "failed"
-    assert run(worker, refusing_api, {}, slices).status == "success"
+def test_a_broken_slice_is_recorded_or_fails_the_run(worker):
+    sliced = {"slices": [{"account": "a"}]}
+    assert run(worker, refusing_api, {"fail_if_broken": True, **sliced}).status == "failed"
+    assert run(worker, refusing_api, sliced).status == "success"
     quarantine = worker.warehouse.dataset("raw").read(QUARANTINE)
     assert_rows(quarantine.select("reason", "origin"), [("http_error", f"{HOME}/items?account=a")])
 
 
+@pytest.mark.parametrize(
+    "entry",
+    [
+        {"endpoint": "/json_link"},
+        {"endpoint": "/header_link"},
+        {"endpoint": "/header_link", "paginator": {"type": "offset", "limit": 2}},
+    ],
+    ids=["wrapped array and body link", "header link", "bare array by offset"],
+)
+def test_a_plain_definition_loads_every_page(worker, entry):
+    run(worker, paged_api, entry).raise_if_failed()
+    assert_rows(worker.warehouse.dataset("raw").read("items").select("id"), zip(range(ITEMS)))
+
+
+def test_an_endpoint_is_read_per_parent_with_a_key_that_no_table_holds(worker):
+    def api(url, headers, form):
+        parts = urlsplit(url)
+        if parts.query != "key=made-up" or "gone" in parts.path:
+            return Response(404, {}, "")
+        return ok([{"id": "a b"}, {"id": "a b"}, {"id": "gone"}, {}] if parts.path == "/v1/items" else [parts.path])
+
+    parent = {"type": "resolve", "resource": "items", "field": "id"}
+    notes = {"name": "notes", "endpoint": "/{kind}/{id}/notes", "params": {"id": parent, "kind": "items"}}
+    login = {"auth": {"type": "api_key", "name": "key", "api_key": "made-up", "location": "query"}}
+    run(worker, api, {}, notes, login=login).raise_if_failed()
+    dataset = worker.warehouse.dataset("raw")
+    assert_rows(dataset.read("notes").select("_parent_id", "value"), [("a b", "/v1/items/a%20b/notes")])
+    assert_rows(dataset.read(QUARANTINE).select("origin"), [(f"{HOME}/items/gone/notes",)])
+    assert "made-up" not in str([dataset.read(name).collect() for name in dataset.table_names()])
+    assert "cycle" in run(worker, api, {"params": {"id": parent}}).error_message
+
+
+def test_each_slice_of_a_table_resumes_from_its_own_mark(worker, frame):
+    def api(url, headers, form):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        return ok([{"id": 1, "rev": int(asked["since"]) + step} for step in (-1, 0, int(asked["pace"]))])
+
+    frame("pace int", [(1,), (100,)]).createOrReplaceTempView("paces")
+    incremental = {"cursor_path": "rev", "initial_value": 5, "start_param": "since", "per_slice": True}
+    for _ in range(2):
+        run(worker, api, {"slices": "paces", "primary_key": "id", "incremental": incremental}).raise_if_failed()
+    assert_rows(worker.warehouse.dataset("raw").read("items").select("rev"), zip([5, 6, 7, 5, 105, 205]))
+
+
+def test_a_merge_without_a_key_does_not_double_records_or_their_children(worker):
+    for _ in range(2):
+        run(worker, lambda *request: ok([{"xs": [1]}, {"xs": [1]}, {"xs": [2]}]), {}, disposition="merge")
+    assert_rows(worker.warehouse.dataset("raw").read("items__xs").select("value", "_load_seq"), [(1, 2), (2, 2)])
+
+
+@pytest.mark.parametrize(("token", "outcome"), [("made-up", "complete"), ("another", "http_error")])
+def test_a_recording_answers_only_requests_with_the_recorded_headers(frame, token, outcome):
+    columns = """response_id long, batch_no int, resource string, url string, status_code int, link_header string,
+                 body string, request_headers map<string, string>"""
+    exchanges = frame(columns, [(1, 1, "items", HOME, 200, None, "[1]", {"Authorization": "Bearer made-up"})])
+    api = RecordedApi(exchanges, client=Client(Credentials.from_settings({"api_key": token})))
+    assert_rows(api.fetch(Endpoint("items", HOME)).collections.select("outcome"), [(outcome,)])
+
+
 def test_a_refused_login_fails_the_run_and_does_not_empty_the_table(worker):
-    run(worker, lambda *request: ok([{"id": 1}]), {}, {}, disposition="replace")
-    report = run(worker, refusing_api, {}, {}, disposition="replace")
+    run(worker, lambda *request: ok([{"id": 1}]), {}, disposition="replace")
+    report = run(worker, refusing_api, {}, disposition="replace")
     assert report.status == "failed" and "http_error" in report.error_message
     assert_rows(worker.warehouse.dataset("raw").read("items").select("id"), [(1,)])
 

@@ -96,8 +96,10 @@ def test_an_absent_table_fails_the_run_before_any_is_read(worker):
     assert worker.warehouse.dataset("raw").table_names() == []
 
 
-def test_a_merge_without_any_key_appends_and_says_so(worker, caplog):
-    assert worker.run(definition({"tables": ["Price List"]}, disposition="merge")).status == "success"
+def test_a_merge_without_any_key_matches_whole_rows_and_says_so(worker, caplog):
+    for _ in range(2):
+        worker.run(definition({"tables": ["orders"]}, disposition="merge")).raise_if_failed()
+    assert_rows(worker.warehouse.dataset("raw").read("orders").drop("_row_digest"), [(*row, 2) for row in ORDERS])
     assert "no primary key" in caplog.text
 
 
