@@ -11,11 +11,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from headrace.plans.compaction import pack_dataset
 from headrace.plans.load import Load
+from headrace.session import accept_repeated_keys
 from headrace.storage.scratch import scratch_scope
 
 type Sink = Callable[[Load, DataFrame, int], None]
 
+# Each arrival adds a partition to the tables that it appends to. After this many, they are joined into one.
+PACK_EVERY = 32
+
 
 def start(stream: DataFrame, load: Load, sink: Sink, every: str | None = None) -> StreamingQuery:
     """Feed `stream` to `sink` at an interval such as "60 seconds", or else until what has arrived is used up.
@@ -26,7 +31,10 @@ def start(stream: DataFrame, load: Load, sink: Sink, every: str | None = None) -
     def take(arrival: DataFrame, batch_id: int) -> None:
         with scratch_scope(load.dataset.spark):
             sink(load, arrival, load.state.number_arrival(batch_id))
+        if batch_id % PACK_EVERY == PACK_EVERY - 1:
+            pack_dataset(load.dataset, load.state.open())
 
+    accept_repeated_keys(stream.sparkSession)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{load.state.folder.url}/stream"
     return stream.writeStream.foreachBatch(take).option("checkpointLocation", progress).trigger(**trigger).start()
