@@ -16,12 +16,12 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 type Moment = str | date | datetime
 
-_ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
+ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)\z"
 
 
 def instant_sql(text: str) -> str:
     """The SQL expression `text` as a timestamp; null unless it is a valid ISO-8601 time with seconds and a zone."""
-    return f"CASE WHEN {text} RLIKE {sql_text(_ISO_INSTANT)} THEN try_cast({text} AS TIMESTAMP) END"
+    return f"CASE WHEN {text} RLIKE {sql_text(ISO_INSTANT)} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def to_utc(value: Moment) -> datetime:

@@ -6,23 +6,23 @@ import codecs
 import csv
 import gzip
 import io
-import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
+from headrace.sources.buckets.fields import Lines, read_fields
 from headrace.sources.buckets.listing import PATH, Bucket
 
 GZIP_SUFFIX = ".gz"
 UNREADABLE = "unreadable_file"
 
 VERDICT_COLUMNS = {PATH: pa.string(), "_fault": pa.string(), "_text": pa.string()}
-HEADER_COLUMNS = {"_width": pa.int32(), "_places": pa.list_(pa.int32())}
 QUOTING_SCHEMA = pa.schema({PATH: pa.string(), "end": pa.int64(), "if_unquoted": pa.bool_(), "if_quoted": pa.bool_()})
 
 BLOCK_BYTES = 4 * 1024 * 1024
@@ -30,11 +30,6 @@ BLOCK_BYTES = 4 * 1024 * 1024
 # What a decoder raises when the bytes are at fault. Trouble with the store is a `StoreError` instead.
 _DAMAGE = (OSError, EOFError, UnicodeDecodeError, zlib.error, csv.Error, pa.ArrowInvalid, pa.ArrowNotImplementedError)
 
-# A quote opens a quoted field only at the field's start, so a stray one cannot swallow the records after it.
-_CSV_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
-_CSV_RECORD = re.compile(rb'[^"\n]*+\n|%s(?:,%s)*+\n' % (_CSV_FIELD, _CSV_FIELD))
-_CSV_RECORD_OR_REST = re.compile(_CSV_RECORD.pattern + rb"|.+", re.DOTALL)
-
 
 class StoreError(Exception):
     """The store failed to deliver bytes. This fails the task, so that Spark retries it and no file is lost."""
@@ -90,16 +85,13 @@ def text_lines(stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
     return ({"_text": pa.array(block.split(b"\n"))} for block in _line_blocks(stream, piece))
 
 
-def csv_records(names: Sequence[str], stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
-    """Each record's text, with the width of its file's header and the places of `names` in it."""
+def csv_records(columns: Mapping[str, str], stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
+    """Each record's text, and that of those `columns` which the file's header names."""
     header_lines = (line.decode("utf-8-sig") for line in iter(stream.readline, b""))
     header = next(filter(None, csv.reader(header_lines)), [])
-    places = pa.scalar([header.index(name) if name in header else None for name in names], HEADER_COLUMNS["_places"])
     if piece.start < stream.tell():
         piece = piece._replace(start=stream.tell(), starts_quoted=False)
-    for records in filter(None, _record_blocks(stream, piece)):
-        count = len(records)
-        yield {"_text": pa.array(records), "_width": pa.repeat(len(header), count), "_places": pa.repeat(places, count)}
+    return (read_fields(lines, header, columns) for lines in _record_blocks(stream, piece))
 
 
 def parquet_rows(names: Sequence[str], stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
@@ -138,32 +130,39 @@ def _line_blocks(stream: BinaryIO, piece: Piece) -> Iterator[bytes]:
         yield block if position else block.removeprefix(codecs.BOM_UTF8)
 
 
-def _record_blocks(stream: BinaryIO, piece: Piece) -> Iterator[list[bytes]]:
-    """The whole CSV records that begin in the piece, in blocks."""
-    unfinished, is_foreign = (b'"', True) if piece.starts_quoted else (b"", False)
+def _record_blocks(stream: BinaryIO, piece: Piece) -> Iterator[Lines]:
+    """The CSV records that begin in the piece, in blocks."""
+    is_foreign = piece.starts_quoted
     for block in _line_blocks(stream, piece):
-        records, unfinished = _cut_records(unfinished + block)
-        if is_foreign and records:
-            records, is_foreign = records[1:], False
-        yield records
-    if unfinished and not is_foreign:
-        lines = [unfinished]
-        for line in stream:
-            lines.append(line)
+        lines = Lines.of(b'"' + block if is_foreign else block)
+        if is_foreign:
+            if not len(record_ends := lines.separators[lines.last_fields()]):
+                continue
+            lines, is_foreign = Lines.of(block[record_ends[0] :]), False
+        yield lines
+        if unfinished := lines.unfinished():
+            yield from _finish_record(stream, unfinished)
+
+
+def _finish_record(stream: BinaryIO, beginning: bytes) -> Iterator[Lines]:
+    """Read on until a quoted field is closed. If it never is, it spoils only its own line, and the others are records."""
+    with SpooledTemporaryFile(BLOCK_BYTES) as held:
+        held.write(beginning)
+        for line in (line.removesuffix(b"\n") + b"\n" for line in stream):
+            held.write(line)
             if not _ends_quoted(line, True):
-                break
-        yield [b"".join(lines)]
-
-
-def _cut_records(lines: bytes) -> tuple[list[bytes], bytes]:
-    """The whole CSV records of some lines, and what is left if the last line ends inside a quoted field."""
-    *records, last = _CSV_RECORD_OR_REST.findall(lines)
-    return ([*records, last], b"") if _CSV_RECORD.fullmatch(last) else (records, last)
+                held.seek(0)
+                yield Lines.of(held.read())
+                return
+        rest = Piece("", 0, held.tell())
+        held.seek(0)
+        yield from map(Lines.ignoring_quotes, _line_blocks(held, rest))
 
 
 def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
-    _, unfinished = _cut_records(b'"' + lines if starts_quoted else lines)
-    return bool(unfinished)
+    if b'"' not in lines:
+        return starts_quoted
+    return bool(Lines.of(b'"' + lines if starts_quoted else lines).unfinished())
 
 
 def _open_file(files: fs.FileSystem, path: str) -> BinaryIO:

@@ -6,12 +6,14 @@ or an underscore. A listing has to be complete at any size, so folders are walke
 
 from __future__ import annotations
 
+import os
+import stat
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import batched
-from os.path import abspath
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -32,6 +34,7 @@ FOLDERS_PER_TASK = 1_000
 
 _ENTRY_SCHEMA = pa.schema({PATH: pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64()})
 _ENTRIES_PER_BATCH = 10_000
+_KINDS = {stat.S_IFDIR: fs.FileType.Directory, stat.S_IFREG: fs.FileType.File}
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,7 @@ class Bucket:
 
     def __post_init__(self) -> None:
         if not urlsplit(self.url).scheme:
-            object.__setattr__(self, "url", abspath(self.url))
+            object.__setattr__(self, "url", os.path.abspath(self.url))
 
     def open(self) -> tuple[fs.FileSystem, str]:
         """The file system, and the bucket's folder in it with a closing slash."""
@@ -107,9 +110,22 @@ def _walk(bucket: Bucket, folders: list[str], allowance: int) -> Iterator[tuple[
         if not waiting:
             break
         folder = waiting.popleft()
-        for entry in files.get_file_info(fs.FileSelector(root + folder, allow_not_found=bool(folder))):
+        for entry in _entries(files, root + folder, may_be_absent=bool(folder)):
             if entry.type == fs.FileType.Directory:
                 waiting.append(entry.path.removeprefix(root))
             elif entry.is_file:
                 yield entry.path.removeprefix(root), entry.size, entry.mtime_ns // 1_000
     yield from ((folder, None, None) for folder in waiting)
+
+
+def _entries(files: fs.FileSystem, folder: str, may_be_absent: bool) -> Iterator[fs.FileInfo]:
+    """A mounted folder is streamed. For other stores, Arrow offers a folder's entries only all at once."""
+    if not isinstance(files, fs.LocalFileSystem) or not os.path.isdir(folder):
+        yield from files.get_file_info(fs.FileSelector(folder, allow_not_found=may_be_absent))
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            with suppress(FileNotFoundError):
+                status = entry.stat()
+                kind = _KINDS.get(stat.S_IFMT(status.st_mode), fs.FileType.Unknown)
+                yield fs.FileInfo(entry.path, kind, mtime_ns=status.st_mtime_ns, size=status.st_size)

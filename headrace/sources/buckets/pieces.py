@@ -12,14 +12,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.sources.buckets.decoders import GZIP_SUFFIX, QUOTING_SCHEMA, trace_quoting
 from headrace.sources.buckets.listing import PATH, Bucket
-from headrace.storage.scratch import measure
+from headrace.storage.scratch import materialize, measure
 
-TASK_BYTES = 64 * 1024 * 1024
+TASK_BYTES = 16 * 1024 * 1024
 
 _END_OF_FILE = 2**63 - 1
 
 # Opening a file takes about as long as reading this many bytes of it.
-_OPENING_BYTES = 512 * 1024
+_OPENING_BYTES = 128 * 1024
 _MAX_TASKS = 100_000
 
 
@@ -61,4 +61,4 @@ class Pieces:
         flips = F.count_if("if_unquoted").over(Window.partitionBy(PATH, "settlings").orderBy("end"))
         states = traced.withColumn("settlings", settlings).withColumn("starts_quoted", flips % 2 == 1)
         starts = states.selectExpr(PATH, "end AS start", "starts_quoted")
-        return replace(self, rows=self.rows.join(starts, [PATH, "start"], "left").fillna(False))
+        return replace(self, rows=materialize(self.rows.join(starts, [PATH, "start"], "left").fillna(False)))

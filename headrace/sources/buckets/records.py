@@ -8,7 +8,7 @@ tasks stream the bytes and cut them into records, and Spark parses, checks and c
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import pyarrow as pa
@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from headrace.errors import DefinitionError
 from headrace.functions import documents
 from headrace.functions.columns import evaluate_once, quoted, sql_text
-from headrace.functions.times import instant_sql
 from headrace.operators.joins import Keys
 from headrace.sources.buckets import decoders
+from headrace.sources.buckets.fields import SYNTAX
 from headrace.sources.buckets.listing import PATH, Bucket
 from headrace.sources.buckets.pieces import TASK_BYTES, Pieces
 from headrace.sources.extract import Extract, as_rejects
@@ -28,6 +28,8 @@ from headrace.storage.scratch import materialize_measured
 
 FILE_FORMATS = ("csv", "jsonl", "parquet")
 
+_IS_DAMAGE = f"_fault = '{decoders.UNREADABLE}'"
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -36,22 +38,6 @@ _ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
-# What the text of a CSV field must look like. Spark's casts would also take padding, "1d" or "yes".
-_CSV_SYNTAX = {
-    "bigint": r"\A[+-]?\d+\z",
-    "double": r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z",
-    "boolean": r"\A(true|false)\z",
-}
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-
-# The fields of the CSV record in `_line` by RFC 4180; null if its quotes are misplaced.
-_CSV_FIELDS = f"""
-    CASE WHEN NOT contains(_line, '"') THEN split(_line, ',')
-         WHEN _line || ',' RLIKE {sql_text(rf"\A(?:{_CSV_FIELD})++\z")} THEN transform(
-             regexp_extract_all(_line || ',', {sql_text(_CSV_FIELD)}),
-             it -> IF(startswith(it, '"'), replace(substr(it, 2, length(it) - 2), '""', '"'), it)) END
-"""
-
 
 @dataclass(frozen=True)
 class FileRecords:
@@ -69,16 +55,26 @@ class FileRecords:
             raise DefinitionError(f"reading files takes columns with types from {tuple(_ARROW_TYPES)}")
 
     def read(self, files: DataFrame) -> Extract:
-        """The good records of the listed files, each with its `relative_path`. The rest are the rejects."""
-        pieces, names = Pieces.of(files, self.piece_bytes), list(self.columns)
+        """The good records of the listed files, each with its `relative_path`. The rest are the rejects.
+
+        A first reading keeps only the rejects and so finds the damaged files. The good records then go straight from
+        the other files to wherever they are written. A file that has become damaged in between fails that write.
+        """
+        pieces = Pieces.of(files, self.piece_bytes)
+        pieces = pieces.with_quoting(self.bucket) if self.file_format == "csv" else pieces
+        rejects, damaged = _faulty(self._judged(pieces))
+        if damaged is not None:
+            pieces = replace(pieces, rows=damaged.remove_from(pieces.rows))
+        return _extract(self._judged(pieces), rejects)
+
+    def _judged(self, pieces: Pieces) -> DataFrame:
         if self.file_format == "jsonl":
-            return split_faults(typed_lines(self._decode(pieces, decoders.text_lines, {}), self.columns))
+            return typed_lines(self._decode(pieces, decoders.text_lines, {}), self.columns)
         if self.file_format == "csv":
-            pieces = pieces.with_quoting(self.bucket)
-            records = self._decode(pieces, partial(decoders.csv_records, names), decoders.HEADER_COLUMNS)
-            return split_faults(_typed_fields(records, self.columns))
+            texts = dict.fromkeys(self.columns, pa.string())
+            return _typed_fields(self._decode(pieces, partial(decoders.csv_records, self.columns), texts), self.columns)
         types = {name: _ARROW_TYPES[value_type] for name, value_type in self.columns.items()}
-        return split_faults(self._decode(pieces, partial(decoders.parquet_rows, names), types))
+        return self._decode(pieces, partial(decoders.parquet_rows, list(self.columns)), types)
 
     def _decode(self, pieces: Pieces, decoder: decoders.Decoder, columns: Mapping[str, pa.DataType]) -> DataFrame:
         schema = pa.schema({**decoders.VERDICT_COLUMNS, **columns})
@@ -96,18 +92,10 @@ def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def _typed_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Like `typed_lines`, for CSV records. An empty field is null."""
-    lines = evaluate_once(records, "_line", f"regexp_replace(_text, {sql_text(r'\r?\n\z')}, '')")
-    split = evaluate_once(lines.where("_fault IS NOT NULL OR _line != ''"), "_fields", _CSV_FIELDS)
-    given = {name: f"nullif(get(_fields, _places[{at}]), '')" for at, name in enumerate(columns)}
-    values = {name: _csv_value_sql(given[name], value_type) for name, value_type in columns.items()}
-    return _checked(split, "IF(array_size(_fields) = _width, NULL, 'malformed')", values, given)
-
-
-def _csv_value_sql(text: str, value_type: str) -> str:
-    if value_type in _CSV_SYNTAX:
-        return f"CASE WHEN {text} RLIKE {sql_text(_CSV_SYNTAX[value_type])} THEN try_cast({text} AS {value_type}) END"
-    return instant_sql(text) if value_type == "timestamp" else text
+    """Like `typed_lines`, for CSV records whose columns hold text of the right syntax."""
+    given = {name: quoted(name) for name in columns}
+    values = {name: f"try_cast({given[name]} AS {kind})" if kind in SYNTAX else given[name] for name, kind in columns.items()}
+    return _checked(records, "NULL", values, given)
 
 
 def _checked(records: DataFrame, fault: str, values: Mapping[str, str], given: Mapping[str, str]) -> DataFrame:
@@ -125,11 +113,20 @@ def _checked(records: DataFrame, fault: str, values: Mapping[str, str], given: M
 
 
 def split_faults(records: DataFrame) -> Extract:
-    """Read judged records once, and part the good ones from the rest. A damaged file gives a single reject."""
-    is_damage = f"_fault = '{decoders.UNREADABLE}'"
-    records, measured = materialize_measured(records, faults="count(_fault)", damaged=f"count_if({is_damage})")
-    if measured["damaged"]:
-        damaged = records.where(is_damage)
-        records = Keys.measured(damaged, [PATH]).remove_from(records).unionByName(damaged.dropDuplicates([PATH]))
-    rejects = as_rejects(records.where("_fault IS NOT NULL"), reason="_fault", origin=PATH, record="_text")
-    return Extract(records.where("_fault IS NULL").drop("_fault", "_text"), rejects if measured["faults"] else None)
+    """Part the good ones of judged lines from the rest. `records` is read twice."""
+    return _extract(records, _faulty(records)[0])
+
+
+def _faulty(records: DataFrame) -> tuple[DataFrame | None, Keys | None]:
+    """The rejects and the paths of the damaged files, if there are any. A damaged file gives a single reject."""
+    faulty = records.where("_fault IS NOT NULL").select(PATH, "_fault", "_text")
+    faulty, measured = materialize_measured(faulty, faults="count(*)", damaged=f"count_if({_IS_DAMAGE})")
+    damaged = Keys.measured(faulty.where(_IS_DAMAGE), [PATH]) if measured["damaged"] else None
+    if damaged is not None:
+        faulty = damaged.remove_from(faulty).unionByName(damaged.rows.dropDuplicates([PATH]))
+    return as_rejects(faulty, reason="_fault", origin=PATH, record="_text") if measured["faults"] else None, damaged
+
+
+def _extract(records: DataFrame, rejects: DataFrame | None) -> Extract:
+    is_good = f"IF({_IS_DAMAGE}, raise_error({PATH} || ' changed while it was being loaded'), _fault IS NULL)"
+    return Extract(records.where(is_good).drop("_fault", "_text"), rejects)

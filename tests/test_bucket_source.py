@@ -1,5 +1,6 @@
 """Listing and reading files. The damaged files are made up for the tests."""
 
+import csv
 import io
 
 import pyarrow as pa
@@ -53,9 +54,9 @@ def test_records_match_reading_each_file_whole(spark, awkward_dir, bucket_with,
 def test_any_csv_text_gives_the_same_records_in_pieces(body, piece_bytes):
     content = f'\n"x\ny",z\n{body}'.encode("utf-8-sig")
 
-    def records(piece: Piece) -> list[bytes]:
-        blocks = decoders.csv_records([], io.BytesIO(content), piece)
-        return [record.rstrip(b"\n") for block in blocks for record in block["_text"].to_pylist()]
+    def records(piece: Piece) -> list[str]:
+        blocks = decoders.csv_records({}, io.BytesIO(content), piece)
+        return [record.rstrip("\n") for block in blocks for record in block["_text"].to_pylist()]
 
     in_pieces, is_quoted = [], False
     for start in range(0, len(content), piece_bytes):
@@ -65,6 +66,33 @@ def test_any_csv_text_gives_the_same_records_in_pieces(body, piece_bytes):
     assert in_pieces == records(Piece("", 0, len(content)))
 
 
+@settings(max_examples=500, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(*[st.text('aé,"\r\n ', max_size=4)] * 2)), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+def test_any_fields_come_back_as_they_were_written(rows, quoting):
+    csv.writer(written := io.StringIO(), quoting=quoting).writerows([("x", "y"), *rows])
+    content = written.getvalue().encode()
+    blocks = decoders.csv_records({"x": "text", "y": "text"}, io.BytesIO(content), Piece("", 0, len(content)))
+    found = [row for block in blocks for row in zip(*(block[name].to_pylist() for name in ("x", "y", "_fault")))]
+    assert found == [(x or None, y or None, None) for x, y in rows]
+
+
+@pytest.mark.parametrize("piece_bytes", [1000, 2**20])
+def test_a_quote_that_is_never_closed_spoils_only_its_own_line(spark, bucket_with, piece_bytes):
+    lines = [f'{number},"open' if number == 1 else f"{number},text" for number in range(999)]
+    bucket = bucket_with({"a.csv": "\n".join(["n,x", *lines]).encode()})
+    extract = FileRecords(bucket, "csv", {"n": "bigint"}, piece_bytes).read(list_files(spark, bucket))
+    assert_rows(extract.rows.select("n"), [(number,) for number in range(999) if number != 1])
+    assert_rows(extract.rejects.select("reason", "record"), [("malformed", '1,"open\n')])
+
+
+def test_a_file_that_is_damaged_after_it_was_checked_fails_the_read(spark, bucket_with):
+    bucket = bucket_with({"a.csv": b"n\n1\n"})
+    extract = FileRecords(bucket, "csv", {"n": "bigint"}).read(list_files(spark, bucket))
+    bucket_with({"a.csv": b"n\n\xff\n"})
+    with pytest.raises(Exception, match="changed while"):
+        extract.rows.collect()
+
+
 def test_rejects_say_where_and_why(spark, bucket_with):
     bucket = bucket_with({"a.csv": b"n,x\n1,a\nno,b\n3\n", "b.csv": b"n\n1\n2\n\xff\n\xff\n", "c.csv.gz": b"no gzip"})
     extract = FileRecords(bucket, "csv", {"n": "bigint"}, piece_bytes=2).read(list_files(spark, bucket))
