@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.jobs.inputs import KEY_RANGE, SERIES_START
 from headrace.jobs.outputs import labelled, record_ids, with_load_seq
 from headrace.operators.audits import column_summary
+from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.worker import Worker
 from headrace.storage.dataset import Dataset, Warehouse
@@ -27,8 +28,10 @@ _ORDERS_BY_CURSOR = {
 _EVENTS_BY_CURSOR = {"name": "db_events", "incremental": {"cursor_path": "event_id"}, "split_column": "event_id"}
 
 
-def _load(spark: SparkSession, runs: Runs, config: Settings, disposition: str = Definition.disposition) -> Dataset:
-    worker = Worker(Warehouse.temporary(spark))
+def _load(
+    spark: SparkSession, runs: Runs, config: Settings, disposition: str = "append", connectors: Connectors = Connectors()
+) -> Dataset:
+    worker = Worker(Warehouse.temporary(spark), connectors)
     for load_seq, connection_string in runs.items():
         credentials = {"connection_string": connection_string}
         definition = Definition("shop", "raw_shop", "sql_database", config, credentials, disposition)
@@ -47,9 +50,9 @@ def copy_orders(spark: SparkSession, connection_string: str) -> DataFrame:
     return orders.withColumnRenamed(LOAD_SEQ, "load_seq")
 
 
-def mirror_database(spark: SparkSession, connection_string: str) -> DataFrame:
+def mirror_database(spark: SparkSession, connection_string: str, connectors: Connectors = Connectors()) -> DataFrame:
     """Replace a copy of every table that the database has, and describe the written columns."""
-    dataset = _load(spark, {1: connection_string}, {}, "replace")
+    dataset = _load(spark, {1: connection_string}, {}, "replace", connectors)
     summaries = {name: column_summary(dataset.read(name).drop(LOAD_SEQ)) for name in dataset.table_names()}
     return labelled("table_name", summaries)
 
