@@ -110,7 +110,8 @@ def as_written_sql(doc: str, path: Path, source: str) -> str:
     value = field_sql(doc, path)
     may_differ = f"{kind_sql(value)} = 'double' OR {field_sql(doc, path, 'string')} = '0'"
     requoted = f"""try_parse_json(regexp_replace({source}, {sql_text(_STRING_OR_NUMBER)}, '"$1$2"'))"""
-    return f"coalesce(CASE WHEN {may_differ} THEN {field_sql(requoted, path, 'string')} END, {typed_sql(doc, path, 'string')})"
+    spelled = f"CASE WHEN {may_differ} THEN {field_sql(requoted, path, 'string')} END"
+    return f"coalesce({spelled}, {typed_sql(doc, path, 'string')})"
 
 
 def typed_fields_sql(doc: str, /, **value_types: str) -> list[str]:

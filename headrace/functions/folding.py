@@ -74,7 +74,9 @@ def is_fold_sql(value: str) -> str:
     return f"coalesce(startswith(CAST(try_cast({value} AS BINARY) AS STRING), '{FOLD_MARK}'), false)"
 
 
-def unfold(folds: DataFrame, carried: Sequence[str], fold: str, walk: Callable[[str], Iterable], columns: str) -> DataFrame:
+def unfold(
+    folds: DataFrame, carried: Sequence[str], fold: str, walk: Callable[[str], Iterable], columns: str
+) -> DataFrame:
     """The `carried` columns of each row, with every row of `columns` that `walk` finds in the JSON of its `fold`."""
     rows = folds.selectExpr(*carried, f"substr(CAST({fold} AS STRING), {len(FOLD_MARK) + 1}) AS _json")
     made = StructType.fromDDL(columns)

@@ -51,7 +51,8 @@ def resolved_sql(base: str, reference: str) -> str:
 
     def parts(url: str) -> str:
         names = enumerate(("scheme", "authority", "path", "query", "fragment"), 1)
-        return f"struct({', '.join(f'regexp_extract({url}, {sql_text(_PARTS)}, {at}) AS {name}' for at, name in names)})"
+        fields = (f"regexp_extract({url}, {sql_text(_PARTS)}, {group}) AS {name}" for group, name in names)
+        return f"struct({', '.join(fields)})"
 
     is_local = "own.scheme || own.authority = ''"
     merged = f"""CASE WHEN NOT {is_local} OR startswith(own.path, '/') THEN own.path WHEN own.path = '' THEN home.path

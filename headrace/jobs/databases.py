@@ -29,7 +29,11 @@ _EVENTS_BY_CURSOR = {"name": "db_events", "incremental": {"cursor_path": "event_
 
 
 def _load(
-    spark: SparkSession, runs: Runs, config: Settings, disposition: str = "append", connectors: Connectors = Connectors()
+    spark: SparkSession,
+    runs: Runs,
+    config: Settings,
+    disposition: str = Definition.disposition,
+    connectors: Connectors = Connectors(),
 ) -> Dataset:
     worker = Worker(Warehouse.temporary(spark), connectors)
     for load_seq, connection_string in runs.items():

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ def _entry(name: str, columns: Mapping[str, str], **settings) -> Settings:
 
 
 def _load(
-    spark: SparkSession, sf_dir: str, entries: Sequence[Settings], page_param: str = "page", login: Settings | None = None
+    spark: SparkSession, sf_dir: str, entries: list[Settings], page_param: str = "page", login: Settings | None = None
 ) -> Dataset:
     """Run one definition against each batch of the recordings in turn."""
     definition = Definition("feeds", "feeds", "rest_api", {"base_url": _BASE_URL, "resources": entries}, login or {})
@@ -57,8 +57,9 @@ def _connectors_to(recording: DataFrame, page_param: str) -> Connectors:
 def rest_token_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load activities, whose next page is named by a token in the body, and payouts, whose body links to it."""
     columns = {"id": "bigint", "label": "text", "amount": "bigint"}
-    paginators = {"activities": {"type": "cursor", "cursor_path": "meta.next_cursor", "text_only": True}, "payouts": "json_link"}
-    entries = [_entry(name, columns, paginator=paginator, data_selector="data") for name, paginator in paginators.items()]
+    by_token = {"type": "cursor", "cursor_path": "meta.next_cursor", "text_only": True}
+    paginators = {"activities": by_token, "payouts": "json_link"}
+    entries = [_entry(name, columns, paginator=paginators[name], data_selector="data") for name in paginators]
     dataset = _load(spark, sf_dir, entries, page_param="cursor")
     items = labelled("resource", {name: dataset.read(name) for name in paginators})
     return items.selectExpr(_BATCH_NO, "resource", "_start_url AS start_url", *_PLACE, *columns)

@@ -110,7 +110,11 @@ def merge_nested_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     resource = replace(_records_by_id("vendors", _VENDOR, "upsert"), order_by=("patch_id",))
     dataset = load_batches(resource, read_table(spark, sf_dir, "api_patches")).dataset
-    lists = {"emails": ("billing__emails", "value"), "roles": ("contacts", "role"), "phones": ("contacts__phones", "value")}
+    lists = {
+        "emails": ("billing__emails", "value"),
+        "roles": ("contacts", "role"),
+        "phones": ("contacts__phones", "value"),
+    }
     vendors = dataset.read("vendors")
     for name, (table, column) in lists.items():
         vendors = nest(vendors, dataset.read(f"vendors__{table}"), name)

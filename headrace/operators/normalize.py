@@ -136,7 +136,8 @@ class FlatTable:
     def unnest(self, records: DataFrame, link: Sequence[str]) -> DataFrame:
         """The child rows of the root `records`. A null item keeps its position and gives a row of nulls."""
         items = (self._items(records, link, arrays) for arrays in self.routes)
-        return self.flatten(reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), items)).drop(DOC)
+        together = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), items)
+        return self.flatten(together).drop(DOC)
 
     @staticmethod
     def _items(records: DataFrame, link: Sequence[str], arrays: Sequence[KeyPath]) -> DataFrame:

@@ -19,7 +19,6 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, NullType, Str
 from headrace.functions.columns import sql_text
 from headrace.functions.documents import field_sql, is_object_sql, items_sql
 from headrace.operators.inference import path_kinds
-from headrace.storage.scratch import measure
 
 type KeyPath = tuple[str, ...]
 

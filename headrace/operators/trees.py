@@ -33,7 +33,8 @@ def tree_nodes(records: DataFrame, children: str, fields: Sequence[str]) -> Data
     while True:
         for _ in range(_LEVELS_PER_PASS):
             nodes = _with_children(nodes, carried, own, below)
-        nodes, measured = materialize_measured(nodes, unfinished="count_if(size(_below) > 0)", folds="count(_own._fold)")
+        checks = {"unfinished": "count_if(size(_below) > 0)", "folds": "count(_own._fold)"}
+        nodes, measured = materialize_measured(nodes, **checks)
         finished.append(nodes.where("size(_below) = 0 AND _own._fold IS NULL").drop("_below"))
         if measured["folds"]:
             finished.append(_nodes_of_folds(nodes.where("_own._fold IS NOT NULL"), carried, children, own))
@@ -50,7 +51,8 @@ def tree_nodes(records: DataFrame, children: str, fields: Sequence[str]) -> Data
 
 
 def _nodes_of_folds(folds: DataFrame, carried: Sequence[str], children: str, own: str) -> DataFrame:
-    found = unfold(folds, [*carried, "_steps"], "_own._fold", partial(_walk, children), "_rest array<int>, _node string")
+    columns = "_rest array<int>, _node string"
+    found = unfold(folds, [*carried, "_steps"], "_own._fold", partial(_walk, children), columns)
     return with_document(found, "_node", DOC).selectExpr(*carried, "concat(_steps, _rest) AS _steps", f"{own} AS _own")
 
 

@@ -24,6 +24,9 @@ from headrace.sources.extract import Extract, as_rejects
 from headrace.storage.scratch import materialize, measure, observed
 from headrace.storage.state import Advance, Position, StateStore
 
+# The least cursor value that a source needs to offer, or a table of each feed's.
+type Bound = cursors.CursorValue | DataFrame | None
+
 _FAULT = "_fault"
 _REJECTED_TEXT = "_rejected_text"
 
@@ -50,8 +53,7 @@ class Batch:
         return self.row_count == 0
 
 
-def lower_bound(resource: Resource, position: Position | None, store: StateStore) -> cursors.CursorValue | DataFrame | None:
-    """The least cursor value that a source needs to offer, or a table of each feed's."""
+def lower_bound(resource: Resource, position: Position | None, store: StateStore) -> Bound:
     if not (resource.cursor and resource.cursor.per_feed):
         return resource.cursor and resource.cursor.lower_bound(position and position.mark)
     if position is None:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from headrace.errors import DefinitionError
 from headrace.functions.columns import quoted
 from headrace.functions.documents import typed_sql
-from headrace.operators.cursor import CursorValue
 from headrace.operators.feeds import FEED, MARK
 from headrace.operators.joins import join_skewed
 from headrace.operators.normalize import DOC
+from headrace.plans.batch import Bound
 from headrace.plans.definition import Definition, Settings
 from headrace.session import literal_rows
 from headrace.sources.extract import Extract
@@ -37,17 +37,20 @@ class Api(Protocol):
 class Endpoints:
     """The endpoints of one attempt at a run. One that others depend on is fetched once for itself and them all."""
 
-    def __init__(self, spark: SparkSession, definition: Definition, api: Api, table: Callable[[str], DataFrame]) -> None:
+    def __init__(
+        self, spark: SparkSession, definition: Definition, api: Api, table: Callable[[str], DataFrame]
+    ) -> None:
         self._spark, self._api, self._table = spark, api, table
         self._entries = {entry["name"]: entry for entry in definition.entries("resources")}
-        self._endpoints = {name: _endpoint(definition.config["base_url"], entry) for name, entry in self._entries.items()}
+        base_url = definition.config["base_url"]
+        self._endpoints = {name: _endpoint(base_url, entry) for name, entry in self._entries.items()}
         self._locks = {name: Lock() for name in self._entries}
         self._unbounded: dict[str, tuple[Fetch, DataFrame | None]] = {}
         for name in self._entries:
             self._check_ancestors(name)
 
-    def read(self, name: str, bound: CursorValue | DataFrame | None) -> Extract:
-        """A resource's items. `bound` is the least cursor value wanted, or a table of one per feed."""
+    def read(self, name: str, bound: Bound) -> Extract:
+        """A resource's items. Those of a slice carry its columns that start with an underscore."""
         is_bounded = "start_param" in self._entries[name].get("incremental", {})
         fetch, slices = self._fetch_since(name, bound) if is_bounded else self._fetch_all(name)
         extract = fetch.extract()
@@ -63,7 +66,7 @@ class Endpoints:
                 self._unbounded[name] = self._fetch(self._endpoints[name], self._slices(name))
             return self._unbounded[name]
 
-    def _fetch_since(self, name: str, bound: CursorValue | DataFrame | None) -> tuple[Fetch, DataFrame | None]:
+    def _fetch_since(self, name: str, bound: Bound) -> tuple[Fetch, DataFrame | None]:
         endpoint, slices, incremental = self._endpoints[name], self._slices(name), self._entries[name]["incremental"]
         param = incremental["start_param"]
         if not isinstance(bound, DataFrame):
@@ -109,7 +112,7 @@ class Endpoints:
         while references := _references(self._entries[line[-1]]).values():
             parent, *others = {reference.get("resource") for reference in references}
             if others or parent in line or parent not in self._entries or not all("field" in it for it in references):
-                raise DefinitionError(f"resource {line[-1]!r} must resolve a 'field' of one other 'resource', without a cycle")
+                raise DefinitionError(f"{line[-1]!r} must resolve a 'field' of one other 'resource', without a cycle")
             line.append(parent)
 
 

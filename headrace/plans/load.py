@@ -11,8 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from headrace.errors import DefinitionError
-from headrace.operators.cursor import CursorValue
-from headrace.plans.batch import lower_bound, take_batch
+from headrace.plans.batch import Bound, lower_bound, take_batch
 from headrace.plans.merges import plan_merge
 from headrace.plans.reports import Report, Retry, describe
 from headrace.plans.resource import Resource
@@ -27,9 +26,9 @@ from headrace.storage.tables import Publish, Table
 
 log = logging.getLogger(__name__)
 
-# Rows to load, or a function that is given the cursor's `lower_bound` and may use it to read less.
+# Rows to load, or a function that is given the cursor's bound and may use it to read less.
 # A plain DataFrame is read several times, and must give the same rows each time, as files do.
-type Source = DataFrame | Extract | Callable[[CursorValue | DataFrame | None], DataFrame | Extract]
+type Source = DataFrame | Extract | Callable[[Bound], DataFrame | Extract]
 type Sources = Mapping[Resource, Source]
 
 _PLANS = {"append": plan_append, "replace": plan_replace, "merge": plan_merge}

@@ -145,7 +145,7 @@ def _record_blocks(stream: BinaryIO, piece: Piece) -> Iterator[Lines]:
 
 
 def _finish_record(stream: BinaryIO, beginning: bytes) -> Iterator[Lines]:
-    """Read on until a quoted field is closed. If it never is, it spoils only its own line, and the others are records."""
+    """Read on until a quoted field is closed. If it never is, it spoils its own line, and the others are records."""
     with SpooledTemporaryFile(BLOCK_BYTES) as held:
         held.write(beginning)
         for line in (line.removesuffix(b"\n") + b"\n" for line in stream):

@@ -40,7 +40,7 @@ class Lines(NamedTuple):
     def of(cls, data: bytes) -> Lines:
         codes = np.frombuffer(data, np.uint8)
         candidates, quotes = np.flatnonzero((codes == _COMMA) | (codes == _LINE_FEED)), np.flatnonzero(codes == _QUOTE)
-        # Unless one of them stands astray, every second quote opens a stretch. The last byte stands in before the first.
+        # Unless one stands astray, every second quote opens a stretch. Index -1 finds the closing line feed.
         if not np.isin(codes[quotes[::2] - 1], (_COMMA, _LINE_FEED, _QUOTE)).all():
             quotes = np.array([stretch.span() for stretch in _QUOTED_STRETCH.finditer(data)]).ravel()
         return cls(data, candidates[np.searchsorted(quotes, candidates, "right") % 2 == 0])

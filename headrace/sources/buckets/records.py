@@ -94,7 +94,7 @@ def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 def _typed_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Like `typed_lines`, for CSV records whose columns hold text of the right syntax."""
     given = {name: quoted(name) for name in columns}
-    values = {name: f"try_cast({given[name]} AS {kind})" if kind in SYNTAX else given[name] for name, kind in columns.items()}
+    values = given | {name: f"try_cast({given[name]} AS {kind})" for name, kind in columns.items() if kind in SYNTAX}
     return _checked(records, "NULL", values, given)
 
 

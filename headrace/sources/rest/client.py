@@ -66,7 +66,7 @@ class Credentials:
             if absent := [name for name in AUTH_SETTINGS[kind] if name not in self.auth]:
                 raise DefinitionError(f"{kind} auth lacks {absent[0]!r}")
             if self.auth.get("location", "header") not in (("header", "query") if kind == "api_key" else ("header",)):
-                raise DefinitionError("an API key goes in a 'header' or in the 'query', and any other login in a header")
+                raise DefinitionError("an API key goes in a 'header' or the 'query', and any other login in a header")
 
     @property
     def query(self) -> dict[str, str]:
@@ -122,7 +122,8 @@ class Connection:
 
     def _signed(self, url: str) -> str:
         parts = urlsplit(url)
-        missing = {name: key for name, key in self._client.credentials.query.items() if name not in parse_qs(parts.query)}
+        present = parse_qs(parts.query)
+        missing = {name: key for name, key in self._client.credentials.query.items() if name not in present}
         if not missing or parts[:2] != self._home:
             return url
         return parts._replace(query="&".join(filter(None, [urlencode(missing), parts.query]))).geturl()

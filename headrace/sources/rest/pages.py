@@ -76,7 +76,7 @@ class Fetch:
 
 
 def inspect(responses: DataFrame, endpoint: Endpoint, **more: Column) -> DataFrame:
-    """Add each response's `problem`, if any, its `item_count`, the `total` that it reports, and `more` of its `PAGE`."""
+    """Add each response's `problem`, if any, its `item_count`, the `total` that it reports, and `more` of it."""
     total_path = endpoint.is_counted and endpoint.paging.total_path
     total = documents.typed_sql(PAGE, total_path, "bigint") if total_path else "CAST(NULL AS BIGINT)"
     item_count = f"array_size({endpoint.records_sql()})"

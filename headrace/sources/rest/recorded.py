@@ -50,7 +50,8 @@ class RecordedApi:
         requests = None if slices is None else slices.select(endpoint.start_url(slices).alias("url")).distinct()
         answers = _answers(self._as_client(recorded, endpoint) if self.client else recorded, endpoint)
         for name in map(quote_plus, self.client.credentials.query if self.client else ()):
-            answers = answers.withColumns({url: urls.without_parameter(F.col(url), name) for url in ("url", "next_url")})
+            without_key = {url: urls.without_parameter(F.col(url), name) for url in ("url", "next_url")}
+            answers = answers.withColumns(without_key)
         answers = materialize(self._with_starts(answers, endpoint, requests))
         visits = _counted_visits(answers, endpoint) if endpoint.is_counted else _chain_visits(answers)
         fetch = Fetch.of(endpoint, visits)
@@ -65,7 +66,8 @@ class RecordedApi:
             return F.sha2(value, 256) == sha256(secret.encode()).hexdigest()
 
         for name, key in self.client.credentials.query.items():
-            recorded = recorded.where(holds(F.try_url_decode(urls.query_parameter(F.col("url"), quote_plus(name))), key))
+            recorded_key = F.try_url_decode(urls.query_parameter(F.col("url"), quote_plus(name)))
+            recorded = recorded.where(holds(recorded_key, key))
         if "request_headers" not in recorded.columns:
             return recorded
         sent = Connection(self.client, endpoint.url).headers_for(endpoint.url)

@@ -16,6 +16,8 @@ from headrace.sources.buckets.listing import list_files
 from tests import brute_force
 from tests.comparison import assert_rows
 
+FIELDS = st.text('aé,"\r\n ', max_size=4)
+
 
 @pytest.fixture
 def bucket_with(tmp_path):
@@ -67,7 +69,7 @@ def test_any_csv_text_gives_the_same_records_in_pieces(body, piece_bytes):
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(*[st.text('aé,"\r\n ', max_size=4)] * 2)), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(st.lists(st.tuples(FIELDS, FIELDS)), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_any_fields_come_back_as_they_were_written(rows, quoting):
     csv.writer(written := io.StringIO(), quoting=quoting).writerows([("x", "y"), *rows])
     content = written.getvalue().encode()

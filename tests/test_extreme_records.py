@@ -33,15 +33,18 @@ def test_every_record_may_have_keys_of_its_own(spark, frame, folder_with):
     items = [{"id": n, f"top{n}": 1, "extra": {f"k{n}": [1]}, "comments": [{f"c{n}": 1}]} for n in range(WIDTH)]
     folder = folder_with(*((1, name, json.dumps(item)) for name in ("tickets", "contacts") for item in items))
     body = json.dumps([item | {"updated_at": "2024-01-02T00:00:00Z"} for item in items])
-    columns = "response_id long, batch_no int, resource string, url string, status_code int, link_header string, body string"
+    columns = """response_id long, batch_no int, resource string, url string, status_code int, link_header string,
+                 body string"""
     frame(columns, [(1, 1, "invoices", "/invoices", 200, None, body)]).write.parquet(f"{folder}/api_pages.parquet")
 
     def streamed(spark, folder: str):
         records = f"{folder}/api_records.parquet"
-        return streams.normalize_tickets(spark.readStream.schema(spark.read.parquet(records).schema).parquet(records), [1])
+        stream = spark.readStream.schema(spark.read.parquet(records).schema).parquet(records)
+        return streams.normalize_tickets(stream, starts=[1])
 
-    jobs = [normalization.flatten_structs, normalization.unnest_child_tables, normalization.renest_child_tables, streamed]
-    jobs += [merges.merge_upsert, merges.merge_child_tables, merges.nested_history_merge, rest.rest_incremental_merge]
+    jobs = [normalization.flatten_structs, normalization.unnest_child_tables, normalization.renest_child_tables]
+    jobs += [streamed, rest.rest_incremental_merge]
+    jobs += [merges.merge_upsert, merges.merge_child_tables, merges.nested_history_merge]
     assert in_parallel(spark, lambda job: job(spark, folder).count(), jobs, at_once=2) == [WIDTH] * len(jobs)
 
 
@@ -51,7 +54,10 @@ def test_a_tree_too_deep_for_sparks_parser_gives_all_its_nodes(spark, folder_wit
 
     spine = [[0] * level for level in range(DEPTH + 1)]
     names = [*(f'"[{level}' for level in range(DEPTH)), "end"]
-    expected = [(0, path(*at), path(*at[1:]) if at else None, len(at), name, 2 * (name != "end")) for at, name in zip(spine, names)]
+    expected = [
+        (0, path(*at), path(*at[1:]) if at else None, len(at), name, 2 * (name != "end"))
+        for at, name in zip(spine, names)
+    ]
     expected += [(0, path(*at, 1), path(*at), len(at) + 1, None, 0) for at in spine[:-1]]
     assert_rows(normalization.unnest_recursive_tree(spark, folder_with((1, "folders", tree(DEPTH)))), expected)
 

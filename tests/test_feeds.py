@@ -155,7 +155,8 @@ def test_nested_patches(spark, folder):
         return "|".join("?" if (text := typed(item, path, str)) is None else text for item in items or ())
 
     vendors, expected = {}, []
-    for row in pq.read_table(f"{folder}/api_patches.parquet").sort_by([("batch_no", "ascending"), ("patch_id", "ascending")]).to_pylist():
+    rows = pq.read_table(f"{folder}/api_patches.parquet").to_pylist()
+    for row in sorted(rows, key=lambda row: (row["batch_no"], row["patch_id"])):
         if (key := typed(patch := parsed(row["payload"]), "id", int)) is not None:
             vendors[key] = patched(vendors.get(key), patch | {"batch": row["batch_no"]})
     for key, vendor in vendors.items():
@@ -170,7 +171,7 @@ def test_nested_patches(spark, folder):
 
 def test_references_resolve_as_in_the_standard_library(frame):
     base = "http://a.example/b/c/d;p?q"
-    references = "g ./g g/ /g //g ?y g?y #s g?y#s . ./ .. ../g ../.. ../../../g /./g g/../h https://x.example/y?z".split()
+    references = "g ./g g/ /g //g ?y g?y #s g?y#s . ./ .. ../g ../.. ../../../g /./g g/../h https://x.test/y?z".split()
     rows = frame("base string, reference string", [(base, reference) for reference in [*references, None]])
     resolved = rows.selectExpr("reference", resolved_sql("base", "reference"))
     assert_rows(resolved, [*((reference, urljoin(base, reference)) for reference in references), (None, None)])
