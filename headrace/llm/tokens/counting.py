@@ -1,19 +1,30 @@
-"""Compiling a tokenizer file, and running its two transducers over a table of texts."""
+"""Compiling a tokenizer file, and running its two transducers over a table of texts.
+
+Texts are cut into chunks at fixed offsets, and each chunk is read without knowing the state in which it is entered.
+The transducers forget their state at the end of a word, so a chunk's state map has a short form: the `head` that is
+read before all entry states have met, the tokens emitted from there on, and the `tail` that makes the exit state. A
+prefix scan over a text's chunks tells which tails and heads meet, and reading those composes the maps.
+"""
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from headrace.functions.columns import all_quoted, let_sql
 from headrace.llm import batches
 from headrace.llm.tokens.merges import MergeTransducer
 from headrace.llm.tokens.splitter import Splitter
+from headrace.storage.scratch import materialize
+
+CHUNK_BYTES = 1 << 16
 
 # The bytes that a tokenizer file writes as themselves. The others take the code points from 256 on, in order.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,8 +40,43 @@ def count_tokens(
     columns are ignored. The file is read where the job is submitted.
     """
     counter = batches.once_per_worker(documents.sparkSession, TokenCounter, *read_tokenizer(tokenizer_file))
-    columns = "n_bytes long, n_tokens long"
-    return batches.map_slices(documents, batches.utf8(text), lambda texts: counter().measure(texts), columns, keep)
+    kept = F.struct(*all_quoted(name for name in keep if name.lower() not in ("n_bytes", "n_tokens")))
+    starts = f"sequence(1, greatest(length(whole), 1), {CHUNK_BYTES})"
+    cuts = let_sql(f"transform({starts}, start -> substr(whole, start, {CHUNK_BYTES}))", whole="text")
+    chunks = (
+        documents.select(kept.alias("kept"), batches.utf8(text).alias("text"))
+        .withColumns({"row": F.monotonically_increasing_id(), "n_bytes": F.length("text").cast("long")})
+        .withColumn("is_whole", F.col("n_bytes") <= CHUNK_BYTES)
+        .select("*", F.posexplode(F.expr(cuts)))
+    )
+    maps = materialize(
+        batches.map_slices(
+            chunks,
+            F.col("col"),
+            lambda *columns: counter().state_maps(*columns),
+            "head binary, n_tokens long, tail binary",
+            keep=["kept", "row", "n_bytes", "is_whole", "pos"],
+            also=["is_whole"],
+        )
+    )
+    composed = _compose(maps.where("NOT is_whole"), counter)
+    return maps.where("is_whole").select(composed.columns).union(composed).select("kept.*", "n_bytes", "n_tokens")
+
+
+def _compose(maps: DataFrame, counter: Callable[[], TokenCounter]) -> DataFrame:
+    """A seam runs from a tail up to the head of the next chunk that has one, through any chunks that are all head."""
+    tails_so_far = F.count("tail").over(Window.partitionBy("row").orderBy("pos"))
+    sides = "array((tails - int(tail IS NOT NULL) AS seam, head AS side), (tails AS seam, tail AS side))"
+    seams = (
+        maps.withColumn("tails", tails_so_far)
+        .selectExpr("row", "pos", f"inline({sides})")
+        .groupBy("row", "seam")
+        .agg(F.expr("coalesce(listagg(side) WITHIN GROUP (ORDER BY pos), X'') AS text"))
+    )
+    counted = batches.map_slices(seams, F.col("text"), lambda texts: [counter().count(texts)], "n_tokens long", ["row"])
+    per_text = maps.unionByName(counted, allowMissingColumns=True).groupBy("row")
+    shared = (F.first(name, ignorenulls=True).alias(name) for name in ("kept", "n_bytes"))
+    return per_text.agg(*shared, F.sum("n_tokens").alias("n_tokens")).drop("row")
 
 
 def read_tokenizer(file: str | Path) -> tuple[list[tuple[bytes, bytes]], list[bytes]]:
@@ -58,14 +104,36 @@ class TokenCounter:
     def __init__(self, merges: Sequence[tuple[bytes, bytes]], specials: Sequence[bytes]) -> None:
         self._splitter, self._merges = Splitter(), MergeTransducer(merges)
         self._special = re.compile(b"|".join(map(re.escape, sorted(specials, key=len, reverse=True))) or b"(?!)")
+        self._longest_special = max(map(len, specials), default=0)
+
+    def state_maps(self, chunks: pa.Array, are_whole: pa.Array) -> tuple[Sequence, np.ndarray, Sequence]:
+        """Each chunk's head, tokens and tail. A whole text needs neither, and a chunk inside one word has no tail."""
+        heads, middles, tails = zip(*(
+            (None, chunk, None) if is_whole else self._trim(chunk)
+            for chunk, is_whole in zip(batches.as_bytes(chunks), are_whole.to_pylist())
+        ))
+        return heads, self.count(pa.array(middles, pa.binary())), tails
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes and the tokens of each text."""
+    def count(self, texts: pa.Array) -> np.ndarray:
         stretches = [self._special.split(text) for text in batches.as_bytes(texts)]
         stretch_counts = np.fromiter(map(len, stretches), np.int64)
         tokens = self._count_ordinary(pa.array([stretch for text in stretches for stretch in text], pa.binary()))
-        per_text = batches.sums_between(tokens, batches.offsets_of(stretch_counts)) + stretch_counts - 1
-        return np.diff(batches.flatten(texts)[1]), per_text
+        return batches.sums_between(tokens, batches.offsets_of(stretch_counts)) + stretch_counts - 1
+
+    def _trim(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
+        """Cut at the first and last place where all states meet that lies in no special string, whole or cut off."""
+        data, margin = np.frombuffer(chunk, np.uint8), self._longest_special
+        starts = batches.character_starts(data)
+        if len(starts) < 2:
+            return chunk, b"", None
+        is_free = np.zeros(len(chunk), bool)
+        is_free[margin : max(len(chunk) - margin, 0)] = True
+        for special in self._special.finditer(chunk):
+            is_free[special.start() : special.end() + margin] = False
+        places = starts[0] + self._splitter.meeting_places(data[starts[0] : starts[-1]])
+        if not len(places := places[is_free[places]]):
+            return chunk, b"", None
+        return chunk[: places[0]], chunk[places[0] : places[-1]], chunk[places[-1] :]
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         data, offsets = batches.flatten(texts)

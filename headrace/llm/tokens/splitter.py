@@ -24,7 +24,8 @@ CLASSES = LETTER, S_T_M_D, R_V, E, L, DIGIT, SIGN, APOSTROPHE, SPACE, OTHER_BLAN
 _NAMED_CLASSES = {"stmd": S_T_M_D, "rv": R_V, "e": E, "l": L, "'": APOSTROPHE, " ": SPACE}
 _UNCLASSIFIED = 255
 
-STATES = BETWEEN, IN_LETTERS, IN_DIGITS, IN_SIGNS, AFTER_APOSTROPHE, AWAITS_E, AWAITS_L, AFTER_SPACE, AFTER_BLANK = range(9)
+STATES = range(9)
+BETWEEN, IN_LETTERS, IN_DIGITS, IN_SIGNS, AFTER_APOSTROPHE, AWAITS_E, AWAITS_L, AFTER_SPACE, AFTER_BLANK = STATES
 
 # What a transition emits: a cut before the character that it reads, and one before the character before that.
 CUT_HERE, CUT_BEFORE = 1, 2
@@ -76,8 +77,10 @@ class Splitter:
             maps.extend(sorted(set(map(tuple, self._next[list(known)].T.tolist())) - set(maps)))
         numbers = {state_map: number for number, state_map in enumerate(maps)}
         self._maps = np.array(maps)
-        self._extend = np.array([[numbers[tuple(row)] for row in self._next[first].T.tolist()] for first in self._maps])
-        self._compose = np.array([[numbers[tuple(row)] for row in self._maps[:, first].tolist()] for first in self._maps])
+        self._extend, self._compose = (
+            np.array([[numbers[tuple(second[first])] for second in seconds] for first in self._maps])
+            for seconds in (self._next.T, self._maps)
+        )
         self._classes = np.full(sys.maxunicode + 1, _UNCLASSIFIED, np.uint8)
         for characters, symbol in _NAMED_CLASSES.items():
             self._classes[list(map(ord, characters))] = symbol
@@ -91,6 +94,11 @@ class Splitter:
         is_cut[:-1] |= (emitted[1:] & CUT_BEFORE) > 0
         return np.insert(starts, text_ends, offsets[1:])[is_cut]
 
+    def meeting_places(self, data: np.ndarray) -> np.ndarray:
+        """Where a word ends whatever the state was: after a letter or digit, before another kind of character."""
+        kinds = np.maximum(self._classify(data), L)
+        return character_starts(data)[1:][(kinds[:-1] <= DIGIT) & (kinds[1:] != kinds[:-1])]
+
     def _run(self, symbols: np.ndarray) -> np.ndarray:
         padded = np.pad(symbols, (0, -len(symbols) % CHUNK_CHARACTERS), constant_values=END)
         columns = np.ascontiguousarray(padded.reshape(-1, CHUNK_CHARACTERS).T)

@@ -7,11 +7,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from headrace.llm import queries
-from headrace.llm.tokens import count_tokens, merges
+from headrace.llm.tokens import count_tokens, counting, merges
 from headrace.llm.tokens.counting import TokenCounter, read_tokenizer
 from tests.comparison import assert_rows
 from tests.llm.conftest import ODD_TEXTS, prose, random_texts
 
+HARD_PARTS = [*"'stredvml \n\t1!é😀\xa0", "  ", "<|endoftext|>", "<|end", "====", "aaa"]
+
 
 @pytest.fixture(scope="module")
 def file():
@@ -27,11 +29,11 @@ def library_counts(file):
 @pytest.fixture(scope="module")
 def own_counts(file):
     counter = TokenCounter(*read_tokenizer(file))
-    return lambda texts: counter.measure(pa.array(texts, pa.string()).cast(pa.binary()))[1].tolist()
+    return lambda texts: counter.count(pa.array(texts, pa.string()).cast(pa.binary())).tolist()
 
 
 def test_contractions_blanks_and_special_strings_at_every_chunk_border(own_counts, library_counts):
-    texts = random_texts([*"'stredvml \n\t1!é😀\xa0", "  ", "<|endoftext|>", "<|end", "====", "aaa"], 5000, 40)
+    texts = random_texts(HARD_PARTS, 5000, 40)
     assert own_counts(texts) == library_counts(texts)
 
 
@@ -61,6 +63,13 @@ def test_odd_long_and_repeated_rows(documents_of, library_counts, file):
     assert count_tokens(documents_of([]), file).isEmpty()
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 37, 64])
+def test_state_maps_compose_wherever_a_text_is_cut(documents_of, library_counts, file, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(counting, "CHUNK_BYTES", chunk_bytes)
+    texts = [*ODD_TEXTS, *random_texts(HARD_PARTS, 400, 200)]
+    assert_rows(count_tokens(documents_of(texts), file).drop("n_bytes"), enumerate(library_counts(texts)))
+
+
 def test_the_query(spark, sample_dir, sample_texts, library_counts):
     counts = zip(sample_texts.items(), library_counts(sample_texts.values()))
     expected = [(doc_id, len(text.encode()), count, count > 1024) for (doc_id, text), count in counts]
