@@ -53,7 +53,11 @@ def deduce_templates(pages: DataFrame, html: str = "html", url: str = "url") ->
 
 
 def extract_main_text(
-    pages: DataFrame, templates: DataFrame, html: str = "html", url: str = "url", keep: Sequence[str] = ("page_id", "url")
+    pages: DataFrame,
+    templates: DataFrame,
+    html: str = "html",
+    url: str = "url",
+    keep: Sequence[str] = ("page_id", "url"),
 ) -> DataFrame:
     """Per row: the `keep` columns and the article as `text`, its blocks in page order with an empty line between.
 

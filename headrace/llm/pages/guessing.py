@@ -44,7 +44,8 @@ def _densest_container(page: Page, texts: list[Text]) -> Element:
     prose, in_role = _prose_below(page, texts), Counter(element.role for element in page.elements)
     enough = PROSE_SHARE * prose[page.elements[0]]
     containers = (element for element in reversed(page.elements) if element.tag in _CONTAINER_TAGS)
-    return next((found for found in containers if prose[found] >= enough and in_role[found.role] == 1), page.elements[0])
+    fitting = (element for element in containers if prose[element] >= enough and in_role[element.role] == 1)
+    return next(fitting, page.elements[0])
 
 
 def _prose_below(page: Page, texts: list[Text]) -> Counter[Element]:

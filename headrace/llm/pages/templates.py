@@ -26,7 +26,7 @@ class Template:
         self._is_content = {slot: bool(is_content) for slot, is_content in spec.get("slots", ())}
 
     def orders(self, tokens: Sequence[int]) -> Iterator[tuple[int, int | None]]:
-        """Each class in a page, with a hash of its tokens' order, or `None` if it has none or crosses a stronger class."""
+        """Each class in a page with a hash of its tokens' order, or `None` if it has none or crosses a stronger one."""
         sequences, stack, crossing = defaultdict(list), [], set()
         for token in filter(self._class_of.__contains__, tokens):
             number = self._class_of[token]

@@ -19,7 +19,7 @@ _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
 
 class Model(TypedDict):
-    """What is needed of a model file. `surfaces` has each id's bytes, and `pieces` each ordinary piece's cost and id."""
+    """A model file's essentials. `surfaces` has each id's bytes, and `pieces` each ordinary piece's cost and id."""
 
     surfaces: list[bytes]
     pieces: dict[str, tuple[float, int]]

@@ -16,7 +16,7 @@ SPACE_SIGN = "▁"
 
 @dataclass(frozen=True)
 class Aligned:
-    """Texts laid end to end. `origin` has the source offset of each byte's character, `ends` that of each text's end."""
+    """Texts laid end to end, with the source offset of each byte's character (`origin`) and of each text's end."""
 
     data: np.ndarray
     offsets: np.ndarray
@@ -28,7 +28,9 @@ class Aligned:
         own_offsets = np.arange(len(data), dtype=np.int32) * ((data & 0xC0) != 0x80)
         return cls(data, offsets, np.maximum.accumulate(own_offsets), offsets[1:])
 
-    def rewrite(self, starts: np.ndarray, lengths: np.ndarray, new_data: np.ndarray, new_lengths: np.ndarray) -> Aligned:
+    def rewrite(
+        self, starts: np.ndarray, lengths: np.ndarray, new_data: np.ndarray, new_lengths: np.ndarray
+    ) -> Aligned:
         """Replace disjoint, non-empty stretches. All new bytes of a stretch stem from where the stretch began."""
         if not len(starts):
             return self
@@ -71,7 +73,8 @@ class CharacterMap:
         starts, lengths, values = np.array(found)[:, _leftmost_disjoint(found[0], found[0] + found[1])]
         new_lengths = self._terminators[np.searchsorted(self._terminators, values)] - values
         is_blank = text.data == SPACE
-        is_blank[ranges(starts, lengths)] = np.repeat((new_lengths == 1) & (self._replacements[values] == SPACE), lengths)
+        gives_space = (new_lengths == 1) & (self._replacements[values] == SPACE)
+        is_blank[ranges(starts, lengths)] = np.repeat(gives_space, lengths)
         return text.rewrite(starts, lengths, self._replacements[ranges(values, new_lengths)], new_lengths), is_blank
 
     def _longest_rules(self, text: Aligned) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -95,6 +95,10 @@ _SPELLED_AT = r"(?: ?[\[(](?i:at)[\])] ?| AT )"
 _SPELLED_DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
 _KNOWN_DOMAIN = _in_favour(_matches("value", rf"(?i)\b{_any_of(known.TOP_LEVEL_DOMAINS)}$"))
 
+_FIRST_NAME = rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{_any_of(known.NAME_CUES)})"
+_NAMES_A_THING = _matches("value", rf"\b{_any_of(known.IMPERSONAL_WORDS)}\b")
+_NAMES_A_PERSON = _matches("value", f"^{_any_of(known.GIVEN_NAMES)} | {_any_of(known.FAMILY_NAMES)}$")
+
 _EMAIL_CUES = "email mail mailto contact write courriel correo"
 _IP_CUES = "ip ipv4 ipv6 host client address login"
 _PHONE_CUES = "phone tel telephone mobile cell fax call telefon téléphone teléfono"
@@ -186,11 +190,10 @@ PROPOSERS = (
     ),
     Proposer(
         "name",
-        rf"\p{{Lu}}(?<!\p{{L}}.)\p{{Ll}}++(?= \p{{Lu}})(?<!{_any_of(known.NAME_CUES)})(?: \p{{Lu}}\.)?(?: {_CAPITALISED})++",
+        rf"{_FIRST_NAME}(?: \p{{Lu}}\.)?(?: {_CAPITALISED})++",
         needs="true",
         format=_against("regexp_count(value, ' ') > 3"),
-        gazetteer=f"""CASE WHEN {_matches("value", rf"\b{_any_of(known.IMPERSONAL_WORDS)}\b")} THEN false
-            WHEN {_matches("value", f"^{_any_of(known.GIVEN_NAMES)} | {_any_of(known.FAMILY_NAMES)}$")} THEN true END""",
+        gazetteer=f"CASE WHEN {_NAMES_A_THING} THEN false WHEN {_NAMES_A_PERSON} THEN true END",
         cues=" ".join(known.NAME_CUES),
     ),
     Proposer(

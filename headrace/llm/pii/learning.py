@@ -42,7 +42,7 @@ class Tally:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The model of Dawid and Skene (1979): the `share` of personal data, and each labeler's `accuracy` when it votes."""
+    """After Dawid and Skene (1979): the `share` of personal data, and each labeler's `accuracy` when it votes."""
 
     share: float
     accuracy: np.ndarray

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from headrace.functions.columns import quoted, sql_text
+from headrace.functions.columns import let_sql, quoted, running_sql, sql_text
 from headrace.llm.pii.labelers import KINDS, PRIOR_ACCURACY, PROPOSERS, SHAPES, Proposer
 from headrace.llm.pii.learning import FEATURE_COUNT, LabelModel, Tally, train_classifier
 
@@ -45,16 +45,16 @@ class SpanClassifier:
 
     def redact(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace each span by its kind, as in `[EMAIL]`. Overlapping spans leave one mark, and null stays null."""
-        rebuilt = _let(
+        rebuilt = let_sql(
             """concat(
                 array_join(transform(spans, (span, place) -> if(span.first_byte < reach[place], '', concat(
                     string(substr(bytes, reach[place] + 1, span.first_byte - reach[place])), '[', upper(span.kind), ']'
                 ))), ''),
                 string(substr(bytes, reach[size(spans)] + 1)))""",
             bytes=f"binary(make_valid_utf8({quoted(text)}))",
-            reach=_running_sql("array_prepend(spans.end_byte, 0)", "greatest({}, {})"),
+            reach=running_sql("array_prepend(spans.end_byte, 0)", "greatest({}, {})"),
         )
-        redacted = _let(f"if(size(spans) = 0, {quoted(text)}, {rebuilt})", spans=self._spans_sql(text))
+        redacted = let_sql(f"if(size(spans) = 0, {quoted(text)}, {rebuilt})", spans=self._spans_sql(text))
         return documents.withColumn(text, F.expr(redacted))
 
     def _spans_sql(self, text: str) -> str:
@@ -62,17 +62,19 @@ class SpanClassifier:
         terms = f"zip_with(span.features, array({weights})[span.proposer], (feature, weight) -> feature * weight)"
         is_personal = f"span.is_base OR aggregate({terms}, 0D, (odds, term) -> odds + term) > 0"
         fields = "span.start, span.kind_number, span.end, span.kind, span.is_base, span.first_byte, span.end_byte"
-        return f"sort_array(transform(filter({_candidates_sql(text)}, span -> {is_personal}), span -> struct({fields})))"
+        accepted = f"filter({_candidates_sql(text)}, span -> {is_personal})"
+        return f"sort_array(transform({accepted}, span -> struct({fields})))"
 
 
 def _tally(cells: list[Row]) -> Tally:
     features = np.array([cell.features for cell in cells], float).reshape(-1, FEATURE_COUNT)
-    return Tally(features, np.array([cell.is_base for cell in cells], bool), np.array([cell["count"] for cell in cells]))
+    is_base = np.array([cell.is_base for cell in cells], bool)
+    return Tally(features, is_base, np.array([cell["count"] for cell in cells]))
 
 
 def _candidates_sql(text: str) -> str:
     proposals = ", ".join(_proposals_sql(number, proposer) for number, proposer in enumerate(PROPOSERS))
-    return _let(_let(f"concat({proposals})", has_digit="text RLIKE '[0-9]'"), text=f"coalesce({quoted(text)}, '')")
+    return let_sql(f"concat({proposals})", text=f"coalesce({quoted(text)}, '')", has_digit="text RLIKE '[0-9]'")
 
 
 def _proposals_sql(number: int, proposer: Proposer) -> str:
@@ -82,8 +84,8 @@ def _proposals_sql(number: int, proposer: Proposer) -> str:
     votes = ", ".join(f"coalesce(2 * int({labelers[name]}) - 1, 0)" for name in PRIOR_ACCURACY)
     shapes = ", ".join(f"int({shape})" for shape in SHAPES.values())
     is_unvoted = "int(forall(votes, vote -> vote = 0))"
-    features = _let(f"concat(array(1, {is_unvoted}), votes, array({shapes}))", votes=f"array({votes})")
-    candidate = _let(
+    features = let_sql(f"concat(array(1, {is_unvoted}), votes, array({shapes}))", votes=f"array({votes})")
+    candidate = let_sql(
         f"""struct(
             {number} AS proposer, '{proposer.kind}' AS kind, {KINDS.index(proposer.kind)} AS kind_number,
             ends[place] - length(value) AS start, ends[place] AS end,
@@ -94,27 +96,12 @@ def _proposals_sql(number: int, proposer: Proposer) -> str:
         after="left(gaps[place + 1], 1)",
     )
     steps = "transform(matches, (value, place) -> {0}(gaps[place]) + {0}(value))"
-    placed = _let(
+    placed = let_sql(
         f"transform(matches, (value, place) -> {candidate})",
-        ends=_running_sql(steps.format("length"), "{} + {}"),
-        end_bytes=_running_sql(steps.format("octet_length"), "{} + {}"),
+        ends=running_sql(steps.format("length")),
+        end_bytes=running_sql(steps.format("octet_length")),
     )
-    return _let(
-        f"if(size(matches) = 0, array(), {_let(placed, gaps=f'split(text, {pattern}, -1)')})",
+    return let_sql(
+        f"if(size(matches) = 0, array(), {let_sql(placed, gaps=f'split(text, {pattern}, -1)')})",
         matches=f"if({proposer.needs}, regexp_extract_all(text, {pattern}, 0), array())",
     )
-
-
-def _running_sql(numbers: str, combine: str) -> str:
-    """The running sums or maxima of a non-empty array of counts, by doubling the reach in each step."""
-    step = combine.format("total", "coalesce(get(totals, spot - shiftleft(1, doubling)), 0)")
-    doublings = "sequence(0, int(log2(size(numbers))))"
-    scan = f"aggregate({doublings}, numbers, (totals, doubling) -> transform(totals, (total, spot) -> {step}))"
-    return _let(scan, numbers=numbers)
-
-
-def _let(body: str, **values: str) -> str:
-    """`body` with names for some values, each of which is computed once however often it is used."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body

@@ -53,12 +53,13 @@ def count_all(texts: pa.Array) -> Statistics:
         return np.diff(np.searchsorted(places, offsets))
 
     counted = {name: np.flatnonzero(_is_any_of(data, values)) for name, values in _COUNTED_BYTES.items()}
+    symbol_words = np.unique(np.searchsorted(word_starts, counted["n_symbols"], "right") - 1)
     lines, is_repeat = _lines_with_words(data, offsets, word_starts)
     return {
         "n_words": np.diff(word_offsets),
         "word_chars": np.diff(offsets) - per_text(np.flatnonzero(is_blank | ((data & 0xC0) == 0x80))),
         **{name: per_text(places) for name, places in counted.items()},
-        "n_symbol_words": per_text(np.unique(word_starts[np.searchsorted(word_starts, counted["n_symbols"], "right") - 1])),
+        "n_symbol_words": per_text(word_starts[symbol_words]),
         "n_lines": per_text(lines),
         "n_dup_lines": per_text(lines[is_repeat]),
         "n_repeat_words": batches.sums_between(_is_in_repeated_window(words, word_offsets), word_offsets),

@@ -119,7 +119,8 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
     )
     assigned = assign_shards(materialize(rows), F.col("size"), F.col("text_hash"), shards=SHARDS)
-    return assigned.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    placement = ("'bytes' AS law", "shard", "slot", "CAST(NULL AS INT) AS grown_shard")
+    return assigned.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
 def piece_digests() -> list[Column]:

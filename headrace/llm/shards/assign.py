@@ -48,7 +48,7 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, url: str) -> None:
-    """Write the result of `assign_shards` to a new folder with one subfolder per shard, in files of consecutive slots."""
+    """Write the result of `assign_shards` to a new folder: one subfolder per shard, in files of consecutive slots."""
     assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(
         url, partitionBy="shard"
     )

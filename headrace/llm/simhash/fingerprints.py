@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain, islice, repeat
 
 import numpy as np
@@ -19,17 +20,17 @@ _TEXTS_AT_ONCE = 1024
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """A bit is set if it is set in over half of the shingles' hashes, repeats included. Only A-Z are lower-cased."""
     parts = (batches.as_bytes(texts.slice(start, _TEXTS_AT_ONCE)) for start in range(0, len(texts), _TEXTS_AT_ONCE))
-    return np.concatenate([_majorities([_shingles(text, shingle_words) for text in part]) for part in parts])
+    return np.concatenate([_majorities([text.lower().split() for text in part], shingle_words) for part in parts])
 
 
-def _shingles(text: bytes, size: int) -> list[bytes]:
-    words = text.lower().split()
-    return list(map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(min(size, len(words)))))))
+def _shingles(words: list[bytes], size: int) -> Iterator[bytes]:
+    return map(b" ".join, zip(*(islice(words, skipped, None) for skipped in range(min(size, len(words))))))
 
 
-def _majorities(shingles: list[list[bytes]]) -> np.ndarray:
-    counts = np.fromiter(map(len, shingles), np.int64)
-    hashes = np.fromiter(map(xxh64_intdigest, chain.from_iterable(shingles), repeat(HASH_SEED)), "<u8")
+def _majorities(texts: list[list[bytes]], size: int) -> np.ndarray:
+    counts = np.array([max(len(words) - size + 1, bool(words)) for words in texts], np.int64)
+    shingles = chain.from_iterable(_shingles(words, size) for words in texts)
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     cells = batches.owners_of(counts) * 256
     ones = np.hstack([
         np.bincount(cells + byte, minlength=len(counts) * 256).reshape(-1, 256) @ _BITS_OF_BYTE

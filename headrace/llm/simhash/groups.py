@@ -31,7 +31,7 @@ class SimHash:
     text_column: str = "text"
 
     def groups(self, documents: DataFrame) -> DataFrame:
-        """Per row, repeated ones too: `doc_id`, `fingerprint`, and `component_id`, the least non-null id of its group."""
+        """Per row, repeats included: `doc_id`, `fingerprint` and `component_id`, its group's least non-null id."""
         return self._with_groups(documents).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ class SimHash:
     def _identity(self) -> Column:
         """Orders rows by id, and tells apart those that share one."""
         doc_id, text_hash = F.col(quoted(self.id_column)), F.xxhash64(quoted(self.text_column))
-        return F.struct(doc_id.isNull().alias("is_null"), doc_id.alias("doc_id"), text_hash.alias("text")).alias("identity")
+        fields = doc_id.isNull().alias("is_null"), doc_id.alias("doc_id"), text_hash.alias("text")
+        return F.struct(*fields).alias("identity")
 
     def _with_groups(self, documents: DataFrame) -> DataFrame:
         """Each row's `identity`, and that of the `first` row of its group."""

@@ -39,7 +39,7 @@ def near_links(prints: DataFrame, count: int, radius: int) -> DataFrame:
         .selectExpr("xxhash64(bucket, least(part, other), greatest(part, other)) AS tile", "fingerprint")
     )
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return in_order.mapInArrow(lambda batches: (_link(*rows, radius) for rows in _whole_tiles(batches)), "a long, b long")
+    return in_order.mapInArrow(lambda rows: (_link(*part, radius) for part in _whole_tiles(rows)), "a long, b long")
 
 
 def band_masks(count: int, radius: int) -> list[int]:

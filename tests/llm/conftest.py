@@ -45,7 +45,7 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 @pytest.fixture(scope="session")
 def documents_of(frame) -> Callable[..., DataFrame]:
-    """Makes a table of documents, numbered from 0 unless ids are given, in several partitions and with extra columns."""
+    """Makes documents, numbered from 0 unless ids are given, in several partitions and with extra columns."""
 
     def build(texts: list[str | None], ids: Iterable[int | None] = (), sources: Iterable[str | None] = ()) -> DataFrame:
         rows = zip(list(ids) or range(len(texts)), texts, list(sources) or ["web"] * len(texts), strict=True)

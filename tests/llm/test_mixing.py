@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import cycle, islice
 
 import pytest
 
@@ -27,7 +28,7 @@ def test_what_a_small_source_cannot_supply_is_shared_anew(documents_of, any_size
     words = {"Z": 100, "a": 2, "é": 12, "😀": 0, None: 6}
     sources = [source for source, count in words.items() for _ in range(count or 1)]
     documents = documents_of([None if source == "😀" else "word" for source in sources], sources=sources)
-    decided = Mixture(cycling_weights(1, 2, 3)).decide(documents).selectExpr("source", "target", "size * copies AS taken")
+    decided = Mixture(cycling_weights(1, 2, 3)).decide(documents).selectExpr("*", "size * copies AS taken")
     expected = [("Z", 60.0, 60), ("a", 6.0, 6), ("é", 36.0, 36), ("😀", 0.0, 0), (None, 18.0, 18)]
     assert_rows(decided.groupBy("source", "target").sum("taken"), expected)
 
@@ -49,7 +50,7 @@ def test_budgets_nest_and_do_not_depend_on_buckets_or_partitions(documents_of, m
 
 @pytest.mark.parametrize("texts", [[], [None, ""], [*ODD_TEXTS, *ODD_TEXTS, "long " * 300_000]], ids=len)
 def test_the_mix_holds_each_row_as_often_as_decided(documents_of, texts):
-    ids, sources = ([values[place % len(values)] for place in range(len(texts))] for values in ([None, *range(10)], [None, "a"]))
+    ids, sources = (islice(cycle(values), len(texts)) for values in ([None, *range(10)], [None, "a"]))
     documents, mixture = documents_of(texts, ids, sources), Mixture(cycling_weights(1, 2))
     mixed, wanted = mixture.apply(documents), tuples(mixture.decide(documents).select("doc_id", "source", "copies"))
     assert mixed.columns == documents.columns and len(wanted) == len(texts)

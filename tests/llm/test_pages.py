@@ -38,7 +38,8 @@ def test_the_template_finds_the_article_where_no_tag_or_name_tells(extract):
     pages, expected = [], []
     for number in range(20):
         blocks = [prose(4 if number % 5 == 0 else 90, 10 * number + block) for block in range(2 + number % 3)]
-        remarks = "".join(f"<div class='r'>{prose(12, 999 + 10 * number + n)}</div>" for n in range(1 + (number + 2) % 3))
+        said = (prose(12, 999 + 10 * number + remark) for remark in range(1 + (number + 2) % 3))
+        remarks = "".join(f"<div class='r'>{remark}</div>" for remark in said)
         body = "".join(f"<p>{block}</p>" for block in blocks[1:])
         html = f"""<div class=a>The Daily Example</div><div class=b>{prose(6, -number - 500)}</div>
             <div class=c><h2>{blocks[0]}</h2>{body}<p>Please support our work.</p></div><div class=d>{remarks}</div>"""
@@ -65,13 +66,14 @@ def test_single_odd_and_long_pages(extract):
         "": "",
         "﻿just  text &amp;lt; 1 < 2": "just text &lt; 1 < 2",
         "<nav>only a menu</nav><script>never closed <p>x": "",
-        "<p>un<b>bro</b>ken<br>line&nbsp;&#233;<p title='a>b'>next<!-- <p>no --></p>tail<a href=": "unbroken line é\n\nnext\n\ntail",
+        "<p>un<b>bro</b>ken<br>line&nbsp;&#233;": "unbroken line é",
+        "<p>first<p title='a>b'>next<!-- <p>no --></p>tail<a href=": "first\n\nnext\n\ntail",
         """<header>Site</header><main><article><header><h1>Title</h1></header><div class="share-bar">Share</div>
            <p>See <a href=/x>this</a><span hidden>not <span>this</span> either</span>.<ul><li>one<li>two</ul>
            <aside>More</aside><form><label>Mail</label><button>Go</button></form><table><tr><td>a<td>b</table></article>
            <section id="comments"><article>First!</article></section></main><div class="cookieNotice">OK?</div>
         """: "Title\n\nSee this.\n\none\n\ntwo\n\na\n\nb",
-        "<body class='sidebar'><form><div class='has-sidebar'><p>Wrapped in a form</p></div></form>": "Wrapped in a form",
+        "<body class='sidebar'><form><div class='has-sidebar'><p>All in a form</p></div></form>": "All in a form",
         "<div>" * 20_000 + "deep" + "</span>" * 20_000: "deep",
         "<article>" + "<p>word " * 50_000: "\n\n".join(["word"] * 50_000),
         "<" * 50_000 + "<a " * 50_000: "<" * 50_000,

@@ -36,6 +36,10 @@ def variant(request, file, tmp_path_factory):
     return Codec(read_model(changed)), SentencePieceProcessor(model_file=str(changed))
 
 
+def digest(text: str) -> str:
+    return sha256(text.encode()).hexdigest()
+
+
 def library_pieces(library, text: str | None) -> tuple[list[int], ...]:
     pieces = library.encode_as_proto(text or "").pieces
     return [piece.id for piece in pieces], [piece.begin for piece in pieces], [piece.end for piece in pieces]
@@ -76,7 +80,7 @@ def test_lists_that_are_no_encoding(frame, file):
 def test_the_query(spark, sample_dir, sample_texts, file):
     library = SentencePieceProcessor(model_file=str(file))
     expected = [
-        (doc_id, len(ids), *(sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), library.decode(ids))))
+        (doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids)))
         for doc_id, ids in zip(sample_texts, library.encode(list(sample_texts.values())))
     ]
     assert_rows(queries.piece_round_trip(spark, sample_dir), expected)

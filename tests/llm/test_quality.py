@@ -41,7 +41,8 @@ def test_held_out_accuracy(spark, data_dir):
     documents, labels = (spark.read.parquet(f"{data_dir}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     fitted = fit_quality_filter(documents, labels.where("doc_id % 2 = 0"), sample_size=1000)
     judged = fitted.judge(documents.join(labels.where("doc_id % 2 = 1"), "doc_id"), keep=["quality"])
-    kept_share = dict(tuples(judged.where("NOT base_failed").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept")))
+    passing = judged.where("NOT base_failed").selectExpr("quality", "int(kept)")
+    kept_share = dict(tuples(passing.groupBy("quality").avg("kept")))
     assert kept_share[1] > 0.995 and kept_share[0] < 0.02
 
 
@@ -53,7 +54,8 @@ def test_the_forest_isolates_a_value_that_no_training_point_has():
 
 @pytest.mark.parametrize("labels", [[], [(0, 1), (1, None), (None, 0)], [(0, 0), (0, 0)]], ids=str)
 def test_without_both_kinds_of_label_the_rules_alone_decide(documents_of, frame, labels):
-    documents = documents_of([prose(80, 1), prose(80, 1), prose(80, 2) + " ###" * 2, *ODD_TEXTS], [0, 0, None, *range(1, 12)])
+    texts = [prose(80, 1), prose(80, 1), prose(80, 2) + " ###" * 2, *ODD_TEXTS]
+    documents = documents_of(texts, ids=[0, 0, None, *range(1, len(ODD_TEXTS) + 1)])
     kept = fit_quality_filter(documents, frame("doc_id long, quality int", labels)).apply(documents)
     assert kept.columns == documents.columns
     assert_rows(kept.select("doc_id"), [(0,), (0,), (None,)])

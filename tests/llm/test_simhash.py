@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def least_reachable(nodes, pairs) -> dict[int, int]:
 
 
 def brute_force(prints: dict[int, int]) -> dict[int, int]:
-    near = ((one, other) for one in prints for other in prints if ((prints[one] ^ prints[other]) % 2**64).bit_count() <= 4)
+    pairs = combinations(prints, 2)
+    near = ((one, other) for one, other in pairs if ((prints[one] ^ prints[other]) % 2**64).bit_count() <= 4)
     return least_reachable(prints, near)
 
 
@@ -60,7 +62,7 @@ def test_links_lose_no_connection_in_crowded_buckets(frame, monkeypatch, suppose
 
 
 def test_components_of_a_long_path_and_a_star(frame, any_size):
-    pairs = [*((node, node + 1) for node in range(200)), *((1000, node) for node in range(1001, 1300)), (-1, -2), (7, 7)]
+    pairs = [*pairwise(range(201)), *((1000, node) for node in range(1001, 1300)), (-1, -2), (7, 7)]
     labelled = connected_components(frame("a long, b long", pairs)).groupBy("label").agg({"node": "min", "*": "count"})
     assert_rows(labelled.select("min(node)", "count(1)"), [(0, 201), (1000, 300), (-2, 2)])
 
