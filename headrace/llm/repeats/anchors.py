@@ -16,23 +16,23 @@ from xxhash import xxh64_intdigest
 
 from headrace.llm import batches
 
-# An anchor that more documents have is crowded, and its windows are not all sent to one place.
+# An anchor that more documents have gets several routes. Such routes are partial, and are told by being negative.
 MAX_DOCUMENTS = 1000
-CROWDED = -1
 
 # The anchors within this many bytes of a block share a route.
-ROUTE_BYTES = 128
+ROUTE_BYTES = 1024
 
 _SCAN_BYTES = 1 << 16
+_LOW_BITS = np.iinfo(np.int64).max
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
-_SIGHTING = np.dtype([("anchor", "<u4"), ("place", "<u4"), ("documents", "<u2")])
+_SIGHTING = np.dtype([("anchor", "<u4"), ("place", "<u2"), ("documents", "<u2")])
 _ANSWER = np.dtype([("anchor", "<u8"), ("route", "<i8")])
 
 
 @dataclass(frozen=True)
 class Runs:
-    """Stretches of consecutive windows of one text that have the same anchor, by the offsets where the windows start."""
+    """Stretches of consecutive windows of one text that have the same anchor, by the offsets of the windows."""
 
     anchors: np.ndarray
     starts: np.ndarray
@@ -67,7 +67,7 @@ def report_sightings(runs: Runs, block: int) -> pa.Table:
     documents = np.diff(np.searchsorted(batches.run_starts(anchors, runs.texts[order]), np.append(firsts, len(order))))
     sightings = np.empty(len(firsts), _SIGHTING)
     sightings["anchor"], sightings["place"] = anchors[firsts], runs.starts[order[firsts]] // ROUTE_BYTES
-    sightings["documents"] = np.minimum(documents, MAX_DOCUMENTS + 1)
+    sightings["documents"] = np.minimum(documents, np.iinfo(np.uint16).max)
     buckets, packed = _pack(anchors[firsts] >> 32, sightings)
     return pa.table({"bucket": buckets, "block": np.full(len(buckets), block), "packed": packed})
 
@@ -79,14 +79,16 @@ def route_shared(reports: pa.Table) -> pa.Table:
     blocks = np.repeat(reports["block"].to_numpy(), np.diff(offsets) // _SIGHTING.itemsize)
     anchors, numbers = batches.distinct(pa.array(sightings["anchor"].copy()))
     documents = np.bincount(numbers, sightings["documents"])
-    routes = np.full(len(anchors), np.iinfo(np.int64).max)
-    np.minimum.at(routes, numbers, blocks << 32 | sightings["place"])
-    routes[documents > MAX_DOCUMENTS] = CROWDED
+    places = np.full(len(anchors), np.iinfo(np.int64).max)
+    np.minimum.at(places, numbers, blocks << 16 | sightings["place"])
     shared = np.flatnonzero(documents[numbers] > 1)
+    blocks, numbers = blocks[shared], numbers[shared]
+    # Rounded to a power of two, the number of routes is mostly the same for neighbouring anchors.
+    ways = 1 << np.ceil(np.log2(documents[numbers] / MAX_DOCUMENTS)).clip(0).astype(np.int64)
     answers = np.empty(len(shared), _ANSWER)
     answers["anchor"] = np.uint64(reports["bucket"][0].as_py() << 32) | sightings["anchor"][shared]
-    answers["route"] = routes[numbers[shared]]
-    return pa.table(_pack(blocks[shared], answers), ["block", "packed"])
+    answers["route"] = np.where(ways > 1, ~(places[numbers] * ways + blocks % ways & _LOW_BITS), places[numbers])
+    return pa.table(_pack(blocks, answers), ["block", "packed"])
 
 
 def routed_stretches(runs: Runs, replies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,8 +104,8 @@ def routed_stretches(runs: Runs, replies: pa.Table) -> tuple[np.ndarray, np.ndar
 
 
 def window_routes(windows: pa.Array) -> np.ndarray:
-    """Routes by the whole content, which spread the windows of a crowded anchor."""
-    return np.fromiter(map(xxh64_intdigest, batches.as_bytes(windows)), np.uint64).view(np.int64)
+    """Routes by the whole content, which spread the different windows of one anchor."""
+    return np.fromiter(map(xxh64_intdigest, batches.as_bytes(windows)), np.uint64).view(np.int64) & _LOW_BITS
 
 
 def _least_hashes(data: np.ndarray, window: int) -> np.ndarray:

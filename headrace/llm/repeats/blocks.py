@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +9,10 @@ import pyarrow as pa
 
 from headrace.llm import batches
 from headrace.llm.repeats import anchors
-from headrace.llm.repeats.passages import covered_stretches, judge_windows
+from headrace.llm.repeats.passages import PASSAGES, even_parts, excerpts
 
-# The most windows in a passage. Longer passages overlap less, but take more rounds to index.
-PASSAGE_WINDOWS = 80
-
-_CROWDED_PER_INDEX = 8192
+# The most windows that travel as one passage.
+PASSAGE_WINDOWS = 2048
 
 
 @dataclass(frozen=True)
@@ -37,14 +34,17 @@ class Block:
         return anchors.report_sightings(anchors.find_runs(self.data, self.offsets, self.window, buckets), self.number)
 
     def passages(self, replies: pa.Table, buckets: int) -> pa.Table:
-        """The passages that hold all windows with a shared anchor, and marks for those that are settled already."""
+        """The passages that hold all windows with a shared anchor."""
         routes = starts = stops = self.offsets[:0]
         if len(replies):
             runs = anchors.find_runs(self.data, self.offsets, self.window, buckets)
-            routes, starts, stops = self._limit_lengths(*anchors.routed_stretches(runs, replies))
-        is_crowded = routes == anchors.CROWDED
-        routed = self._rows(routes[~is_crowded], starts[~is_crowded], stops[~is_crowded])
-        return pa.concat_tables([routed, *self._thin_out(starts[is_crowded], stops[is_crowded])])
+            routes, starts, stops = anchors.routed_stretches(runs, replies)
+        owners, starts, stops = even_parts(starts, stops + self.window - 1, self.window, PASSAGE_WINDOWS)
+        ranked_ids = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
+        docs = ranked_ids[np.searchsorted(self.offsets, starts, "right") - 1]
+        content = excerpts(self.data, starts, stops)
+        columns = [routes[owners], np.full(len(docs), self.number), docs, starts, stops, content]
+        return pa.table(columns, schema=PASSAGES)
 
     def without(self, marks: pa.Table) -> pa.Table:
         """Per document: its size, its maximal removed `spans`, and the bytes that are `kept`."""
@@ -60,35 +60,3 @@ class Block:
         kept = batches.cut(self.data[~is_removed], self.offsets - batches.offsets_of(stops - starts)[span_offsets])
         columns = [self.doc_ids, np.diff(self.offsets), batches.lists(spans, span_offsets), kept]
         return pa.table(columns, ["doc_id", "n_bytes", "spans", "kept"])
-
-    def _limit_lengths(self, routes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Cut stretches of windows into even parts, and give the bytes that each part covers."""
-        parts = -((starts - stops) // PASSAGE_WINDOWS)
-        owners, numbers = batches.owners_of(parts), batches.ranges(np.zeros_like(parts), parts)
-        firsts, ends = (starts[owners] + (stops - starts)[owners] * (numbers + side) // parts[owners] for side in (0, 1))
-        return routes[owners], firsts, ends + self.window - 1
-
-    def _thin_out(self, starts: np.ndarray, stops: np.ndarray) -> Iterator[pa.Table]:
-        """Index crowded passages here first. Only the windows that nothing here precedes travel on, each by itself."""
-        for first in range(0, len(starts), _CROWDED_PER_INDEX):
-            origins, ends = (side[first : first + _CROWDED_PER_INDEX] for side in (starts, stops))
-            owners, shifts, is_repeat = judge_windows(self._bytes(origins, ends), self._docs(origins), self.window)
-            marked, lows, highs = covered_stretches(owners[is_repeat], shifts[is_repeat], self.window)
-            lows, highs = origins[marked] + lows, origins[marked] + highs
-            yield self._rows(self.number << 32 | lows, lows, highs, are_marks=True)
-            open_starts = (origins[owners] + shifts)[~is_repeat]
-            routes = anchors.window_routes(self._bytes(open_starts, open_starts + self.window))
-            yield self._rows(routes, open_starts, open_starts + self.window)
-
-    def _rows(self, routes: np.ndarray, starts: np.ndarray, stops: np.ndarray, are_marks: bool = False) -> pa.Table:
-        content = pa.nulls(len(starts), pa.binary()) if are_marks else self._bytes(starts, stops)
-        columns = [routes, np.full(len(starts), self.number), self._docs(starts), starts, stops, content]
-        return pa.table(columns, ["route", "block", "doc", "start", "stop", "bytes"])
-
-    def _bytes(self, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
-        text = self.data.data
-        return pa.array([text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
-
-    def _docs(self, starts: np.ndarray) -> np.ndarray:
-        ranked = self.doc_ids.fill_null(np.iinfo(np.int64).max).to_numpy()
-        return ranked[np.searchsorted(self.offsets, starts, "right") - 1]

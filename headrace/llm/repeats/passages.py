@@ -12,62 +12,92 @@ import numpy as np
 import pyarrow as pa
 
 from headrace.llm import batches
+from headrace.llm.repeats.anchors import window_routes
 from headrace.llm.repeats.collection import index_collection
 
-PASSAGE_COLUMNS = "route long, block long, doc long, start long, stop long, bytes binary"
-MARK_COLUMNS = "block long, start long, stop long"
+PASSAGES = pa.schema(dict.fromkeys(("route", "block", "doc", "start", "stop"), pa.int64()) | {"bytes": pa.binary()})
 
-# An index of this many passages fits a processor's cache.
-PASSAGES_PER_INDEX = 2048
+# The most windows in an indexed string. Longer strings overlap less, but take more rounds.
+STRING_WINDOWS = 80
 
-
-def judge_windows(passages: pa.Array, docs: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all windows of all passages: the passage, the offset in it, and whether a smaller document has it too.
-
-    Equal windows are the suffixes of an interval of the index in which all common prefixes reach the window's length.
-    """
-    strings, string_of = batches.distinct(passages)
-    data, offsets = batches.flatten(strings)
-    least_doc = np.full(len(strings), np.iinfo(np.int64).max)
-    np.minimum.at(least_doc, string_of, docs)
-
-    index = index_collection(data, offsets)[len(strings) :]
-    intervals = np.flatnonzero(index["common"] < window)
-    first_holder = np.repeat(least_doc, np.diff(offsets))
-    per_interval = np.minimum.reduceat(first_holder[index["offset"]], intervals)
-    first_holder[index["offset"]] = np.repeat(per_interval, np.diff(intervals, append=len(index)))
-
-    counts = np.diff(offsets)[string_of] - window + 1
-    owners, shifts = batches.owners_of(counts), batches.ranges(np.zeros_like(counts), counts)
-    return owners, shifts, first_holder[offsets[string_of][owners] + shifts] < docs[owners]
+# An index of about this many bytes of different passages fits a processor's cache.
+INDEX_BYTES = 100_000
 
 
 def mark_repeats(rows: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Turn passages that are sorted by route and document into marks, and pass on the marks among them.
 
-    A passage depends only on those before it, so a route may go on in the next index, which then also gets the first
-    holder of each of its passages so far.
+    A passage depends only on those before it, so a route may go on in the next batch, which is then joined by the
+    first holder of each of the route's passages so far.
     """
     earlier = []
     for batch in rows:
-        yield batch.filter(batch["bytes"].is_null()).select(["block", "start", "stop"])
-        arrived = batch.filter(batch["bytes"].is_valid())
-        for first in range(0, len(arrived), PASSAGES_PER_INDEX):
-            passages = pa.concat_batches([*earlier, arrived[first : first + PASSAGES_PER_INDEX]])
-            sizes = np.diff(batches.run_starts(passages["route"].to_numpy()), append=len(passages))
-            yield _marks(passages.filter(np.repeat(sizes > 1, sizes)), window)
-            last_route = passages[len(passages) - sizes[-1] :]
+        yield batch.filter(batch["bytes"].is_null())
+        passages = pa.concat_batches([*earlier, batch.filter(batch["bytes"].is_valid())])
+        routes = passages["route"].to_numpy()
+        edges = np.append(batches.run_starts(routes), len(routes))
+        firsts = np.unique(batches.distinct(passages["bytes"])[1], return_index=True)[1]
+        needs_index = np.repeat(np.diff(edges) > 1, np.diff(edges)) | (routes < 0)
+        lengths = np.diff(batches.flatten(passages["bytes"])[1])
+        sizes = np.bincount(firsts, minlength=len(routes)) * lengths * needs_index
+        for first, stop in batches.bounded_runs(batches.sums_between(sizes, edges), INDEX_BYTES):
+            chosen = slice(edges[first], edges[stop])
+            yield from _judge(passages[chosen].filter(needs_index[chosen]), window)
+        if len(routes):
+            last_route = passages[edges[-2] :]
             earlier = [last_route.take(np.unique(batches.distinct(last_route["bytes"])[1], return_index=True)[1])]
 
 
-def covered_stretches(owners: np.ndarray, shifts: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Join the consecutive ones among sorted windows: the passage, start and stop of the bytes that they cover."""
-    firsts = batches.run_starts(owners, shifts - np.arange(len(shifts)))
-    return owners[firsts], shifts[firsts], shifts[firsts] + np.diff(firsts, append=len(shifts)) + window - 1
+def even_parts(starts: np.ndarray, stops: np.ndarray, window: int, most: int) -> tuple[np.ndarray, ...]:
+    """Cut stretches of bytes into overlapping parts of up to `most` windows: each part's stretch, start and stop."""
+    windows = stops - starts - window + 1
+    counts = -(-windows // most)
+    owners, numbers = batches.owners_of(counts), batches.ranges(np.zeros_like(counts), counts)
+    firsts, ends = (starts[owners] + windows[owners] * (numbers + side) // counts[owners] for side in (0, 1))
+    return owners, firsts, ends + window - 1
+
+
+def excerpts(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    text = data.tobytes()
+    return pa.array([text[start:stop] for start, stop in zip(starts.tolist(), stops.tolist())], pa.binary())
 
 
-def _marks(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    owners, shifts, is_repeat = judge_windows(passages["bytes"], passages["doc"].to_numpy(), window)
-    owners, starts, stops = covered_stretches(owners[is_repeat], shifts[is_repeat], window)
-    origins = passages["start"].to_numpy()[owners]
-    return pa.record_batch({"block": passages["block"].take(owners), "start": origins + starts, "stop": origins + stops})
+def _judge(passages: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
+    """Marks for the repeated windows. A partial route has not seen all, so its other windows travel on singly."""
+    data, offsets = batches.flatten(passages["bytes"])
+    routes, blocks, docs, origins = (passages[name].to_numpy() for name in ("route", "block", "doc", "start"))
+    string_owners, starts, stops = even_parts(offsets[:-1], offsets[1:], window, STRING_WINDOWS)
+    counts = stops - starts - window + 1
+    owners, places = np.repeat(string_owners, counts), batches.ranges(starts, counts)
+    is_repeat = _first_holders(excerpts(data, starts, stops), docs[string_owners], window) < docs[owners]
+
+    def rows(firsts: np.ndarray, lengths: np.ndarray | int, onward: np.ndarray, content: pa.Array) -> pa.RecordBatch:
+        own = owners[firsts]
+        begins = origins[own] + places[firsts] - offsets[own]
+        return pa.record_batch([onward, blocks[own], docs[own], begins, begins + lengths, content], schema=PASSAGES)
+
+    repeats = np.flatnonzero(is_repeat)
+    runs = batches.run_starts(places[repeats] - np.arange(len(repeats)))
+    lengths = np.diff(runs, append=len(repeats)) + window - 1
+    yield rows(repeats[runs], lengths, blocks[owners[repeats[runs]]], pa.nulls(len(runs), pa.binary()))
+    undecided = np.flatnonzero(~is_repeat & (routes[owners] < 0))
+    windows = excerpts(data, places[undecided], places[undecided] + window)
+    yield rows(undecided, window, window_routes(windows), windows)
+
+
+def _first_holders(texts: pa.Array, docs: np.ndarray, window: int) -> np.ndarray:
+    """For all windows of all texts in turn, the least document that has the window.
+
+    Equal windows begin the suffixes of an interval of the index in which all common prefixes reach the window's length.
+    """
+    strings, string_of = batches.distinct(texts)
+    data, offsets = batches.flatten(strings)
+    least_doc = np.full(len(strings), np.iinfo(np.int64).max)
+    np.minimum.at(least_doc, string_of, docs)
+
+    index = index_collection(data, offsets)[len(strings) :]
+    intervals = np.flatnonzero(index["common"] < window)
+    holders = np.repeat(least_doc, np.diff(offsets))
+    per_interval = np.minimum.reduceat(holders[index["offset"]], intervals)
+    holders[index["offset"]] = np.repeat(per_interval, np.diff(intervals, append=len(index)))
+    return holders[batches.ranges(offsets[string_of], np.diff(offsets)[string_of] - window + 1)]

@@ -8,18 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.functions.columns import quoted
 from headrace.llm.batches import utf8
 from headrace.llm.repeats.anchors import route_shared
-from headrace.llm.repeats.blocks import PASSAGE_WINDOWS, Block
+from headrace.llm.repeats.blocks import Block
 from headrace.llm.repeats.collection import MAX_LENGTH
-from headrace.llm.repeats.passages import MARK_COLUMNS, PASSAGE_COLUMNS, mark_repeats
+from headrace.llm.repeats.passages import PASSAGES, STRING_WINDOWS, mark_repeats
 from headrace.session import task_count
 from headrace.storage.scratch import measure
 
 BLOCK_BYTES = 4 << 20
-WINDOW_RANGE = range(8, MAX_LENGTH - PASSAGE_WINDOWS + 2)
+BLOCKS_PER_TASK = 16
+WINDOW_RANGE = range(8, MAX_LENGTH - STRING_WINDOWS + 2)
 
 _RESULT_COLUMNS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
@@ -38,22 +40,23 @@ def remove_repeats(documents: DataFrame, window: int = 50, doc_id: str = "doc_id
     texts = documents.select(F.col(quoted(doc_id)).cast("long").alias("doc_id"), utf8(text).alias("text"))
     size = measure(documents, size=f"coalesce(sum(octet_length({quoted(text)})), 0)")["size"]
     count = max(task_count(documents.sparkSession), size // BLOCK_BYTES)
+    tasks = max(task_count(documents.sparkSession), count // BLOCKS_PER_TASK)
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), count))
 
     def by(rows: DataFrame, key: str) -> GroupedData:
         """Always the same partitioning, so that Spark shuffles the documents once for all three uses."""
-        return rows.repartition(count, key).groupBy(key)
+        return rows.repartition(tasks, key).groupBy(key)
 
     sightings = by(dealt, "block").applyInArrow(
         lambda rows: Block.of(rows, window).sightings(count), "bucket long, block long, packed binary"
     )
     replies = by(sightings, "bucket").applyInArrow(route_shared, "block long, packed binary")
-    passages = by(dealt, "block").cogroup(by(replies, "block"))
-    marks = (
-        passages.applyInArrow(lambda rows, own: Block.of(rows, window).passages(own, count), PASSAGE_COLUMNS)
-        .repartition(count, "route")
-        .sortWithinPartitions("route", "doc")
-        .mapInArrow(lambda rows: mark_repeats(rows, window), MARK_COLUMNS)
-    )
-    marked = by(dealt, "block").cogroup(by(marks, "block"))
+    answered = by(dealt, "block").cogroup(by(replies, "block"))
+    schema = from_arrow_schema(PASSAGES)
+    found = answered.applyInArrow(lambda rows, own: Block.of(rows, window).passages(own, count), schema)
+    # The second round settles the windows that partial routes leave open.
+    for _ in range(2):
+        in_order = found.repartition(tasks, "route").sortWithinPartitions("route", "doc")
+        found = in_order.mapInArrow(lambda rows: mark_repeats(rows, window), schema)
+    marked = by(dealt, "block").cogroup(by(found.select("block", "start", "stop"), "block"))
     return marked.applyInArrow(lambda rows, own: Block.of(rows, window).without(own), _RESULT_COLUMNS)
