@@ -74,15 +74,24 @@ class Bucket:
 def list_files(spark: SparkSession, bucket: Bucket, *globs: str) -> DataFrame:
     """One row per file that matches any of `globs`, by default every file, as the bucket is now. None is opened."""
     globs = globs or (DEFAULT_GLOB,)
-    folders = spark.range(1, numPartitions=1).select(F.lit(fixed_folder(*globs)).alias(PATH))
+    return finish_listing(start_listing(spark.range(1, numPartitions=1), bucket, *globs), bucket, *globs)
+
+
+def start_listing(triggers: DataFrame, bucket: Bucket, *globs: str) -> DataFrame:
+    """For each row of `triggers`, which may be a stream, the entries that one task finds from the top folder down."""
+    return _walked(triggers.select(F.lit(fixed_folder(*globs)).alias(PATH)), bucket)
+
+
+def finish_listing(walked: DataFrame, bucket: Bucket, *globs: str) -> DataFrame:
+    """The matching files among the entries of `start_listing`, and in the folders that it has handed back."""
     found = []
     while True:
-        walked = folders.mapInArrow(partial(_entry_batches, bucket, FOLDERS_PER_TASK), from_arrow_schema(_ENTRY_SCHEMA))
         entries, measured = materialize_measured(walked, handed_back="count_if(size_bytes IS NULL)")
         found.append(entries.where("size_bytes IS NOT NULL"))
         if not measured["handed_back"]:
             break
-        folders = entries.where("size_bytes IS NULL").repartition(min(measured["handed_back"], task_count(spark)))
+        tasks = min(measured["handed_back"], task_count(entries.sparkSession))
+        walked = _walked(entries.where("size_bytes IS NULL").repartition(tasks), bucket)
     return (
         reduce(DataFrame.unionByName, found)
         .where(matches_glob(F.col(PATH), *globs))
@@ -96,6 +105,10 @@ def list_files(spark: SparkSession, bucket: Bucket, *globs: str) -> DataFrame:
     )
 
 
+def _walked(folders: DataFrame, bucket: Bucket) -> DataFrame:
+    return folders.mapInArrow(partial(_entry_batches, bucket, FOLDERS_PER_TASK), from_arrow_schema(_ENTRY_SCHEMA))
+
+
 def _entry_batches(bucket: Bucket, allowance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for entries in batched(_walk(bucket, batch[PATH].to_pylist(), allowance), _ENTRIES_PER_BATCH):

@@ -65,11 +65,12 @@ class FileRecords:
         rejects, damaged = _faulty(self._judged(pieces))
         if damaged is not None:
             pieces = replace(pieces, rows=damaged.remove_from(pieces.rows))
-        return _extract(self._judged(pieces), rejects)
+        is_good = f"IF({_IS_DAMAGE}, raise_error({PATH} || ' changed while it was being loaded'), _fault IS NULL)"
+        return Extract(self._judged(pieces).where(is_good).drop("_fault", "_text"), rejects)
 
     def _judged(self, pieces: Pieces) -> DataFrame:
         if self.file_format == "jsonl":
-            return typed_lines(self._decode(pieces, decoders.text_lines, {}), self.columns)
+            return _typed_lines(self._decode(pieces, decoders.text_lines, {}), self.columns)
         if self.file_format == "csv":
             texts = dict.fromkeys(self.columns, pa.string())
             return _typed_fields(self._decode(pieces, partial(decoders.csv_records, self.columns), texts), self.columns)
@@ -82,7 +83,7 @@ class FileRecords:
         return pieces.spread().mapInArrow(work, from_arrow_schema(schema))
 
 
-def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def _typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Read the JSON line in `_text` into `columns`, skipping blank lines. `_fault` says why a line is bad."""
     filled = lines.where(f"_fault IS NOT NULL OR _text RLIKE {sql_text(r'[^ \t\r]')}")
     values = {name: documents.typed_sql("_doc", (name,), value_type) for name, value_type in columns.items()}
@@ -92,7 +93,7 @@ def typed_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def _typed_fields(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Like `typed_lines`, for CSV records whose columns hold text of the right syntax."""
+    """Like `_typed_lines`, for CSV records whose columns hold text of the right syntax."""
     given = {name: quoted(name) for name in columns}
     values = given | {name: f"try_cast({given[name]} AS {kind})" for name, kind in columns.items() if kind in SYNTAX}
     return _checked(records, "NULL", values, given)
@@ -112,11 +113,6 @@ def _checked(records: DataFrame, fault: str, values: Mapping[str, str], given: M
     )
 
 
-def split_faults(records: DataFrame) -> Extract:
-    """Part the good ones of judged lines from the rest. `records` is read twice."""
-    return _extract(records, _faulty(records)[0])
-
-
 def _faulty(records: DataFrame) -> tuple[DataFrame | None, Keys | None]:
     """The rejects and the paths of the damaged files, if there are any. A damaged file gives a single reject."""
     faulty = records.where("_fault IS NOT NULL").select(PATH, "_fault", "_text")
@@ -125,8 +121,3 @@ def _faulty(records: DataFrame) -> tuple[DataFrame | None, Keys | None]:
     if damaged is not None:
         faulty = damaged.remove_from(faulty).unionByName(damaged.rows.dropDuplicates([PATH]))
     return as_rejects(faulty, reason="_fault", origin=PATH, record="_text") if measured["faults"] else None, damaged
-
-
-def _extract(records: DataFrame, rejects: DataFrame | None) -> Extract:
-    is_good = f"IF({_IS_DAMAGE}, raise_error({PATH} || ' changed while it was being loaded'), _fault IS NULL)"
-    return Extract(records.where(is_good).drop("_fault", "_text"), rejects)
