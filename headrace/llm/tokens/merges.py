@@ -106,24 +106,25 @@ class _Seams:
     """Which tokens may follow which: those between which no merge applies while the two are being built."""
 
     def __init__(self, halves: Sequence[tuple[int, int]], alphabetical: Sequence[int]) -> None:
-        self._left, self._right = np.array([*zip(range(_BYTES), range(_BYTES)), *halves]).T.copy()
+        self._left, self._right = np.array([*zip(range(_BYTES), range(_BYTES)), *halves], np.int32).T.copy()
         # Each part that is a token's first for a while, until the merge that makes it part of a longer one.
         stages = [(np.arange(len(alphabetical)), np.array(alphabetical), np.full(len(alphabetical), _NEVER - 1))]
         while len(stages[-1][0]):
             ranks, parts, _ = stages[-1]
             is_merged = parts >= _BYTES
             stages.append((ranks[is_merged], self._left[parts[is_merged]], parts[is_merged]))
-        self._ranks, self._first_parts, self._until = map(np.concatenate, zip(*stages))
+        self._ranks, self._first_parts, until = map(np.concatenate, zip(*stages))
+        self._until = until.astype(np.int32)
 
     def followers(self, token: int | None) -> int:
         """One bit for each token, in alphabetical order. At the start of a word, which is `None`, all may stand."""
-        joined_at = np.full(len(self._left), _NEVER)
+        joined_at = np.full(len(self._left), _NEVER, np.int32)
         last_part, until = token, len(self._left)
         while last_part is not None:
             merges = np.flatnonzero(self._left[_BYTES:until] == last_part) + _BYTES
-            np.minimum.at(joined_at, self._right[merges], merges)
+            np.minimum.at(joined_at, self._right[merges], merges.astype(np.int32))
             last_part, until = self._right[last_part] if last_part >= _BYTES else None, last_part
         allowed = np.ones(len(self._left), bool)
         # Of two places for one merge the left goes first, so the seam wins a tie with the second token.
-        allowed[self._ranks[joined_at[self._first_parts] <= self._until]] = False
+        allowed[self._ranks[joined_at.take(self._first_parts) <= self._until]] = False
         return int.from_bytes(np.packbits(allowed, bitorder="little"), "little")
