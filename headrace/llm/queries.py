@@ -28,6 +28,7 @@ NEIGHBOURS = 20
 QUERY_STRIDE = 20
 REPEAT_BYTES = 50
 SHARDS = 16
+SMALL_FILE_BYTES = 128 << 20
 
 NEAR_DUPLICATES = SimHash(shingle_words=4, radius=4)
 TRAINING_MIX = Mixture(cycling_weights(1, 2, 3), share=1.0, max_passes=3)
@@ -35,7 +36,7 @@ TRAINING_MIX = Mixture(cycling_weights(1, 2, 3), share=1.0, max_passes=3)
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find the personal data in each document: counts and a digest of the base spans, and a list of all spans."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_spread(spark, sf_dir, "documents")
     found = SpanClassifier.fit(documents).find(documents)
     base = F.filter("spans", lambda span: span["is_base"])
 
@@ -55,7 +56,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count each document's byte-level BPE tokens, and flag those that exceed the context length."""
-    counts = count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
+    counts = count_tokens(read_spread(spark, sf_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
@@ -68,13 +69,13 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again, and give digests of both."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_spread(spark, sf_dir, "documents")
     return encode_pieces(documents, tokenizer_path(PIECE_MODEL), with_decoded=True).select(*piece_digests())
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document's rule statistics, and whether the rules and the isolation forest keep it."""
-    documents = read_table(spark, sf_dir, "documents")
+    documents = read_spread(spark, sf_dir, "documents")
     judged = fit_quality_filter(documents, read_table(spark, sf_dir, "labels")).judge(documents)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
@@ -82,7 +83,7 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Extract each page's article with the template that its host's pages have in common."""
-    pages = read_table(spark, sf_dir, "pages")
+    pages = read_spread(spark, sf_dir, "pages")
     return extract_main_text(pages, deduce_templates(pages)).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -99,7 +100,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Give each document's SimHash fingerprint and the least id among its near duplicates."""
-    groups = NEAR_DUPLICATES.groups(read_table(spark, sf_dir, "documents"))
+    groups = NEAR_DUPLICATES.groups(read_spread(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -123,6 +124,14 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     return assigned.selectExpr("doc_id", "size", "text_crc32", *placement)
 
 
+def read_spread(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """A table whose rows are costly to work on. A single small file may be one row group, and so would be one task."""
+    table = read_table(spark, sf_dir, name)
+    if len(table.inputFiles()) > 1 or table.where(f"_metadata.file_size <= {SMALL_FILE_BYTES}").isEmpty():
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism)
+
+
 def piece_digests() -> list[Column]:
     """`doc_id`, and a count and digests of what `encode_pieces` gives with the decoded text."""
     return [
