@@ -13,7 +13,7 @@ from headrace.jobs.inputs import read_table
 from headrace.llm.pieces import encode_pieces
 from headrace.llm.pii import SpanClassifier
 from headrace.llm.quality import fit_quality_filter
-from headrace.llm.queries import NEAR_DUPLICATES, PIECE_MODEL, TRAINING_MIX, piece_digests, tokenizer_path
+from headrace.llm.queries import NEAR_DUPLICATES, PIECE_MODEL, TRAINING_MIX, piece_digests, read_spread, tokenizer_path
 from headrace.storage.scratch import materialize
 
 
@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`. Each result is written to the shared folder and read from there."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
