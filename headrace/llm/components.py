@@ -1,38 +1,71 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 In each round every node joins the member of its neighbourhood with the least hash. That removes a constant share of
-the nodes in expectation, whatever the graph's shape, and never adds a link.
+the nodes in expectation, whatever the graph's shape, and never adds a link. Before that, each task turns the links
+that it holds into stars around their least hash, so that what one task sees connected contracts in a single round.
 """
 
 from __future__ import annotations
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import batched, count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headrace.llm.sizing import sized_for
 from headrace.operators.joins import broadcast_if_small
-from headrace.storage.scratch import materialize_measured
+from headrace.storage.scratch import materialize, materialize_measured
+
+_BATCHES_AT_ONCE = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the links between the columns `a` and `b`, with a `label` that only its component shares.
+    """Each `node` of the links between the integers `a` and `b`, with a `label` that only its component shares.
 
     A link from a node to itself is ignored. Each round is written to the shared folder, so that it survives executors.
     """
     labels = None
     for round_number in count():
-        ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, found = materialize_measured(ordered.distinct(), links="count(*)")
+        links, found = materialize_measured(links.where("a != b").select("a", "b"), links="count(*)")
         if not found["links"]:
             return links.toDF("node", "label") if labels is None else labels
-        leaders = broadcast_if_small(_leaders(links, round_number))
+        ordered = sized_for(links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), found["links"])
+        ranked = ordered.select("a", "b", *(_rank(end, round_number).alias(f"rank_{end}") for end in "ab"))
+        stars = materialize(ranked.mapInArrow(_as_stars, "a long, b long"))
+        leaders = broadcast_if_small(sized_for(_leaders(stars, round_number), found["links"]))
         labels = leaders if labels is None else _follow(labels, "label", leaders)
-        links = _follow(_follow(links, "a", leaders), "b", leaders)
+        links = _follow(_follow(stars, "a", leaders), "b", leaders)
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Given each place's least connected place, the same once the pairs of places are connected too."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _rank(node: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), node)
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _BATCHES_AT_ONCE):
+        ends, ranks = np.array(pa.Table.from_batches(some).columns).reshape(2, -1)
+        # The hash of one 64-bit integer is one-to-one, so ranks tell nodes apart.
+        _, firsts, places = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes = ends[firsts]
+        centres = nodes[unite(np.arange(len(nodes)), *places.reshape(2, -1))]
+        yield pa.record_batch([nodes[nodes != centres], centres[nodes != centres]], ["a", "b"])
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+    ranked = [F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("node")) for end in "ab"]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer.node", "offer.rank").alias("label"))
 

@@ -12,6 +12,7 @@ from headrace.llm.batches import map_slices, utf8
 from headrace.llm.components import connected_components
 from headrace.llm.simhash.fingerprints import fingerprints
 from headrace.llm.simhash.links import near_links
+from headrace.llm.sizing import sized_for
 from headrace.operators.joins import broadcast_if_small
 from headrace.storage.scratch import materialize, materialize_measured
 
@@ -59,7 +60,7 @@ class SimHash:
         labels = connected_components(near_links(prints, found["prints"], self.radius)).toDF("fingerprint", "label")
         labelled = prints.join(broadcast_if_small(labels), "fingerprint", "left")
         groups = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("group_first"))
-        firsts = labelled.join(broadcast_if_small(groups), "label", "left").select(
+        firsts = labelled.join(broadcast_if_small(sized_for(groups, found["prints"])), "label", "left").select(
             "fingerprint", F.coalesce("group_first", "first").alias("first")
         )
         return rows.join(firsts, "fingerprint").withColumn("doc_id", F.col("identity.doc_id"))

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.llm.batches import run_starts
+from headrace.llm.components import unite
 from headrace.llm.simhash.slices import near_pairs
+from headrace.llm.sizing import sized_for
 from headrace.operators.joins import broadcast_if_small
 
 # Bands are made narrow enough for a bucket of unrelated fingerprints to hold at most this many.
@@ -27,18 +29,18 @@ PART_SIZE = 4096
 
 def near_links(prints: DataFrame, count: int, radius: int) -> DataFrame:
     """Links `a`, `b` that connect the `count` distinct values of `fingerprint` just as all near pairs would."""
-    masks = F.array(*(F.lit(mask).cast("long") for mask in band_masks(count, radius)))
-    members = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
+    masks = [F.lit(mask).cast("long") for mask in band_masks(count, radius)]
+    members = prints.select("fingerprint", F.explode(F.array(masks)).alias("mask")).select(
         "fingerprint", F.xxhash64("mask", F.expr("fingerprint & mask")).alias("bucket")
     )
     parts = members.groupBy("bucket").agg(F.ceil(F.count("*") / PART_SIZE).alias("parts"))
     tiles = (
-        members.join(broadcast_if_small(parts.where("parts > 1")), "bucket", "left")
+        members.join(broadcast_if_small(sized_for(parts.where("parts > 1"), count * len(masks))), "bucket", "left")
         .fillna({"parts": 1})
         .selectExpr("*", "pmod(xxhash64(fingerprint), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
         .selectExpr("xxhash64(bucket, least(part, other), greatest(part, other)) AS tile", "fingerprint")
     )
-    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    in_order = sized_for(tiles.repartition("tile"), count * len(masks)).sortWithinPartitions("tile")
     return in_order.mapInArrow(lambda rows: (_link(*part, radius) for part in _whole_tiles(rows)), "a long, b long")
 
 
@@ -67,15 +69,5 @@ def _link(tiles: np.ndarray, prints: np.ndarray, radius: int) -> pa.RecordBatch:
     places = np.arange(len(prints))
     roots = places.copy()
     for left, right in near_pairs(prints, places + 1, np.searchsorted(tiles, tiles, "right"), radius):
-        roots = _unite(roots, left, right)
+        roots = unite(roots, left, right)
     return pa.record_batch([prints[roots != places], prints[roots[roots != places]]], ["a", "b"])
-
-
-def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Each place's least connected place, once the pairs are connected too."""
-    while (apart := roots[left] != roots[right]).any():
-        left, right = roots[left[apart]], roots[right[apart]]
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots

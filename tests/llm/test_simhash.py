@@ -61,7 +61,8 @@ def test_links_lose_no_connection_in_crowded_buckets(frame, monkeypatch, suppose
     assert least_reachable(prints, found) == brute_force(dict(zip(prints, prints)))
 
 
-def test_components_of_a_long_path_and_a_star(frame, any_size):
+def test_components_of_a_long_path_and_a_star(frame, any_size, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     pairs = [*pairwise(range(201)), *((1000, node) for node in range(1001, 1300)), (-1, -2), (7, 7)]
     labelled = connected_components(frame("a long, b long", pairs)).groupBy("label").agg({"node": "min", "*": "count"})
     assert_rows(labelled.select("min(node)", "count(1)"), [(0, 201), (1000, 300), (-2, 2)])
