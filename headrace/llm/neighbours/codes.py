@@ -36,6 +36,7 @@ class OneBitCodes:
     seed: int = 0
 
     def encode(self, rows: pa.Table) -> pa.Table:
+        """One row of `BLOCK_COLUMNS` for the rows of one block."""
         vectors = _matrix(rows)
         centre = (vectors / len(vectors)).sum(axis=0)
         turned, size = _scaled((vectors - centre) @ self._rotation(len(centre)))
@@ -54,10 +55,13 @@ class OneBitCodes:
         return pa.table(keys | {name: [values.tobytes()] for name, values in parts.items()})
 
     def search(self, blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
+        """At least the `k` best of the blocks for each of the queries, with exact scores."""
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         for block in blocks.to_pylist() if len(queries) else ():
             found.extend(self._search_block(block, queries["id"].to_numpy(), _matrix(queries), k))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        pairs = pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        best = pairs.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+        return best.rename_columns({"score_max": "score"})
 
     def _rotation(self, dimension: int) -> np.ndarray:
         """Orthonormal rows that pad a vector to whole code words and turn it at random."""

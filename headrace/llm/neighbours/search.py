@@ -45,9 +45,8 @@ class NeighbourSearch:
             .cogroup(asked.groupBy(*tile))
             .applyInArrow(lambda block, rows: codes.search(block, rows, k), "query_id long, vec_id long, score double")
         )
-        best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
     def _in_blocks(self, rows: DataFrame) -> DataFrame:
         usable = rows.select(
