@@ -41,28 +41,29 @@ def count_tokens(
     """
     counter = batches.once_per_worker(documents.sparkSession, TokenCounter, *read_tokenizer(tokenizer_file))
     kept = F.struct(*all_quoted(name for name in keep if name.lower() not in ("n_bytes", "n_tokens")))
-    starts = f"sequence(1, greatest(length(whole), 1), {CHUNK_BYTES})"
-    cuts = let_sql(f"transform({starts}, start -> substr(whole, start, {CHUNK_BYTES}))", whole="text")
-    chunks = (
-        documents.select(kept.alias("kept"), batches.utf8(text).alias("text"))
-        .withColumns({"row": F.monotonically_increasing_id(), "n_bytes": F.length("text").cast("long")})
-        .withColumn("is_whole", F.col("n_bytes") <= CHUNK_BYTES)
-        .select("*", F.posexplode(F.expr(cuts)))
-    )
-    maps = materialize(
-        batches.map_slices(
-            chunks,
-            F.col("col"),
-            lambda *columns: counter().state_maps(*columns),
-            "head binary, n_tokens long, tail binary",
-            keep=["kept", "row", "n_bytes", "is_whole", "pos"],
-            also=["is_whole"],
-        )
+    chunks = _chunks(documents.select(kept.alias("kept"), batches.utf8(text).alias("text")))
+    maps = batches.map_slices(
+        chunks,
+        F.col("chunk"),
+        lambda *columns: counter().state_maps(*columns),
+        "head binary, n_tokens long, tail binary",
+        keep=chunks.drop("chunk").columns,
+        also=["is_whole"],
     )
+    maps = materialize(maps)
     composed = _compose(maps.where("NOT is_whole"), counter)
     return maps.where("is_whole").select(composed.columns).union(composed).select("kept.*", "n_bytes", "n_tokens")
 
 
+def _chunks(texts: DataFrame) -> DataFrame:
+    """Each `chunk` with its `pos` in its `row`, and whether it `is_whole` text."""
+    starts = f"sequence(1, greatest(length(whole), 1), {CHUNK_BYTES})"
+    chunks = let_sql(f"transform({starts}, start -> substr(whole, start, {CHUNK_BYTES}))", whole="text")
+    return texts.selectExpr("*", "monotonically_increasing_id() AS row", "bigint(length(text)) AS n_bytes").selectExpr(
+        "* EXCEPT (text)", f"n_bytes <= {CHUNK_BYTES} AS is_whole", f"posexplode({chunks}) AS (pos, chunk)"
+    )
+
+
 def _compose(maps: DataFrame, counter: Callable[[], TokenCounter]) -> DataFrame:
     """A seam runs from a tail up to the head of the next chunk that has one, through any chunks that are all head."""
     tails_so_far = F.count("tail").over(Window.partitionBy("row").orderBy("pos"))
@@ -108,10 +109,8 @@ class TokenCounter:
 
     def state_maps(self, chunks: pa.Array, are_whole: pa.Array) -> tuple[Sequence, np.ndarray, Sequence]:
         """Each chunk's head, tokens and tail. A whole text needs neither, and a chunk inside one word has no tail."""
-        heads, middles, tails = zip(*(
-            (None, chunk, None) if is_whole else self._trim(chunk)
-            for chunk, is_whole in zip(batches.as_bytes(chunks), are_whole.to_pylist())
-        ))
+        pairs = zip(batches.as_bytes(chunks), are_whole.to_pylist())
+        heads, middles, tails = zip(*((None, chunk, None) if whole else self._trim(chunk) for chunk, whole in pairs))
         return heads, self.count(pa.array(middles, pa.binary())), tails
 
     def count(self, texts: pa.Array) -> np.ndarray:
