@@ -116,6 +116,12 @@ def path_kinds(records: DataFrame, doc: str, by: Sequence[str] = ()) -> DataFram
     )
 
 
+def top_level_kinds(records: DataFrame, doc: str) -> DataFrame:
+    """The `path` and `kind` of each top-level value."""
+    members = f"SELECT array(key) AS path, {kind_sql('value')} AS kind FROM {{records}}, LATERAL variant_explode({doc})"
+    return records.sparkSession.sql(members, records=records.select(doc))
+
+
 def common_kind() -> Column:
     """An aggregate over `kind`: the one kind there is, double for mixed numbers, and otherwise string."""
     return F.expr(

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, NullType, Str
 
 from headrace.functions.columns import sql_text
 from headrace.functions.documents import field_sql, is_object_sql, items_sql
-from headrace.operators.inference import path_kinds
+from headrace.operators.inference import path_kinds, top_level_kinds
 
 type KeyPath = tuple[str, ...]
 
@@ -90,7 +90,8 @@ def kinds_by_path(records: DataFrame, doc: str, scope: Scope, shape: str | None
 
 
 def _from_values(records: DataFrame, doc: str, scope: Scope) -> Iterator[_Finding]:
-    found = path_kinds(records, doc).where(scope.may_hold_sql("path")).select("path", "kind").distinct()
+    values = path_kinds(records, doc) if scope.nested else top_level_kinds(records, doc)
+    found = values.where(scope.may_hold_sql("path")).select("path", "kind").distinct()
     return ((tuple(row.path), row.kind) for row in found.collect())
 
 
