@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from headrace.operators.normalize import WORD_KEYS
+from headrace.operators.shapes import WORD_KEYS
 from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.reports import Report

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headrace.jobs.inputs import read_table, run_numbers
 from headrace.jobs.outputs import labelled, with_load_seq
 from headrace.operators.feeds import FEED, MARK
-from headrace.operators.normalize import NO_KEYS
+from headrace.operators.shapes import NO_KEYS
 from headrace.plans.connectors import Connectors
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.worker import Worker

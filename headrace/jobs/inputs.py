@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.columns import sql_text
 from headrace.operators.cursor import Cursor
-from headrace.operators.normalize import NO_KEYS, WORD_KEYS, JsonRecords
+from headrace.operators.normalize import JsonRecords
+from headrace.operators.shapes import NO_KEYS, WORD_KEYS
 from headrace.plans.resource import Resource
 from headrace.session import accept_repeated_keys
 from headrace.storage.scratch import measure

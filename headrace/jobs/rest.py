@@ -13,7 +13,8 @@ from headrace.jobs.inputs import KEY_RANGE, SERIES_START, read_table, run_number
 from headrace.jobs.outputs import new_load, with_load_seq
 from headrace.monitoring.requests import page_overlaps, retry_outcomes
 from headrace.operators.cursor import Cursor
-from headrace.operators.normalize import DOC, NO_KEYS, with_child_count
+from headrace.operators.normalize import DOC, with_child_count
+from headrace.operators.shapes import NO_KEYS
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
 from headrace.sources.rest.endpoint import Endpoint

@@ -24,16 +24,11 @@ from headrace.functions.columns import all_quoted, quoted, struct_sql
 from headrace.functions.folding import FOLD_MARK
 from headrace.operators import naming
 from headrace.operators.inference import SEPARATOR
-from headrace.operators.shapes import KeyPath, Scope, Steps, kinds_by_path, split_steps
+from headrace.operators.shapes import ALL_KEYS, NO_KEYS, KeyPath, Scope, Steps, kinds_by_path, split_steps
 
 DOC = "_doc"
 RECORD = "_record"
 
-# Patterns for `JsonRecords.inferred_keys`. The second takes lower-case words, and so no ids, codes or dates.
-ALL_KEYS = "(?s:.*)"
-WORD_KEYS = "[a-z_]+"
-NO_KEYS = "(?!)"
-
 # For a stored type, the inferred types that it can neither hold nor be widened to.
 _MISFITS = {
     "bigint": ("boolean", "string"),
@@ -67,9 +62,9 @@ class JsonRecords:
             raise DefinitionError(f"unknown column types {sorted(unknown)}; choose from {documents.VALUE_TYPES}")
 
     @property
-    def infers_all(self) -> bool:
-        """Whether every path gets a column, so that the records' merged shape is no larger than their tables'."""
-        return self.inferred_keys == ALL_KEYS and self.nested and "json" not in self.types.values()
+    def uses_shape(self) -> bool:
+        """Whether the records' merged shape is of use, and no larger than their tables will be."""
+        return self.inferred_keys != NO_KEYS and self.nested and "json" not in self.types.values()
 
     def parse(self, rows: DataFrame, fold_mark: str = "") -> DataFrame:
         """`rows` with the record as text in `column` and parsed in `DOC`."""

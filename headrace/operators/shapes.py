@@ -20,6 +20,11 @@ from headrace.functions.columns import sql_text
 from headrace.functions.documents import field_sql, is_object_sql, items_sql
 from headrace.operators.inference import path_kinds, top_level_kinds
 
+# Patterns for the keys that are wanted. The second takes lower-case words, and so no ids, codes or dates.
+ALL_KEYS = "(?s:.*)"
+WORD_KEYS = "[a-z_]+"
+NO_KEYS = "(?!)"
+
 type KeyPath = tuple[str, ...]
 
 # A path through objects and arrays, in which None stands for "an item of this array".
@@ -30,13 +35,20 @@ type _Finding = tuple[Steps, str | None]
 
 # The end of a key, from its last character that may have another case: a capital, an escape or one beyond ASCII.
 _KEY_WITH_CAPITAL = r'[A-Z\\\P{ASCII}][^"A-Z\\\P{ASCII}]*+"\s*:'
-_UNTRUSTED = "UNTRUSTED"
+_UNTRUSTED = (None, "BOOLEAN", "VARIANT")
 _MIXED = "mixed"
 
 
-def merged_shape_sql(doc: str, text: str) -> str:
-    """An aggregate over records, given both parsed and as text, whose result saves `kinds_by_path` a pass."""
-    return f"IF(bool_or({text} RLIKE {sql_text(_KEY_WITH_CAPITAL)}), '{_UNTRUSTED}', schema_of_variant_agg({doc}))"
+def merged_shape_sql(doc: str, text: str, keys: str) -> str:
+    """An aggregate over records, given both parsed and as text, whose result saves `kinds_by_path` walking them.
+
+    Records with a key that does not match `keys` are left to that walk, so that unwanted keys cannot swell the shape.
+    """
+    unwanted_key = rf'"(?!(?:{keys})")(?:[^"\\]++|\\.)*+"\s*:'
+    patterns = [_KEY_WITH_CAPITAL] if keys == ALL_KEYS else [_KEY_WITH_CAPITAL, unwanted_key]
+    is_untrusted = " OR ".join(f"{text} RLIKE {sql_text(pattern)}" for pattern in patterns)
+    # Merged with objects, a scalar leaves nothing of their shape.
+    return f"schema_of_variant_agg(IF({is_untrusted}, CAST(true AS VARIANT), {doc}))"
 
 
 def split_steps(steps: Steps) -> tuple[tuple[KeyPath, ...], KeyPath]:
@@ -81,7 +93,7 @@ class Scope:
 
 def kinds_by_path(records: DataFrame, doc: str, scope: Scope, shape: str | None = None) -> dict[Steps, set[str]]:
     """The kinds of non-null value at each wanted path that occurs. The records' merged `shape` saves walking them."""
-    is_walked = shape in (None, _UNTRUSTED)
+    is_walked = shape in _UNTRUSTED
     kinds: dict[Steps, set[str]] = defaultdict(set)
     for steps, kind in _from_values(records, doc, scope) if is_walked else _from_shapes(records, doc, scope, shape):
         if steps and steps in scope:

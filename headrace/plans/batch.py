@@ -123,8 +123,9 @@ def _measures(offer: Offer, position: Position | None) -> dict[str, str]:
         "rejected": f"count({_FAULT})",
         "without_cursor": f"count_if({_FAULT} = 'no_cursor')",
     }
-    if offer.is_json and offer.resource.content.infers_all:
-        measures["shape"] = merged_shape_sql(if_accepted(DOC), if_accepted(offer.text_sql))
+    if offer.is_json and offer.resource.content.uses_shape:
+        keys = offer.resource.content.inferred_keys
+        measures["shape"] = merged_shape_sql(if_accepted(DOC), if_accepted(offer.text_sql), keys)
     if offer.cursor:
         greatest = f"max({if_accepted(quoted(offer.cursor))})"
         if position:

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.operators.cursor import Cursor, CursorValue
-from headrace.operators.normalize import ALL_KEYS
+from headrace.operators.shapes import ALL_KEYS
 from headrace.plans.definition import Definition, Settings
 from headrace.plans.endpoints import Api, Endpoints
 from headrace.plans.load import Sources

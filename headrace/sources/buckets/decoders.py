@@ -77,7 +77,8 @@ def quoting_after(stream: BinaryIO, piece: Piece) -> list[bool]:
     """Whether a CSV piece ends inside a quoted field if it starts outside one, and if it starts inside."""
     states = [False, True]
     for block in _line_blocks(stream, piece):
-        states = [_ends_quoted(block, state) for state in states]
+        outcomes = {state: _ends_quoted(block, state) for state in set(states)}
+        states = [outcomes[state] for state in states]
     return states
 
 

@@ -2,7 +2,7 @@
 
 Delivered files need more than Spark's readers give: each CSV file has its own header, a damaged file must give no
 rows at all and be reported, names may start with a dot, and the set of files is itself a DataFrame of any size. So
-tasks stream the bytes and cut them into records, and Spark parses, checks and converts those.
+tasks stream the bytes and cut them into lines or fields, and Spark parses and converts those.
 """
 
 from __future__ import annotations

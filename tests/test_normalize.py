@@ -6,7 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from headrace import DefinitionError, JsonRecords, Load, Resource, SchemaConflict, Warehouse
-from headrace.operators.normalize import WORD_KEYS, nest
+from headrace.operators.normalize import nest
+from headrace.operators.shapes import WORD_KEYS
 from headrace.storage.dataset import QUARANTINE
 from tests.comparison import assert_rows, tuples
 
