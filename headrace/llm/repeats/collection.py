@@ -1,4 +1,4 @@
-"""The Burrows-Wheeler transform, common prefixes and suffix array of many strings, built column by column.
+"""The Burrows-Wheeler transform and the common prefixes of many strings, built column by column.
 
 This is the construction of Bauer, Cox, Rosone and Sciortino (2012). Round j inserts, for every string at once, its
 suffix of length j. The place follows from where the string's previous suffix went, by the last-to-first mapping. The
@@ -20,31 +20,39 @@ import numpy as np
 START_MARK = 0xFF
 MAX_LENGTH = 255
 
-# One suffix: the symbol before it, its common prefix with the suffix above it, and its offset in the strings' bytes.
-ENTRY = np.dtype([("symbol", "u1"), ("common", "u1"), ("offset", "i4")], align=True)
+FILE_BYTES_IN_MEMORY = 2 << 20
 
-FILE_BYTES_IN_MEMORY = 8 << 20
 
+def index_collection(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For all suffixes in sorted order, the symbol before each and its common prefix with the suffix above it.
 
-def index_collection(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The entries of all suffixes in sorted order, from the empty ones on. Equal ones are in their strings' order."""
+    The empty suffixes come first, and equal suffixes are in the order of their strings.
+    """
     count = len(offsets) - 1
     strings = places = np.arange(count)
-    above = below = np.zeros(count, np.uint8)
-    index, length = np.empty(0, ENTRY), 0
+    symbols = common = above = below = np.zeros(count, np.uint8)
     with SpooledTemporaryFile(FILE_BYTES_IN_MEMORY) as columns, SpooledTemporaryFile(FILE_BYTES_IN_MEMORY) as stored:
         columns.writelines(_columns(data, offsets))
         columns.seek(0)
         while len(strings):
-            entries = np.zeros(len(strings), ENTRY)
-            entries["symbol"] = np.frombuffer(columns.read(count), np.uint8)[strings]
-            entries["common"], entries["offset"] = above, offsets[strings + 1] - length
-            index, is_new = _insert(stored, entries, places, below)
-            goes_on = entries["symbol"] != START_MARK
-            is_new[places[~goes_on]] = False
-            order, places, above, below = _next_places(index, is_new, places[goes_on])
-            strings, length = strings[goes_on][order], length + 1
-    return index
+            column = np.frombuffer(columns.read(count), np.uint8)[strings]
+            symbols, common = _insert(stored, places, column, above, below)
+            goes_on = column != START_MARK
+            order, ranks, above, below = _extend(symbols, common, places[goes_on])
+            strings, places = strings[goes_on][order], count + ranks
+    return symbols, common[: len(symbols)]
+
+
+def suffix_offsets(symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The suffix array, found by walking all strings backwards through the transform."""
+    lengths = np.diff(offsets)
+    longer = np.empty(len(symbols), np.int64)
+    longer[np.argsort(symbols, kind="stable")] = len(lengths) + np.arange(len(symbols))
+    found, places, starts = np.empty_like(longer), np.arange(len(lengths)), offsets[1:]
+    while len(places):
+        found[places], goes_on = starts, symbols[places] != START_MARK
+        places, starts = longer[places[goes_on]], starts[goes_on] - 1
+    return found
 
 
 def _columns(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -54,40 +62,44 @@ def _columns(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         yield marked[np.where(depth <= lengths, offsets[1:] - depth, -1)]
 
 
-def _insert(stored: IO, entries: np.ndarray, places: np.ndarray, below: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge entries into the stored index at their rising `places`. `below` is what each shares with the one after."""
+def _insert(
+    stored: IO, places: np.ndarray, column: np.ndarray, above: np.ndarray, below: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge a column into the stored index at its rising `places`, with what each suffix shares `above` and `below`.
+
+    The file has a symbol and a common prefix per suffix. The common prefixes returned have one more, past the end.
+    """
     stored.seek(0)
-    old = np.frombuffer(stored.read(), np.uint64)
-    is_new = np.zeros(len(old) + len(entries), bool)
-    is_new[places] = True
-    merged = np.empty(len(is_new), np.uint64)
-    merged[~is_new], merged[places] = old, entries.view(np.uint64)
-    has_next = places < len(merged) - 1
-    merged.view(ENTRY)["common"][places[has_next] + 1] = below[has_next]
+    old = np.frombuffer(stored.read(), "<u2")
+    is_old = np.ones(len(old) + len(places), bool)
+    is_old[places] = False
+    merged = np.zeros(len(is_old) + 1, "<u2")
+    merged[:-1][is_old], merged[places] = old, column
+    common = merged.view(np.uint8)[1::2]
+    common[places], common[places + 1] = above, below
     stored.seek(0)
-    stored.write(merged)
-    return merged.view(ENTRY), is_new
+    stored.write(merged[:-1])
+    return merged[:-1].astype(np.uint8), (merged >> 8).astype(np.uint8)
 
 
-def _next_places(index: np.ndarray, is_active: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Extend the suffixes at the rising places `active` by their symbols.
+def _extend(symbols: np.ndarray, common: np.ndarray, active: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Put their symbols before the suffixes at the rising places `active`.
 
-    Returns the order of the extended suffixes and, in that order, their places and common prefixes above and below.
+    Returns the order of the longer suffixes and, in that order, their ranks among all that are not empty, and their
+    common prefixes with the suffixes above and below.
     """
-    symbols, common = np.ascontiguousarray(index["symbol"]), np.append(index["common"], np.uint8(0))
-    by_symbol = np.argsort(symbols, kind="stable")
-    ranks = np.flatnonzero(is_active.take(by_symbol))
-    order = np.argsort(symbols[active], kind="stable")
-    own_ranks = np.empty_like(ranks)
-    own_ranks[order] = ranks
+    is_active, own = np.zeros(len(symbols), bool), symbols[active]
+    is_active[active] = True
+    by_symbol, order = np.argsort(symbols, kind="stable"), np.argsort(own, kind="stable")
+    ranks = np.empty_like(active)
+    ranks[order] = np.flatnonzero(is_active.take(by_symbol, mode="clip"))
     shared = []
     for step in (-1, 1):
-        neighbours = by_symbol.take(own_ranks + step, mode="clip")
-        neighbours = np.where(symbols[neighbours] == symbols[active], neighbours, active)
-        least = _least_between(common, np.minimum(active, neighbours) + 1, np.maximum(active, neighbours) + 1)
-        shared.append(np.where(neighbours == active, 0, least + 1)[order])
-    # The empty suffixes come first: one for each string that is still active, and one for each that has ended.
-    return order, ranks + len(active) + np.count_nonzero(symbols == START_MARK), *shared
+        neighbours = by_symbol.take(ranks + step, mode="clip")
+        neighbours = np.where(symbols[neighbours] == own, neighbours, active)
+        least = _least_between(common[1:], np.minimum(active, neighbours), np.maximum(active, neighbours))
+        shared.append(((least + 1) * (neighbours != active))[order])
+    return order, ranks[order], *shared
 
 
 def _least_between(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:

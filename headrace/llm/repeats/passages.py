@@ -13,7 +13,7 @@ import pyarrow as pa
 
 from headrace.llm import batches
 from headrace.llm.repeats.anchors import window_routes
-from headrace.llm.repeats.collection import index_collection
+from headrace.llm.repeats.collection import index_collection, suffix_offsets
 
 PASSAGES = pa.schema(dict.fromkeys(("route", "block", "doc", "start", "stop"), pa.int64()) | {"bytes": pa.binary()})
 
@@ -95,9 +95,10 @@ def _first_holders(texts: pa.Array, docs: np.ndarray, window: int) -> np.ndarray
     least_doc = np.full(len(strings), np.iinfo(np.int64).max)
     np.minimum.at(least_doc, string_of, docs)
 
-    index = index_collection(data, offsets)[len(strings) :]
-    intervals = np.flatnonzero(index["common"] < window)
+    symbols, common = index_collection(data, offsets)
+    suffixes = suffix_offsets(symbols, offsets)[len(strings) :]
+    intervals = np.flatnonzero(common[len(strings) :] < window)
     holders = np.repeat(least_doc, np.diff(offsets))
-    per_interval = np.minimum.reduceat(holders[index["offset"]], intervals)
-    holders[index["offset"]] = np.repeat(per_interval, np.diff(intervals, append=len(index)))
+    per_interval = np.minimum.reduceat(holders[suffixes], intervals)
+    holders[suffixes] = np.repeat(per_interval, np.diff(intervals, append=len(suffixes)))
     return holders[batches.ranges(offsets[string_of], np.diff(offsets)[string_of] - window + 1)]

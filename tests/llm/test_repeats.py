@@ -36,7 +36,8 @@ def assert_index_is_sorted_suffixes(strings: list[bytes]) -> None:
         (marked[number][at], len(commonprefix([above, suffix])), offsets[number] + at)
         for (above, *_), (suffix, number, at) in zip([(b"",), *suffixes], suffixes)
     ]
-    assert collection.index_collection(data, offsets).tolist() == expected
+    symbols, common = collection.index_collection(data, offsets)
+    assert list(zip(symbols, common, collection.suffix_offsets(symbols, offsets), strict=True)) == expected
 
 
 @given(st.lists(st.text("ab\0é", max_size=12).map(str.encode), max_size=8))
