@@ -37,9 +37,9 @@ class SimHash:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Exactly one row of each group, with all of its columns: the one with the least id, where null comes last."""
-        keepers = self._with_groups(documents).where("identity <=> first").select("identity")
+        keepers = self._with_groups(documents).where("identity <=> first").select("identity").distinct()
         rows = documents.select(F.struct("*").alias("row"), self._identity())
-        return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+        return rows.join(keepers, "identity").dropDuplicates(["identity"]).select("row.*")
 
     def _identity(self) -> Column:
         """Orders rows by id, and tells apart those that share one."""
