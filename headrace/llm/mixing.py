@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.columns import quoted
 from headrace.llm.numbering import number_in_order
+from headrace.llm.sizing import sized_for
 from headrace.operators.joins import broadcast_if_small
 from headrace.storage.scratch import materialize, materialize_measured, measure
 
@@ -91,15 +92,17 @@ class Mixture:
 
     def _quotas(self, sizes: DataFrame) -> DataFrame:
         """Per source: `source_size`, `target`, whole `passes`, and the hash `threshold` of the partial pass."""
-        sources = materialize(self.weights(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))))
+        totals = sized_for(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), sizes.count())
+        sources, found = materialize_measured(self.weights(totals), sources="count(*)")
         size, supply = F.col("source_size"), F.col("source_size") * self.max_passes
         quotas = (
             sources.withColumn("target", F.least(supply.cast("double"), F.col("weight") * self._level(sources)))
             .withColumn("passes", F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)))
             .withColumn("budget", F.col("target") - F.col("passes") * size)
         )
-        thresholds = _thresholds(sizes, quotas.where("budget > 0").select("source", "budget"))
-        return broadcast_if_small(_join_by_source(quotas, thresholds, "left").fillna({"threshold": 0}))
+        thresholds = _thresholds(sizes, quotas.where("budget > 0").select("source", "budget"), found["sources"])
+        quotas = _join_by_source(quotas, thresholds, "left").fillna({"threshold": 0})
+        return broadcast_if_small(sized_for(quotas, found["sources"]))
 
     def _level(self, sources: DataFrame) -> float:
         """Words per unit of weight. The level rises until no further source runs out below it."""
@@ -118,13 +121,14 @@ class Mixture:
             level = raised
 
 
-def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
+def _thresholds(sizes: DataFrame, budgets: DataFrame, source_count: int) -> DataFrame:
     """Per source, the `threshold` below which its documents' sizes come nearest to its `budget`."""
     boundaries, settled = budgets.withColumn("prefix", F.lit(0)), []
     for shift in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         inside = _join_by_source(sizes, broadcast_if_small(boundaries))
         inside = inside.where(F.shiftright("hash", shift + BUCKET_BITS) == F.col("prefix"))
-        buckets, found = materialize_measured(_boundary_buckets(inside, shift), mixed="count_if(lowest < highest)")
+        buckets = sized_for(_boundary_buckets(inside, shift), source_count << BUCKET_BITS)
+        buckets, found = materialize_measured(buckets, mixed="count_if(lowest < highest)")
         is_nearer_with_it = (2 * F.col("budget") >= F.col("words")).cast("long")
         threshold = (F.col("lowest") + is_nearer_with_it).alias("threshold")
         settled.append(buckets.where("lowest = highest").select("source", threshold))
