@@ -20,8 +20,9 @@ from headrace.llm.batches import as_bytes, map_slices, utf8
 from headrace.llm.pages.guessing import guess_article
 from headrace.llm.pages.markup import read_page
 from headrace.llm.pages.templates import Template
+from headrace.llm.sizing import sized_for
 from headrace.operators.joins import broadcast_if_small
-from headrace.storage.scratch import materialize
+from headrace.storage.scratch import materialize_measured
 
 # A class is frequent if it occurs in this many different articles of its host, and in this share of them.
 MIN_PAGES = 4
@@ -39,17 +40,24 @@ def deduce_templates(pages: DataFrame, html: str = "html", url: str = "url") ->
     with_hosts = pages.select(_host(url).alias("host"), utf8(html).alias("html")).where("host != ''")
     outlines = map_slices(with_hosts, F.col("html"), _outlines, _OUTLINE_COLUMNS, ["host"])
     first = F.min(F.struct("tokens", "counts", "liked", "disliked")).alias("first")
-    outlines = materialize(outlines.groupBy("host", "article").agg(first).select("host", "article", "first.*"))
-    classes = materialize(_frequent_classes(outlines))
+    outlines = outlines.groupBy("host", "article").agg(first).select("host", "article", "first.*")
+    outlines, found = materialize_measured(outlines, pages="count(*)")
 
-    orders = _against_templates(outlines, _templates(classes), ["tokens"], Template.orders).groupBy("host", "key")
-    valid = orders.agg(F.expr("count(value) = count(*) AND min(value) = max(value) AS is_valid")).where("is_valid")
-    classes = materialize(classes.join(valid.selectExpr("host", "key AS class"), ["host", "class"]))
+    def settled(per_host: DataFrame) -> DataFrame:
+        return broadcast_if_small(sized_for(per_host, found["pages"]))
 
-    votes = _against_templates(outlines, _templates(classes), ["tokens", "liked", "disliked"], Template.votes)
+    classes = settled(_frequent_classes(outlines))
+    orders = _against_templates(outlines, settled(_templates(classes)), ["tokens"], Template.orders)
+    is_valid = F.expr("count(value) = count(*) AND min(value) = max(value)").alias("is_valid")
+    valid = orders.groupBy("host", F.col("key").alias("class")).agg(is_valid).where("is_valid")
+    classes = settled(valid.join(classes, ["host", "class"]))
+
+    guesses = ["tokens", "liked", "disliked"]
+    votes = _against_templates(outlines, settled(_templates(classes)), guesses, Template.votes)
     verdict = "CASE WHEN 2 * count_if(value > 0) > count(*) THEN 1 WHEN 2 * count_if(value < 0) > count(*) THEN 0 END"
     slots = votes.groupBy("host", "key").agg(F.expr(verdict).alias("is_content"), F.count("*").alias("pages"))
-    return _templates(classes, slots.where(f"is_content IS NOT NULL AND pages >= {MIN_PAGES}"))
+    judged = slots.where(f"is_content IS NOT NULL AND pages >= {MIN_PAGES}")
+    return sized_for(_templates(classes, judged), found["pages"])
 
 
 def extract_main_text(
@@ -113,7 +121,7 @@ def _against_templates(
             arrays = [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(values, pa.int64())]
             yield pa.record_batch(arrays, ["host", "key", "value"])
 
-    joined = outlines.join(broadcast_if_small(templates), "host").select("host", "template", *columns)
+    joined = outlines.join(templates, "host").select("host", "template", *columns)
     return joined.mapInArrow(run, "host string, key long, value long")
 
 
