@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headrace.functions.columns import quoted, sql_text
 from headrace.jobs.inputs import KEY_RANGE, SERIES_START
 from headrace.jobs.outputs import labelled, record_ids, with_load_seq
 from headrace.operators.audits import column_summary
@@ -80,3 +82,20 @@ def merge_new_orders(spark: SparkSession, runs: Runs) -> DataFrame:
 def keep_newest_order_slice(spark: SparkSession, runs: Runs) -> DataFrame:
     """Keep only the order writes that the last run found new."""
     return _orders_by_cursor(spark, runs, "replace", "status", "amount")
+
+
+def merge_by_declared_keys(spark: SparkSession, runs: Runs, connectors: Connectors = Connectors()) -> DataFrame:
+    """Merge customers, stock and events by the primary keys that the database declares, and list the stored rows.
+
+    A table without a key is matched by whole rows, so reading a row again never doubles it. In the result, `record_id`
+    is each table's first column, and a column that a table lacks is null.
+    """
+    dataset = _load(spark, runs, {"tables": ["db_customers", "db_stock", "db_events"]}, "merge", connectors)
+
+    def identified(name: str) -> DataFrame:
+        rows = dataset.read(name)
+        return rows.selectExpr(f"{sql_text(name)} AS table_name", f"{quoted(rows.columns[0])} AS record_id", "*")
+
+    stored = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(identified, dataset.table_names()))
+    values = ("depot_id", "on_hand", "tier", "field_name", "old_value", "new_value", "logged_at")
+    return with_load_seq(stored, "table_name", "record_id", *values)

@@ -45,6 +45,22 @@ DIALECTS = {
         tables="""
             SELECT t.tablename, CASE WHEN t.tabletype = 'V' THEN 1 ELSE 0 END AS is_view
             FROM sys.systables t JOIN sys.sysschemas s ON s.schemaid = t.schemaid
-            WHERE t.tabletype IN ('T', 'V') AND s.schemaname = CURRENT SCHEMA"""
+            WHERE t.tabletype IN ('T', 'V') AND s.schemaname = CURRENT SCHEMA""",
+        # A key's columns are told only by number, in the description of its index: "UNIQUE BTREE (3, 1)".
+        key_columns="""
+            SELECT LOCATE(mention, numbers) AS place, columnname
+            FROM (
+                SELECT columnname, ' ' || TRIM(CHAR(columnnumber)) || ',' AS mention,
+                       ' ' || TRIM(TRAILING ')' FROM SUBSTR(described, LOCATE('(', described) + 1)) || ',' AS numbers
+                FROM (
+                    SELECT f.columnname, f.columnnumber, CAST(i.descriptor AS VARCHAR(4000)) AS described
+                    FROM sys.systables t
+                    JOIN sys.sysschemas s ON s.schemaid = t.schemaid
+                    JOIN sys.sysconstraints c ON c.tableid = t.tableid
+                    JOIN sys.syskeys k ON k.constraintid = c.constraintid
+                    JOIN sys.sysconglomerates i ON i.conglomerateid = k.conglomerateid
+                    JOIN sys.syscolumns f ON f.referenceid = t.tableid
+                    WHERE c.type = 'P' AND s.schemaname = CURRENT SCHEMA AND t.tablename = {table}) fields) listed
+            WHERE LOCATE(mention, numbers) > 0""",
     ),
 }

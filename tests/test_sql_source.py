@@ -1,6 +1,7 @@
 """Reading over JDBC, from an in-memory Derby database. All hosts and passwords are made up for the tests."""
 
 import re
+from contextlib import closing
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -41,8 +42,14 @@ def rows_per_connection(rows) -> list[int]:
     return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
 
 
-def definition(config: dict, **settings) -> Definition:
-    return Definition("shop", "raw", "sql_database", config, {"connection_string": URL}, **settings)
+def definition(config: dict, url: str = URL, **settings) -> Definition:
+    return Definition("shop", "raw", "sql_database", config, {"connection_string": url}, **settings)
+
+
+def execute(spark, url: str, *statements: str) -> None:
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        for statement in statements:
+            connection.createStatement().execute(statement)
 
 
 @pytest.mark.parametrize("split_column", [None, "id", "customer", "changed"])
@@ -103,6 +110,27 @@ def test_a_merge_without_any_key_matches_whole_rows_and_says_so(worker, caplog):
     assert "no primary key" in caplog.text
 
 
+def test_a_declared_key_is_found_in_its_order_among_other_constraints(spark):
+    url, columns = "jdbc:derby:memory:keys;create=true", ", ".join(f"c{n} INT NOT NULL" for n in range(1, 13))
+    execute(
+        spark,
+        url,
+        f"CREATE TABLE wide ({columns}, UNIQUE (c4), PRIMARY KEY (c12, c3, c10))",
+        "CREATE TABLE loose (c1 INT NOT NULL UNIQUE)",
+        "CREATE TABLE other.loose (c1 INT PRIMARY KEY)",
+    )
+    assert [Database(url).primary_key(spark, table) for table in ("WIDE", "LOOSE")] == [("c12", "c3", "c10"), ()]
+
+
+def test_a_merge_that_names_no_key_uses_the_declared_one(spark, worker):
+    url = "jdbc:derby:memory:depots;create=true"
+    execute(spark, url, "CREATE TABLE stock (product INT, depot INT, on_hand INT, PRIMARY KEY (product, depot))")
+    for shown in ("(1, 1, 5), (1, 2, 6)", "(1, 2, NULL), (2, 1, 7)"):
+        execute(spark, url, "DELETE FROM stock", f"INSERT INTO stock VALUES {shown}")
+        assert worker.run(definition({}, url, disposition="merge")).rows_loaded == 2
+    assert_rows(worker.warehouse.dataset("raw").read("stock"), [(1, 1, 5, 1), (1, 2, None, 2), (2, 1, 7, 2)])
+
+
 @pytest.mark.parametrize(
     ("text", "url"),
     [
