@@ -13,7 +13,7 @@ from headrace.llm.components import connected_components
 from headrace.llm.simhash.fingerprints import fingerprints
 from headrace.llm.simhash.links import near_links
 from headrace.llm.sizing import sized_for
-from headrace.operators.joins import broadcast_if_small
+from headrace.operators.joins import Keys, broadcast_if_small, size_sql
 from headrace.storage.scratch import materialize, materialize_measured
 
 
@@ -36,10 +36,24 @@ class SimHash:
         return self._with_groups(documents).select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
-        """Exactly one row of each group, with all of its columns: the one with the least id, where null comes last."""
-        keepers = self._with_groups(documents).where("identity <=> first").select("identity").distinct()
+        """Exactly one row of each group, with all of its columns: the one with the least id, where null comes last.
+
+        The texts are joined only to the ids of surplus rows. While those are few enough to be broadcast, texts are
+        filtered where they lie, and beyond that they are shuffled once. A row that stays but comes several times with
+        the same id and text is first removed with them, and a second pass puts one of its repeats back.
+        """
+        verdicts = self._with_groups(documents).groupBy("identity", F.expr("identity <=> first AS stays")).count()
+        surplus, found = materialize_measured(
+            verdicts.where("NOT stays OR count > 1"),
+            size=size_sql(verdicts.schema, ["identity"]),
+            repeated="count_if(stays)",
+        )
         rows = documents.select(F.struct("*").alias("row"), self._identity())
-        return rows.join(keepers, "identity").dropDuplicates(["identity"]).select("row.*")
+        kept = Keys(surplus, ["identity"], found["size"]).remove_from(rows)
+        if found["repeated"]:
+            repeats = Keys.measured(surplus.where("stays"), ["identity"]).keep_in(rows)
+            kept = kept.union(repeats.dropDuplicates(["identity"]))
+        return kept.select("row.*")
 
     def _identity(self) -> Column:
         """Orders rows by id, and tells apart those that share one."""

@@ -10,7 +10,8 @@ from headrace.llm import queries
 from headrace.llm.components import connected_components
 from headrace.llm.simhash import SimHash, links
 from headrace.llm.simhash.slices import near_pairs
-from tests.comparison import assert_rows, tuples
+from headrace.storage.scratch import materialize
+from tests.comparison import assert_rows, executed_plan, tuples
 from tests.llm.conftest import ODD_TEXTS, prose
 
 
@@ -91,5 +92,13 @@ def test_one_row_of_each_group_stays_whatever_the_ids(documents_of, any_size):
     assert_rows(kept.select("doc_id", "text"), [(3, one + " more"), (7, two), (7, three), (None, four), (8, "")])
 
 
+def test_texts_are_not_shuffled_to_drop_a_few(documents_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    one, two = prose(100, 1), prose(100, 2)
+    kept = SimHash().deduplicate(materialize(documents_of([one, two, one])))
+    assert_rows(kept.select("doc_id"), [(0,), (1,)])
+    assert "hashpartitioning" not in executed_plan(kept)
+
+
 def test_an_empty_table(documents_of):
     assert SimHash().groups(documents_of([])).isEmpty() and SimHash().deduplicate(documents_of([])).isEmpty()
