@@ -23,7 +23,7 @@ _BATCHES_AT_ONCE = 50
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each `node` of the links between the integers `a` and `b`, with a `label` that only its component shares.
+    """Each `node` of the links between the integers `a` and `b`, with one node of its component as `label`.
 
     A link from a node to itself is ignored. Each round is written to the shared folder, so that it survives executors.
     """

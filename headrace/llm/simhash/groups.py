@@ -74,6 +74,8 @@ class SimHash:
         labels = connected_components(near_links(prints, found["prints"], self.radius)).toDF("fingerprint", "label")
         labelled = prints.join(broadcast_if_small(labels), "fingerprint", "left")
         groups = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("first").alias("group_first"))
+        # Most fingerprints have no link. Each is its own label, or they would all meet under the null key.
+        labelled = labelled.withColumn("label", F.coalesce("label", "fingerprint"))
         firsts = labelled.join(broadcast_if_small(sized_for(groups, found["prints"])), "label", "left").select(
             "fingerprint", F.coalesce("group_first", "first").alias("first")
         )
