@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import Accumulator, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -59,6 +59,23 @@ def frame(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
     return from_tuples
 
 
+@pytest.fixture(scope="session")
+def counting(spark: SparkSession) -> Callable[[DataFrame], tuple[DataFrame, Accumulator]]:
+    """A function that gives the same rows again, with a count of how many of them have been read."""
+
+    def with_count(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                rows_read.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), rows_read
+
+    return with_count
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.temporary(spark)
