bucket_csv_load: cut small CSV files into fields together

Symptom: A bucket of many small CSV files took far more CPU than its bytes call for.
Evidence: Python took 27.5 of 32.6 CPU seconds for 7,972 files; a profile put most of that in the array calls, pattern matching and record batch that were set up anew for each file.
Fix: Up to 64 small files, whatever their headers, share one such step and one record batch, no larger than the 4 MiB block in which large files are read; a damaged file still spoils only itself.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 736 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4866 -> 2548 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 1 GB of input CPU 1091 -> 749 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,8 +7,9 @@ import csv
 import gzip
 import io
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from tempfile import SpooledTemporaryFile
 from typing import BinaryIO, NamedTuple
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 
-from headrace.sources.buckets.fields import Lines, read_fields
+from headrace.sources.buckets.fields import Block, Lines, read_fields
 from headrace.sources.buckets.listing import PATH, Bucket
 
 GZIP_SUFFIX = ".gz"
@@ -27,6 +28,10 @@ QUOTING_SCHEMA = pa.schema({PATH: pa.string(), "end": pa.int64(), "if_unquoted":
 
 BLOCK_BYTES = 4 * 1024 * 1024
 
+# Up to this many small CSV files are cut into fields at once. Together they are no larger than one block.
+_FILES_AT_ONCE = 64
+_SMALL_FILE_BYTES = BLOCK_BYTES // _FILES_AT_ONCE
+
 # What a decoder raises when the bytes are at fault. Trouble with the store is a `StoreError` instead.
 _DAMAGE = (OSError, EOFError, UnicodeDecodeError, zlib.error, csv.Error, pa.ArrowInvalid, pa.ArrowNotImplementedError)
 
@@ -52,7 +57,7 @@ type Decoder = Callable[[BinaryIO, Piece], Iterator[Columns]]
 
 
 def decode_pieces(
-    bucket: Bucket, decode: Decoder, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+    bucket: Bucket, decode: Decoder, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The pieces' records as rows of `schema`. A damaged file ends with an `UNREADABLE` row."""
     files, root = bucket.open()
@@ -64,6 +69,19 @@ def decode_pieces(
             yield _batch(piece, {"_fault": pa.array([UNREADABLE]), "_text": pa.array([str(error)])}, schema)
 
 
+def decode_csv_pieces(
+    bucket: Bucket, columns: Mapping[str, str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`decode_pieces` for CSV, where small files share one record batch and the fixed cost of making it."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, _FILES_AT_ONCE):
+            small: list[Block] = []
+            decode = partial(csv_records, columns, small=small)
+            yield from decode_pieces(bucket, decode, schema, [batch.slice(first, _FILES_AT_ONCE)])
+            if small:
+                yield pa.RecordBatch.from_pydict(read_fields(small, columns), schema)
+
+
 def trace_quoting(bucket: Bucket, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The `quoting_after` each piece, as rows of `QUOTING_SCHEMA`."""
     files, root = bucket.open()
@@ -86,13 +104,24 @@ def text_lines(stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
     return ({"_text": pa.array(block.split(b"\n"))} for block in _line_blocks(stream, piece))
 
 
-def csv_records(columns: Mapping[str, str], stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
-    """Each record's text, and that of those `columns` which the file's header names."""
+def csv_records(
+    columns: Mapping[str, str], stream: BinaryIO, piece: Piece, small: list[Block] | None = None
+) -> Iterator[Columns]:
+    """Each record's text, and that of those `columns` which the file's header names.
+
+    A small first block is added to the list `small` instead, if there is one. A block that is not UTF-8 never is, so
+    that it spoils only its own file.
+    """
     header_lines = (line.decode("utf-8-sig") for line in iter(stream.readline, b""))
     header = next(filter(None, csv.reader(header_lines)), [])
     if piece.start < stream.tell():
         piece = piece._replace(start=stream.tell(), starts_quoted=False)
-    return (read_fields(lines, header, columns) for lines in _record_blocks(stream, piece))
+    for number, lines in enumerate(_record_blocks(stream, piece)):
+        block = Block(piece.relative_path, header, lines)
+        if small is not None and number == 0 and len(lines.data) <= _SMALL_FILE_BYTES and _is_utf8(lines.data):
+            small.append(block)
+        else:
+            yield read_fields([block], columns)
 
 
 def parquet_rows(names: Sequence[str], stream: BinaryIO, piece: Piece) -> Iterator[Columns]:
@@ -105,14 +134,15 @@ def parquet_rows(names: Sequence[str], stream: BinaryIO, piece: Piece) -> Iterat
                 yield {"_fault": pa.nulls(batch.num_rows)} | {name: batch[name] for name in present}
 
 
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
     return (Piece(**row) for batch in batches for row in batch.to_pylist())
 
 
 def _batch(piece: Piece, columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """Fit decoded columns to `schema`. The casts check that bytes are UTF-8, and cut only nanoseconds."""
     count = len(next(iter(columns.values())))
-    columns = {PATH: pa.repeat(piece.relative_path, count), **columns}
+    if PATH not in columns:
+        columns = {PATH: pa.repeat(piece.relative_path, count), **columns}
     fitted = [
         columns.get(field.name, pa.nulls(count)).cast(field.type, safe=not pa.types.is_timestamp(field.type))
         for field in schema
@@ -166,6 +196,14 @@ def _ends_quoted(lines: bytes, starts_quoted: bool) -> bool:
     return bool(Lines.of(b'"' + lines if starts_quoted else lines).unfinished())
 
 
+def _is_utf8(data: bytes) -> bool:
+    try:
+        data.decode()
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
 def _open_file(files: fs.FileSystem, path: str) -> BinaryIO:
     """A stream of the file's bytes, unpacked if its name says gzip."""
     stream = io.BufferedReader(_StoreFile(files, path), BLOCK_BYTES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from headrace.functions.times import ISO_INSTANT
+from headrace.sources.buckets.listing import PATH
 
 # What the text of a field must look like. Spark's casts would also take padding, "1d" or "yes".
 SYNTAX = {
@@ -23,6 +25,9 @@ SYNTAX = {
 # Stands in for a field of the wrong syntax. No cast accepts it.
 _MISFIT = "?"
 
+# The place of a column that a header lacks.
+_ABSENT = -1
+
 _QUOTE, _COMMA, _RETURN, _LINE_FEED = b'",\r\n'
 
 # A quote opens a quoted field only at the field's start, so a stray one cannot swallow the records after it.
@@ -41,7 +46,7 @@ class Lines(NamedTuple):
         codes = np.frombuffer(data, np.uint8)
         candidates, quotes = np.flatnonzero((codes == _COMMA) | (codes == _LINE_FEED)), np.flatnonzero(codes == _QUOTE)
         # Unless one stands astray, every second quote opens a stretch. Index -1 finds the closing line feed.
-        if not np.isin(codes[quotes[::2] - 1], (_COMMA, _LINE_FEED, _QUOTE)).all():
+        if not np.isin(codes[quotes[::2] - 1], (_COMMA, _LINE_FEED, _QUOTE), kind="sort").all():
             quotes = np.array([stretch.span() for stretch in _QUOTED_STRETCH.finditer(data)]).ravel()
         return cls(data, candidates[np.searchsorted(quotes, candidates, "right") % 2 == 0])
 
@@ -49,35 +54,69 @@ class Lines(NamedTuple):
     def ignoring_quotes(cls, data: bytes) -> Lines:
         return cls(data, np.flatnonzero(np.isin(np.frombuffer(data, np.uint8), (_COMMA, _LINE_FEED))))
 
+    @classmethod
+    def joined(cls, parts: Sequence[Lines]) -> Lines:
+        """All `parts`, one after the other. Each must be `finished`."""
+        if len(parts) == 1:
+            return parts[0]
+        offsets = accumulate((len(part.data) for part in parts), initial=0)
+        separators = [part.separators + offset for part, offset in zip(parts, offsets)]
+        return cls(b"".join(part.data for part in parts), np.concatenate(separators))
+
     def last_fields(self) -> np.ndarray:
         """For each whole record, the number of its last field."""
         return np.flatnonzero(np.frombuffer(self.data, np.uint8)[self.separators] == _LINE_FEED)
 
+    def finished(self) -> Lines:
+        """The whole records alone."""
+        if len(self.separators) and self.separators[-1] == len(self.data) - 1:
+            return self
+        data = self.data.removesuffix(self.unfinished())
+        return Lines(data, self.separators[: np.searchsorted(self.separators, len(data))])
+
     def unfinished(self) -> bytes:
         """What is left after the whole records, if the last line ends inside a quoted field."""
         return self.data[np.append(-1, self.separators[self.last_fields()])[-1] + 1 :]
 
 
-def read_fields(lines: Lines, header: Sequence[str], columns: Mapping[str, str]) -> dict[str, pa.Array]:
-    """Each whole record's `_text`, its `_fault` if it is malformed, and the text of its `columns`, null if empty."""
-    last_fields = lines.last_fields()
+class Block(NamedTuple):
+    """Some `lines` of the file at `path`, with that file's `header`."""
+
+    path: str
+    header: Sequence[str]
+    lines: Lines
+
+
+def read_fields(blocks: Sequence[Block], columns: Mapping[str, str]) -> dict[str, pa.Array]:
+    """Each whole record's path and `_text`, its `_fault` if it is malformed, and its `columns` as text, null if empty.
+
+    A call has a fixed cost, mostly for compiling patterns. Blocks of many files can share it, whatever their headers.
+    """
+    parts = [block.lines.finished() for block in blocks]
+    lines = Lines.joined(parts)
+    codes, last_fields = np.frombuffer(lines.data, np.uint8), lines.last_fields()
     first_fields = np.append(0, last_fields + 1)
-    separators = lines.separators[: first_fields[-1]]
-    starts, stops = np.append(0, separators + 1), separators.copy()
-    stops[last_fields] -= np.frombuffer(lines.data, np.uint8)[stops[last_fields] - 1] == _RETURN
+    starts, stops = np.append(0, lines.separators + 1), lines.separators.copy()
+    stops[last_fields] -= codes[stops[last_fields] - 1] == _RETURN
     texts = _stretches(lines.data, starts[first_fields]).cast(pa.string())
     fields = _stretches(lines.data, np.append(np.column_stack([starts[:-1], stops]), starts[-1])).view(pa.string())
 
-    def field_at(place: int) -> tuple[pa.Array, np.ndarray]:
-        return _unquoted(fields.take(pa.array(2 * (first_fields[:-1] + place), mask=widths != len(header))))
+    block_numbers = np.searchsorted(np.cumsum([len(part.separators) for part in parts]), last_fields, "right")
+    is_ragged = np.diff(first_fields) != np.take([len(block.header) for block in blocks], block_numbers)
+    misquoted = _misquoted(fields, np.flatnonzero(codes[starts[:-1]] == _QUOTE))
+    is_malformed = is_ragged.copy()
+    is_malformed[np.searchsorted(last_fields, misquoted)] = True
+
+    def column(name: str) -> pa.Array:
+        places = [block.header.index(name) if name in block.header else _ABSENT for block in blocks]
+        place = np.take(places, block_numbers)
+        return _unquoted(fields.take(pa.array(2 * (first_fields[:-1] + place), mask=is_ragged | (place == _ABSENT))))
 
-    widths = np.diff(first_fields)
-    values, misquoted = zip(*map(field_at, range(len(header))))
-    is_malformed = np.logical_or.reduce([widths != len(header), *misquoted])
-    found = {"_text": texts, "_fault": pc.if_else(is_malformed, "malformed", None)}
-    found |= {name: _checked(values[header.index(name)], kind) for name, kind in columns.items() if name in header}
+    paths = pa.array([block.path for block in blocks]).take(block_numbers)
+    found = {PATH: paths, "_text": texts, "_fault": pc.if_else(is_malformed, "malformed", None)}
+    found |= {name: _checked(column(name), kind) for name, kind in columns.items()}
     is_filled = stops[last_fields] > starts[first_fields[:-1]]
-    return found if is_filled.all() else {name: column.filter(is_filled) for name, column in found.items()}
+    return found if is_filled.all() else {name: values.filter(is_filled) for name, values in found.items()}
 
 
 def _stretches(data: bytes, offsets: np.ndarray) -> pa.Array:
@@ -85,15 +124,17 @@ def _stretches(data: bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def _unquoted(fields: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The fields' values, and which fields go on after their closing quote or lack one."""
+def _misquoted(fields: pa.Array, quoted: np.ndarray) -> np.ndarray:
+    """Of the `quoted` fields, given by number, those that go on after their closing quote or lack one."""
+    return quoted[~np.array(pc.match_substring_regex(fields.take(2 * quoted), _WELL_QUOTED))]
+
+
+def _unquoted(fields: pa.Array) -> pa.Array:
     is_quoted = pc.starts_with(fields, '"').fill_null(False)
-    quoted, is_misquoted = fields.filter(is_quoted), np.array(is_quoted)
-    if not len(quoted):
-        return fields, is_misquoted
-    is_misquoted[is_misquoted] = ~np.array(pc.match_substring_regex(quoted, _WELL_QUOTED))
+    if not len(quoted := fields.filter(is_quoted)):
+        return fields
     inner = pc.replace_substring(pc.utf8_slice_codeunits(quoted, 1, -1), '""', '"')
-    return pc.replace_with_mask(fields, is_quoted, inner), is_misquoted
+    return pc.replace_with_mask(fields, is_quoted, inner)
 
 
 def _checked(values: pa.Array, value_type: str) -> pa.Array:
