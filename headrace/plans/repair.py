@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.columns import all_quoted
-from headrace.operators.cursor import CursorValue, before, since
+from headrace.functions.columns import all_quoted, quoted
+from headrace.operators.cursor import CursorValue, before, bound_sql, since
 from headrace.operators.joins import Keys, size_sql
 from headrace.operators.merge import latest_per_key
 from headrace.plans.batch import take_batch
@@ -17,12 +17,15 @@ from headrace.plans.layouts import KeyRanges, range_part_sql
 from headrace.plans.load import Load
 from headrace.plans.resource import Resource
 from headrace.sources.extract import Extract
-from headrace.storage.scratch import measure
+from headrace.storage.scratch import materialize, measure, scratch_scope
 from headrace.storage.state import StateStore
 from headrace.storage.tables import LOAD_SEQ
 
 RESTORED = "_restored"
 
+_RANGE_NO = "_range_no"
+_IS_INSIDE = "_is_inside"
+
 type CursorRange = tuple[CursorValue | None, CursorValue]
 
 
@@ -34,14 +37,38 @@ def backfill(load: Load, resource: Resource, source: Extract, ranges: Iterable[C
     """
     cursor = resource.cursor.path
     ranked = replace(resource, disposition="merge", strategy="keep-newest", cursor=None, order_by=resource.ranked_by)
-    for start, end in ranges:
-        label = f"{resource.name} from {start} to {end}"
-        if label not in load.state.open().finished_ranges:
-            load.write({ranked: replace(source, rows=before(since(source.rows, cursor, start), cursor, end))})
+    labelled = {f"{resource.name} from {start} to {end}": (start, end) for start, end in ranges}
+    finished = load.state.open().finished_ranges
+    pending = {label: bounds for label, bounds in labelled.items() if label not in finished}
+    with scratch_scope(load.dataset.spark):
+        for label, rows in zip(pending, _rows_by_range(source, cursor, list(pending.values()))):
+            load.write({ranked: replace(source, rows=rows)})
             state = load.state.open()
             load.state.save(replace(state, finished_ranges=(*state.finished_ranges, label)))
 
 
+def _rows_by_range(source: Extract, cursor: str, ranges: Sequence[CursorRange]) -> list[DataFrame]:
+    """Each range's rows. Several ranges share one pass over the source, unless each run takes its own copy anyway."""
+    shares = [source.rows] * len(ranges)
+    if len(ranges) > 1 and not source.read_once:
+        # In this order, Parquet's statistics let each range skip the rows of the others.
+        copy = materialize(_with_range_no(source.rows, cursor, ranges).sortWithinPartitions(_RANGE_NO))
+        shares = [copy.where(f"{_RANGE_NO} = {number}").drop(_RANGE_NO) for number in range(len(ranges))]
+    return [before(since(rows, cursor, start), cursor, end) for rows, (start, end) in zip(shares, ranges)]
+
+
+def _with_range_no(rows: DataFrame, cursor: str, ranges: Sequence[CursorRange]) -> DataFrame:
+    """Each row once for every range that it lies in."""
+
+    def inside_sql(start: CursorValue | None, end: CursorValue) -> str:
+        is_before = f"{quoted(cursor)} < {bound_sql(rows, cursor, end)}"
+        return is_before if start is None else f"({quoted(cursor)} >= {bound_sql(rows, cursor, start)} AND {is_before})"
+
+    inside = [inside_sql(start, end) for start, end in ranges]
+    numbers = f"posexplode(array({', '.join(inside)})) AS ({_RANGE_NO}, {_IS_INSIDE})"
+    return rows.where(" OR ".join(inside)).selectExpr("*", numbers).where(_IS_INSIDE).drop(_IS_INSIDE)
+
+
 def withdraw(load: Load, load_seq: int, raw: Resource, current: Resource) -> None:
     """Take back one run of a load that appends to `raw` and merges the same rows into `current`.
 

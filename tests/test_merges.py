@@ -9,9 +9,13 @@ from headrace import Cursor, DefinitionError, Extract, JsonRecords, Resource
 from headrace.jobs import shared_sql
 from headrace.jobs.inputs import run_time
 from headrace.jobs.merges import nested_history_merge
+from headrace.plans.batch import take_batch
+from headrace.plans.merges import plan_merge
 from headrace.plans.repair import backfill, withdraw
+from headrace.plans.unpack import unpack
+from headrace.plans.writes import Run
 from headrace.storage.dataset import QUARANTINE
-from tests.comparison import assert_rows, run_sql, tuples
+from tests.comparison import assert_rows, executed_plan, run_sql, tuples
 
 COLUMNS = "id bigint, version int, text string"
 MERGED = Resource("t", "merge", ("id",), order_by=("version",), key_range=3)
@@ -200,6 +204,38 @@ def test_a_restarted_backfill_skips_finished_ranges_and_keeps_the_mark(load, fra
     assert load.state.read().positions["t"].mark == "25"
 
 
+def test_a_backfill_reads_its_source_once_for_all_ranges(load, frame, counting):
+    rows, rows_read = counting(frame(COLUMNS, [(1, 25, "a"), (2, 15, "b"), (3, 5, "c")]))
+    for _ in range(2):
+        backfill(load, replace(MERGED, cursor=Cursor("version")), Extract(rows), [(20, 30), (10, 20), (None, 10)])
+    assert rows_read.value == load.dataset.read("t").count() == 3
+
+
+@pytest.mark.parametrize("read_once", [False, True])
+def test_a_backfill_of_null_and_repeated_rows_in_odd_ranges(load, frame, read_once):
+    rows = [(1, 15, None), (1, 15, None), (1, 5, "older"), (2, 5, ""), (3, None, "c"), (4, 25, "gap"), (None, 12, "e")]
+    source = Extract(frame(COLUMNS, rows).selectExpr("*", "NULL AS untyped"), read_once=read_once)
+    backfill(load, replace(MERGED, cursor=Cursor("version")), source, [(30, 40), (10, 20), (10, 20), (None, 16)])
+    assert_rows(load.dataset.read("t"), [(1, 15, None, 2), (2, 5, "", 3)])
+    assert_rows(load.dataset.read(QUARANTINE).select("reason", "_load_seq"), [("no_key", 2), ("no_key", 3)])
+
+
+def test_keeping_the_newest_takes_one_shuffle(spark, load):
+    resource = replace(MERGED, strategy="keep-newest", key_range=None)
+    rows = spark.range(20, numPartitions=2).selectExpr("id % 5 AS id", "id AS version")
+    load.write({resource: rows})
+    family = unpack(load.dataset, take_batch(resource, Extract(rows), None, load.state))
+    [write] = plan_merge(family, Run(2, "second", day(2)))
+    assert executed_plan(write.change.rows).count("Exchange hashpartitioning") == 1
+
+
+def test_a_batch_ranks_by_its_own_numbers_where_the_table_has_text(load, frame):
+    resource = replace(MERGED, strategy="keep-newest", mixed_as_text=True)
+    load.write({resource: frame("id bigint, version string", [(1, "0")])})
+    load.write({resource: frame("id bigint, version int", [(1, 9), (1, 10), (1, None)])})
+    assert_rows(load.dataset.read("t"), [(1, "10", 2)])
+
+
 def test_withdrawing_a_run_twice_changes_nothing_more(load, frame):
     raw = Resource("log")
     for rows in ([(1, 1, "good")], [(1, 2, "bad"), (7, 2, "bad")], [(2, 3, "later")]):
